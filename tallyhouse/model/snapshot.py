@@ -1,0 +1,111 @@
+"""The warehouse's tables as lazy plans over the landed feeds, for reports that need no stored state."""
+
+from __future__ import annotations
+
+from datetime import date
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.functions.money import STANDARD_TARIFF, Tariff
+from tallyhouse.model import dimensions, facts, marts
+from tallyhouse.model.records import COURIER, DELIVERY, ORDER, PAYMENT, RESTAURANT, USER, RecordType
+from tallyhouse.operators.lookups import Parent, lookup, resolve_together
+from tallyhouse.runtime import checkpoint, concurrently
+from tallyhouse.sources.landing import Landing
+
+
+class Snapshot:
+    """What a full load of the feeds under `source_dir` would store, built by the same transforms."""
+
+    def __init__(
+        self, spark: SparkSession, source_dir: str, as_of: date | None = None, tariff: Tariff = STANDARD_TARIFF
+    ) -> None:
+        self.landing = Landing(spark, source_dir, as_of)
+        self.tariff = tariff
+        self._valid: dict[RecordType, DataFrame] = {}
+
+    def valid(self, record: RecordType) -> DataFrame:
+        """All valid records of one type, old versions included."""
+        if record not in self._valid:
+            self._valid[record] = record.valid(self.landing.read(record.feed))
+        return self._valid[record]
+
+    def parse_once(self, *records: RecordType) -> Snapshot:
+        """Checkpoint the valid records of the types that a report uses in several places, before it uses them."""
+        jobs = [lambda record=record: checkpoint(self.valid(record)) for record in records]
+        self._valid.update(zip(records, concurrently(self.landing.spark, *jobs), strict=True))
+        return self
+
+    def known(self, record: RecordType, key: str) -> DataFrame:
+        """The distinct keys that have a valid record: all that a parent check needs."""
+        return self.valid(record).select(key).distinct()
+
+    @cached_property
+    def known_products(self) -> DataFrame:
+        """The ids of the products that any menu ever listed."""
+        return dimensions.listings(self.valid(RESTAURANT)).select("product_id").distinct()
+
+    @cached_property
+    def users(self) -> DataFrame:
+        """The user dimension."""
+        return dimensions.users(self.valid(USER))
+
+    @cached_property
+    def restaurants(self) -> DataFrame:
+        """The restaurant dimension."""
+        return dimensions.restaurants(self.valid(RESTAURANT))
+
+    @cached_property
+    def products(self) -> DataFrame:
+        """The product dimension."""
+        return dimensions.products(self.valid(RESTAURANT))
+
+    @cached_property
+    def couriers(self) -> DataFrame:
+        """The courier dimension."""
+        return dimensions.couriers(self.valid(COURIER))
+
+    @cached_property
+    def current_orders(self) -> DataFrame:
+        """The newest valid version of each order, whether or not its parents are known."""
+        return facts.current_orders(self.valid(ORDER))
+
+    @cached_property
+    def resolved_orders(self) -> DataFrame:
+        """Current orders, with the `reason` why some must wait."""
+        restaurants, users = self.known(RESTAURANT, "restaurant_id"), self.known(USER, "user_id")
+        return facts.resolve_orders(self.current_orders, restaurants, users)
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        """The loaded orders."""
+        return facts.loaded(self.resolved_orders)
+
+    @cached_property
+    def current_deliveries(self) -> DataFrame:
+        """The last valid record of each delivery, whether or not its parents are known."""
+        return facts.current_deliveries(self.valid(DELIVERY))
+
+    @cached_property
+    def settlements(self) -> DataFrame:
+        """Every restaurant's daily settlement, accepted or not."""
+        days = marts.settlement_days(self.orders)
+        return marts.settle_restaurants(self.paid_lines, days, self.restaurants, self.tariff)
+
+    @cached_property
+    def paid_lines(self) -> DataFrame:
+        """The lines of the payments whose products are all known; those with a loaded order are the sale lines."""
+        lines = facts.payment_lines(self.valid(PAYMENT))
+        return facts.loaded(resolve_together(lines, "event_id", Parent("product", self.known_products, "product_id")))
+
+    @cached_property
+    def monthly_deliveries(self) -> DataFrame:
+        """The loaded deliveries, each with its order's year and month."""
+        of_known_couriers = lookup(self.current_deliveries, self.known(COURIER, "courier_id"), "courier_id")
+        return marts.with_order_month(of_known_couriers, self.orders)
+
+    @cached_property
+    def ledger(self) -> DataFrame:
+        """Every courier's monthly ledger row, accepted or not."""
+        return marts.settle_couriers(marts.with_order_month(self.current_deliveries, self.orders), self.couriers, self.tariff)
