@@ -68,20 +68,20 @@ def settle_restaurants(
     )
 
 
-def with_order_month(deliveries: DataFrame, orders: DataFrame) -> DataFrame:
+def with_order_month(deliveries: DataFrame, orders: DataFrame, how: str = "inner") -> DataFrame:
     """Add the year and month in which each delivery is paid: its order's, even if it was delivered in the next."""
     months = orders.selectExpr("order_key", "year(order_ts) AS settlement_year", "month(order_ts) AS settlement_month")
-    return lookup(deliveries, months, "order_key")
+    return lookup(deliveries, months, "order_key", how)
 
 
-def courier_months(deliveries: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
+def courier_months(deliveries: DataFrame, tariff: Tariff, *further_keys: str) -> DataFrame:
     """Unrounded totals per courier and month, with the number of the `tier` earned and the `payout` under it.
 
     The tier is known only once the month's ratings are summed. Summing the payouts under every tier alongside
     and choosing afterwards takes one aggregate, rather than a window or a join back to the deliveries.
     """
     payouts = [f"sum({tier.payout('sum')})" for tier in tariff.tiers]
-    return deliveries.groupBy(*COURIER_MONTH).agg(
+    return deliveries.groupBy(*COURIER_MONTH, *further_keys).agg(
         *exprs(
             "count(*) AS deliveries",
             "sum(sum) AS order_sum",

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.json import AMOUNT, FINE_TIME, INT, LONG, TEXT, TIME
 from tallyhouse.functions.times import timestamp
-from tallyhouse.operators.payloads import Field, validate
+from tallyhouse.operators.payloads import Field, conform, validate
 from tallyhouse.sources import landing
 from tallyhouse.sources.landing import Feed
 
@@ -65,6 +65,12 @@ class RecordType:
         """Every invalid record once, as its id, `reason` and `raw_text`."""
         return self._once(self._checked(rows).where("reason IS NOT NULL").select(self.row_id, "reason", "raw_text"))
 
+    def readable(self, rows: DataFrame, *names: str) -> DataFrame:
+        """Every row with a readable payload, valid or not, with its text and just the named fields."""
+        wanted = [field for field in self.fields if field.name in names]
+        typed = conform(rows.where(self.scope), self.feed.text, wanted).where("readable")
+        return typed.selectExpr(*self.envelope, self.feed.text, *names)
+
     def _checked(self, rows: DataFrame) -> DataFrame:
         return validate(rows.where(self.scope), self.feed.text, self.fields, self.rule).selectExpr(
             *self.envelope,

@@ -37,6 +37,11 @@ class Snapshot:
         self._valid.update(zip(records, concurrently(self.landing.spark, *jobs), strict=True))
         return self
 
+    def share_orders(self) -> Snapshot:
+        """Checkpoint the loaded orders, for a report that uses both marts, before it uses them."""
+        self.orders = checkpoint(self.orders.select("order_key", "order_status", "order_ts", "restaurant_id"))
+        return self
+
     def known(self, record: RecordType, key: str) -> DataFrame:
         """The distinct keys that have a valid record: all that a parent check needs."""
         return self.valid(record).select(key).distinct()
@@ -87,6 +92,12 @@ class Snapshot:
         """The last valid record of each delivery, whether or not its parents are known."""
         return facts.current_deliveries(self.valid(DELIVERY))
 
+    @cached_property
+    def deliveries_with_orders(self) -> DataFrame:
+        """The current deliveries that name a current order, with its time, restaurant and user, known or not."""
+        orders = self.current_orders.select("order_key", "order_ts", "restaurant_id", "user_id")
+        return lookup(self.current_deliveries, orders, "order_key")
+
     @cached_property
     def settlements(self) -> DataFrame:
         """Every restaurant's daily settlement, accepted or not."""

@@ -31,11 +31,11 @@ def lookup(children: DataFrame, parents: DataFrame, key: str | Sequence[str], ho
 
 
 def flag_parents(children: DataFrame, *parents: Parent) -> DataFrame:
-    """Add a column `has_<name>` for each parent, telling whether the row's key exists there."""
+    """Add a column `has_<name>` for each parent, telling whether the row's key exists there. A null key needs none."""
     for parent in parents:
         keys = parent.rows.selectExpr(parent.key, "true AS _found")
         children = lookup(children, keys, parent.key, "left").selectExpr(
-            "* EXCEPT (_found)", f"_found IS NOT NULL AS has_{parent.name}"
+            "* EXCEPT (_found)", f"_found IS NOT NULL OR {parent.key} IS NULL AS has_{parent.name}"
         )
     return children
 
