@@ -67,13 +67,11 @@ def resolve_deliveries(deliveries: DataFrame, couriers: DataFrame, orders: DataF
 
 
 def resolve_sales(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Check payment lines against loaded orders, then products; the lines of a payment wait together.
-
-    A payment without lines waits for its order like any other, and leaves no row once it has it.
-    """
+    """Check payment lines against loaded orders, then products; the lines of a payment wait together."""
     parents = Parent("order", orders, "order_key"), Parent("product", products, "product_id")
-    resolved = resolve_together(lines, "event_id", *parents).where("line_no IS NOT NULL OR reason IS NOT NULL")
-    return resolved.selectExpr(*_surrogate_ids(order="order_key", product="product_id"), "*")
+    return resolve_together(lines, "event_id", *parents).selectExpr(
+        *_surrogate_ids(order="order_key", product="product_id"), "*"
+    )
 
 
 def _surrogate_ids(**business_keys: str) -> list[str]:

@@ -107,7 +107,7 @@ class Snapshot:
     @cached_property
     def paid_lines(self) -> DataFrame:
         """The lines of the payments whose products are all known; those with a loaded order are the sale lines."""
-        lines = facts.payment_lines(self.valid(PAYMENT))
+        lines = facts.payment_lines(self.valid(PAYMENT)).where("line_no IS NOT NULL")
         return facts.loaded(resolve_together(lines, "event_id", Parent("product", self.known_products, "product_id")))
 
     @cached_property

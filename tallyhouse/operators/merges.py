@@ -18,6 +18,7 @@ from tallyhouse.functions import exprs
 CHANGE = "change"
 ADDED = 1
 RETRACTED = -1
+STORED = "_stored"
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -31,44 +32,64 @@ def latest(rows: DataFrame, key: Sequence[str], version: Sequence[str], *totals:
     This is an aggregate, not a window: each task keeps one candidate per key before the shuffle, so a key
     with very many versions costs no more than any other.
     """
-    return _pick("max_by", rows, key, version, totals)
+    return _pick("max_by", rows, rows.columns, key, version, totals)
 
 
 def earliest(rows: DataFrame, key: Sequence[str], version: Sequence[str], *totals: str) -> DataFrame:
     """Like `latest`, with the least `version` winning."""
-    return _pick("min_by", rows, key, version, totals)
+    return _pick("min_by", rows, rows.columns, key, version, totals)
 
 
 def matching(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows whose key occurs in `batch`."""
-    return stored.join(batch.select(*key), list(key), "left_semi")
+    return stored.join(batch.selectExpr(*key), list(key), "left_semi")
 
 
 def absent(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of `batch` whose key isn't stored: what an insert adds when the first write wins."""
-    return batch.join(matching(stored.select(*key), batch, key), list(key), "left_anti")
+    return batch.join(matching(stored.selectExpr(*key), batch, key), list(key), "left_anti")
 
 
 def additions(rows: DataFrame) -> DataFrame:
     """`rows` as changes that add them."""
-    return rows.withColumn(CHANGE, F.lit(ADDED))
+    return rows.selectExpr("*", f"{ADDED} AS {CHANGE}")
+
+
+def reopen(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """`batch` and `stored` in the batch's columns, each stored row also whole in a column of its own.
+
+    Whatever is then decided about the rows, `revisions` can tell what changed without reading them again.
+    """
+    return union_all([batch, stored.selectExpr(*batch.columns, f"struct(*) AS {STORED}")])
+
+
+def supersede(reopened: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """The greatest version of each reopened key, still beside the key's stored row."""
+    versions = [column for column in reopened.columns if column != STORED]
+    return _pick("max_by", reopened, versions, key, version, [f"any_value({STORED}, true) AS {STORED}"])
+
+
+def revisions(decided: DataFrame) -> DataFrame:
+    """The changes for reopened rows: none where a row is as it was stored, else the row and the stored one's retraction."""
+    row = f"struct({', '.join(decided.schema[STORED].dataType.names)})"
+    changes = decided.where(f"{row} IS DISTINCT FROM {STORED}").selectExpr(
+        f"stack(2, {ADDED}, {row}, {RETRACTED}, {STORED}) AS ({CHANGE}, _row)"
+    )
+    return changes.where("_row IS NOT NULL").selectExpr("_row.*", CHANGE)
 
 
 def upsert_changes(stored: DataFrame, batch: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """The changes that merge `batch`, one row per key, into `stored`.
+    """The changes that merge `batch` into `stored`.
 
     A row replaces the stored one only if its `version` is greater, so neither a replay nor a late old
-    version undoes anything.
+    version undoes anything. Rows of one key and version must be equal.
     """
-    contenders = union_all([additions(batch), matching(stored, batch, key).withColumn(CHANGE, F.lit(RETRACTED))])
-    order = ", ".join(f"{column} DESC" for column in version)
-    wins = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {order}, {CHANGE}) = 1 AS _wins"
-    return contenders.selectExpr("*", wins).where(f"_wins = ({CHANGE} = {ADDED})").drop("_wins")
+    return revisions(supersede(reopen(matching(stored, batch, key), batch.selectExpr(*stored.columns)), key, version))
 
 
 def differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """The changes that turn the distinct rows `old` into the distinct rows `new`; equal rows cancel out."""
-    both = union_all([additions(new), old.withColumn(CHANGE, F.lit(RETRACTED))])
+    both = union_all([additions(new), old.selectExpr("*", f"{RETRACTED} AS {CHANGE}")])
     columns = [column for column in both.columns if column != CHANGE]
     return both.groupBy(*columns).agg(F.expr(f"int(sum({CHANGE})) AS {CHANGE}")).where(f"{CHANGE} != 0")
 
@@ -87,7 +108,9 @@ def update_measures(stored: DataFrame, fresh: DataFrame, key: Sequence[str], mea
     )
 
 
-def _pick(choose: str, rows: DataFrame, key: Sequence[str], version: Sequence[str], totals: Sequence[str]) -> DataFrame:
-    others = ", ".join(f"`{column}`" for column in rows.columns if column not in key)
+def _pick(
+    choose: str, rows: DataFrame, columns: Sequence[str], key: Sequence[str], version: Sequence[str], totals: Sequence[str]
+) -> DataFrame:
+    others = ", ".join(f"`{column}`" for column in columns if column not in key)
     picked = rows.groupBy(*key).agg(*exprs(f"{choose}(struct({others}), struct({', '.join(version)})) AS _row", *totals))
     return picked.selectExpr(*("_row.*" if column == "_row" else f"`{column}`" for column in picked.columns))

@@ -10,22 +10,22 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
-_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+STATEMENTS = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 _INCLUDE = re.compile(r"\{\{(\w+)(?: as of ([\d-]+))?\}\}")
 
 
 def plain_sql(name: str) -> str:
     """The self-contained statement called `name`."""
-    return complete(_FILES[name].read_text(encoding="utf-8"))
+    return complete(STATEMENTS[name].read_text(encoding="utf-8"))
 
 
 def complete(statement: str, as_of: str = "infinity") -> str:
     """`statement` with the entities and the other statements that it uses filled in."""
-    entities = _FILES["entities"].read_text(encoding="utf-8").replace("$as_of", f"TIMESTAMP '{as_of}'")
+    entities = STATEMENTS["entities"].read_text(encoding="utf-8").replace("$as_of", f"TIMESTAMP '{as_of}'")
     return f"{entities}SELECT * FROM (\n{_INCLUDE.sub(_included, statement)})"
 
 
 def _included(match: re.Match[str]) -> str:
     name, as_of = match.groups()
-    statement = _FILES[name].read_text(encoding="utf-8")
+    statement = STATEMENTS[name].read_text(encoding="utf-8")
     return f"({complete(statement, as_of) if as_of else _INCLUDE.sub(_included, statement)})"

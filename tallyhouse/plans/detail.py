@@ -10,12 +10,11 @@ from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.functions import exprs
 from tallyhouse.model import dimensions, facts
-from tallyhouse.model.records import DOCUMENT_VERSION
-from tallyhouse.operators.merges import CHANGE, matching, union_all
+from tallyhouse.model.records import API_VERSION, DOCUMENT_VERSION
+from tallyhouse.operators.merges import additions, matching, reopen, revisions, supersede, union_all
 from tallyhouse.plans.tables import (
     DETAIL,
     DM_COURIERS,
@@ -35,7 +34,7 @@ from tallyhouse.plans.tables import (
     VALIDATED,
 )
 from tallyhouse.plans.validation import validate_feed
-from tallyhouse.runtime import materialize, parents_first
+from tallyhouse.runtime import parents_first
 from tallyhouse.sources.landing import Landing
 from tallyhouse.store.warehouse import Load, Table, Warehouse
 
@@ -82,46 +81,51 @@ def load_orders(load: Load) -> None:
     A loaded order goes back to pending if its new version names a restaurant or user that isn't known.
     """
     versions = load.arrivals(VALID_ORDERS)
-    restaurants, users = load.current(DM_RESTAURANTS), load.current(DM_USERS)
-    if load.has_input:
-        reopened = _reopen(load, versions.select("order_key"))
-        current = facts.current_orders(versions.unionByName(reopened.select(*versions.columns)))
-        load.replace(reopened, facts.resolve_orders(current, restaurants, users))
+    resolve = partial(facts.resolve_orders, restaurants=load.current(DM_RESTAURANTS), users=load.current(DM_USERS))
+    if load.has_input and load.is_first:
+        load.write(additions(resolve(facts.current_orders(versions))))
+    elif load.has_input:
+        reopened = _reopen(load, versions, versions.select("order_key"))
+        load.write(revisions(resolve(supersede(reopened, DM_ORDERS.key, DOCUMENT_VERSION))))
 
 
 def load_deliveries(load: Load) -> None:
     """Merge new delivery records, retry the pending ones, and hold back those whose order was withdrawn."""
     records = load.arrivals(VALID_DELIVERIES)
-    couriers, orders = load.current(DM_COURIERS), load.current(DM_ORDERS)
-    if load.has_input:
-        reopened = _reopen(load, records.select("delivery_key"), _withdrawn_orders(load))
-        current = facts.current_deliveries(records.unionByName(reopened.select(*records.columns)))
-        load.replace(reopened, facts.resolve_deliveries(current, couriers, orders))
+    resolve = partial(facts.resolve_deliveries, couriers=load.current(DM_COURIERS), orders=load.current(DM_ORDERS))
+    if load.has_input and load.is_first:
+        load.write(additions(resolve(facts.current_deliveries(records))))
+    elif load.has_input:
+        reopened = _reopen(load, records, records.select("delivery_key"), _withdrawn_orders(load))
+        load.write(revisions(resolve(supersede(reopened, DM_DELIVERIES.key, API_VERSION))))
 
 
 def load_sales(load: Load) -> None:
-    """Add the lines of new payments, retry the pending ones, and hold back those whose order was withdrawn."""
+    """Add the lines of new payments, retry the pending ones, and hold back those whose order was withdrawn.
+
+    A payment without lines waits for its order like any other, and leaves no row once it has it.
+    """
     lines = facts.payment_lines(load.arrivals(VALID_PAYMENTS))
-    orders, products = load.current(DM_ORDERS), load.current(DM_PRODUCTS)
-    if load.has_input:
-        reopened = _reopen(load, _withdrawn_orders(load))
-        load.replace(reopened, facts.resolve_sales(lines.unionByName(reopened.select(*lines.columns)), orders, products))
+    resolve = partial(facts.resolve_sales, orders=load.current(DM_ORDERS), products=load.current(DM_PRODUCTS))
+    if not load.has_input:
+        return
+    if load.is_first:
+        changes = additions(resolve(lines))
+    else:
+        changes = revisions(resolve(_reopen(load, lines, _withdrawn_orders(load))))
+    load.write(changes.where("line_no IS NOT NULL OR reason IS NOT NULL"))
 
 
 def _withdrawn_orders(load: Load) -> DataFrame:
-    """The keys of the orders that were loaded when the workflow last ran, and no longer are."""
-    balance = load.changes(DM_ORDERS).groupBy("order_key").agg(F.expr(f"sum({CHANGE}) AS balance"))
-    return balance.where("balance < 0").select("order_key")
+    """The keys of the orders that became pending since the workflow last ran: the only way to stop being loaded."""
+    return load.arrivals(DM_ORDERS.aside).select("order_key")
 
 
-def _reopen(load: Load, *touched_keys: DataFrame) -> DataFrame:
-    """The stored rows to decide on again: all pending ones, and the loaded ones that match any of the keys."""
-    pending = load.warehouse.read(load.table.aside)
-    if load.is_first:
-        return pending
+def _reopen(load: Load, batch: DataFrame, *touched_keys: DataFrame) -> DataFrame:
+    """`batch` and the stored rows to decide on again: all pending ones, and the loaded ones with any of the keys."""
     stored = load.warehouse.read(load.table)
-    touched = union_all(matching(stored, keys, keys.columns) for keys in touched_keys)
-    return materialize(union_all([pending, touched.distinct() if len(touched_keys) > 1 else touched]))
+    touched = (matching(stored, keys, keys.columns) for keys in touched_keys)
+    return reopen(union_all([load.warehouse.read(load.table.aside), *touched]), batch)
 
 
 LOADERS = {

@@ -16,7 +16,7 @@ from tallyhouse.model.records import API_VERSION, DOCUMENT_VERSION, FIRST_ID, FI
 from tallyhouse.operators.constraints import first_broken
 from tallyhouse.operators.merges import earliest, latest, matching, union_all
 from tallyhouse.plans import tables
-from tallyhouse.runtime import concurrently, materialize
+from tallyhouse.runtime import concurrently
 from tallyhouse.sources import landing as feeds
 from tallyhouse.sources.landing import Landing
 from tallyhouse.store.warehouse import Load, Table, Warehouse
@@ -68,7 +68,7 @@ def merge_batch(load: Load, batch: DataFrame, run_date: date = FIRST_RUN_DATE) -
             load.insert_absent(batch.dropDuplicates(["id"]))
         case tables.STG_API_COURIERS | tables.STG_API_RESTAURANTS:
             winners, seen = _winners(envelopes.list_envelopes(batch), earliest, API_VERSION)
-            load.insert_absent(winners)
+            load.insert_absent(load.pin(winners))
             _count_taken(load, seen)
         case tables.STG_API_DELIVERIES:
             since = load.cursors.setdefault("reaches_back_to", str(lookback_start(run_date)))
@@ -79,7 +79,7 @@ def merge_batch(load: Load, batch: DataFrame, run_date: date = FIRST_RUN_DATE) -
 
 def _upsert_envelopes(load: Load, wrapped: DataFrame, version: Sequence[str]) -> None:
     winners, seen = _winners(wrapped, latest, version)
-    load.upsert(winners if load.is_first else materialize(winners), version)
+    load.upsert(load.pin(winners), version)
     _count_taken(load, seen)
     if load.counts["rows_taken"]:
         newest = [seen.get["last_ts"], seen.get["last_key"]]

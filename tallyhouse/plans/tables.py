@@ -153,3 +153,4 @@ VALIDATED = {
 }
 DETAIL = (DM_USERS, DM_RESTAURANTS, DM_PRODUCTS, DM_TIMESTAMPS, DM_ORDERS, DM_COURIERS, DM_DELIVERIES, FCT_PRODUCT_SALES)
 MARTS = (SETTLEMENT_REPORT, COURIER_LEDGER)
+ALL_TABLES = (*STAGING, *VALIDATED, *DETAIL, *MARTS)

@@ -9,21 +9,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.operators.merges import absent, additions
 from tallyhouse.plans.tables import VALIDATED
 from tallyhouse.sources.landing import Landing
-from tallyhouse.store.warehouse import Table, Warehouse
+from tallyhouse.store.warehouse import Load, Table, Warehouse
+
+# Set once a stream has fed the table. From then on, rows past the cursor may have been seen before.
+_STREAMED = "streamed"
 
 
 def validate_feed(warehouse: Warehouse, table: Table, landing: Landing) -> None:
     """Validate the rows that have landed since the table's cursor."""
-    record = VALIDATED[table]
     with warehouse.load(table) as load:
-        batch = load.take(landing, record.feed)
+        batch = load.take(landing, VALIDATED[table].feed)
         if load.has_input:
-            load.insert_absent(record.check(batch))
+            _validate(load, batch)
 
 
 def validate_batch(warehouse: Warehouse, table: Table, batch: DataFrame) -> None:
     """Validate rows that come in any order and may have come before, as those of a stream do."""
     with warehouse.load(table) as load:
-        load.insert_absent(VALIDATED[table].check(batch))
+        load.cursors[_STREAMED] = True
+        _validate(load, batch)
+
+
+def _validate(load: Load, batch: DataFrame) -> None:
+    record = VALIDATED[load.table]
+    if load.cursors.get(_STREAMED) and not load.is_first:
+        source_id = record.feed.position[0]
+        seen = load.warehouse.read_all(load.table).selectExpr(f"{record.row_id} AS {source_id}")
+        batch = absent(seen, batch, [source_id])
+    load.write(additions(record.check(batch)))

@@ -19,12 +19,16 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # A hot join key is split even where the next step could have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A load writes accepted and set-aside rows to different folders at once, without sorting them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
 TUNING_SETTINGS = {
     "spark.ui.enabled": "false",
     # One warehouse run generates more classes than the default cache holds, and every run repeats them.
     "spark.sql.codegen.cache.maxEntries": "5000",
+    # Incremental loads run many short tasks, each of which would otherwise clear a 64 MB page per sort.
+    "spark.buffer.pageSize": "2m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

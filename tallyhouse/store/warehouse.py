@@ -86,6 +86,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = configure(spark)
         self.root = root or scratch_folder(spark, "warehouse")
+        self._journals: dict[str, Journal] = {}
 
     def progress(self, table: Table) -> Progress:
         """The saved progress of the workflow that writes `table`."""
@@ -123,6 +124,11 @@ class Warehouse:
         change = f"IF(endswith(_part, '.added'), {ADDED}, {RETRACTED}) AS {CHANGE}"
         return self._scan(table, folders).selectExpr("* EXCEPT (_load, _part)", change)
 
+    def added(self, table: Table, loads: Sequence[Progress]) -> DataFrame:
+        """The rows that `loads` added to the table."""
+        folders = _parts([folder for load in loads for folder in load.written], table, "added")
+        return self._scan(table, folders).selectExpr("* EXCEPT (_load, _part)")
+
     @contextmanager
     def load(self, table: Table) -> Iterator[Load]:
         """One load of a workflow. Its progress is saved when the block ends well, unless nothing moved."""
@@ -151,7 +157,9 @@ class Warehouse:
 
     def journal(self, table: Table) -> Journal:
         """The progress entries of the workflow that writes `table`."""
-        return Journal(self.spark, f"{self.root}/{table.workflow}")
+        if table.workflow not in self._journals:
+            self._journals[table.workflow] = Journal(self.spark, f"{self.root}/{table.workflow}")
+        return self._journals[table.workflow]
 
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         schema = f"{table.schema}, _load string, _part string"
@@ -162,7 +170,10 @@ class Warehouse:
 
 
 class Load:
-    """One run of a workflow: what it has read since its last run, and the one write that it makes."""
+    """One run of a workflow: what it has read since its last run, and the one write that it makes.
+
+    A merge reads its rows twice, first for their keys. Rows whose keys are costly to compute go through `pin` first.
+    """
 
     def __init__(self, warehouse: Warehouse, table: Table) -> None:
         self.warehouse = warehouse
@@ -197,19 +208,22 @@ class Load:
         return self.warehouse.changes(source, self._follow(source))
 
     def arrivals(self, source: Table) -> DataFrame:
-        """The rows added to an append-only table since this workflow last looked at it."""
-        return self.changes(source).drop(CHANGE)
+        """The rows added to another table since this workflow last looked at it."""
+        return self.warehouse.added(source, self._follow(source))
 
     def current(self, source: Table) -> DataFrame:
         """All rows of another table; it counts as input if it has changed since this workflow last looked."""
         self._follow(source)
         return self.warehouse.read(source)
 
+    def pin(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` once, if there is anything to merge them with."""
+        return rows if self.is_first else materialize(rows)
+
     def insert_absent(self, rows: DataFrame) -> None:
         """Add the rows, one per key, whose key isn't stored yet. A stored row is never replaced."""
         if not self.is_first:
-            batch = materialize(rows)
-            rows = merges.union_all(self._absent(table, batch) for table in self._routes)
+            rows = merges.union_all([self._absent(table, rows) for table in self._routes])
         self.write(merges.additions(rows))
 
     def upsert(self, rows: DataFrame, version: Sequence[str]) -> None:
@@ -225,7 +239,7 @@ class Load:
 
     def replace(self, old: DataFrame, new: DataFrame) -> None:
         """Put `new` in the place of the stored rows `old`. Rows that stay the same are not written again."""
-        self.write(merges.additions(new) if self.is_first else merges.differences(old, new.select(*old.columns)))
+        self.write(merges.additions(new) if self.is_first else merges.differences(old, new.selectExpr(*old.columns)))
 
     def write(self, changes: DataFrame) -> None:
         """Write the load's changes into a new folder, with the tables' declared column types."""
@@ -252,9 +266,9 @@ class Load:
         return merges.absent(self.warehouse.read(table), batch.where(self._routes[table]), table.key)
 
     def _follow(self, source: Table) -> list[Progress]:
-        loads = self.warehouse.history(source, after=self.before.cursors.get(source.name, 0))
+        loads = self.warehouse.history(source, after=self.before.cursors.get(source.workflow, 0))
         if loads:
-            self.cursors[source.name] = loads[-1].load
+            self.cursors[source.workflow] = loads[-1].load
             self.has_input |= any(_parts(load.written, source, "added", "retracted") for load in loads)
         return loads
 
