@@ -48,26 +48,28 @@ def raw_landing(warehouse: Warehouse) -> Landing:
 
 
 def poll_documents(
-    warehouse: Warehouse, feed: Feed, collection: DataFrame, now: datetime, overlap: timedelta = DOCUMENT_OVERLAP
+    warehouse: Warehouse, feed: Feed, collection: DataFrame, now: datetime, overlap: timedelta | None = DOCUMENT_OVERLAP
 ) -> None:
     """Land the versions in `collection` that are past the time cursor less `overlap` and haven't landed before.
 
     `collection` has the feed's columns but for arrival_id and fetched_at, and may come from any Spark connector;
     the time condition is pushed down to it and it is read once. A clock that runs ahead in the source cannot
     move the cursor past `now`.
+
+    No time cursor sees a document that has no update time or shows up later than `overlap`. So sweep the whole
+    collection now and then, with `overlap=None`.
     """
     with warehouse.load(RAW[feed]) as load:
         cursor = datetime.fromisoformat(load.cursors.get("update_ts", str(FIRST_TIME)))
-        recent = f"update_ts > {timestamp(max(cursor - overlap, FIRST_TIME))}"
-        version = ["update_ts", "object_id", "content"]
-        content = F.expr(fingerprint("payload"))
+        wanted = "true" if overlap is None else f"update_ts > {timestamp(max(cursor - overlap, FIRST_TIME))}"
+        version = f"{fingerprint('to_json(array(object_id, string(update_ts), payload))')} AS version"
         newest = Observation()
-        polled = collection.where(recent).withColumn("content", content).dropDuplicates(version)
+        polled = collection.where(wanted).selectExpr("*", version).dropDuplicates(["version"])
         polled = materialize(polled.observe(newest, F.expr("max(update_ts) AS update_ts")))
-        landed = warehouse.read(RAW[feed]).where(recent).withColumn("content", content)
-        _land(load, absent(landed, polled, version).selectExpr("*", f"{timestamp(now)} AS fetched_at"), version)
+        new = absent(warehouse.read(load.table).where(wanted).selectExpr(version), polled, ["version"])
+        _land(load, new.selectExpr("*", f"{timestamp(now)} AS fetched_at"), ["update_ts", "object_id", "version"])
         if load.written:
-            load.cursors["update_ts"] = str(max(cursor, min(newest.get["update_ts"], now)))
+            load.cursors["update_ts"] = str(max(cursor, min(newest.get["update_ts"] or cursor, now)))
 
 
 def poll_table(warehouse: Warehouse, feed: Feed, database: Database, table: str) -> None:
