@@ -1,4 +1,4 @@
-"""The jobs that can be run by name: every public function that takes a session and a landing folder."""
+"""Everything that can be asked for by name: jobs, streams and stored tables."""
 
 from __future__ import annotations
 
@@ -8,10 +8,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tallyhouse.insights import anomalies, forecast, households, ratings, sketches
-from tallyhouse.plans import backfills, detail, history, marts, staging, warehouse
+from tallyhouse.plans import backfills, detail, extraction, history, marts, staging, tables, warehouse
 from tallyhouse.quality import audit, coverage, keys, payloads, progress
 from tallyhouse.reports import couriers, finance, loyalty, orders, restaurants
 from tallyhouse.sources import pages
+from tallyhouse.store.table import Table
+from tallyhouse.streaming import loads, monitors
 
 _MODULES = (
     *(warehouse, staging, detail, marts, history, backfills, pages),
@@ -20,11 +22,35 @@ _MODULES = (
     *(sketches, households, ratings, forecast, anomalies),
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in _MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and not name.startswith("_")
-    and list(inspect.signature(function).parameters)[:2] == ["spark", "source_dir"]
+
+def _entry_points(*inputs: str) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions whose first parameter is the session and whose second is one of `inputs`."""
+    signatures = [["spark", name] for name in inputs]
+    return {
+        name: function
+        for module in _MODULES
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] in signatures
+    }
+
+
+# Every job reads a landing folder; the reports among them can read a loaded warehouse instead.
+JOBS = _entry_points("source_dir", "source")
+REPORTS = _entry_points("source")
+
+STREAMS = {
+    "outbox": loads.follow_outbox,
+    "sales": loads.follow_sales,
+    "settlements": loads.follow_settlements,
+    "ledger": loads.follow_ledger,
+    "current-orders": monitors.follow_current_orders,
+    "payment-totals": monitors.follow_payment_totals,
+    "unpaid-deliveries": monitors.follow_unpaid_deliveries,
 }
+
+_DECLARED = [value for module in (tables, monitors, *_MODULES) for value in vars(module).values()]
+WORKFLOWS = {table.name: table for table in (*extraction.RAW.values(), *_DECLARED) if isinstance(table, Table)}
+TABLES = {part.name: part for table in WORKFLOWS.values() for part in table.parts}

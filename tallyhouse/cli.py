@@ -1,117 +1,152 @@
-"""The command line: load, stream, inspect and maintain a warehouse, or run a single job."""
+"""The command line: extract, load, stream, query and maintain a warehouse, or run a single job."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 import logging
+import re
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.catalog import JOBS
-from tallyhouse.functions.money import Tariff
+from tallyhouse.catalog import JOBS, REPORTS, STREAMS, TABLES, WORKFLOWS
+from tallyhouse.config import Config
+from tallyhouse.plans import extraction
 from tallyhouse.plans.staging import FIRST_RUN_DATE
-from tallyhouse.plans.tables import ALL_TABLES
 from tallyhouse.plans.warehouse import control_totals, run_warehouse
 from tallyhouse.quality.audit import broken_constraints
 from tallyhouse.runtime import build_session
 from tallyhouse.sources.landing import Landing
 from tallyhouse.store.warehouse import Warehouse
-from tallyhouse.streaming import loads, monitors
 from tallyhouse.streaming.runner import Pace
 
-STREAMS = {
-    "outbox": loads.follow_outbox,
-    "sales": loads.follow_sales,
-    "settlements": loads.follow_settlements,
-    "ledger": loads.follow_ledger,
-    "current-orders": monitors.follow_current_orders,
-    "payment-totals": monitors.follow_payment_totals,
-    "unpaid-deliveries": monitors.follow_unpaid_deliveries,
+Command = Callable[[argparse.Namespace], int]
+
+_OPTIONS = {
+    "source": {"help": "the landing folder, with one <feed>.parquet per feed"},
+    "warehouse": {"help": "the folder of the stored tables"},
+    "config": {"help": "a TOML file with the live sources and the tariff"},
+    "output": {"help": "write all rows as Parquet to this new folder instead of printing some"},
+    "sweep": {"action": "store_true", "help": "look at all documents and at a week of deliveries"},
+    "as-of": {"type": date.fromisoformat, "help": "see only what had landed by the start of this day"},
+    "run-date": {
+        "type": date.fromisoformat,
+        "default": FIRST_RUN_DATE,
+        "help": "a first run stages the deliveries from a week before this day on (default: %(default)s)",
+    },
+    "every": {"help": "keep running at this interval, such as '15 minutes'; by default stop when caught up"},
+    "files-per-batch": {"type": int, "help": "the most files of each feed that one micro-batch reads"},
 }
-_LIVE_TABLES = (monitors.CURRENT_ORDERS, monitors.PAYMENT_TOTALS, monitors.UNPAID_DELIVERIES)
-TABLES = {part.name: part for table in (*ALL_TABLES, *_LIVE_TABLES) for part in (table, table.aside) if part}
 
 
-def load(args: argparse.Namespace) -> int:
-    """Carry what has landed since the last run through all three layers, and print control totals."""
-    warehouse = Warehouse(build_session(args.master), args.warehouse)
-    landing = Landing(warehouse.spark, args.source, args.as_of)
-    run_warehouse(warehouse, landing, args.run_date, Tariff(fee_on_payout=args.fee_on_payout))
-    _emit(control_totals(warehouse).orderBy("table_name"), args)
+def extract(args: argparse.Namespace) -> int:
+    """Poll the live sources once, and land what is new in the warehouse's raw layer."""
+    sources = Config.read(args.config).sources
+    extraction.extract(_open(args), sources, datetime.now(UTC).replace(tzinfo=None), args.sweep)
     return 0
 
 
+def load(args: argparse.Namespace) -> int:
+    """Carry what is new in --source, or else in the raw layer, through all three layers; print control totals."""
+    config = Config.read(args.config) if args.config else Config()
+    warehouse = _open(args)
+    if args.source:
+        landing = Landing(warehouse.spark, args.source, args.as_of)
+    else:
+        landing = extraction.raw_landing(warehouse, args.as_of)
+    run_warehouse(warehouse, landing, args.run_date, config.tariff)
+    return _emit(control_totals(warehouse).orderBy("table_name"), args)
+
+
 def stream(args: argparse.Namespace) -> int:
-    """Keep a table current from the files that arrive in the landing area."""
-    warehouse = Warehouse(build_session(args.master), args.warehouse)
-    inbox, start = Landing(warehouse.spark, args.source), STREAMS[args.name]
-    start(warehouse, inbox, Pace(args.every, args.files_per_batch), **_accepted(start, slow_feeds=inbox)).awaitTermination()
+    """Keep a table current from the files that arrive in the landing folder."""
+    warehouse, follow = _open(args), STREAMS[args.name]
+    inbox, pace = Landing(warehouse.spark, args.source), Pace(args.every, args.files_per_batch)
+    follow(warehouse, inbox, pace, **_accepted(follow, slow_feeds=inbox)).awaitTermination()
     return 0
 
 
 def job(args: argparse.Namespace) -> int:
-    """Run one job by name; the command `jobs` lists them."""
-    function = JOBS[args.name]
-    stored = _accepted(function, warehouse_dir=args.warehouse, export_dir=args.warehouse and f"{args.warehouse}/exports/{args.name}")
-    _emit(function(build_session(args.master), args.source, **stored), args)
-    return 0
+    """Run one job on --source. Without it, a report reads the tables stored in --warehouse."""
+    if not args.source and not (args.warehouse and args.name in REPORTS):
+        raise SystemExit(f"{args.name} needs --source" + (" or --warehouse" if args.name in REPORTS else ""))
+    spark, function = build_session(args.master), JOBS[args.name]
+    export_dir = args.warehouse and f"{args.warehouse}/exports/{args.name}"
+    places = _accepted(function, warehouse_dir=args.warehouse, export_dir=export_dir)
+    return _emit(function(spark, args.source or Warehouse(spark, args.warehouse), **places), args)
 
 
 def jobs(_args: argparse.Namespace) -> int:
-    """List the jobs and what each is for."""
+    """List the jobs and what each is for; a star marks the reports."""
     for name, function in JOBS.items():
-        print(f"{name:28} {_summary(function)}")
+        print(f"{name:28} {'*' if name in REPORTS else ' '} {_summary(function)}")
     return 0
 
 
 def show(args: argparse.Namespace) -> int:
     """Print or export a stored table."""
-    _emit(Warehouse(build_session(args.master), args.warehouse).read(TABLES[args.name]), args)
+    return _emit(_open(args).read(TABLES[args.name]), args)
+
+
+def sql(args: argparse.Namespace) -> int:
+    """Run a Spark SQL query over the stored tables."""
+    warehouse = _open(args)
+    for name in TABLES.keys() & re.findall(r"\w+", args.query.lower()):
+        warehouse.read(TABLES[name]).createOrReplaceTempView(name)
+    return _emit(warehouse.spark.sql(args.query), args)
+
+
+def status(args: argparse.Namespace) -> int:
+    """Print each workflow's last load and its cursors."""
+    warehouse = _open(args)
+    for table in WORKFLOWS.values():
+        progress = warehouse.progress(table)
+        if progress.load:
+            changed = sum(progress.written.values())
+            print(f"{table.workflow:28} load {progress.load:<6} {changed:>10} rows changed  {progress.cursors}")
     return 0
 
 
 def audit(args: argparse.Namespace) -> int:
     """Check the stored tables' keys, links and ranges; the exit status is 1 if any constraint is broken."""
-    broken = broken_constraints(Warehouse(build_session(args.master), args.warehouse)).where("violations > 0").collect()
+    broken = broken_constraints(_open(args)).where("violations > 0").collect()
     for row in broken:
         print(f"{row.table_name}: {row.violations} rows break {row.constraint_name}")
     return int(bool(broken))
 
 
+def compact(args: argparse.Namespace) -> int:
+    """Rewrite all tables in key order, so that later loads can skip files. Do this once after a backfill."""
+    warehouse = _open(args)
+    for table in WORKFLOWS.values():
+        warehouse.compact(table)
+    return 0
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     parser.add_argument("--master", help="where to run, such as local[*]; by default spark-submit decides")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(action: Callable[[argparse.Namespace], int], *required: str, prints_rows: bool = False) -> argparse.ArgumentParser:
+    def command(action: Command, needs: Sequence[str] = (), takes: Sequence[str] = ()) -> argparse.ArgumentParser:
         sub = commands.add_parser(action.__name__, help=_summary(action), description=_summary(action))
         sub.set_defaults(action=action)
-        if required:
-            sub.add_argument("--warehouse", required="warehouse" in required, help="the folder of the stored tables")
-        if "source" in required:
-            sub.add_argument("--source", required=True, help="the landing folder, with one <feed>.parquet per feed")
-        if prints_rows:
-            sub.add_argument("--output", help="write all rows as Parquet to this new folder instead of printing some")
+        for option in (*needs, *takes):
+            sub.add_argument(f"--{option}", required=option in needs, **_OPTIONS[option])
         return sub
 
-    loading = command(load, "source", "warehouse", prints_rows=True)
-    loading.add_argument("--as-of", type=date.fromisoformat, help="see only what had landed by the start of this day")
-    loading.add_argument(
-        "--run-date", type=date.fromisoformat, default=FIRST_RUN_DATE, help="a first run stages deliveries from a week before"
-    )
-    loading.add_argument("--fee-on-payout", action="store_true", help="charge the payment fee on payouts as well as tips")
-    streaming = command(stream, "source", "warehouse")
-    streaming.add_argument("name", choices=STREAMS)
-    streaming.add_argument("--every", help="keep running at this interval, such as '15 minutes'; by default stop when caught up")
-    streaming.add_argument("--files-per-batch", type=int, help="the most files of each feed that one micro-batch reads")
-    command(job, "source", prints_rows=True).add_argument("name", choices=JOBS, metavar="name")
+    command(extract, ["config", "warehouse"], ["sweep"])
+    command(load, ["warehouse"], ["source", "config", "as-of", "run-date", "output"])
+    command(stream, ["source", "warehouse"], ["every", "files-per-batch"]).add_argument("name", choices=STREAMS)
+    command(job, takes=["source", "warehouse", "output"]).add_argument("name", choices=JOBS, metavar="name")
     command(jobs)
-    command(show, "warehouse", prints_rows=True).add_argument("name", choices=TABLES, metavar="table")
-    command(audit, "warehouse")
+    command(show, ["warehouse"], ["output"]).add_argument("name", choices=TABLES, metavar="table")
+    command(sql, ["warehouse"], ["output"]).add_argument("query")
+    for action in (status, audit, compact):
+        command(action, ["warehouse"])
     return parser
 
 
@@ -123,11 +158,16 @@ def main(argv: Sequence[str] | None = None) -> int:
     return args.action(args)
 
 
-def _emit(rows: DataFrame, args: argparse.Namespace) -> None:
+def _open(args: argparse.Namespace) -> Warehouse:
+    return Warehouse(build_session(args.master), args.warehouse)
+
+
+def _emit(rows: DataFrame, args: argparse.Namespace) -> int:
     if args.output:
         rows.write.parquet(args.output)
     else:
         rows.show(50, truncate=40)
+    return 0
 
 
 def _accepted(function: Callable, **options: object) -> dict[str, object]:

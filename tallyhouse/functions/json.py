@@ -61,9 +61,8 @@ def parse_strict(text: str, shape: str) -> str:
 
 
 def parse_object(text: str) -> str:
-    """`text` as a variant with all its members, or null unless it is exactly one JSON object."""
-    parsed = _let("parsed", _read_variant(_wrap(text), "doc: array<variant>, whole: boolean"), _unwrap)
-    return rf"IF(startswith({text}, '{{') OR {text} RLIKE r'\A\s++\{{', {parsed}, NULL)"
+    """The members of `text` as a map of variants in name order, or null unless it is exactly one JSON object."""
+    return _let("parsed", _read_variant(_wrap(text), "doc: array<map<string, variant>>, whole: boolean"), _unwrap)
 
 
 def canonical_object(text: str) -> str:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
+from typing import Any
 
 MONEY = "decimal(14,2)"
 TOTAL = "decimal(20,2)"
@@ -25,6 +26,11 @@ def total(amount: str) -> str:
     return f"CAST(coalesce({amount}, 0) AS {TOTAL})"
 
 
+def total_of(amount: str) -> str:
+    """The aggregate that adds up an amount as a total."""
+    return total(f"sum({amount})")
+
+
 def line_total(lines: str, field: str) -> str:
     """The sum of one amount field over an array of payment lines."""
     return f"aggregate({lines}, CAST(0 AS {TOTAL}), (_sum, _line) -> CAST(_sum + _line.{field} AS {TOTAL}))"
@@ -70,6 +76,24 @@ class Tariff:
         if not bounds or top is not None or None in bounds or bounds != sorted(set(bounds)):
             raise ValueError("A tariff needs two or more tiers with rising upper ends, the last one open")
 
+    @classmethod
+    def from_terms(cls, terms: Mapping[str, Any]) -> Tariff:
+        """The tariff that `terms` describe, as in a configuration file; those left out are the standard ones."""
+        given = {**cls().terms, **terms}
+        tiers = tuple(
+            Tier(_exact(tier["below"]) if "below" in tier else None, tier["percent"], _exact(tier["minimum"]))
+            for tier in given.pop("tiers")
+        )
+        return cls(_exact(given.pop("commission")), _exact(given.pop("payment_fee")), tiers, **given)
+
+    @property
+    def terms(self) -> dict[str, Any]:
+        """The tariff as plain data, to be stored beside the marts that were priced with it."""
+        tiers = [{"below": str(t.below), "percent": t.percent, "minimum": str(t.minimum)} for t in self.tiers]
+        del tiers[-1]["below"]
+        rates = {"commission": str(self.commission), "payment_fee": str(self.payment_fee)}
+        return {**rates, "tiers": tiers, "fee_on_payout": self.fee_on_payout}
+
     def processing_fee(self, sales: str) -> str:
         """The platform's commission on `sales`."""
         return round_money(f"{sales} * {self.commission}")
@@ -96,3 +120,7 @@ class Tariff:
 
 
 STANDARD_TARIFF = Tariff()
+
+
+def _exact(number: object) -> Decimal:
+    return Decimal(str(number))

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions import exprs
-from tallyhouse.model.snapshot import Snapshot
 from tallyhouse.operators.lookups import lookup
 from tallyhouse.operators.merges import latest
+from tallyhouse.plans.snapshot import Source, snapshot_of
 from tallyhouse.runtime import materialize
-from tallyhouse.store.warehouse import Table, Warehouse
+from tallyhouse.store.table import Table
+from tallyhouse.store.warehouse import Warehouse
 
 # Signals are compared on a logarithmic scale, so a deviation means a ratio to the usual value.
 RESTAURANT_SIGNALS = {
@@ -102,8 +103,8 @@ def flag_payouts(signals: DataFrame, norms: DataFrame, threshold: float) -> Data
     return latest(flagged, ["kind", "payee_id", "period_start"], ["abs(score)", "signal"])
 
 
-def payout_anomalies(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, threshold: float = 3.5) -> DataFrame:
+def payout_anomalies(spark: SparkSession, source: Source, warehouse_dir: str | None = None, threshold: float = 3.5) -> DataFrame:
     """Learn and store what each payee's settlements usually look like, and list the unusual ones."""
-    data = Snapshot(spark, source_dir).share_orders()
+    data = snapshot_of(spark, source).share_orders()
     signals = materialize(payout_signals(data.settlements, data.ledger))
     return flag_payouts(signals, Warehouse(spark, warehouse_dir).store(PAYOUT_NORMS, fit_norms(signals)), threshold)

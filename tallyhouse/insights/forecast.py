@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions import exprs
 from tallyhouse.functions.money import MONEY
-from tallyhouse.model.snapshot import Snapshot
+from tallyhouse.plans.snapshot import Source, snapshot_of
 from tallyhouse.runtime import materialize
-from tallyhouse.store.warehouse import Table, Warehouse
+from tallyhouse.store.table import Table
+from tallyhouse.store.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -73,14 +74,14 @@ def forecast_errors(outcome: DataFrame, sales: DataFrame, first_day: date) -> Da
 
 
 def forecast_restaurant_sales(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, first_day: date = FIRST_FORECAST_DAY, days: int = 14
+    spark: SparkSession, source: Source, warehouse_dir: str | None = None, first_day: date = FIRST_FORECAST_DAY, days: int = 14
 ) -> DataFrame:
     """Forecast each restaurant's daily sales from `first_day` on, beside what it really sold.
 
     The model is stored, and so is its error beside that of two naive forecasts.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    settlements = Snapshot(spark, source_dir).settlements.where("orders_total_sum IS NOT NULL")
+    settlements = snapshot_of(spark, source).settlements.where("orders_total_sum IS NOT NULL")
     sales = materialize(settlements.selectExpr("restaurant_id", "settlement_date AS day", "orders_total_sum AS sales"))
     model = warehouse.store(SALES_MODEL, fit_sales_model(sales, first_day))
     outcome = (

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions import exprs
 from tallyhouse.functions.keys import fingerprint
-from tallyhouse.model.snapshot import Snapshot
 from tallyhouse.operators.components import component_labels
 from tallyhouse.operators.lookups import lookup
+from tallyhouse.plans.snapshot import Source, snapshot_of
 from tallyhouse.runtime import materialize
 
 
@@ -21,7 +21,8 @@ def user_groups(users: DataFrame, deliveries: DataFrame) -> DataFrame:
     nobody, and a login never matches an address.
     """
     logins = users.selectExpr("user_id", "'login' AS kind", "user_login AS text")
-    addresses = lookup(deliveries, users.select("user_id"), "user_id").selectExpr("user_id", "'address' AS kind", "address AS text")
+    of_known_users = lookup(deliveries, users.select("user_id"), "user_id")
+    addresses = of_known_users.selectExpr("user_id", "'address' AS kind", "address AS text")
     value = fingerprint(f"concat(kind, translate(trim(text), '{ascii_uppercase}', '{ascii_lowercase}'))")
     pairs = logins.unionByName(addresses).where("trim(text) != ''").selectExpr("user_id AS node", f"{value} AS value")
     labels = materialize(component_labels(materialize(pairs.distinct())).withColumnRenamed("node", "user_id"))
@@ -31,7 +32,8 @@ def user_groups(users: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
-def linked_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+def linked_accounts(spark: SparkSession, source: Source) -> DataFrame:
     """Group the known users who are connected by chains of shared logins or delivery addresses."""
-    data = Snapshot(spark, source_dir)
-    return user_groups(materialize(data.users.select("user_id", "user_login")), data.deliveries_with_orders)
+    data = snapshot_of(spark, source)
+    deliveries = lookup(data.current_deliveries, data.current_orders.select("order_key", "user_id"), "order_key")
+    return user_groups(materialize(data.users.select("user_id", "user_login")), deliveries)

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import exprs
 from tallyhouse.functions.times import seconds_between, timestamp
-from tallyhouse.model.snapshot import Snapshot
 from tallyhouse.operators.effects import adjusted_means
 from tallyhouse.operators.lookups import lookup
 from tallyhouse.operators.merges import union_all
+from tallyhouse.plans.snapshot import Source, snapshot_of
 from tallyhouse.runtime import checkpoint, materialize
-from tallyhouse.store.warehouse import Table, Warehouse
+from tallyhouse.store.table import Table
+from tallyhouse.store.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -92,12 +93,12 @@ def score_risk(examples: DataFrame, model: DataFrame) -> DataFrame:
 def ranking_quality(scored: DataFrame) -> DataFrame:
     """The area under the ROC curve of the model, and of ranking by the courier's record alone.
 
-    Scores are counted in 100,000 bands, which bounds the window; examples in one band count as tied.
+    Scores are counted in 10,000 bands, which bounds the window; examples in one band count as tied.
     """
     scores = "stack(2, 'model', risk, 'courier_only', 1 / (1 + exp(-courier_id_effect))) AS (ranking, score)"
     bands = (
         scored.selectExpr("is_low", scores)
-        .groupBy("ranking", *exprs("floor(score * 100000) AS band"))
+        .groupBy("ranking", *exprs("floor(score * 10000) AS band"))
         .agg(*exprs("double(count_if(is_low)) AS low", "double(count_if(NOT is_low)) AS fine"))
         .selectExpr("*", "sum(fine) OVER (PARTITION BY ranking ORDER BY band) - fine / 2 AS outranked")
     )
@@ -105,23 +106,23 @@ def ranking_quality(scored: DataFrame) -> DataFrame:
     return bands.groupBy("ranking").agg(*exprs("bigint(sum(low + fine)) AS deliveries", auc))
 
 
-def adjusted_courier_ratings(spark: SparkSession, source_dir: str, penalty: float = 10.0) -> DataFrame:
+def adjusted_courier_ratings(spark: SparkSession, source: Source, penalty: float = 10.0) -> DataFrame:
     """Each courier's mean rating, and what it would be with the effect of the restaurants served taken out."""
-    rated = Snapshot(spark, source_dir).deliveries_with_orders.where(IS_RATED)
+    rated = snapshot_of(spark, source).deliveries_with_orders.where(IS_RATED)
     return adjusted_means(rated, "courier_id", "restaurant_id", "rate", penalty).selectExpr(
         "courier_id", "observations AS delivery_count", "mean AS rate_mean", "adjusted AS rate_adjusted"
     )
 
 
 def predict_low_rating(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, learn_before: date = LEARN_BEFORE
+    spark: SparkSession, source: Source, warehouse_dir: str | None = None, learn_before: date = LEARN_BEFORE
 ) -> DataFrame:
     """Learn from orders before `learn_before` which deliveries get a rating under 4, and score the later ones.
 
     The model is stored and the stored copy does the scoring. How well it ranks is stored beside it and logged.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    examples = materialize(rating_examples(Snapshot(spark, source_dir).deliveries_with_orders))
+    examples = materialize(rating_examples(snapshot_of(spark, source).deliveries_with_orders))
     is_past = f"order_ts < {timestamp(learn_before)}"
     model = warehouse.store(RISK_MODEL, fit_risk_model(examples.where(is_past)))
     scored = score_risk(examples.where(f"NOT {is_past}"), model)

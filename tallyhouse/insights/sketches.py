@@ -10,8 +10,9 @@ from tallyhouse.functions import exprs
 from tallyhouse.functions.times import seconds_between
 from tallyhouse.model.facts import IS_CLOSED
 from tallyhouse.model.records import PAYMENT
-from tallyhouse.model.snapshot import Snapshot
-from tallyhouse.store.warehouse import Table, Warehouse
+from tallyhouse.plans.snapshot import Source, snapshot_of
+from tallyhouse.store.table import Table
+from tallyhouse.store.warehouse import Warehouse
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 CUSTOMER_SKETCH_BITS = 14
@@ -71,17 +72,17 @@ def frequent_products(lines: DataFrame, share: float) -> DataFrame:
     )
 
 
-def approx_customers(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def approx_customers(spark: SparkSession, source: Source, warehouse_dir: str | None = None) -> DataFrame:
     """Store a customer sketch per restaurant and month, and estimate distinct customers at every grain from them."""
-    sketches = customer_sketches(Snapshot(spark, source_dir).current_orders)
+    sketches = customer_sketches(snapshot_of(spark, source).current_orders)
     return customer_counts(Warehouse(spark, warehouse_dir).store(CUSTOMER_SKETCHES, sketches))
 
 
-def approx_delivery_times(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_delivery_times(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the median and the tail of each restaurant's time from order to delivery."""
-    return delivery_time_quantiles(Snapshot(spark, source_dir).deliveries_with_orders)
+    return delivery_time_quantiles(snapshot_of(spark, source).deliveries_with_orders)
 
 
-def approx_frequent_products(spark: SparkSession, source_dir: str, share: float = 0.001) -> DataFrame:
+def approx_frequent_products(spark: SparkSession, source: Source, share: float = 0.001) -> DataFrame:
     """Find the products that appear on the most payment lines across the platform."""
-    return frequent_products(Snapshot(spark, source_dir).valid(PAYMENT).selectExpr("inline(lines)"), share)
+    return frequent_products(snapshot_of(spark, source).valid(PAYMENT).selectExpr("inline(lines)"), share)

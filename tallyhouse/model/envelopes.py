@@ -1,6 +1,7 @@
 """Raw envelopes: a record as its key, its canonical JSON text and its update time.
 
-Only what staging needs is checked. A row that cannot be staged has a `reason` and keeps its `raw_text`.
+Only what staging needs is checked, and a row that cannot be staged has a `reason`. Rewriting JSON costs several
+times as much as checking it, so envelopes keep their `payload` until the versions to store have been chosen.
 """
 
 from __future__ import annotations
@@ -9,45 +10,37 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.json import FINE_TIME, canonical_object
+from tallyhouse.functions.json import FINE_TIME, TEXT, canonical_object
 from tallyhouse.functions.times import timestamp
-from tallyhouse.model.records import FIRST_TIME
-from tallyhouse.operators.constraints import first_broken
-from tallyhouse.operators.payloads import MISSING_FIELD, MISTYPED_FIELD, UNREADABLE
-from tallyhouse.runtime import spread
+from tallyhouse.model.records import UPDATED_SINCE_START
+from tallyhouse.operators.payloads import Field, validate
 
 
 def document_envelopes(documents: DataFrame) -> DataFrame:
     """Envelopes of the document versions updated since the warehouse's history began."""
-    return _wrap(documents.where(f"update_ts > {timestamp(FIRST_TIME)}"), "object_id", "update_ts", {})
+    return _checked(documents.where(UPDATED_SINCE_START))
 
 
 def list_envelopes(records: DataFrame) -> DataFrame:
     """Envelopes of the entries of an API list. They have no time of their own, so they take their poll's."""
-    key = _member("_id")
-    return _wrap(records, key, "fetched_at", {MISSING_FIELD: f"{key} IS NOT NULL"})
+    return _checked(records.withColumnRenamed("fetched_at", "update_ts"), Field("object_id", TEXT, "_id"))
 
 
 def delivery_envelopes(records: DataFrame, since: datetime) -> DataFrame:
     """Envelopes of the delivery records, leaving out deliveries made before `since`."""
-    key, time_text = _member("delivery_id"), _member("delivery_ts")
-    time = FINE_TIME.convert(time_text)
-    checks = {MISSING_FIELD: f"{key} IS NOT NULL AND {time_text} IS NOT NULL", MISTYPED_FIELD: f"{time} IS NOT NULL"}
-    return _wrap(records, key, time, checks).where(f"reason IS NOT NULL OR update_ts >= {timestamp(since)}")
-
-
-def _member(name: str) -> str:
-    return f"try_variant_get(document, '$.{name}', 'string')"
-
-
-def _wrap(rows: DataFrame, key: str, time: str, checks: dict[str, str]) -> DataFrame:
-    reason = first_broken({UNREADABLE: "document IS NOT NULL", **checks})
-    parsed = spread(rows).selectExpr("*", f"explode(array({canonical_object('payload')})) AS document")
-    return parsed.selectExpr(
-        f"{key} AS object_id",
-        "arrival_id",
-        f"{time} AS update_ts",
-        "to_json(document) AS object_value",
-        f"{reason} AS reason",
-        f"IF({reason} IS NULL, NULL, payload) AS raw_text",
+    checked = _checked(records, Field("object_id", TEXT, "delivery_id"), Field("update_ts", FINE_TIME, "delivery_ts"))
+    return checked.where(f"reason IS NOT NULL OR update_ts >= {timestamp(since)}")
+
+
+def seal(envelopes: DataFrame) -> DataFrame:
+    """Turn the payload into the canonical `object_value`; a rejected row keeps it unchanged as its `raw_text`."""
+    canonical = f"coalesce(to_json({canonical_object('payload')}), payload)"
+    return envelopes.selectExpr(
+        "* EXCEPT (payload)",
+        f"IF(reason IS NULL, {canonical}, NULL) AS object_value",
+        "IF(reason IS NULL, NULL, payload) AS raw_text",
     )
+
+
+def _checked(rows: DataFrame, *fields: Field) -> DataFrame:
+    return validate(rows, "payload", fields).selectExpr("object_id", "arrival_id", "update_ts", "payload", "reason")

@@ -24,6 +24,7 @@ SETTLEMENT_MEASURES = (
 )
 
 COURIER_MONTH = ("courier_id", "settlement_year", "settlement_month")
+MONTH_START = "make_date(settlement_year, settlement_month, 1)"
 LEDGER_MEASURES = (
     "orders_count",
     "orders_total_sum",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -17,6 +17,7 @@ from tallyhouse.sources.landing import Feed
 FIRST_TIME = datetime(2022, 1, 1)
 FIRST_ID = -1
 ORDER_YEARS = "BETWEEN 2022 AND 2499"
+UPDATED_SINCE_START = f"update_ts > {timestamp(FIRST_TIME)}"
 
 # Which of two versions of a record is the newer one.
 DOCUMENT_VERSION = ("update_ts", "arrival_id")
@@ -34,7 +35,7 @@ LINE_NUMBERS = (
     Field("bonus_payment", AMOUNT),
     Field("bonus_grant", AMOUNT),
 )
-PAYMENT_LINE = (Field("product_id", TEXT), Field("product_name", TEXT), *LINE_NUMBERS)
+PAYMENT_LINE = (Field("product_id", TEXT), Field("product_name", TEXT, kept=False), *LINE_NUMBERS)
 
 
 @dataclass(frozen=True)
@@ -83,20 +84,20 @@ class RecordType:
         return records.dropDuplicates([self.row_id]) if self.arrives_twice else records
 
 
-_UPDATED_SINCE_START = f"update_ts > {timestamp(FIRST_TIME)}"
-
 USER = RecordType(
     landing.USER_DOCS,
     envelope=("object_id AS user_id", "update_ts", "arrival_id"),
     fields=(Field("user_name", TEXT, "name"), Field("user_login", TEXT, "login")),
-    rule=_UPDATED_SINCE_START,
+    rule=UPDATED_SINCE_START,
 )
 RESTAURANT = RecordType(
     landing.RESTAURANT_DOCS,
     envelope=("object_id AS restaurant_id", "update_ts", "arrival_id"),
     fields=(Field("restaurant_name", TEXT, "name"), Field("menu", MENU_ITEM, required=False)),
-    rule=_UPDATED_SINCE_START,
+    rule=UPDATED_SINCE_START,
 )
+# The same records as RESTAURANT, for jobs that can skip their long menus.
+RESTAURANT_NAME = replace(RESTAURANT, fields=RESTAURANT.fields[:1])
 ORDER = RecordType(
     landing.ORDER_DOCS,
     envelope=("object_id AS order_key", "update_ts", "arrival_id", "fetched_at"),
@@ -106,7 +107,7 @@ ORDER = RecordType(
         Field("restaurant_id", TEXT, "restaurant.id"),
         Field("user_id", TEXT, "user.id"),
     ),
-    rule=f"{_UPDATED_SINCE_START} AND year(order_ts) {ORDER_YEARS}",
+    rule=f"{UPDATED_SINCE_START} AND year(order_ts) {ORDER_YEARS}",
 )
 PAYMENT = RecordType(
     landing.BONUS_OUTBOX,

@@ -36,8 +36,14 @@ def take_batch(rows: DataFrame, columns: Sequence[str], cursor: Cursor) -> tuple
 
 
 def next_by_id(rows: DataFrame, column: str, after: int, size: int) -> DataFrame:
-    """The `size` rows with the lowest ids above `after`, with their `batch_position` from 1."""
-    return _first_in_order(past(rows, {column: after}), [column], size)
+    """One row for each of the `size` lowest ids above `after`, with its `batch_position` from 1.
+
+    The ids alone settle where the batch ends, so the other columns are read for that range only.
+    """
+    unread = past(rows, {column: after})
+    lowest = unread.select(column).distinct().orderBy(column).limit(size)
+    [(last,)] = lowest.selectExpr(f"coalesce(max({column}), {after})").collect()
+    return _first_in_order(unread.where(f"{column} <= {last}").dropDuplicates([column]), [column], size)
 
 
 def next_by_time(rows: DataFrame, time: str, key: str, after: tuple[datetime, str], size: int) -> DataFrame:
@@ -68,7 +74,8 @@ def cut_batches(rows: DataFrame, column: str, after: int, size: int, *totals: st
 
 
 def _exceeds(cursor: Cursor) -> str:
-    return " OR ".join(f"{name} > {mark if isinstance(mark, int) else timestamp(mark)}" for name, mark in cursor.items())
+    literals = {name: mark if isinstance(mark, int) else timestamp(mark) for name, mark in cursor.items()}
+    return " OR ".join(f"{name} > {literal}" for name, literal in literals.items())
 
 
 def _first_in_order(rows: DataFrame, order: Sequence[str], size: int) -> DataFrame:

@@ -1,8 +1,6 @@
 """Keyed merges: choose among the versions of a key, and work out what a batch changes in a stored table.
 
 A set of changes is the table's columns plus `change`: 1 for a row to add, -1 for a stored row to retract.
-The stored side is only ever probed with the batch's keys. While those are small enough for Spark to
-broadcast, the table is scanned once and never shuffled.
 """
 
 from __future__ import annotations
@@ -14,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import exprs
+from tallyhouse.operators.lookups import lookup
 
 CHANGE = "change"
 ADDED = 1
@@ -41,13 +40,33 @@ def earliest(rows: DataFrame, key: Sequence[str], version: Sequence[str], *total
 
 
 def matching(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows whose key occurs in `batch`."""
-    return stored.join(batch.selectExpr(*key), list(key), "left_semi")
+    """The stored rows whose key occurs in `batch`.
+
+    While the batch's keys are few enough for Spark to broadcast, the table is scanned and never shuffled. They are
+    made distinct first, because a semi join can split a hot key only on its stored side.
+    """
+    return lookup(stored, batch.selectExpr(*key).distinct(), key, "left_semi")
+
+
+def within_range(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that lie between the least and the greatest of `keys`, in each of its columns.
+
+    Unlike a join, the bounds reach the Parquet reader, which then skips whole files by their statistics. That pays
+    off for keys that grow with time: event ids, dates, and the document store's object ids.
+    """
+    ends = (f"hex(string({end}({name}))) AS {end}_{name}" for name in keys.columns for end in ("min", "max"))
+    [bounds] = keys.selectExpr(*ends).collect()
+    if None in bounds.asDict().values():
+        return rows.limit(0)
+    for name, kind in keys.dtypes:
+        least, greatest = (f"CAST(string(X'{bounds[bound]}') AS {kind})" for bound in (f"min_{name}", f"max_{name}"))
+        rows = rows.where(f"{name} >= {least} AND {name} <= {greatest}")
+    return rows
 
 
 def absent(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of `batch` whose key isn't stored: what an insert adds when the first write wins."""
-    return batch.join(matching(stored.selectExpr(*key), batch, key), list(key), "left_anti")
+    """The rows of `batch` whose key isn't in `stored`, which is unique on it: what a first-wins insert adds."""
+    return batch.join(stored.selectExpr(*key), list(key), "left_anti")
 
 
 def additions(rows: DataFrame) -> DataFrame:
@@ -55,6 +74,11 @@ def additions(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", f"{ADDED} AS {CHANGE}")
 
 
+def retractions(rows: DataFrame) -> DataFrame:
+    """Stored `rows` as changes that retract them."""
+    return rows.selectExpr("*", f"{RETRACTED} AS {CHANGE}")
+
+
 def reopen(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """`batch` and `stored` in the batch's columns, each stored row also whole in a column of its own.
 
@@ -70,26 +94,29 @@ def supersede(reopened: DataFrame, key: Sequence[str], version: Sequence[str]) -
 
 
 def revisions(decided: DataFrame) -> DataFrame:
-    """The changes for reopened rows: none where a row is as it was stored, else the row and the stored one's retraction."""
-    row = f"struct({', '.join(decided.schema[STORED].dataType.names)})"
+    """The changes for reopened rows: none for a row that is as stored, else it and the stored one's retraction."""
+    row = _struct(decided.schema[STORED].dataType.names)
     changes = decided.where(f"{row} IS DISTINCT FROM {STORED}").selectExpr(
-        f"stack(2, {ADDED}, {row}, {RETRACTED}, {STORED}) AS ({CHANGE}, _row)"
+        f"explode(map({ADDED}, {row}, {RETRACTED}, {STORED})) AS ({CHANGE}, _row)"
     )
     return changes.where("_row IS NOT NULL").selectExpr("_row.*", CHANGE)
 
 
 def upsert_changes(stored: DataFrame, batch: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """The changes that merge `batch` into `stored`.
+    """The changes that merge `batch` into `stored`; both are unique on `key`.
 
-    A row replaces the stored one only if its `version` is greater, so neither a replay nor a late old
-    version undoes anything. Rows of one key and version must be equal.
+    A row replaces the stored one only if its `version` is greater, so neither a replay nor a late old version
+    undoes anything. `stored` needs no more than key and version; what it lacks is null in the retractions.
     """
-    return revisions(supersede(reopen(matching(stored, batch, key), batch.selectExpr(*stored.columns)), key, version))
+    columns = (name if name in stored.columns else f"CAST(NULL AS {kind}) AS {name}" for name, kind in batch.dtypes)
+    paired = batch.join(stored.selectExpr(*key, f"{_struct(columns)} AS {STORED}"), list(key), "left")
+    stored_version = _struct(f"{STORED}.{name}" for name in version)
+    return revisions(paired.where(f"{STORED} IS NULL OR {_struct(version)} > {stored_version}"))
 
 
 def differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """The changes that turn the distinct rows `old` into the distinct rows `new`; equal rows cancel out."""
-    both = union_all([additions(new), old.selectExpr("*", f"{RETRACTED} AS {CHANGE}")])
+    both = union_all([additions(new), retractions(old)])
     columns = [column for column in both.columns if column != CHANGE]
     return both.groupBy(*columns).agg(F.expr(f"int(sum({CHANGE})) AS {CHANGE}")).where(f"{CHANGE} != 0")
 
@@ -100,17 +127,26 @@ def update_measures(stored: DataFrame, fresh: DataFrame, key: Sequence[str], mea
     A stored key keeps its other columns, nulls included; a new key comes whole. `outcome` says which of
     the two happened: matched or inserted.
     """
-    labels = [column for column in stored.columns if column not in (*key, *measures)]
-    kept = stored.selectExpr(*key, f"struct({', '.join(['true AS _found', *labels])}) AS _stored")
-    return fresh.join(kept, list(key), "left").selectExpr(
-        *(f"IF(_stored IS NULL, {name}, _stored.{name}) AS {name}" if name in labels else name for name in stored.columns),
-        "IF(_stored IS NULL, 'inserted', 'matched') AS outcome",
+    columns = (
+        name if name in (*key, *measures) else f"IF({STORED} IS NULL, {name}, {STORED}.{name}) AS {name}"
+        for name in stored.columns
     )
+    paired = fresh.join(stored.selectExpr(*key, f"struct(*) AS {STORED}"), list(key), "left")
+    return paired.selectExpr(*columns, f"IF({STORED} IS NULL, 'inserted', 'matched') AS outcome")
 
 
 def _pick(
-    choose: str, rows: DataFrame, columns: Sequence[str], key: Sequence[str], version: Sequence[str], totals: Sequence[str]
+    choose: str,
+    rows: DataFrame,
+    columns: Sequence[str],
+    key: Sequence[str],
+    version: Sequence[str],
+    totals: Sequence[str],
 ) -> DataFrame:
-    others = ", ".join(f"`{column}`" for column in columns if column not in key)
-    picked = rows.groupBy(*key).agg(*exprs(f"{choose}(struct({others}), struct({', '.join(version)})) AS _row", *totals))
+    others = _struct(f"`{column}`" for column in columns if column not in key)
+    picked = rows.groupBy(*key).agg(*exprs(f"{choose}({others}, {_struct(version)}) AS _row", *totals))
     return picked.selectExpr(*("_row.*" if column == "_row" else f"`{column}`" for column in picked.columns))
+
+
+def _struct(columns: Iterable[str]) -> str:
+    return f"struct({', '.join(columns)})"

@@ -21,13 +21,15 @@ class Field:
     """A column to take from a payload.
 
     `kind` is a scalar type, or the fields of the elements if the member is an array of objects.
-    `member` is the dotted path inside the payload, where that differs from the column's name.
+    `member` is the dotted path inside the payload, where that differs from the column's name. A text field
+    that isn't `kept` must be present like any other, but gives no column.
     """
 
     name: str
     kind: FieldType | tuple[Field, ...]
     member: str | None = None
     required: bool = True
+    kept: bool = True
 
     @property
     def path(self) -> list[str]:
@@ -43,7 +45,8 @@ class Field:
     def sql_type(self) -> str:
         """The type of the resulting column."""
         if self.elements:
-            return f"array<struct<{', '.join(f'`{field.name}`: {field.sql_type}' for field in self.elements)}>>"
+            members = ", ".join(f"`{field.name}`: {field.sql_type}" for field in self.elements if field.kept)
+            return f"array<struct<{members}>>"
         return self.kind.sql_type
 
     def raw(self, parent: str) -> str:
@@ -65,7 +68,8 @@ def conform(rows: DataFrame, text: str, fields: Sequence[Field]) -> DataFrame:
     per row however many later conditions use the result.
     """
     missing = " OR ".join(_is_missing(field, "_doc", text) for field in fields if field.required) or "false"
-    columns = f"{_typed_fields('_doc', fields)}, _doc IS NOT NULL AS readable, NOT ({missing}) AS complete"
+    flags = ["_doc IS NOT NULL AS readable", f"NOT ({missing}) AS complete"]
+    columns = ", ".join([*_typed_fields("_doc", fields), *flags])
     parsed = parse_strict(text, _shape(fields))
     return spread(rows).selectExpr("*", f"inline(transform(array({parsed}), _doc -> struct({columns})))")
 
@@ -75,7 +79,7 @@ def validate(rows: DataFrame, text: str, fields: Sequence[Field], rule: str = "t
 
     `rule` is a condition on the input columns and the typed fields; it is broken unless it is true.
     """
-    mistyped = " OR ".join(_has_null(field) for field in fields if field.required) or "false"
+    mistyped = " OR ".join(_has_null(field) for field in fields if field.required and field.kept) or "false"
     reason = f"""
         CASE WHEN NOT readable THEN '{UNREADABLE}'
              WHEN NOT complete THEN '{MISSING_FIELD}'
@@ -90,12 +94,13 @@ def record_array(text: str, fields: Sequence[Field]) -> str:
     return _typed_elements(parse_strict(text, f"array<{_shape(fields)}>"), fields)
 
 
-def _typed_fields(parent: str, fields: Sequence[Field]) -> str:
-    return ", ".join(f"{field.typed(parent)} AS `{field.name}`" for field in fields)
+def _typed_fields(parent: str, fields: Sequence[Field]) -> list[str]:
+    return [f"{field.typed(parent)} AS `{field.name}`" for field in fields if field.kept]
 
 
 def _typed_elements(array: str, fields: Sequence[Field]) -> str:
-    return f"transform({array}, _item -> struct({_typed_fields('_item', fields)}))"
+    columns = ", ".join(_typed_fields("_item", fields))
+    return f"transform({array}, _item -> struct({columns}))"
 
 
 def _shape(fields: Sequence[Field], depth: int = 0) -> str:
@@ -107,7 +112,8 @@ def _shape(fields: Sequence[Field], depth: int = 0) -> str:
             members[name] = _shape([other for other in fields if other.path[depth] == name], depth + 1)
         else:
             members[name] = f"array<{_shape(field.elements)}>" if field.elements else "string"
-    return f"struct<{', '.join(f'`{name}`: {shape}' for name, shape in members.items())}>"
+    declared = ", ".join(f"`{name}`: {shape}" for name, shape in members.items())
+    return f"struct<{declared}>"
 
 
 def _is_missing(field: Field, parent: str, text: str) -> str:
@@ -121,5 +127,5 @@ def _is_missing(field: Field, parent: str, text: str) -> str:
 
 
 def _has_null(field: Field) -> str:
-    gaps = " OR ".join(f"_item.`{element.name}` IS NULL" for element in field.elements if element.required)
+    gaps = " OR ".join(f"_item.`{inner.name}` IS NULL" for inner in field.elements if inner.required and inner.kept)
     return f"`{field.name}` IS NULL" + (f" OR exists(`{field.name}`, _item -> {gaps})" if gaps else "")

@@ -10,7 +10,8 @@ from tallyhouse.model.marts import RESTAURANT_DAY
 from tallyhouse.operators.constraints import refuse, repeated_keys
 from tallyhouse.operators.merges import matching, update_measures
 from tallyhouse.plans.tables import SETTLEMENT_REPORT
-from tallyhouse.store.warehouse import Table, Warehouse
+from tallyhouse.store.table import Table
+from tallyhouse.store.warehouse import Warehouse
 
 SETTLEMENT_ARCHIVE = Table.of("cdm", "settlement_archive", SETTLEMENT_REPORT.schema, *RESTAURANT_DAY)
 

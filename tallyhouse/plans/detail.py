@@ -6,7 +6,7 @@ sequence of loads it holds exactly what one load of all the rows would give.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions import exprs
 from tallyhouse.model import dimensions, facts
 from tallyhouse.model.records import API_VERSION, DOCUMENT_VERSION
-from tallyhouse.operators.merges import additions, matching, reopen, revisions, supersede, union_all
+from tallyhouse.operators.merges import additions, latest, matching, reopen, revisions, supersede, union_all
 from tallyhouse.plans.tables import (
     DETAIL,
     DM_COURIERS,
@@ -36,7 +36,8 @@ from tallyhouse.plans.tables import (
 from tallyhouse.plans.validation import validate_feed
 from tallyhouse.runtime import parents_first
 from tallyhouse.sources.landing import Landing
-from tallyhouse.store.warehouse import Load, Table, Warehouse
+from tallyhouse.store.table import Table
+from tallyhouse.store.warehouse import Load, Warehouse
 
 
 def load_users(load: Load) -> None:
@@ -81,39 +82,45 @@ def load_orders(load: Load) -> None:
     A loaded order goes back to pending if its new version names a restaurant or user that isn't known.
     """
     versions = load.arrivals(VALID_ORDERS)
-    resolve = partial(facts.resolve_orders, restaurants=load.current(DM_RESTAURANTS), users=load.current(DM_USERS))
-    if load.has_input and load.is_first:
-        load.write(additions(resolve(facts.current_orders(versions))))
-    elif load.has_input:
-        reopened = _reopen(load, versions, versions.select("order_key"))
-        load.write(revisions(resolve(supersede(reopened, DM_ORDERS.key, DOCUMENT_VERSION))))
+    new_parents = _arrived_keys(load, DM_RESTAURANTS, DM_USERS)
+    if load.has_input:
+        orders = _to_decide(load, versions, DOCUMENT_VERSION, new_parents)
+        restaurants, users = load.parents(DM_RESTAURANTS, orders), load.parents(DM_USERS, orders)
+        load.write(_changes(load, facts.resolve_orders(orders, restaurants, users)))
 
 
 def load_deliveries(load: Load) -> None:
     """Merge new delivery records, retry the pending ones, and hold back those whose order was withdrawn."""
     records = load.arrivals(VALID_DELIVERIES)
-    resolve = partial(facts.resolve_deliveries, couriers=load.current(DM_COURIERS), orders=load.current(DM_ORDERS))
-    if load.has_input and load.is_first:
-        load.write(additions(resolve(facts.current_deliveries(records))))
-    elif load.has_input:
-        reopened = _reopen(load, records, records.select("delivery_key"), _withdrawn_orders(load))
-        load.write(revisions(resolve(supersede(reopened, DM_DELIVERIES.key, API_VERSION))))
+    new_parents, withdrawn = _arrived_keys(load, DM_COURIERS, DM_ORDERS), _withdrawn_orders(load)
+    if load.has_input:
+        deliveries = _to_decide(load, records, API_VERSION, new_parents, withdrawn)
+        couriers, orders = load.parents(DM_COURIERS, deliveries), load.parents(DM_ORDERS, deliveries)
+        load.write(_changes(load, facts.resolve_deliveries(deliveries, couriers, orders)))
 
 
 def load_sales(load: Load) -> None:
     """Add the lines of new payments, retry the pending ones, and hold back those whose order was withdrawn.
 
-    A payment without lines waits for its order like any other, and leaves no row once it has it.
+    Stored lines are reopened by order, which keeps the lines of a payment together. A payment without lines
+    waits for its order like any other, and leaves no row once it has it.
     """
     lines = facts.payment_lines(load.arrivals(VALID_PAYMENTS))
-    resolve = partial(facts.resolve_sales, orders=load.current(DM_ORDERS), products=load.current(DM_PRODUCTS))
+    new_orders, new_products, withdrawn = load.arrivals(DM_ORDERS), load.arrivals(DM_PRODUCTS), _withdrawn_orders(load)
     if not load.has_input:
         return
-    if load.is_first:
-        changes = additions(resolve(lines))
-    else:
-        changes = revisions(resolve(_reopen(load, lines, _withdrawn_orders(load))))
-    load.write(changes.where("line_no IS NOT NULL OR reason IS NOT NULL"))
+    if not load.is_first:
+        loaded, pending = map(load.warehouse.read, FCT_PRODUCT_SALES.parts)
+        news = (new_orders, withdrawn, matching(pending, new_products, ["product_id"]))
+        retried = load.candidates(FCT_PRODUCT_SALES.aside, union_all(rows.select("order_key") for rows in news))
+        lines = load.pin(reopen(union_all([retried, load.matching(loaded, withdrawn)]), lines))
+    resolved = facts.resolve_sales(lines, load.parents(DM_ORDERS, lines), load.parents(DM_PRODUCTS, lines))
+    load.write(_changes(load, resolved).where("line_no IS NOT NULL OR reason IS NOT NULL"))
+
+
+def _arrived_keys(load: Load, *parents: Table) -> DataFrame:
+    """The keys that `parents` gained since the workflow last ran, as the `missing_key` that rows may be waiting for."""
+    return union_all(load.arrivals(parent).selectExpr(f"{parent.key[0]} AS missing_key") for parent in parents)
 
 
 def _withdrawn_orders(load: Load) -> DataFrame:
@@ -121,11 +128,21 @@ def _withdrawn_orders(load: Load) -> DataFrame:
     return load.arrivals(DM_ORDERS.aside).select("order_key")
 
 
-def _reopen(load: Load, batch: DataFrame, *touched_keys: DataFrame) -> DataFrame:
-    """`batch` and the stored rows to decide on again: all pending ones, and the loaded ones with any of the keys."""
-    stored = load.warehouse.read(load.table)
-    touched = (matching(stored, keys, keys.columns) for keys in touched_keys)
-    return reopen(union_all([load.warehouse.read(load.table.aside), *touched]), batch)
+def _to_decide(
+    load: Load, batch: DataFrame, version: Sequence[str], new_parents: DataFrame, *lost_parents: DataFrame
+) -> DataFrame:
+    """The newest version of each record whose fate may have changed: it is in `batch`, or a parent came or went."""
+    table = load.table
+    if load.is_first:
+        return latest(batch, table.key, version)
+    keys, loaded = batch.select(*table.key), load.warehouse.read(table)
+    stored = [load.candidates(table.aside, keys, new_parents)]
+    stored += [load.matching(loaded, touched) for touched in (keys, *lost_parents)]
+    return load.pin(supersede(reopen(union_all(stored), batch), table.key, version))
+
+
+def _changes(load: Load, decided: DataFrame) -> DataFrame:
+    return additions(decided) if load.is_first else revisions(decided)
 
 
 LOADERS = {

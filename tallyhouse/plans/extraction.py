@@ -5,26 +5,33 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from dataclasses import dataclass
+from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.json import parse_strict
 from tallyhouse.functions.keys import fingerprint
-from tallyhouse.functions.times import timestamp
+from tallyhouse.functions.times import lookback_start, timestamp
 from tallyhouse.model.records import FIRST_ID, FIRST_TIME
 from tallyhouse.operators.merges import absent, additions, union_all
 from tallyhouse.operators.ordered import number_rows
-from tallyhouse.runtime import materialize
+from tallyhouse.runtime import concurrently
 from tallyhouse.sources import pages
+from tallyhouse.sources.documents import DocumentStore
 from tallyhouse.sources.jdbc import Database, read_since
 from tallyhouse.sources.landing import (
     API_COURIERS,
     API_DELIVERIES,
     API_PAGES,
     API_RESTAURANTS,
+    BONUS_OUTBOX,
+    BONUS_RANKS,
+    BONUS_USERS,
     FEEDS,
     ORDER_DOCS,
     RESTAURANT_DOCS,
@@ -32,19 +39,57 @@ from tallyhouse.sources.landing import (
     Feed,
     Landing,
 )
-from tallyhouse.sources.rest import Transport, fetch_pages
-from tallyhouse.store.warehouse import Load, Table, Warehouse
+from tallyhouse.sources.rest import SCAN_SCHEMA, Transport, fetch_pages
+from tallyhouse.store.table import Table
+from tallyhouse.store.warehouse import Load, Warehouse
+
+log = logging.getLogger(__name__)
 
 RAW = {feed: Table.of("raw", feed.name, feed.schema, feed.position[0]) for feed in FEEDS}
+
+# What each source calls its feeds.
+COLLECTIONS = {"restaurants": RESTAURANT_DOCS, "users": USER_DOCS, "orders": ORDER_DOCS}
+LOYALTY_TABLES = {"ranks": BONUS_RANKS, "users": BONUS_USERS, "outbox": BONUS_OUTBOX}
 ENDPOINTS = {"couriers": API_COURIERS, "restaurants": API_RESTAURANTS, "deliveries": API_DELIVERIES}
 
-# How far behind its cursor a poll looks again, for documents that became visible long after their update.
+# How far behind its cursor a poll looks again, for records that became visible long after their own time.
 DOCUMENT_OVERLAP = timedelta(days=14)
+DELIVERY_OVERLAP = timedelta(hours=2)
+
+
+@dataclass(frozen=True)
+class LiveSources:
+    """The three source systems. One that is left out isn't polled."""
+
+    order_system: DocumentStore | None = None
+    loyalty_database: Database | None = None
+    courier_service: Transport | None = None
+
+
+def extract(warehouse: Warehouse, sources: LiveSources, now: datetime, sweep: bool = False) -> None:
+    """Poll every feed of `sources` once. A source that fails doesn't hold up the others.
+
+    A `sweep` looks at all documents and at the last week of deliveries, for what regular polls are too brief to see.
+    """
+
+    def poll_collection(name: str) -> None:
+        collection = sources.order_system.read(warehouse.spark, name)
+        poll_documents(warehouse, COLLECTIONS[name], collection, now, None if sweep else DOCUMENT_OVERLAP)
 
+    polls = []
+    if sources.order_system:
+        polls += [partial(poll_collection, name) for name in COLLECTIONS]
+    if database := sources.loyalty_database:
+        polls += [partial(poll_table, warehouse, feed, database, name) for name, feed in LOYALTY_TABLES.items()]
+    if service := sources.courier_service:
+        polls.append(partial(poll_courier_service, warehouse, service, now, None if sweep else DELIVERY_OVERLAP))
+    concurrently(warehouse.spark, *polls)
 
-def raw_landing(warehouse: Warehouse) -> Landing:
+
+def raw_landing(warehouse: Warehouse, as_of: date | None = None) -> Landing:
     """The rows landed so far, as feeds for `run_warehouse`."""
-    return Landing(warehouse.spark, warehouse.root, elsewhere={feed: warehouse.read(table) for feed, table in RAW.items()})
+    feeds = {feed: warehouse.read(table) for feed, table in RAW.items()}
+    return Landing(warehouse.spark, warehouse.root, as_of, elsewhere=feeds)
 
 
 def poll_documents(
@@ -52,9 +97,8 @@ def poll_documents(
 ) -> None:
     """Land the versions in `collection` that are past the time cursor less `overlap` and haven't landed before.
 
-    `collection` has the feed's columns but for arrival_id and fetched_at, and may come from any Spark connector;
-    the time condition is pushed down to it and it is read once. A clock that runs ahead in the source cannot
-    move the cursor past `now`.
+    `collection` has object_id, update_ts and payload. The time condition is pushed down to it, and it is read once.
+    A clock that runs ahead in the source cannot move the cursor past `now`.
 
     No time cursor sees a document that has no update time or shows up later than `overlap`. So sweep the whole
     collection now and then, with `overlap=None`.
@@ -65,9 +109,9 @@ def poll_documents(
         version = f"{fingerprint('to_json(array(object_id, string(update_ts), payload))')} AS version"
         newest = Observation()
         polled = collection.where(wanted).selectExpr("*", version).dropDuplicates(["version"])
-        polled = materialize(polled.observe(newest, F.expr("max(update_ts) AS update_ts")))
+        polled = load.materialize(polled.observe(newest, F.expr("max(update_ts) AS update_ts")))
         new = absent(warehouse.read(load.table).where(wanted).selectExpr(version), polled, ["version"])
-        _land(load, new.selectExpr("*", f"{timestamp(now)} AS fetched_at"), ["update_ts", "object_id", "version"])
+        _land(load, _fetched_at(new, now), ["update_ts", "object_id", "version"])
         if load.written:
             load.cursors["update_ts"] = str(max(cursor, min(newest.get["update_ts"] or cursor, now)))
 
@@ -82,22 +126,50 @@ def poll_table(warehouse: Warehouse, feed: Feed, database: Database, table: str)
             load.cursors["id"] = greatest.get["id"]
 
 
+def poll_courier_service(
+    warehouse: Warehouse, transport: Transport, now: datetime, overlap: timedelta | None = DELIVERY_OVERLAP
+) -> None:
+    """Read both lists whole, and the deliveries since `overlap` before the last read of them that completed.
+
+    The first read, and one with `overlap=None`, reach back to midnight a week ago. Aborted reads are logged.
+    """
+    week_ago = lookback_start(now.date())
+    last_read = warehouse.progress(RAW[API_DELIVERIES]).cursors.get("last_read")
+    if last_read is None:
+        since = week_ago
+    elif overlap is None:
+        since = min(datetime.fromisoformat(last_read), week_ago)
+    else:
+        since = datetime.fromisoformat(last_read) - overlap
+    scan_id = warehouse.progress(RAW[API_PAGES]).load + 1
+    scans = [(scan_id, endpoint, since if feed == API_DELIVERIES else None) for endpoint, feed in ENDPOINTS.items()]
+    poll_api(warehouse, warehouse.spark.createDataFrame(scans, SCAN_SCHEMA), transport, now)
+    concurrently(warehouse.spark, *(partial(unpack_pages, warehouse, endpoint) for endpoint in ENDPOINTS))
+
+
 def poll_api(warehouse: Warehouse, scans: DataFrame, transport: Transport, now: datetime, readers: int = 4) -> None:
-    """Carry out the reads in `scans` (scan_id, endpoint, from_ts) that haven't landed yet, and land every response."""
+    """Carry out the reads in `scans` (scan_id, endpoint, from_ts) that haven't landed yet, and land each response."""
     with warehouse.load(RAW[API_PAGES]) as load:
         due = absent(warehouse.read(load.table), scans, pages.SCAN)
-        responses = materialize(fetch_pages(due, transport, pages.PAGE_SIZE, readers))
-        _land(load, responses.selectExpr("*", f"{timestamp(now)} AS fetched_at"), ["scan_id", "endpoint", "page_offset"])
+        responses = load.materialize(fetch_pages(due, transport, pages.PAGE_SIZE, readers))
+        _land(load, _fetched_at(responses, now), ["scan_id", "endpoint", "page_offset"])
 
 
 def unpack_pages(warehouse: Warehouse, endpoint: str) -> None:
     """Land the records of an endpoint's newly completed reads as rows of its feed, in the order they were served."""
     with warehouse.load(RAW[ENDPOINTS[endpoint]]) as load:
         responses = load.arrivals(RAW[API_PAGES]).where(F.col("endpoint") == endpoint)
-        if load.has_input:
-            texts = f"transform({parse_strict('body', 'array<string>')}, payload -> struct(payload AS payload))"
-            parsed = materialize(pages.parse_pages(responses, texts))
-            _land(load, pages.completed_records(parsed, pages.scan_outcomes(parsed)), ["response_id", "item_no"])
+        if not load.has_input:
+            return
+        texts = f"transform({parse_strict('body', 'array<string>')}, payload -> struct(payload AS payload))"
+        parsed = load.materialize(pages.parse_pages(responses, texts))
+        outcomes = load.materialize(pages.scan_outcomes(parsed))
+        if aborted := outcomes.where("cause IS NOT NULL").take(3):
+            log.warning("Some reads were aborted and give no records, for example %s", aborted)
+        records = load.materialize(pages.completed_records(parsed, outcomes))
+        _land(load, records, ["response_id", "item_no"])
+        if load.written:
+            load.cursors["last_read"] = str(records.agg(F.max("fetched_at")).first()[0])
 
 
 def landing_log(warehouse: Warehouse) -> DataFrame:
@@ -118,9 +190,15 @@ def landing_log(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _fetched_at(rows: DataFrame, now: datetime) -> DataFrame:
+    return rows.selectExpr("*", f"{timestamp(now)} AS fetched_at")
+
+
 def _land(load: Load, rows: DataFrame, order: Sequence[str]) -> None:
-    """Append `rows`, numbering them in `order` after everything that landed before."""
+    """Append `rows`, numbered in `order` after everything that landed before. A column that they lack is null."""
     landed = load.cursors.get("rows_landed", 0)
-    load.write(additions(number_rows(rows, order, load.table.key[0], landed + 1)))
+    numbered = number_rows(rows, order, load.table.key[0], landed + 1)
+    lacking = (f"NULL AS {name}" for name in load.table.columns if name not in numbered.columns)
+    load.write(additions(numbered.selectExpr("*", *lacking)))
     if load.written:
         load.cursors["rows_landed"] = landed + load.counts[f"{load.table.name}.added"]

@@ -11,10 +11,11 @@ from tallyhouse.functions import exprs
 from tallyhouse.functions.times import OPEN_END, timestamp, whole_second
 from tallyhouse.model.dimensions import listings
 from tallyhouse.model.records import DOCUMENT_VERSION, RESTAURANT
-from tallyhouse.model.snapshot import Snapshot
 from tallyhouse.operators.merges import latest
 from tallyhouse.operators.ordered import OrderedGroups
-from tallyhouse.store.warehouse import Table, Warehouse
+from tallyhouse.plans.snapshot import Source, snapshot_of
+from tallyhouse.store.table import Table
+from tallyhouse.store.warehouse import Warehouse
 
 _VALIDITY = "active_from timestamp_ntz, active_to timestamp_ntz"
 _ACTIVE_TO = f"coalesce(next_from, {timestamp(OPEN_END)}) AS active_to"
@@ -73,15 +74,15 @@ def menu_versions(versions: DataFrame) -> DataFrame:
     )
 
 
-def restaurant_history(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def restaurant_history(spark: SparkSession, source: Source, warehouse_dir: str | None = None) -> DataFrame:
     """Store every name that each restaurant had, closing a version when the next one opens."""
-    versions = Snapshot(spark, source_dir).valid(RESTAURANT)
+    versions = snapshot_of(spark, source).valid(RESTAURANT)
     return Warehouse(spark, warehouse_dir).store(RESTAURANT_HISTORY, name_versions(versions))
 
 
-def product_history(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def product_history(spark: SparkSession, source: Source, warehouse_dir: str | None = None) -> DataFrame:
     """Store the name and price history of every menu entry, with gaps for the times it was off the menu."""
-    versions = Snapshot(spark, source_dir).valid(RESTAURANT)
+    versions = snapshot_of(spark, source).valid(RESTAURANT)
     return Warehouse(spark, warehouse_dir).store(PRODUCT_HISTORY, menu_versions(versions))
 
 

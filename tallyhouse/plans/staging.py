@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -19,7 +19,8 @@ from tallyhouse.plans import tables
 from tallyhouse.runtime import concurrently
 from tallyhouse.sources import landing as feeds
 from tallyhouse.sources.landing import Landing
-from tallyhouse.store.warehouse import Load, Table, Warehouse
+from tallyhouse.store.table import Table
+from tallyhouse.store.warehouse import Load, Warehouse
 
 FIRST_RUN_DATE = date(2022, 1, 8)
 RANK_CHECKS = {"negative_percent": "bonus_percent >= 0", "name_too_long": "length(name) <= 2048"}
@@ -67,9 +68,9 @@ def merge_batch(load: Load, batch: DataFrame, run_date: date = FIRST_RUN_DATE) -
         case tables.STG_BONUS_USERS | tables.STG_BONUS_EVENTS:
             load.insert_absent(batch.dropDuplicates(["id"]))
         case tables.STG_API_COURIERS | tables.STG_API_RESTAURANTS:
-            winners, seen = _winners(envelopes.list_envelopes(batch), earliest, API_VERSION)
-            load.insert_absent(load.pin(winners))
-            _count_taken(load, seen)
+            winners, seen = _winners(load, envelopes.list_envelopes(batch), earliest, API_VERSION)
+            load.insert_absent(winners)
+            _count_taken(load, seen.get)
         case tables.STG_API_DELIVERIES:
             since = load.cursors.setdefault("reaches_back_to", str(lookback_start(run_date)))
             _upsert_envelopes(load, envelopes.delivery_envelopes(batch, since), API_VERSION)
@@ -78,16 +79,19 @@ def merge_batch(load: Load, batch: DataFrame, run_date: date = FIRST_RUN_DATE) -
 
 
 def _upsert_envelopes(load: Load, wrapped: DataFrame, version: Sequence[str]) -> None:
-    winners, seen = _winners(wrapped, latest, version)
-    load.upsert(load.pin(winners), version)
-    _count_taken(load, seen)
-    if load.counts["rows_taken"]:
-        newest = [seen.get["last_ts"], seen.get["last_key"]]
+    winners, seen = _winners(load, wrapped, latest, version)
+    load.upsert(winners, version, bulky=["object_value"])
+    tally = seen.get
+    _count_taken(load, tally)
+    if tally["rows_taken"]:
+        newest = [tally["last_ts"], tally["last_key"]]
         load.cursors[TIME_CURSOR] = max(newest, load.cursors.get(TIME_CURSOR, newest))
 
 
-def _winners(wrapped: DataFrame, choose: Callable[..., DataFrame], version: Sequence[str]) -> tuple[DataFrame, Observation]:
-    """One envelope per key plus every rejected one, and the batch's tally, which fills in as they are written."""
+def _winners(
+    load: Load, wrapped: DataFrame, choose: Callable[..., DataFrame], version: Sequence[str]
+) -> tuple[DataFrame, Observation]:
+    """One sealed envelope per key plus every rejected one, and a tally that fills in as they are written."""
     apart = wrapped.selectExpr("*", "IF(reason IS NULL, NULL, arrival_id) AS reject_id")
     winners = choose(apart, ["object_id", "reject_id"], version, "count(*) AS versions", "max(update_ts) AS newest")
     newest = "max(IF(reason IS NULL, struct(newest, object_id), NULL))"
@@ -98,11 +102,12 @@ def _winners(wrapped: DataFrame, choose: Callable[..., DataFrame], version: Sequ
         f"string({newest}.newest) AS last_ts",
         f"{newest}.object_id AS last_key",
     )
-    return winners.observe(seen, *tally).drop("reject_id", "versions", "newest"), seen
+    sealed = envelopes.seal(winners.observe(seen, *tally))
+    return sealed if load.is_first else load.materialize(sealed), seen
 
 
-def _count_taken(load: Load, seen: Observation) -> None:
-    load.counts.update({name: seen.get[name] for name in ("rows_taken", "keys_taken")})
+def _count_taken(load: Load, tally: Mapping[str, int]) -> None:
+    load.counts.update({name: tally[name] for name in ("rows_taken", "keys_taken")})
 
 
 def staging_status(warehouse: Warehouse, labels: dict[str, Table]) -> DataFrame:

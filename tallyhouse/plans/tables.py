@@ -6,7 +6,7 @@ from tallyhouse.model import records
 from tallyhouse.model.marts import COURIER_MONTH, RESTAURANT_DAY
 from tallyhouse.model.records import RecordType
 from tallyhouse.sources.landing import BONUS_OUTBOX, BONUS_RANKS, BONUS_USERS
-from tallyhouse.store.warehouse import Table
+from tallyhouse.store.table import Table
 
 _VERSION = "update_ts timestamp_ntz, arrival_id bigint"
 _ARRIVAL = "arrival_id bigint, fetched_at timestamp_ntz"
@@ -93,6 +93,7 @@ DM_DELIVERIES = _with_reasons(
         "delivery_sk string, courier_sk string, order_sk string, delivery_key string, courier_id string, "
         f"order_key string, delivery_ts timestamp_ntz, address string, {_money('rate', 'sum', 'tip_sum')}, {_ARRIVAL}",
         "delivery_key",
+        clustered_by="order_key",
     ),
     "pending",
     "reason string, missing_key string",
@@ -117,6 +118,7 @@ SETTLEMENT_REPORT = _with_reasons(
         f"{_money('orders_total_sum', 'orders_bonus_payment_sum', 'orders_bonus_granted_sum')}, "
         f"{_money('order_processing_fee', 'restaurant_reward_sum')}",
         *RESTAURANT_DAY,
+        clustered_by="settlement_date",
     ),
     "rejects",
 )

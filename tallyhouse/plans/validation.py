@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.operators.merges import absent, additions
+from tallyhouse.operators.merges import absent, additions, union_all
 from tallyhouse.plans.tables import VALIDATED
 from tallyhouse.sources.landing import Landing
-from tallyhouse.store.warehouse import Load, Table, Warehouse
+from tallyhouse.store.table import Table
+from tallyhouse.store.warehouse import Load, Warehouse
 
 # Set once a stream has fed the table. From then on, rows past the cursor may have been seen before.
 _STREAMED = "streamed"
@@ -29,14 +30,17 @@ def validate_feed(warehouse: Warehouse, table: Table, landing: Landing) -> None:
 def validate_batch(warehouse: Warehouse, table: Table, batch: DataFrame) -> None:
     """Validate rows that come in any order and may have come before, as those of a stream do."""
     with warehouse.load(table) as load:
-        load.cursors[_STREAMED] = True
-        _validate(load, batch)
+        load.receive(batch)
+        if load.has_input:
+            load.cursors[_STREAMED] = True
+            _validate(load, batch)
 
 
 def _validate(load: Load, batch: DataFrame) -> None:
     record = VALIDATED[load.table]
+    checked = record.check(batch)
     if load.cursors.get(_STREAMED) and not load.is_first:
-        source_id = record.feed.position[0]
-        seen = load.warehouse.read_all(load.table).selectExpr(f"{record.row_id} AS {source_id}")
-        batch = absent(seen, batch, [source_id])
-    load.write(additions(record.check(batch)))
+        ids = batch.selectExpr(f"{record.feed.position[0]} AS {record.row_id}")
+        seen = union_all(load.parents(part, ids).select(record.row_id) for part in load.table.parts)
+        checked = absent(seen, checked, load.table.key)
+    load.write(additions(checked))

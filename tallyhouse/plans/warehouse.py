@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions import exprs
-from tallyhouse.functions.money import MONEY, STANDARD_TARIFF, TOTAL, Tariff
+from tallyhouse.functions.money import MONEY, TOTAL, Tariff
 from tallyhouse.operators.merges import union_all
 from tallyhouse.plans import tables
 from tallyhouse.plans.detail import load_detail
 from tallyhouse.plans.marts import refresh_marts
 from tallyhouse.plans.staging import FIRST_RUN_DATE, stage
+from tallyhouse.runtime import concurrently
 from tallyhouse.sources.landing import Landing
 from tallyhouse.store.warehouse import Warehouse
 
@@ -27,15 +29,16 @@ CONTROL_AMOUNTS = {
 
 
 def run_warehouse(
-    warehouse: Warehouse, landing: Landing, run_date: date = FIRST_RUN_DATE, tariff: Tariff = STANDARD_TARIFF
+    warehouse: Warehouse, landing: Landing, run_date: date = FIRST_RUN_DATE, tariff: Tariff | None = None
 ) -> None:
     """Take in what has landed since the last run and carry it through all three layers.
 
     Bad rows are quarantined and rows without a parent wait; neither stops the run. After a failure, run it
-    again: every workflow resumes from its own saved progress.
+    again: every workflow resumes from its own saved progress. Without a `tariff`, the marts keep theirs.
     """
-    stage(warehouse, landing, run_date=run_date)
-    load_detail(warehouse, landing)
+    validation = partial(load_detail, warehouse, landing, tables.VALIDATED)
+    concurrently(warehouse.spark, partial(stage, warehouse, landing, run_date=run_date), validation)
+    load_detail(warehouse, None)
     refresh_marts(warehouse, tariff=tariff)
 
 

@@ -13,7 +13,8 @@ from tallyhouse.plans import tables
 from tallyhouse.plans.detail import load_detail
 from tallyhouse.plans.marts import refresh_marts
 from tallyhouse.sources.landing import Landing
-from tallyhouse.store.warehouse import Table, Warehouse
+from tallyhouse.store.table import Table
+from tallyhouse.store.warehouse import Warehouse
 
 # Per child table, the surrogate ids that must exist in a parent table.
 FOREIGN_KEYS = {

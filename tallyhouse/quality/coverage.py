@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions import exprs
 from tallyhouse.model.records import API_VERSION, DELIVERY, LISTED_RESTAURANT
-from tallyhouse.model.snapshot import Snapshot
 from tallyhouse.operators.merges import latest
 from tallyhouse.operators.payloads import record_array
+from tallyhouse.plans.snapshot import Snapshot
 from tallyhouse.runtime import spread
 from tallyhouse.sources.landing import API_PAGES, Landing
 from tallyhouse.sources.pages import FIRST_ERROR_STATUS, page_records

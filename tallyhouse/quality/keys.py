@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions import exprs
-from tallyhouse.functions.money import total
+from tallyhouse.functions.money import total_of
 from tallyhouse.model import facts
 from tallyhouse.model.records import COURIER, DELIVERY, ORDER, PAYMENT, RESTAURANT, USER
-from tallyhouse.model.snapshot import Snapshot
 from tallyhouse.operators.constraints import orphaned_keys, repeated_keys
 from tallyhouse.operators.lookups import Parent, flag_parents
 from tallyhouse.operators.merges import union_all
 from tallyhouse.plans.detail import load_detail
+from tallyhouse.plans.snapshot import Snapshot
 from tallyhouse.plans.tables import DM_DELIVERIES, DM_ORDERS
-from tallyhouse.sources.landing import BONUS_OUTBOX, BONUS_USERS, ORDER_DOCS, RESTAURANT_DOCS, USER_DOCS, Landing
+from tallyhouse.sources.landing import BONUS_OUTBOX, ORDER_DOCS, RESTAURANT_DOCS, USER_DOCS, Landing
 from tallyhouse.store.warehouse import Warehouse
 
 
@@ -36,10 +36,10 @@ def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The parent keys that are referred to but don't exist, across all three sources, with their number of children."""
+    """The parent keys that any of the three sources refers to but that don't exist, with their number of children."""
     data = Snapshot(spark, source_dir).parse_once(USER, RESTAURANT, ORDER, PAYMENT, DELIVERY)
     payments = data.valid(PAYMENT)
-    accounts = data.landing.read(BONUS_USERS).selectExpr("id AS account_id", "order_user_id AS user_id")
+    accounts = data.accounts.selectExpr("id AS account_id", "order_user_id AS user_id")
     relations = {
         "order_user": (data.current_orders, data.valid(USER), "user_id"),
         "order_restaurant": (data.current_orders, data.valid(RESTAURANT), "restaurant_id"),
@@ -48,10 +48,12 @@ def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
         "payment_account": (payments, accounts, "account_id"),
         "delivery_courier": (data.current_deliveries, data.valid(COURIER), "courier_id"),
         "delivery_order": (data.current_deliveries, data.valid(ORDER), "order_key"),
-        "account_user": (accounts.distinct(), data.valid(USER), "user_id"),
+        "account_user": (accounts, data.valid(USER), "user_id"),
     }
     return union_all(
-        orphaned_keys(children, parents, key).selectExpr(f"'{name}' AS relation", f"string({key}) AS missing_key", "child_count")
+        orphaned_keys(children, parents, key).selectExpr(
+            f"'{name}' AS relation", f"string({key}) AS missing_key", "child_count"
+        )
         for name, (children, parents, key) in relations.items()
     )
 
@@ -83,7 +85,7 @@ def held_payments(lines: DataFrame, orders: DataFrame, products: DataFrame) -> D
                 "int(count(line_no)) AS line_count",
                 "int(count_if(NOT has_product)) AS unknown_lines",
                 "min_by(product_id, IF(has_product, NULL, line_no)) AS first_unknown_product",
-                f"{total('sum(total_sum)')} AS held_sum",
+                f"{total_of('total_sum')} AS held_sum",
             )
         )
     )

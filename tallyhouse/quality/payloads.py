@@ -14,7 +14,8 @@ from tallyhouse.operators.merges import union_all
 from tallyhouse.operators.payloads import Field, conform
 from tallyhouse.runtime import materialize, spread
 from tallyhouse.sources.landing import API_DELIVERIES, ORDER_DOCS, RESTAURANT_DOCS, USER_DOCS, Landing
-from tallyhouse.store.warehouse import Table, Warehouse
+from tallyhouse.store.table import Table
+from tallyhouse.store.warehouse import Warehouse
 
 QUARANTINE = Table.of(
     "quality", "quarantine", "source_table string, row_id bigint, reason string, raw_text string", "source_table", "row_id"
@@ -74,7 +75,7 @@ def check_row_rules(spark: SparkSession, source_dir: str) -> DataFrame:
 def payload_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which top-level members the schemaless feeds carry, in which JSON types, how often and from when to when."""
     landing = Landing(spark, source_dir)
-    members = f"explode_outer(CAST({parse_object('payload')} AS map<string, variant>)) AS (member_name, value)"
+    members = f"explode_outer({parse_object('payload')}) AS (member_name, value)"
     found = union_all(
         spread(landing.read(feed)).selectExpr(f"'{feed.name}' AS source_table", "fetched_at", members)
         for feed in (USER_DOCS, RESTAURANT_DOCS, ORDER_DOCS, API_DELIVERIES)

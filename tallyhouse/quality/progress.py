@@ -2,25 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions import exprs
 from tallyhouse.functions.times import timestamp
-from tallyhouse.model.records import COURIER, FIRST_ID, FIRST_TIME
-from tallyhouse.model.snapshot import Snapshot
+from tallyhouse.model.records import COURIER, FIRST_ID, FIRST_TIME, UPDATED_SINCE_START
 from tallyhouse.operators.cursors import cut_batches, next_by_id, next_by_time
 from tallyhouse.operators.lookups import lookup
+from tallyhouse.operators.merges import union_all
 from tallyhouse.operators.ordered import OrderedGroups
-from tallyhouse.sources.landing import BONUS_OUTBOX, ORDER_DOCS, USER_DOCS, Landing
+from tallyhouse.plans.snapshot import Snapshot
+from tallyhouse.sources.landing import BONUS_OUTBOX, ORDER_DOCS, RESTAURANT_DOCS, USER_DOCS, Landing
 
 BATCH_SIZE = 1000
+# From an hour to a month.
+OVERLAP_HOURS = (1, 6, 24, 72, 168, 336, 720)
 # A cursor in the middle of a bulk update, when many users were changed in one instant.
 BULK_UPDATE_CURSOR = (datetime(2024, 1, 16, 3), "63")
 
 
-def backlog_batches_by_id(spark: SparkSession, source_dir: str, after: int = FIRST_ID, size: int = BATCH_SIZE) -> DataFrame:
+def backlog_batches_by_id(
+    spark: SparkSession, source_dir: str, after: int = FIRST_ID, size: int = BATCH_SIZE
+) -> DataFrame:
     """The batches in which an id cursor would drain the outbox, with the cursor before and after each."""
     events = Landing(spark, source_dir).read(BONUS_OUTBOX).groupBy("id").agg(*exprs("max(event_ts) AS event_ts"))
     return cut_batches(events, "id", after, size, "max(event_ts) AS latest_event_ts")
@@ -28,7 +34,7 @@ def backlog_batches_by_id(spark: SparkSession, source_dir: str, after: int = FIR
 
 def next_batch_by_id(spark: SparkSession, source_dir: str, after: int = FIRST_ID, size: int = BATCH_SIZE) -> DataFrame:
     """The next `size` outbox events past an id cursor, each once and in commit order."""
-    return next_by_id(Landing(spark, source_dir).read(BONUS_OUTBOX).dropDuplicates(["id"]), "id", after, size)
+    return next_by_id(Landing(spark, source_dir).read(BONUS_OUTBOX), "id", after, size)
 
 
 def next_batch_by_time(
@@ -65,9 +71,8 @@ def rows_behind_cursor(spark: SparkSession, source_dir: str) -> DataFrame:
     """The order updates that a strict time cursor would have skipped, because it had passed them when they came."""
     rows = Landing(spark, source_dir).read(ORDER_DOCS).where("update_ts IS NOT NULL")
     polls = rows.groupBy("fetched_at").agg(*exprs("max(update_ts) AS newest"))
-    cursors = OrderedGroups.of(polls, [], ["fetched_at"]).before("reached", "max", "newest").rows.selectExpr(
-        "fetched_at", f"greatest(reached, {timestamp(FIRST_TIME)}) AS cursor_ts"
-    )
+    reached = OrderedGroups.of(polls, [], ["fetched_at"]).before("reached", "max", "newest").rows
+    cursors = reached.selectExpr("fetched_at", f"greatest(reached, {timestamp(FIRST_TIME)}) AS cursor_ts")
     updates = rows.groupBy("object_id", "update_ts").agg(*exprs("min(fetched_at) AS fetched_at"))
     behind = lookup(updates, cursors, "fetched_at").where("update_ts <= cursor_ts")
     newest = rows.groupBy("object_id").agg(*exprs("max(update_ts) AS newest"))
@@ -76,6 +81,27 @@ def rows_behind_cursor(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def arrival_delays(spark: SparkSession, source_dir: str, overlaps: Sequence[int] = OVERLAP_HOURS) -> DataFrame:
+    """Per document feed, how many updates took longer to show up than each of several `overlaps`, in hours.
+
+    Those are the ones that a poll looking back by that overlap could miss, which is how to choose one.
+    """
+    landing = Landing(spark, source_dir)
+    arrivals = union_all(
+        landing.read(feed).selectExpr(f"'{feed.name}' AS source_table", "object_id", "update_ts", "fetched_at")
+        for feed in (USER_DOCS, RESTAURANT_DOCS, ORDER_DOCS)
+    )
+    updates = arrivals.where(UPDATED_SINCE_START).groupBy("source_table", "object_id", "update_ts")
+    later = ", ".join(f"{hours}, count_if(first_seen - INTERVAL {hours} HOURS > update_ts)" for hours in overlaps)
+    return (
+        updates.agg(*exprs("min(fetched_at) AS first_seen"))
+        .groupBy("source_table")
+        .agg(*exprs("count(*) AS update_count", f"map({later}) AS later"))
+        .selectExpr("*", "explode(later) AS (overlap_hours, later_count)")
+        .select("source_table", "overlap_hours", "update_count", "later_count")
+    )
+
+
 def ignored_courier_renames(spark: SparkSession, source_dir: str) -> DataFrame:
     """The couriers whose stored name is out of date, because the first record of a courier always wins."""
     records = Snapshot(spark, source_dir).parse_once(COURIER).valid(COURIER)

@@ -9,24 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions import exprs
 from tallyhouse.functions.money import MONEY, STANDARD_TARIFF, TOTAL, Tariff
-from tallyhouse.model.marts import COURIER_MONTH, courier_months, with_order_month
+from tallyhouse.model.marts import COURIER_MONTH, MONTH_START, courier_months, with_order_month
 from tallyhouse.model.records import API_VERSION, COURIER, DELIVERY
-from tallyhouse.model.snapshot import Snapshot
 from tallyhouse.operators.lookups import lookup
 from tallyhouse.operators.merges import latest
+from tallyhouse.plans.snapshot import Source, snapshot_of
 from tallyhouse.runtime import checkpoint
 
 
-def delivery_payouts(deliveries: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
-    """What each delivery pays under the tier that its courier earned that month.
+def delivery_payouts(deliveries: DataFrame, tariff: Tariff = STANDARD_TARIFF, label: str = "delivery_key") -> DataFrame:
+    """What each delivery pays under the tier that its courier earned that month, beside its column `label`.
 
     The monthly mean is aggregated and joined back; a window would sort a whole fleet's month in one task.
     """
-    deliveries = checkpoint(deliveries.select("delivery_key", *COURIER_MONTH, "rate", "sum", "tip_sum"))
+    deliveries = checkpoint(deliveries.select(label, *COURIER_MONTH, "rate", "sum", "tip_sum"))
     tiers = courier_months(deliveries, tariff).select(*COURIER_MONTH, "rate_avg", "tier")
     payout = _of_tier(tier.payout("sum") for tier in tariff.tiers)
     return lookup(deliveries, tiers, COURIER_MONTH).selectExpr(
-        "delivery_key",
+        label,
         *COURIER_MONTH,
         "sum AS order_sum",
         "rate_avg",
@@ -56,7 +56,7 @@ def tier_moves(deliveries: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataF
     by_month = "PARTITION BY courier_id ORDER BY settlement_year * 12 + settlement_month"
     moves = tiers.selectExpr(
         "*",
-        "make_date(settlement_year, settlement_month, 1) AS month_start",
+        f"{MONTH_START} AS month_start",
         f"coalesce(max(to_percent) OVER ({by_month} RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING), 0) AS from_percent",
     )
     return moves.groupBy("month_start", "from_percent", "to_percent").agg(
@@ -64,13 +64,15 @@ def tier_moves(deliveries: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataF
     )
 
 
-def restatements(records: DataFrame, orders: DataFrame, couriers: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
+def restatements(
+    records: DataFrame, orders: DataFrame, couriers: DataFrame, tariff: Tariff = STANDARD_TARIFF
+) -> DataFrame:
     """The courier months whose final reward differs from what the records fetched by the month's end gave.
 
     Both ledgers come from one pass: a timely record takes part in both views, any other only in the final one.
     """
     dated = with_order_month(records.drop("address", "delivery_ts"), orders, "left")
-    timely = "fetched_at < CAST(add_months(make_date(settlement_year, settlement_month, 1), 1) AS timestamp_ntz)"
+    timely = f"fetched_at < CAST(add_months({MONTH_START}, 1) AS timestamp_ntz)"
     views = dated.selectExpr("*", f"explode(IF({timely}, array(true, false), array(true))) AS is_final")
     current = latest(views, ["delivery_key", "is_final"], API_VERSION).where("settlement_year IS NOT NULL")
     months = courier_months(lookup(current, couriers.select("courier_id"), "courier_id"), tariff, "is_final")
@@ -85,27 +87,31 @@ def restatements(records: DataFrame, orders: DataFrame, couriers: DataFrame, tar
     return rewards.where("reward_final != reward_at_close").selectExpr("*", adjustment)
 
 
-def tiered_payout(spark: SparkSession, source_dir: str) -> DataFrame:
+def tiered_payout(spark: SparkSession, source: Source) -> DataFrame:
     """The payout for each single loaded delivery."""
-    return delivery_payouts(Snapshot(spark, source_dir).monthly_deliveries)
+    data = snapshot_of(spark, source)
+    return delivery_payouts(data.monthly_deliveries, data.tariff)
 
 
-def courier_reward(spark: SparkSession, source_dir: str) -> DataFrame:
+def courier_reward(spark: SparkSession, source: Source) -> DataFrame:
     """The two ways of charging the payment fee, side by side for each courier and month."""
-    return reward_comparison(Snapshot(spark, source_dir).monthly_deliveries)
+    data = snapshot_of(spark, source)
+    return reward_comparison(data.monthly_deliveries, data.tariff)
 
 
-def courier_tier_moves(spark: SparkSession, source_dir: str) -> DataFrame:
+def courier_tier_moves(spark: SparkSession, source: Source) -> DataFrame:
     """How couriers moved between payout tiers from one month to the next."""
-    return tier_moves(Snapshot(spark, source_dir).monthly_deliveries)
+    data = snapshot_of(spark, source)
+    return tier_moves(data.monthly_deliveries, data.tariff)
 
 
-def ledger_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+def ledger_restatements(spark: SparkSession, source: Source) -> DataFrame:
     """The adjustment owed to each courier for deliveries that arrived or were corrected after the month closed."""
-    data = Snapshot(spark, source_dir)
-    return restatements(data.valid(DELIVERY), data.orders, data.known(COURIER, "courier_id"))
+    data = snapshot_of(spark, source)
+    return restatements(data.valid(DELIVERY), data.orders, data.known(COURIER, "courier_id"), data.tariff)
 
 
 def _of_tier(values: Iterable[object]) -> str:
     """The entry of `values` for the row's `tier`."""
-    return f"CASE tier {' '.join(f'WHEN {number} THEN {value}' for number, value in enumerate(values))} END"
+    cases = " ".join(f"WHEN {number} THEN {value}" for number, value in enumerate(values))
+    return f"CASE tier {cases} END"

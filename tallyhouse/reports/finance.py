@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions import exprs
 from tallyhouse.functions.keys import fingerprint
-from tallyhouse.functions.money import line_total, total
-from tallyhouse.model import dimensions
+from tallyhouse.functions.money import STANDARD_TARIFF, Tariff, line_total, total, total_of
+from tallyhouse.functions.times import month_start
 from tallyhouse.model.facts import IS_CLOSED
 from tallyhouse.model.records import PAYMENT, RESTAURANT
-from tallyhouse.model.snapshot import Snapshot
-from tallyhouse.operators.lookups import first_of_equals
+from tallyhouse.operators.lookups import first_of_equals, lookup
 from tallyhouse.operators.merges import latest, union_all
 from tallyhouse.operators.ordered import as_of_join
+from tallyhouse.plans.snapshot import Source, snapshot_of
+from tallyhouse.reports.couriers import delivery_payouts
 from tallyhouse.runtime import checkpoint
 
 
@@ -34,7 +35,7 @@ def monthly_margin(settlements: DataFrame, ledger: DataFrame) -> DataFrame:
     )
     both = union_all([from_restaurants, from_couriers])
     months = both.groupBy("settlement_year", "settlement_month").agg(
-        *exprs(*(f"{total(f'sum({amount})')} AS {amount}" for amount in both.columns[2:]))
+        *exprs(*(f"{total_of(amount)} AS {amount}" for amount in both.columns[2:]))
     )
     return months.selectExpr("*", f"{total('restaurant_fees + tips_sum - courier_rewards')} AS margin")
 
@@ -55,9 +56,9 @@ def order_reconciliation(orders: DataFrame, payments: DataFrame, deliveries: Dat
         *exprs(
             "any(is_order) AS is_closed",
             "count(paid) AS payment_count",
-            f"{total('sum(paid)')} AS paid_sum",
+            f"{total_of('paid')} AS paid_sum",
             "count(delivered) AS delivery_count",
-            f"{total('sum(delivered)')} AS delivered_sum",
+            f"{total_of('delivered')} AS delivered_sum",
         )
     )
     verdict = """
@@ -73,11 +74,12 @@ def order_reconciliation(orders: DataFrame, payments: DataFrame, deliveries: Dat
 def resent_payments(payments: DataFrame) -> DataFrame:
     """The payments with the same order and the same lines, in any order, as a payment with a lower id."""
     lines = "sort_array(transform(lines, line -> struct(line.product_id, line.quantity, line.product_cost)))"
+    content = fingerprint(f"to_json(struct(order_key, {lines}))")
     described = payments.where("size(lines) > 0").selectExpr(
         "event_id",
         "order_key AS order_id",
         f"{line_total('lines', 'product_cost')} AS duplicated_sum",
-        f"{fingerprint(f'to_json(struct(order_key, {lines}))')} AS content",
+        f"{content} AS content",
     )
     with_original = first_of_equals(checkpoint(described), "content", "event_id", "original_event_id")
     return with_original.where("event_id > original_event_id").select(
@@ -90,9 +92,11 @@ def price_deviations(payments: DataFrame, listings: DataFrame) -> DataFrame:
     lines = payments.selectExpr("event_id", "order_date", "posexplode(lines) AS (line_no, line)").selectExpr(
         "event_id", "line_no", "order_date", "line.product_id", "line.price AS paid_price", "line.quantity"
     )
-    prices = latest(listings.drop("restaurant_id", "product_name"), ["product_id", "update_ts"], ["arrival_id", "menu_position"])
-    prices = prices.selectExpr("product_id", "update_ts", "product_price AS menu_price")
-    priced = as_of_join(lines, prices, ["product_id"], at="order_date", since="update_ts", probe_id=["event_id", "line_no"])
+    tie_breakers = ["arrival_id", "menu_position"]
+    listed = listings.selectExpr("product_id", "update_ts", "product_price AS menu_price", *tie_breakers)
+    prices = latest(listed, ["product_id", "update_ts"], tie_breakers).drop(*tie_breakers)
+    line_id = ["event_id", "line_no"]
+    priced = as_of_join(lines, prices, ["product_id"], at="order_date", since="update_ts", probe_id=line_id)
     return priced.where("paid_price IS DISTINCT FROM menu_price").selectExpr(
         "event_id",
         "line_no",
@@ -103,24 +107,74 @@ def price_deviations(payments: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
-def platform_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_off_the_menu(sales: DataFrame, orders: DataFrame, listings: DataFrame, products: DataFrame) -> DataFrame:
+    """Per restaurant and product, the settled sales of products that no menu of that restaurant ever listed.
+
+    `listed_by` is the restaurant that listed the product last, and so may be the one that is owed the money.
+    """
+    offer = ["restaurant_id", "product_id"]
+    sold = (
+        lookup(sales, orders.where(IS_CLOSED).select("order_key", "restaurant_id"), "order_key")
+        .groupBy(*offer)
+        .agg(*exprs("count(*) AS line_count", f"{total_of('total_sum')} AS total_sum"))
+    )
+    foreign = sold.join(listings.select(*offer).distinct(), offer, "left_anti")
+    owners = products.selectExpr("product_id", "restaurant_id AS listed_by")
+    return lookup(foreign, owners, "product_id").select(*offer, "listed_by", "line_count", "total_sum")
+
+
+def money_on_unclosed_orders(
+    orders: DataFrame, sales: DataFrame, deliveries: DataFrame, tariff: Tariff = STANDARD_TARIFF
+) -> DataFrame:
+    """Per month and status other than CLOSED: the orders, what customers paid for them, and what couriers earned.
+
+    Restaurants are settled for closed orders only, while couriers are paid for every delivery.
+    """
+    unclosed = orders.where(f"NOT {IS_CLOSED}").selectExpr(
+        "order_key", f"{month_start('order_ts')} AS month_start", "order_status"
+    )
+    amounts = union_all([sales.select("order_key", "total_sum"), delivery_payouts(deliveries, tariff, "order_key")])
+    stacked = union_all([unclosed.selectExpr("*", "true AS is_order"), lookup(amounts, unclosed, "order_key")])
+    return stacked.groupBy("month_start", "order_status").agg(
+        *exprs(
+            "count(is_order) AS order_count",
+            f"{total_of('total_sum')} AS unsettled_sales",
+            "count(payout) AS delivery_count",
+            f"{total_of('payout')} AS courier_payouts",
+        )
+    )
+
+
+def platform_margin(spark: SparkSession, source: Source) -> DataFrame:
     """The platform's monthly result from both marts."""
-    data = Snapshot(spark, source_dir).share_orders()
+    data = snapshot_of(spark, source).share_orders()
     return monthly_margin(data.settlements, data.ledger)
 
 
-def reconcile_order_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
+def reconcile_order_amounts(spark: SparkSession, source: Source) -> DataFrame:
     """Closed orders matched against their payments and deliveries, to explain why the two marts disagree."""
-    data = Snapshot(spark, source_dir)
+    data = snapshot_of(spark, source)
     return order_reconciliation(data.current_orders, data.valid(PAYMENT), data.current_deliveries)
 
 
-def duplicate_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+def duplicate_payments(spark: SparkSession, source: Source) -> DataFrame:
     """Payments sent again under a new event id, for which a restaurant would be paid twice."""
-    return resent_payments(Snapshot(spark, source_dir).valid(PAYMENT))
+    return resent_payments(snapshot_of(spark, source).valid(PAYMENT))
 
 
-def sale_price_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+def sale_price_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Sold lines that were not charged the menu price of their time, with the overcharge."""
-    data = Snapshot(spark, source_dir)
-    return price_deviations(data.valid(PAYMENT), dimensions.listings(data.valid(RESTAURANT)))
+    data = snapshot_of(spark, source)
+    return price_deviations(data.valid(PAYMENT), data.listings)
+
+
+def misattributed_sales(spark: SparkSession, source: Source) -> DataFrame:
+    """Sales that are settled to a restaurant although only other restaurants ever offered the product."""
+    data = snapshot_of(spark, source).parse_once(RESTAURANT)
+    return sales_off_the_menu(data.paid_lines, data.orders, data.listings, data.products)
+
+
+def unclosed_order_costs(spark: SparkSession, source: Source) -> DataFrame:
+    """The money on cancelled and stuck orders: payments that reach no restaurant, and courier pay without a sale."""
+    data = snapshot_of(spark, source).share_orders()
+    return money_on_unclosed_orders(data.orders, data.paid_lines, data.monthly_deliveries, data.tariff)

@@ -7,18 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions import exprs
 from tallyhouse.functions.money import line_total, total
 from tallyhouse.model.records import PAYMENT
-from tallyhouse.model.snapshot import Snapshot
 from tallyhouse.operators.lookups import lookup
 from tallyhouse.operators.merges import latest
 from tallyhouse.operators.ordered import OrderedGroups, as_of_join
-from tallyhouse.sources.landing import BONUS_RANKS, BONUS_USERS
+from tallyhouse.plans.snapshot import Source, snapshot_of
 
 
 def ranked_accounts(accounts: DataFrame, ranks: DataFrame, payments: DataFrame, users: DataFrame) -> DataFrame:
     """Each account with its customer's login, its spending, and the highest rank whose threshold that reaches."""
     spending = payments.groupBy("account_id").agg(*exprs(f"sum({line_total('lines', 'product_cost')}) AS spent"))
     logins = users.selectExpr("user_id AS order_user_id", "user_login")
-    named = lookup(accounts.selectExpr("id AS account_id", "order_user_id").distinct(), logins, "order_user_id", "left")
+    named = lookup(accounts.selectExpr("id AS account_id", "order_user_id"), logins, "order_user_id", "left")
     spenders = named.join(spending, "account_id", "left").selectExpr(
         "account_id", "order_user_id", "user_login", f"{total('spent')} AS spent_sum"
     )
@@ -38,15 +37,17 @@ def running_balances(payments: DataFrame) -> DataFrame:
     )
     ordered = OrderedGroups.of(movements, ["account_id"], ["event_id"])
     balances = ordered.running("balance", "sum", "granted - spent").running("lowest", "min", "balance")
-    return balances.rows.selectExpr(*movements.columns, f"{total('balance')} AS balance", f"{total('lowest')} AS lowest_balance")
+    return balances.rows.selectExpr(
+        *movements.columns, f"{total('balance')} AS balance", f"{total('lowest')} AS lowest_balance"
+    )
 
 
-def loyalty_ranks(spark: SparkSession, source_dir: str) -> DataFrame:
+def loyalty_ranks(spark: SparkSession, source: Source) -> DataFrame:
     """Each loyalty account in the rank that its spending has reached, linked to its customer."""
-    data = Snapshot(spark, source_dir)
-    return ranked_accounts(data.landing.read(BONUS_USERS), data.landing.read(BONUS_RANKS), data.valid(PAYMENT), data.users)
+    data = snapshot_of(spark, source)
+    return ranked_accounts(data.accounts, data.ranks, data.valid(PAYMENT), data.users)
 
 
-def bonus_balances(spark: SparkSession, source_dir: str) -> DataFrame:
+def bonus_balances(spark: SparkSession, source: Source) -> DataFrame:
     """The outbox replayed into a running bonus balance per loyalty account."""
-    return running_balances(Snapshot(spark, source_dir).valid(PAYMENT))
+    return running_balances(snapshot_of(spark, source).valid(PAYMENT))

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions import exprs
 from tallyhouse.functions.times import seconds_between
 from tallyhouse.model.records import ORDER
-from tallyhouse.model.snapshot import Snapshot
 from tallyhouse.operators.merges import latest
 from tallyhouse.operators.ordered import OrderedGroups
+from tallyhouse.plans.snapshot import Source, snapshot_of
 
 
 def status_transitions(versions: DataFrame) -> DataFrame:
@@ -28,6 +28,6 @@ def status_transitions(versions: DataFrame) -> DataFrame:
     )
 
 
-def order_status_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+def order_status_changes(spark: SparkSession, source: Source) -> DataFrame:
     """The status changes of each restaurant's orders and their durations, cancellations after closing included."""
-    return status_transitions(Snapshot(spark, source_dir).valid(ORDER))
+    return status_transitions(snapshot_of(spark, source).valid(ORDER))

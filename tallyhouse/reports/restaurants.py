@@ -10,14 +10,16 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions import exprs
-from tallyhouse.functions.money import MONEY, TOTAL, total
+from tallyhouse.functions.money import MONEY, TOTAL, total, total_of
 from tallyhouse.functions.times import month_start
 from tallyhouse.model.facts import IS_CLOSED
-from tallyhouse.model.snapshot import Snapshot
 from tallyhouse.operators.lookups import lookup
+from tallyhouse.plans.snapshot import Source, snapshot_of
 from tallyhouse.runtime import checkpoint, scratch_folder
 from tallyhouse.store.monthly import publish_months, read_months
 
+_BY_DAY = "PARTITION BY restaurant_id ORDER BY settlement_date"
+
 
 def settled_orders(sales: DataFrame, orders: DataFrame, restaurants: DataFrame, users: DataFrame) -> DataFrame:
     """One row per closed order that has sale lines, with its restaurant, its customer and its amounts."""
@@ -28,9 +30,9 @@ def settled_orders(sales: DataFrame, orders: DataFrame, restaurants: DataFrame,
         *exprs(
             "count(*) AS payment_count",
             "sum(units) AS units",
-            f"{total('sum(cost)')} AS total_sum",
-            f"{total('sum(paid)')} AS bonus_payment_sum",
-            f"{total('sum(granted)')} AS bonus_grant_sum",
+            f"{total_of('cost')} AS total_sum",
+            f"{total_of('paid')} AS bonus_payment_sum",
+            f"{total_of('granted')} AS bonus_grant_sum",
         )
     )
     settled = orders.where(IS_CLOSED).join(amounts, "order_key")
@@ -51,61 +53,78 @@ def monthly_statements(settlements: DataFrame) -> DataFrame:
     months = settlements.groupBy("restaurant_id", *exprs(f"{month_start('settlement_date')} AS month_start")).agg(
         *exprs(
             "count(*) AS trading_days",
-            f"{total('sum(orders_total_sum)')} AS total_sum",
-            f"{total('sum(order_processing_fee)')} AS fee_sum",
-            f"{total('sum(restaurant_reward_sum)')} AS reward_sum",
+            f"{total_of('orders_total_sum')} AS total_sum",
+            f"{total_of('order_processing_fee')} AS fee_sum",
+            f"{total_of('restaurant_reward_sum')} AS reward_sum",
         )
     )
     by_month = "PARTITION BY restaurant_id ORDER BY year(month_start) * 12 + month(month_start)"
     month_before = f"max(reward_sum) OVER ({by_month} RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
     year_to_date = "sum(reward_sum) OVER (PARTITION BY restaurant_id, year(month_start) ORDER BY month_start)"
     return months.selectExpr(
-        "*", f"CAST(reward_sum - {month_before} AS {TOTAL}) AS reward_change", f"{total(year_to_date)} AS reward_year_to_date"
+        "*",
+        f"CAST(reward_sum - {month_before} AS {TOTAL}) AS reward_change",
+        f"{total(year_to_date)} AS reward_year_to_date",
     )
 
 
 def daily_trend(settlements: DataFrame) -> DataFrame:
     """Each restaurant's reward for every day from its first settlement to its last, with a weekly and a running sum."""
-    by_day = "PARTITION BY restaurant_id ORDER BY settlement_date"
-    gaps = settlements.selectExpr("*", f"coalesce(datediff(lead(settlement_date) OVER ({by_day}), settlement_date), 1) AS gap")
+    next_day = f"lead(settlement_date) OVER ({_BY_DAY})"
+    gaps = settlements.selectExpr("*", f"coalesce(datediff({next_day}, settlement_date), 1) AS gap")
     days = gaps.selectExpr("*", "explode(sequence(0, gap - 1)) AS days_since_sale").selectExpr(
         "restaurant_id",
         "settlement_date + days_since_sale AS settlement_date",
         f"CAST(IF(days_since_sale = 0, restaurant_reward_sum, 0) AS {MONEY}) AS reward",
         "days_since_sale",
     )
+    week = f"sum(reward) OVER ({_BY_DAY} ROWS 6 PRECEDING)"
+    so_far = f"sum(reward) OVER ({_BY_DAY} ROWS UNBOUNDED PRECEDING)"
     return days.selectExpr(
         "* EXCEPT (days_since_sale)",
-        f"{total(f'sum(reward) OVER ({by_day} ROWS 6 PRECEDING)')} AS reward_7_days",
-        f"{total(f'sum(reward) OVER ({by_day} ROWS UNBOUNDED PRECEDING)')} AS reward_to_date",
+        f"{total(week)} AS reward_7_days",
+        f"{total(so_far)} AS reward_to_date",
         "days_since_sale",
     )
 
 
+def net_transfers(settlements: DataFrame) -> DataFrame:
+    """Each settlement's `transfer`, and the `debt` that the restaurant carries into its next one.
+
+    A day on which bonuses exceed the restaurant's share cannot be paid out, so it is withheld from the days after
+    it. Money never flows back, which makes the total transferred the highest that the running total has been.
+    """
+    rewards = settlements.selectExpr("restaurant_id", "settlement_date", "restaurant_reward_sum AS reward")
+    earned = rewards.selectExpr("*", f"sum(reward) OVER ({_BY_DAY}) AS earned")
+    paid = earned.selectExpr("*", f"greatest(max(earned) OVER ({_BY_DAY}), 0) AS paid")
+    transfer = f"paid - coalesce(lag(paid) OVER ({_BY_DAY}), 0)"
+    return paid.selectExpr(*rewards.columns, f"{total(transfer)} AS transfer", f"{total('paid - earned')} AS debt")
+
+
 def best_sellers(sales: DataFrame, orders: DataFrame, products: DataFrame, places: int) -> DataFrame:
     """Each restaurant's top products by revenue per month, beside that month's whole revenue.
 
-    The month's revenue is a separate aggregate, which lets Spark cut each group to `places` rows before it is shuffled.
+    The month's revenue is a separate aggregate, which lets Spark cut each group to `places` rows before the shuffle.
     """
     group = ["restaurant_id", "month_start"]
     months = orders.where(IS_CLOSED).selectExpr("order_key", "restaurant_id", f"{month_start('order_ts')} AS month_start")
     sold = checkpoint(
         lookup(sales, months, "order_key")
         .groupBy(*group, "product_id")
-        .agg(*exprs("sum(count) AS units", f"{total('sum(total_sum)')} AS revenue"))
+        .agg(*exprs("sum(count) AS units", f"{total_of('total_sum')} AS revenue"))
     )
     place = "row_number() OVER (PARTITION BY restaurant_id, month_start ORDER BY revenue DESC, product_id) AS place"
     top = sold.selectExpr("*", place).where(f"place <= {places}")
-    revenue = sold.groupBy(*group).agg(*exprs(f"{total('sum(revenue)')} AS month_revenue"))
+    revenue = sold.groupBy(*group).agg(*exprs(f"{total_of('revenue')} AS month_revenue"))
     named = lookup(top.join(revenue, group), products.select("product_id", "product_name"), "product_id")
     return named.select(*group, "place", "product_id", "product_name", "units", "revenue", "month_revenue")
 
 
 def settlement_order_detail(
-    spark: SparkSession, source_dir: str, export_dir: str | None = None, months: Collection[str] | None = None
+    spark: SparkSession, source: Source, export_dir: str | None = None, months: Collection[str] | None = None
 ) -> DataFrame:
     """Export the orders behind the daily settlements into one folder per month; `months` limits which are replaced."""
-    data = Snapshot(spark, source_dir)
+    data = snapshot_of(spark, source)
     export_dir = export_dir or scratch_folder(spark, "order-detail")
     orders = settled_orders(data.paid_lines, data.current_orders, data.restaurants, data.users)
     publish_months(orders, "settlement_date", export_dir, months)
@@ -113,20 +132,25 @@ def settlement_order_detail(
 
 
 def restaurant_statements(
-    spark: SparkSession, source_dir: str, export_dir: str | None = None, months: Collection[str] | None = None
+    spark: SparkSession, source: Source, export_dir: str | None = None, months: Collection[str] | None = None
 ) -> DataFrame:
     """Publish monthly restaurant statements into one folder per month; `months` limits which are replaced."""
     export_dir = export_dir or scratch_folder(spark, "statements")
-    publish_months(monthly_statements(Snapshot(spark, source_dir).settlements), "month_start", export_dir, months)
+    publish_months(monthly_statements(snapshot_of(spark, source).settlements), "month_start", export_dir, months)
     return read_months(spark, export_dir)
 
 
-def settlement_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+def settlement_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Each restaurant's daily settlement without gaps, with its seven-day sum and running total."""
-    return daily_trend(Snapshot(spark, source_dir).settlements)
+    return daily_trend(snapshot_of(spark, source).settlements)
+
+
+def restaurant_transfers(spark: SparkSession, source: Source) -> DataFrame:
+    """What to transfer to each restaurant per day, once negative days are set off against later ones."""
+    return net_transfers(snapshot_of(spark, source).settlements)
 
 
-def top_products(spark: SparkSession, source_dir: str, places: int = 5) -> DataFrame:
+def top_products(spark: SparkSession, source: Source, places: int = 5) -> DataFrame:
     """Each restaurant's best-selling products per month."""
-    data = Snapshot(spark, source_dir)
+    data = snapshot_of(spark, source)
     return best_sellers(data.paid_lines, data.orders, data.products, places)

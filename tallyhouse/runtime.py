@@ -23,8 +23,10 @@ REQUIRED_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
-TUNING_SETTINGS = {
+DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Only the zoned times that a document connector delivers depend on this; all stored times are zone-less.
+    "spark.sql.session.timeZone": "UTC",
     # One warehouse run generates more classes than the default cache holds, and every run repeats them.
     "spark.sql.codegen.cache.maxEntries": "5000",
     # Incremental loads run many short tasks, each of which would otherwise clear a 64 MB page per sort.
@@ -33,8 +35,9 @@ TUNING_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
-# Spark cuts no file into splits smaller than this.
+# Spark cuts no file into splits under 4 MB, but a task of its own pays off for far less compressed JSON than that.
 SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+SMALLEST_PARSE_BYTES = 256 * 1024
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -46,7 +49,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session tuned for the warehouse. Without `master`, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("tallyhouse").config(map={**TUNING_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("tallyhouse").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return configure((builder.master(master) if master else builder).getOrCreate())
 
 
@@ -75,23 +78,24 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but as Parquet: later steps prune columns and plan joins on the true size."""
-    folder = scratch_folder(rows.sparkSession, "rows")
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Like `checkpoint`, but as Parquet in a new `folder`: later steps prune columns and plan on the true size."""
+    folder = folder or scratch_folder(rows.sparkSession, "rows")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share costly per-row work among all cores when the input is too small to split by itself.
+    """Share the parsing of `rows` among idle cores when the input is too small to split by itself.
 
-    Input with at least one split per core is returned as it is, so large feeds are never shuffled raw.
+    Input that keeps half of the cores busy is returned as it is, so large feeds are never shuffled raw.
     """
     if rows.isStreaming:
         return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.repartition(cores) if SMALLEST_SPLIT_BYTES // 16 < size < SMALLEST_SPLIT_BYTES * cores // 2 else rows
+    splits = size // SMALLEST_SPLIT_BYTES + 1
+    worthwhile = min(size // SMALLEST_PARSE_BYTES + 1, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(worthwhile) if worthwhile >= 2 * splits else rows
 
 
 def concurrently(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
@@ -99,7 +103,9 @@ def concurrently(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     return list(parents_first(spark, dict(enumerate(jobs)), {}).values())
 
 
-def parents_first(spark: SparkSession, jobs: Mapping[K, Callable[[], T]], parents: Mapping[K, Iterable[K]]) -> dict[K, T]:
+def parents_first(
+    spark: SparkSession, jobs: Mapping[K, Callable[[], T]], parents: Mapping[K, Iterable[K]]
+) -> dict[K, T]:
     """Submit each job as soon as those of its parents that precede it in `jobs` have ended.
 
     A failure skips the job's descendants, and is raised once every other job has ended.

@@ -1,16 +1,46 @@
-"""Reading exports of the document store: folders of JSON Lines files."""
+"""Reading the document store: live through a Spark connector, or from folders of JSON Lines exports."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.json import TEXT, TIME
 from tallyhouse.functions.times import timestamp
 from tallyhouse.operators.payloads import Field, validate
 
 _KEY_AND_TIME = (Field("object_id", TEXT, "_id"), Field("update_ts", TIME))
+_PAYLOAD_SPELLING = {
+    "ignoreNullFields": "false",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+}
+
+
+@dataclass(frozen=True)
+class DocumentStore:
+    """A Spark data source `format` and its reader `options`, in which `{collection}` stands for a collection's name."""
+
+    format: str
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    def read(self, spark: SparkSession, collection: str) -> DataFrame:
+        """A collection's documents as key, version and JSON text."""
+        options = {name: str(value).replace("{collection}", collection) for name, value in self.options.items()}
+        return wrap_documents(spark.read.format(self.format).options(**options).load())
+
+
+def wrap_documents(documents: DataFrame) -> DataFrame:
+    """Typed documents as `object_id`, `update_ts` and their `payload`, with nulls kept and times to the second."""
+    return documents.select(
+        F.col("_id").cast("string").alias("object_id"),
+        F.col("update_ts").cast("timestamp_ntz"),
+        F.to_json(F.struct("*"), _PAYLOAD_SPELLING).alias("payload"),
+    )
 
 
 def read_export(spark: SparkSession, folder: str, cursor: datetime) -> DataFrame:

@@ -18,7 +18,8 @@ from tallyhouse.operators.merges import latest
 from tallyhouse.operators.payloads import Field, record_array
 from tallyhouse.runtime import checkpoint, spread
 from tallyhouse.sources.landing import API_PAGES, Landing
-from tallyhouse.store.warehouse import Table, Warehouse
+from tallyhouse.store.table import Table
+from tallyhouse.store.warehouse import Warehouse
 
 PAGE_SIZE = 50
 FIRST_ERROR_STATUS = 400

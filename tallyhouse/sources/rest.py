@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 # This module is all that executors run in Python; shipping it with the task spares installing the package there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-RESPONSE_SCHEMA = "scan_id bigint, endpoint string, from_ts timestamp_ntz, page_offset bigint, http_status int, body string"
+SCAN_SCHEMA = "scan_id bigint, endpoint string, from_ts timestamp_ntz"
+RESPONSE_SCHEMA = f"{SCAN_SCHEMA}, page_offset bigint, http_status int, body string"
 _ARROW_SCHEMA = pa.schema(
     {
         "scan_id": pa.int64(),
@@ -35,6 +36,9 @@ _ARROW_SCHEMA = pa.schema(
 )
 _PAGES_PER_BATCH = 200
 
+# The member by which each endpoint is asked to sort its records.
+SORT_FIELDS = {"couriers": "_id", "restaurants": "_id", "deliveries": "delivery_id"}
+
 # The status recorded when the service could not be reached at all.
 UNREACHABLE = 599
 
@@ -58,14 +62,13 @@ class HttpTransport:
 
     base_url: str
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
-    sort_field: str = "_id"
     timeout_seconds: float = 30
     retry_waits: tuple[float, ...] = (1, 4, 16)
 
     def url(self, request: PageRequest) -> str:
         """The address of a page. The service sorts, so that offsets mean the same in every request."""
         query = {
-            "sort_field": self.sort_field,
+            "sort_field": SORT_FIELDS[request.endpoint],
             "sort_direction": "asc",
             "limit": request.page_size,
             "offset": request.page_offset,

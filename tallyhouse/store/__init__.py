@@ -1 +1 @@
-"""Keeping tables and load progress in plain Parquet folders. Nothing here overwrites or deletes a file."""
+"""Keeping tables and load progress in plain Parquet folders. A stored file is never overwritten or deleted."""

@@ -1,12 +1,18 @@
-"""Small bookkeeping files, on whichever file system Spark is configured for."""
+"""Bookkeeping files and scratch folders, on whichever file system Spark is configured for."""
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.runtime import materialize, scratch_folder
+
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
 
 
 class ConcurrentWrite(RuntimeError):
@@ -17,13 +23,13 @@ class Journal:
     """Numbered JSON entries under `<folder>/_progress`. An entry appears whole or not at all."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._folder = folder
+        self._path = getattr(spark._jvm, _HADOOP_PATH)
+        self._files = _file_system(spark, self._path(folder))
+        self._folder = f"{folder}/_progress"
 
     def latest(self) -> dict[str, Any] | None:
         """The entry with the highest number, if there is any."""
-        entries = self._files.globStatus(self._path(f"{self._folder}/_progress/*.json"))
+        entries = self._files.globStatus(self._path(f"{self._folder}/*.json"))
         return self._read(entries[-1].getPath()) if entries else None
 
     def entry(self, number: int) -> dict[str, Any]:
@@ -32,27 +38,33 @@ class Journal:
 
     def append(self, number: int, entry: dict[str, Any]) -> None:
         """Save an entry under a number that no other has."""
-        draft = self._path(f"{self._folder}/_progress/{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
-        try:
+        draft = self._path(f"{self._folder}/{uuid.uuid4().hex}.draft")
+        with closing(self._files.create(draft, False)) as stream:
             stream.write(json.dumps(entry, indent=1).encode())
-        finally:
-            stream.close()
         final = self._entry_path(number)
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise ConcurrentWrite(f"Entry {number} of {self._folder} exists already")
 
-    def subfolders(self, name: str) -> list[str]:
-        """The partition folders that a write left under `name`, relative to the journal's folder."""
-        found = self._files.globStatus(self._path(f"{self._folder}/{name}/*=*")) or []
-        return [f"{name}/{status.getPath().getName()}" for status in found]
-
     def _entry_path(self, number: int) -> Any:
-        return self._path(f"{self._folder}/_progress/{number:09d}.json")
+        return self._path(f"{self._folder}/{number:09d}.json")
 
     def _read(self, path: Any) -> dict[str, Any]:
-        stream = self._files.open(path)
-        try:
+        with closing(self._files.open(path)) as stream:
             return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+
+
+@contextmanager
+def temporary_copy(rows: DataFrame) -> Iterator[DataFrame]:
+    """`rows`, computed once into a folder that is made for them here and removed again when the block ends."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "copy")
+    copy = materialize(rows, folder)
+    try:
+        yield copy
+    finally:
+        made_here = getattr(spark._jvm, _HADOOP_PATH)(folder)
+        _file_system(spark, made_here).delete(made_here, True)
+
+
+def _file_system(spark: SparkSession, path: Any) -> Any:
+    return path.getFileSystem(spark._jsc.hadoopConfiguration())

@@ -1,11 +1,11 @@
 """Stored tables, and the loads that change them.
 
-Parquet cannot be updated in place, and rewriting a table for every batch does not scale. So a load writes
-only the rows it adds and the rows it retracts, into a folder of its own:
+Parquet cannot be updated in place, and rewriting a table for every batch does not scale. So a load appends
+only the rows it adds and the rows it retracts, in a folder of its own:
 
     <root>/dds/dm_orders/_load=000000002-<attempt>/_part=dm_orders.added/
                                                    _part=dm_orders.retracted/
-                                                   _part=pending_orders.retracted/
+                                                   _part=dm_orders_pending.retracted/
                          _progress/000000002.json
 
 The progress entry is saved last. It holds the workflow's cursors and names the folders that count, so data
@@ -16,68 +16,28 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
-from functools import cached_property
-from typing import Any
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyhouse.functions import exprs
 from tallyhouse.operators import merges
 from tallyhouse.operators.cursors import Cursor, take_batch
 from tallyhouse.operators.merges import ADDED, CHANGE, RETRACTED
-from tallyhouse.runtime import configure, materialize, scratch_folder
+from tallyhouse.runtime import configure, scratch_folder
 from tallyhouse.sources.landing import Feed, Landing
-from tallyhouse.store.files import Journal
+from tallyhouse.store.files import Journal, temporary_copy
+from tallyhouse.store.table import Folders, Progress, Table
 
 log = logging.getLogger(__name__)
 
-
-@dataclass(frozen=True)
-class Table:
-    """A stored table, unique on `key`.
-
-    `workflow` is the folder of the one workflow that writes it. If the table has one `aside`, the workflow
-    puts rows that carry a `reason` there instead, in the same pass.
-    """
-
-    workflow: str
-    name: str
-    schema: str
-    key: tuple[str, ...]
-    aside: Table | None = None
-
-    @classmethod
-    def of(cls, layer: str, name: str, schema: str, *key: str) -> Table:
-        """A table with a workflow of its own in `layer`."""
-        return cls(f"{layer}/{name}", name, schema, key)
-
-    def setting_aside(self, label: str, schema: str, *key: str) -> Table:
-        """This table with a second one, `<name>_<label>`, for rejected or waiting rows. Its key defaults to this one's."""
-        return replace(self, aside=Table(self.workflow, f"{self.name}_{label}", schema, key or self.key))
-
-    @cached_property
-    def columns(self) -> dict[str, str]:
-        """The SQL type of each column."""
-        return {column.name: column.dataType.simpleString() for column in StructType.fromDDL(self.schema)}
-
-
-@dataclass(frozen=True)
-class Progress:
-    """A workflow's state after its load number `load`.
-
-    `folders` make up its tables; `written` are the changes that this load made, and `counts` is its log.
-    """
-
-    load: int = 0
-    cursors: dict[str, Any] = field(default_factory=dict)
-    counts: dict[str, int] = field(default_factory=dict)
-    folders: list[str] = field(default_factory=list)
-    written: list[str] = field(default_factory=list)
+# A table that is spread over more loads than this has its recent ones compacted.
+MOST_LOADS = 48
+# A load is small if the tables that it works with hold this many times the rows that are new to it.
+SMALL_LOAD_RATIO = 10
 
 
 class Warehouse:
@@ -90,78 +50,91 @@ class Warehouse:
 
     def progress(self, table: Table) -> Progress:
         """The saved progress of the workflow that writes `table`."""
-        return Progress(**(self.journal(table).latest() or {}))
+        return Progress(**(self._journal(table).latest() or {}))
 
     def history(self, table: Table, after: int = 0) -> list[Progress]:
         """The progress after each of the workflow's loads since number `after`, oldest first."""
         last = self.progress(table)
-        earlier = [Progress(**self.journal(table).entry(load)) for load in range(after + 1, last.load)]
+        earlier = [Progress(**self._journal(table).entry(load)) for load in range(after + 1, last.load)]
         return [*earlier, last] if last.load > after else []
 
     def save_progress(self, table: Table, progress: Progress) -> None:
         """Make a load count."""
-        self.journal(table).append(progress.load, asdict(progress))
+        self._journal(table).append(progress.load, asdict(progress))
         log.info("%s: load %d saved, %s", table.workflow, progress.load, progress.counts)
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows as they are now; later loads don't change the returned DataFrame."""
-        folders = self.progress(table).folders
-        rows = self._scan(table, _parts(folders, table, "added"))
-        retractions = _parts(folders, table, "retracted")
-        if retractions:
-            key = f"struct({', '.join(table.key)})"
-            retracted = self._scan(table, retractions).selectExpr(f"{key} AS _key", "_load AS _retracted_in")
-            rows = rows.join(retracted, F.expr(f"{key} = _key AND _load < _retracted_in"), "left_anti")
-        return rows.selectExpr("* EXCEPT (_load, _part)")
+        return self._surviving(table, self.progress(table).folders)
 
     def read_all(self, table: Table) -> DataFrame:
         """The table's rows together with those set aside, which alone have a `reason`."""
-        return merges.union_all(self.read(part) for part in (table, table.aside) if part)
+        folders = self.progress(table).folders
+        return merges.union_all(self._surviving(part, folders) for part in table.parts)
 
     def changes(self, table: Table, loads: Sequence[Progress]) -> DataFrame:
         """The rows that `loads` added to the table (`change` = 1) or retracted from it (-1)."""
-        folders = _parts([folder for load in loads for folder in load.written], table, "added", "retracted")
+        rows = self._scan(table, table.among(_written(loads), "added", "retracted"))
         change = f"IF(endswith(_part, '.added'), {ADDED}, {RETRACTED}) AS {CHANGE}"
-        return self._scan(table, folders).selectExpr("* EXCEPT (_load, _part)", change)
+        return rows.selectExpr("* EXCEPT (_load, _part)", change)
 
     def added(self, table: Table, loads: Sequence[Progress]) -> DataFrame:
         """The rows that `loads` added to the table."""
-        folders = _parts([folder for load in loads for folder in load.written], table, "added")
-        return self._scan(table, folders).selectExpr("* EXCEPT (_load, _part)")
+        return self._scan(table, table.among(_written(loads), "added")).selectExpr("* EXCEPT (_load, _part)")
 
     @contextmanager
     def load(self, table: Table) -> Iterator[Load]:
         """One load of a workflow. Its progress is saved when the block ends well, unless nothing moved."""
         load = Load(self, table)
-        yield load
+        with load.cleanup:
+            yield load
         if load.written or load.cursors != load.before.cursors:
-            self.save_progress(table, load.progress())
+            progress = load.progress()
+            self.save_progress(table, progress)
+            if len(progress.folders_by_load) > MOST_LOADS:
+                self.compact(table, keep=progress.bulk)
 
     def store(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the table's whole content, writing only what differs, and read it back."""
         with self.load(table) as load:
-            if load.is_first:
-                load.write(merges.additions(rows))
-            else:
-                load.replace(self.read_all(table), rows)
+            load.replace_all(rows)
         return self.read_all(table)
 
-    def compact(self, table: Table) -> None:
-        """Rewrite a workflow's rows into one folder, so that reads no longer open every load's.
+    def compact(self, table: Table, keep: Folders | None = None) -> None:
+        """Rewrite a workflow's loads, but for the oldest folders named in `keep`, as one.
 
-        The rows don't change, so workflows further down see no work.
+        Each new file holds a narrow range of keys, so lookups can skip the others. The rows don't change, so
+        workflows further down see no work.
         """
-        load = Load(self, table)
-        load.write(merges.additions(self.read_all(table).hint("rebalance")))
-        self.save_progress(table, Progress(load.number, load.cursors, folders=load.written))
-
-    def journal(self, table: Table) -> Journal:
-        """The progress entries of the workflow that writes `table`."""
+        load, keep = Load(self, table), keep or {}
+        folders = {folder: rows for folder, rows in load.before.folders.items() if folder not in keep}
+        if not folders:
+            return
+        changes = [merges.additions(self._surviving(part, folders)) for part in table.parts]
+        if keep:
+            for part in table.parts:
+                retracted = self._scan(part, part.among(folders, "retracted"))
+                changes.append(merges.retractions(retracted.dropDuplicates(list(part.key))))
+        clustering = [table.clustered_by] if table.clustered_by else []
+        keys = dict.fromkeys(column for part in table.parts for column in part.key)
+        load.write(merges.union_all(changes).repartitionByRange(*clustering, *keys))
+        self.save_progress(table, Progress(load.number, load.cursors, folders=keep | load.written))
+
+    def _journal(self, table: Table) -> Journal:
         if table.workflow not in self._journals:
             self._journals[table.workflow] = Journal(self.spark, f"{self.root}/{table.workflow}")
         return self._journals[table.workflow]
 
-    def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
+    def _surviving(self, table: Table, folders: Folders) -> DataFrame:
+        """The rows that `folders` add and no later one of them retracts."""
+        rows = self._scan(table, table.among(folders, "added"))
+        if retractions := table.among(folders, "retracted"):
+            gone = self._scan(table, retractions).selectExpr(f"struct({', '.join(table.key)}, _load) AS _gone")
+            same_key = " AND ".join(f"{column} <=> _gone.{column}" for column in table.key)
+            rows = rows.join(gone, F.expr(f"{same_key} AND _load < _gone._load"), "left_anti")
+        return rows.selectExpr("* EXCEPT (_load, _part)")
+
+    def _scan(self, table: Table, folders: Folders) -> DataFrame:
         schema = f"{table.schema}, _load string, _part string"
         if not folders:
             return self.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
@@ -170,9 +143,10 @@ class Warehouse:
 
 
 class Load:
-    """One run of a workflow: what it has read since its last run, and the one write that it makes.
+    """One run of a workflow: it takes in what is new, looks up the stored rows concerned, and writes once.
 
-    A merge reads its rows twice, first for their keys. Rows whose keys are costly to compute go through `pin` first.
+    Ask for all of the input first, because its size decides how stored rows are found. A backfill joins whole
+    tables. A small load instead probes them with its keys, which skips files and shuffles none of their rows.
     """
 
     def __init__(self, warehouse: Warehouse, table: Table) -> None:
@@ -182,8 +156,10 @@ class Load:
         self.number = self.before.load + 1
         self.cursors = dict(self.before.cursors)
         self.counts: dict[str, int] = {}
-        self.written: list[str] = []
-        self.has_input = False
+        self.written: Folders = {}
+        self.cleanup = ExitStack()
+        self._new_rows: dict[str, int] = {}
+        self._stored_rows = {table.workflow: sum(self.before.folders.values())}
         self._routes = {table: "reason IS NULL", table.aside: "reason IS NOT NULL"} if table.aside else {table: "true"}
 
     @property
@@ -191,18 +167,33 @@ class Load:
         """Whether the workflow's tables are still empty, so that there is nothing to merge with."""
         return not self.before.folders
 
+    @property
+    def has_input(self) -> bool:
+        """Whether anything that was asked for so far is new."""
+        return any(self._new_rows.values())
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the input is only a sliver of what is stored."""
+        return not self.is_first and sum(self._new_rows.values()) * SMALL_LOAD_RATIO < sum(self._stored_rows.values())
+
     def progress(self) -> Progress:
         """The workflow's progress once this load counts."""
-        return Progress(self.number, self.cursors, self.counts, self.before.folders + self.written, self.written)
+        return Progress(self.number, self.cursors, self.counts, self.before.folders | self.written, self.written)
 
     def take(self, landing: Landing, feed: Feed, start: Cursor | None = None) -> DataFrame:
         """The feed's rows past the workflow's cursor, which begins at `start`."""
         cursor = self.cursors.get(feed.name, start or {})
-        batch, self.counts["rows_read"], reached = take_batch(landing.read(feed), feed.position, cursor)
-        if reached != cursor:
-            self.cursors[feed.name], self.has_input = reached, True
+        batch, row_count, reached = take_batch(landing.read(feed), feed.position, cursor)
+        self.counts["rows_read"] = self._new_rows[feed.name] = row_count
+        if row_count:
+            self.cursors[feed.name] = reached
         return batch
 
+    def receive(self, batch: DataFrame) -> None:
+        """Count rows as input that no cursor of this workflow selected, such as a stream's micro-batch."""
+        self.counts["rows_read"] = self._new_rows["received"] = batch.count()
+
     def changes(self, source: Table) -> DataFrame:
         """The changes to another table since this workflow last looked at it."""
         return self.warehouse.changes(source, self._follow(source))
@@ -211,28 +202,48 @@ class Load:
         """The rows added to another table since this workflow last looked at it."""
         return self.warehouse.added(source, self._follow(source))
 
-    def current(self, source: Table) -> DataFrame:
-        """All rows of another table; it counts as input if it has changed since this workflow last looked."""
-        self._follow(source)
-        return self.warehouse.read(source)
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` once, into scratch files that last until the load ends."""
+        return self.cleanup.enter_context(temporary_copy(rows))
 
     def pin(self, rows: DataFrame) -> DataFrame:
-        """Compute `rows` once, if there is anything to merge them with."""
-        return rows if self.is_first else materialize(rows)
+        """Materialize costly `rows` if the load is small, because it then reads them again for their keys."""
+        return self.materialize(rows) if self.is_small else rows
+
+    def near(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
+        """`stored`, which a small load cuts to the range that `keys` spans."""
+        return merges.within_range(stored, keys) if self.is_small else stored
+
+    def matching(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
+        """The rows of `stored` that agree with a row of `keys` in all of its columns."""
+        return merges.matching(self.near(stored, keys), keys, keys.columns)
+
+    def candidates(self, table: Table, *key_sets: DataFrame) -> DataFrame:
+        """At least the rows of `table` that match any of `key_sets`. A row that matches several may come twice."""
+        stored = self.warehouse.read(table)
+        return merges.union_all(self.matching(stored, keys) for keys in key_sets) if self.is_small else stored
+
+    def parents(self, table: Table, children: DataFrame) -> DataFrame:
+        """At least the rows of `table` whose key occurs in `children`."""
+        return self.candidates(table, children.selectExpr(*table.key))
 
     def insert_absent(self, rows: DataFrame) -> None:
         """Add the rows, one per key, whose key isn't stored yet. A stored row is never replaced."""
         if not self.is_first:
-            rows = merges.union_all([self._absent(table, rows) for table in self._routes])
+            rows = merges.union_all(self._absent(table, rows) for table in self._routes)
         self.write(merges.additions(rows))
 
-    def upsert(self, rows: DataFrame, version: Sequence[str]) -> None:
-        """Merge in rows, one per key, where their `version` exceeds the stored one. Set-aside rows are inserted once."""
+    def upsert(self, rows: DataFrame, version: Sequence[str], bulky: Iterable[str] = ()) -> None:
+        """Merge in rows, one per key, where their `version` exceeds the stored one; set-aside rows are inserted once.
+
+        The `bulky` columns of stored rows are never read, and so are null in their retractions.
+        """
         if self.is_first:
             self.write(merges.additions(rows))
             return
-        stored = self.warehouse.read(self.table)
-        changes = [merges.upsert_changes(stored, rows.where(self._routes[self.table]), self.table.key, version)]
+        accepted = rows.where(self._routes[self.table]).selectExpr(*self.table.columns)
+        stored = self.parents(self.table, accepted).drop(*bulky)
+        changes = [merges.upsert_changes(stored, accepted, self.table.key, version)]
         if self.table.aside:
             changes.append(merges.additions(self._absent(self.table.aside, rows)))
         self.write(merges.union_all(changes))
@@ -241,37 +252,48 @@ class Load:
         """Put `new` in the place of the stored rows `old`. Rows that stay the same are not written again."""
         self.write(merges.additions(new) if self.is_first else merges.differences(old, new.selectExpr(*old.columns)))
 
+    def replace_all(self, rows: DataFrame) -> None:
+        """Put `rows` in the place of all stored rows, including those set aside."""
+        if self.is_first:
+            self.write(merges.additions(rows))
+        else:
+            self.replace(self.warehouse.read_all(self.table), rows)
+
     def write(self, changes: DataFrame) -> None:
         """Write the load's changes into a new folder, with the tables' declared column types."""
         if self.written:
             raise RuntimeError(f"Load {self.number} of {self.table.workflow} has written already")
-        columns = {name: kind for table in self._routes for name, kind in table.columns.items()}
+        types = {name: kind for table in self._routes for name, kind in table.columns.items()}
         parts = {
-            f"{table.name}.{name}": f"{route} AND {CHANGE} = {change}"
+            f"{table.name}.{kind}": f"{route} AND {CHANGE} = {change}"
             for table, route in self._routes.items()
-            for name, change in (("added", ADDED), ("retracted", RETRACTED))
+            for kind, change in (("added", ADDED), ("retracted", RETRACTED))
         }
-        part = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in parts.items())
+        cases = " ".join(f"WHEN {condition} THEN '{part}'" for part, condition in parts.items())
+        columns = [*(f"CAST({name} AS {kind})" for name, kind in types.items()), f"CASE {cases} END AS _part"]
+        tallies = exprs(*(f"count_if(_part = '{part}') AS `{part}`" for part in parts))
         folder = f"_load={self.number:09d}-{uuid.uuid4().hex[:12]}"
-        counts = Observation()
-        (
-            changes.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in columns.items()), f"CASE {part} END AS _part")
-            .observe(counts, *exprs(*(f"count_if(_part = '{name}') AS `{name}`" for name in parts)))
-            .write.parquet(f"{self.warehouse.root}/{self.table.workflow}/{folder}", partitionBy="_part")
-        )
-        self.counts.update(counts.get)
-        self.written = self.warehouse.journal(self.table).subfolders(folder)
-
-    def _absent(self, table: Table, batch: DataFrame) -> DataFrame:
-        return merges.absent(self.warehouse.read(table), batch.where(self._routes[table]), table.key)
+        path = f"{self.warehouse.root}/{self.table.workflow}/{folder}"
+
+        observed = Observation()
+        changes.selectExpr(*columns).observe(observed, *tallies).write.parquet(path, partitionBy="_part")
+        counts = observed.get
+        self.counts.update(counts)
+        self.written = {f"{folder}/_part={part}": rows for part, rows in counts.items() if rows}
+
+    def _absent(self, table: Table, rows: DataFrame) -> DataFrame:
+        batch = rows.where(self._routes[table])
+        return merges.absent(self.parents(table, batch), batch, table.key)
 
     def _follow(self, source: Table) -> list[Progress]:
         loads = self.warehouse.history(source, after=self.before.cursors.get(source.workflow, 0))
+        last = loads[-1] if loads else self.warehouse.progress(source)
         if loads:
-            self.cursors[source.workflow] = loads[-1].load
-            self.has_input |= any(_parts(load.written, source, "added", "retracted") for load in loads)
+            self.cursors[source.workflow] = last.load
+        self._new_rows[source.name] = sum(source.among(_written(loads), "added", "retracted").values())
+        self._stored_rows[source.workflow] = sum(last.folders.values())
         return loads
 
 
-def _parts(folders: Sequence[str], table: Table, *kinds: str) -> list[str]:
-    return [folder for folder in folders if folder.endswith(tuple(f"/_part={table.name}.{kind}" for kind in kinds))]
+def _written(loads: Sequence[Progress]) -> Folders:
+    return {folder: rows for load in loads for folder, rows in load.written.items()}

@@ -17,7 +17,8 @@ from tallyhouse.plans.detail import load_detail, with_ancestors
 from tallyhouse.plans.marts import FACTS, refresh_marts
 from tallyhouse.plans.staging import merge_batch
 from tallyhouse.sources.landing import BONUS_OUTBOX, Feed, Landing
-from tallyhouse.store.warehouse import Table, Warehouse
+from tallyhouse.store.table import Table
+from tallyhouse.store.warehouse import Warehouse
 from tallyhouse.streaming.runner import CATCH_UP, Pace, follow_feeds, follow_records
 
 _ORDERS_AND_PAYMENTS = (tables.VALID_ORDERS, tables.VALID_PAYMENTS)
@@ -27,8 +28,10 @@ def follow_outbox(warehouse: Warehouse, inbox: Landing, pace: Pace = CATCH_UP) -
     """Stage every outbox event exactly once, however often it comes and wherever the stream is restarted."""
 
     def handle(batches: Mapping[Feed, DataFrame]) -> None:
+        events = batches[BONUS_OUTBOX].where(f"id > {FIRST_ID}")
         with warehouse.load(tables.STG_BONUS_EVENTS) as load:
-            merge_batch(load, batches[BONUS_OUTBOX].where(f"id > {FIRST_ID}"))
+            load.receive(events)
+            merge_batch(load, events)
 
     return follow_feeds(tables.STG_BONUS_EVENTS.name, warehouse, inbox, [BONUS_OUTBOX], handle, pace)
 

@@ -11,11 +11,12 @@ from tallyhouse.functions.money import line_total
 from tallyhouse.functions.times import interval_start
 from tallyhouse.model import facts
 from tallyhouse.model.records import DOCUMENT_VERSION
-from tallyhouse.operators.merges import absent, matching, union_all
+from tallyhouse.operators.lookups import lookup
+from tallyhouse.operators.merges import matching
 from tallyhouse.plans.tables import VALID_DELIVERIES, VALID_ORDERS, VALID_PAYMENTS
-from tallyhouse.runtime import materialize
 from tallyhouse.sources.landing import Landing
-from tallyhouse.store.warehouse import Table, Warehouse
+from tallyhouse.store.table import Table
+from tallyhouse.store.warehouse import Warehouse
 from tallyhouse.streaming.runner import CATCH_UP, Pace, follow_records
 
 INTERVAL_MINUTES = 15
@@ -65,7 +66,7 @@ def update_payment_totals(warehouse: Warehouse) -> None:
             f"{line_total('lines', 'bonus_grant')} AS bonus_grant_sum",
         )
         if load.has_input:
-            touched = matching(warehouse.read(PAYMENT_TOTALS), payments, PAYMENT_TOTALS.key)
+            touched = load.parents(PAYMENT_TOTALS, payments)
             sums = exprs(*(f"sum({measure}) AS {measure}" for measure in payments.columns[1:]))
             load.replace(touched, payments.unionByName(touched).groupBy("window_start").agg(*sums))
 
@@ -76,17 +77,18 @@ def update_unpaid_deliveries(warehouse: Warehouse) -> None:
         records, payments = load.arrivals(VALID_DELIVERIES), load.arrivals(VALID_PAYMENTS)
         if not load.has_input:
             return
-        versions = matching(warehouse.read(VALID_DELIVERIES), records, ["delivery_key"]).drop("address")
-        changed = materialize(
-            facts.current_deliveries(versions).selectExpr(
+        versions = load.matching(warehouse.read(VALID_DELIVERIES), records.select("delivery_key"))
+        changed = load.materialize(
+            facts.current_deliveries(versions.drop("address")).selectExpr(
                 "delivery_key AS delivery_id", "order_key AS order_id", "courier_id", "delivery_ts", "sum"
             )
         )
         listed = warehouse.read(UNPAID_DELIVERIES)
         cleared = matching(listed, payments.selectExpr("order_key AS order_id"), ["order_id"])
         reopened = matching(listed, changed, ["delivery_id"]).unionByName(cleared).distinct()
-        paid = warehouse.read(VALID_PAYMENTS).selectExpr("order_key AS order_id")
-        load.replace(reopened, absent(paid, changed, ["order_id"]))
+        paid = load.candidates(VALID_PAYMENTS, changed.selectExpr("order_id AS order_key"))
+        unpaid = lookup(changed, paid.selectExpr("order_key AS order_id").distinct(), "order_id", "left_anti")
+        load.replace(reopened, unpaid)
 
 
 def follow_current_orders(warehouse: Warehouse, inbox: Landing, pace: Pace = CATCH_UP) -> StreamingQuery:

@@ -19,7 +19,8 @@ from tallyhouse.plans.tables import VALIDATED
 from tallyhouse.plans.validation import validate_batch
 from tallyhouse.runtime import concurrently
 from tallyhouse.sources.landing import Feed, Landing
-from tallyhouse.store.warehouse import Table, Warehouse
+from tallyhouse.store.table import Table
+from tallyhouse.store.warehouse import Warehouse
 
 
 @dataclass(frozen=True)

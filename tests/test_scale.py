@@ -9,13 +9,13 @@ from types import SimpleNamespace
 import pytest
 
 from tallyhouse.model.records import ORDER
-from tallyhouse.model.snapshot import Snapshot
 from tallyhouse.operators.cursors import past
 from tallyhouse.operators.lookups import lookup
 from tallyhouse.operators.merges import latest, matching
+from tallyhouse.plans.snapshot import Snapshot
 from tallyhouse.runtime import materialize, parents_first, shared_folder
 from tallyhouse.sources.landing import BONUS_OUTBOX, Landing
-from tallyhouse.store.warehouse import Table
+from tallyhouse.store.table import Table
 
 
 def plan(frame):

@@ -10,10 +10,10 @@ from datetime import datetime
 
 import pytest
 
-from tallyhouse.model.snapshot import Snapshot
 from tallyhouse.plans import extraction, tables
 from tallyhouse.plans.detail import load_detail
 from tallyhouse.plans.exports import export_deliveries
+from tallyhouse.plans.snapshot import Snapshot
 from tallyhouse.sources import jdbc
 from tallyhouse.sources.documents import extract_export
 from tallyhouse.sources.landing import API_PAGES, BONUS_USERS, USER_DOCS

@@ -11,7 +11,8 @@ from tallyhouse.plans.archive import merge_into
 from tallyhouse.plans.serial_ids import ORDER_IDS, assign_ids
 from tallyhouse.store.files import ConcurrentWrite
 from tallyhouse.store.monthly import publish_months, read_months
-from tallyhouse.store.warehouse import Table, Warehouse
+from tallyhouse.store.table import Table
+from tallyhouse.store.warehouse import Warehouse
 from tests.compare import files_under, rows
 
 PRICES = Table.of("dds", "prices", "key string, version int, price int", "key")
