@@ -1,15 +1 @@
-"""Column-level building blocks.
-
-Each function takes SQL expressions as text and returns one as text, so they nest freely and fit
-`selectExpr`, `where` and `spark.sql` alike. None depends on the session's time zone or ANSI mode.
-"""
-
-from __future__ import annotations
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-
-def exprs(*expressions: str) -> list[Column]:
-    """SQL expressions as columns, for calls such as `agg` that take no text."""
-    return [F.expr(expression) for expression in expressions]
+"""Column functions for money, times, keys and JSON. None depends on the session's time zone or ANSI mode."""

@@ -2,18 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.columns import ColumnOrName, as_column, evaluate_once
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?0*\d{1,3})?"
-_NEXT_BARE_NUMBER = rf'\G((?:{_STRING}|[^"\d-])*+)([\d.eE+-]++)'
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"\d\d:\d\d:\d\d"
 
-_STRICT_OPTIONS = (
-    "map('columnNameOfCorruptRecord', 'failed', 'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-)
+_TOKEN = rf"(?s){_STRING}|[\w.+-]++|."
+_NEXT_BARE_NUMBER = rf'\G((?:{_STRING}|[^"\d-])*+)([\d.eE+-]++)'
+_ANY_EXPONENT = r"[:,\[]\s*+-?[\d.]++[eE]"
+_SCIENTIFIC = r"\A(-?)(0|[1-9]\d*)(?:\.(\d+))?[eE]([+-]?0*\d\d?)\z"
+_NEEDLESS_ZEROS = r"\A0+(?=\d)|(?<=\d)0+\z"
+
+# Only an amount with these digits can be so little under half a cent that a double would lift it over.
+_JUST_UNDER_HALF = "4999"
+_STRICT = {"columnNameOfCorruptRecord": "failed", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 @dataclass(frozen=True)
@@ -23,11 +33,11 @@ class FieldType:
     sql_type: str
     spelling: str | None = None
 
-    def convert(self, text: str) -> str:
+    def convert(self, text: Column) -> Column:
         """The typed value of `text`, or null if it is misspelt or out of range."""
         if self.spelling is None:
             return text
-        return rf"IF({text} RLIKE r'\A{self.spelling}\z', try_cast({text} AS {self.sql_type}), NULL)"
+        return F.when(text.rlike(rf"\A{self.spelling}\z"), text.try_cast(self.sql_type))
 
 
 TEXT = FieldType("string")
@@ -38,74 +48,74 @@ TIME = FieldType("timestamp_ntz", f"{_DATE} {_CLOCK}")
 FINE_TIME = FieldType("timestamp_ntz", rf"{_DATE}[ T]{_CLOCK}(?:\.\d{{1,6}})?")
 
 
-def parse_strict(text: str, shape: str) -> str:
+def parse_strict(text: ColumnOrName, shape: str) -> Column:
     """Read `text` as `shape`, a struct or array type whose leaves are strings.
 
     The result is null unless the text is exactly one well-formed JSON value of that outer kind. A nested
     value of the wrong kind is null and leaves its neighbours intact.
 
     `from_json` reads clean text fastest, but cannot tell bad syntax from an unexpected shape, and passes
-    numbers through a double, which could lift an amount just under half a cent over it. Only rows where
-    either may have happened are read again, exactly, as a variant.
+    numbers through a double. Only rows where either may have mattered are read again, exactly, as a variant.
     """
-    members = f"doc: array<{shape}>, whole: boolean"
-    quick = f"from_json({_wrap(text)}, 'struct<{members}, failed: string>', {_STRICT_OPTIONS})"
-    numbers_quoted = f"""regexp_replace({_wrap(text)}, r'{_NEXT_BARE_NUMBER}', '$1"$2"')"""
-    exact = f"IF(try_parse_json({_wrap(text)}) IS NULL, NULL, {_read_variant(numbers_quoted, members)})"
-    return _let(
-        "quick",
-        quick,
-        lambda parsed: f"IF({parsed}.failed IS NULL AND NOT contains({text}, '4999'), "
-        f"{_unwrap(parsed)}, {_let('exact', exact, _unwrap)})",
-    )
-
-
-def parse_object(text: str) -> str:
+    wrapped, members = _wrap(text), f"doc array<{shape}>, whole boolean"
+    numbers_quoted = F.regexp_replace(wrapped, _NEXT_BARE_NUMBER, '$1"$2"')
+    exact = F.when(F.try_parse_json(wrapped).isNotNull(), _read_variant(numbers_quoted, members))
+
+    def quick_or_exact(quick: Column) -> Column:
+        is_reliable = quick["failed"].isNull() & ~as_column(text).contains(_JUST_UNDER_HALF)
+        return F.when(is_reliable, _unwrap(quick)).otherwise(evaluate_once(exact, _unwrap))
+
+    return evaluate_once(F.from_json(wrapped, f"{members}, failed string", _STRICT), quick_or_exact)
+
+
+def parse_object(text: ColumnOrName) -> Column:
     """The members of `text` as a map of variants in name order, or null unless it is exactly one JSON object."""
-    return _let("parsed", _read_variant(_wrap(text), "doc: array<map<string, variant>>, whole: boolean"), _unwrap)
+    return evaluate_once(_read_variant(_wrap(text), "doc array<map<string, variant>>, whole boolean"), _unwrap)
 
 
-def canonical_object(text: str) -> str:
-    """Like `parse_object`, but `to_json` then spells all equal objects alike.
+@cache
+def canonical_text(name: str) -> Column:
+    """The JSON object in column `name`, spelt so that equal objects give equal text; null if it is no object.
 
     That spelling has sorted members at every depth, no spacing, and no needless escapes or zeros.
     """
-    return _let("plain", _without_exponents(text), parse_object)
+    return F.to_json(parse_object(_without_exponents(F.col(name))))
 
 
-def json_type(value: str) -> str:
+def json_type(value: ColumnOrName) -> Column:
     """The JSON type of a variant: object, array, string, boolean, null or number."""
-    return (
-        f"CASE left(schema_of_variant({value}), 4) WHEN 'OBJE' THEN 'object' WHEN 'ARRA' THEN 'array' "
-        "WHEN 'STRI' THEN 'string' WHEN 'BOOL' THEN 'boolean' WHEN 'VOID' THEN 'null' ELSE 'number' END"
-    )
 
+    def name_of(sql_type: Column) -> Column:
+        alike = sql_type.isin("OBJECT", "ARRAY", "STRING", "BOOLEAN")
+        return F.when(alike, F.lower(sql_type)).when(sql_type == "VOID", "null").otherwise("number")
 
-def _wrap(text: str) -> str:
-    """Spark's parsers ignore what follows the first value; inside this wrapper they have to read it all."""
-    return f"""concat('{{"doc":[', {text}, '],"whole":true}}')"""
+    return evaluate_once(F.substring_index(F.schema_of_variant(value), "<", 1), name_of)
 
 
-def _unwrap(parsed: str) -> str:
-    return f"IF({parsed}.whole AND size({parsed}.doc) = 1, {parsed}.doc[0], NULL)"
+def _wrap(text: ColumnOrName) -> Column:
+    """Spark's parsers ignore what follows the first value; inside this wrapper they have to read it all."""
+    return F.concat(F.lit('{"doc":['), text, F.lit('],"whole":true}'))
 
 
-def _read_variant(text: str, members: str) -> str:
-    return f"try_variant_get(try_parse_json({text}), '$', 'struct<{members}>')"
+def _unwrap(parsed: Column) -> Column:
+    values = parsed["doc"]
+    return F.when(parsed["whole"] & (F.size(values) == 1), values[0])
 
 
-def _let(name: str, value: str, body: Callable[[str], str]) -> str:
-    """Evaluate `value` once, however often `body` refers to it."""
-    return f"transform(array({value}), _{name} -> {body(f'_{name}')})[0]"
+def _read_variant(text: Column, members: str) -> Column:
+    return F.try_variant_get(F.try_parse_json(text), "$", f"struct<{members}>")
 
 
-def _without_exponents(text: str) -> str:
+def _without_exponents(text: Column) -> Column:
     """Spell 1.5e3 as 1500.0, because a variant keeps plain numbers as decimals and the others as doubles."""
-    scientific = r"\A(-?)(0|[1-9]\d*)(?:\.(\d+))?[eE]([+-]?0*\d\d?)\z"
-    sign, whole, fraction, exponent = (f"regexp_extract(_token, r'{scientific}', {group})" for group in (1, 2, 3, 4))
-    padded = f"concat(repeat('0', 100), {whole}, {fraction}, repeat('0', 100))"
-    shifted = f"overlay({padded}, '.', 101 + length({whole}) + int({exponent}), 0)"
-    plain = rf"concat({sign}, regexp_replace({shifted}, r'\A0+(?=\d)|(?<=\d)0+\z', ''))"
-    tokens = rf"regexp_extract_all({text}, r'(?s){_STRING}|[\w.+-]++|.', 0)"
-    rewritten = f"array_join(transform({tokens}, _token -> IF(_token RLIKE r'{scientific}', {plain}, _token)), '')"
-    return rf"IF({text} RLIKE r'[:,\[]\s*+-?[\d.]++[eE]', {rewritten}, {text})"
+    zeros = "0" * 100
+
+    def plain(token: Column) -> Column:
+        sign, whole, fraction, exponent = (F.regexp_extract(token, _SCIENTIFIC, group) for group in (1, 2, 3, 4))
+        digits = F.concat(F.lit(zeros), whole, fraction, F.lit(zeros))
+        shifted = F.overlay(digits, F.lit("."), F.length(whole) + exponent.cast("int") + (len(zeros) + 1), 0)
+        number = F.concat(sign, F.regexp_replace(shifted, _NEEDLESS_ZEROS, ""))
+        return F.when(token.rlike(_SCIENTIFIC), number).otherwise(token)
+
+    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+    return F.when(text.rlike(_ANY_EXPONENT), F.array_join(F.transform(tokens, plain), "")).otherwise(text)

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def surrogate_id(business_key: str) -> str:
+from tallyhouse.functions.columns import ColumnOrName, as_column
+
+
+def surrogate_id(business_key: ColumnOrName) -> Column:
     """A 128-bit id that depends only on the business key, so it is the same in every run and rebuild."""
-    return f"md5(string({business_key}))"
+    return F.md5(as_column(business_key).cast("string"))
 
 
-def fingerprint(text: str) -> str:
+def fingerprint(text: ColumnOrName) -> Column:
     """32 bytes that stand in for a text of any length, so that texts are compared without shuffling them."""
-    return f"unhex(sha2({text}, 256))"
+    return F.unhex(F.sha2(text, 256))

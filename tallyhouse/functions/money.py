@@ -7,33 +7,39 @@ from dataclasses import dataclass
 from decimal import Decimal
 from typing import Any
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.columns import ColumnOrName, case
+
 MONEY = "decimal(14,2)"
 TOTAL = "decimal(20,2)"
+CENT = Decimal("0.01")
 
 
-def round_money(amount: str) -> str:
+def round_money(amount: Column) -> Column:
     """Round to cents, half away from zero; null if the amount is too large for a money column."""
-    return f"try_cast({amount} AS {MONEY})"
+    return amount.try_cast(MONEY)
 
 
-def truncate_money(amount: str) -> str:
+def truncate_money(amount: Column) -> Column:
     """Cut to cents, toward zero."""
-    return round_money(f"({amount}) - ({amount}) % 0.01")
+    return round_money(amount - amount % CENT)
 
 
-def total(amount: str) -> str:
+def as_total(amount: ColumnOrName) -> Column:
     """An amount in the wider type that totals use; no amount counts as zero."""
-    return f"CAST(coalesce({amount}, 0) AS {TOTAL})"
+    return F.zeroifnull(amount).cast(TOTAL)
 
 
-def total_of(amount: str) -> str:
+def total_of(amount: ColumnOrName) -> Column:
     """The aggregate that adds up an amount as a total."""
-    return total(f"sum({amount})")
+    return as_total(F.sum(amount))
 
 
-def line_total(lines: str, field: str) -> str:
+def line_total(lines: ColumnOrName, field: str) -> Column:
     """The sum of one amount field over an array of payment lines."""
-    return f"aggregate({lines}, CAST(0 AS {TOTAL}), (_sum, _line) -> CAST(_sum + _line.{field} AS {TOTAL}))"
+    return F.aggregate(lines, F.lit(0).cast(TOTAL), lambda so_far, line: (so_far + line[field]).cast(TOTAL))
 
 
 @dataclass(frozen=True)
@@ -44,10 +50,10 @@ class Tier:
     percent: int
     minimum: Decimal
 
-    def payout(self, order_sum: str) -> str:
+    def payout(self, order_sum: Column) -> Column:
         """The percentage of the order, but at least the minimum. An unknown order value pays nothing."""
-        share = f"{order_sum} * {Decimal(self.percent) / 100}"
-        return f"IF({share} < {self.minimum}, {self.minimum}, {share})"
+        share = order_sum * (Decimal(self.percent) / 100)
+        return F.when(share < self.minimum, self.minimum).otherwise(share)
 
 
 # Courier pay by monthly mean rating: upper end of the rating, percent of the order, minimum per delivery.
@@ -75,6 +81,8 @@ class Tariff:
         *bounds, top = (tier.below for tier in self.tiers)
         if not bounds or top is not None or None in bounds or bounds != sorted(set(bounds)):
             raise ValueError("A tariff needs two or more tiers with rising upper ends, the last one open")
+        if not all(isinstance(tier.percent, int) for tier in self.tiers):
+            raise ValueError("A tier pays a whole number of percent")
 
     @classmethod
     def from_terms(cls, terms: Mapping[str, Any]) -> Tariff:
@@ -94,29 +102,28 @@ class Tariff:
         rates = {"commission": str(self.commission), "payment_fee": str(self.payment_fee)}
         return {**rates, "tiers": tiers, "fee_on_payout": self.fee_on_payout}
 
-    def processing_fee(self, sales: str) -> str:
+    def processing_fee(self, sales: Column) -> Column:
         """The platform's commission on `sales`."""
-        return round_money(f"{sales} * {self.commission}")
+        return round_money(sales * self.commission)
 
-    def restaurant_reward(self, sales: str, paid_with_bonuses: str) -> str:
+    def restaurant_reward(self, sales: Column, paid_with_bonuses: Column) -> Column:
         """Sales less the unrounded commission and less what customers paid with bonuses."""
-        return round_money(f"{sales} * {1 - self.commission} - {paid_with_bonuses}")
+        return round_money(sales * (1 - self.commission) - paid_with_bonuses)
 
-    def by_tier(self, rate_sum: str, rate_count: str, values: Sequence[object]) -> str:
+    def by_tier(self, rate_sum: Column, rate_count: Column, values: Sequence[object]) -> Column:
         """The entry of `values` for the tier that the mean rating earns.
 
         The mean is never divided out, so one that lies exactly on a boundary cannot be rounded across it.
         """
         *lower, (_, top) = zip(self.tiers, values, strict=True)
-        cases = " ".join(f"WHEN {rate_sum} < {tier.below} * {rate_count} THEN {value}" for tier, value in lower)
-        return f"CASE {cases} ELSE {top} END"
+        return case(((rate_sum < rate_count * tier.below, value) for tier, value in lower), otherwise=top)
 
-    def courier_reward(self, payout: str, tips: str) -> str:
+    def courier_reward(self, payout: Column, tips: Column) -> Column:
         """What the courier receives from an unrounded payout and tips, after the payment fee."""
         kept = 1 - self.payment_fee
         if self.fee_on_payout:
-            return truncate_money(f"({payout} + {tips}) * {kept}")
-        return round_money(f"{payout} + {tips} * {kept}")
+            return truncate_money((payout + tips) * kept)
+        return round_money(payout + tips * kept)
 
 
 STANDARD_TARIFF = Tariff()

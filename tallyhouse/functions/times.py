@@ -1,6 +1,6 @@
 """Calendar arithmetic on zone-less timestamps.
 
-`date_trunc`, `date_format` and `timestampdiff` pass through the session's time zone and so shift clock
+`date_trunc`, `date_format` and `timestamp_diff` pass through the session's time zone and so shift clock
 times around daylight-saving changes. These functions avoid them.
 """
 
@@ -8,46 +8,56 @@ from __future__ import annotations
 
 from datetime import date, datetime, time, timedelta
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.columns import ColumnOrName, as_column
+
 # The end of validity of a dimension version that is still open.
 OPEN_END = datetime(2099, 12, 31)
 LOOKBACK_DAYS = 7
 
 
-def timestamp(moment: date | str) -> str:
+def timestamp(moment: date | str) -> Column:
     """A zone-less timestamp literal; a date stands for the start of that day."""
-    return f"TIMESTAMP_NTZ'{datetime.fromisoformat(str(moment))}'"
+    return F.lit(str(moment)).cast("timestamp_ntz")
 
 
-def whole_second(ts: str) -> str:
+def whole_second(ts: ColumnOrName) -> Column:
     """`ts` without its fraction of a second."""
-    return f"({ts} - make_dt_interval(0, 0, 0, extract(SECOND FROM {ts}) % 1))"
+    return as_column(ts) - F.make_dt_interval(secs=F.extract(F.lit("SECOND"), ts) % 1)
 
 
-def interval_start(ts: str, minutes: int) -> str:
+def interval_start(ts: ColumnOrName, minutes: int) -> Column:
     """The start of the interval that holds `ts`, when each day is cut into intervals of `minutes`."""
-    elapsed = f"int((hour({ts}) * 60 + minute({ts})) div {minutes} * {minutes})"
-    return f"(CAST(date({ts}) AS timestamp_ntz) + make_dt_interval(0, 0, {elapsed}))"
+    minute_of_day = F.hour(ts) * 60 + F.minute(ts)
+    return F.to_date(ts).cast("timestamp_ntz") + F.make_dt_interval(mins=minute_of_day - minute_of_day % minutes)
 
 
-def seconds_between(start: str, end: str) -> str:
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Seconds from `start` to `end`, each cut to whole seconds first."""
-    return f"CAST({whole_second(end)} - {whole_second(start)} AS bigint)"
+    return (whole_second(end) - whole_second(start)).cast("bigint")
 
 
-def month_start(ts: str) -> str:
+def month_start(ts: ColumnOrName) -> Column:
     """The first day of the month of a date or timestamp."""
-    return f"trunc(date({ts}), 'month')"
+    return F.trunc(F.to_date(ts), "month")
+
+
+def month_label(ts: ColumnOrName) -> Column:
+    """The month of a date or timestamp as yyyy-MM."""
+    return F.substring(as_column(ts).cast("string"), 1, 7)
 
 
-def calendar_parts(ts: str) -> list[str]:
+def calendar_parts(ts: ColumnOrName) -> dict[str, Column]:
     """The columns year, month, day, time (HH:mm:ss) and date of `ts`."""
-    return [
-        f"year({ts}) AS year",
-        f"month({ts}) AS month",
-        f"day({ts}) AS day",
-        f"substring(string({ts}), 12, 8) AS time",
-        f"date({ts}) AS date",
-    ]
+    return {
+        "year": F.year(ts),
+        "month": F.month(ts),
+        "day": F.day(ts),
+        "time": F.substring(as_column(ts).cast("string"), 12, 8),
+        "date": F.to_date(ts),
+    }
 
 
 def lookback_start(run_date: date, days: int = LOOKBACK_DAYS) -> datetime:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
 
-from tallyhouse.functions import exprs
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.model.marts import ledger_month_start
 from tallyhouse.operators.lookups import lookup
 from tallyhouse.operators.merges import latest
 from tallyhouse.plans.snapshot import Source, snapshot_of
@@ -32,6 +35,7 @@ LEAST_SPREAD = 0.15
 IQR_IN_DEVIATIONS = 1.349
 
 _SERIES = ("kind", "signal", "payee_id")
+_SETTLEMENT = ("kind", "payee_id", "period_start")
 PAYOUT_NORMS = Table.of(
     "insights", "payout_norms", "kind string, signal string, payee_id string, centre double, spread double", *_SERIES
 )
@@ -39,72 +43,72 @@ PAYOUT_NORMS = Table.of(
 
 def payout_signals(settlements: DataFrame, ledger: DataFrame) -> DataFrame:
     """One row per restaurant day or courier month and signal."""
-
-    def signals(mart: DataFrame, kind: str, payee: str, period: str, due: str, named: dict[str, str]) -> DataFrame:
-        values = ", ".join(f"'{name}', double({value})" for name, value in named.items())
-        return mart.selectExpr(
-            f"'{kind}' AS kind",
-            f"{payee} AS payee_id",
-            f"{period} AS period_start",
-            f"{due} AS amount_due",
-            "reason IS NULL AS accepted",
-            f"stack({len(named)}, {values}) AS (signal, value)",
-        )
-
-    month = "make_date(settlement_year, settlement_month, 1)"
-    days = signals(settlements, "restaurant_day", "restaurant_id", "settlement_date", "restaurant_reward_sum", RESTAURANT_SIGNALS)
-    return days.unionByName(signals(ledger, "courier_month", "courier_id", month, "courier_reward_sum", COURIER_SIGNALS))
+    days = settlements.withColumnsRenamed(
+        {"restaurant_id": "payee_id", "settlement_date": "period_start", "restaurant_reward_sum": "amount_due"}
+    )
+    months = ledger.withColumn("period_start", ledger_month_start()).withColumnsRenamed(
+        {"courier_id": "payee_id", "courier_reward_sum": "amount_due"}
+    )
+    of_restaurants = _signals(days, "restaurant_day", RESTAURANT_SIGNALS)
+    return of_restaurants.unionByName(_signals(months, "courier_month", COURIER_SIGNALS))
 
 
 def fit_norms(signals: DataFrame) -> DataFrame:
-    """The usual `centre` and `spread` of each payee's signals, from quartiles so that outliers don't set their own norm.
+    """The usual `centre` and `spread` of each payee's signals.
 
     A spread measured on few settlements can be small by chance, so it is at least that of the typical payee.
     """
-    quartiles = "percentile_approx(asinh(value), array(0.25, 0.5, 0.75), 1000)"
-    own = materialize(
-        signals.groupBy(*_SERIES).agg(
-            *exprs(
-                f"count(value) >= {ENOUGH_HISTORY} AS is_established",
-                f"{quartiles}[1] AS centre",
-                f"({quartiles}[2] - {quartiles}[0]) / {IQR_IN_DEVIATIONS} AS spread",
-            )
-        )
-    )
-    centres = "percentile_approx(centre, array(0.25, 0.5, 0.75))"
+    centre, spread = _centre_and_spread(F.asinh("value"))
+    is_established = F.col("settlements") >= ENOUGH_HISTORY
+    history = F.count("value").alias("settlements")
+    own = materialize(signals.groupBy(*_SERIES).agg(history, centre.alias("centre"), spread.alias("spread")))
+
+    peer_centre, between_peers = _centre_and_spread(F.col("centre"))
+    typical_spread = F.percentile_approx(F.when(is_established, F.col("spread")), 0.5)
     peers = own.groupBy("kind", "signal").agg(
-        *exprs(
-            f"{centres}[1] AS peer_centre",
-            f"({centres}[2] - {centres}[0]) / {IQR_IN_DEVIATIONS} AS between_peers",
-            f"greatest(percentile_approx(spread, 0.5) FILTER (WHERE is_established), {LEAST_SPREAD}) AS peer_spread",
-        )
+        peer_centre.alias("peer_centre"),
+        between_peers.alias("between_peers"),
+        F.greatest(typical_spread, F.lit(LEAST_SPREAD)).alias("peer_spread"),
     )
-    return lookup(own, peers, ["kind", "signal"]).selectExpr(
+    own_spread, newcomer_spread = F.greatest("spread", "peer_spread"), F.hypot("between_peers", "peer_spread")
+    return lookup(own, peers, ["kind", "signal"]).select(
         *_SERIES,
-        "IF(is_established, centre, peer_centre) AS centre",
-        "IF(is_established, greatest(spread, peer_spread), hypot(between_peers, peer_spread)) AS spread",
+        F.when(is_established, F.col("centre")).otherwise(F.col("peer_centre")).alias("centre"),
+        F.when(is_established, own_spread).otherwise(newcomer_spread).alias("spread"),
     )
 
 
 def flag_payouts(signals: DataFrame, norms: DataFrame, threshold: float) -> DataFrame:
-    """The settlements that are rejected or have a signal `threshold` spreads from its norm, with their oddest signal."""
-    scored = lookup(signals, norms, _SERIES).selectExpr(
-        "kind",
-        "payee_id",
-        "period_start",
+    """The settlements that are rejected or lie `threshold` spreads from a norm, each with its oddest signal."""
+    scored = lookup(signals, norms, _SERIES).select(
+        *_SETTLEMENT,
         "amount_due",
         "accepted",
         "signal",
-        "round(value, 2) AS value",
-        "round(sinh(centre), 2) AS usual_value",
-        "round((asinh(value) - centre) / spread, 2) AS score",
+        F.round("value", 2).alias("value"),
+        F.round(F.sinh("centre"), 2).alias("usual_value"),
+        F.round((F.asinh("value") - F.col("centre")) / F.col("spread"), 2).alias("score"),
     )
-    flagged = scored.where(f"abs(score) >= {threshold} OR NOT accepted")
-    return latest(flagged, ["kind", "payee_id", "period_start"], ["abs(score)", "signal"])
+    flagged = scored.where((F.abs("score") >= threshold) | ~F.col("accepted"))
+    return latest(flagged, _SETTLEMENT, [F.abs("score"), "signal"])
 
 
-def payout_anomalies(spark: SparkSession, source: Source, warehouse_dir: str | None = None, threshold: float = 3.5) -> DataFrame:
+def payout_anomalies(
+    spark: SparkSession, source: Source, warehouse_dir: str | None = None, threshold: float = 3.5
+) -> DataFrame:
     """Learn and store what each payee's settlements usually look like, and list the unusual ones."""
     data = snapshot_of(spark, source).share_orders()
     signals = materialize(payout_signals(data.settlements, data.ledger))
     return flag_payouts(signals, Warehouse(spark, warehouse_dir).store(PAYOUT_NORMS, fit_norms(signals)), threshold)
+
+
+def _signals(mart: DataFrame, kind: str, formulas: Mapping[str, str]) -> DataFrame:
+    values = {name: F.expr(formula).cast("double") for name, formula in formulas.items()}
+    described = mart.withColumns({"kind": F.lit(kind), "accepted": F.isnull("reason"), **values})
+    return described.unpivot([*_SETTLEMENT, "amount_due", "accepted"], list(formulas), "signal", "value")
+
+
+def _centre_and_spread(value: Column) -> tuple[Column, Column]:
+    """Aggregates for the median and a standard deviation from quartiles, so that outliers don't set their own norm."""
+    quartiles = F.percentile_approx(value, [0.25, 0.5, 0.75], 1000)
+    return quartiles[1], (quartiles[2] - quartiles[0]) / IQR_IN_DEVIATIONS

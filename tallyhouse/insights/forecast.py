@@ -6,14 +6,14 @@ total, and each restaurant gets its recent share of that.
 
 from __future__ import annotations
 
+import json
 import logging
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.functions import exprs
-from tallyhouse.functions.money import MONEY
 from tallyhouse.plans.snapshot import Source, snapshot_of
 from tallyhouse.runtime import materialize
 from tallyhouse.store.table import Table
@@ -23,6 +23,7 @@ log = logging.getLogger(__name__)
 
 FIRST_FORECAST_DAY = date(2024, 3, 18)
 HALF_LIFE_DAYS = 56
+DAYS_FOR_A_TREND = 28
 
 SALES_MODEL = Table.of(
     "insights",
@@ -38,43 +39,52 @@ def fit_sales_model(sales: DataFrame, first_day: date) -> DataFrame:
 
     Only the platform's total per day is collected, so the calendar bounds what leaves the cluster.
     """
-    past = sales.selectExpr("*", f"datediff(DATE'{first_day}', day) AS age").where("age > 0")
-    past = past.selectExpr("*", f"pow(0.5, age / {HALF_LIFE_DAYS}) AS weight")
-    days = np.array(sorted(past.groupBy("age", "weight").agg(*exprs("double(sum(sales))")).collect())).reshape(-1, 3)
-    ages, weights, totals = days[:, 0].astype(int), days[:, 1], days[:, 2]
+    age = F.datediff(F.lit(first_day), "day")
+    past = sales.where(age > 0).withColumns({"age": age, "weight": F.pow(0.5, age / HALF_LIFE_DAYS)})
+    daily = past.groupBy("age", "weight").agg(F.sum("sales").cast("double"))
+    ages, weights, totals = np.array(sorted(daily.collect())).reshape(-1, 3).T
+    ages = ages.astype(int)
     level, growth, factors = _platform_pattern(ages, weights, totals, first_day)
     # What the platform sold from a given age on: a restaurant is measured only against the time since it opened.
-    market = np.cumsum(np.bincount(ages, weights * totals, minlength=1))
-    share = f"coalesce(try_divide(sum(weight * sales), {_array(market)}[max(age)]), 0)"
+    market = _array(np.cumsum(np.bincount(ages, weights * totals, minlength=1)))
+    share = F.zeroifnull(F.try_divide(F.sum(F.col("weight") * F.col("sales")), market[F.max("age")]))
     return past.groupBy("restaurant_id").agg(
-        *exprs(
-            f"DATE'{first_day}' AS first_day",
-            f"{share} * {level}D AS level",
-            f"{share} * {growth}D AS daily_growth",
-            f"{_array(factors)} AS weekday_factors",
-        )
+        F.lit(first_day).alias("first_day"),
+        (share * level).alias("level"),
+        (share * growth).alias("daily_growth"),
+        _array(factors).alias("weekday_factors"),
     )
 
 
 def project_sales(model: DataFrame, days: int) -> DataFrame:
     """The model's `forecast_sum` for each restaurant on each of the next `days` days."""
-    ahead = model.selectExpr("*", f"explode(sequence(0, {days - 1})) AS ahead")
-    expected = "(level + daily_growth * ahead) * weekday_factors[weekday(first_day + ahead)]"
-    return ahead.selectExpr("restaurant_id", "first_day + ahead AS day", f"round(greatest({expected}, 0), 2) AS forecast_sum")
+    day = F.date_add("first_day", "ahead")
+    trend = F.col("level") + F.col("daily_growth") * F.col("ahead")
+    expected = F.greatest(trend * F.col("weekday_factors")[F.weekday(day)], F.lit(0))
+    ahead = model.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+    return ahead.select("restaurant_id", day.alias("day"), F.round(expected, 2).alias("forecast_sum"))
 
 
 def forecast_errors(outcome: DataFrame, sales: DataFrame, first_day: date) -> DataFrame:
     """The squared error of the forecast, of always forecasting 0, and of repeating the last week before `first_day`."""
-    last_week = sales.where(f"datediff(DATE'{first_day}', day) BETWEEN 1 AND 7").selectExpr(
-        "restaurant_id", "weekday(day) AS weekday", "sales AS last_week"
+    last_week = sales.where(F.datediff(F.lit(first_day), "day").between(1, 7)).withColumn("weekday", F.weekday("day"))
+    dated = outcome.withColumn("weekday", F.weekday("forecast_date"))
+    guesses = {"model": F.col("forecast_sum"), "zero": F.lit(0.0), "last_week": F.zeroifnull("sales").cast("double")}
+    return (
+        dated.join(last_week, ["restaurant_id", "weekday"], "left")
+        .withColumns(guesses)
+        .unpivot("actual_sum", list(guesses), "method", "guess")
+        .groupBy("method")
+        .agg(F.sum((F.col("actual_sum") - F.col("guess")) ** 2).alias("squared_error"))
     )
-    compared = outcome.selectExpr("*", "weekday(forecast_date) AS weekday").join(last_week, ["restaurant_id", "weekday"], "left")
-    guesses = "stack(3, 'model', forecast_sum, 'zero', 0D, 'last_week', double(coalesce(last_week, 0))) AS (method, guess)"
-    return compared.selectExpr("actual_sum", guesses).groupBy("method").agg(*exprs("sum(pow(actual_sum - guess, 2)) AS squared_error"))
 
 
 def forecast_restaurant_sales(
-    spark: SparkSession, source: Source, warehouse_dir: str | None = None, first_day: date = FIRST_FORECAST_DAY, days: int = 14
+    spark: SparkSession,
+    source: Source,
+    warehouse_dir: str | None = None,
+    first_day: date = FIRST_FORECAST_DAY,
+    days: int = 14,
 ) -> DataFrame:
     """Forecast each restaurant's daily sales from `first_day` on, beside what it really sold.
 
@@ -86,18 +96,21 @@ def forecast_restaurant_sales(
     model = warehouse.store(SALES_MODEL, fit_sales_model(sales, first_day))
     outcome = (
         project_sales(model, days)
-        .join(sales.where(f"day >= DATE'{first_day}'"), ["restaurant_id", "day"], "left")
-        .selectExpr("restaurant_id", "day AS forecast_date", f"CAST(coalesce(sales, 0) AS {MONEY}) AS actual_sum", "forecast_sum")
+        .join(sales.where(F.col("day") >= first_day), ["restaurant_id", "day"], "left")
+        .selectExpr("restaurant_id", "day AS forecast_date", "zeroifnull(sales) AS actual_sum", "forecast_sum")
     )
-    log.info("Forecast errors: %s", warehouse.store(FORECAST_ERRORS, forecast_errors(outcome, sales, first_day)).collect())
+    errors = warehouse.store(FORECAST_ERRORS, forecast_errors(outcome, sales, first_day))
+    log.info("Squared errors of the forecasts: %s", dict(errors.collect()))
     return outcome
 
 
-def _platform_pattern(ages: np.ndarray, weights: np.ndarray, totals: np.ndarray, first_day: date) -> tuple[float, float, np.ndarray]:
+def _platform_pattern(
+    ages: np.ndarray, weights: np.ndarray, totals: np.ndarray, first_day: date
+) -> tuple[float, float, np.ndarray]:
     """The platform's sales level on `first_day`, its growth per day, and a factor per weekday from Monday."""
     if not np.any(weights * totals):
         return 0.0, 0.0, np.ones(7)
-    if len(ages) < 28:
+    if len(ages) < DAYS_FOR_A_TREND:
         growth, level = 0.0, np.average(totals, weights=weights)
     else:
         # Fitting one level per weekday keeps the weekly rhythm from being mistaken for a trend.
@@ -105,9 +118,13 @@ def _platform_pattern(ages: np.ndarray, weights: np.ndarray, totals: np.ndarray,
         growth = np.linalg.lstsq(design, totals * np.sqrt(weights))[0][0]
         level = np.average(totals + growth * ages, weights=weights)
     weekdays = (first_day.weekday() - ages) % 7
-    sold, expected = (np.bincount(weekdays, weights * amounts, minlength=7) for amounts in (totals, level - growth * ages))
-    return float(level), float(growth), np.divide(sold, expected, out=np.full(7, float(len(ages) < 7)), where=expected > 0)
+    sold = np.bincount(weekdays, weights * totals, minlength=7)
+    expected = np.bincount(weekdays, weights * (level - growth * ages), minlength=7)
+    # A weekday without any sales counts as closed, unless the history is too short to have shown it.
+    unseen = np.full(7, float(len(ages) < 7))
+    return float(level), float(growth), np.divide(sold, expected, out=unseen, where=expected > 0)
 
 
-def _array(values: np.ndarray) -> str:
-    return f"array({', '.join(f'{value}D' for value in values)})"
+def _array(values: np.ndarray) -> Column:
+    """An array literal, sent to Spark in one piece rather than element by element."""
+    return F.from_json(F.lit(json.dumps(values.tolist())), "array<double>")

@@ -5,8 +5,8 @@ from __future__ import annotations
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.functions import exprs
 from tallyhouse.functions.keys import fingerprint
 from tallyhouse.operators.components import component_labels
 from tallyhouse.operators.lookups import lookup
@@ -23,10 +23,11 @@ def user_groups(users: DataFrame, deliveries: DataFrame) -> DataFrame:
     logins = users.selectExpr("user_id", "'login' AS kind", "user_login AS text")
     of_known_users = lookup(deliveries, users.select("user_id"), "user_id")
     addresses = of_known_users.selectExpr("user_id", "'address' AS kind", "address AS text")
-    value = fingerprint(f"concat(kind, translate(trim(text), '{ascii_uppercase}', '{ascii_lowercase}'))")
-    pairs = logins.unionByName(addresses).where("trim(text) != ''").selectExpr("user_id AS node", f"{value} AS value")
-    labels = materialize(component_labels(materialize(pairs.distinct())).withColumnRenamed("node", "user_id"))
-    groups = labels.groupBy("label").agg(*exprs("min(user_id) AS least_id", "count(*) AS members"))
+    value = fingerprint(F.concat("kind", F.translate(F.trim("text"), ascii_uppercase, ascii_lowercase)))
+    texts = logins.unionByName(addresses).where("trim(text) != ''")
+    pairs = materialize(texts.select(F.col("user_id").alias("node"), value.alias("value")).distinct())
+    labels = materialize(component_labels(pairs).withColumnRenamed("node", "user_id"))
+    groups = labels.groupBy("label").agg(F.min("user_id").alias("least_id"), F.count("*").alias("members"))
     return users.join(lookup(labels, groups, "label"), "user_id", "left").selectExpr(
         "user_id", "coalesce(least_id, user_id) AS group_id", "coalesce(members, 1) AS group_size"
     )

@@ -1,17 +1,17 @@
-"""Customer ratings set a courier's pay tier. How much of them is the courier's doing, and which deliveries are at risk?"""
+"""Ratings set a courier's pay tier. How much of them is the courier's doing, and which deliveries are at risk?"""
 
 from __future__ import annotations
 
 import logging
+import math
 from datetime import date
-from math import log as ln
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import exprs
 from tallyhouse.functions.times import seconds_between, timestamp
 from tallyhouse.operators.effects import adjusted_means
 from tallyhouse.operators.lookups import lookup
@@ -29,6 +29,7 @@ LEARN_BEFORE = date(2024, 3, 1)
 # A courier's or restaurant's share of low ratings is pulled toward the overall share by this many imagined deliveries.
 PRIOR_DELIVERIES = 10
 FOLDS = 10
+SCORE_BANDS = 10_000
 PARTIES = ("courier_id", "restaurant_id")
 # Waiting time enters as a broken line. Beyond three hours it is more likely a wrong date than a real wait.
 WAIT_AND_VALUE = {
@@ -42,10 +43,14 @@ RISK_QUALITY = Table.of("insights", "low_rating_quality", "ranking string, deliv
 
 
 def rating_examples(deliveries: DataFrame) -> DataFrame:
-    """The rated deliveries, with `is_low` in place of the rating and nothing that only the customer's verdict reveals."""
-    minutes = f"{seconds_between('order_ts', 'delivery_ts')} / 60 AS minutes"
-    return deliveries.where(IS_RATED).selectExpr(
-        "delivery_key AS delivery_id", *PARTIES, "order_ts", "sum", minutes, "rate < 4 AS is_low"
+    """The rated deliveries, with `is_low` in place of the rating and without the tip, which would give it away."""
+    return deliveries.where(IS_RATED).select(
+        F.col("delivery_key").alias("delivery_id"),
+        *PARTIES,
+        "order_ts",
+        "sum",
+        (seconds_between("order_ts", "delivery_ts") / 60).alias("minutes"),
+        (F.col("rate") < 4).alias("is_low"),
     )
 
 
@@ -56,25 +61,26 @@ def fit_risk_model(examples: DataFrame) -> DataFrame:
     many parties there are. While learning, an example sees that record without its own fold, or the record would
     give away the example's label.
     """
-    [(total, low)] = examples.selectExpr("count(*)", "count_if(is_low)").collect()
+    [(total, low)] = examples.agg(F.count("*"), F.count_if("is_low")).collect()
     share = (low + 0.5) / (total + 1)
     if low in (0, total):
-        return _terms(examples.sparkSession, {"intercept": ln(share / (1 - share))})
+        nothing_learnt = dict.fromkeys(WAIT_AND_VALUE, 0.0)
+        return _terms(examples.sparkSession, {"intercept": math.log(share / (1 - share)), **nothing_learnt})
 
-    folded = examples.selectExpr("*", f"int(pmod(xxhash64(delivery_id), {FOLDS})) AS fold")
-    records = {party: _track_records(folded, party, share) for party in PARTIES}
+    folded = examples.withColumn("fold", F.pmod(F.xxhash64("delivery_id"), F.lit(FOLDS)))
+    folds = {party: _tallies_by_fold(folded, party) for party in PARTIES}
+    record = _track_record(F.col("all_low"), F.col("all_fine"), share)
+    without_fold = _track_record(F.col("all_low") - F.col("low"), F.col("all_fine") - F.col("fine"), share)
     for party in PARTIES:
-        folded = lookup(folded, records[party], party).selectExpr(
-            "* EXCEPT (record, without_fold)", f"without_fold[fold] AS {party}_record"
-        )
-    features = [*(f"{party}_record" for party in PARTIES), *WAIT_AND_VALUE.values()]
-    vectors = array_to_vector(F.expr(f"array({', '.join(f'double({feature})' for feature in features)})"))
-    training = checkpoint(folded.select(vectors.alias("features"), F.expr("double(is_low) AS label")))
-    fitted = LogisticRegression(regParam=1e-4, tol=1e-5).fit(training)
+        records = folds[party].select(party, "fold", without_fold.alias(f"{party}_record"))
+        folded = lookup(folded, records, [party, "fold"])
+    features = F.array(*(f"{party}_record" for party in PARTIES), *map(F.expr, WAIT_AND_VALUE.values()))
+    training = folded.select(array_to_vector(features).alias("features"), F.col("is_low").cast("double").alias("label"))
+    fitted = LogisticRegression(regParam=1e-4, tol=1e-5).fit(checkpoint(training))
 
     weights = dict(zip([*PARTIES, *WAIT_AND_VALUE], map(float, fitted.coefficients), strict=True))
     parties = [
-        records[party].selectExpr(f"'{party}' AS term", f"{party} AS party", f"record * {weights.pop(party)!r}D AS log_odds")
+        folds[party].select(F.lit(party), party, record * weights.pop(party)).toDF(*RISK_MODEL.columns).distinct()
         for party in PARTIES
     ]
     return union_all([*parties, _terms(examples.sparkSession, {"intercept": fitted.intercept, **weights})])
@@ -82,28 +88,33 @@ def fit_risk_model(examples: DataFrame) -> DataFrame:
 
 def score_risk(examples: DataFrame, model: DataFrame) -> DataFrame:
     """Add `risk`, the probability of a low rating. A courier or restaurant without a record counts as average."""
-    values = {"intercept": "1", **WAIT_AND_VALUE}
-    terms = [f"{row.log_odds!r}D * {values[row.term]}" for row in sorted(model.where("party IS NULL").collect())]
+    weights = dict(model.where("party IS NULL").select("term", "log_odds").collect())
+    log_odds = sum((F.expr(value) * weights[term] for term, value in WAIT_AND_VALUE.items()), weights["intercept"])
     for party in PARTIES:
-        effects = model.where(f"term = '{party}'").selectExpr(f"party AS {party}", f"log_odds AS {party}_effect")
+        effects = model.where(F.col("term") == party).select("party", "log_odds").toDF(party, f"{party}_effect")
         examples = lookup(examples, effects, party, "left").fillna(0.0, f"{party}_effect")
-    return examples.selectExpr("*", f"1 / (1 + exp(-({' + '.join([*terms, *(f'{party}_effect' for party in PARTIES)])}))) AS risk")
+        log_odds += F.col(f"{party}_effect")
+    return examples.withColumn("risk", _probability(log_odds))
 
 
 def ranking_quality(scored: DataFrame) -> DataFrame:
     """The area under the ROC curve of the model, and of ranking by the courier's record alone.
 
-    Scores are counted in 10,000 bands, which bounds the window; examples in one band count as tied.
+    Scores are counted in a fixed number of bands, which bounds the window; examples in one band count as tied.
     """
-    scores = "stack(2, 'model', risk, 'courier_only', 1 / (1 + exp(-courier_id_effect))) AS (ranking, score)"
-    bands = (
-        scored.selectExpr("is_low", scores)
-        .groupBy("ranking", *exprs("floor(score * 10000) AS band"))
-        .agg(*exprs("double(count_if(is_low)) AS low", "double(count_if(NOT is_low)) AS fine"))
-        .selectExpr("*", "sum(fine) OVER (PARTITION BY ranking ORDER BY band) - fine / 2 AS outranked")
+    rankings = {"model": F.col("risk"), "courier_only": _probability(F.col("courier_id_effect"))}
+    low, fine = F.col("low"), F.col("fine")
+    outranked = F.sum(fine).over(Window.partitionBy("ranking").orderBy("band")) - fine / 2
+    auc = F.try_divide(F.sum(low * F.col("outranked")), F.sum(low).cast("double") * F.sum(fine))
+    return (
+        scored.withColumns(rankings)
+        .unpivot("is_low", list(rankings), "ranking", "score")
+        .groupBy("ranking", F.floor(F.col("score") * SCORE_BANDS).alias("band"))
+        .agg(*_tallies())
+        .withColumn("outranked", outranked)
+        .groupBy("ranking")
+        .agg(F.sum(low + fine).alias("deliveries"), auc.alias("auc"))
     )
-    auc = "try_divide(sum(low * outranked), sum(low) * sum(fine)) AS auc"
-    return bands.groupBy("ranking").agg(*exprs("bigint(sum(low + fine)) AS deliveries", auc))
 
 
 def adjusted_courier_ratings(spark: SparkSession, source: Source, penalty: float = 10.0) -> DataFrame:
@@ -123,24 +134,33 @@ def predict_low_rating(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     examples = materialize(rating_examples(snapshot_of(spark, source).deliveries_with_orders))
-    is_past = f"order_ts < {timestamp(learn_before)}"
+    is_past = F.col("order_ts") < timestamp(learn_before)
     model = warehouse.store(RISK_MODEL, fit_risk_model(examples.where(is_past)))
-    scored = score_risk(examples.where(f"NOT {is_past}"), model)
+    scored = score_risk(examples.where(~is_past), model)
     log.info("Ranking quality: %s", warehouse.store(RISK_QUALITY, ranking_quality(scored)).collect())
     return scored.select("delivery_id", "courier_id", "is_low", "risk")
 
 
-def _track_records(folded: DataFrame, party: str, share: float) -> DataFrame:
-    """Per party, its smoothed log-odds of a low rating against the overall ones: from all folds, and without each."""
+def _tallies() -> tuple[Column, Column]:
+    return F.count_if("is_low").alias("low"), F.count_if(~F.col("is_low")).alias("fine")
 
-    def record(counted: str) -> str:
-        low = f"(count_if(is_low AND {counted}) / {share!r}D + {PRIOR_DELIVERIES})"
-        return f"ln({low} / (count_if(NOT is_low AND {counted}) / {1 - share!r}D + {PRIOR_DELIVERIES}))"
 
-    without_fold = ", ".join(record(f"fold != {fold}") for fold in range(FOLDS))
-    return folded.groupBy(party).agg(*exprs(f"{record('true')} AS record", f"array({without_fold}) AS without_fold"))
+def _tallies_by_fold(folded: DataFrame, party: str) -> DataFrame:
+    """Per party and fold, the `low` and `fine` ratings, beside the party's totals over all folds."""
+    all_folds = Window.partitionBy(party)
+    totals = {f"all_{name}": F.sum(name).over(all_folds) for name in ("low", "fine")}
+    return folded.groupBy(party, "fold").agg(*_tallies()).withColumns(totals)
+
+
+def _track_record(low: Column, fine: Column, share: float) -> Column:
+    """The smoothed log-odds of a low rating, relative to those of the overall `share`."""
+    return F.log((low / share + PRIOR_DELIVERIES) / (fine / (1 - share) + PRIOR_DELIVERIES))
+
+
+def _probability(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def _terms(spark: SparkSession, weights: dict[str, float]) -> DataFrame:
-    rows = ", ".join(f"('{term}', string(NULL), {weight!r}D)" for term, weight in weights.items())
-    return spark.sql(f"SELECT * FROM VALUES {rows} AS terms(term, party, log_odds)")
+    terms = {"term": list(weights), "party": pa.nulls(len(weights), pa.string()), "log_odds": list(weights.values())}
+    return spark.createDataFrame(pa.table(terms))

@@ -5,9 +5,9 @@ from __future__ import annotations
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.functions import exprs
-from tallyhouse.functions.times import seconds_between
+from tallyhouse.functions.times import month_label, seconds_between
 from tallyhouse.model.facts import IS_CLOSED
 from tallyhouse.model.records import PAYMENT
 from tallyhouse.plans.snapshot import Source, snapshot_of
@@ -18,6 +18,7 @@ from tallyhouse.store.warehouse import Warehouse
 CUSTOMER_SKETCH_BITS = 14
 # A quantile is off by at most 1/500 of its group's size in rank.
 QUANTILE_ACCURACY = 500
+PERCENTILES = (50, 90, 99)
 
 CUSTOMER_SKETCHES = Table.of(
     "insights",
@@ -33,29 +34,30 @@ def customer_sketches(orders: DataFrame) -> DataFrame:
 
     Ids are hashed first, because the sketch would skip an empty text.
     """
-    sketch = f"hll_sketch_agg(xxhash64(user_id), {CUSTOMER_SKETCH_BITS}) AS customers"
+    sketch = F.hll_sketch_agg(F.xxhash64("user_id"), CUSTOMER_SKETCH_BITS)
     return (
         orders.where(IS_CLOSED)
-        .groupBy("restaurant_id", *exprs("left(string(date(order_ts)), 7) AS order_month"))
-        .agg(*exprs("count(*) AS order_count", sketch))
+        .groupBy("restaurant_id", month_label("order_ts").alias("order_month"))
+        .agg(F.count("*").alias("order_count"), sketch.alias("customers"))
     )
 
 
 def customer_counts(sketches: DataFrame) -> DataFrame:
     """Orders and distinct customers per restaurant and month, per restaurant, per month and in total."""
-    grain = "array('restaurant_month', 'restaurant', 'month', 'total')[int(grouping_id())] AS grain"
     merged = sketches.cube("restaurant_id", "order_month").agg(
-        *exprs(grain, "sum(order_count) AS order_count", "hll_sketch_estimate(hll_union_agg(customers)) AS customers")
+        F.lit(["restaurant_month", "restaurant", "month", "total"])[F.grouping_id().cast("int")].alias("grain"),
+        F.sum("order_count").alias("order_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("customers"),
     )
     return merged.select("grain", "restaurant_id", "order_month", "order_count", "customers").fillna("")
 
 
 def delivery_time_quantiles(deliveries: DataFrame) -> DataFrame:
     """Per restaurant, the median, 90th and 99th percentile of the seconds from order to delivery."""
-    durations = deliveries.selectExpr("restaurant_id", f"{seconds_between('order_ts', 'delivery_ts')} AS seconds")
-    quantiles = f"percentile_approx(seconds, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY})"
-    columns = (f"{quantiles}[{place}] AS p{percent}_seconds" for place, percent in enumerate((50, 90, 99)))
-    return durations.where("seconds >= 0").groupBy("restaurant_id").agg(*exprs("count(*) AS delivery_count", *columns))
+    durations = deliveries.withColumn("seconds", seconds_between("order_ts", "delivery_ts")).where("seconds >= 0")
+    quantiles = F.percentile_approx("seconds", [percent / 100 for percent in PERCENTILES], QUANTILE_ACCURACY)
+    columns = (quantiles[place].alias(f"p{percent}_seconds") for place, percent in enumerate(PERCENTILES))
+    return durations.groupBy("restaurant_id").agg(F.count("*").alias("delivery_count"), *columns)
 
 
 def frequent_products(lines: DataFrame, share: float) -> DataFrame:
@@ -64,11 +66,12 @@ def frequent_products(lines: DataFrame, share: float) -> DataFrame:
     A frequent-items sketch with k counters errs by at most 3.5/k of all lines. It is sized to err by a quarter of
     `share`, and products are reported from three quarters of it.
     """
-    sketch = f"approx_top_k(product_id, {ceil(2 / share)}, {ceil(14 / share)}) AS top"
+    reported, counters = ceil(2 / share), ceil(14 / share)
+    sketch = F.call_function("approx_top_k", F.col("product_id"), F.lit(reported), F.lit(counters))
     return (
-        lines.selectExpr(sketch, "count(*) AS total_lines")
-        .selectExpr("inline(top) AS (product_id, line_estimate)", "total_lines")
-        .where(f"line_estimate >= {0.75 * share}D * total_lines")
+        lines.agg(sketch.alias("top"), F.count("*").alias("total_lines"))
+        .select(F.inline("top").alias("product_id", "line_estimate"), "total_lines")
+        .where(F.col("line_estimate") >= F.col("total_lines") * (0.75 * share))
     )
 
 
@@ -85,4 +88,4 @@ def approx_delivery_times(spark: SparkSession, source: Source) -> DataFrame:
 
 def approx_frequent_products(spark: SparkSession, source: Source, share: float = 0.001) -> DataFrame:
     """Find the products that appear on the most payment lines across the platform."""
-    return frequent_products(snapshot_of(spark, source).valid(PAYMENT).selectExpr("inline(lines)"), share)
+    return frequent_products(snapshot_of(spark, source).valid(PAYMENT).select(F.inline("lines")), share)

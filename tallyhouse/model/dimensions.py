@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.keys import surrogate_id
 from tallyhouse.functions.times import OPEN_END, calendar_parts, timestamp, whole_second
@@ -21,27 +22,31 @@ MENU_ITEM_CHECKS = {
 }
 
 
-def open_validity(since: str) -> list[str]:
+def surrogate_ids(**business_keys: str) -> dict[str, Column]:
+    """For each entity and the column that holds its business key, the column `<entity>_sk`."""
+    return {f"{entity}_sk": surrogate_id(key) for entity, key in business_keys.items()}
+
+
+def open_validity(since: str) -> dict[str, Column]:
     """The columns `active_from` and `active_to` of a version that holds from `since` until further notice."""
-    return [f"{whole_second(since)} AS active_from", f"{timestamp(OPEN_END)} AS active_to"]
+    return {"active_from": whole_second(since), "active_to": timestamp(OPEN_END)}
 
 
 def users(versions: DataFrame) -> DataFrame:
     """The newest version of each user."""
-    return latest(versions, ["user_id"], DOCUMENT_VERSION).selectExpr(f"{surrogate_id('user_id')} AS user_sk", "*")
+    return latest(versions, ["user_id"], DOCUMENT_VERSION).withColumns(surrogate_ids(user="user_id"))
 
 
 def restaurants(versions: DataFrame) -> DataFrame:
     """The newest version of each restaurant, valid from its update."""
-    return latest(versions.drop("menu"), ["restaurant_id"], DOCUMENT_VERSION).selectExpr(
-        f"{surrogate_id('restaurant_id')} AS restaurant_sk", "*", *open_validity("update_ts")
-    )
+    newest = latest(versions.drop("menu"), ["restaurant_id"], DOCUMENT_VERSION)
+    return newest.withColumns(surrogate_ids(restaurant="restaurant_id") | open_validity("update_ts"))
 
 
 def menu_items(versions: DataFrame) -> DataFrame:
     """One row per menu element of each restaurant version, with a `reason` if it is no valid item."""
-    items = versions.selectExpr("* EXCEPT (menu, restaurant_name)", "posexplode(menu) AS (menu_position, item)")
-    return items.selectExpr("* EXCEPT (item)", "item.*").selectExpr("*", f"{first_broken(MENU_ITEM_CHECKS)} AS reason")
+    items = versions.select("*", F.posexplode("menu").alias("menu_position", "item")).select("*", "item.*")
+    return items.drop("restaurant_name", "menu", "item").withColumn("reason", first_broken(MENU_ITEM_CHECKS))
 
 
 def listings(versions: DataFrame) -> DataFrame:
@@ -51,22 +56,17 @@ def listings(versions: DataFrame) -> DataFrame:
 
 def products(versions: DataFrame) -> DataFrame:
     """The last listing of each product, in any version of any menu, so that old sales keep resolving."""
-    return latest(listings(versions), ["product_id"], LISTING_VERSION).selectExpr(
-        f"{surrogate_id('product_id')} AS product_sk",
-        f"{surrogate_id('restaurant_id')} AS restaurant_sk",
-        "*",
-        *open_validity("update_ts"),
-    )
+    ids = surrogate_ids(product="product_id", restaurant="restaurant_id")
+    return latest(listings(versions), ["product_id"], LISTING_VERSION).withColumns(ids | open_validity("update_ts"))
 
 
 def timestamps(order_versions: DataFrame) -> DataFrame:
     """The calendar fields of every distinct order time."""
     times = order_versions.selectExpr("order_ts AS ts").distinct()
-    return times.selectExpr(f"{surrogate_id('ts')} AS timestamp_sk", "ts", *calendar_parts("ts"))
+    return times.withColumns(surrogate_ids(timestamp="ts") | calendar_parts("ts"))
 
 
 def couriers(records: DataFrame) -> DataFrame:
     """The first record of each courier, valid from the poll that brought it; later renames are ignored."""
-    return earliest(records, ["courier_id"], API_VERSION).selectExpr(
-        f"{surrogate_id('courier_id')} AS courier_sk", "courier_id", "courier_name", *open_validity("fetched_at")
-    )
+    first = earliest(records, ["courier_id"], API_VERSION)
+    return first.withColumns(surrogate_ids(courier="courier_id") | open_validity("fetched_at"))

@@ -9,8 +9,9 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.json import FINE_TIME, TEXT, canonical_object
+from tallyhouse.functions.json import FINE_TIME, TEXT, canonical_text
 from tallyhouse.functions.times import timestamp
 from tallyhouse.model.records import UPDATED_SINCE_START
 from tallyhouse.operators.payloads import Field, validate
@@ -29,18 +30,17 @@ def list_envelopes(records: DataFrame) -> DataFrame:
 def delivery_envelopes(records: DataFrame, since: datetime) -> DataFrame:
     """Envelopes of the delivery records, leaving out deliveries made before `since`."""
     checked = _checked(records, Field("object_id", TEXT, "delivery_id"), Field("update_ts", FINE_TIME, "delivery_ts"))
-    return checked.where(f"reason IS NOT NULL OR update_ts >= {timestamp(since)}")
+    return checked.where(F.isnotnull("reason") | (F.col("update_ts") >= timestamp(since)))
 
 
 def seal(envelopes: DataFrame) -> DataFrame:
     """Turn the payload into the canonical `object_value`; a rejected row keeps it unchanged as its `raw_text`."""
-    canonical = f"coalesce(to_json({canonical_object('payload')}), payload)"
-    return envelopes.selectExpr(
-        "* EXCEPT (payload)",
-        f"IF(reason IS NULL, {canonical}, NULL) AS object_value",
-        "IF(reason IS NULL, NULL, payload) AS raw_text",
-    )
+    texts = {
+        "object_value": F.when(F.isnull("reason"), F.coalesce(canonical_text("payload"), "payload")),
+        "raw_text": F.when(F.isnotnull("reason"), F.col("payload")),
+    }
+    return envelopes.withColumns(texts).drop("payload")
 
 
 def _checked(rows: DataFrame, *fields: Field) -> DataFrame:
-    return validate(rows, "payload", fields).selectExpr("object_id", "arrival_id", "update_ts", "payload", "reason")
+    return validate(rows, "payload", fields).select("object_id", "arrival_id", "update_ts", "payload", "reason")

@@ -8,9 +8,10 @@ the parent exists and carries nothing but keys.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.keys import surrogate_id
 from tallyhouse.functions.money import MONEY
+from tallyhouse.model.dimensions import surrogate_ids
 from tallyhouse.model.records import API_VERSION, DOCUMENT_VERSION
 from tallyhouse.operators.lookups import Parent, resolve_parents, resolve_together
 from tallyhouse.operators.merges import latest
@@ -35,7 +36,7 @@ def current_deliveries(records: DataFrame) -> DataFrame:
 
 def payment_lines(payments: DataFrame) -> DataFrame:
     """One row per line of each payment. A payment without lines keeps one row, with a null `line_no`."""
-    return payments.selectExpr("event_id", "order_key", "posexplode_outer(lines) AS (line_no, line)").selectExpr(
+    return payments.select("*", F.posexplode_outer("lines").alias("line_no", "line")).selectExpr(
         "event_id",
         "line_no",
         "order_key",
@@ -51,28 +52,19 @@ def payment_lines(payments: DataFrame) -> DataFrame:
 def resolve_orders(orders: DataFrame, restaurants: DataFrame, users: DataFrame) -> DataFrame:
     """Check current orders against restaurants, then users. Every order's time is in the time dimension."""
     parents = Parent("restaurant", restaurants, "restaurant_id"), Parent("user", users, "user_id")
-    return resolve_parents(orders, *parents).selectExpr(
-        *_surrogate_ids(order="order_key", restaurant="restaurant_id", timestamp="order_ts", user="user_id"), "*"
-    )
+    ids = surrogate_ids(order="order_key", restaurant="restaurant_id", timestamp="order_ts", user="user_id")
+    return resolve_parents(orders, *parents).withColumns(ids)
 
 
 def resolve_deliveries(deliveries: DataFrame, couriers: DataFrame, orders: DataFrame) -> DataFrame:
     """Check current deliveries against couriers, then loaded orders."""
     parents = Parent("courier", couriers, "courier_id"), Parent("order", orders, "order_key")
-    return resolve_parents(deliveries, *parents).selectExpr(
-        *_surrogate_ids(delivery="delivery_key", courier="courier_id", order="order_key"),
-        "* EXCEPT (rate)",
-        f"CAST(rate AS {MONEY})",
-    )
+    ids = surrogate_ids(delivery="delivery_key", courier="courier_id", order="order_key")
+    return resolve_parents(deliveries, *parents).withColumns(ids | {"rate": F.col("rate").cast(MONEY)})
 
 
 def resolve_sales(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Check payment lines against loaded orders, then products; the lines of a payment wait together."""
     parents = Parent("order", orders, "order_key"), Parent("product", products, "product_id")
-    return resolve_together(lines, "event_id", *parents).selectExpr(
-        *_surrogate_ids(order="order_key", product="product_id"), "*"
-    )
-
-
-def _surrogate_ids(**business_keys: str) -> list[str]:
-    return [f"{surrogate_id(key)} AS {entity}_sk" for entity, key in business_keys.items()]
+    ids = surrogate_ids(order="order_key", product="product_id")
+    return resolve_together(lines, "event_id", *parents).withColumns(ids)

@@ -5,9 +5,9 @@ Nothing is clamped. A row that may not be paid out has a `reason`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions import exprs
 from tallyhouse.functions.money import STANDARD_TARIFF, Tariff, round_money
 from tallyhouse.model.facts import IS_CLOSED
 from tallyhouse.operators.constraints import first_broken
@@ -22,9 +22,12 @@ SETTLEMENT_MEASURES = (
     "order_processing_fee",
     "restaurant_reward_sum",
 )
+SETTLEMENT_CHECKS = {
+    "amount_too_large": " AND ".join(f"{measure} IS NOT NULL" for measure in SETTLEMENT_MEASURES),
+    "negative_reward": "restaurant_reward_sum >= 0",
+}
 
 COURIER_MONTH = ("courier_id", "settlement_year", "settlement_month")
-MONTH_START = "make_date(settlement_year, settlement_month, 1)"
 LEDGER_MEASURES = (
     "orders_count",
     "orders_total_sum",
@@ -34,39 +37,41 @@ LEDGER_MEASURES = (
     "courier_tips_sum",
     "courier_reward_sum",
 )
+LEDGER_CHECKS = {
+    "amount_too_large": " AND ".join(f"{measure} IS NOT NULL" for measure in LEDGER_MEASURES),
+    "negative_measure": " AND ".join(f"{measure} >= 0" for measure in LEDGER_MEASURES),
+}
 
 
-def settlement_days(orders: DataFrame) -> DataFrame:
-    """The restaurant and day on which each closed order is settled."""
-    return orders.where(IS_CLOSED).selectExpr("order_key", "restaurant_id", "date(order_ts) AS settlement_date")
+def closed_orders(orders: DataFrame) -> DataFrame:
+    """The orders that are settled with their restaurant, each with its `settlement_date`."""
+    return orders.where(IS_CLOSED).withColumn("settlement_date", F.to_date("order_ts"))
 
 
 def settle_restaurants(
-    sales: DataFrame, days: DataFrame, restaurants: DataFrame, tariff: Tariff = STANDARD_TARIFF
+    sales: DataFrame, orders: DataFrame, restaurants: DataFrame, tariff: Tariff = STANDARD_TARIFF
 ) -> DataFrame:
-    """One settlement per restaurant and day, from the sale lines of the orders in `days`.
+    """One settlement per restaurant and day, from the sale lines of the closed ones among `orders`.
 
     `orders_count` counts units sold. Lines are summed inside each task before they move, and names are joined
     to the sums, so a restaurant with most of the sales makes no task larger.
     """
+    sold, paid_with_bonuses = F.sum("total_sum"), F.sum("bonus_payment")
     sums = (
-        lookup(sales, days, "order_key")
+        lookup(sales, closed_orders(orders).select("order_key", *RESTAURANT_DAY), "order_key")
         .groupBy(*RESTAURANT_DAY)
         .agg(
-            *exprs(
-                "sum(count) AS orders_count",
-                f"{round_money('sum(total_sum)')} AS orders_total_sum",
-                f"{round_money('sum(bonus_payment)')} AS orders_bonus_payment_sum",
-                f"{round_money('sum(bonus_grant)')} AS orders_bonus_granted_sum",
-                f"{tariff.processing_fee('sum(total_sum)')} AS order_processing_fee",
-                f"{tariff.restaurant_reward('sum(total_sum)', 'sum(bonus_payment)')} AS restaurant_reward_sum",
-            )
+            F.sum("count").alias("orders_count"),
+            round_money(sold).alias("orders_total_sum"),
+            round_money(paid_with_bonuses).alias("orders_bonus_payment_sum"),
+            round_money(F.sum("bonus_grant")).alias("orders_bonus_granted_sum"),
+            tariff.processing_fee(sold).alias("order_processing_fee"),
+            tariff.restaurant_reward(sold, paid_with_bonuses).alias("restaurant_reward_sum"),
         )
     )
-    checks = {"amount_too_large": _all_fit(SETTLEMENT_MEASURES), "negative_reward": "restaurant_reward_sum >= 0"}
-    return lookup(sums, restaurants.select("restaurant_id", "restaurant_name"), "restaurant_id").selectExpr(
-        "restaurant_id", "restaurant_name", "settlement_date", *SETTLEMENT_MEASURES, f"{first_broken(checks)} AS reason"
-    )
+    named = lookup(sums, restaurants.select("restaurant_id", "restaurant_name"), "restaurant_id")
+    reason = first_broken(SETTLEMENT_CHECKS).alias("reason")
+    return named.select("restaurant_id", "restaurant_name", "settlement_date", *SETTLEMENT_MEASURES, reason)
 
 
 def with_order_month(deliveries: DataFrame, orders: DataFrame, how: str = "inner") -> DataFrame:
@@ -75,50 +80,50 @@ def with_order_month(deliveries: DataFrame, orders: DataFrame, how: str = "inner
     return lookup(deliveries, months, "order_key", how)
 
 
+def ledger_month_start() -> Column:
+    """The first day of a row's settlement year and month."""
+    return F.make_date("settlement_year", "settlement_month", F.lit(1))
+
+
 def courier_months(deliveries: DataFrame, tariff: Tariff, *further_keys: str) -> DataFrame:
     """Unrounded totals per courier and month, with the number of the `tier` earned and the `payout` under it.
 
     The tier is known only once the month's ratings are summed. Summing the payouts under every tier alongside
     and choosing afterwards takes one aggregate, rather than a window or a join back to the deliveries.
     """
-    payouts = [f"sum({tier.payout('sum')})" for tier in tariff.tiers]
+    order_sum, rate_sum, rate_count = F.col("sum"), F.sum("rate"), F.count("rate")
+    earned_tier = tariff.by_tier(rate_sum, rate_count, range(len(tariff.tiers)))
+    payouts = F.array(*(F.sum(tier.payout(order_sum)) for tier in tariff.tiers))
     return deliveries.groupBy(*COURIER_MONTH, *further_keys).agg(
-        *exprs(
-            "count(*) AS deliveries",
-            "sum(sum) AS order_sum",
-            "sum(tip_sum) AS tips",
-            f"{round_money('try_divide(CAST(sum(rate) AS decimal(21,2)), count(rate))')} AS rate_avg",
-            f"{tariff.by_tier('sum(rate)', 'count(rate)', range(len(tariff.tiers)))} AS tier",
-            f"{tariff.by_tier('sum(rate)', 'count(rate)', payouts)} AS payout",
-        )
+        F.count("*").alias("deliveries"),
+        F.sum(order_sum).alias("order_sum"),
+        F.sum("tip_sum").alias("tips"),
+        round_money(F.try_divide(rate_sum.cast("decimal(21,2)"), rate_count)).alias("rate_avg"),
+        earned_tier.alias("tier"),
+        payouts[earned_tier].alias("payout"),
     )
 
 
 def settle_couriers(deliveries: DataFrame, couriers: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
     """One ledger row per courier and month, from deliveries that carry their order's month."""
-    measures = courier_months(deliveries, tariff).selectExpr(
-        *COURIER_MONTH,
-        "deliveries AS orders_count",
-        f"{round_money('order_sum')} AS orders_total_sum",
+    months = lookup(courier_months(deliveries, tariff), couriers.select("courier_id", "courier_name"), "courier_id")
+    order_sum, payout, tips = F.col("order_sum"), F.col("payout"), F.col("tips")
+    ledger = months.select(
+        "courier_id",
+        "courier_name",
+        "settlement_year",
+        "settlement_month",
+        F.col("deliveries").alias("orders_count"),
+        round_money(order_sum).alias("orders_total_sum"),
         "rate_avg",
-        f"{tariff.processing_fee('order_sum')} AS order_processing_fee",
-        f"{round_money('payout')} AS courier_order_sum",
-        f"{round_money('tips')} AS courier_tips_sum",
-        f"{tariff.courier_reward('payout', 'tips')} AS courier_reward_sum",
-    )
-    checks = {
-        "amount_too_large": _all_fit(LEDGER_MEASURES),
-        "negative_measure": " AND ".join(f"{measure} >= 0" for measure in LEDGER_MEASURES),
-    }
-    return lookup(measures, couriers.select("courier_id", "courier_name"), "courier_id").selectExpr(
-        "courier_id", "courier_name", *COURIER_MONTH[1:], *LEDGER_MEASURES, f"{first_broken(checks)} AS reason"
+        tariff.processing_fee(order_sum).alias("order_processing_fee"),
+        round_money(payout).alias("courier_order_sum"),
+        round_money(tips).alias("courier_tips_sum"),
+        tariff.courier_reward(payout, tips).alias("courier_reward_sum"),
     )
+    return ledger.withColumn("reason", first_broken(LEDGER_CHECKS))
 
 
 def with_accepted(mart: DataFrame) -> DataFrame:
     """Mart rows with a flag `accepted` in place of their `reason`."""
-    return mart.selectExpr("* EXCEPT (reason)", "reason IS NULL AS accepted")
-
-
-def _all_fit(measures: tuple[str, ...]) -> str:
-    return " AND ".join(f"{measure} IS NOT NULL" for measure in measures)
+    return mart.withColumn("accepted", F.isnull("reason")).drop("reason")

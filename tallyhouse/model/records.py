@@ -8,7 +8,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.json import AMOUNT, FINE_TIME, INT, LONG, TEXT, TIME
-from tallyhouse.functions.times import timestamp
 from tallyhouse.operators.payloads import Field, conform, validate
 from tallyhouse.sources import landing
 from tallyhouse.sources.landing import Feed
@@ -17,7 +16,7 @@ from tallyhouse.sources.landing import Feed
 FIRST_TIME = datetime(2022, 1, 1)
 FIRST_ID = -1
 ORDER_YEARS = "BETWEEN 2022 AND 2499"
-UPDATED_SINCE_START = f"update_ts > {timestamp(FIRST_TIME)}"
+UPDATED_SINCE_START = f"update_ts > TIMESTAMP_NTZ'{FIRST_TIME}'"
 
 # Which of two versions of a record is the newer one.
 DOCUMENT_VERSION = ("update_ts", "arrival_id")
@@ -146,5 +145,5 @@ DELIVERY = RecordType(
         Field("sum", AMOUNT),
         Field("tip_sum", AMOUNT),
     ),
-    rule=f"delivery_ts >= {timestamp(FIRST_TIME)}",
+    rule=f"delivery_ts >= TIMESTAMP_NTZ'{FIRST_TIME}'",
 )

@@ -11,8 +11,8 @@ from __future__ import annotations
 from itertools import count
 
 from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-from tallyhouse.functions import exprs
 from tallyhouse.operators.lookups import lookup
 from tallyhouse.runtime import materialize
 
@@ -25,7 +25,7 @@ def component_labels(pairs: DataFrame) -> DataFrame:
     merges: list[DataFrame] = []
     for seed in count():
         remaining = Observation()
-        shared = materialize(_shared_values(pairs, seed).observe(remaining, *exprs("count(*) AS pairs")))
+        shared = materialize(_shared_values(pairs, seed).observe(remaining, F.count("*").alias("pairs")))
         if remaining.get["pairs"] == 0:
             break
         merges.append(_merge_targets(shared))
@@ -41,12 +41,13 @@ def component_labels(pairs: DataFrame) -> DataFrame:
 def _shared_values(pairs: DataFrame, seed: int) -> DataFrame:
     """The pairs whose value still links different nodes, each with that value's `leader`: its node of lowest hash."""
     leaders = pairs.groupBy("value").agg(
-        *exprs(f"min(struct(xxhash64(node, {seed}) AS hash, node)) AS leader", "min(node) != max(node) AS links")
+        F.min(F.struct(F.xxhash64("node", F.lit(seed)).alias("hash"), "node")).alias("leader"),
+        (F.min("node") != F.max("node")).alias("links"),
     )
     return lookup(pairs, leaders.where("links").drop("links"), "value")
 
 
 def _merge_targets(shared: DataFrame) -> DataFrame:
     """For each node the best leader of its best leader; two hops contract chains about twice as fast as one."""
-    best = shared.groupBy("node").agg(*exprs("min(leader).node AS via"))
+    best = shared.groupBy("node").agg(F.min("leader")["node"].alias("via"))
     return lookup(best, best.selectExpr("node AS via", "via AS label"), "via").select("node", "label")

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import exprs
+from tallyhouse.functions.columns import case
 from tallyhouse.functions.keys import fingerprint
 
 
@@ -17,27 +17,30 @@ class ConstraintViolation(ValueError):
 
 
 class RangeRule(NamedTuple):
-    """A named constraint on one value, such as `RangeRule("price", "item.price", ">= 0")`."""
+    """A named constraint on one value, in SQL, such as `RangeRule("price", "item.price", ">= 0")`."""
 
     name: str
     value: str
     allowed: str
 
 
-def first_broken(checks: Mapping[str, str]) -> str:
-    """An expression for the name of the first check that is false. As in SQL, a null result passes."""
-    cases = " ".join(f"WHEN NOT ({condition}) THEN '{name}'" for name, condition in checks.items())
-    return f"CASE {cases} END"
+def first_broken(checks: Mapping[str, str]) -> Column:
+    """The name of the first SQL condition that is false. As with a CHECK constraint, a null result passes."""
+    return case((~F.expr(condition), name) for name, condition in checks.items())
 
 
 def count_violations(rows: DataFrame, rules: Sequence[RangeRule]) -> DataFrame:
     """One row per rule with the rows `examined`, its `null_values` and its `violations`, in a single pass."""
-    counts = ", ".join(
-        f"struct('{rule.name}' AS rule_name, count(*) AS examined, count_if({rule.value} IS NULL) AS null_values, "
-        f"count_if(NOT ({rule.value} {rule.allowed})) AS violations)"
+    counts = (
+        F.struct(
+            F.lit(rule.name).alias("rule_name"),
+            F.count("*").alias("examined"),
+            F.count_if(F.expr(rule.value).isNull()).alias("null_values"),
+            F.count_if(~F.expr(f"{rule.value} {rule.allowed}")).alias("violations"),
+        )
         for rule in rules
     )
-    return rows.selectExpr(f"array({counts}) AS rules").selectExpr("inline(rules)")
+    return rows.agg(F.array(*counts).alias("rules")).select(F.inline("rules"))
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str], content: str | None = None) -> DataFrame:
@@ -46,16 +49,16 @@ def repeated_keys(rows: DataFrame, key: Sequence[str], content: str | None = Non
     Copies are collapsed per key and content first, so even a key with countless variants is spread out.
     """
     if content is None:
-        counted = rows.groupBy(*key).agg(F.expr("count(*) AS row_count"))
+        counted = rows.groupBy(*key).agg(F.count("*").alias("row_count"))
     else:
-        copies = rows.groupBy(*key, F.expr(fingerprint(content))).count()
-        counted = copies.groupBy(*key).agg(*exprs("sum(count) AS row_count", "count(*) AS variants"))
+        copies = rows.groupBy(*key, fingerprint(content)).count()
+        counted = copies.groupBy(*key).agg(F.sum("count").alias("row_count"), F.count("*").alias("variants"))
     return counted.where("row_count > 1")
 
 
 def orphaned_keys(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """The values of `key` that no parent has, with their `child_count`. As in SQL, a null key needs no parent."""
-    counted = children.where(f"{key} IS NOT NULL").groupBy(key).agg(F.expr("count(*) AS child_count"))
+    counted = children.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("child_count"))
     return counted.join(parents.select(key).distinct(), key, "left_anti")
 
 

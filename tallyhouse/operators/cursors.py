@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import exprs
 from tallyhouse.functions.times import timestamp
 from tallyhouse.operators.ordered import number_rows
 
@@ -27,12 +28,12 @@ def take_batch(rows: DataFrame, columns: Sequence[str], cursor: Cursor) -> tuple
     The batch is closed at the new cursor, so rows that reach a live source meanwhile wait for the next one.
     """
     unread = past(rows, cursor)
-    [(count, *marks)] = unread.selectExpr("count(*)", *(f"max({column})" for column in columns)).collect()
+    [(count, *marks)] = unread.agg(F.count("*"), *map(F.max, columns)).collect()
     if count == 0:
         return unread.limit(0), 0, cursor
     marks = [mark if isinstance(mark, int) else str(mark) for mark in marks]
     reached = {column: max(mark, cursor.get(column, mark)) for column, mark in zip(columns, marks, strict=True)}
-    return unread.where(f"NOT ({_exceeds(reached)})"), count, reached
+    return unread.where(~_exceeds(reached)), count, reached
 
 
 def next_by_id(rows: DataFrame, column: str, after: int, size: int) -> DataFrame:
@@ -41,9 +42,8 @@ def next_by_id(rows: DataFrame, column: str, after: int, size: int) -> DataFrame
     The ids alone settle where the batch ends, so the other columns are read for that range only.
     """
     unread = past(rows, {column: after})
-    lowest = unread.select(column).distinct().orderBy(column).limit(size)
-    [(last,)] = lowest.selectExpr(f"coalesce(max({column}), {after})").collect()
-    return _first_in_order(unread.where(f"{column} <= {last}").dropDuplicates([column]), [column], size)
+    [(last,)] = unread.select(column).distinct().orderBy(column).limit(size).agg(F.max(column)).collect()
+    return _first_in_order(unread.where(F.col(column) <= last).dropDuplicates([column]), [column], size)
 
 
 def next_by_time(rows: DataFrame, time: str, key: str, after: tuple[datetime, str], size: int) -> DataFrame:
@@ -51,34 +51,34 @@ def next_by_time(rows: DataFrame, time: str, key: str, after: tuple[datetime, st
 
     The key breaks ties, so a batch may end in the middle of an instant without losing the rest of it.
     """
-    moment = F.expr(timestamp(after[0]))
+    moment = timestamp(after[0])
     later = (F.col(time) > moment) | ((F.col(time) == moment) & (F.col(key) > after[1]))
     return _first_in_order(rows.where(later), [time, key], size)
 
 
-def cut_batches(rows: DataFrame, column: str, after: int, size: int, *totals: str) -> DataFrame:
+def cut_batches(rows: DataFrame, column: str, after: int, size: int, *totals: Column) -> DataFrame:
     """One row per batch that a cursor at `after` would read from `rows`, whose ids are distinct.
 
     Each has its `batch_no`, the cursor before and after it (`after_id`, `last_id`), `row_count` and `totals`.
     """
-    numbered = number_rows(past(rows, {column: after}), [column], "_position", start=0)
-    batches = numbered.groupBy(F.expr(f"_position div {size} + 1 AS batch_no")).agg(
-        *exprs(f"max({column}) AS last_id", "count(*) AS row_count", *totals)
+    numbered = number_rows(past(rows, {column: after}), [column], "position")
+    batch_no = F.ceil(F.col("position") / size)
+    batches = numbered.groupBy(batch_no.alias("batch_no")).agg(
+        F.max(column).alias("last_id"), F.count("*").alias("row_count"), *totals
     )
-    starts = numbered.where(f"(_position + 1) % {size} = 0").selectExpr(
-        f"_position div {size} + 2 AS batch_no", f"{column} AS after_id"
-    )
-    return batches.join(starts, "batch_no", "left").selectExpr(
-        "batch_no", f"coalesce(after_id, {after}) AS after_id", *batches.columns[1:]
+    ends = numbered.where(F.col("position") % size == 0)
+    starts = ends.select((batch_no + 1).alias("batch_no"), F.col(column).alias("after_id"))
+    return batches.join(starts, "batch_no", "left").select(
+        "batch_no", F.coalesce("after_id", F.lit(after)).alias("after_id"), *batches.columns[1:]
     )
 
 
-def _exceeds(cursor: Cursor) -> str:
+def _exceeds(cursor: Cursor) -> Column:
     literals = {name: mark if isinstance(mark, int) else timestamp(mark) for name, mark in cursor.items()}
-    return " OR ".join(f"{name} > {literal}" for name, literal in literals.items())
+    return reduce(or_, (F.col(name) > literal for name, literal in literals.items()))
 
 
 def _first_in_order(rows: DataFrame, order: Sequence[str], size: int) -> DataFrame:
     """Every task keeps its own best `size` rows, so only one batch's worth is ever numbered."""
-    position = f"row_number() OVER (ORDER BY {', '.join(order)}) AS batch_position"
-    return rows.orderBy(*order).limit(size).selectExpr(position, "*")
+    position = F.row_number().over(Window.orderBy(*order)).alias("batch_position")
+    return rows.orderBy(*order).limit(size).select(position, "*")

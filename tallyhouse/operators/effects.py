@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
-from tallyhouse.functions import exprs
 from tallyhouse.operators.lookups import lookup
 from tallyhouse.runtime import materialize
 
@@ -25,53 +25,52 @@ def adjusted_means(
     `penalty`, which is the test against `tolerance`.
     """
     overall = Observation()
-    cells = rows.groupBy(factor, control).agg(*exprs("count(*) AS n", f"double(sum({outcome})) AS total"))
-    cells = materialize(cells.observe(overall, *exprs("coalesce(sum(total) / sum(n), 0) AS mean")))
-    mean = f"{overall.get['mean']!r}D"
+    cells = rows.groupBy(factor, control).agg(F.count("*").alias("n"), F.sum(outcome).cast("double").alias("total"))
+    cells = materialize(cells.observe(overall, (F.sum("total") / F.sum("n")).alias("mean")))
+    mean = overall.get["mean"] or 0.0
+    n, total, observations = F.col("n"), F.col("total"), F.col("observations")
+    sums = F.sum(n).alias("observations"), F.sum(total).alias("total"), F.sum(n * F.col("b")).alias("explained")
 
-    def explained(amounts: DataFrame) -> DataFrame:
+    def explained(amounts: DataFrame, amount: Column) -> DataFrame:
         """Fit the control effects to the cells' `amount`, and add up what they explain for each level of the factor."""
-        effects = amounts.groupBy(control).agg(*exprs(f"sum(amount) / (sum(n) + {penalty}D) AS b"))
-        sums = exprs("sum(n) AS observations", "sum(total) AS total", "sum(n * b) AS explained")
+        effects = amounts.groupBy(control).agg((F.sum(amount) / (F.sum(n) + penalty)).alias("b"))
         return lookup(cells, effects, control).groupBy(factor).agg(*sums)
 
-    state = explained(cells.selectExpr("*", f"total - n * {mean} AS amount")).selectExpr(
-        "* EXCEPT (explained)",
-        f"observations + {penalty}D AS weight",
-        "0D AS effect",
-        f"total - observations * {mean} - explained AS residual",
-        "residual / weight AS direction",
-    )
+    weight, residual = observations + penalty, total - observations * mean - F.col("explained")
+    start = {"weight": weight, "effect": F.lit(0.0), "residual": residual, "direction": residual / weight}
+    state = explained(cells, total - n * mean).withColumns(start).drop("explained")
+    slope = weight * F.col("direction") - F.col("explained")
     for _ in range(MAX_STEPS):
-        along = lookup(cells, state.select(factor, "direction"), factor).selectExpr("*", "n * direction AS amount")
-        probed = state.join(explained(along).select(factor, "explained"), factor)
-        state, largest_residual = _step(probed.selectExpr("* EXCEPT (explained)", "weight * direction - explained AS slope"))
+        along = explained(lookup(cells, state.select(factor, "direction"), factor), n * F.col("direction"))
+        probed = state.join(along.select(factor, "explained"), factor).withColumn("slope", slope)
+        state, largest_residual = _step(probed.drop("explained"))
         if largest_residual <= tolerance * penalty:
-            return state.selectExpr(factor, "observations", "total / observations AS mean", f"{mean} + effect AS adjusted")
+            adjusted = (F.col("effect") + mean).alias("adjusted")
+            return state.select(factor, observations, (total / observations).alias("mean"), adjusted)
     raise ArithmeticError(f"The effects of {factor} did not converge in {MAX_STEPS} steps")
 
 
 def _step(state: DataFrame) -> tuple[DataFrame, float]:
-    """Move to the minimum along `direction` and choose the next one. Also returns the largest residual before the move."""
-    sums = Observation()
-    products = exprs(
-        "sum(residual * residual / weight) AS rr",
-        "sum(residual * slope / weight) AS rs",
-        "sum(slope * slope / weight) AS ss",
-        "sum(direction * slope) AS ds",
-        "max(abs(residual)) AS largest",
+    """Move to the minimum along `direction` and choose the next one. Also returns the largest residual before."""
+    effect, residual, direction, slope, weight = map(F.col, ("effect", "residual", "direction", "slope", "weight"))
+    products = (
+        F.sum(residual * residual / weight).alias("rr"),
+        F.sum(residual * slope / weight).alias("rs"),
+        F.sum(slope * slope / weight).alias("ss"),
+        F.sum(direction * slope).alias("ds"),
+        F.max(F.abs(residual)).alias("largest"),
     )
+    sums = Observation()
     state = materialize(state.observe(sums, *products))
-    rr, rs, ss, ds, largest = (sums.get[name] for name in ("rr", "rs", "ss", "ds", "largest"))
+    rr, rs, ss, ds, largest = map(sums.get.get, ("rr", "rs", "ss", "ds", "largest"))
     if not rr or not ds:
         return state, 0.0
     length = rr / ds
     momentum = (rr - 2 * length * rs + length**2 * ss) / rr
-    residual = f"(residual - {length!r}D * slope)"
-    moved = state.selectExpr(
-        "* EXCEPT (effect, residual, direction, slope)",
-        f"effect + {length!r}D * direction AS effect",
-        f"{residual} AS residual",
-        f"{residual} / weight + {momentum!r}D * direction AS direction",
-    )
-    return moved, largest
+    remaining = residual - slope * length
+    moved = {
+        "effect": effect + direction * length,
+        "residual": remaining,
+        "direction": remaining / weight + direction * momentum,
+    }
+    return state.withColumns(moved), largest

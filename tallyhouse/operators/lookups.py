@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import exprs
+from tallyhouse.functions.columns import case
 
 
 class Parent(NamedTuple):
@@ -18,6 +18,11 @@ class Parent(NamedTuple):
     rows: DataFrame
     key: str
 
+    @property
+    def flag(self) -> str:
+        """The column in which `flag_missing` tells that a child lacks this parent."""
+        return f"lacks_{self.name}"
+
 
 def lookup(children: DataFrame, parents: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join `children` to `parents`, which are unique on `key`.
@@ -30,13 +35,12 @@ def lookup(children: DataFrame, parents: DataFrame, key: str | Sequence[str], ho
     return children.join(parents.coalesce(max(partitions, 2)), key if isinstance(key, str) else list(key), how)
 
 
-def flag_parents(children: DataFrame, *parents: Parent) -> DataFrame:
-    """Add a column `has_<name>` for each parent, telling whether the row's key exists there. A null key needs none."""
+def flag_missing(children: DataFrame, *parents: Parent) -> DataFrame:
+    """Add a column `lacks_<name>` for each parent, true if the row's key isn't there. A null key needs no parent."""
     for parent in parents:
-        keys = parent.rows.selectExpr(parent.key, "true AS _found")
-        children = lookup(children, keys, parent.key, "left").selectExpr(
-            "* EXCEPT (_found)", f"_found IS NOT NULL OR {parent.key} IS NULL AS has_{parent.name}"
-        )
+        keys = parent.rows.select(parent.key).withColumn(parent.flag, F.lit(False))
+        lacks_it = F.coalesce(parent.flag, F.isnotnull(parent.key))
+        children = lookup(children, keys, parent.key, "left").withColumn(parent.flag, lacks_it)
     return children
 
 
@@ -45,10 +49,11 @@ def resolve_parents(children: DataFrame, *parents: Parent) -> DataFrame:
 
     Both are null for a row whose parents all exist. No row is dropped.
     """
-    reasons = " ".join(f"WHEN NOT has_{parent.name} THEN '{parent.name}'" for parent in parents)
-    keys = " ".join(f"WHEN NOT has_{parent.name} THEN string({parent.key})" for parent in parents)
-    return flag_parents(children, *parents).selectExpr(
-        *children.columns, f"CASE {reasons} END AS reason", f"CASE {keys} END AS missing_key"
+    flags = [(F.col(parent.flag), parent) for parent in parents]
+    return flag_missing(children, *parents).select(
+        *children.columns,
+        case((lacks, parent.name) for lacks, parent in flags).alias("reason"),
+        case((lacks, F.col(parent.key).cast("string")) for lacks, parent in flags).alias("missing_key"),
     )
 
 
@@ -57,10 +62,9 @@ def resolve_together(lines: DataFrame, group: str, *parents: Parent) -> DataFram
 
     A group is the lines of one source record, so it is no larger than that record.
     """
-    reasons = " ".join(
-        f"WHEN NOT bool_and(has_{parent.name}) OVER (PARTITION BY {group}) THEN '{parent.name}'" for parent in parents
-    )
-    return flag_parents(lines, *parents).selectExpr(*lines.columns, f"CASE {reasons} END AS reason")
+    whole_group = Window.partitionBy(group)
+    reason = case((F.bool_or(parent.flag).over(whole_group), parent.name) for parent in parents)
+    return flag_missing(lines, *parents).select(*lines.columns, reason.alias("reason"))
 
 
 def first_of_equals(rows: DataFrame, content: str, row_id: str, name: str) -> DataFrame:
@@ -68,8 +72,7 @@ def first_of_equals(rows: DataFrame, content: str, row_id: str, name: str) -> Da
 
     Only content that repeats is joined back. `rows` is read twice, so it should be stored already.
     """
-    repeated = (
-        rows.groupBy(content).agg(*exprs(f"min({row_id}) AS _first", "count(*) AS _copies")).where("_copies > 1")
-    )
-    first = F.expr(f"IF({content} IS NULL, NULL, coalesce(_first, {row_id}))")
-    return lookup(rows, repeated, content, "left").withColumn(name, first).drop("_first", "_copies")
+    groups = rows.groupBy(content).agg(F.min(row_id).alias(name), F.count("*").alias("copies"))
+    repeated = groups.where("copies > 1").drop("copies")
+    first = F.when(F.isnotnull(content), F.coalesce(name, row_id))
+    return lookup(rows, repeated, content, "left").withColumn(name, first)

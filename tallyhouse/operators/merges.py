@@ -5,78 +5,82 @@ A set of changes is the table's columns plus `change`: 1 for a row to add, -1 fo
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import exprs
+from tallyhouse.functions.columns import ColumnOrName
 from tallyhouse.operators.lookups import lookup
+from tallyhouse.runtime import estimated_bytes
 
 CHANGE = "change"
 ADDED = 1
 RETRACTED = -1
 STORED = "_stored"
 
+# So few keys do a task no harm even if they are all the same.
+FEW_KEYS_BYTES = 4 * 1024 * 1024
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Concatenate by column name, keeping duplicates; a column that a part lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
-def latest(rows: DataFrame, key: Sequence[str], version: Sequence[str], *totals: str) -> DataFrame:
+def latest(rows: DataFrame, key: Sequence[str], version: Sequence[ColumnOrName], *totals: Column) -> DataFrame:
     """The row with the greatest `version` of each key, beside any `totals` over all of the key's rows.
 
     This is an aggregate, not a window: each task keeps one candidate per key before the shuffle, so a key
     with very many versions costs no more than any other.
     """
-    return _pick("max_by", rows, rows.columns, key, version, totals)
+    return _pick(F.max_by, rows, key, version, totals)
 
 
-def earliest(rows: DataFrame, key: Sequence[str], version: Sequence[str], *totals: str) -> DataFrame:
+def earliest(rows: DataFrame, key: Sequence[str], version: Sequence[ColumnOrName], *totals: Column) -> DataFrame:
     """Like `latest`, with the least `version` winning."""
-    return _pick("min_by", rows, rows.columns, key, version, totals)
+    return _pick(F.min_by, rows, key, version, totals)
 
 
 def matching(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows whose key occurs in `batch`.
 
-    While the batch's keys are few enough for Spark to broadcast, the table is scanned and never shuffled. They are
-    made distinct first, because a semi join can split a hot key only on its stored side.
+    While the batch's keys are few enough for Spark to broadcast, the table is scanned and never shuffled. Many keys
+    are made distinct first, because a semi join can split a hot key only on its stored side.
     """
-    return lookup(stored, batch.selectExpr(*key).distinct(), key, "left_semi")
+    keys = batch.select(*key)
+    return lookup(stored, keys if estimated_bytes(keys) < FEW_KEYS_BYTES else keys.distinct(), key, "left_semi")
 
 
-def within_range(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that lie between the least and the greatest of `keys`, in each of its columns.
+def range_of(keys: DataFrame) -> Column:
+    """The condition that a row lies between the least and the greatest of `keys`, in each of its columns.
 
-    Unlike a join, the bounds reach the Parquet reader, which then skips whole files by their statistics. That pays
-    off for keys that grow with time: event ids, dates, and the document store's object ids.
+    Unlike a join, it reaches the Parquet reader, which then skips whole files by their statistics. That pays off
+    for keys that grow with time: event ids, dates, and the document store's object ids.
     """
-    ends = (f"hex(string({end}({name}))) AS {end}_{name}" for name in keys.columns for end in ("min", "max"))
-    [bounds] = keys.selectExpr(*ends).collect()
-    if None in bounds.asDict().values():
-        return rows.limit(0)
-    for name, kind in keys.dtypes:
-        least, greatest = (f"CAST(string(X'{bounds[bound]}') AS {kind})" for bound in (f"min_{name}", f"max_{name}"))
-        rows = rows.where(f"{name} >= {least} AND {name} <= {greatest}")
-    return rows
+    ends = (F.array(F.min(name), F.max(name)).cast("array<string>") for name in keys.columns)
+    conditions = (
+        F.col(name).between(F.lit(least).cast(kind), F.lit(greatest).cast(kind))
+        for (name, kind), (least, greatest) in zip(keys.dtypes, keys.agg(*ends).first(), strict=True)
+    )
+    return reduce(and_, conditions)
 
 
 def absent(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of `batch` whose key isn't in `stored`, which is unique on it: what a first-wins insert adds."""
-    return batch.join(stored.selectExpr(*key), list(key), "left_anti")
+    return batch.join(stored.select(*key), list(key), "left_anti")
 
 
 def additions(rows: DataFrame) -> DataFrame:
     """`rows` as changes that add them."""
-    return rows.selectExpr("*", f"{ADDED} AS {CHANGE}")
+    return rows.withColumn(CHANGE, F.lit(ADDED))
 
 
 def retractions(rows: DataFrame) -> DataFrame:
     """Stored `rows` as changes that retract them."""
-    return rows.selectExpr("*", f"{RETRACTED} AS {CHANGE}")
+    return rows.withColumn(CHANGE, F.lit(RETRACTED))
 
 
 def reopen(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -84,41 +88,36 @@ def reopen(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
     Whatever is then decided about the rows, `revisions` can tell what changed without reading them again.
     """
-    return union_all([batch, stored.selectExpr(*batch.columns, f"struct(*) AS {STORED}")])
+    return union_all([batch, stored.select(*batch.columns, F.struct("*").alias(STORED))])
 
 
 def supersede(reopened: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """The greatest version of each reopened key, still beside the key's stored row."""
-    versions = [column for column in reopened.columns if column != STORED]
-    return _pick("max_by", reopened, versions, key, version, [f"any_value({STORED}, true) AS {STORED}"])
+    return latest(reopened, key, version, F.first(STORED, ignorenulls=True).alias(STORED))
 
 
 def revisions(decided: DataFrame) -> DataFrame:
     """The changes for reopened rows: none for a row that is as stored, else it and the stored one's retraction."""
-    row = _struct(decided.schema[STORED].dataType.names)
-    changes = decided.where(f"{row} IS DISTINCT FROM {STORED}").selectExpr(
-        f"explode(map({ADDED}, {row}, {RETRACTED}, {STORED})) AS ({CHANGE}, _row)"
-    )
-    return changes.where("_row IS NOT NULL").selectExpr("_row.*", CHANGE)
+    row, stored = F.struct(*decided.schema[STORED].dataType.names), F.col(STORED)
+    both = F.create_map(F.lit(ADDED), row, F.lit(RETRACTED), stored)
+    changes = decided.where(~row.eqNullSafe(stored)).select(F.explode(both).alias(CHANGE, "_row"))
+    return changes.where("_row IS NOT NULL").select("_row.*", CHANGE)
 
 
 def upsert_changes(stored: DataFrame, batch: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """The changes that merge `batch` into `stored`; both are unique on `key`.
 
     A row replaces the stored one only if its `version` is greater, so neither a replay nor a late old version
-    undoes anything. `stored` needs no more than key and version; what it lacks is null in the retractions.
+    undoes anything.
     """
-    columns = (name if name in stored.columns else f"CAST(NULL AS {kind}) AS {name}" for name, kind in batch.dtypes)
-    paired = batch.join(stored.selectExpr(*key, f"{_struct(columns)} AS {STORED}"), list(key), "left")
-    stored_version = _struct(f"{STORED}.{name}" for name in version)
-    return revisions(paired.where(f"{STORED} IS NULL OR {_struct(version)} > {stored_version}"))
+    is_newer = F.struct(*version) > F.struct(*(f"{STORED}.{name}" for name in version))
+    return revisions(_beside_stored(batch, stored, key).where(F.isnull(STORED) | is_newer))
 
 
 def differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """The changes that turn the distinct rows `old` into the distinct rows `new`; equal rows cancel out."""
     both = union_all([additions(new), retractions(old)])
-    columns = [column for column in both.columns if column != CHANGE]
-    return both.groupBy(*columns).agg(F.expr(f"int(sum({CHANGE})) AS {CHANGE}")).where(f"{CHANGE} != 0")
+    return both.groupBy(*old.columns).agg(F.sum(CHANGE).cast("int").alias(CHANGE)).where(F.col(CHANGE) != 0)
 
 
 def update_measures(stored: DataFrame, fresh: DataFrame, key: Sequence[str], measures: Sequence[str]) -> DataFrame:
@@ -127,26 +126,27 @@ def update_measures(stored: DataFrame, fresh: DataFrame, key: Sequence[str], mea
     A stored key keeps its other columns, nulls included; a new key comes whole. `outcome` says which of
     the two happened: matched or inserted.
     """
-    columns = (
-        name if name in (*key, *measures) else f"IF({STORED} IS NULL, {name}, {STORED}.{name}) AS {name}"
+    is_new = F.isnull(STORED)
+    labels = {
+        name: F.when(is_new, F.col(name)).otherwise(F.col(STORED)[name])
         for name in stored.columns
-    )
-    paired = fresh.join(stored.selectExpr(*key, f"struct(*) AS {STORED}"), list(key), "left")
-    return paired.selectExpr(*columns, f"IF({STORED} IS NULL, 'inserted', 'matched') AS outcome")
+        if name not in (*key, *measures)
+    }
+    outcome = F.when(is_new, "inserted").otherwise("matched").alias("outcome")
+    return _beside_stored(fresh, stored, key).withColumns(labels).select(*stored.columns, outcome)
+
+
+def _beside_stored(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    return rows.join(stored.select(*key, F.struct("*").alias(STORED)), list(key), "left")
 
 
 def _pick(
-    choose: str,
+    choose: Callable[[Column, Column], Column],
     rows: DataFrame,
-    columns: Sequence[str],
     key: Sequence[str],
-    version: Sequence[str],
-    totals: Sequence[str],
+    version: Sequence[ColumnOrName],
+    totals: Sequence[Column],
 ) -> DataFrame:
-    others = _struct(f"`{column}`" for column in columns if column not in key)
-    picked = rows.groupBy(*key).agg(*exprs(f"{choose}({others}, {_struct(version)}) AS _row", *totals))
-    return picked.selectExpr(*("_row.*" if column == "_row" else f"`{column}`" for column in picked.columns))
-
-
-def _struct(columns: Iterable[str]) -> str:
-    return f"struct({', '.join(columns)})"
+    others = F.struct(*(name for name in rows.columns if name not in (*key, STORED)))
+    picked = rows.groupBy(*key).agg(choose(others, F.struct(*version)).alias("_row"), *totals)
+    return picked.select(*("_row.*" if name == "_row" else name for name in picked.columns))

@@ -8,15 +8,27 @@ rows than slices, which is what makes it safe to broadcast them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import ColumnOrName, as_column
 from tallyhouse.operators.merges import union_all
 from tallyhouse.runtime import checkpoint
 
+Fold = Literal["sum", "min", "max"]
+Combine = Callable[[Column, Column], Column]
+
+# Each fold's aggregate, and how to combine its results for two stretches of rows.
+_FOLDS: dict[Fold, tuple[Callable[[ColumnOrName], Column], Combine]] = {
+    "sum": (F.sum, lambda local, carried: F.coalesce(local + carried, local, carried)),
+    "min": (F.min, F.least),
+    "max": (F.max, F.greatest),
+}
+
 # monotonically_increasing_id counts the rows of a partition in this many low bits.
 _ROW_BITS = 33
 
@@ -28,81 +40,86 @@ class OrderedGroups:
     sliced: DataFrame
     key: tuple[str, ...]
     order: tuple[str, ...]
+    groups_at_cuts: DataFrame
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Slice `rows`. The cuts come from a sample, so they are checkpointed to stay put on a retry."""
-        sliced = rows.repartitionByRange(*key, *order).withColumn("_slice", F.spark_partition_id())
-        return cls(checkpoint(sliced), tuple(key), tuple(order))
+        sliced = checkpoint(rows.repartitionByRange(*key, *order).withColumn("_slice", F.spark_partition_id()))
+        last_groups = sliced.groupBy("_slice").agg(F.max(F.struct(*key)).alias("_group")).drop("_slice")
+        return cls(sliced, tuple(key), tuple(order), last_groups)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
         return self.sliced.drop("_slice")
 
-    def where(self, condition: str) -> OrderedGroups:
+    def where(self, condition: Column | str) -> OrderedGroups:
         """Keep the rows that meet `condition`; later steps see only those."""
         return replace(self, sliced=self.sliced.where(condition))
 
-    def running(self, name: str, fold: str, value: str) -> OrderedGroups:
+    def running(self, name: str, fold: Fold, value: ColumnOrName) -> OrderedGroups:
         """Add the sum, min or max of `value` over the group's rows up to and including each row."""
-        return self._scan(name, fold, value, through="CURRENT ROW")
+        return self._fold(name, fold, value, through=Window.currentRow)
 
-    def before(self, name: str, fold: str, value: str) -> OrderedGroups:
+    def before(self, name: str, fold: Fold, value: ColumnOrName) -> OrderedGroups:
         """Like `running`, but leaving out the row itself; null for a group's first row."""
-        return self._scan(name, fold, value)
+        return self._fold(name, fold, value, through=-1)
 
-    def previous(self, name: str, value: str) -> OrderedGroups:
+    def previous(self, name: str, value: ColumnOrName) -> OrderedGroups:
         """Add `value` as it is in the group's previous row."""
-        return self._scan(name, "max", self._placed(value), field="._value")
+        return self._neighbour(name, value, F.lag, F.max_by)
 
-    def following(self, name: str, value: str) -> OrderedGroups:
+    def following(self, name: str, value: ColumnOrName) -> OrderedGroups:
         """Add `value` as it is in the group's next row."""
-        return self._scan(name, "min", self._placed(value), direction="DESC", field="._value")
-
-    def _placed(self, value: str) -> str:
-        return f"struct({', '.join(self.order)}, {value} AS _value)"
-
-    def _scan(
-        self, name: str, fold: str, value: str, through: str = "1 PRECEDING", direction: str = "ASC", field: str = ""
-    ) -> OrderedGroups:
-        part = ("_slice", *self.key)
-        this_part = f"struct({', '.join(part)})"
-        carried = (
-            self.sliced.groupBy(*part)
-            .agg(F.expr(f"{fold}({value}) AS _summary"))
-            .selectExpr(
-                f"{this_part} AS _part",
-                f"{fold}(_summary) {_over(self.key, ['_slice'], direction, '1 PRECEDING')} AS _carried",
-            )
-            .where("_carried IS NOT NULL")
-        )
-        combined = {
-            "sum": "coalesce(_carried + _local, _carried, _local)",
-            "min": "least(_carried, _local)",
-            "max": "greatest(_carried, _local)",
-        }[fold]
-        scanned = (
-            self.sliced.selectExpr("*", f"{fold}({value}) {_over(part, self.order, direction, through)} AS _local")
-            .join(F.broadcast(carried), F.expr(f"{this_part} = _part"), "left")
-            .selectExpr("* EXCEPT (_local, _part, _carried)", f"{combined}{field} AS {name}")
+        return self._neighbour(name, value, F.lead, F.min_by)
+
+    @property
+    def _within_slice(self) -> WindowSpec:
+        return Window.partitionBy("_slice", *self.key).orderBy(*self.order)
+
+    @property
+    def _across_slices(self) -> WindowSpec:
+        return Window.partitionBy(*self.key).orderBy("_slice")
+
+    def _fold(self, name: str, fold: Fold, value: ColumnOrName, through: int) -> OrderedGroups:
+        aggregate, combine = _FOLDS[fold]
+        local = aggregate(value).over(self._within_slice.rowsBetween(Window.unboundedPreceding, through))
+        carried = aggregate(aggregate(value)).over(self._across_slices.rowsBetween(Window.unboundedPreceding, -1))
+        return self._add(name, local, carried, combine)
+
+    def _neighbour(self, name: str, value: ColumnOrName, shift: Callable, nearest: Callable) -> OrderedGroups:
+        # Inside a struct, a neighbour whose value is null differs from no neighbour at all.
+        boxed = F.struct(as_column(value).alias("value"))
+        local = shift(boxed).over(self._within_slice)
+        carried = shift(nearest(boxed, F.struct(*self.order))).over(self._across_slices)
+        return self._add(name, local, carried, lambda *candidates: F.coalesce(*candidates)["value"])
+
+    def _add(self, name: str, local: Column, carried: Column, combine: Combine) -> OrderedGroups:
+        """Combine `local`, a window over a slice's rows, with `carried`, a window over the group's other slices."""
+        straddling = self.sliced
+        if self.key:
+            is_at_cut = F.struct(*self.key) == F.col("_group")
+            straddling = straddling.join(F.broadcast(self.groups_at_cuts), is_at_cut, "left_semi")
+        part = F.struct("_slice", *self.key)
+        summaries = straddling.groupBy("_slice", *self.key).agg(carried.alias("_carried"))
+        carries = summaries.where("_carried IS NOT NULL").select(part.alias("_part"), "_carried")
+        combined = (
+            self.sliced.withColumn("_local", local)
+            .join(F.broadcast(carries), part == F.col("_part"), "left")
+            .withColumn(name, combine(F.col("_local"), F.col("_carried")))
         )
-        return replace(self, sliced=scanned)
+        return replace(self, sliced=combined.drop("_local", "_part", "_carried"))
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
     """Add `name`: consecutive numbers from `start` in the given order, without a single-task sort."""
-    placed = checkpoint(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .selectExpr("*", "spark_partition_id() AS _slice", f"monotonically_increasing_id() % {1 << _ROW_BITS} AS _local")
-    )
-    offsets = (
-        placed.groupBy("_slice")
-        .count()
-        .selectExpr("_slice", f"sum(count) {_over([], ['_slice'], 'ASC', 'CURRENT ROW')} - count AS _offset")
-    )
-    return placed.join(F.broadcast(offsets), "_slice").selectExpr(*rows.columns, f"{start} + _offset + _local AS {name}")
+    place = {"_slice": F.spark_partition_id(), "_local": F.monotonically_increasing_id() % (1 << _ROW_BITS)}
+    placed = checkpoint(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(place))
+    in_earlier_slices = F.sum("count").over(Window.orderBy("_slice")) - F.col("count")
+    offsets = placed.groupBy("_slice").count().select("_slice", in_earlier_slices.alias("_offset"))
+    number = F.col("_offset") + F.col("_local") + start
+    return placed.join(F.broadcast(offsets), "_slice").select(*rows.columns, number.alias(name))
 
 
 def as_of_join(
@@ -115,20 +132,10 @@ def as_of_join(
     ordered sequence; probes and versions are never paired up.
     """
     values = [column for column in versions.columns if column not in (*key, since)]
-    sequence = union_all(
-        [
-            probes.selectExpr("*", f"{at} AS _at", "true AS _is_probe"),
-            versions.where(f"{since} IS NOT NULL").selectExpr(
-                *key, f"{since} AS _at", "false AS _is_probe", f"struct({', '.join([since, *values])}) AS _version"
-            ),
-        ]
+    questions = probes.withColumns({"_at": F.col(at), "_is_probe": F.lit(True)})
+    answers = versions.where(F.isnotnull(since)).select(
+        *key, F.col(since).alias("_at"), F.lit(False).alias("_is_probe"), F.struct(since, *values).alias("_version")
     )
-    ordered = OrderedGroups.of(sequence, key, ["_at", "_is_probe", *probe_id])
+    ordered = OrderedGroups.of(union_all([questions, answers]), key, ["_at", "_is_probe", *probe_id])
     matched = ordered.running("_match", "max", "_version").where("_is_probe").rows
-    return matched.selectExpr(*probes.columns, *(f"_match.{column}" for column in values))
-
-
-def _over(partition: Sequence[str], order: Sequence[str], direction: str, through: str) -> str:
-    partition_by = f"PARTITION BY {', '.join(partition)}" if partition else ""
-    order_by = ", ".join(f"{column} {direction}" for column in order)
-    return f"OVER ({partition_by} ORDER BY {order_by} ROWS BETWEEN UNBOUNDED PRECEDING AND {through})"
+    return matched.select(*probes.columns, *(f"_match.{column}" for column in values))

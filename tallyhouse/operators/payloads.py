@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cache, reduce
+from operator import getitem, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import ColumnOrName
 from tallyhouse.functions.json import FieldType, parse_strict
 from tallyhouse.runtime import spread
 
@@ -49,11 +53,11 @@ class Field:
             return f"array<struct<{members}>>"
         return self.kind.sql_type
 
-    def raw(self, parent: str) -> str:
+    def raw(self, parent: Column) -> Column:
         """The unconverted value inside the parsed object `parent`."""
-        return ".".join([parent, *(f"`{step}`" for step in self.path)])
+        return reduce(getitem, self.path, parent)
 
-    def typed(self, parent: str) -> str:
+    def typed(self, parent: Column) -> Column:
         """The converted value inside the parsed object `parent`."""
         if self.elements:
             return _typed_elements(self.raw(parent), self.elements)
@@ -64,43 +68,53 @@ def conform(rows: DataFrame, text: str, fields: Sequence[Field]) -> DataFrame:
     """Add one typed column per field, null where it is missing or mistyped, and two flags.
 
     `readable` says that the text is exactly one JSON object, `complete` that no required field is missing.
-    The columns come out of a generator. Filters cannot be pushed through one, so the text is parsed once
-    per row however many later conditions use the result.
     """
-    missing = " OR ".join(_is_missing(field, "_doc", text) for field in fields if field.required) or "false"
-    flags = ["_doc IS NOT NULL AS readable", f"NOT ({missing}) AS complete"]
-    columns = ", ".join([*_typed_fields("_doc", fields), *flags])
-    parsed = parse_strict(text, _shape(fields))
-    return spread(rows).selectExpr("*", f"inline(transform(array({parsed}), _doc -> struct({columns})))")
+    return spread(rows).select("*", _conformed_columns(text, tuple(fields)))
 
 
 def validate(rows: DataFrame, text: str, fields: Sequence[Field], rule: str = "true") -> DataFrame:
     """`conform`, and add the first `reason` that makes a row invalid; it is null for a valid row.
 
-    `rule` is a condition on the input columns and the typed fields; it is broken unless it is true.
+    `rule` is a SQL condition on the input columns and the typed fields; it is broken unless it is true.
     """
-    mistyped = " OR ".join(_has_null(field) for field in fields if field.required and field.kept) or "false"
-    reason = f"""
-        CASE WHEN NOT readable THEN '{UNREADABLE}'
-             WHEN NOT complete THEN '{MISSING_FIELD}'
-             WHEN {mistyped} THEN '{MISTYPED_FIELD}'
-             WHEN ({rule}) IS NOT TRUE THEN '{BROKEN_RULE}'
-        END AS reason"""
-    return conform(rows, text, fields).selectExpr("* EXCEPT (readable, complete)", reason)
-
-
-def record_array(text: str, fields: Sequence[Field]) -> str:
-    """An expression for the typed records of a text that is one JSON array; null for any other text."""
+    return conform(rows, text, fields).select("*", _reason(tuple(fields), rule)).drop("readable", "complete")
+
+
+def record_array(text: ColumnOrName, fields: Sequence[Field]) -> Column:
+    """The typed records of a text that is one JSON array; null for any other text."""
     return _typed_elements(parse_strict(text, f"array<{_shape(fields)}>"), fields)
 
 
-def _typed_fields(parent: str, fields: Sequence[Field]) -> list[str]:
-    return [f"{field.typed(parent)} AS `{field.name}`" for field in fields if field.kept]
+@cache
+def _conformed_columns(text: str, fields: tuple[Field, ...]) -> Column:
+    """The columns come out of a generator. No filter is pushed through one, so the text is parsed once per row."""
+
+    def columns(document: Column) -> Column:
+        missing = _any(_is_missing(field, document, text) for field in fields if field.required)
+        flags = document.isNotNull().alias("readable"), (~missing).alias("complete")
+        return F.struct(*_typed_fields(document, fields), *flags)
+
+    return F.inline(F.transform(F.array(parse_strict(text, _shape(fields))), columns))
+
 
+@cache
+def _reason(fields: tuple[Field, ...], rule: str) -> Column:
+    mistyped = _any(_has_null(field, F.col(field.name)) for field in fields if field.required and field.kept)
+    return (
+        F.when(~F.col("readable"), UNREADABLE)
+        .when(~F.col("complete"), MISSING_FIELD)
+        .when(mistyped, MISTYPED_FIELD)
+        .when(~F.expr(rule).eqNullSafe(True), BROKEN_RULE)
+        .alias("reason")
+    )
 
-def _typed_elements(array: str, fields: Sequence[Field]) -> str:
-    columns = ", ".join(_typed_fields("_item", fields))
-    return f"transform({array}, _item -> struct({columns}))"
+
+def _typed_fields(parent: Column, fields: Sequence[Field]) -> list[Column]:
+    return [field.typed(parent).alias(field.name) for field in fields if field.kept]
+
+
+def _typed_elements(array: Column, fields: Sequence[Field]) -> Column:
+    return F.transform(array, lambda element: F.struct(*_typed_fields(element, fields)))
 
 
 def _shape(fields: Sequence[Field], depth: int = 0) -> str:
@@ -116,16 +130,23 @@ def _shape(fields: Sequence[Field], depth: int = 0) -> str:
     return f"struct<{declared}>"
 
 
-def _is_missing(field: Field, parent: str, text: str) -> str:
+def _is_missing(field: Field, parent: Column, text: str) -> Column:
     value = field.raw(parent)
     if not field.elements:
-        return f"{value} IS NULL"
+        return value.isNull()
     # Something other than an array parses to null too, but is mistyped rather than missing.
-    absent = f"get_json_object({text}, '$.{'.'.join(field.path)}') IS NULL"
-    gaps = " OR ".join(f"{element.raw('_item')} IS NULL" for element in field.elements if element.required)
-    return f"IF({value} IS NULL, {absent}, exists({value}, _item -> {gaps or 'false'}))"
+    absent = F.get_json_object(text, ".".join(["$", *field.path])).isNull()
+    required = [inner for inner in field.elements if inner.required]
+    has_gap = F.exists(value, lambda element: _any(inner.raw(element).isNull() for inner in required))
+    return F.when(value.isNull(), absent).otherwise(has_gap)
+
+
+def _has_null(field: Field, value: Column) -> Column:
+    required = [inner for inner in field.elements if inner.required and inner.kept]
+    if not required:
+        return value.isNull()
+    return value.isNull() | F.exists(value, lambda element: _any(element[inner.name].isNull() for inner in required))
 
 
-def _has_null(field: Field) -> str:
-    gaps = " OR ".join(f"_item.`{inner.name}` IS NULL" for inner in field.elements if inner.required and inner.kept)
-    return f"`{field.name}` IS NULL" + (f" OR exists(`{field.name}`, _item -> {gaps})" if gaps else "")
+def _any(conditions: Iterable[Column]) -> Column:
+    return reduce(or_, conditions, F.lit(False))

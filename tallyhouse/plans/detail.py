@@ -10,11 +10,11 @@ from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.functions import exprs
 from tallyhouse.model import dimensions, facts
 from tallyhouse.model.records import API_VERSION, DOCUMENT_VERSION
-from tallyhouse.operators.merges import additions, latest, matching, reopen, revisions, supersede, union_all
+from tallyhouse.operators.merges import additions, latest, reopen, revisions, supersede, union_all
 from tallyhouse.plans.tables import (
     DETAIL,
     DM_COURIERS,
@@ -85,7 +85,7 @@ def load_orders(load: Load) -> None:
     new_parents = _arrived_keys(load, DM_RESTAURANTS, DM_USERS)
     if load.has_input:
         orders = _to_decide(load, versions, DOCUMENT_VERSION, new_parents)
-        restaurants, users = load.parents(DM_RESTAURANTS, orders), load.parents(DM_USERS, orders)
+        restaurants, users = load.referenced(DM_RESTAURANTS, orders), load.referenced(DM_USERS, orders)
         load.write(_changes(load, facts.resolve_orders(orders, restaurants, users)))
 
 
@@ -95,7 +95,7 @@ def load_deliveries(load: Load) -> None:
     new_parents, withdrawn = _arrived_keys(load, DM_COURIERS, DM_ORDERS), _withdrawn_orders(load)
     if load.has_input:
         deliveries = _to_decide(load, records, API_VERSION, new_parents, withdrawn)
-        couriers, orders = load.parents(DM_COURIERS, deliveries), load.parents(DM_ORDERS, deliveries)
+        couriers, orders = load.referenced(DM_COURIERS, deliveries), load.referenced(DM_ORDERS, deliveries)
         load.write(_changes(load, facts.resolve_deliveries(deliveries, couriers, orders)))
 
 
@@ -110,17 +110,17 @@ def load_sales(load: Load) -> None:
     if not load.has_input:
         return
     if not load.is_first:
-        loaded, pending = map(load.warehouse.read, FCT_PRODUCT_SALES.parts)
-        news = (new_orders, withdrawn, matching(pending, new_products, ["product_id"]))
-        retried = load.candidates(FCT_PRODUCT_SALES.aside, union_all(rows.select("order_key") for rows in news))
-        lines = load.pin(reopen(union_all([retried, load.matching(loaded, withdrawn)]), lines))
-    resolved = facts.resolve_sales(lines, load.parents(DM_ORDERS, lines), load.parents(DM_PRODUCTS, lines))
+        pending = FCT_PRODUCT_SALES.aside
+        news = (new_orders, withdrawn, load.candidates(pending, new_products.select("product_id")))
+        retried = load.candidates(pending, union_all(rows.select("order_key") for rows in news))
+        lines = load.pin(reopen(union_all([retried, load.matching(FCT_PRODUCT_SALES, withdrawn)]), lines))
+    resolved = facts.resolve_sales(lines, load.referenced(DM_ORDERS, lines), load.referenced(DM_PRODUCTS, lines))
     load.write(_changes(load, resolved).where("line_no IS NOT NULL OR reason IS NOT NULL"))
 
 
 def _arrived_keys(load: Load, *parents: Table) -> DataFrame:
     """The keys that `parents` gained since the workflow last ran, as the `missing_key` that rows may be waiting for."""
-    return union_all(load.arrivals(parent).selectExpr(f"{parent.key[0]} AS missing_key") for parent in parents)
+    return union_all(load.arrivals(parent).select(*parent.key).toDF("missing_key") for parent in parents)
 
 
 def _withdrawn_orders(load: Load) -> DataFrame:
@@ -135,10 +135,10 @@ def _to_decide(
     table = load.table
     if load.is_first:
         return latest(batch, table.key, version)
-    keys, loaded = batch.select(*table.key), load.warehouse.read(table)
-    stored = [load.candidates(table.aside, keys, new_parents)]
-    stored += [load.matching(loaded, touched) for touched in (keys, *lost_parents)]
-    return load.pin(supersede(reopen(union_all(stored), batch), table.key, version))
+    keys = batch.select(*table.key)
+    pending = load.candidates(table.aside, keys, new_parents)
+    loaded = (load.matching(table, touched) for touched in (keys, *lost_parents))
+    return load.pin(supersede(reopen(union_all([pending, *loaded]), batch), table.key, version))
 
 
 def _changes(load: Load, decided: DataFrame) -> DataFrame:
@@ -191,7 +191,7 @@ def load_detail(warehouse: Warehouse, landing: Landing | None, targets: Iterable
 def detail_status(warehouse: Warehouse) -> DataFrame:
     """Per detail table: its rows, the records that wait for a parent, and the source records refused for it."""
 
-    def counts(table: Table) -> Iterable[DataFrame]:
+    def counted_rows(table: Table) -> Iterable[DataFrame]:
         rejects = table.aside if table == DM_PRODUCTS else PARENTS[table][0].aside
         parts = {"loaded_rows": warehouse.read(table), "rejected": warehouse.read(rejects)}
         if table in (DM_ORDERS, DM_DELIVERIES):
@@ -199,21 +199,19 @@ def detail_status(warehouse: Warehouse) -> DataFrame:
         elif table == FCT_PRODUCT_SALES:
             parts["pending"] = warehouse.read(table.aside).where("coalesce(line_no, 0) = 0")
         for part, rows in parts.items():
-            yield rows.selectExpr(f"'{table.name}' AS table_name", f"'{part}' AS part")
+            yield rows.select(F.lit(table.name), F.lit(part)).toDF("table_name", "part")
 
-    names = warehouse.spark.sql(f"SELECT explode(array{tuple(table.name for table in DETAIL)}) AS table_name")
-    tagged = union_all([names, *(rows for table in DETAIL for rows in counts(table))])
-    return tagged.groupBy("table_name").agg(
-        *exprs(*(f"count_if(part = '{part}') AS {part}" for part in ("loaded_rows", "pending", "rejected")))
-    )
+    # One uncounted row per table keeps the empty ones in the report.
+    names = warehouse.spark.range(1).select(F.explode(F.lit([table.name for table in DETAIL])).alias("table_name"))
+    tagged = union_all([names, *(rows for table in DETAIL for rows in counted_rows(table))])
+    counts = (F.count_if(F.col("part") == part).alias(part) for part in ("loaded_rows", "pending", "rejected"))
+    return tagged.groupBy("table_name").agg(*counts)
 
 
 def business_columns(warehouse: Warehouse, table: Table) -> DataFrame:
     """A detail table without its surrogate ids and the version columns that only loads need."""
     technical = (*dimensions.LISTING_VERSION, "fetched_at")
-    return warehouse.read(table).selectExpr(
-        *(name for name in table.columns if name not in technical and not name.endswith("_sk"))
-    )
+    return warehouse.read(table).drop(*technical, *(name for name in table.columns if name.endswith("_sk")))
 
 
 def build_detail_layer(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:

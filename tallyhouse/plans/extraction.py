@@ -105,15 +105,16 @@ def poll_documents(
     """
     with warehouse.load(RAW[feed]) as load:
         cursor = datetime.fromisoformat(load.cursors.get("update_ts", str(FIRST_TIME)))
-        wanted = "true" if overlap is None else f"update_ts > {timestamp(max(cursor - overlap, FIRST_TIME))}"
-        version = f"{fingerprint('to_json(array(object_id, string(update_ts), payload))')} AS version"
-        newest = Observation()
-        polled = collection.where(wanted).selectExpr("*", version).dropDuplicates(["version"])
-        polled = load.materialize(polled.observe(newest, F.expr("max(update_ts) AS update_ts")))
-        new = absent(warehouse.read(load.table).where(wanted).selectExpr(version), polled, ["version"])
-        _land(load, _fetched_at(new, now), ["update_ts", "object_id", "version"])
+        wanted = F.lit(True) if overlap is None else F.col("update_ts") > timestamp(max(cursor - overlap, FIRST_TIME))
+        identity = F.array("object_id", F.col("update_ts").cast("string"), F.sha2("payload", 256))
+        version = fingerprint(F.to_json(identity))
+        landed = warehouse.read(load.table).where(wanted).withColumn("version", version)
+        polled = collection.where(wanted).withColumn("version", version).dropDuplicates(["version"])
+        new = load.materialize(absent(landed, polled, ["version"]).withColumn("fetched_at", timestamp(now)))
+        _land(load, new, ["update_ts", "object_id", "version"])
         if load.written:
-            load.cursors["update_ts"] = str(max(cursor, min(newest.get["update_ts"] or cursor, now)))
+            [(newest,)] = new.agg(F.max("update_ts")).collect()
+            load.cursors["update_ts"] = str(max(cursor, min(newest or cursor, now)))
 
 
 def poll_table(warehouse: Warehouse, feed: Feed, database: Database, table: str) -> None:
@@ -121,7 +122,7 @@ def poll_table(warehouse: Warehouse, feed: Feed, database: Database, table: str)
     with warehouse.load(RAW[feed]) as load:
         rows = read_since(warehouse.spark, database, table, list(load.table.columns), load.cursors.get("id", FIRST_ID))
         greatest = Observation()
-        load.write(additions(rows.observe(greatest, F.expr("max(id) AS id"))))
+        load.write(additions(rows.observe(greatest, F.max("id").alias("id"))))
         if load.written:
             load.cursors["id"] = greatest.get["id"]
 
@@ -152,7 +153,7 @@ def poll_api(warehouse: Warehouse, scans: DataFrame, transport: Transport, now:
     with warehouse.load(RAW[API_PAGES]) as load:
         due = absent(warehouse.read(load.table), scans, pages.SCAN)
         responses = load.materialize(fetch_pages(due, transport, pages.PAGE_SIZE, readers))
-        _land(load, _fetched_at(responses, now), ["scan_id", "endpoint", "page_offset"])
+        _land(load, responses.withColumn("fetched_at", timestamp(now)), ["scan_id", "endpoint", "page_offset"])
 
 
 def unpack_pages(warehouse: Warehouse, endpoint: str) -> None:
@@ -161,7 +162,7 @@ def unpack_pages(warehouse: Warehouse, endpoint: str) -> None:
         responses = load.arrivals(RAW[API_PAGES]).where(F.col("endpoint") == endpoint)
         if not load.has_input:
             return
-        texts = f"transform({parse_strict('body', 'array<string>')}, payload -> struct(payload AS payload))"
+        texts = F.transform(parse_strict("body", "array<string>"), lambda record: F.struct(record.alias("payload")))
         parsed = load.materialize(pages.parse_pages(responses, texts))
         outcomes = load.materialize(pages.scan_outcomes(parsed))
         if aborted := outcomes.where("cause IS NOT NULL").take(3):
@@ -174,31 +175,25 @@ def unpack_pages(warehouse: Warehouse, endpoint: str) -> None:
 
 def landing_log(warehouse: Warehouse) -> DataFrame:
     """One row per landed document version and API response: its feed, id and poll, what it is, and its size."""
-    subjects = {
-        **dict.fromkeys((USER_DOCS, RESTAURANT_DOCS, ORDER_DOCS), "concat(object_id, ' at ', update_ts)"),
-        API_PAGES: "concat(endpoint, ' read ', scan_id, ' offset ', page_offset, ' status ', http_status)",
-    }
+    document = F.concat_ws(" at ", "object_id", "update_ts")
+    response = F.format_string("%s read %d offset %d status %d", "endpoint", "scan_id", "page_offset", "http_status")
     return union_all(
-        warehouse.read(RAW[feed]).selectExpr(
-            f"'{feed.name}' AS feed",
-            f"{feed.position[0]} AS landed_id",
+        warehouse.read(RAW[feed]).select(
+            F.lit(feed.name).alias("feed"),
+            F.col(feed.position[0]).alias("landed_id"),
             "fetched_at",
-            f"{subject} AS subject",
-            f"coalesce(octet_length({feed.text}), 0) AS text_bytes",
+            (response if feed == API_PAGES else document).alias("subject"),
+            F.zeroifnull(F.octet_length(feed.text)).alias("text_bytes"),
         )
-        for feed, subject in subjects.items()
+        for feed in (*COLLECTIONS.values(), API_PAGES)
     )
 
 
-def _fetched_at(rows: DataFrame, now: datetime) -> DataFrame:
-    return rows.selectExpr("*", f"{timestamp(now)} AS fetched_at")
-
-
 def _land(load: Load, rows: DataFrame, order: Sequence[str]) -> None:
     """Append `rows`, numbered in `order` after everything that landed before. A column that they lack is null."""
     landed = load.cursors.get("rows_landed", 0)
     numbered = number_rows(rows, order, load.table.key[0], landed + 1)
-    lacking = (f"NULL AS {name}" for name in load.table.columns if name not in numbered.columns)
-    load.write(additions(numbered.selectExpr("*", *lacking)))
+    lacking = {name: F.lit(None) for name in load.table.columns if name not in numbered.columns}
+    load.write(additions(numbered.withColumns(lacking)))
     if load.written:
         load.cursors["rows_landed"] = landed + load.counts[f"{load.table.name}.added"]

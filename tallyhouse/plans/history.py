@@ -5,9 +5,9 @@ A late document can split any earlier version, so the history is recomputed and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.functions import exprs
 from tallyhouse.functions.times import OPEN_END, timestamp, whole_second
 from tallyhouse.model.dimensions import listings
 from tallyhouse.model.records import DOCUMENT_VERSION, RESTAURANT
@@ -18,7 +18,6 @@ from tallyhouse.store.table import Table
 from tallyhouse.store.warehouse import Warehouse
 
 _VALIDITY = "active_from timestamp_ntz, active_to timestamp_ntz"
-_ACTIVE_TO = f"coalesce(next_from, {timestamp(OPEN_END)}) AS active_to"
 
 RESTAURANT_HISTORY = Table.of(
     "dds",
@@ -44,9 +43,8 @@ def name_versions(versions: DataFrame) -> DataFrame:
         .previous("name_before", "restaurant_name")
         .where("restaurant_name IS DISTINCT FROM name_before")
     )
-    return renames.running("version_no", "sum", "1").following("next_from", "active_from").rows.selectExpr(
-        "restaurant_id", "int(version_no)", "restaurant_name", "active_from", _ACTIVE_TO
-    )
+    numbered = renames.running("version_no", "sum", F.lit(1)).following("next_from", "active_from").rows
+    return numbered.select("restaurant_id", "version_no", "restaurant_name", "active_from", _active_to())
 
 
 def menu_versions(versions: DataFrame) -> DataFrame:
@@ -55,23 +53,18 @@ def menu_versions(versions: DataFrame) -> DataFrame:
     Each listing is noted at its own snapshot and, as the state before, at the restaurant's next one. Where the
     two notes differ, the product appeared, changed or left. So no product is paired with snapshots that lack it.
     """
-    notes = listings(_snapshots(versions).following("next_from", "active_from").rows).selectExpr(
-        "restaurant_id",
-        "product_id",
-        "struct(menu_position, struct(product_name, product_price) AS offer) AS listing",
-        "stack(2, active_from, true, next_from, false) AS (moment, is_now)",
-    )
-    changes = (
-        notes.where("moment IS NOT NULL")
-        .groupBy("restaurant_id", "product_id", "moment")
-        .agg(*exprs("max(IF(is_now, listing, NULL)).offer AS offer", "max(IF(is_now, NULL, listing)).offer AS before"))
-        .where("offer IS DISTINCT FROM before")
-        .drop("before")
-    )
-    ordered = OrderedGroups.of(changes, ["restaurant_id", "product_id"], ["moment"]).following("next_from", "moment")
-    return ordered.rows.where("offer IS NOT NULL").selectExpr(
-        "restaurant_id", "product_id", "moment AS active_from", _ACTIVE_TO, "offer.*"
+    entry = ["restaurant_id", "product_id"]
+    listed = listings(_snapshots(versions).following("next_from", "active_from").rows)
+    notes = listed.withColumn("moment", F.explode(F.array("active_from", "next_from"))).where("moment IS NOT NULL")
+    offer, position = F.struct("product_name", "product_price"), F.col("menu_position")
+    is_own_snapshot = F.col("moment") == F.col("active_from")
+    states = notes.groupBy(*entry, "moment").agg(
+        F.max_by(offer, F.when(is_own_snapshot, position)).alias("offer"),
+        F.max_by(offer, F.when(~is_own_snapshot, position)).alias("offer_before"),
     )
+    changes = states.where("offer IS DISTINCT FROM offer_before").selectExpr(*entry, "moment AS active_from", "offer")
+    closed = OrderedGroups.of(changes, entry, ["active_from"]).following("next_from", "active_from").rows
+    return closed.where("offer IS NOT NULL").select(*entry, "active_from", _active_to(), "offer.*")
 
 
 def restaurant_history(spark: SparkSession, source: Source, warehouse_dir: str | None = None) -> DataFrame:
@@ -86,8 +79,12 @@ def product_history(spark: SparkSession, source: Source, warehouse_dir: str | No
     return Warehouse(spark, warehouse_dir).store(PRODUCT_HISTORY, menu_versions(versions))
 
 
+def _active_to() -> Column:
+    return F.coalesce("next_from", timestamp(OPEN_END)).alias("active_to")
+
+
 def _snapshots(versions: DataFrame) -> OrderedGroups:
     """Each restaurant's last version of every second, in time order."""
-    seconds = versions.selectExpr("*", f"{whole_second('update_ts')} AS active_from")
+    seconds = versions.withColumn("active_from", whole_second("update_ts"))
     snapshots = latest(seconds, ["restaurant_id", "active_from"], DOCUMENT_VERSION)
     return OrderedGroups.of(snapshots, ["restaurant_id"], ["active_from"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.merges import absent, additions, matching
+from tallyhouse.operators.merges import absent, additions
 from tallyhouse.operators.ordered import number_rows
 from tallyhouse.store.table import Table
 from tallyhouse.store.warehouse import Warehouse
@@ -20,8 +20,7 @@ def assign_ids(warehouse: Warehouse, table: Table, documents: DataFrame, load_no
     """
     with warehouse.load(table) as load:
         last_id = load.cursors.get("last_id", 0)
-        keys = documents.groupBy(*table.key).agg(F.expr("min(arrival_id) AS first_arrival"))
-        stored = matching(warehouse.read(table), documents, table.key)
-        numbered = number_rows(absent(stored, keys, table.key), ["first_arrival"], "id", last_id + 1)
+        keys = documents.groupBy(*table.key).agg(F.min("arrival_id").alias("first_arrival"))
+        numbered = number_rows(absent(warehouse.read(table), keys, table.key), ["first_arrival"], "id", last_id + 1)
         load.write(additions(numbered.withColumn("load_no", F.lit(load_no))))
         load.cursors["last_id"] = last_id + load.counts[f"{table.name}.added"]

@@ -132,8 +132,7 @@ class Snapshot:
     @property
     def settlements(self) -> DataFrame:
         """Every restaurant's daily settlement, accepted or not. Unknown restaurants drop out when names are joined."""
-        days = marts.settlement_days(self._orders_of_known_users)
-        return marts.settle_restaurants(self.paid_lines, days, self.restaurants, self.tariff)
+        return marts.settle_restaurants(self.paid_lines, self._orders_of_known_users, self.restaurants, self.tariff)
 
     @property
     def ledger(self) -> DataFrame:

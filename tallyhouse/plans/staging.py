@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 from functools import partial
@@ -9,12 +10,11 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import exprs
-from tallyhouse.functions.times import lookback_start
+from tallyhouse.functions.times import lookback_start, timestamp
 from tallyhouse.model import envelopes
 from tallyhouse.model.records import API_VERSION, DOCUMENT_VERSION, FIRST_ID, FIRST_TIME
 from tallyhouse.operators.constraints import first_broken
-from tallyhouse.operators.merges import earliest, latest, matching, union_all
+from tallyhouse.operators.merges import earliest, latest, union_all
 from tallyhouse.plans import tables
 from tallyhouse.runtime import concurrently
 from tallyhouse.sources import landing as feeds
@@ -63,8 +63,8 @@ def merge_batch(load: Load, batch: DataFrame, run_date: date = FIRST_RUN_DATE) -
     """Merge source rows into a staging table by that table's rule. Merging them again changes nothing."""
     match load.table:
         case tables.STG_BONUS_RANKS:
-            ranks = batch.selectExpr("*", f"{first_broken(RANK_CHECKS)} AS reason")
-            load.replace(matching(load.warehouse.read_all(load.table), ranks, ["id"]), ranks)
+            ranks = batch.withColumn("reason", first_broken(RANK_CHECKS))
+            load.replace(load.warehouse.read_all(load.table, only=load.among(ranks.select("id"))), ranks)
         case tables.STG_BONUS_USERS | tables.STG_BONUS_EVENTS:
             load.insert_absent(batch.dropDuplicates(["id"]))
         case tables.STG_API_COURIERS | tables.STG_API_RESTAURANTS:
@@ -92,15 +92,18 @@ def _winners(
     load: Load, wrapped: DataFrame, choose: Callable[..., DataFrame], version: Sequence[str]
 ) -> tuple[DataFrame, Observation]:
     """One sealed envelope per key plus every rejected one, and a tally that fills in as they are written."""
-    apart = wrapped.selectExpr("*", "IF(reason IS NULL, NULL, arrival_id) AS reject_id")
-    winners = choose(apart, ["object_id", "reject_id"], version, "count(*) AS versions", "max(update_ts) AS newest")
-    newest = "max(IF(reason IS NULL, struct(newest, object_id), NULL))"
+    # Rejected rows may share a key or have none; their arrival makes each a group of its own.
+    is_taken = F.isnull("reason")
+    apart = wrapped.withColumn("reject_id", F.when(~is_taken, F.col("arrival_id")))
+    totals = F.count("*").alias("versions"), F.max("update_ts").alias("newest")
+    winners = choose(apart, ["object_id", "reject_id"], version, *totals)
+    last_update = F.max(F.when(is_taken, F.struct("newest", "object_id")))
     seen = Observation()
-    tally = exprs(
-        "coalesce(sum(IF(reason IS NULL, versions, 0)), 0) AS rows_taken",
-        "count_if(reason IS NULL) AS keys_taken",
-        f"string({newest}.newest) AS last_ts",
-        f"{newest}.object_id AS last_key",
+    tally = (
+        F.zeroifnull(F.sum(F.when(is_taken, F.col("versions")))).alias("rows_taken"),
+        F.count_if(is_taken).alias("keys_taken"),
+        last_update["newest"].cast("string").alias("last_ts"),
+        last_update["object_id"].alias("last_key"),
     )
     sealed = envelopes.seal(winners.observe(seen, *tally))
     return sealed if load.is_first else load.materialize(sealed), seen
@@ -117,16 +120,16 @@ def staging_status(warehouse: Warehouse, labels: dict[str, Table]) -> DataFrame:
         loads = warehouse.history(table)
         cursors = loads[-1].cursors if loads else {}
         last_ts, last_key = cursors.get(TIME_CURSOR, (None, None))
-        logged = {"rows_read": "rows_read", "rows_taken": "rows_taken", "rows_rejected": f"{table.name}_rejects.added"}
-        return (
-            warehouse.read(table)
-            .selectExpr(
-                f"'{label}' AS label",
-                *(f"{sum(load.counts.get(count, 0) for load in loads)}L AS {name}" for name, count in logged.items()),
-                "count(*) AS rows_staged",
-                f"{cursors.get(FEED_OF[table].name, {}).get('id', FIRST_ID)}L AS last_id",
-            )
-            .withColumns({"last_ts": F.lit(last_ts).cast("timestamp_ntz"), "last_key": F.lit(last_key).cast("string")})
+        logged = sum((Counter(load.counts) for load in loads), Counter())
+        return warehouse.read(table).agg(
+            F.lit(label).alias("label"),
+            F.lit(logged["rows_read"]).cast("bigint").alias("rows_read"),
+            F.lit(logged["rows_taken"]).cast("bigint").alias("rows_taken"),
+            F.lit(logged[f"{table.name}_rejects.added"]).cast("bigint").alias("rows_rejected"),
+            F.count("*").alias("rows_staged"),
+            F.lit(cursors.get(FEED_OF[table].name, {}).get("id", FIRST_ID)).cast("bigint").alias("last_id"),
+            F.lit(last_ts).cast("timestamp_ntz").alias("last_ts"),
+            F.lit(last_key).cast("string").alias("last_key"),
         )
 
     return union_all(status(label, table) for label, table in labels.items())
@@ -137,13 +140,13 @@ def stage_order_system(spark: SparkSession, source_dir: str, warehouse_dir: str
     collections = {"restaurants": tables.STG_RESTAURANTS, "users": tables.STG_USERS, "orders": tables.STG_ORDERS}
     warehouse = Warehouse(spark, warehouse_dir)
     stage(warehouse, Landing(spark, source_dir), collections.values())
-    return staging_status(warehouse, collections).selectExpr(
-        "label AS collection",
+    return staging_status(warehouse, collections).select(
+        F.col("label").alias("collection"),
         "rows_read",
-        "rows_read - rows_taken - rows_rejected AS rows_skipped",
+        (F.col("rows_read") - F.col("rows_taken") - F.col("rows_rejected")).alias("rows_skipped"),
         "rows_rejected",
         "rows_staged",
-        f"coalesce(last_ts, TIMESTAMP_NTZ'{FIRST_TIME}') AS last_ts",
+        F.coalesce("last_ts", timestamp(FIRST_TIME)).alias("last_ts"),
         "last_key",
     )
 

@@ -69,9 +69,14 @@ DM_PRODUCTS = Table.of(
     "dm_products",
     f"product_sk string, restaurant_sk string, {_LISTING}, {_VALIDITY}, {_VERSION}, menu_position int",
     "product_id",
-).setting_aside("rejects", f"{_LISTING}, arrival_id bigint, menu_position int, reason string", "arrival_id", "menu_position")
+).setting_aside(
+    "rejects", f"{_LISTING}, arrival_id bigint, menu_position int, reason string", "arrival_id", "menu_position"
+)
 DM_TIMESTAMPS = Table.of(
-    "dds", "dm_timestamps", "timestamp_sk string, ts timestamp_ntz, year int, month int, day int, time string, date date", "ts"
+    "dds",
+    "dm_timestamps",
+    "timestamp_sk string, ts timestamp_ntz, year int, month int, day int, time string, date date",
+    "ts",
 )
 DM_COURIERS = Table.of(
     "dds", "dm_couriers", f"courier_sk string, courier_id string, courier_name string, {_VALIDITY}", "courier_id"
@@ -153,6 +158,7 @@ VALIDATED = {
     VALID_COURIERS: records.COURIER,
     VALID_DELIVERIES: records.DELIVERY,
 }
-DETAIL = (DM_USERS, DM_RESTAURANTS, DM_PRODUCTS, DM_TIMESTAMPS, DM_ORDERS, DM_COURIERS, DM_DELIVERIES, FCT_PRODUCT_SALES)
+DIMENSIONS = (DM_USERS, DM_RESTAURANTS, DM_PRODUCTS, DM_TIMESTAMPS, DM_COURIERS)
+DETAIL = (*DIMENSIONS, DM_ORDERS, DM_DELIVERIES, FCT_PRODUCT_SALES)
 MARTS = (SETTLEMENT_REPORT, COURIER_LEDGER)
 ALL_TABLES = (*STAGING, *VALIDATED, *DETAIL, *MARTS)

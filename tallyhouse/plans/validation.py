@@ -27,20 +27,19 @@ def validate_feed(warehouse: Warehouse, table: Table, landing: Landing) -> None:
             _validate(load, batch)
 
 
-def validate_batch(warehouse: Warehouse, table: Table, batch: DataFrame) -> None:
+def validate_batch(warehouse: Warehouse, table: Table, batch: DataFrame, row_count: int) -> None:
     """Validate rows that come in any order and may have come before, as those of a stream do."""
     with warehouse.load(table) as load:
-        load.receive(batch)
-        if load.has_input:
-            load.cursors[_STREAMED] = True
-            _validate(load, batch)
+        load.receive(row_count)
+        load.cursors[_STREAMED] = True
+        _validate(load, batch)
 
 
 def _validate(load: Load, batch: DataFrame) -> None:
     record = VALIDATED[load.table]
     checked = record.check(batch)
     if load.cursors.get(_STREAMED) and not load.is_first:
-        ids = batch.selectExpr(f"{record.feed.position[0]} AS {record.row_id}")
-        seen = union_all(load.parents(part, ids).select(record.row_id) for part in load.table.parts)
+        ids = batch.select(record.feed.position[0]).toDF(record.row_id)
+        seen = union_all(load.referenced(part, ids).select(record.row_id) for part in load.table.parts)
         checked = absent(seen, checked, load.table.key)
     load.write(additions(checked))

@@ -6,9 +6,9 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.functions import exprs
-from tallyhouse.functions.money import MONEY, TOTAL, Tariff
+from tallyhouse.functions.money import Tariff, total_of
 from tallyhouse.operators.merges import union_all
 from tallyhouse.plans import tables
 from tallyhouse.plans.detail import load_detail
@@ -45,12 +45,13 @@ def run_warehouse(
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """The row count of each stored table, and a `control_sum` for those that hold money."""
     reported = (*tables.STAGING, *tables.DETAIL, *tables.MARTS)
-    zeros = ", ".join(f"('{table.name}', 0, {0 if table in CONTROL_AMOUNTS else 'NULL'})" for table in reported)
-    rows = [warehouse.spark.sql(f"SELECT * FROM VALUES {zeros} AS zeros(table_name, row_count, amount)")]
+    # One uncounted row per table keeps the empty ones in the report.
+    rows = [warehouse.spark.range(1).select(F.explode(F.lit([table.name for table in reported])).alias("table_name"))]
     for table in reported:
-        amount = f"CAST({CONTROL_AMOUNTS.get(table, 'NULL')} AS {MONEY}) AS amount"
-        rows.append(warehouse.read(table).selectExpr(f"'{table.name}' AS table_name", "1 AS row_count", amount))
-    totals = exprs("sum(row_count) AS row_count", f"CAST(sum(amount) AS {TOTAL}) AS control_sum")
+        amounts = warehouse.read(table).select(F.lit(table.name), F.lit(True), CONTROL_AMOUNTS.get(table, F.lit(None)))
+        rows.append(amounts.toDF("table_name", "is_row", "amount"))
+    holds_money = F.col("table_name").isin([table.name for table in CONTROL_AMOUNTS])
+    totals = F.count("is_row").alias("row_count"), F.when(holds_money, total_of("amount")).alias("control_sum")
     return union_all(rows).groupBy("table_name").agg(*totals)
 
 

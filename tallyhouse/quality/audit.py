@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.functions import exprs
 from tallyhouse.model.marts import LEDGER_MEASURES, SETTLEMENT_MEASURES
 from tallyhouse.model.records import ORDER_YEARS
 from tallyhouse.operators.constraints import orphaned_keys, repeated_keys
@@ -19,7 +21,11 @@ from tallyhouse.store.warehouse import Warehouse
 # Per child table, the surrogate ids that must exist in a parent table.
 FOREIGN_KEYS = {
     tables.DM_PRODUCTS: {"restaurant_sk": tables.DM_RESTAURANTS},
-    tables.DM_ORDERS: {"restaurant_sk": tables.DM_RESTAURANTS, "timestamp_sk": tables.DM_TIMESTAMPS, "user_sk": tables.DM_USERS},
+    tables.DM_ORDERS: {
+        "restaurant_sk": tables.DM_RESTAURANTS,
+        "timestamp_sk": tables.DM_TIMESTAMPS,
+        "user_sk": tables.DM_USERS,
+    },
     tables.DM_DELIVERIES: {"courier_sk": tables.DM_COURIERS, "order_sk": tables.DM_ORDERS},
     tables.FCT_PRODUCT_SALES: {"order_sk": tables.DM_ORDERS, "product_sk": tables.DM_PRODUCTS},
 }
@@ -35,27 +41,30 @@ RANGES = {
 def broken_constraints(warehouse: Warehouse) -> DataFrame:
     """One row per constraint of the detail layer and the marts, with the `rows_checked` and its `violations`.
 
-    All tables' keys are stacked and checked together, so the audit takes the same few shuffles for any number of tables.
+    The keys of all tables are stacked and checked together, so the audit takes the same few shuffles for any
+    number of tables.
     """
     audited = {table: warehouse.read(table) for table in (*tables.DETAIL, *tables.MARTS)}
-    constraint = ["table_name", "constraint_name"]
 
-    def tagged(rows: DataFrame, table: Table, name: str, value: str) -> DataFrame:
-        return rows.selectExpr(f"struct('{table.name}' AS table_name, '{name}' AS constraint_name, {value} AS value) AS key")
+    def tagged(source: Table, table: Table, constraint: str, columns: Sequence[str]) -> DataFrame:
+        names = F.lit(table.name).alias("table_name"), F.lit(constraint).alias("constraint_name")
+        value = F.array(*(F.col(column).cast("string") for column in columns))
+        return audited[source].select(F.struct(*names, value.alias("value")).alias("key"))
 
-    keys = union_all(
-        tagged(rows, table, "unique_key", f"array({', '.join(f'string({name})' for name in table.key)})")
-        for table, rows in audited.items()
-    )
+    keys = union_all(tagged(table, table, "unique_key", table.key) for table in audited)
     links = [(child, column, parent) for child, parents in FOREIGN_KEYS.items() for column, parent in parents.items()]
-    children = union_all(tagged(audited[child], child, f"{column}_exists", column) for child, column, _ in links)
-    parents = union_all(tagged(audited[parent], child, f"{column}_exists", column) for child, column, parent in links)
-    findings = [
-        *(_row_checks(table, rows) for table, rows in audited.items()),
-        repeated_keys(keys, ["key"]).selectExpr("key.table_name", "key.constraint_name", "row_count AS violations"),
-        orphaned_keys(children, parents, "key").selectExpr("key.table_name", "key.constraint_name", "child_count AS violations"),
-    ]
-    return union_all(findings).groupBy(*constraint).agg(*exprs("sum(checked) AS rows_checked", "sum(violations) AS violations"))
+    children = union_all(tagged(child, child, f"{column}_exists", [column]) for child, column, _ in links)
+    parents = union_all(tagged(parent, child, f"{column}_exists", [column]) for child, column, parent in links)
+    findings = union_all(
+        [
+            *(_row_checks(table, rows) for table, rows in audited.items()),
+            repeated_keys(keys, ["key"]).selectExpr("key.*", "row_count AS violations"),
+            orphaned_keys(children, parents, "key").selectExpr("key.*", "child_count AS violations"),
+        ]
+    )
+    return findings.groupBy("table_name", "constraint_name").agg(
+        F.sum("checked").alias("rows_checked"), F.sum("violations").alias("violations")
+    )
 
 
 def audit_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -68,12 +77,14 @@ def audit_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str | N
 
 def _row_checks(table: Table, rows: DataFrame) -> DataFrame:
     """The violations that single rows show, and the number of rows for each of the table's constraints."""
-    violations = {
-        "not_null": f"count_if({' OR '.join(f'{name} IS NULL' for name in table.columns)})",
-        **({"in_range": f"count_if(NOT ({RANGES[table]}))"} if table in RANGES else {}),
-        **dict.fromkeys(["unique_key", *(f"{column}_exists" for column in FOREIGN_KEYS.get(table, ()))], "0L"),
-    }
-    counts = ", ".join(f"'{name}', {count}" for name, count in violations.items())
-    return rows.selectExpr("count(*) AS checked", f"map({counts}) AS counts").selectExpr(
-        f"'{table.name}' AS table_name", "explode(counts) AS (constraint_name, violations)", "checked"
+    conditions = {"not_null": " AND ".join(f"{name} IS NOT NULL" for name in table.columns)}
+    if table in RANGES:
+        conditions["in_range"] = RANGES[table]
+    across_rows = ["unique_key", *(f"{column}_exists" for column in FOREIGN_KEYS.get(table, ()))]
+    counts = rows.agg(
+        F.lit(table.name).alias("table_name"),
+        F.count("*").alias("checked"),
+        *(F.count_if(~F.expr(condition)).alias(name) for name, condition in conditions.items()),
+        *(F.lit(0).alias(name) for name in across_rows),
     )
+    return counts.unpivot(["table_name", "checked"], [*conditions, *across_rows], "constraint_name", "violations")

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.functions import exprs
 from tallyhouse.model.records import API_VERSION, DELIVERY, LISTED_RESTAURANT
 from tallyhouse.operators.merges import latest
 from tallyhouse.operators.payloads import record_array
@@ -19,18 +19,18 @@ def reconcile_restaurant_lists(spark: SparkSession, source_dir: str) -> DataFram
     data = Snapshot(spark, source_dir)
     in_store = data.restaurants.selectExpr("restaurant_id", "restaurant_name AS store_name")
     listed = latest(data.valid(LISTED_RESTAURANT), ["restaurant_id"], API_VERSION)
-    verdict = """
-        CASE WHEN api_name IS NULL THEN 'only_store'
-             WHEN store_name IS NULL THEN 'only_api'
-             WHEN store_name = api_name THEN 'same_name'
-             ELSE 'name_differs'
-        END AS verdict"""
-    both = in_store.join(listed.selectExpr("restaurant_id", "restaurant_name AS api_name"), "restaurant_id", "full")
-    return both.selectExpr("*", verdict)
+    in_api = listed.selectExpr("restaurant_id", "restaurant_name AS api_name")
+    verdict = (
+        F.when(F.isnull("api_name"), "only_store")
+        .when(F.isnull("store_name"), "only_api")
+        .when(F.col("store_name") == F.col("api_name"), "same_name")
+        .otherwise("name_differs")
+    )
+    return in_store.join(in_api, "restaurant_id", "full").withColumn("verdict", verdict)
 
 
 def missed_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Deliveries that paged reads saw but the regular feed never brought in valid form, so that nobody is paid for them."""
+    """Deliveries that paged reads saw but the regular feed never brought in valid form, leaving couriers unpaid."""
     landing = Landing(spark, source_dir)
     responses = landing.read(API_PAGES).where(f"endpoint = 'deliveries' AND http_status < {FIRST_ERROR_STATUS}")
     served = page_records(spread(responses), record_array("body", DELIVERY.fields))
@@ -39,9 +39,10 @@ def missed_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
         valid.select("delivery_key", "courier_id", "order_key", "sum", "response_id", "item_no"),
         ["delivery_key"],
         ["response_id", "item_no"],
-        "count(*) AS times_seen",
+        F.count("*").alias("times_seen"),
     )
-    in_feed = DELIVERY.check(landing.read(DELIVERY.feed)).groupBy("delivery_key").agg(*exprs("any(reason IS NULL) AS usable"))
+    records = DELIVERY.check(landing.read(DELIVERY.feed))
+    in_feed = records.groupBy("delivery_key").agg(F.bool_or(F.isnull("reason")).alias("usable"))
     return (
         seen.join(in_feed, "delivery_key", "left")
         .where("usable IS NOT TRUE")

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.functions import exprs
 from tallyhouse.functions.money import total_of
 from tallyhouse.model import facts
 from tallyhouse.model.records import COURIER, DELIVERY, ORDER, PAYMENT, RESTAURANT, USER
 from tallyhouse.operators.constraints import orphaned_keys, repeated_keys
-from tallyhouse.operators.lookups import Parent, flag_parents
+from tallyhouse.operators.lookups import Parent, flag_missing
 from tallyhouse.operators.merges import union_all
 from tallyhouse.plans.detail import load_detail
 from tallyhouse.plans.snapshot import Snapshot
@@ -23,12 +23,12 @@ def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
     landing = Landing(spark, source_dir)
     keyed = [
         *((feed, landing.read(feed), "object_id") for feed in (USER_DOCS, RESTAURANT_DOCS, ORDER_DOCS)),
-        (BONUS_OUTBOX, landing.read(BONUS_OUTBOX), "string(id)"),
+        (BONUS_OUTBOX, landing.read(BONUS_OUTBOX), F.col("id").cast("string")),
         (COURIER.feed, COURIER.readable(landing.read(COURIER.feed), "courier_id"), "courier_id"),
         (DELIVERY.feed, DELIVERY.readable(landing.read(DELIVERY.feed), "delivery_key"), "delivery_key"),
     ]
     rows = union_all(
-        table.selectExpr(f"'{feed.name}' AS source_table", f"{key} AS key_value", f"{feed.text} AS text")
+        table.select(F.lit(feed.name), key, feed.text).toDF("source_table", "key_value", "text")
         for feed, table, key in keyed
     )
     repeats = repeated_keys(rows.where("key_value IS NOT NULL"), ["source_table", "key_value"], "text")
@@ -36,7 +36,7 @@ def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The parent keys that any of the three sources refers to but that don't exist, with their number of children."""
+    """The parent keys that the three sources refer to but that don't exist, with their number of children."""
     data = Snapshot(spark, source_dir).parse_once(USER, RESTAURANT, ORDER, PAYMENT, DELIVERY)
     payments = data.valid(PAYMENT)
     accounts = data.accounts.selectExpr("id AS account_id", "order_user_id AS user_id")
@@ -44,15 +44,15 @@ def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
         "order_user": (data.current_orders, data.valid(USER), "user_id"),
         "order_restaurant": (data.current_orders, data.valid(RESTAURANT), "restaurant_id"),
         "payment_order": (payments, data.valid(ORDER), "order_key"),
-        "payment_product": (payments.selectExpr("inline(lines)"), data.known_products, "product_id"),
+        "payment_product": (payments.select(F.inline("lines")), data.known_products, "product_id"),
         "payment_account": (payments, accounts, "account_id"),
         "delivery_courier": (data.current_deliveries, data.valid(COURIER), "courier_id"),
         "delivery_order": (data.current_deliveries, data.valid(ORDER), "order_key"),
         "account_user": (accounts, data.valid(USER), "user_id"),
     }
     return union_all(
-        orphaned_keys(children, parents, key).selectExpr(
-            f"'{name}' AS relation", f"string({key}) AS missing_key", "child_count"
+        orphaned_keys(children, parents, key).select(
+            F.lit(name).alias("relation"), F.col(key).cast("string").alias("missing_key"), "child_count"
         )
         for name, (children, parents, key) in relations.items()
     )
@@ -61,9 +61,9 @@ def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 def waiting_records(warehouse: Warehouse) -> DataFrame:
     """The stored pending orders and deliveries, each with the first parent that it lacks."""
     return union_all(
-        warehouse.read(table.aside).selectExpr(
-            f"'{kind}' AS kind", f"{table.key[0]} AS record_key", "reason AS missing_parent", "missing_key", "fetched_at"
-        )
+        warehouse.read(table.aside)
+        .withColumnsRenamed({table.key[0]: "record_key", "reason": "missing_parent"})
+        .select(F.lit(kind).alias("kind"), "record_key", "missing_parent", "missing_key", "fetched_at")
         for kind, table in {"order": DM_ORDERS, "delivery": DM_DELIVERIES}.items()
     )
 
@@ -77,22 +77,20 @@ def split_unresolved(spark: SparkSession, source_dir: str, warehouse_dir: str |
 
 def held_payments(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """One row per payment that a missing order or product holds back, with the money it keeps out of the facts."""
+    is_unknown = F.col("lacks_product")
     payments = (
-        flag_parents(lines, Parent("product", products, "product_id"))
+        flag_missing(lines, Parent("product", products, "product_id"))
         .groupBy("event_id", "order_key")
         .agg(
-            *exprs(
-                "int(count(line_no)) AS line_count",
-                "int(count_if(NOT has_product)) AS unknown_lines",
-                "min_by(product_id, IF(has_product, NULL, line_no)) AS first_unknown_product",
-                f"{total_of('total_sum')} AS held_sum",
-            )
+            F.count("line_no").cast("int").alias("line_count"),
+            F.count_if(is_unknown).cast("int").alias("unknown_lines"),
+            F.min_by("product_id", F.when(is_unknown, F.col("line_no"))).alias("first_unknown_product"),
+            total_of("total_sum").alias("held_sum"),
         )
     )
-    held = flag_parents(payments, Parent("order", orders, "order_key")).where("NOT has_order OR unknown_lines > 0")
-    return held.selectExpr(
-        "event_id", "order_key AS order_id", "IF(has_order, 'product', 'order') AS reason", *payments.columns[2:]
-    )
+    held = flag_missing(payments, Parent("order", orders, "order_key")).where("lacks_order OR unknown_lines > 0")
+    reason = F.when(F.col("lacks_order"), "order").otherwise("product")
+    return held.select("event_id", F.col("order_key").alias("order_id"), reason.alias("reason"), *payments.columns[2:])
 
 
 def resolve_all_or_none(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.functions import exprs
-from tallyhouse.functions.json import canonical_object, json_type, parse_object
+from tallyhouse.functions.json import canonical_text, json_type, parse_object
 from tallyhouse.functions.keys import fingerprint
 from tallyhouse.model.records import COURIER, DELIVERY, LINE_NUMBERS, ORDER, ORDER_YEARS, PAYMENT, RESTAURANT, USER
 from tallyhouse.operators.constraints import RangeRule, count_violations, refuse
@@ -17,9 +17,8 @@ from tallyhouse.sources.landing import API_DELIVERIES, ORDER_DOCS, RESTAURANT_DO
 from tallyhouse.store.table import Table
 from tallyhouse.store.warehouse import Warehouse
 
-QUARANTINE = Table.of(
-    "quality", "quarantine", "source_table string, row_id bigint, reason string, raw_text string", "source_table", "row_id"
-)
+_REJECT = "source_table string, row_id bigint, reason string, raw_text string"
+QUARANTINE = Table.of("quality", "quarantine", _REJECT, "source_table", "row_id")
 
 
 def quarantine_payloads(
@@ -31,9 +30,9 @@ def quarantine_payloads(
     """
     landing = Landing(spark, source_dir)
     rejects = union_all(
-        record.invalid(landing.read(record.feed)).selectExpr(
-            f"'{record.feed.name}' AS source_table", f"{record.row_id} AS row_id", "reason", "raw_text"
-        )
+        record.invalid(landing.read(record.feed))
+        .withColumnRenamed(record.row_id, "row_id")
+        .withColumn("source_table", F.lit(record.feed.name))
         for record in (USER, RESTAURANT, ORDER, PAYMENT, COURIER, DELIVERY)
     )
     stored = Warehouse(spark, warehouse_dir).store(QUARANTINE, rejects)
@@ -46,23 +45,18 @@ def conform_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every delivery record with its fields in their declared types; `bad_fields` names those that didn't convert."""
     fields = [Field(field.path[0], field.kind) for field in DELIVERY.fields]
     names = [field.name for field in fields]
-    bad_fields = ", ".join(f"IF({name} IS NULL, '{name}', NULL)" for name in names)
+    bad_fields = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in names))
     typed = conform(Landing(spark, source_dir).read(API_DELIVERIES), API_DELIVERIES.text, fields)
-    return typed.selectExpr("arrival_id", *names, f"concat_ws(',', {bad_fields}) AS bad_fields")
+    return typed.select("arrival_id", *names, bad_fields.alias("bad_fields"))
 
 
 def check_row_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the incoming values that are null or out of range under each of the warehouse's constraints."""
     landing = Landing(spark, source_dir)
     orders = ORDER.readable(landing.read(ORDER.feed), "order_ts")
-    items = RESTAURANT.readable(landing.read(RESTAURANT.feed), "menu").selectExpr("inline(menu)")
+    items = RESTAURANT.readable(landing.read(RESTAURANT.feed), "menu").select(F.inline("menu"))
     payments = PAYMENT.readable(landing.read(PAYMENT.feed), "lines")
-    numbers = ", ".join(f"line.{field.name}" for field in LINE_NUMBERS)
-    lines = (
-        payments.selectExpr("event_id", f"transform(lines, line -> struct({numbers})) AS lines")
-        .dropDuplicates(["event_id"])
-        .selectExpr("inline(lines)")
-    )
+    lines = payments.dropDuplicates(["event_id"]).select(F.inline("lines"))
     return union_all(
         [
             count_violations(orders, [RangeRule("order_year", "year(order_ts)", ORDER_YEARS)]),
@@ -75,21 +69,19 @@ def check_row_rules(spark: SparkSession, source_dir: str) -> DataFrame:
 def payload_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which top-level members the schemaless feeds carry, in which JSON types, how often and from when to when."""
     landing = Landing(spark, source_dir)
-    members = f"explode_outer({parse_object('payload')}) AS (member_name, value)"
-    found = union_all(
-        spread(landing.read(feed)).selectExpr(f"'{feed.name}' AS source_table", "fetched_at", members)
+    rows = union_all(
+        spread(landing.read(feed)).select(F.lit(feed.name).alias("source_table"), "fetched_at", "payload")
         for feed in (USER_DOCS, RESTAURANT_DOCS, ORDER_DOCS, API_DELIVERIES)
     )
-    return (
-        found.where("member_name IS NOT NULL")
-        .groupBy("source_table", "member_name", *exprs(f"{json_type('value')} AS json_type"))
-        .agg(*exprs("count(*) AS row_count", "min(fetched_at) AS first_seen", "max(fetched_at) AS last_seen"))
+    members = rows.select("*", F.explode(parse_object("payload")).alias("member_name", "value"))
+    return members.groupBy("source_table", "member_name", json_type("value").alias("json_type")).agg(
+        F.count("*").alias("row_count"), F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen")
     )
 
 
 def canonical_json(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each order document in canonical form, with the first arrival of an equal document, however serialised."""
     documents = spread(Landing(spark, source_dir).read(ORDER_DOCS))
-    canonical = documents.selectExpr("arrival_id", f"to_json({canonical_object('payload')}) AS canonical")
-    stored = materialize(canonical.selectExpr("*", f"{fingerprint('canonical')} AS content"))
+    canonical = documents.select("arrival_id", canonical_text("payload").alias("canonical"))
+    stored = materialize(canonical.withColumn("content", fingerprint("canonical")))
     return first_of_equals(stored, "content", "arrival_id", "first_arrival_id").drop("content")

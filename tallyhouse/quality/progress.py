@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from tallyhouse.functions import exprs
 from tallyhouse.functions.times import timestamp
 from tallyhouse.model.records import COURIER, FIRST_ID, FIRST_TIME, UPDATED_SINCE_START
 from tallyhouse.operators.cursors import cut_batches, next_by_id, next_by_time
@@ -28,8 +28,8 @@ def backlog_batches_by_id(
     spark: SparkSession, source_dir: str, after: int = FIRST_ID, size: int = BATCH_SIZE
 ) -> DataFrame:
     """The batches in which an id cursor would drain the outbox, with the cursor before and after each."""
-    events = Landing(spark, source_dir).read(BONUS_OUTBOX).groupBy("id").agg(*exprs("max(event_ts) AS event_ts"))
-    return cut_batches(events, "id", after, size, "max(event_ts) AS latest_event_ts")
+    events = Landing(spark, source_dir).read(BONUS_OUTBOX).groupBy("id").agg(F.max("event_ts").alias("event_ts"))
+    return cut_batches(events, "id", after, size, F.max("event_ts").alias("latest_event_ts"))
 
 
 def next_batch_by_id(spark: SparkSession, source_dir: str, after: int = FIRST_ID, size: int = BATCH_SIZE) -> DataFrame:
@@ -42,7 +42,7 @@ def next_batch_by_time(
 ) -> DataFrame:
     """The next `size` user updates past a (time, key) cursor, losing none of those that share a time."""
     documents = Landing(spark, source_dir).read(USER_DOCS)
-    updates = documents.groupBy("update_ts", "object_id").agg(*exprs("max(arrival_id) AS arrival_id"))
+    updates = documents.groupBy("update_ts", "object_id").agg(F.max("arrival_id").alias("arrival_id"))
     return next_by_time(updates, "update_ts", "object_id", after, size)
 
 
@@ -51,32 +51,27 @@ def high_water_mark(spark: SparkSession, source_dir: str) -> DataFrame:
 
     The window runs over daily totals, so it is no longer than the calendar even for the largest shard.
     """
-    days = (
-        Landing(spark, source_dir)
-        .read(ORDER_DOCS)
-        .groupBy(*exprs("coalesce(shard_key, '') AS shard_key", "date(fetched_at) AS fetch_date"))
-        .agg(
-            *exprs(
-                "count(*) AS row_count",
-                "count_if(fetched_at - INTERVAL 1 HOUR > update_ts) AS late_rows",
-                "max(IF(update_ts IS NULL, NULL, struct(update_ts AS last_ts, object_id AS last_key))) AS newest",
-            )
-        )
+    documents = Landing(spark, source_dir).read(ORDER_DOCS).fillna("", "shard_key")
+    update = F.struct(F.col("update_ts").alias("last_ts"), F.col("object_id").alias("last_key"))
+    days = documents.groupBy("shard_key", F.to_date("fetched_at").alias("fetch_date")).agg(
+        F.count("*").alias("row_count"),
+        F.count_if(_came_later_than(hours=1)).alias("late_rows"),
+        F.max(F.when(F.isnotnull("update_ts"), update)).alias("newest"),
     )
-    so_far = days.selectExpr("* EXCEPT (newest)", "max(newest) OVER (PARTITION BY shard_key ORDER BY fetch_date) AS mark")
-    return so_far.selectExpr("* EXCEPT (mark)", "mark.*")
+    so_far = F.max("newest").over(Window.partitionBy("shard_key").orderBy("fetch_date"))
+    return days.withColumn("newest", so_far).select("shard_key", "fetch_date", "row_count", "late_rows", "newest.*")
 
 
 def rows_behind_cursor(spark: SparkSession, source_dir: str) -> DataFrame:
     """The order updates that a strict time cursor would have skipped, because it had passed them when they came."""
     rows = Landing(spark, source_dir).read(ORDER_DOCS).where("update_ts IS NOT NULL")
-    polls = rows.groupBy("fetched_at").agg(*exprs("max(update_ts) AS newest"))
-    reached = OrderedGroups.of(polls, [], ["fetched_at"]).before("reached", "max", "newest").rows
-    cursors = reached.selectExpr("fetched_at", f"greatest(reached, {timestamp(FIRST_TIME)}) AS cursor_ts")
-    updates = rows.groupBy("object_id", "update_ts").agg(*exprs("min(fetched_at) AS fetched_at"))
+    newest = F.max("update_ts").alias("newest")
+    polls = OrderedGroups.of(rows.groupBy("fetched_at").agg(newest), [], ["fetched_at"])
+    cursor = F.greatest("reached", timestamp(FIRST_TIME)).alias("cursor_ts")
+    cursors = polls.before("reached", "max", "newest").rows.select("fetched_at", cursor)
+    updates = rows.groupBy("object_id", "update_ts").agg(F.min("fetched_at").alias("fetched_at"))
     behind = lookup(updates, cursors, "fetched_at").where("update_ts <= cursor_ts")
-    newest = rows.groupBy("object_id").agg(*exprs("max(update_ts) AS newest"))
-    return lookup(behind, newest, "object_id").selectExpr(
+    return lookup(behind, rows.groupBy("object_id").agg(newest), "object_id").selectExpr(
         "object_id", "update_ts", "fetched_at", "cursor_ts", "update_ts = newest AS is_newest"
     )
 
@@ -88,18 +83,20 @@ def arrival_delays(spark: SparkSession, source_dir: str, overlaps: Sequence[int]
     """
     landing = Landing(spark, source_dir)
     arrivals = union_all(
-        landing.read(feed).selectExpr(f"'{feed.name}' AS source_table", "object_id", "update_ts", "fetched_at")
+        landing.read(feed).where(UPDATED_SINCE_START).withColumn("source_table", F.lit(feed.name))
         for feed in (USER_DOCS, RESTAURANT_DOCS, ORDER_DOCS)
     )
-    updates = arrivals.where(UPDATED_SINCE_START).groupBy("source_table", "object_id", "update_ts")
-    later = ", ".join(f"{hours}, count_if(first_seen - INTERVAL {hours} HOURS > update_ts)" for hours in overlaps)
-    return (
-        updates.agg(*exprs("min(fetched_at) AS first_seen"))
-        .groupBy("source_table")
-        .agg(*exprs("count(*) AS update_count", f"map({later}) AS later"))
-        .selectExpr("*", "explode(later) AS (overlap_hours, later_count)")
-        .select("source_table", "overlap_hours", "update_count", "later_count")
+    updates = arrivals.groupBy("source_table", "object_id", "update_ts").agg(F.min("fetched_at").alias("fetched_at"))
+    counts = (
+        F.struct(
+            F.lit(hours).alias("overlap_hours"),
+            F.count("*").alias("update_count"),
+            F.count_if(_came_later_than(hours)).alias("later_count"),
+        )
+        for hours in overlaps
     )
+    per_feed = updates.groupBy("source_table").agg(F.array(*counts).alias("counts"))
+    return per_feed.select("source_table", F.inline("counts"))
 
 
 def ignored_courier_renames(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -110,12 +107,14 @@ def ignored_courier_renames(spark: SparkSession, source_dir: str) -> DataFrame:
         ordered.rows.where("courier_name != name_before")
         .groupBy("courier_id")
         .agg(
-            *exprs(
-                "min_by(name_before, arrival_id) AS stored_name",
-                "max_by(courier_name, arrival_id) AS latest_name",
-                "count(*) AS name_changes",
-                "max_by(fetched_at, arrival_id) AS changed_at",
-            )
+            F.min_by("name_before", "arrival_id").alias("stored_name"),
+            F.max_by("courier_name", "arrival_id").alias("latest_name"),
+            F.count("*").alias("name_changes"),
+            F.max_by("fetched_at", "arrival_id").alias("changed_at"),
         )
         .where("stored_name != latest_name")
     )
+
+
+def _came_later_than(hours: int) -> Column:
+    return F.col("fetched_at") - F.make_dt_interval(hours=F.lit(hours)) > F.col("update_ts")

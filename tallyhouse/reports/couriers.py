@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from tallyhouse.functions import exprs
-from tallyhouse.functions.money import MONEY, STANDARD_TARIFF, TOTAL, Tariff
-from tallyhouse.model.marts import COURIER_MONTH, MONTH_START, courier_months, with_order_month
+from tallyhouse.functions.money import MONEY, STANDARD_TARIFF, Tariff, as_total
+from tallyhouse.model.marts import COURIER_MONTH, courier_months, ledger_month_start, with_order_month
 from tallyhouse.model.records import API_VERSION, COURIER, DELIVERY
 from tallyhouse.operators.lookups import lookup
 from tallyhouse.operators.merges import latest
@@ -17,50 +17,53 @@ from tallyhouse.plans.snapshot import Source, snapshot_of
 from tallyhouse.runtime import checkpoint
 
 
-def delivery_payouts(deliveries: DataFrame, tariff: Tariff = STANDARD_TARIFF, label: str = "delivery_key") -> DataFrame:
-    """What each delivery pays under the tier that its courier earned that month, beside its column `label`.
+def delivery_payouts(deliveries: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
+    """What each delivery pays under the tier that its courier earned that month.
 
     The monthly mean is aggregated and joined back; a window would sort a whole fleet's month in one task.
     """
-    deliveries = checkpoint(deliveries.select(label, *COURIER_MONTH, "rate", "sum", "tip_sum"))
+    deliveries = checkpoint(deliveries.select("delivery_key", "order_key", *COURIER_MONTH, "rate", "sum", "tip_sum"))
     tiers = courier_months(deliveries, tariff).select(*COURIER_MONTH, "rate_avg", "tier")
-    payout = _of_tier(tier.payout("sum") for tier in tariff.tiers)
-    return lookup(deliveries, tiers, COURIER_MONTH).selectExpr(
-        label,
+    order_sum = F.col("sum")
+    payout = _of_tier(tier.payout(order_sum) for tier in tariff.tiers)
+    return lookup(deliveries, tiers, COURIER_MONTH).select(
+        "delivery_key",
+        "order_key",
         *COURIER_MONTH,
-        "sum AS order_sum",
+        order_sum.alias("order_sum"),
         "rate_avg",
-        f"{_of_tier(tier.percent for tier in tariff.tiers)} AS payout_percent",
-        f"CAST({payout} AS decimal(18,4)) AS payout",
-        f"{payout} = {_of_tier(tier.minimum for tier in tariff.tiers)} AS at_minimum",
+        _of_tier(tier.percent for tier in tariff.tiers).alias("payout_percent"),
+        payout.cast("decimal(18,4)").alias("payout"),
+        (payout == _of_tier(tier.minimum for tier in tariff.tiers)).alias("at_minimum"),
     )
 
 
 def reward_comparison(deliveries: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
     """Each courier month's reward with the payment fee on tips only, and on tips and payout together."""
-    on_tips = replace(tariff, fee_on_payout=False).courier_reward("payout", "tips")
-    on_both = replace(tariff, fee_on_payout=True).courier_reward("payout", "tips")
-    return courier_months(deliveries, tariff).selectExpr(
+    payout, tips = F.col("payout"), F.col("tips")
+    on_tips = replace(tariff, fee_on_payout=False).courier_reward(payout, tips)
+    on_both = replace(tariff, fee_on_payout=True).courier_reward(payout, tips)
+    return courier_months(deliveries, tariff).select(
         *COURIER_MONTH,
-        f"{on_tips} AS reward_documented",
-        f"{on_both} AS reward_as_coded",
-        f"CAST({on_tips} - {on_both} AS {MONEY}) AS difference",
+        on_tips.alias("reward_documented"),
+        on_both.alias("reward_as_coded"),
+        (on_tips - on_both).cast(MONEY).alias("difference"),
     )
 
 
 def tier_moves(deliveries: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
     """Per month, how many couriers came from which tier to which; tier 0 means no deliveries the month before."""
-    tiers = courier_months(deliveries, tariff).selectExpr(
-        *COURIER_MONTH, "deliveries", f"{_of_tier(tier.percent for tier in tariff.tiers)} AS to_percent"
-    )
-    by_month = "PARTITION BY courier_id ORDER BY settlement_year * 12 + settlement_month"
-    moves = tiers.selectExpr(
-        "*",
-        f"{MONTH_START} AS month_start",
-        f"coalesce(max(to_percent) OVER ({by_month} RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING), 0) AS from_percent",
+    percent = _of_tier(tier.percent for tier in tariff.tiers)
+    month_number = F.col("settlement_year") * 12 + F.col("settlement_month")
+    month_before = Window.partitionBy("courier_id").orderBy(month_number).rangeBetween(-1, -1)
+    moves = courier_months(deliveries, tariff).select(
+        ledger_month_start().alias("month_start"),
+        F.zeroifnull(F.max(percent).over(month_before)).alias("from_percent"),
+        percent.alias("to_percent"),
+        "deliveries",
     )
     return moves.groupBy("month_start", "from_percent", "to_percent").agg(
-        *exprs("count(*) AS courier_count", "sum(deliveries) AS delivery_count")
+        F.count("*").alias("courier_count"), F.sum("deliveries").alias("delivery_count")
     )
 
 
@@ -72,25 +75,23 @@ def restatements(
     Both ledgers come from one pass: a timely record takes part in both views, any other only in the final one.
     """
     dated = with_order_month(records.drop("address", "delivery_ts"), orders, "left")
-    timely = f"fetched_at < CAST(add_months({MONTH_START}, 1) AS timestamp_ntz)"
-    views = dated.selectExpr("*", f"explode(IF({timely}, array(true, false), array(true))) AS is_final")
+    is_timely, is_final = F.to_date("fetched_at") <= F.last_day(ledger_month_start()), F.col("is_final")
+    views = dated.withColumn("is_final", F.explode(F.lit([True, False]))).where(is_final | is_timely)
     current = latest(views, ["delivery_key", "is_final"], API_VERSION).where("settlement_year IS NOT NULL")
     months = courier_months(lookup(current, couriers.select("courier_id"), "courier_id"), tariff, "is_final")
-    reward = tariff.courier_reward("payout", "tips")
+
+    reward = tariff.courier_reward(F.col("payout"), F.col("tips"))
+    at_close, final = (F.zeroifnull(F.max(F.when(view, reward))) for view in (~is_final, is_final))
     rewards = months.groupBy(*COURIER_MONTH).agg(
-        *exprs(
-            f"CAST(sum(IF(is_final, 0, {reward})) AS {MONEY}) AS reward_at_close",
-            f"CAST(sum(IF(is_final, {reward}, 0)) AS {MONEY}) AS reward_final",
-        )
+        at_close.alias("reward_at_close"), final.alias("reward_final"), as_total(final - at_close).alias("adjustment")
     )
-    adjustment = f"CAST(reward_final - reward_at_close AS {TOTAL}) AS adjustment"
-    return rewards.where("reward_final != reward_at_close").selectExpr("*", adjustment)
+    return rewards.where("adjustment != 0")
 
 
 def tiered_payout(spark: SparkSession, source: Source) -> DataFrame:
-    """The payout for each single loaded delivery."""
+    """The payout for each single loaded delivery, under the tier that its courier's monthly mean rating earns."""
     data = snapshot_of(spark, source)
-    return delivery_payouts(data.monthly_deliveries, data.tariff)
+    return delivery_payouts(data.monthly_deliveries, data.tariff).drop("order_key")
 
 
 def courier_reward(spark: SparkSession, source: Source) -> DataFrame:
@@ -111,7 +112,6 @@ def ledger_restatements(spark: SparkSession, source: Source) -> DataFrame:
     return restatements(data.valid(DELIVERY), data.orders, data.known(COURIER, "courier_id"), data.tariff)
 
 
-def _of_tier(values: Iterable[object]) -> str:
+def _of_tier(values: Iterable[object]) -> Column:
     """The entry of `values` for the row's `tier`."""
-    cases = " ".join(f"WHEN {number} THEN {value}" for number, value in enumerate(values))
-    return f"CASE tier {cases} END"
+    return F.array(*map(F.lit, values))[F.col("tier")]

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.functions import exprs
 from tallyhouse.functions.keys import fingerprint
-from tallyhouse.functions.money import STANDARD_TARIFF, Tariff, line_total, total, total_of
+from tallyhouse.functions.money import STANDARD_TARIFF, Tariff, as_total, line_total, total_of
 from tallyhouse.functions.times import month_start
 from tallyhouse.model.facts import IS_CLOSED
 from tallyhouse.model.records import PAYMENT, RESTAURANT
@@ -33,11 +33,14 @@ def monthly_margin(settlements: DataFrame, ledger: DataFrame) -> DataFrame:
     from_couriers = ledger.selectExpr(
         "settlement_year", "settlement_month", "courier_tips_sum AS tips_sum", "courier_reward_sum AS courier_rewards"
     )
-    both = union_all([from_restaurants, from_couriers])
-    months = both.groupBy("settlement_year", "settlement_month").agg(
-        *exprs(*(f"{total_of(amount)} AS {amount}" for amount in both.columns[2:]))
+    amounts = ("sales_sum", "restaurant_fees", "restaurant_rewards", "tips_sum", "courier_rewards")
+    margin = F.col("restaurant_fees") + F.col("tips_sum") - F.col("courier_rewards")
+    return (
+        union_all([from_restaurants, from_couriers])
+        .groupBy("settlement_year", "settlement_month")
+        .agg(*(total_of(amount).alias(amount) for amount in amounts))
+        .withColumn("margin", as_total(margin))
     )
-    return months.selectExpr("*", f"{total('restaurant_fees + tips_sum - courier_rewards')} AS margin")
 
 
 def order_reconciliation(orders: DataFrame, payments: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -47,63 +50,55 @@ def order_reconciliation(orders: DataFrame, payments: DataFrame, deliveries: Dat
     """
     stacked = union_all(
         [
-            orders.where(IS_CLOSED).selectExpr("order_key", "true AS is_order"),
-            payments.selectExpr("order_key", f"{line_total('lines', 'product_cost')} AS paid"),
+            orders.where(IS_CLOSED).selectExpr("order_key", "true AS is_closed"),
+            payments.select("order_key", line_total("lines", "product_cost").alias("paid")),
             deliveries.selectExpr("order_key", "sum AS delivered"),
         ]
     )
     totals = stacked.groupBy("order_key").agg(
-        *exprs(
-            "any(is_order) AS is_closed",
-            "count(paid) AS payment_count",
-            f"{total_of('paid')} AS paid_sum",
-            "count(delivered) AS delivery_count",
-            f"{total_of('delivered')} AS delivered_sum",
-        )
+        F.bool_or("is_closed").alias("is_closed"),
+        F.count("paid").alias("payment_count"),
+        total_of("paid").alias("paid_sum"),
+        F.count("delivered").alias("delivery_count"),
+        total_of("delivered").alias("delivered_sum"),
     )
-    verdict = """
-        CASE WHEN payment_count + delivery_count = 0 THEN 'neither'
-             WHEN payment_count = 0 THEN 'no_payment'
-             WHEN delivery_count = 0 THEN 'no_delivery'
-             WHEN paid_sum != delivered_sum THEN 'amount_differs'
-             ELSE 'matched'
-        END AS verdict"""
-    return totals.where("is_closed").selectExpr("* EXCEPT (is_closed)", verdict)
+    unpaid, undelivered = F.col("payment_count") == 0, F.col("delivery_count") == 0
+    verdict = (
+        F.when(unpaid & undelivered, "neither")
+        .when(unpaid, "no_payment")
+        .when(undelivered, "no_delivery")
+        .when(F.col("paid_sum") != F.col("delivered_sum"), "amount_differs")
+        .otherwise("matched")
+    )
+    return totals.where("is_closed").drop("is_closed").withColumn("verdict", verdict)
 
 
 def resent_payments(payments: DataFrame) -> DataFrame:
     """The payments with the same order and the same lines, in any order, as a payment with a lower id."""
-    lines = "sort_array(transform(lines, line -> struct(line.product_id, line.quantity, line.product_cost)))"
-    content = fingerprint(f"to_json(struct(order_key, {lines}))")
-    described = payments.where("size(lines) > 0").selectExpr(
+    lines = F.transform("lines", lambda line: F.struct(line["product_id"], line["quantity"], line["product_cost"]))
+    described = payments.where("size(lines) > 0").select(
         "event_id",
-        "order_key AS order_id",
-        f"{line_total('lines', 'product_cost')} AS duplicated_sum",
-        f"{content} AS content",
+        F.col("order_key").alias("order_id"),
+        line_total("lines", "product_cost").alias("duplicated_sum"),
+        fingerprint(F.to_json(F.struct("order_key", F.sort_array(lines)))).alias("content"),
     )
     with_original = first_of_equals(checkpoint(described), "content", "event_id", "original_event_id")
-    return with_original.where("event_id > original_event_id").select(
-        "event_id", "original_event_id", "order_id", "duplicated_sum"
-    )
+    resent = with_original.where("event_id > original_event_id")
+    return resent.select("event_id", "original_event_id", "order_id", "duplicated_sum")
 
 
 def price_deviations(payments: DataFrame, listings: DataFrame) -> DataFrame:
     """The payment lines whose price isn't that of the product's last listing when the order was placed."""
-    lines = payments.selectExpr("event_id", "order_date", "posexplode(lines) AS (line_no, line)").selectExpr(
-        "event_id", "line_no", "order_date", "line.product_id", "line.price AS paid_price", "line.quantity"
+    line_id, tie_breakers = ["event_id", "line_no"], ["arrival_id", "menu_position"]
+    lines = payments.select("*", F.posexplode("lines").alias("line_no", "line")).selectExpr(
+        *line_id, "order_date", "line.product_id", "line.price AS paid_price", "line.quantity"
     )
-    tie_breakers = ["arrival_id", "menu_position"]
     listed = listings.selectExpr("product_id", "update_ts", "product_price AS menu_price", *tie_breakers)
     prices = latest(listed, ["product_id", "update_ts"], tie_breakers).drop(*tie_breakers)
-    line_id = ["event_id", "line_no"]
     priced = as_of_join(lines, prices, ["product_id"], at="order_date", since="update_ts", probe_id=line_id)
-    return priced.where("paid_price IS DISTINCT FROM menu_price").selectExpr(
-        "event_id",
-        "line_no",
-        "product_id",
-        "paid_price",
-        "menu_price",
-        "CAST((paid_price - menu_price) * quantity AS decimal(26,2)) AS overcharge",
+    overcharge = (F.col("paid_price") - F.col("menu_price")) * F.col("quantity")
+    return priced.where("paid_price IS DISTINCT FROM menu_price").select(
+        *line_id, "product_id", "paid_price", "menu_price", overcharge.cast("decimal(26,2)").alias("overcharge")
     )
 
 
@@ -116,7 +111,7 @@ def sales_off_the_menu(sales: DataFrame, orders: DataFrame, listings: DataFrame,
     sold = (
         lookup(sales, orders.where(IS_CLOSED).select("order_key", "restaurant_id"), "order_key")
         .groupBy(*offer)
-        .agg(*exprs("count(*) AS line_count", f"{total_of('total_sum')} AS total_sum"))
+        .agg(F.count("*").alias("line_count"), total_of("total_sum").alias("total_sum"))
     )
     foreign = sold.join(listings.select(*offer).distinct(), offer, "left_anti")
     owners = products.selectExpr("product_id", "restaurant_id AS listed_by")
@@ -130,18 +125,15 @@ def money_on_unclosed_orders(
 
     Restaurants are settled for closed orders only, while couriers are paid for every delivery.
     """
-    unclosed = orders.where(f"NOT {IS_CLOSED}").selectExpr(
-        "order_key", f"{month_start('order_ts')} AS month_start", "order_status"
-    )
-    amounts = union_all([sales.select("order_key", "total_sum"), delivery_payouts(deliveries, tariff, "order_key")])
-    stacked = union_all([unclosed.selectExpr("*", "true AS is_order"), lookup(amounts, unclosed, "order_key")])
+    month = month_start("order_ts").alias("month_start")
+    unclosed = orders.where(~F.expr(IS_CLOSED)).select("order_key", month, "order_status")
+    amounts = union_all([sales.select("order_key", "total_sum"), delivery_payouts(deliveries, tariff)])
+    stacked = union_all([unclosed.withColumn("is_order", F.lit(True)), lookup(amounts, unclosed, "order_key")])
     return stacked.groupBy("month_start", "order_status").agg(
-        *exprs(
-            "count(is_order) AS order_count",
-            f"{total_of('total_sum')} AS unsettled_sales",
-            "count(payout) AS delivery_count",
-            f"{total_of('payout')} AS courier_payouts",
-        )
+        F.count("is_order").alias("order_count"),
+        total_of("total_sum").alias("unsettled_sales"),
+        F.count("payout").alias("delivery_count"),
+        total_of("payout").alias("courier_payouts"),
     )
 
 
@@ -154,7 +146,7 @@ def platform_margin(spark: SparkSession, source: Source) -> DataFrame:
 def reconcile_order_amounts(spark: SparkSession, source: Source) -> DataFrame:
     """Closed orders matched against their payments and deliveries, to explain why the two marts disagree."""
     data = snapshot_of(spark, source)
-    return order_reconciliation(data.current_orders, data.valid(PAYMENT), data.current_deliveries)
+    return order_reconciliation(data.current_orders, data.valid(PAYMENT), data.delivery_figures)
 
 
 def duplicate_payments(spark: SparkSession, source: Source) -> DataFrame:

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.functions import exprs
-from tallyhouse.functions.money import line_total, total
+from tallyhouse.functions.money import as_total, line_total
 from tallyhouse.model.records import PAYMENT
 from tallyhouse.operators.lookups import lookup
 from tallyhouse.operators.merges import latest
@@ -15,31 +15,30 @@ from tallyhouse.plans.snapshot import Source, snapshot_of
 
 def ranked_accounts(accounts: DataFrame, ranks: DataFrame, payments: DataFrame, users: DataFrame) -> DataFrame:
     """Each account with its customer's login, its spending, and the highest rank whose threshold that reaches."""
-    spending = payments.groupBy("account_id").agg(*exprs(f"sum({line_total('lines', 'product_cost')}) AS spent"))
+    spending = payments.groupBy("account_id").agg(F.sum(line_total("lines", "product_cost")).alias("spent"))
     logins = users.selectExpr("user_id AS order_user_id", "user_login")
-    named = lookup(accounts.selectExpr("id AS account_id", "order_user_id"), logins, "order_user_id", "left")
-    spenders = named.join(spending, "account_id", "left").selectExpr(
-        "account_id", "order_user_id", "user_login", f"{total('spent')} AS spent_sum"
-    )
-    ladder = latest(ranks, ["min_payment_threshold"], ["id"]).selectExpr(
-        "min_payment_threshold", "id AS rank_id", "name AS rank_name", "bonus_percent"
+    named = lookup(accounts.withColumnRenamed("id", "account_id"), logins, "order_user_id", "left")
+    spenders = named.join(spending, "account_id", "left").select(
+        "account_id", "order_user_id", "user_login", as_total("spent").alias("spent_sum")
     )
+    ladder = latest(ranks, ["min_payment_threshold"], ["id"]).withColumnsRenamed({"id": "rank_id", "name": "rank_name"})
     return as_of_join(spenders, ladder, [], at="spent_sum", since="min_payment_threshold", probe_id=["account_id"])
 
 
 def running_balances(payments: DataFrame) -> DataFrame:
     """Each payment's bonuses, its account's balance after it in commit order, and the lowest balance so far."""
-    movements = payments.selectExpr(
+    movements = payments.select(
         "event_id",
         "account_id",
-        f"{line_total('lines', 'bonus_grant')} AS granted",
-        f"{line_total('lines', 'bonus_payment')} AS spent",
+        line_total("lines", "bonus_grant").alias("granted"),
+        line_total("lines", "bonus_payment").alias("spent"),
     )
-    ordered = OrderedGroups.of(movements, ["account_id"], ["event_id"])
-    balances = ordered.running("balance", "sum", "granted - spent").running("lowest", "min", "balance")
-    return balances.rows.selectExpr(
-        *movements.columns, f"{total('balance')} AS balance", f"{total('lowest')} AS lowest_balance"
+    balances = (
+        OrderedGroups.of(movements, ["account_id"], ["event_id"])
+        .running("balance", "sum", F.col("granted") - F.col("spent"))
+        .running("lowest_balance", "min", "balance")
     )
+    return balances.rows.withColumns({name: as_total(name) for name in ("balance", "lowest_balance")})
 
 
 def loyalty_ranks(spark: SparkSession, source: Source) -> DataFrame:

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.functions import exprs
 from tallyhouse.functions.times import seconds_between
 from tallyhouse.model.records import ORDER
 from tallyhouse.operators.merges import latest
@@ -14,17 +14,17 @@ from tallyhouse.plans.snapshot import Source, snapshot_of
 
 def status_transitions(versions: DataFrame) -> DataFrame:
     """Per restaurant and pair of statuses, how often orders made that move and how long they stayed before it."""
-    states = versions.select("order_key", "update_ts", "arrival_id", "order_status", "restaurant_id")
+    states = versions.selectExpr("order_key", "update_ts", "arrival_id", "order_status AS to_status", "restaurant_id")
     moves = (
         OrderedGroups.of(latest(states, ["order_key", "update_ts"], ["arrival_id"]), ["order_key"], ["update_ts"])
-        .previous("from_status", "order_status")
-        .where("order_status IS DISTINCT FROM from_status")
+        .previous("from_status", "to_status")
+        .where("to_status IS DISTINCT FROM from_status")
         .previous("since", "update_ts")
-        .rows.where("from_status IS NOT NULL")
-        .selectExpr("*", "order_status AS to_status", f"{seconds_between('since', 'update_ts')} AS seconds")
+        .where("from_status IS NOT NULL")
     )
-    return moves.groupBy("restaurant_id", "from_status", "to_status").agg(
-        *exprs("count(*) AS change_count", "sum(seconds) AS total_seconds", "max(seconds) AS max_seconds")
+    seconds = seconds_between("since", "update_ts")
+    return moves.rows.groupBy("restaurant_id", "from_status", "to_status").agg(
+        F.count("*").alias("change_count"), F.sum(seconds).alias("total_seconds"), F.max(seconds).alias("max_seconds")
     )
 
 

@@ -7,83 +7,68 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from tallyhouse.functions import exprs
-from tallyhouse.functions.money import MONEY, TOTAL, total, total_of
+from tallyhouse.functions.money import TOTAL, as_total, total_of
 from tallyhouse.functions.times import month_start
 from tallyhouse.model.facts import IS_CLOSED
+from tallyhouse.model.marts import RESTAURANT_DAY, closed_orders
+from tallyhouse.model.records import RESTAURANT
 from tallyhouse.operators.lookups import lookup
 from tallyhouse.plans.snapshot import Source, snapshot_of
 from tallyhouse.runtime import checkpoint, scratch_folder
 from tallyhouse.store.monthly import publish_months, read_months
 
-_BY_DAY = "PARTITION BY restaurant_id ORDER BY settlement_date"
-
 
 def settled_orders(sales: DataFrame, orders: DataFrame, restaurants: DataFrame, users: DataFrame) -> DataFrame:
     """One row per closed order that has sale lines, with its restaurant, its customer and its amounts."""
-    payments = sales.groupBy("order_key", "event_id").agg(
-        *exprs("sum(count) AS units", "sum(total_sum) AS cost", "sum(bonus_payment) AS paid", "sum(bonus_grant) AS granted")
-    )
-    amounts = payments.groupBy("order_key").agg(
-        *exprs(
-            "count(*) AS payment_count",
-            "sum(units) AS units",
-            f"{total_of('cost')} AS total_sum",
-            f"{total_of('paid')} AS bonus_payment_sum",
-            f"{total_of('granted')} AS bonus_grant_sum",
-        )
+    amounts = sales.groupBy("order_key").agg(
+        F.count_if(F.col("line_no") == 0).alias("payment_count"),
+        F.sum("count").alias("units"),
+        total_of("total_sum").alias("total_sum"),
+        total_of("bonus_payment").alias("bonus_payment_sum"),
+        total_of("bonus_grant").alias("bonus_grant_sum"),
     )
-    settled = orders.where(IS_CLOSED).join(amounts, "order_key")
+    settled = closed_orders(orders).join(amounts, "order_key")
     named = lookup(settled, restaurants.select("restaurant_id", "restaurant_name"), "restaurant_id")
-    return lookup(named, users.select("user_id", "user_login"), "user_id").selectExpr(
-        "order_key",
-        "restaurant_id",
-        "restaurant_name",
-        "date(order_ts) AS settlement_date",
-        "order_ts",
-        "user_login",
-        *amounts.columns[1:],
-    )
+    described = ("order_key", "restaurant_id", "restaurant_name", "settlement_date", "order_ts", "user_login")
+    return lookup(named, users.select("user_id", "user_login"), "user_id").select(*described, *amounts.columns[1:])
 
 
 def monthly_statements(settlements: DataFrame) -> DataFrame:
     """Each restaurant's monthly totals, with the change on the calendar month before and the year so far."""
-    months = settlements.groupBy("restaurant_id", *exprs(f"{month_start('settlement_date')} AS month_start")).agg(
-        *exprs(
-            "count(*) AS trading_days",
-            f"{total_of('orders_total_sum')} AS total_sum",
-            f"{total_of('order_processing_fee')} AS fee_sum",
-            f"{total_of('restaurant_reward_sum')} AS reward_sum",
-        )
+    months = settlements.groupBy("restaurant_id", month_start("settlement_date").alias("month_start")).agg(
+        F.count("*").alias("trading_days"),
+        total_of("orders_total_sum").alias("total_sum"),
+        total_of("order_processing_fee").alias("fee_sum"),
+        total_of("restaurant_reward_sum").alias("reward_sum"),
     )
-    by_month = "PARTITION BY restaurant_id ORDER BY year(month_start) * 12 + month(month_start)"
-    month_before = f"max(reward_sum) OVER ({by_month} RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
-    year_to_date = "sum(reward_sum) OVER (PARTITION BY restaurant_id, year(month_start) ORDER BY month_start)"
-    return months.selectExpr(
+    reward, year = F.col("reward_sum"), F.year("month_start")
+    month_before = Window.partitionBy("restaurant_id").orderBy(year * 12 + F.month("month_start")).rangeBetween(-1, -1)
+    year_so_far = Window.partitionBy("restaurant_id", year).orderBy("month_start")
+    return months.select(
         "*",
-        f"CAST(reward_sum - {month_before} AS {TOTAL}) AS reward_change",
-        f"{total(year_to_date)} AS reward_year_to_date",
+        (reward - F.max(reward).over(month_before)).cast(TOTAL).alias("reward_change"),
+        as_total(F.sum(reward).over(year_so_far)).alias("reward_year_to_date"),
     )
 
 
 def daily_trend(settlements: DataFrame) -> DataFrame:
     """Each restaurant's reward for every day from its first settlement to its last, with a weekly and a running sum."""
-    next_day = f"lead(settlement_date) OVER ({_BY_DAY})"
-    gaps = settlements.selectExpr("*", f"coalesce(datediff({next_day}, settlement_date), 1) AS gap")
-    days = gaps.selectExpr("*", "explode(sequence(0, gap - 1)) AS days_since_sale").selectExpr(
-        "restaurant_id",
-        "settlement_date + days_since_sale AS settlement_date",
-        f"CAST(IF(days_since_sale = 0, restaurant_reward_sum, 0) AS {MONEY}) AS reward",
-        "days_since_sale",
+    by_day = Window.partitionBy("restaurant_id").orderBy("settlement_date")
+    idle_days = F.zeroifnull(F.datediff(F.lead("settlement_date").over(by_day), "settlement_date") - 1)
+    reward = F.when(F.col("days_since_sale") == 0, F.col("restaurant_reward_sum")).otherwise(0)
+    days = (
+        settlements.withColumn("idle_days", idle_days)
+        .withColumn("days_since_sale", F.explode(F.sequence(F.lit(0), "idle_days")))
+        .withColumns({"settlement_date": F.date_add("settlement_date", "days_since_sale"), "reward": reward})
     )
-    week = f"sum(reward) OVER ({_BY_DAY} ROWS 6 PRECEDING)"
-    so_far = f"sum(reward) OVER ({_BY_DAY} ROWS UNBOUNDED PRECEDING)"
-    return days.selectExpr(
-        "* EXCEPT (days_since_sale)",
-        f"{total(week)} AS reward_7_days",
-        f"{total(so_far)} AS reward_to_date",
+    return days.select(
+        *RESTAURANT_DAY,
+        "reward",
+        as_total(F.sum("reward").over(by_day.rowsBetween(-6, 0))).alias("reward_7_days"),
+        as_total(F.sum("reward").over(by_day)).alias("reward_to_date"),
         "days_since_sale",
     )
 
@@ -94,11 +79,19 @@ def net_transfers(settlements: DataFrame) -> DataFrame:
     A day on which bonuses exceed the restaurant's share cannot be paid out, so it is withheld from the days after
     it. Money never flows back, which makes the total transferred the highest that the running total has been.
     """
-    rewards = settlements.selectExpr("restaurant_id", "settlement_date", "restaurant_reward_sum AS reward")
-    earned = rewards.selectExpr("*", f"sum(reward) OVER ({_BY_DAY}) AS earned")
-    paid = earned.selectExpr("*", f"greatest(max(earned) OVER ({_BY_DAY}), 0) AS paid")
-    transfer = f"paid - coalesce(lag(paid) OVER ({_BY_DAY}), 0)"
-    return paid.selectExpr(*rewards.columns, f"{total(transfer)} AS transfer", f"{total('paid - earned')} AS debt")
+    by_day = Window.partitionBy("restaurant_id").orderBy("settlement_date")
+    earned, paid = F.col("earned"), F.col("paid")
+    return (
+        settlements.withColumnRenamed("restaurant_reward_sum", "reward")
+        .withColumn("earned", F.sum("reward").over(by_day))
+        .withColumn("paid", F.greatest(F.max(earned).over(by_day), F.lit(0)))
+        .select(
+            *RESTAURANT_DAY,
+            "reward",
+            as_total(paid - F.zeroifnull(F.lag(paid).over(by_day))).alias("transfer"),
+            as_total(paid - earned).alias("debt"),
+        )
+    )
 
 
 def best_sellers(sales: DataFrame, orders: DataFrame, products: DataFrame, places: int) -> DataFrame:
@@ -107,15 +100,15 @@ def best_sellers(sales: DataFrame, orders: DataFrame, products: DataFrame, place
     The month's revenue is a separate aggregate, which lets Spark cut each group to `places` rows before the shuffle.
     """
     group = ["restaurant_id", "month_start"]
-    months = orders.where(IS_CLOSED).selectExpr("order_key", "restaurant_id", f"{month_start('order_ts')} AS month_start")
+    months = orders.where(IS_CLOSED).select("order_key", "restaurant_id", month_start("order_ts").alias("month_start"))
     sold = checkpoint(
         lookup(sales, months, "order_key")
         .groupBy(*group, "product_id")
-        .agg(*exprs("sum(count) AS units", f"{total_of('total_sum')} AS revenue"))
+        .agg(F.sum("count").alias("units"), total_of("total_sum").alias("revenue"))
     )
-    place = "row_number() OVER (PARTITION BY restaurant_id, month_start ORDER BY revenue DESC, product_id) AS place"
-    top = sold.selectExpr("*", place).where(f"place <= {places}")
-    revenue = sold.groupBy(*group).agg(*exprs(f"{total_of('revenue')} AS month_revenue"))
+    by_revenue = Window.partitionBy(*group).orderBy(F.desc("revenue"), "product_id")
+    top = sold.withColumn("place", F.row_number().over(by_revenue)).where(F.col("place") <= places)
+    revenue = sold.groupBy(*group).agg(total_of("revenue").alias("month_revenue"))
     named = lookup(top.join(revenue, group), products.select("product_id", "product_name"), "product_id")
     return named.select(*group, "place", "product_id", "product_name", "units", "revenue", "month_revenue")
 
@@ -152,5 +145,5 @@ def restaurant_transfers(spark: SparkSession, source: Source) -> DataFrame:
 
 def top_products(spark: SparkSession, source: Source, places: int = 5) -> DataFrame:
     """Each restaurant's best-selling products per month."""
-    data = snapshot_of(spark, source)
+    data = snapshot_of(spark, source).parse_once(RESTAURANT)
     return best_sellers(data.paid_lines, data.orders, data.products, places)

@@ -85,6 +85,11 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of `rows`, from file sizes and without running a job."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Share the parsing of `rows` among idle cores when the input is too small to split by itself.
 
@@ -92,7 +97,7 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     if rows.isStreaming:
         return rows
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    size = estimated_bytes(rows)
     splits = size // SMALLEST_SPLIT_BYTES + 1
     worthwhile = min(size // SMALLEST_PARSE_BYTES + 1, rows.sparkSession.sparkContext.defaultParallelism)
     return rows.repartition(worthwhile) if worthwhile >= 2 * splits else rows

@@ -50,9 +50,8 @@ def read_export(spark: SparkSession, folder: str, cursor: datetime) -> DataFrame
     """
     lines = spark.read.text(folder, recursiveFileLookup=True).withColumnRenamed("value", "object_value")
     checked = validate(lines, "object_value", _KEY_AND_TIME)
-    return checked.where(f"reason IS NOT NULL OR update_ts > {timestamp(cursor)}").select(
-        "object_id", "update_ts", "object_value", "reason"
-    )
+    wanted = checked.where(F.isnotnull("reason") | (F.col("update_ts") > timestamp(cursor)))
+    return wanted.select("object_id", "update_ts", "object_value", "reason")
 
 
 def extract_export(spark: SparkSession, folder: str, cursor: datetime, target: str) -> tuple[DataFrame, DataFrame]:

@@ -63,7 +63,11 @@ class Landing:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, as_of: date | None = None, elsewhere: Mapping[Feed, DataFrame] | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        as_of: date | None = None,
+        elsewhere: Mapping[Feed, DataFrame] | None = None,
     ) -> None:
         self.spark = configure(spark)
         self.path = path
@@ -83,7 +87,7 @@ class Landing:
         if self.as_of is None:
             return rows
         if feed in POLLED_FEEDS:
-            return rows.where(f"fetched_at < {timestamp(self.as_of)}")
+            return rows.where(F.col("fetched_at") < timestamp(self.as_of))
         return _committed_before(rows, self.as_of) if feed == BONUS_OUTBOX else rows
 
     def read_stream(self, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
@@ -96,5 +100,5 @@ class Landing:
 
 def _committed_before(outbox: DataFrame, day: date) -> DataFrame:
     """The outbox has no arrival time, but nothing after the first event of `day` can have come before it."""
-    [(first_of_day,)] = outbox.where(f"event_ts >= {timestamp(day)}").agg(F.min("id")).collect()
-    return outbox if first_of_day is None else outbox.where(f"id < {first_of_day}")
+    [(first_of_day,)] = outbox.where(F.col("event_ts") >= timestamp(day)).agg(F.min("id")).collect()
+    return outbox if first_of_day is None else outbox.where(F.col("id") < first_of_day)

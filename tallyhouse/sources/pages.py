@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import exprs
+from tallyhouse.functions.columns import ColumnOrName
 from tallyhouse.functions.json import FINE_TIME, TEXT
 from tallyhouse.operators.lookups import lookup
-from tallyhouse.operators.merges import latest
+from tallyhouse.operators.merges import earliest, latest
 from tallyhouse.operators.payloads import Field, record_array
 from tallyhouse.runtime import checkpoint, spread
 from tallyhouse.sources.landing import API_PAGES, Landing
@@ -38,13 +38,14 @@ _DELIVERY_KEYS = (
 )
 
 
-def parse_pages(responses: DataFrame, records: str, page_size: int = PAGE_SIZE) -> DataFrame:
+def parse_pages(responses: DataFrame, records: Column, page_size: int = PAGE_SIZE) -> DataFrame:
     """The last response for each offset that a scan can reach, with `records` in place of its body.
 
-    `records` is an expression that turns the body into an array of structs, or null if it is no JSON array.
+    `records` turns the body into an array of structs, or into null if it is no JSON array.
     """
-    reachable = responses.where(f"page_offset >= 0 AND page_offset % {page_size} = 0")
-    parsed = spread(reachable).selectExpr("* EXCEPT (body)", f"{records} AS records")
+    offset = F.col("page_offset")
+    reachable = responses.where((offset >= 0) & (offset % page_size == 0))
+    parsed = spread(reachable).withColumn("records", records).drop("body")
     return latest(parsed, [*SCAN, "page_offset"], ["response_id"])
 
 
@@ -54,36 +55,30 @@ def scan_outcomes(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     Each page calls for the first page and for the one after it. The scan stops at the lowest offset that is
     called for and holds no records. That takes two aggregates, and never walks a scan page by page.
     """
-    state = f"""
-        CASE WHEN http_status >= {FIRST_ERROR_STATUS} THEN 'http_error'
-             WHEN records IS NULL THEN 'not_an_array'
-             WHEN size(records) = 0 THEN 'end'
-             ELSE 'records'
-        END"""
-    offsets = pages.selectExpr(
-        *SCAN,
-        f"stack(3, page_offset, {state}, http_status, try_add(page_offset, {page_size}), NULL, NULL, 0L, NULL, NULL) "
-        "AS (stopped_at, state, http_status)",
+    state = (
+        F.when(F.col("http_status") >= FIRST_ERROR_STATUS, "http_error")
+        .when(F.isnull("records"), "not_an_array")
+        .when(F.size("records") == 0, "end")
+        .otherwise("records")
     )
-    return (
-        offsets.groupBy(*SCAN, "stopped_at")
-        .agg(*exprs("coalesce(max(state), 'missing_page') AS state", "max(http_status) AS http_status"))
-        .where("state != 'records'")
-        .groupBy(*SCAN)
+    called_for = F.array(F.lit(0), "page_offset", F.try_add("page_offset", F.lit(page_size)))
+    is_own = F.col("page_offset") == F.col("stopped_at")
+    offsets = (
+        pages.withColumn("stopped_at", F.explode(called_for))
+        .groupBy(*SCAN, "stopped_at")
         .agg(
-            *exprs(
-                "min(stopped_at) AS stopped_at",
-                "nullif(min_by(state, stopped_at), 'end') AS cause",
-                "min_by(http_status, stopped_at) AS http_status",
-            )
+            F.coalesce(F.max(F.when(is_own, state)), F.lit("missing_page")).alias("cause"),
+            F.max(F.when(is_own, F.col("http_status"))).alias("http_status"),
         )
     )
+    stops = earliest(offsets.where("cause != 'records'"), SCAN, ["stopped_at"])
+    return stops.withColumn("cause", F.nullif("cause", F.lit("end")))
 
 
-def page_records(pages: DataFrame, records: str = "records") -> DataFrame:
+def page_records(pages: DataFrame, records: ColumnOrName = "records") -> DataFrame:
     """One row per element of each page's `records`, with its `item_no` from 0."""
-    items = pages.selectExpr("*", f"posexplode({records}) AS (item_no, record)")
-    return items.selectExpr("*", "record.*").drop("body", "records", "record")
+    items = pages.select("*", F.posexplode(records).alias("item_no", "record"))
+    return items.select("*", "record.*").drop("body", "records", "record")
 
 
 def completed_records(pages: DataFrame, outcomes: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.times import month_label
 from tallyhouse.store.files import Journal
 
 
@@ -28,11 +29,11 @@ def publish_months(rows: DataFrame, day: str, path: str, months: Collection[str]
     before = journal.latest() or {"number": 0, "editions": {}}
     number = before["number"] + 1
     edition = f"{number}-{uuid.uuid4().hex[:12]}"
-    labelled = rows.selectExpr("*", f"left(string({day}), 7) AS month", f"'{edition}' AS edition")
+    labelled = rows.withColumns({"month": month_label(day), "edition": F.lit(edition)})
     if months is not None:
         labelled = labelled.where(F.col("month").isin(list(months)))
     written = Observation()
-    labelled.observe(written, F.expr("collect_set(month) AS months")).write.parquet(
+    labelled.observe(written, F.collect_set("month").alias("months")).write.parquet(
         path, mode="append", partitionBy=["month", "edition"]
     )
     editions = {month: kept for month, kept in before["editions"].items() if months is not None and month not in months}

@@ -15,7 +15,7 @@ Folders = dict[str, int]
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table, unique on `key`.
+    """A stored table, unique on `key`, whose first column is never null.
 
     `workflow` is the folder of the one workflow that writes it. If the table has one `aside`, the workflow
     puts rows that carry a `reason` there instead, in the same pass. Compaction cuts the files by `key`, or by
@@ -72,15 +72,14 @@ class Progress:
         """`folders`, grouped by the load that wrote them."""
         return [dict(group) for _, group in groupby(self.folders.items(), lambda item: item[0].partition("/")[0])]
 
-    @property
-    def bulk(self) -> Folders:
-        """The folders of the oldest loads, as long as each holds more rows than all later ones together.
+    def bulk(self, most_loads: int) -> Folders:
+        """The folders of the oldest few loads, as long as each holds more rows than all later ones together.
 
         Compacting only the rest means that a row is rewritten about once for each doubling of the table.
         """
         large: Folders = {}
         later_rows = sum(self.folders.values())
-        for folders in self.folders_by_load:
+        for folders in self.folders_by_load[:most_loads]:
             later_rows -= sum(folders.values())
             if sum(folders.values()) <= later_rows:
                 break

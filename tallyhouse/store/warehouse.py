@@ -16,14 +16,13 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import exprs
 from tallyhouse.operators import merges
 from tallyhouse.operators.cursors import Cursor, take_batch
 from tallyhouse.operators.merges import ADDED, CHANGE, RETRACTED
@@ -39,6 +38,9 @@ MOST_LOADS = 48
 # A load is small if the tables that it works with hold this many times the rows that are new to it.
 SMALL_LOAD_RATIO = 10
 
+# Keeps some of a table's rows, judging each by its own values.
+RowFilter = Callable[[DataFrame], DataFrame]
+
 
 class Warehouse:
     """The tables under `root`, or under a new folder in the shared scratch area. One writer at a time."""
@@ -63,24 +65,24 @@ class Warehouse:
         self._journal(table).append(progress.load, asdict(progress))
         log.info("%s: load %d saved, %s", table.workflow, progress.load, progress.counts)
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows as they are now; later loads don't change the returned DataFrame."""
-        return self._surviving(table, self.progress(table).folders)
+    def read(self, table: Table, only: RowFilter | None = None) -> DataFrame:
+        """The table's rows as they are now, or `only` some; later loads don't change the returned DataFrame."""
+        return self._surviving(table, self.progress(table).folders, only)
 
-    def read_all(self, table: Table) -> DataFrame:
-        """The table's rows together with those set aside, which alone have a `reason`."""
+    def read_all(self, table: Table, only: RowFilter | None = None) -> DataFrame:
+        """Like `read`, together with the rows set aside, which alone have a `reason`."""
         folders = self.progress(table).folders
-        return merges.union_all(self._surviving(part, folders) for part in table.parts)
+        return merges.union_all(self._surviving(part, folders, only) for part in table.parts)
 
     def changes(self, table: Table, loads: Sequence[Progress]) -> DataFrame:
         """The rows that `loads` added to the table (`change` = 1) or retracted from it (-1)."""
         rows = self._scan(table, table.among(_written(loads), "added", "retracted"))
-        change = f"IF(endswith(_part, '.added'), {ADDED}, {RETRACTED}) AS {CHANGE}"
-        return rows.selectExpr("* EXCEPT (_load, _part)", change)
+        change = F.when(F.col("_part").endswith(".added"), ADDED).otherwise(RETRACTED)
+        return rows.withColumn(CHANGE, change).drop("_load", "_part")
 
     def added(self, table: Table, loads: Sequence[Progress]) -> DataFrame:
         """The rows that `loads` added to the table."""
-        return self._scan(table, table.among(_written(loads), "added")).selectExpr("* EXCEPT (_load, _part)")
+        return self._scan(table, table.among(_written(loads), "added")).drop("_load", "_part")
 
     @contextmanager
     def load(self, table: Table) -> Iterator[Load]:
@@ -92,7 +94,7 @@ class Warehouse:
             progress = load.progress()
             self.save_progress(table, progress)
             if len(progress.folders_by_load) > MOST_LOADS:
-                self.compact(table, keep=progress.bulk)
+                self.compact(table, keep=progress.bulk(MOST_LOADS // 2))
 
     def store(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the table's whole content, writing only what differs, and read it back."""
@@ -112,9 +114,10 @@ class Warehouse:
             return
         changes = [merges.additions(self._surviving(part, folders)) for part in table.parts]
         if keep:
+            # Only a key's first retraction can concern a row in the folders that are kept.
             for part in table.parts:
                 retracted = self._scan(part, part.among(folders, "retracted"))
-                changes.append(merges.retractions(retracted.dropDuplicates(list(part.key))))
+                changes.append(merges.retractions(merges.earliest(retracted, part.key, ["_load"])))
         clustering = [table.clustered_by] if table.clustered_by else []
         keys = dict.fromkeys(column for part in table.parts for column in part.key)
         load.write(merges.union_all(changes).repartitionByRange(*clustering, *keys))
@@ -125,14 +128,22 @@ class Warehouse:
             self._journals[table.workflow] = Journal(self.spark, f"{self.root}/{table.workflow}")
         return self._journals[table.workflow]
 
-    def _surviving(self, table: Table, folders: Folders) -> DataFrame:
-        """The rows that `folders` add and no later one of them retracts."""
-        rows = self._scan(table, table.among(folders, "added"))
-        if retractions := table.among(folders, "retracted"):
-            gone = self._scan(table, retractions).selectExpr(f"struct({', '.join(table.key)}, _load) AS _gone")
-            same_key = " AND ".join(f"{column} <=> _gone.{column}" for column in table.key)
-            rows = rows.join(gone, F.expr(f"{same_key} AND _load < _gone._load"), "left_anti")
-        return rows.selectExpr("* EXCEPT (_load, _part)")
+    def _surviving(self, table: Table, folders: Folders, only: RowFilter | None = None) -> DataFrame:
+        """The rows that `folders` add and no later one of them retracts.
+
+        A retraction is a copy of its row, so `only` can narrow both sides before they are joined.
+        """
+
+        def scan(kind: str) -> DataFrame:
+            rows = self._scan(table, table.among(folders, kind))
+            return only(rows) if only else rows
+
+        added = scan("added")
+        if table.among(folders, "retracted"):
+            retracted, (first, *others) = scan("retracted"), table.key
+            same_key = [added[first] == retracted[first], *(added[name].eqNullSafe(retracted[name]) for name in others)]
+            added = added.join(retracted, [*same_key, added["_load"] < retracted["_load"]], "left_anti")
+        return added.drop("_load", "_part")
 
     def _scan(self, table: Table, folders: Folders) -> DataFrame:
         schema = f"{table.schema}, _load string, _part string"
@@ -190,9 +201,9 @@ class Load:
             self.cursors[feed.name] = reached
         return batch
 
-    def receive(self, batch: DataFrame) -> None:
+    def receive(self, row_count: int) -> None:
         """Count rows as input that no cursor of this workflow selected, such as a stream's micro-batch."""
-        self.counts["rows_read"] = self._new_rows["received"] = batch.count()
+        self.counts["rows_read"] = self._new_rows["received"] = row_count
 
     def changes(self, source: Table) -> DataFrame:
         """The changes to another table since this workflow last looked at it."""
@@ -210,22 +221,29 @@ class Load:
         """Materialize costly `rows` if the load is small, because it then reads them again for their keys."""
         return self.materialize(rows) if self.is_small else rows
 
-    def near(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
-        """`stored`, which a small load cuts to the range that `keys` spans."""
-        return merges.within_range(stored, keys) if self.is_small else stored
+    def near(self, keys: DataFrame) -> RowFilter:
+        """A filter by which a small load skips the files outside the range that `keys` spans."""
+        in_range = merges.range_of(keys) if self.is_small else F.lit(True)
+        return lambda rows: rows.where(in_range)
+
+    def among(self, keys: DataFrame) -> RowFilter:
+        """A filter for the rows that agree with a row of `keys` in all of its columns."""
+        near = self.near(keys)
+        return lambda rows: merges.matching(near(rows), keys, keys.columns)
 
-    def matching(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
-        """The rows of `stored` that agree with a row of `keys` in all of its columns."""
-        return merges.matching(self.near(stored, keys), keys, keys.columns)
+    def matching(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The rows of `table` that are `among` the keys."""
+        return self.warehouse.read(table, only=self.among(keys))
 
     def candidates(self, table: Table, *key_sets: DataFrame) -> DataFrame:
         """At least the rows of `table` that match any of `key_sets`. A row that matches several may come twice."""
-        stored = self.warehouse.read(table)
-        return merges.union_all(self.matching(stored, keys) for keys in key_sets) if self.is_small else stored
+        if not self.is_small:
+            return self.warehouse.read(table)
+        return merges.union_all(self.matching(table, keys) for keys in key_sets)
 
-    def parents(self, table: Table, children: DataFrame) -> DataFrame:
-        """At least the rows of `table` whose key occurs in `children`."""
-        return self.candidates(table, children.selectExpr(*table.key))
+    def referenced(self, table: Table, rows: DataFrame) -> DataFrame:
+        """At least the rows of `table` whose key occurs in `rows`."""
+        return self.candidates(table, rows.select(*table.key))
 
     def insert_absent(self, rows: DataFrame) -> None:
         """Add the rows, one per key, whose key isn't stored yet. A stored row is never replaced."""
@@ -241,8 +259,9 @@ class Load:
         if self.is_first:
             self.write(merges.additions(rows))
             return
-        accepted = rows.where(self._routes[self.table]).selectExpr(*self.table.columns)
-        stored = self.parents(self.table, accepted).drop(*bulky)
+        accepted = rows.where(self._routes[self.table])
+        unread = {name: F.lit(None).cast(self.table.columns[name]) for name in bulky}
+        stored = self.referenced(self.table, accepted).withColumns(unread)
         changes = [merges.upsert_changes(stored, accepted, self.table.key, version)]
         if self.table.aside:
             changes.append(merges.additions(self._absent(self.table.aside, rows)))
@@ -250,7 +269,7 @@ class Load:
 
     def replace(self, old: DataFrame, new: DataFrame) -> None:
         """Put `new` in the place of the stored rows `old`. Rows that stay the same are not written again."""
-        self.write(merges.additions(new) if self.is_first else merges.differences(old, new.selectExpr(*old.columns)))
+        self.write(merges.additions(new) if self.is_first else merges.differences(old, new))
 
     def replace_all(self, rows: DataFrame) -> None:
         """Put `rows` in the place of all stored rows, including those set aside."""
@@ -271,7 +290,7 @@ class Load:
         }
         cases = " ".join(f"WHEN {condition} THEN '{part}'" for part, condition in parts.items())
         columns = [*(f"CAST({name} AS {kind})" for name, kind in types.items()), f"CASE {cases} END AS _part"]
-        tallies = exprs(*(f"count_if(_part = '{part}') AS `{part}`" for part in parts))
+        tallies = [F.expr(f"count_if(_part = '{part}') AS `{part}`") for part in parts]
         folder = f"_load={self.number:09d}-{uuid.uuid4().hex[:12]}"
         path = f"{self.warehouse.root}/{self.table.workflow}/{folder}"
 
@@ -283,7 +302,7 @@ class Load:
 
     def _absent(self, table: Table, rows: DataFrame) -> DataFrame:
         batch = rows.where(self._routes[table])
-        return merges.absent(self.parents(table, batch), batch, table.key)
+        return merges.absent(self.referenced(table, batch), batch, table.key)
 
     def _follow(self, source: Table) -> list[Progress]:
         loads = self.warehouse.history(source, after=self.before.cursors.get(source.workflow, 0))

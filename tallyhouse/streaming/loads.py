@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.model.records import FIRST_ID
@@ -19,7 +19,7 @@ from tallyhouse.plans.staging import merge_batch
 from tallyhouse.sources.landing import BONUS_OUTBOX, Feed, Landing
 from tallyhouse.store.table import Table
 from tallyhouse.store.warehouse import Warehouse
-from tallyhouse.streaming.runner import CATCH_UP, Pace, follow_feeds, follow_records
+from tallyhouse.streaming.runner import CATCH_UP, Batch, Pace, follow_feeds, follow_records
 
 _ORDERS_AND_PAYMENTS = (tables.VALID_ORDERS, tables.VALID_PAYMENTS)
 
@@ -27,11 +27,11 @@ _ORDERS_AND_PAYMENTS = (tables.VALID_ORDERS, tables.VALID_PAYMENTS)
 def follow_outbox(warehouse: Warehouse, inbox: Landing, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Stage every outbox event exactly once, however often it comes and wherever the stream is restarted."""
 
-    def handle(batches: Mapping[Feed, DataFrame]) -> None:
-        events = batches[BONUS_OUTBOX].where(f"id > {FIRST_ID}")
+    def handle(batches: Mapping[Feed, Batch]) -> None:
+        events, row_count = batches[BONUS_OUTBOX]
         with warehouse.load(tables.STG_BONUS_EVENTS) as load:
-            load.receive(events)
-            merge_batch(load, events)
+            load.receive(row_count)
+            merge_batch(load, events.where(F.col("id") > FIRST_ID))
 
     return follow_feeds(tables.STG_BONUS_EVENTS.name, warehouse, inbox, [BONUS_OUTBOX], handle, pace)
 
@@ -58,7 +58,12 @@ def follow_ledger(
 
 
 def _follow(
-    target: Table, streamed: Sequence[Table], warehouse: Warehouse, inbox: Landing, pace: Pace, slow_feeds: Landing | None
+    target: Table,
+    streamed: Sequence[Table],
+    warehouse: Warehouse,
+    inbox: Landing,
+    pace: Pace,
+    slow_feeds: Landing | None,
 ) -> StreamingQuery:
     fact = FACTS.get(target, target)
     if slow_feeds is not None:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from functools import partial
 
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions import exprs
-from tallyhouse.functions.money import line_total
+from tallyhouse.functions.money import line_total, total_of
 from tallyhouse.functions.times import interval_start
 from tallyhouse.model import facts
 from tallyhouse.model.records import DOCUMENT_VERSION
@@ -58,16 +58,16 @@ def update_payment_totals(warehouse: Warehouse) -> None:
     is added twice.
     """
     with warehouse.load(PAYMENT_TOTALS) as load:
-        payments = load.arrivals(VALID_PAYMENTS).selectExpr(
-            f"{interval_start('event_ts', INTERVAL_MINUTES)} AS window_start",
-            "1L AS payment_count",
-            f"{line_total('lines', 'product_cost')} AS total_sum",
-            f"{line_total('lines', 'bonus_payment')} AS bonus_payment_sum",
-            f"{line_total('lines', 'bonus_grant')} AS bonus_grant_sum",
+        payments = load.arrivals(VALID_PAYMENTS).select(
+            interval_start("event_ts", INTERVAL_MINUTES).alias("window_start"),
+            F.lit(1).alias("payment_count"),
+            line_total("lines", "product_cost").alias("total_sum"),
+            line_total("lines", "bonus_payment").alias("bonus_payment_sum"),
+            line_total("lines", "bonus_grant").alias("bonus_grant_sum"),
         )
         if load.has_input:
-            touched = load.parents(PAYMENT_TOTALS, payments)
-            sums = exprs(*(f"sum({measure}) AS {measure}" for measure in payments.columns[1:]))
+            touched = load.referenced(PAYMENT_TOTALS, payments)
+            sums = (total_of(measure).alias(measure) for measure in payments.columns[1:])
             load.replace(touched, payments.unionByName(touched).groupBy("window_start").agg(*sums))
 
 
@@ -77,7 +77,7 @@ def update_unpaid_deliveries(warehouse: Warehouse) -> None:
         records, payments = load.arrivals(VALID_DELIVERIES), load.arrivals(VALID_PAYMENTS)
         if not load.has_input:
             return
-        versions = load.matching(warehouse.read(VALID_DELIVERIES), records.select("delivery_key"))
+        versions = load.matching(VALID_DELIVERIES, records.select("delivery_key"))
         changed = load.materialize(
             facts.current_deliveries(versions.drop("address")).selectExpr(
                 "delivery_key AS delivery_id", "order_key AS order_id", "courier_id", "delivery_ts", "sum"

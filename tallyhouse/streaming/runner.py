@@ -10,8 +10,10 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.merges import union_all
@@ -37,28 +39,42 @@ class Pace:
 CATCH_UP = Pace()
 
 
+class Batch(NamedTuple):
+    """One feed's share of a micro-batch."""
+
+    rows: DataFrame
+    row_count: int
+
+
 def follow_feeds(
     name: str,
     warehouse: Warehouse,
     inbox: Landing,
     feeds: Sequence[Feed],
-    handle: Callable[[Mapping[Feed, DataFrame]], None],
+    handle: Callable[[Mapping[Feed, Batch]], None],
     pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
-    """Start or resume the stream `name`, calling `handle` with each micro-batch's rows per feed.
+    """Start or resume the stream `name`, calling `handle` per micro-batch with the feeds that brought rows.
 
     All feeds share one query, so the warehouse has one writer whichever of them delivers first.
     """
 
-    def split(batch: DataFrame, _batch_id: int) -> None:
-        handle({feed: batch.where(f"feed = '{feed.name}'").select(f"{feed.name}.*") for feed in feeds})
-
-    tagged = union_all(
-        inbox.read_stream(feed, pace.files_per_batch).selectExpr(f"'{feed.name}' AS feed", f"struct(*) AS {feed.name}")
-        for feed in feeds
+    def split(rows: DataFrame, _batch_id: int) -> None:
+        [counts] = rows.agg(*(F.count(feed.name) for feed in feeds)).collect()
+        batches = {
+            feed: Batch(rows.where(F.isnotnull(feed.name)).select(f"{feed.name}.*"), count)
+            for feed, count in zip(feeds, counts, strict=True)
+            if count
+        }
+        if batches:
+            handle(batches)
+
+    side_by_side = union_all(
+        inbox.read_stream(feed, pace.files_per_batch).select(F.struct("*").alias(feed.name)) for feed in feeds
     )
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    return tagged.writeStream.foreachBatch(split).trigger(**trigger).start(checkpointLocation=f"{warehouse.root}/streams/{name}")
+    writer = side_by_side.writeStream.foreachBatch(split).trigger(**trigger)
+    return writer.start(checkpointLocation=f"{warehouse.root}/streams/{name}")
 
 
 def follow_records(
@@ -70,10 +86,11 @@ def follow_records(
     pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
     """Validate each micro-batch into `tables`, quarantining its bad rows once, and then call `refresh`."""
+    table_of = {VALIDATED[table].feed: table for table in tables}
 
-    def handle(batches: Mapping[Feed, DataFrame]) -> None:
-        jobs = (partial(validate_batch, warehouse, table, batches[VALIDATED[table].feed]) for table in tables)
+    def handle(batches: Mapping[Feed, Batch]) -> None:
+        jobs = (partial(validate_batch, warehouse, table_of[feed], *batch) for feed, batch in batches.items())
         concurrently(warehouse.spark, *jobs)
         refresh()
 
-    return follow_feeds(name, warehouse, inbox, [VALIDATED[table].feed for table in tables], handle, pace)
+    return follow_feeds(name, warehouse, inbox, list(table_of), handle, pace)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallyhouse.runtime import build_session
+from tallyhouse.sources.jdbc import Database
 from tallyhouse.store.warehouse import Warehouse
 from tests.feeds import Feeds
 from tests.messy_feeds import messy_feeds
@@ -60,6 +62,13 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def database(spark: SparkSession) -> Database:
+    """An in-memory Derby database, which opens no port and writes no log."""
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=3)
+
+
 @pytest.fixture
 def settings(spark: SparkSession) -> Iterator:
     """A function that changes session settings until the test ends."""
@@ -79,3 +88,17 @@ def settings(spark: SparkSession) -> Iterator:
 def many_tasks(settings) -> None:
     """Keep even tiny shuffles in several tasks and broadcast nothing by size, as on large data."""
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+@pytest.fixture
+def small_loads(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Treat every load as a sliver of a large table, and compact after every second one."""
+    monkeypatch.setattr("tallyhouse.store.warehouse.SMALL_LOAD_RATIO", 0)
+    monkeypatch.setattr("tallyhouse.store.warehouse.MOST_LOADS", 2)
+
+
+@pytest.fixture(params=["as_they_are", "small_loads"])
+def either_load_size(request: pytest.FixtureRequest) -> None:
+    """Run the test once on its own terms and once with `small_loads`."""
+    if request.param == "small_loads":
+        request.getfixturevalue("small_loads")

@@ -29,7 +29,9 @@ def at(text: str | None) -> datetime | None:
     return text and datetime.fromisoformat(text)
 
 
-def line(product: str = "soup", quantity: object = 1, cost: object = 100, paid: object = 0, granted: object = 0, **more) -> dict:
+def line(
+    product: str = "soup", quantity: object = 1, cost: object = 100, paid: object = 0, granted: object = 0, **more
+) -> dict:
     """A payment line."""
     amounts = {"price": 100, "quantity": quantity, "product_cost": cost, "bonus_payment": paid, "bonus_grant": granted}
     return {"product_id": product, "product_name": "dish", **amounts, **more}
@@ -67,14 +69,21 @@ class Feeds:
 
     def user(self, key: str = "u1", login: str | None = None, updated: str = NOON) -> None:
         """Add a user document."""
-        self.polled("user_docs", {"name": "Someone", "login": key if login is None else login}, object_id=key, update_ts=at(updated))
+        payload = {"name": "Someone", "login": key if login is None else login}
+        self.polled("user_docs", payload, object_id=key, update_ts=at(updated))
 
     def restaurant(self, key: str = "r1", menu: object = (item(),), name: str = "Bistro", updated: str = NOON) -> None:
         """Add a restaurant document."""
         self.polled("restaurant_docs", {"name": name, "menu": menu}, object_id=key, update_ts=at(updated))
 
     def order(
-        self, key: str = "o1", restaurant: str = "r1", user: str = "u1", status: str = "CLOSED", date: str = NOON, updated: str = NOON
+        self,
+        key: str = "o1",
+        restaurant: str = "r1",
+        user: str = "u1",
+        status: str = "CLOSED",
+        date: str = NOON,
+        updated: str = NOON,
     ) -> None:
         """Add an order document."""
         payload = {"date": date, "final_status": status, "restaurant": {"id": restaurant}, "user": {"id": user}}
@@ -88,7 +97,9 @@ class Feeds:
         """Add a delivery record."""
         self.polled("api_deliveries", delivery_record(key, **fields))
 
-    def payment(self, order: str = "o1", lines: object = (line(),), account: int = 1, event_id: int | None = None) -> int:
+    def payment(
+        self, order: str = "o1", lines: object = (line(),), account: int = 1, event_id: int | None = None
+    ) -> int:
         """Add a payment event and return its id."""
         event_id = next(self._ids) if event_id is None else event_id
         value = json.dumps({"user_id": account, "order_id": order, "order_date": NOON, "product_payments": lines})
@@ -97,13 +108,23 @@ class Feeds:
 
     def rank(self, rank_id: int, threshold: int, percent: int = 1, name: str = "Spoon") -> None:
         """Add a loyalty rank."""
-        self.add("bonus_ranks", id=rank_id, name=name, bonus_percent=Decimal(percent), min_payment_threshold=Decimal(threshold))
-
-    def page(self, scan: int, offset: int, body: object, endpoint: str = "couriers", status: int = 200, since: str | None = None) -> None:
+        terms = {"bonus_percent": Decimal(percent), "min_payment_threshold": Decimal(threshold)}
+        self.add("bonus_ranks", id=rank_id, name=name, **terms)
+
+    def page(
+        self,
+        scan: int,
+        offset: int,
+        body: object,
+        endpoint: str = "couriers",
+        status: int = 200,
+        since: str | None = None,
+    ) -> None:
         """Add an API response."""
         text = json.dumps(body) if isinstance(body, list) else body
         request = {"scan_id": scan, "endpoint": endpoint, "from_ts": at(since), "page_offset": offset}
-        self.add("api_pages", response_id=next(self._ids), fetched_at=self.now, http_status=status, body=text, **request)
+        response = {"response_id": next(self._ids), "fetched_at": self.now, "http_status": status, "body": text}
+        self.add("api_pages", **request, **response)
 
     def parents(self) -> None:
         """Add the user, restaurant and courier that the defaults above refer to."""

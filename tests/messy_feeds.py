@@ -10,8 +10,17 @@ from pathlib import Path
 from tests.feeds import Feeds, at, delivery_record, item, line
 
 # The polls straddle two month ends, a year end and the night on which New York skips 02:00 to 03:00.
-POLLS = [at(text) for text in ("2023-11-29 10:00", "2023-12-01 00:00", "2023-12-31 23:45", "2024-01-16 03:00", "2024-01-31 23:45")]
-POLLS += [at(text) for text in ("2024-02-01 00:00", "2024-03-10 02:45", "2024-03-10 03:30", "2024-03-20 12:00")]
+POLLS = [
+    at("2023-11-29 10:00"),
+    at("2023-12-01 00:00"),
+    at("2023-12-31 23:45"),
+    at("2024-01-16 03:00"),
+    at("2024-01-31 23:45"),
+    at("2024-02-01 00:00"),
+    at("2024-03-10 02:45"),
+    at("2024-03-10 03:30"),
+    at("2024-03-20 12:00"),
+]
 
 USERS = ["", "u1", "u1 ", "U1", "63", "64", "ü", "😀", "～", *(f"user{n}" for n in range(12))]
 RESTAURANTS = ["r1", "r1", "r1", "r2", "r2 ", "", "р"]
@@ -20,9 +29,12 @@ PRODUCTS = [f"p{n}" for n in range(9)] + ["P1", ""]
 ORDERS = [f"o{n}" for n in range(70)] + ["o1 ", "O1", ""] + ["o1"] * 15
 DELIVERIES = [f"d{n}" for n in range(110)] + ["d1 ", "D1", ""] + ["d1"] * 20
 NAMES = ["Café", "café", "Café ", "Café", "", "Столовая \"1\"\n"]
+LOGINS = ["", "login1", "Login1 ", *map(str, range(60))]
+ADDRESSES = ["", " ", "Home 1", " home 1", "LOGIN1", "Дом", "дом", *(f"Flat {n}" for n in range(300))]
 AMOUNTS = [0, 1, 100, 100, "100", 99.995, "0.005", 2000, 2142.86, 3000.1, "1e3", -0.004]
 BAD_VALUES = [None, "abc", "", -1, 4.5, "1 234,50", "12,5", " 4", "4\n", "+4", "2024", "2024-02-30 10:00:00", 10**13]
-UNREADABLE = ["", "null", "[]", "plain words", '{"name": "cut', '{"name": "a"} trailing', '{"name": "a"}{"name": "b"}', '[{"name": "a"}]']
+UNREADABLE = ["", "null", "[]", "plain words", '{"name": "cut']
+UNREADABLE += ['{"name": "a"} trailing', '{"name": "a"}{"name": "b"}', '[{"name": "a"}]']
 
 
 class _Mess:
@@ -58,7 +70,8 @@ class _Mess:
             return self.pick(UNREADABLE)
         members = list(self.spoil(record).items())
         self.random.shuffle(members)
-        return self.pick(["", "", " \n"]) + json.dumps(dict(members), ensure_ascii=self.chance(0.5), indent=self.pick([None, 1]))
+        padding = self.pick(["", "", " \n"])
+        return padding + json.dumps(dict(members), ensure_ascii=self.chance(0.5), indent=self.pick([None, 1]))
 
     def document(self, feed: str, key: str, record: dict, **columns) -> None:
         updated = self.pick([None, at("2022-01-01")]) if self.chance(0.05) else self.moment()
@@ -73,18 +86,26 @@ class _Mess:
             self.pick(ORDERS),
             self.pick([*COURIERS, "nobody"]),
             delivery_ts=self.time_text() if self.chance(0.3) else moment.isoformat(self.pick(" T")),
-            address=self.pick(["", " ", "Home 1", " home 1", "LOGIN1", "Дом", "дом", *(f"Flat {n}" for n in range(300))]),
+            address=self.pick(ADDRESSES),
             rate=self.pick([1, 3, 4, "4", 5, 5, 5, 5, 5, 5, 0, 7]),
             sum=self.pick(AMOUNTS),
             tip_sum=self.pick([0, 0, 33.33, "10.10", -40]),
         )
 
+    def payment_line(self) -> object:
+        choices = (PRODUCTS, [1, 1, "2", 0], AMOUNTS, [0, 0, 0, 90], [0, 7.5])
+        fields = [self.pick(values) for values in choices]
+        return self.element(line(*fields, price=self.pick(AMOUNTS)))
+
+    def menu_item(self) -> object:
+        return self.element(item(*map(self.pick, (PRODUCTS, [100, 100, "100.00", 2000, -1], NAMES[:2]))))
+
+    def list_entry(self, keys: list[str], names: list[str]) -> dict:
+        return {"_id": self.pick(keys), "name": self.pick(names)}
+
     def event(self) -> None:
         pick = self.pick
-        lines = [
-            self.element(line(pick(PRODUCTS), pick([1, 1, "2", 0]), pick(AMOUNTS), pick([0, 0, 0, 90]), pick([0, 7.5]), price=pick(AMOUNTS)))
-            for _ in range(pick([0, 1, 1, 1, 2, 4]))
-        ] + [line("unlisted")] * self.chance(0.05)
+        lines = [self.payment_line() for _ in range(pick([0, 1, 1, 1, 2, 4]))] + [line("unlisted")] * self.chance(0.05)
         record = {"user_id": pick([1, 1, 1, "2", 3, 4, 99]), "order_id": pick(ORDERS), "order_date": self.time_text()}
         for resend in range(pick([1, 1, 1, 1, 2])):
             self.event_id += pick([1, 1, 1000])
@@ -97,10 +118,11 @@ class _Mess:
         endpoint = self.pick(["couriers", "restaurants", "deliveries", "deliveries"])
         since = self.pick([None, str(self.feeds.now)])
         keys = [*DELIVERIES, *(f"unseen{n}" for n in range(20))]
-        bodies = [
-            [self.element(self.delivery(keys) if endpoint == "deliveries" else {"_id": self.pick(COURIERS), "name": self.pick(NAMES)}) for _ in range(4)]
-            for _ in range(self.pick([1, 2, 4]))
-        ]
+
+        def record() -> object:
+            return self.element(self.delivery(keys) if endpoint == "deliveries" else self.list_entry(COURIERS, NAMES))
+
+        bodies = [[record() for _ in range(4)] for _ in range(self.pick([1, 2, 4]))]
         for page, body in enumerate([*bodies[1:], [], bodies[0]]):
             for _ in range(self.pick([0, 2]) if self.chance(0.2) else 1):
                 sent = self.pick([None, "{}", '[{"_id": "cut', "[] more"]) if self.chance(0.06) else body
@@ -111,16 +133,20 @@ class _Mess:
         pick = self.pick
         self.feeds.now = POLLS[number]
         for _ in range(8):
-            self.document("user_docs", pick(USERS), {"name": pick(NAMES), "login": pick(["", "login1", "Login1 ", *map(str, range(60))])})
+            self.document("user_docs", pick(USERS), {"name": pick(NAMES), "login": pick(LOGINS)})
         for _ in range(6):
-            menu = [self.element(item(pick(PRODUCTS), pick([100, 100, "100.00", 2000, -1]), pick(NAMES[:2]))) for _ in range(pick([0, 5, 9]))]
+            menu = [self.menu_item() for _ in range(pick([0, 5, 9]))]
             self.document("restaurant_docs", pick(RESTAURANTS), {"name": pick(NAMES), "menu": menu})
-            self.feeds.polled("api_couriers", self.text({"_id": pick(COURIERS), "name": pick(NAMES[:3])}))
-            self.feeds.polled("api_restaurants", self.text({"_id": pick([*RESTAURANTS[:5], "r9"]), "name": pick(NAMES[:2])}))
+            self.feeds.polled("api_couriers", self.text(self.list_entry(COURIERS, NAMES[:3])))
+            self.feeds.polled("api_restaurants", self.text(self.list_entry([*RESTAURANTS[:5], "r9"], NAMES[:2])))
         for _ in range(25):
-            parents = {"restaurant": {"id": pick([*RESTAURANTS * 2, "nowhere"])}, "user": self.spoil({"id": pick([*USERS, "nobody"])}, 0.03)}
+            parents = {
+                "restaurant": {"id": pick([*RESTAURANTS * 2, "nowhere"])},
+                "user": self.spoil({"id": pick([*USERS, "nobody"])}, 0.03),
+            }
             status = pick(["CLOSED"] * 6 + ["OPEN", "CANCELLED", "closed"])
-            record = {"date": self.time_text(), "final_status": status, "extra": pick([None, True, [1, {"b": 1, "a": 2}]]), **parents}
+            ordered, extra = self.time_text(), pick([None, True, [1, {"b": 1, "a": 2}]])
+            record = {"date": ordered, "final_status": status, "extra": extra, **parents}
             self.document("order_docs", pick(ORDERS), record, shard_key=pick([None, "", "r1", "r2"]))
             self.feeds.polled("api_deliveries", self.text(self.delivery(DELIVERIES)))
             self.event()

@@ -2,15 +2,28 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 
-from tallyhouse.catalog import JOBS
+from tallyhouse.catalog import JOBS, REPORTS
 from tallyhouse.plain_sql import STATEMENTS, plain_sql
-from tests.compare import assert_matches_sql
+from tallyhouse.plans.warehouse import run_warehouse
+from tallyhouse.sources.landing import Landing
+from tallyhouse.store.warehouse import Warehouse
+from tests.compare import assert_matches_sql, rows
 
 STATED = [name for name in JOBS if name in STATEMENTS]
 
 
+@pytest.fixture(scope="module")
+def loaded_in_two_runs(spark, data_dir, tmp_path_factory):
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("loaded")))
+    for as_of in (date(2024, 4, 1), None):
+        run_warehouse(warehouse, Landing(spark, str(data_dir / "sf0.01"), as_of))
+    return warehouse
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_on_sample_data(spark, data_dir, name):
     source_dir = str(data_dir / "sf0.01")
@@ -26,3 +39,16 @@ def test_on_messy_feeds(spark, messy_dir, name):
 @pytest.mark.parametrize("name", STATED)
 def test_on_empty_feeds(spark, empty_dir, name):
     assert_matches_sql(JOBS[name](spark, empty_dir), empty_dir, plain_sql(name))
+
+
+@pytest.mark.parametrize("name", [name for name in STATED if name in REPORTS])
+def test_on_stored_tables(spark, data_dir, loaded_in_two_runs, name):
+    assert_matches_sql(REPORTS[name](spark, loaded_in_two_runs), data_dir / "sf0.01", plain_sql(name))
+
+
+@pytest.mark.parametrize("name", [name for name in REPORTS if name not in STATED])
+def test_estimates_cover_the_same_subjects_on_stored_tables(spark, data_dir, loaded_in_two_runs, name):
+    stored, raw = (REPORTS[name](spark, source) for source in (loaded_in_two_runs, str(data_dir / "sf0.01")))
+    subjects = [column for column, kind in raw.dtypes if kind in ("string", "date")]
+    assert stored.dtypes == raw.dtypes
+    assert rows(stored, *subjects) == rows(raw, *subjects) != []

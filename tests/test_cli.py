@@ -29,6 +29,29 @@ def test_load_stream_audit_and_export(spark, feeds, warehouse, tmp_path, capsys)
     assert rows(spark.read.parquet(str(tmp_path / "ledger")), "courier_id", "courier_reward_sum") == [("c1", 200)]
 
 
+def test_a_loaded_warehouse_answers_sql_and_reports_under_its_own_tariff(feeds, warehouse, tmp_path, capsys):
+    feeds.parents()
+    feeds.order()
+    feeds.delivery(rate=3)
+    config = tmp_path / "tariff.toml"
+    config.write_text("[tariff]\ntiers = [{below = 3.5, percent = 1, minimum = 77}, {percent = 2, minimum = 88}]")
+    place = ["--warehouse", warehouse.root]
+    assert cli.main(["load", "--source", feeds.write(), "--config", str(config), *place]) == 0
+    assert cli.main(["compact", *place]) == 0
+
+    def printed(*command):
+        capsys.readouterr()
+        assert cli.main([*command, *place]) == 0
+        return capsys.readouterr().out
+
+    query = "SELECT courier_name || ' gets ' || courier_reward_sum FROM Courier_Ledger"
+    assert "Rider gets 77.00" in printed("sql", query)
+    assert "77.0000" in printed("job", "tiered_payout")
+    assert "cdm/courier_ledger" in printed("status")
+    with pytest.raises(SystemExit, match="needs --source"):
+        cli.main(["job", "dm_users", *place])
+
+
 def test_jobs_are_listed_and_run_by_name(feeds, capsys):
     feeds.courier(name="Swift Rider")
     assert cli.main(["jobs"]) == cli.main(["job", "dm_couriers", "--source", feeds.write()]) == 0

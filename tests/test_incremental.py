@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from datetime import date
+from decimal import Decimal
 
 import pytest
 
+from tallyhouse.functions.money import Tariff
 from tallyhouse.operators.constraints import ConstraintViolation
 from tallyhouse.operators.merges import additions
 from tallyhouse.plans import tables
@@ -46,9 +48,14 @@ def settle(spark, feeds, warehouse):
     return run
 
 
+@pytest.mark.usefixtures("either_load_size")
 def test_interrupted_runs_over_growing_feeds_equal_one_run(spark, messy_dir, warehouse, loaded_at_once):
     run_warehouse(warehouse, Landing(spark, messy_dir, date(2023, 12, 2)))
-    stops = {date(2024, 1, 1): tables.DM_ORDERS, date(2024, 2, 1): tables.FCT_PRODUCT_SALES, date(2024, 3, 11): tables.COURIER_LEDGER}
+    stops = {
+        date(2024, 1, 1): tables.DM_ORDERS,
+        date(2024, 2, 1): tables.FCT_PRODUCT_SALES,
+        date(2024, 3, 11): tables.COURIER_LEDGER,
+    }
     for cutoff, table in stops.items():
         with pytest.raises(RunStopped):
             run_warehouse(StoppingWarehouse(warehouse, table), Landing(spark, messy_dir, cutoff))
@@ -79,7 +86,10 @@ def test_the_audit_finds_planted_damage(feeds, warehouse, settle):
     settle()
     with warehouse.load(tables.DM_PRODUCTS) as load:
         copy = warehouse.read_all(tables.DM_PRODUCTS).selectExpr(
-            "* EXCEPT (restaurant_sk, product_price, product_name)", "'x' AS restaurant_sk", "-1 AS product_price", "NULL AS product_name"
+            "* EXCEPT (restaurant_sk, product_price, product_name)",
+            "'x' AS restaurant_sk",
+            "-1 AS product_price",
+            "NULL AS product_name",
         )
         load.write(additions(copy))
     assert rows(broken_constraints(warehouse).where("violations > 0"), "constraint_name", "violations") == [
@@ -90,6 +100,7 @@ def test_the_audit_finds_planted_damage(feeds, warehouse, settle):
     ]
 
 
+@pytest.mark.usefixtures("either_load_size")
 def test_a_payment_waits_whole_for_its_parents_and_leaves_with_its_order(feeds, warehouse, settle):
     feeds.restaurant()
     feeds.order()
@@ -98,7 +109,8 @@ def test_a_payment_waits_whole_for_its_parents_and_leaves_with_its_order(feeds,
     assert settle() == []
     feeds.user()
     assert settle() == []
-    assert rows(warehouse.read(tables.FCT_PRODUCT_SALES.aside), "product_id", "reason") == [("pie", "product"), ("soup", "product")]
+    pending = warehouse.read(tables.FCT_PRODUCT_SALES.aside)
+    assert rows(pending, "product_id", "reason") == [("pie", "product"), ("soup", "product")]
     feeds.restaurant(menu=[item("pie")], updated="2024-01-11 09:00")
     assert settle() == [("r1", "Bistro", 10, 200)]
     feeds.order(user="stranger", updated="2024-01-12 09:00")
@@ -107,6 +119,7 @@ def test_a_payment_waits_whole_for_its_parents_and_leaves_with_its_order(feeds,
     assert settle() == [("r1", "Bistro", 10, 200)]
 
 
+@pytest.mark.usefixtures("either_load_size")
 def test_moves_renames_and_cancellations_correct_old_days(feeds, settle):
     feeds.parents()
     feeds.order()
@@ -121,6 +134,23 @@ def test_moves_renames_and_cancellations_correct_old_days(feeds, settle):
     assert settle() == []
 
 
+def test_a_new_tariff_reprices_old_settlements_and_stays_in_force(feeds, warehouse, settle):
+    def fees():
+        return rows(warehouse.read(tables.SETTLEMENT_REPORT), "day(settlement_date)", "order_processing_fee")
+
+    feeds.parents()
+    feeds.order()
+    feeds.payment()
+    settle()
+    assert fees() == [(10, 25)]
+    refresh_marts(warehouse, tariff=Tariff(commission=Decimal("0.1")))
+    assert fees() == [(10, 10)]
+    feeds.order("o2", date="2024-01-11 12:00:00")
+    feeds.payment("o2")
+    settle()
+    assert fees() == [(10, 10), (11, 10)]
+
+
 def test_only_the_first_run_date_bounds_the_deliveries(spark, feeds, warehouse):
     feeds.delivery("too_early", delivery_ts="2024-01-02 23:59:59.9")
     feeds.delivery("at_midnight", delivery_ts="2024-01-03 00:00:00")

@@ -66,7 +66,8 @@ def test_delivery_time_quantiles_are_within_one_percent_in_rank(spark, sample):
         )
     )
     found = sketches.approx_delivery_times(spark, sample).collect()
-    assert {row.restaurant_id: row.delivery_count for row in found} == {key: len(values) for key, values in durations.items()}
+    sizes = {key: len(values) for key, values in durations.items()}
+    assert {row.restaurant_id: row.delivery_count for row in found} == sizes
     for restaurant, size, *estimates in found:
         for quantile, estimate in zip((0.5, 0.9, 0.99), estimates, strict=True):
             first, last = max(math.floor((quantile - 0.01) * size), 1), math.ceil((quantile + 0.01) * size)
@@ -76,7 +77,8 @@ def test_delivery_time_quantiles_are_within_one_percent_in_rank(spark, sample):
 def test_frequent_products_keep_their_bounds_when_the_sketch_overflows(spark):
     lines = spark.range(0, 400_000, numPartitions=6).selectExpr("string(int(pow(1e6, rand(3)))) AS product_id")
     truth = dict(lines.groupBy("product_id").count().collect())
-    found = {product: estimate for product, estimate, total in sketches.frequent_products(lines, 0.001).collect() if total == 400_000}
+    reported = sketches.frequent_products(lines, 0.001).collect()
+    found = {product: estimate for product, estimate, total in reported if total == 400_000}
     assert len(truth) > 50_000
     assert {product for product, count in truth.items() if count >= 400} <= found.keys()
     assert all(truth[product] >= 200 and abs(truth[product] - estimate) <= 200 for product, estimate in found.items())
@@ -87,25 +89,29 @@ def test_adjusted_ratings_are_the_exact_minimum(spark, sample):
     dummies = pd.get_dummies(rated[["c", "r"]], dtype=float)
     design, mean = dummies.to_numpy(), rated.rate.mean()
     effects = np.linalg.solve(design.T @ design + 10 * np.eye(design.shape[1]), design.T @ (rated.rate - mean))
-    wanted = {name[2:]: mean + effect for name, effect in zip(dummies.columns, effects, strict=True) if name.startswith("c_")}
+    named = zip(dummies.columns, effects, strict=True)
+    wanted = {name[2:]: mean + effect for name, effect in named if name.startswith("c_")}
     found = ratings.adjusted_courier_ratings(spark, sample).collect()
     assert {row.courier_id: row.rate_adjusted for row in found} == pytest.approx(wanted, abs=1e-7)
     assert {row.courier_id: row.rate_mean for row in found} == pytest.approx(rated.groupby("c").rate.mean().to_dict())
 
 
 def test_the_risk_model_beats_the_couriers_past_share_on_later_orders(spark, sample, warehouse):
-    shares = dict(exact(sample, f"SELECT courier_id, avg((rate < 4)::INT) {RATED} AND order_ts < '2024-03-01' GROUP BY ROLLUP (1)"))
+    past_shares = f"SELECT courier_id, avg((rate < 4)::INT) {RATED} AND order_ts < '2024-03-01' GROUP BY ROLLUP (1)"
+    shares = dict(exact(sample, past_shares))
     held_out = exact(sample, f"SELECT delivery_id, courier_id, rate < 4 {RATED} AND order_ts >= '2024-03-01'")
     found = rows(ratings.predict_low_rating(spark, sample, warehouse.root))
     assert [row[:3] for row in found] == sorted(held_out)
     _, couriers, labels, risks = zip(*found, strict=True)
     assert auc(risks, labels) > auc([shares.get(courier, shares[None]) for courier in couriers], labels) + 0.03
     assert np.mean(risks) == pytest.approx(np.mean(labels), abs=0.02)
-    assert dict(rows(warehouse.read(ratings.RISK_QUALITY), "ranking", "auc"))["model"] == pytest.approx(auc(risks, labels), abs=1e-3)
+    reported = dict(rows(warehouse.read(ratings.RISK_QUALITY), "ranking", "auc"))
+    assert reported["model"] == pytest.approx(auc(risks, labels), abs=1e-3)
 
 
 def test_the_forecast_beats_both_naive_ones(spark, sample, warehouse):
-    sales = {key[:2]: float(key[2]) for key in exact(sample, "SELECT restaurant_id, settlement_date, orders_total_sum FROM {{settlement_report}}")}
+    settled = exact(sample, "SELECT restaurant_id, settlement_date, orders_total_sum FROM {{settlement_report}}")
+    sales = {(restaurant, day): float(amount) for restaurant, day, amount in settled}
     found = forecast.forecast_restaurant_sales(spark, sample, warehouse.root).collect()
     assert len(found) == 14 * len({restaurant for restaurant, day in sales if day < date(2024, 3, 18)})
     errors = dict.fromkeys(["model", "zero", "last_week"], 0.0)
@@ -124,7 +130,8 @@ def test_the_forecast_learns_the_week_and_never_looks_ahead(spark):
     def predicted(later_sales):
         days = [monday + timedelta(offset) for offset in range(-56, 14)]
         history = [("r1", day, later_sales if day >= monday else 300 if day.weekday() == 5 else 100) for day in days]
-        model = forecast.fit_sales_model(spark.createDataFrame(history, "restaurant_id string, day date, sales int"), monday)
+        sales = spark.createDataFrame(history, "restaurant_id string, day date, sales int")
+        model = forecast.fit_sales_model(sales, monday)
         return [amount for _, amount in rows(forecast.project_sales(model, 7), "day", "forecast_sum")]
 
     assert predicted(0) == predicted(10**6) == [100, 100, 100, 100, 100, 300, 100]
@@ -140,6 +147,7 @@ def test_planted_oddities_are_flagged_and_a_large_payee_is_not(spark, feeds):
             order, units = f"o{payee}-{month}", dice.randint(8, 12) * (100 if payee == 0 else 1)
             feeds.order(order, restaurant=f"r{payee}", date=f"2023-{month:02}-05 12:00:00")
             feeds.payment(order, [line(quantity=1 if order == "o3-4" else units, cost=units * 100)])
-            feeds.delivery(order, order=order, courier=f"c{payee}", tip_sum=9000 if order == "o5-7" else dice.randint(40, 60))
+            tip = 9000 if order == "o5-7" else dice.randint(40, 60)
+            feeds.delivery(order, order=order, courier=f"c{payee}", tip_sum=tip)
     flagged = rows(anomalies.payout_anomalies(spark, feeds.write()), "payee_id", "period_start", "signal")
     assert flagged == [("c5", date(2023, 7, 1), "tips_per_delivery"), ("r3", date(2023, 4, 5), "price_per_unit")]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import STANDARD_TARIFF, Tariff, Tier, truncate_money
 from tallyhouse.plans.marts import courier_ledger, settlement_report
@@ -33,8 +34,8 @@ def rated_months(feeds):
     for (courier, order), deliveries in months.items():
         feeds.courier(courier)
         for number, (rate, amount, tip) in enumerate(deliveries):
-            amounts = {"rate": rate, "sum": amount, "tip_sum": tip}
-            feeds.delivery(f"{courier}{order}{number}", order=order, courier=courier, delivery_ts="2024-02-11 00:20:00", **amounts)
+            fields = {"rate": rate, "sum": amount, "tip_sum": tip, "delivery_ts": "2024-02-11 00:20:00"}
+            feeds.delivery(f"{courier}{order}{number}", order=order, courier=courier, **fields)
     return feeds.write()
 
 
@@ -68,24 +69,26 @@ def test_settlements_round_last_and_reject_what_cannot_be_paid(spark, feeds, war
         feeds.payment(name, lines)
     feeds.order("cancelled", restaurant="plain", status="CANCELLED")
     feeds.payment("cancelled")
-    assert as_text(settlement_report(spark, feeds.write(), warehouse.root).drop("restaurant_name", "settlement_date")) == [
+    report = settlement_report(spark, feeds.write(), warehouse.root)
+    assert as_text(report.drop("restaurant_name", "settlement_date")) == [
         "half_cent 1 100.02 0.00 0.00 25.01 75.02 True",
         "negative 1 100.00 80.00 0.00 25.00 -5.00 False",
         "plain 5 500.00 20.00 25.00 125.00 355.00 True",
         "too_large 2 None 0.00 0.00 450000000000.00 None False",
     ]
-    rejects = warehouse.read(SETTLEMENT_REPORT.aside)
-    assert rows(rejects, "restaurant_id", "reason") == [("negative", "negative_reward"), ("too_large", "amount_too_large")]
+    rejects = rows(warehouse.read(SETTLEMENT_REPORT.aside), "restaurant_id", "reason")
+    assert rejects == [("negative", "negative_reward"), ("too_large", "amount_too_large")]
 
 
 def test_truncation_goes_toward_zero(spark):
-    cut = spark.sql(f"SELECT {truncate_money('1.239')}, {truncate_money('-1.239')}")
+    cut = spark.range(1).select(truncate_money(F.lit(Decimal("1.239"))), truncate_money(F.lit(Decimal("-1.239"))))
     assert rows(cut) == [(Decimal("1.23"), Decimal("-1.23"))]
 
 
 def test_no_rating_earns_the_top_tier_and_no_amount_earns_nothing(spark):
-    payout = STANDARD_TARIFF.by_tier("rate", "1", [tier.payout("amount") for tier in STANDARD_TARIFF.tiers])
-    assert rows(spark.sql(f"SELECT {payout} FROM VALUES (NULL, 1000), (3, NULL) AS t(rate, amount)")) == [(None,), (200,)]
+    deliveries = spark.createDataFrame([(None, 1000), (3, None)], "rate int, amount int")
+    payouts = [tier.payout(F.col("amount")) for tier in STANDARD_TARIFF.tiers]
+    assert rows(deliveries.select(STANDARD_TARIFF.by_tier(F.col("rate"), F.lit(1), payouts))) == [(None,), (200,)]
 
 
 def test_tiers_must_rise_to_an_open_end():

@@ -86,12 +86,15 @@ def test_components_follow_long_chains_and_crowded_values(spark, dice):
 
 
 def test_adjusted_means_solve_the_normal_equations(spark, dice):
-    data = [(a, min(a // 3 + dice.randrange(2), 4), dice.randint(1, 5)) for a in dice.choices([0] * 6 + [*range(12)], k=900)]
+    riders = dice.choices([0] * 6 + [*range(12)], k=900)
+    data = [(a, min(a // 3 + dice.randrange(2), 4), dice.randint(1, 5)) for a in riders]
     design = np.array([np.eye(17)[a] + np.eye(17)[12 + b] for a, b, _ in data])
     outcome = np.array([rate for _, _, rate in data])
     effects = np.linalg.solve(design.T @ design + 10 * np.eye(17), design.T @ (outcome - outcome.mean()))
-    found = adjusted_means(spark.createDataFrame(data, "rider int, kitchen int, rate int"), "rider", "kitchen", "rate", 10.0)
-    assert [value for _, value in rows(found, "rider", "adjusted")] == pytest.approx(outcome.mean() + effects[:12], abs=1e-7)
+    ratings = spark.createDataFrame(data, "rider int, kitchen int, rate int")
+    found = adjusted_means(ratings, "rider", "kitchen", "rate", 10.0)
+    adjusted = [value for _, value in rows(found, "rider", "adjusted")]
+    assert adjusted == pytest.approx(outcome.mean() + effects[:12], abs=1e-7)
 
 
 def test_upsert_keeps_newer_stored_rows_and_ignores_replays(spark):
@@ -119,7 +122,8 @@ def test_the_first_missing_parent_is_named_and_groups_wait_whole(spark):
     parents = [Parent(name, spark.sql(f"SELECT 1 AS {name}"), name) for name in ("shop", "dish")]
     singly = rows(resolve_parents(lines, *parents), "event", "reason", "missing_key")
     assert singly == [(1, None, None), (2, None, None), (2, "dish", "9"), (3, "shop", "8")]
-    assert rows(resolve_together(lines, "event", *parents), "event", "reason") == [(1, None), (2, "dish"), (2, "dish"), (3, "shop")]
+    together = rows(resolve_together(lines, "event", *parents), "event", "reason")
+    assert together == [(1, None), (2, "dish"), (2, "dish"), (3, "shop")]
 
 
 def test_constraints_treat_nulls_as_sql_does(spark):

@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
-from tallyhouse.functions.json import AMOUNT, FINE_TIME, INT, LONG, TEXT, TIME, canonical_object
+from tallyhouse.functions.json import AMOUNT, FINE_TIME, INT, LONG, TEXT, TIME, canonical_text
 from tallyhouse.model.records import PAYMENT
 from tallyhouse.operators.payloads import Field, conform, record_array, validate
 from tests.feeds import NOON, line
@@ -33,7 +33,7 @@ def assert_converts(spark, kind, expected):
 
 
 def canonical(spark, values):
-    return dict(texts(spark, values).selectExpr("text", f"to_json({canonical_object('text')})").collect())
+    return dict(texts(spark, values).select("text", canonical_text("text")).collect())
 
 
 def test_ints_are_bare_or_quoted_digits(spark):
@@ -96,8 +96,12 @@ def test_the_first_reason_that_applies_is_given(spark):
 
 
 def test_an_odd_element_leaves_its_neighbours_intact(spark):
-    bodies = {'[{"v": 1}, 7, null, [], {"v": 2.0}, {"v": "3"}]': [1, None, None, None, None, 3], "[]": [], '{"v": 1}': None}
-    values = texts(spark, bodies).selectExpr("text", f"{record_array('text', [Field('v', INT)])}.v")
+    bodies = {
+        '[{"v": 1}, 7, null, [], {"v": 2.0}, {"v": "3"}]': [1, None, None, None, None, 3],
+        "[]": [],
+        '{"v": 1}': None,
+    }
+    values = texts(spark, bodies).select("text", record_array("text", [Field("v", INT)])["v"])
     assert dict(values.collect()) == bodies
 
 
@@ -109,7 +113,7 @@ def test_equal_numbers_get_one_spelling(spark):
 @hypothesis_settings(max_examples=5, deadline=None, database=None, derandomize=True)
 @given(st.lists(JSON_OBJECTS, min_size=20, max_size=40))
 def test_canonical_form_is_sorted_compact_and_stable(spark, documents):
-    compact = [json.dumps(document, sort_keys=True, ensure_ascii=False, separators=(",", ":")) for document in documents]
+    compact = [json.dumps(value, sort_keys=True, ensure_ascii=False, separators=(",", ":")) for value in documents]
     spaced = [json.dumps(document, indent=2) for document in documents]
     found = canonical(spark, compact + spaced)
     for one, other in zip(compact, spaced, strict=True):

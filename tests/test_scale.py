@@ -16,6 +16,7 @@ from tallyhouse.plans.snapshot import Snapshot
 from tallyhouse.runtime import materialize, parents_first, shared_folder
 from tallyhouse.sources.landing import BONUS_OUTBOX, Landing
 from tallyhouse.store.table import Table
+from tests.compare import rows
 
 
 def plan(frame):
@@ -33,9 +34,11 @@ def test_a_hot_join_key_is_split_even_against_a_freshly_aggregated_parent(spark,
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
         }
     )
-    children = spark.range(0, 90_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text")
+    numbers = spark.range(0, 90_000, numPartitions=8)
+    children = numbers.selectExpr("IF(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text")
     parents = latest(spark.range(90_000).selectExpr("id AS key", "id AS version"), ["key"], ["version"])
-    joined = lookup(children, parents, "key").groupBy("key").agg({"text": "max"}).where("key % 1000 = 0 OR `max(text)` = ''")
+    summary = lookup(children, parents, "key").groupBy("key").agg({"text": "max"})
+    joined = summary.where("key % 1000 = 0 OR `max(text)` = ''")
     joined.collect()
     assert "skew=true" in plan(joined)
 
@@ -66,6 +69,25 @@ def test_probing_an_updated_table_with_a_small_batch_does_not_shuffle_it(spark,
     assert "hashpartitioning" not in plan(matching(warehouse.read(table), materialize(spark.range(5)), table.key))
 
 
+def test_a_small_load_narrows_both_rows_and_retractions_at_the_scan(spark, warehouse):
+    table = Table.of("dds", "names", "name string, version int", "name")
+    for version in range(2):
+        with warehouse.load(table) as load:
+            load.upsert(spark.range(1000).selectExpr("concat('n', id) AS name", f"{version} AS version"), ["version"])
+    keys = materialize(spark.createDataFrame(zip(["n41", "n45'"]), "name string"))
+    with warehouse.load(table) as load:
+        load.receive(2)
+        probed = load.referenced(table, keys)
+        table_scans = [step for step in plan(probed).split("\n\n") if "PushedFilters" in step and "_load" in step]
+        assert len(table_scans) == 2
+        assert all("GreaterThanOrEqual(name,n41), LessThanOrEqual(name,n45')" in scan for scan in table_scans)
+        assert "hashpartitioning" not in plan(probed)
+        assert rows(probed) == [("n41", 1)]
+        assert load.referenced(table, keys.limit(0)).isEmpty()
+        load.receive(1000)
+        assert "LeftSemi" not in plan(load.referenced(table, keys))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None), conf={})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

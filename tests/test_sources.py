@@ -5,7 +5,6 @@ from __future__ import annotations
 import io
 import json
 import urllib.error
-import uuid
 from datetime import datetime
 
 import pytest
@@ -18,24 +17,19 @@ from tallyhouse.sources import jdbc
 from tallyhouse.sources.documents import extract_export
 from tallyhouse.sources.landing import API_PAGES, BONUS_USERS, USER_DOCS
 from tallyhouse.sources.pages import ABORTED_LIST_SCANS, scan_paged_snapshot
-from tallyhouse.sources.rest import UNREACHABLE, HttpTransport, PageRequest, fetch_pages
+from tallyhouse.sources.rest import SCAN_SCHEMA, UNREACHABLE, HttpTransport, PageRequest, fetch_pages
 from tests.compare import rows
 from tests.feeds import NOON, at
 
-SCANS = "scan_id bigint, endpoint string, from_ts timestamp_ntz"
-
-
-@pytest.fixture
-def database(spark):
-    """An in-memory Derby database, which opens no port and writes no log."""
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return jdbc.Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=3)
-
 
 @pytest.fixture
 def add_accounts(spark, database):
     database.create_table(spark, "accounts", {"id": "BIGINT NOT NULL", "order_user_id": "CLOB", "note": "INT"}, "id")
-    return lambda *ids: database.append(spark.createDataFrame([(n, f"ü{n} ") for n in ids], BONUS_USERS.schema), "accounts")
+
+    def add(*ids):
+        database.append(spark.createDataFrame([(n, f"ü{n} ") for n in ids], BONUS_USERS.schema), "accounts")
+
+    return add
 
 
 def courier_list(sizes, failing=()):
@@ -88,7 +82,8 @@ def test_an_export_is_read_from_every_file_and_bad_lines_are_quarantined(spark,
     (tmp_path / "export/nested").mkdir(parents=True)
     (tmp_path / "export/one.jsonl").write_text(f'{recent}\n{{"_id": "b", "update_ts": "2024-01-01 00:00:00"}}\n')
     (tmp_path / "export/nested/two.jsonl").write_text(f'{recent}\n{{"_id": "c"}}\n{{"_id": "d\n')
-    documents, quarantined = extract_export(spark, str(tmp_path / "export"), datetime(2024, 1, 1), str(tmp_path / "out"))
+    cursor = datetime(2024, 1, 1)
+    documents, quarantined = extract_export(spark, str(tmp_path / "export"), cursor, str(tmp_path / "out"))
     assert rows(documents) == [("a", at("2024-01-01 00:00:01"), recent)] * 2
     assert rows(quarantined) == [("missing_field", '{"_id": "c"}'), ("unreadable", '{"_id": "d')]
 
@@ -112,7 +107,7 @@ def test_a_scan_counts_whole_or_is_reported_with_its_cause(spark, feeds, warehou
 @pytest.mark.parametrize("readers", [1, 3])
 def test_parallel_readers_fetch_every_record_once(spark, readers):
     sizes = [0, 50, 101, 333]
-    scans = spark.createDataFrame([(scan, "couriers", at(NOON)) for scan in range(4)], SCANS)
+    scans = spark.createDataFrame([(scan, "couriers", at(NOON)) for scan in range(4)], SCAN_SCHEMA)
     responses = fetch_pages(scans, courier_list(sizes), page_size=50, readers=readers).collect()
     served = sorted((row.scan_id, record["_id"]) for row in responses for record in json.loads(row.body))
     assert served == sorted((scan, f"c{number}") for scan, size in enumerate(sizes) for number in range(size))
@@ -131,25 +126,28 @@ def test_the_http_transport_retries_only_passing_trouble(monkeypatch):
             return urllib.response.addinfourl(io.BytesIO(b"[]"), {}, "", status)
 
         monkeypatch.setattr(urllib.request, "urlopen", urlopen)
-        return HttpTransport("https://couriers.invalid", retry_waits=(0, 0))(PageRequest(1, "deliveries", at(NOON), 100, 50))
+        transport = HttpTransport("https://couriers.invalid", retry_waits=(0, 0))
+        return transport(PageRequest(1, "deliveries", at(NOON), 100, 50))
 
     asked = []
     assert answer_with(None, 503, 200) == (200, "[]")
     assert answer_with(403) == (403, "")
     assert answer_with(None, None, None) == (UNREACHABLE, None)
-    query = "sort_field=_id&sort_direction=asc&limit=50&offset=100&from=2024-01-10+12%3A00%3A00"
+    query = "sort_field=delivery_id&sort_direction=asc&limit=50&offset=100&from=2024-01-10+12%3A00%3A00"
     assert asked == [f"https://couriers.invalid/deliveries?{query}"] * 7
 
 
 def test_polled_pages_land_once_and_only_completed_reads_reach_the_warehouse(spark, warehouse):
     transport = courier_list([80, 60, 70], failing={(0, 50)})
     for known_scans in (2, 3, 3):
-        scans = spark.createDataFrame([(scan, "couriers", None) for scan in range(known_scans)], SCANS)
+        scans = spark.createDataFrame([(scan, "couriers", None) for scan in range(known_scans)], SCAN_SCHEMA)
         extraction.poll_api(warehouse, scans, transport, at(NOON), readers=1)
         extraction.unpack_pages(warehouse, "couriers")
-    assert rows(warehouse.read(extraction.RAW[API_PAGES]), "response_id", "scan_id") == list(enumerate([0, 0, 1, 1, 1, 2, 2, 2], 1))
+    responses = warehouse.read(extraction.RAW[API_PAGES])
+    assert rows(responses, "response_id", "scan_id") == list(enumerate([0, 0, 1, 1, 1, 2, 2, 2], 1))
     load_detail(warehouse, extraction.raw_landing(warehouse), [tables.DM_COURIERS])
-    assert rows(warehouse.read(tables.DM_COURIERS).groupBy("courier_name").count()) == [("Rider 1", 60), ("Rider 2", 10)]
+    couriers = warehouse.read(tables.DM_COURIERS)
+    assert rows(couriers.groupBy("courier_name").count()) == [("Rider 1", 60), ("Rider 2", 10)]
 
 
 def test_polled_documents_land_once_even_when_they_show_up_late(spark, warehouse):
@@ -162,7 +160,8 @@ def test_polled_documents_land_once_even_when_they_show_up_late(spark, warehouse
     first = [("a", "2024-01-10"), ("fast_clock", "2030-01-01")]
     assert poll("2024-01-11", *first) == [(1, "a", 11), (2, "fast_clock", 11)]
     assert poll("2024-01-12", *first) == [(1, "a", 11), (2, "fast_clock", 11)]
-    assert poll("2024-01-13", first[1], ("a", "2024-01-12"), ("late", "2024-01-05"))[2:] == [(3, "late", 13), (4, "a", 13)]
+    landed = poll("2024-01-13", first[1], ("a", "2024-01-12"), ("late", "2024-01-05"))
+    assert landed[2:] == [(3, "late", 13), (4, "a", 13)]
 
 
 def test_polled_table_rows_land_once(warehouse, database, add_accounts):

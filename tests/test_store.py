@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from datetime import date
 
 import pytest
@@ -9,6 +10,7 @@ import pytest
 from tallyhouse.operators.constraints import ConstraintViolation
 from tallyhouse.plans.archive import merge_into
 from tallyhouse.plans.serial_ids import ORDER_IDS, assign_ids
+from tallyhouse.runtime import shared_folder
 from tallyhouse.store.files import ConcurrentWrite
 from tallyhouse.store.monthly import publish_months, read_months
 from tallyhouse.store.table import Table
@@ -33,7 +35,8 @@ def test_a_load_writes_only_its_changes_and_touches_no_old_file(warehouse):
         {"prices.added": 2, "prices.retracted": 1},
         {"prices.added": 1, "prices.retracted": 1},
     ]
-    assert rows(warehouse.read(PRICES).where("key IN ('k0', 'k1', 'new')")) == [("k0", 3, 10), ("k1", 1, 10), ("new", 1, 30)]
+    touched = warehouse.read(PRICES).where("key IN ('k0', 'k1', 'new')")
+    assert rows(touched) == [("k0", 3, 10), ("k1", 1, 10), ("new", 1, 30)]
     assert files.items() <= files_under(warehouse.root).items()
     assert first.count() == 50
 
@@ -70,6 +73,34 @@ def test_compaction_keeps_the_rows_and_the_changes_that_readers_still_need(wareh
         assert load.changes(PRICES).isEmpty() and not load.has_input
 
 
+@pytest.mark.usefixtures("small_loads")
+def test_recent_loads_are_compacted_without_rewriting_the_bulk_or_reviving_a_row(spark, warehouse):
+    dice = random.Random(3)
+    expected = {f"k{number}": (0, 0) for number in range(200)}
+    upsert(warehouse, *((key, *state) for key, state in expected.items()))
+    bulk = warehouse.progress(PRICES).folders
+    for version in range(1, 8):
+        batch = {f"k{number}": (version, version) for number in dice.sample(range(196, 204), 4)}
+        upsert(warehouse, *((key, *state) for key, state in batch.items()))
+        expected.update(batch)
+    progress = warehouse.progress(PRICES)
+    assert len(progress.folders_by_load) == 2 and progress.folders_by_load[0] == bulk
+    assert rows(warehouse.read(PRICES)) == sorted((key, *state) for key, state in expected.items())
+    for price in range(8):
+        at_price = warehouse.read(PRICES, only=lambda stored, price=price: stored.where(f"price = {price}"))
+        assert rows(at_price, "key") == sorted((key,) for key, state in expected.items() if state[1] == price)
+
+
+def test_a_load_leaves_no_scratch_files_behind(spark, warehouse):
+    scratch = shared_folder(spark).removeprefix("file:")
+    before = files_under(scratch).keys()
+    with pytest.raises(OSError), warehouse.load(PRICES) as load:
+        assert load.materialize(spark.range(3)).count() == 3
+        assert files_under(scratch).keys() - before
+        raise OSError("the load fails halfway")
+    assert not files_under(scratch).keys() - before
+
+
 def test_a_merge_with_a_repeated_key_is_refused(spark, warehouse):
     with pytest.raises(ConstraintViolation, match="repeat a key"):
         merge_into(warehouse, PRICES, spark.createDataFrame([("a", 1, 1), ("a", 2, 2)], PRICES.schema), ["price"])
@@ -88,7 +119,8 @@ def test_replaying_a_load_changes_no_serial_id(spark, warehouse):
 
 def test_publishing_one_month_leaves_the_others_untouched(spark, tmp_path):
     def publish(total, of_months, only=None):
-        statements = spark.createDataFrame([(date(2024, month, 5), total) for month in of_months], "day date, total int")
+        totals = [(date(2024, month, 5), total) for month in of_months]
+        statements = spark.createDataFrame(totals, "day date, total int")
         publish_months(statements, "day", str(tmp_path), only)
         return rows(read_months(spark, str(tmp_path)), "month(day)", "total")
 

@@ -51,11 +51,13 @@ def test_outbox_events_are_staged_once(messy_dir, warehouse, scramble):
 
 def test_sales_and_settlements_equal_the_batch_result(spark, messy_dir, warehouse, scramble):
     scramble(partial(loads.follow_settlements, slow_feeds=Landing(spark, messy_dir)), tables.SETTLEMENT_REPORT)
-    assert_matches_sql(with_accepted(warehouse.read_all(tables.SETTLEMENT_REPORT)), messy_dir, plain_sql("settlement_report"))
+    settlements = with_accepted(warehouse.read_all(tables.SETTLEMENT_REPORT))
+    assert_matches_sql(settlements, messy_dir, plain_sql("settlement_report"))
 
     load_detail(warehouse, Landing(spark, messy_dir), [tables.FCT_PRODUCT_SALES])
     assert_matches_sql(business_columns(warehouse, tables.FCT_PRODUCT_SALES), messy_dir, plain_sql("fct_product_sales"))
-    invalid = f"SELECT row_id, reason, raw_text FROM ({plain_sql('quarantine_payloads')}) WHERE source_table = 'bonus_outbox'"
+    quarantined = plain_sql("quarantine_payloads")
+    invalid = f"SELECT row_id, reason, raw_text FROM ({quarantined}) WHERE source_table = 'bonus_outbox'"
     assert rows(warehouse.read(tables.VALID_PAYMENTS.aside)) == sorted(duck(messy_dir, invalid).fetchall())
 
 
@@ -71,7 +73,8 @@ def test_an_older_or_invalid_version_never_replaces_an_order(spark, feeds, wareh
     feeds.order(status="CANCELLED", updated="2024-01-10 14:00", date="yesterday")
     feeds.order("o2", status="OPEN")
     monitors.follow_current_orders(warehouse, Landing(spark, feeds.write())).awaitTermination()
-    assert rows(warehouse.read(monitors.CURRENT_ORDERS), "order_key", "order_status") == [("o1", "CLOSED"), ("o2", "OPEN")]
+    orders = warehouse.read(monitors.CURRENT_ORDERS)
+    assert rows(orders, "order_key", "order_status") == [("o1", "CLOSED"), ("o2", "OPEN")]
 
 
 def test_late_money_corrects_its_own_quarter_hour_and_repeats_add_nothing(spark, feeds, warehouse):
@@ -84,7 +87,8 @@ def test_late_money_corrects_its_own_quarter_hour_and_repeats_add_nothing(spark,
     feeds.payment(lines=[line(cost=10, paid=1, granted=2)], event_id=first)
     feeds.payment(lines=[line(cost=5), line(cost=6)])
     monitors.follow_payment_totals(warehouse, Landing(spark, feeds.write())).awaitTermination()
-    assert rows(warehouse.read(monitors.PAYMENT_TOTALS)) == [(at("2024-03-10 02:15"), 2, 21, 1, 2), (at("2024-03-20 10:00"), 1, 0, 0, 0)]
+    totals = warehouse.read(monitors.PAYMENT_TOTALS)
+    assert rows(totals) == [(at("2024-03-10 02:15"), 2, 21, 1, 2), (at("2024-03-20 10:00"), 1, 0, 0, 0)]
 
 
 def test_unpaid_deliveries_come_and_go(spark, feeds, warehouse):
