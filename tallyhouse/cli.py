@@ -125,6 +125,16 @@ def compact(args: argparse.Namespace) -> int:
     return 0
 
 
+def unused(args: argparse.Namespace) -> int:
+    """List the folders of failed and compacted loads that no workflow needs any more. Nothing is deleted."""
+    warehouse = _open(args)
+    followers = [warehouse.progress(table) for table in WORKFLOWS.values()]
+    for table in WORKFLOWS.values():
+        for folder in warehouse.unused_folders(table, followers):
+            print(folder)
+    return 0
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
@@ -145,7 +155,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(jobs)
     command(show, ["warehouse"], ["output"]).add_argument("name", choices=TABLES, metavar="table")
     command(sql, ["warehouse"], ["output"]).add_argument("query")
-    for action in (status, audit, compact):
+    for action in (status, audit, compact, unused):
         command(action, ["warehouse"])
     return parser
 

@@ -25,6 +25,7 @@ REQUIRED_SETTINGS = {
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     # Only the zoned times that a document connector delivers depend on this; all stored times are zone-less.
     "spark.sql.session.timeZone": "UTC",
     # One warehouse run generates more classes than the default cache holds, and every run repeats them.

@@ -20,21 +20,29 @@ class ConcurrentWrite(RuntimeError):
 
 
 class Journal:
-    """Numbered JSON entries under `<folder>/_progress`. An entry appears whole or not at all."""
+    """JSON entries under `<folder>/_progress`, numbered from 1 without gaps. An entry appears whole or not at all."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._path = getattr(spark._jvm, _HADOOP_PATH)
         self._files = _file_system(spark, self._path(folder))
         self._folder = f"{folder}/_progress"
+        self._last_seen = 0
 
     def latest(self) -> dict[str, Any] | None:
-        """The entry with the highest number, if there is any."""
-        entries = self._files.globStatus(self._path(f"{self._folder}/*.json"))
-        return self._read(entries[-1].getPath()) if entries else None
+        """The entry with the highest number, if any. It is found by probing, as years of entries are slow to list."""
+        number, step = self._last_seen, 1
+        while step:
+            if self._files.exists(self._entry_path(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        self._last_seen = number
+        return self.entry(number) if number else None
 
     def entry(self, number: int) -> dict[str, Any]:
         """The entry with the given number."""
-        return self._read(self._entry_path(number))
+        with closing(self._files.open(self._entry_path(number))) as stream:
+            return json.loads(bytes(stream.readAllBytes()))
 
     def append(self, number: int, entry: dict[str, Any]) -> None:
         """Save an entry under a number that no other has."""
@@ -48,9 +56,11 @@ class Journal:
     def _entry_path(self, number: int) -> Any:
         return self._path(f"{self._folder}/{number:09d}.json")
 
-    def _read(self, path: Any) -> dict[str, Any]:
-        with closing(self._files.open(path)) as stream:
-            return json.loads(bytes(stream.readAllBytes()))
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders directly inside `folder`."""
+    path = getattr(spark._jvm, _HADOOP_PATH)(folder)
+    return sorted(status.getPath().getName() for status in _file_system(spark, path).listStatus(path))
 
 
 @contextmanager

@@ -28,7 +28,7 @@ from tallyhouse.operators.cursors import Cursor, take_batch
 from tallyhouse.operators.merges import ADDED, CHANGE, RETRACTED
 from tallyhouse.runtime import configure, scratch_folder
 from tallyhouse.sources.landing import Feed, Landing
-from tallyhouse.store.files import Journal, temporary_copy
+from tallyhouse.store.files import Journal, names_in, temporary_copy
 from tallyhouse.store.table import Folders, Progress, Table
 
 log = logging.getLogger(__name__)
@@ -74,15 +74,21 @@ class Warehouse:
         folders = self.progress(table).folders
         return merges.union_all(self._surviving(part, folders, only) for part in table.parts)
 
-    def changes(self, table: Table, loads: Sequence[Progress]) -> DataFrame:
-        """The rows that `loads` added to the table (`change` = 1) or retracted from it (-1)."""
-        rows = self._scan(table, table.among(_written(loads), "added", "retracted"))
+    def written_since(self, table: Table, load: int) -> Folders:
+        """The folders with the workflow's changes after its load number `load`; from 0, those that make it up now."""
+        if load == 0:
+            return self.progress(table).folders
+        return {folder: rows for later in self.history(table, load) for folder, rows in later.written.items()}
+
+    def changes(self, table: Table, folders: Folders) -> DataFrame:
+        """The rows that `folders` add to the table (`change` = 1) or retract from it (-1)."""
+        rows = self._scan(table, table.among(folders, "added", "retracted"))
         change = F.when(F.col("_part").endswith(".added"), ADDED).otherwise(RETRACTED)
         return rows.withColumn(CHANGE, change).drop("_load", "_part")
 
-    def added(self, table: Table, loads: Sequence[Progress]) -> DataFrame:
-        """The rows that `loads` added to the table."""
-        return self._scan(table, table.among(_written(loads), "added")).drop("_load", "_part")
+    def added(self, table: Table, folders: Folders) -> DataFrame:
+        """The rows that `folders` add to the table."""
+        return self._scan(table, table.among(folders, "added")).drop("_load", "_part")
 
     @contextmanager
     def load(self, table: Table) -> Iterator[Load]:
@@ -123,6 +129,16 @@ class Warehouse:
         load.write(merges.union_all(changes).repartitionByRange(*clustering, *keys))
         self.save_progress(table, Progress(load.number, load.cursors, folders=keep | load.written))
 
+    def unused_folders(self, table: Table, followers: Iterable[Progress]) -> list[str]:
+        """The folders of failed and compacted loads whose changes all `followers` have read. They may be deleted."""
+        progress, base = self.progress(table), f"{self.root}/{table.workflow}"
+        if progress.load == 0:
+            return []
+        read_by_all = min((other.cursors.get(table.workflow, progress.load) for other in followers), default=0)
+        in_use = {folder.partition("/")[0] for folder in progress.folders}
+        loads = (name for name in names_in(self.spark, base) if name.startswith("_load="))
+        return [f"{base}/{name}" for name in loads if name not in in_use and name < _load_prefix(read_by_all + 1)]
+
     def _journal(self, table: Table) -> Journal:
         if table.workflow not in self._journals:
             self._journals[table.workflow] = Journal(self.spark, f"{self.root}/{table.workflow}")
@@ -157,7 +173,7 @@ class Load:
     """One run of a workflow: it takes in what is new, looks up the stored rows concerned, and writes once.
 
     Ask for all of the input first, because its size decides how stored rows are found. A backfill joins whole
-    tables. A small load instead probes them with its keys, which skips files and shuffles none of their rows.
+    tables. A small load instead scans them for its keys, within the range of those keys, and moves only the matches.
     """
 
     def __init__(self, warehouse: Warehouse, table: Table) -> None:
@@ -291,7 +307,7 @@ class Load:
         cases = " ".join(f"WHEN {condition} THEN '{part}'" for part, condition in parts.items())
         columns = [*(f"CAST({name} AS {kind})" for name, kind in types.items()), f"CASE {cases} END AS _part"]
         tallies = [F.expr(f"count_if(_part = '{part}') AS `{part}`") for part in parts]
-        folder = f"_load={self.number:09d}-{uuid.uuid4().hex[:12]}"
+        folder = _load_prefix(self.number) + uuid.uuid4().hex[:12]
         path = f"{self.warehouse.root}/{self.table.workflow}/{folder}"
 
         observed = Observation()
@@ -304,15 +320,16 @@ class Load:
         batch = rows.where(self._routes[table])
         return merges.absent(self.referenced(table, batch), batch, table.key)
 
-    def _follow(self, source: Table) -> list[Progress]:
-        loads = self.warehouse.history(source, after=self.before.cursors.get(source.workflow, 0))
-        last = loads[-1] if loads else self.warehouse.progress(source)
-        if loads:
-            self.cursors[source.workflow] = last.load
-        self._new_rows[source.name] = sum(source.among(_written(loads), "added", "retracted").values())
-        self._stored_rows[source.workflow] = sum(last.folders.values())
-        return loads
+    def _follow(self, source: Table) -> Folders:
+        new = self.warehouse.written_since(source, self.before.cursors.get(source.workflow, 0))
+        progress = self.warehouse.progress(source)
+        if progress.load:
+            self.cursors[source.workflow] = progress.load
+        self._new_rows[source.name] = sum(source.among(new, "added", "retracted").values())
+        self._stored_rows[source.workflow] = sum(progress.folders.values())
+        return new
 
 
-def _written(loads: Sequence[Progress]) -> Folders:
-    return {folder: rows for load in loads for folder, rows in load.written.items()}
+def _load_prefix(number: int) -> str:
+    """How the folders of a load's attempts begin. The padding makes them sort in the order of the loads."""
+    return f"_load={number:09d}-"

@@ -10,6 +10,12 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.sources.landing import FEEDS
 
+# Keep even tiny shuffles in several tasks, and broadcast nothing by size.
+AS_ON_LARGE_DATA = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """The chosen columns, or all, as tuples in a stable order."""
@@ -27,9 +33,14 @@ def duck(source_dir: str | Path, statement: str) -> duckdb.DuckDBPyRelation:
 
 def assert_matches_sql(frame: DataFrame, source_dir: str | Path, statement: str) -> None:
     """The DataFrame has the statement's columns and exactly its rows, in any order."""
+    assert_rows_match_sql(frame.columns, rows(frame), source_dir, statement)
+
+
+def assert_rows_match_sql(columns: list[str], collected: list[tuple], source_dir: str | Path, statement: str) -> None:
+    """Like `assert_matches_sql`, for rows that have been collected already."""
     expected = duck(source_dir, statement)
-    assert frame.columns == list(expected.columns)
-    found, wanted = Counter(rows(frame)), Counter(expected.fetchall())
+    assert columns == list(expected.columns)
+    found, wanted = Counter(collected), Counter(expected.fetchall())
     assert (list(found - wanted), list(wanted - found)) == ([], [])
 
 

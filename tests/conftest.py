@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from tallyhouse.runtime import build_session
 from tallyhouse.sources.jdbc import Database
 from tallyhouse.store.warehouse import Warehouse
+from tests.compare import AS_ON_LARGE_DATA
 from tests.feeds import Feeds
 from tests.messy_feeds import messy_feeds
 
@@ -22,7 +23,7 @@ def spark() -> SparkSession:
     """A session in a time zone with daylight saving, so that any dependence on the zone shows."""
     settings = {
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
@@ -86,8 +87,8 @@ def settings(spark: SparkSession) -> Iterator:
 
 @pytest.fixture
 def many_tasks(settings) -> None:
-    """Keep even tiny shuffles in several tasks and broadcast nothing by size, as on large data."""
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    """Plan as on large data."""
+    settings(AS_ON_LARGE_DATA)
 
 
 @pytest.fixture

@@ -1,7 +1,11 @@
-"""Every job that plain SQL can state returns exactly what DuckDB computes."""
+"""Every job that plain SQL can state returns exactly what DuckDB computes.
+
+On data this small a job is mostly waiting for Spark to plan, so the jobs of one input run side by side.
+"""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
@@ -11,44 +15,67 @@ from tallyhouse.plain_sql import STATEMENTS, plain_sql
 from tallyhouse.plans.warehouse import run_warehouse
 from tallyhouse.sources.landing import Landing
 from tallyhouse.store.warehouse import Warehouse
-from tests.compare import assert_matches_sql, rows
+from tests.compare import AS_ON_LARGE_DATA, assert_rows_match_sql, rows
 
 STATED = [name for name in JOBS if name in STATEMENTS]
 
 
+def run_selected(request, fixture, spark, source):
+    """The columns and rows, as futures, of the jobs that the selected tests will ask `fixture` for."""
+
+    def run(name):
+        result = JOBS[name](spark, source)
+        return result.columns, rows(result)
+
+    names = [item.callspec.params["name"] for item in request.session.items if fixture in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in dict.fromkeys(names)}
+
+
+@pytest.fixture(scope="module")
+def sample_dir(data_dir):
+    return str(data_dir / "sf0.01")
+
+
+@pytest.fixture(scope="module", params=["sample_dir", "messy_dir", "empty_dir"])
+def source_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def loaded_in_two_runs(spark, data_dir, tmp_path_factory):
+def from_feeds(request, spark, source_dir, messy_dir):
+    session = spark.newSession()
+    for setting in AS_ON_LARGE_DATA.items() if source_dir == messy_dir else ():
+        session.conf.set(*setting)
+    return run_selected(request, "from_feeds", session, source_dir)
+
+
+@pytest.fixture(scope="module")
+def loaded_in_two_runs(spark, sample_dir, tmp_path_factory):
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("loaded")))
     for as_of in (date(2024, 4, 1), None):
-        run_warehouse(warehouse, Landing(spark, str(data_dir / "sf0.01"), as_of))
+        run_warehouse(warehouse, Landing(spark, sample_dir, as_of))
     return warehouse
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_data(spark, data_dir, name):
-    source_dir = str(data_dir / "sf0.01")
-    assert_matches_sql(JOBS[name](spark, source_dir), source_dir, plain_sql(name))
-
-
-@pytest.mark.usefixtures("many_tasks")
-@pytest.mark.parametrize("name", STATED)
-def test_on_messy_feeds(spark, messy_dir, name):
-    assert_matches_sql(JOBS[name](spark, messy_dir), messy_dir, plain_sql(name))
+@pytest.fixture(scope="module")
+def from_stored_tables(request, spark, loaded_in_two_runs):
+    return run_selected(request, "from_stored_tables", spark, loaded_in_two_runs)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_empty_feeds(spark, empty_dir, name):
-    assert_matches_sql(JOBS[name](spark, empty_dir), empty_dir, plain_sql(name))
+def test_on_the_feeds(source_dir, from_feeds, name):
+    assert_rows_match_sql(*from_feeds[name].result(), source_dir, plain_sql(name))
 
 
 @pytest.mark.parametrize("name", [name for name in STATED if name in REPORTS])
-def test_on_stored_tables(spark, data_dir, loaded_in_two_runs, name):
-    assert_matches_sql(REPORTS[name](spark, loaded_in_two_runs), data_dir / "sf0.01", plain_sql(name))
+def test_on_stored_tables(sample_dir, from_stored_tables, name):
+    assert_rows_match_sql(*from_stored_tables[name].result(), sample_dir, plain_sql(name))
 
 
 @pytest.mark.parametrize("name", [name for name in REPORTS if name not in STATED])
-def test_estimates_cover_the_same_subjects_on_stored_tables(spark, data_dir, loaded_in_two_runs, name):
-    stored, raw = (REPORTS[name](spark, source) for source in (loaded_in_two_runs, str(data_dir / "sf0.01")))
+def test_estimates_cover_the_same_subjects_on_stored_tables(spark, sample_dir, loaded_in_two_runs, name):
+    stored, raw = (REPORTS[name](spark, source) for source in (loaded_in_two_runs, sample_dir))
     subjects = [column for column, kind in raw.dtypes if kind in ("string", "date")]
     assert stored.dtypes == raw.dtypes
     assert rows(stored, *subjects) == rows(raw, *subjects) != []

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import shutil
 from datetime import date
 
 import pytest
@@ -91,6 +92,24 @@ def test_recent_loads_are_compacted_without_rewriting_the_bulk_or_reviving_a_row
         assert rows(at_price, "key") == sorted((key,) for key, state in expected.items() if state[1] == price)
 
 
+def test_compacted_folders_are_unused_only_once_every_follower_has_read_them(warehouse):
+    def follow(table):
+        with warehouse.load(table) as load:
+            return rows(load.changes(PRICES))
+
+    upsert(warehouse, ("a", 1, 10), ("b", 1, 10))
+    follow(COPY)
+    upsert(warehouse, ("a", 2, 20))
+    assert warehouse.unused_folders(PRICES, [warehouse.progress(COPY)]) == []
+    warehouse.compact(PRICES)
+    [first_load] = warehouse.unused_folders(PRICES, [warehouse.progress(COPY)])
+    shutil.rmtree(first_load)
+    assert follow(COPY) == [("a", 1, 10, -1), ("a", 2, 20, 1)]
+    [second_load] = warehouse.unused_folders(PRICES, [warehouse.progress(COPY)])
+    shutil.rmtree(second_load)
+    assert follow(Table.of("cdm", "newcomer", PRICES.schema, "key")) == [("a", 2, 20, 1), ("b", 1, 10, 1)]
+
+
 def test_a_load_leaves_no_scratch_files_behind(spark, warehouse):
     scratch = shared_folder(spark).removeprefix("file:")
     before = files_under(scratch).keys()
