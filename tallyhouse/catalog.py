@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tallyhouse.insights import anomalies, forecast, households, ratings, sketches
-from tallyhouse.plans import backfills, detail, extraction, history, marts, staging, tables, warehouse
+from tallyhouse.plans import backfills, detail, exports, extraction, history, marts, staging, tables, warehouse
 from tallyhouse.quality import audit, coverage, keys, payloads, progress
 from tallyhouse.reports import couriers, finance, loyalty, orders, restaurants
 from tallyhouse.sources import pages
@@ -16,7 +16,7 @@ from tallyhouse.store.table import Table
 from tallyhouse.streaming import loads, monitors
 
 _MODULES = (
-    *(warehouse, staging, detail, marts, history, backfills, pages),
+    *(warehouse, staging, detail, marts, history, backfills, exports, pages),
     *(payloads, keys, progress, coverage, audit),
     *(restaurants, couriers, finance, loyalty, orders),
     *(sketches, households, ratings, forecast, anomalies),

@@ -34,9 +34,10 @@ def current_deliveries(records: DataFrame) -> DataFrame:
     return latest(records, ["delivery_key"], API_VERSION)
 
 
-def payment_lines(payments: DataFrame) -> DataFrame:
-    """One row per line of each payment. A payment without lines keeps one row, with a null `line_no`."""
-    return payments.select("*", F.posexplode_outer("lines").alias("line_no", "line")).selectExpr(
+def payment_lines(payments: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One row per line of each payment. With `keep_empty`, a payment without lines has one with a null `line_no`."""
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    return payments.select("*", explode("lines").alias("line_no", "line")).selectExpr(
         "event_id",
         "line_no",
         "order_key",

@@ -28,7 +28,7 @@ def component_labels(pairs: DataFrame) -> DataFrame:
         shared = materialize(_shared_values(pairs, seed).observe(remaining, F.count("*").alias("pairs")))
         if remaining.get["pairs"] == 0:
             break
-        merges.append(_merge_targets(shared))
+        merges.append(materialize(_merge_targets(shared)))
         pairs = lookup(shared, merges[-1], "node").selectExpr("label AS node", "value").distinct()
 
     labels = shared.selectExpr("node", "node AS label")

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import case
 
+# More partitions than any job has, so that coalescing to this number merges none.
+_ANY_PARTITION_COUNT = 10_000_000
+
 
 class Parent(NamedTuple):
     """A table that children refer to: its name in reports, its rows, and the column that both share."""
@@ -31,8 +34,7 @@ def lookup(children: DataFrame, parents: DataFrame, key: str | Sequence[str], ho
     split only when both sides come straight from a shuffle, which a side that was just aggregated by the
     key does not. The `coalesce` moves no rows; it only makes Spark forget that partitioning.
     """
-    partitions = int(parents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return children.join(parents.coalesce(max(partitions, 2)), key if isinstance(key, str) else list(key), how)
+    return children.join(parents.coalesce(_ANY_PARTITION_COUNT), key if isinstance(key, str) else list(key), how)
 
 
 def flag_missing(children: DataFrame, *parents: Parent) -> DataFrame:

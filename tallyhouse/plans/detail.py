@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.model import dimensions, facts
 from tallyhouse.model.records import API_VERSION, DOCUMENT_VERSION
+from tallyhouse.operators.lookups import lookup
 from tallyhouse.operators.merges import additions, latest, reopen, revisions, supersede, union_all
 from tallyhouse.plans.tables import (
     DETAIL,
@@ -85,7 +86,7 @@ def load_orders(load: Load) -> None:
     new_parents = _arrived_keys(load, DM_RESTAURANTS, DM_USERS)
     if load.has_input:
         orders = _to_decide(load, versions, DOCUMENT_VERSION, new_parents)
-        restaurants, users = load.referenced(DM_RESTAURANTS, orders), load.referenced(DM_USERS, orders)
+        restaurants, users = load.with_keys_of(DM_RESTAURANTS, orders), load.with_keys_of(DM_USERS, orders)
         load.write(_changes(load, facts.resolve_orders(orders, restaurants, users)))
 
 
@@ -95,15 +96,14 @@ def load_deliveries(load: Load) -> None:
     new_parents, withdrawn = _arrived_keys(load, DM_COURIERS, DM_ORDERS), _withdrawn_orders(load)
     if load.has_input:
         deliveries = _to_decide(load, records, API_VERSION, new_parents, withdrawn)
-        couriers, orders = load.referenced(DM_COURIERS, deliveries), load.referenced(DM_ORDERS, deliveries)
+        couriers, orders = load.with_keys_of(DM_COURIERS, deliveries), load.with_keys_of(DM_ORDERS, deliveries)
         load.write(_changes(load, facts.resolve_deliveries(deliveries, couriers, orders)))
 
 
 def load_sales(load: Load) -> None:
     """Add the lines of new payments, retry the pending ones, and hold back those whose order was withdrawn.
 
-    Stored lines are reopened by order, which keeps the lines of a payment together. A payment without lines
-    waits for its order like any other, and leaves no row once it has it.
+    Stored lines are reopened by order, which keeps the lines of a payment together.
     """
     lines = facts.payment_lines(load.arrivals(VALID_PAYMENTS))
     new_orders, new_products, withdrawn = load.arrivals(DM_ORDERS), load.arrivals(DM_PRODUCTS), _withdrawn_orders(load)
@@ -114,8 +114,8 @@ def load_sales(load: Load) -> None:
         news = (new_orders, withdrawn, load.candidates(pending, new_products.select("product_id")))
         retried = load.candidates(pending, union_all(rows.select("order_key") for rows in news))
         lines = load.pin(reopen(union_all([retried, load.matching(FCT_PRODUCT_SALES, withdrawn)]), lines))
-    resolved = facts.resolve_sales(lines, load.referenced(DM_ORDERS, lines), load.referenced(DM_PRODUCTS, lines))
-    load.write(_changes(load, resolved).where("line_no IS NOT NULL OR reason IS NOT NULL"))
+    orders, products = load.with_keys_of(DM_ORDERS, lines), load.with_keys_of(DM_PRODUCTS, lines)
+    load.write(_changes(load, facts.resolve_sales(lines, orders, products)))
 
 
 def _arrived_keys(load: Load, *parents: Table) -> DataFrame:
@@ -188,6 +188,14 @@ def load_detail(warehouse: Warehouse, landing: Landing | None, targets: Iterable
     parents_first(warehouse.spark, {table: job for table, job in jobs.items() if table in needed}, PARENTS)
 
 
+def waiting_payments(warehouse: Warehouse) -> DataFrame:
+    """The event id of each payment that is held back. One without lines has no pending row, but needs its order too."""
+    without_lines = warehouse.read(VALID_PAYMENTS).where("size(lines) = 0")
+    without_order = lookup(without_lines, warehouse.read(DM_ORDERS), "order_key", "left_anti")
+    with_lines = warehouse.read(FCT_PRODUCT_SALES.aside).where("line_no = 0")
+    return with_lines.select("event_id").union(without_order.select("event_id"))
+
+
 def detail_status(warehouse: Warehouse) -> DataFrame:
     """Per detail table: its rows, the records that wait for a parent, and the source records refused for it."""
 
@@ -197,7 +205,7 @@ def detail_status(warehouse: Warehouse) -> DataFrame:
         if table in (DM_ORDERS, DM_DELIVERIES):
             parts["pending"] = warehouse.read(table.aside)
         elif table == FCT_PRODUCT_SALES:
-            parts["pending"] = warehouse.read(table.aside).where("coalesce(line_no, 0) = 0")
+            parts["pending"] = waiting_payments(warehouse)
         for part, rows in parts.items():
             yield rows.select(F.lit(table.name), F.lit(part)).toDF("table_name", "part")
 

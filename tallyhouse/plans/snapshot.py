@@ -14,6 +14,7 @@ from tallyhouse.operators.lookups import Parent, lookup, resolve_together
 from tallyhouse.plans import tables
 from tallyhouse.runtime import checkpoint, concurrently, materialize
 from tallyhouse.sources.landing import BONUS_RANKS, BONUS_USERS, Landing
+from tallyhouse.store.table import Table
 from tallyhouse.store.warehouse import Warehouse
 
 # What a report reads: a landing folder, or a loaded warehouse.
@@ -120,7 +121,7 @@ class Snapshot:
     @property
     def paid_lines(self) -> DataFrame:
         """Lines of payments whose products are all known; those among them with a loaded order are the sale lines."""
-        lines = facts.payment_lines(self.valid(PAYMENT)).where("line_no IS NOT NULL")
+        lines = facts.payment_lines(self.valid(PAYMENT))
         return facts.loaded(resolve_together(lines, "event_id", Parent("product", self.known_products, "product_id")))
 
     @property
@@ -149,8 +150,7 @@ class StoredSnapshot(Snapshot):
     """The same tables as the warehouse's last run left them. No JSON is parsed and no parent is checked again."""
 
     def __init__(self, warehouse: Warehouse) -> None:
-        terms = warehouse.progress(tables.COURIER_LEDGER).cursors.get("tariff")
-        super().__init__(warehouse.spark, warehouse.root, tariff=Tariff.from_terms(terms) if terms else STANDARD_TARIFF)
+        super().__init__(warehouse.spark, warehouse.root, tariff=tariff_in_force(warehouse, tables.COURIER_LEDGER))
         self._warehouse = warehouse
 
     def valid(self, record: RecordType) -> DataFrame:
@@ -225,6 +225,11 @@ class StoredSnapshot(Snapshot):
         return self._warehouse.read_all(tables.COURIER_LEDGER)
 
 
+def tariff_in_force(warehouse: Warehouse, mart: Table) -> Tariff:
+    """The tariff that a mart was last priced with, or the standard one."""
+    return Tariff.from_terms(warehouse.progress(mart).cursors.get("tariff", {}))
+
+
 def snapshot_of(spark: SparkSession, source: Source) -> Snapshot:
     """The tables behind `source`."""
     return StoredSnapshot(source) if isinstance(source, Warehouse) else Snapshot(spark, source)

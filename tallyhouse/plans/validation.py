@@ -40,6 +40,6 @@ def _validate(load: Load, batch: DataFrame) -> None:
     checked = record.check(batch)
     if load.cursors.get(_STREAMED) and not load.is_first:
         ids = batch.select(record.feed.position[0]).toDF(record.row_id)
-        seen = union_all(load.referenced(part, ids).select(record.row_id) for part in load.table.parts)
+        seen = union_all(load.with_keys_of(part, ids).select(record.row_id) for part in load.table.parts)
         checked = absent(seen, checked, load.table.key)
     load.write(additions(checked))

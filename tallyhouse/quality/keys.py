@@ -96,4 +96,4 @@ def held_payments(lines: DataFrame, orders: DataFrame, products: DataFrame) -> D
 def resolve_all_or_none(spark: SparkSession, source_dir: str) -> DataFrame:
     """The valid payments that are held back whole, because their order or one of their products is missing."""
     data = Snapshot(spark, source_dir)
-    return held_payments(facts.payment_lines(data.valid(PAYMENT)), data.orders, data.known_products)
+    return held_payments(facts.payment_lines(data.valid(PAYMENT), keep_empty=True), data.orders, data.known_products)

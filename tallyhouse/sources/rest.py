@@ -18,6 +18,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # This module is all that executors run in Python; shipping it with the task spares installing the package there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -118,8 +119,9 @@ def fetch_pages(scans: DataFrame, transport: Transport, page_size: int, readers:
         while chunk := list(islice(pending, _PAGES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, _ARROW_SCHEMA)
 
-    lanes = scans.selectExpr("scan_id", "endpoint", "from_ts", f"explode(sequence(0, {readers - 1})) AS reader")
-    oldest_first = lanes.repartition(scans.sparkSession.sparkContext.defaultParallelism).sortWithinPartitions("scan_id")
+    lanes = scans.select("scan_id", "endpoint", "from_ts", F.explode(F.lit(list(range(readers)))).alias("reader"))
+    tasks = scans.sparkSession.sparkContext.defaultParallelism
+    oldest_first = lanes.repartitionByRange(tasks, "scan_id", "endpoint", "reader").sortWithinPartitions("scan_id")
     return oldest_first.mapInArrow(fetch, RESPONSE_SCHEMA)
 
 

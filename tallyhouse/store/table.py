@@ -48,7 +48,7 @@ class Table:
         """The SQL type of each column."""
         return {column.name: column.dataType.simpleString() for column in StructType.fromDDL(self.schema)}
 
-    def among(self, folders: Folders, *kinds: str) -> Folders:
+    def pick_folders(self, folders: Folders, *kinds: str) -> Folders:
         """Those of a workflow's `folders` that hold this table's rows of the given kinds: added, retracted."""
         endings = tuple(f"/_part={self.name}.{kind}" for kind in kinds)
         return {folder: rows for folder, rows in folders.items() if folder.endswith(endings)}

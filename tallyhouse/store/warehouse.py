@@ -37,6 +37,9 @@ log = logging.getLogger(__name__)
 MOST_LOADS = 48
 # A load is small if the tables that it works with hold this many times the rows that are new to it.
 SMALL_LOAD_RATIO = 10
+# The most that a small load broadcasts to spare a table its shuffle, and the session setting that overrides it.
+KEY_BROADCAST_BYTES = 256 * 1024 * 1024
+KEY_BROADCAST_SETTING = "spark.tallyhouse.keyBroadcastBytes"
 
 # Keeps some of a table's rows, judging each by its own values.
 RowFilter = Callable[[DataFrame], DataFrame]
@@ -82,13 +85,13 @@ class Warehouse:
 
     def changes(self, table: Table, folders: Folders) -> DataFrame:
         """The rows that `folders` add to the table (`change` = 1) or retract from it (-1)."""
-        rows = self._scan(table, table.among(folders, "added", "retracted"))
+        rows = self._scan(table, table.pick_folders(folders, "added", "retracted"))
         change = F.when(F.col("_part").endswith(".added"), ADDED).otherwise(RETRACTED)
         return rows.withColumn(CHANGE, change).drop("_load", "_part")
 
     def added(self, table: Table, folders: Folders) -> DataFrame:
         """The rows that `folders` add to the table."""
-        return self._scan(table, table.among(folders, "added")).drop("_load", "_part")
+        return self._scan(table, table.pick_folders(folders, "added")).drop("_load", "_part")
 
     @contextmanager
     def load(self, table: Table) -> Iterator[Load]:
@@ -122,7 +125,7 @@ class Warehouse:
         if keep:
             # Only a key's first retraction can concern a row in the folders that are kept.
             for part in table.parts:
-                retracted = self._scan(part, part.among(folders, "retracted"))
+                retracted = self._scan(part, part.pick_folders(folders, "retracted"))
                 changes.append(merges.retractions(merges.earliest(retracted, part.key, ["_load"])))
         clustering = [table.clustered_by] if table.clustered_by else []
         keys = dict.fromkeys(column for part in table.parts for column in part.key)
@@ -151,11 +154,11 @@ class Warehouse:
         """
 
         def scan(kind: str) -> DataFrame:
-            rows = self._scan(table, table.among(folders, kind))
+            rows = self._scan(table, table.pick_folders(folders, kind))
             return only(rows) if only else rows
 
         added = scan("added")
-        if table.among(folders, "retracted"):
+        if table.pick_folders(folders, "retracted"):
             retracted, (first, *others) = scan("retracted"), table.key
             same_key = [added[first] == retracted[first], *(added[name].eqNullSafe(retracted[name]) for name in others)]
             added = added.join(retracted, [*same_key, added["_load"] < retracted["_load"]], "left_anti")
@@ -239,13 +242,20 @@ class Load:
 
     def near(self, keys: DataFrame) -> RowFilter:
         """A filter by which a small load skips the files outside the range that `keys` spans."""
-        in_range = merges.range_of(keys) if self.is_small else F.lit(True)
+        in_range = merges.measure_keys(keys).in_range if self.is_small else F.lit(True)
         return lambda rows: rows.where(in_range)
 
     def among(self, keys: DataFrame) -> RowFilter:
-        """A filter for the rows that agree with a row of `keys` in all of its columns."""
-        near = self.near(keys)
-        return lambda rows: merges.matching(near(rows), keys, keys.columns)
+        """A filter for the rows that agree with a row of `keys` in all of its columns.
+
+        A small load measures its keys and broadcasts them if they fit. Otherwise the rows in their range are shuffled.
+        """
+        if not self.is_small:
+            return lambda rows: merges.matching(rows, keys, keys.columns)
+        span = merges.measure_keys(keys)
+        limit = int(self.warehouse.spark.conf.get(KEY_BROADCAST_SETTING, str(KEY_BROADCAST_BYTES)))
+        probe = F.broadcast(keys) if span.size_bytes <= limit else keys
+        return lambda rows: merges.matching(rows.where(span.in_range), probe, keys.columns)
 
     def matching(self, table: Table, keys: DataFrame) -> DataFrame:
         """The rows of `table` that are `among` the keys."""
@@ -257,7 +267,7 @@ class Load:
             return self.warehouse.read(table)
         return merges.union_all(self.matching(table, keys) for keys in key_sets)
 
-    def referenced(self, table: Table, rows: DataFrame) -> DataFrame:
+    def with_keys_of(self, table: Table, rows: DataFrame) -> DataFrame:
         """At least the rows of `table` whose key occurs in `rows`."""
         return self.candidates(table, rows.select(*table.key))
 
@@ -277,7 +287,7 @@ class Load:
             return
         accepted = rows.where(self._routes[self.table])
         unread = {name: F.lit(None).cast(self.table.columns[name]) for name in bulky}
-        stored = self.referenced(self.table, accepted).withColumns(unread)
+        stored = self.with_keys_of(self.table, accepted).withColumns(unread)
         changes = [merges.upsert_changes(stored, accepted, self.table.key, version)]
         if self.table.aside:
             changes.append(merges.additions(self._absent(self.table.aside, rows)))
@@ -312,20 +322,20 @@ class Load:
 
         observed = Observation()
         changes.selectExpr(*columns).observe(observed, *tallies).write.parquet(path, partitionBy="_part")
-        counts = observed.get
-        self.counts.update(counts)
-        self.written = {f"{folder}/_part={part}": rows for part, rows in counts.items() if rows}
+        self.counts.update(observed.get)
+        on_disk = names_in(self.warehouse.spark, path)
+        self.written = {f"{folder}/_part={part}": self.counts[part] for part in parts if f"_part={part}" in on_disk}
 
     def _absent(self, table: Table, rows: DataFrame) -> DataFrame:
         batch = rows.where(self._routes[table])
-        return merges.absent(self.referenced(table, batch), batch, table.key)
+        return merges.absent(self.with_keys_of(table, batch), batch, table.key)
 
     def _follow(self, source: Table) -> Folders:
         new = self.warehouse.written_since(source, self.before.cursors.get(source.workflow, 0))
         progress = self.warehouse.progress(source)
         if progress.load:
             self.cursors[source.workflow] = progress.load
-        self._new_rows[source.name] = sum(source.among(new, "added", "retracted").values())
+        self._new_rows[source.name] = sum(source.pick_folders(new, "added", "retracted").values())
         self._stored_rows[source.workflow] = sum(progress.folders.values())
         return new
 

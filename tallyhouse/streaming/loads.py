@@ -1,7 +1,7 @@
 """Streams that keep the warehouse's own tables current.
 
 Orders, payments and deliveries are streamed. The slower feeds (users, restaurants, couriers) are taken as they
-stand in the warehouse; pass `slow_feeds` to have them topped up from a landing area before the stream starts.
+stand in the warehouse; pass `slow_feeds` to have them topped up from a landing area with every micro-batch.
 """
 
 from __future__ import annotations
@@ -66,11 +66,11 @@ def _follow(
     slow_feeds: Landing | None,
 ) -> StreamingQuery:
     fact = FACTS.get(target, target)
-    if slow_feeds is not None:
-        unaffected = [table for table in with_ancestors([fact]) if with_ancestors([table]).isdisjoint(streamed)]
-        load_detail(warehouse, slow_feeds, unaffected)
+    polled = with_ancestors([fact]).intersection(tables.VALIDATED).difference(streamed)
 
     def refresh() -> None:
+        if slow_feeds is not None:
+            load_detail(warehouse, slow_feeds, polled)
         load_detail(warehouse, None, [fact])
         if target != fact:
             refresh_marts(warehouse, [target])

@@ -66,7 +66,7 @@ def update_payment_totals(warehouse: Warehouse) -> None:
             line_total("lines", "bonus_grant").alias("bonus_grant_sum"),
         )
         if load.has_input:
-            touched = load.referenced(PAYMENT_TOTALS, payments)
+            touched = load.with_keys_of(PAYMENT_TOTALS, payments)
             sums = (total_of(measure).alias(measure) for measure in payments.columns[1:])
             load.replace(touched, payments.unionByName(touched).groupBy("window_start").agg(*sums))
 

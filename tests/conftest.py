@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -11,7 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallyhouse.runtime import build_session
-from tallyhouse.sources.jdbc import Database
+from tallyhouse.sources.jdbc import Database, embedded_database
 from tallyhouse.store.warehouse import Warehouse
 from tests.compare import AS_ON_LARGE_DATA
 from tests.feeds import Feeds
@@ -64,10 +63,10 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 
 
 @pytest.fixture
-def database(spark: SparkSession) -> Database:
-    """An in-memory Derby database, which opens no port and writes no log."""
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=3)
+def database(spark: SparkSession) -> Iterator[Database]:
+    """An empty database inside the test's own process."""
+    with embedded_database(spark, connections=3) as embedded:
+        yield embedded
 
 
 @pytest.fixture

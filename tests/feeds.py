@@ -141,5 +141,8 @@ class Feeds:
                 schema = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in map(str.split, feed.schema.split(", ")))
                 folder = self.folder / f"{feed.name}.parquet"
                 folder.mkdir(parents=True, exist_ok=True)
-                pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"part-{number}.parquet")
+                # A running stream must never see half a file.
+                draft = folder / "_draft"
+                pq.write_table(pa.Table.from_pylist(rows, schema), draft)
+                draft.rename(folder / f"part-{number}.parquet")
         return str(self.folder)

@@ -69,7 +69,8 @@ def test_probing_an_updated_table_with_a_small_batch_does_not_shuffle_it(spark,
     assert "hashpartitioning" not in plan(matching(warehouse.read(table), materialize(spark.range(5)), table.key))
 
 
-def test_a_small_load_narrows_both_rows_and_retractions_at_the_scan(spark, warehouse):
+@pytest.mark.usefixtures("many_tasks")
+def test_a_small_load_narrows_both_rows_and_retractions_at_the_scan(spark, warehouse, monkeypatch):
     table = Table.of("dds", "names", "name string, version int", "name")
     for version in range(2):
         with warehouse.load(table) as load:
@@ -77,15 +78,20 @@ def test_a_small_load_narrows_both_rows_and_retractions_at_the_scan(spark, wareh
     keys = materialize(spark.createDataFrame(zip(["n41", "n45'"]), "name string"))
     with warehouse.load(table) as load:
         load.receive(2)
-        probed = load.referenced(table, keys)
+        probed = load.with_keys_of(table, keys)
         table_scans = [step for step in plan(probed).split("\n\n") if "PushedFilters" in step and "_load" in step]
         assert len(table_scans) == 2
         assert all("GreaterThanOrEqual(name,n41), LessThanOrEqual(name,n45')" in scan for scan in table_scans)
         assert "hashpartitioning" not in plan(probed)
         assert rows(probed) == [("n41", 1)]
-        assert load.referenced(table, keys.limit(0)).isEmpty()
+        assert load.with_keys_of(table, keys.limit(0)).isEmpty()
+
+        monkeypatch.setattr("tallyhouse.store.warehouse.KEY_BROADCAST_BYTES", 100)
+        too_many_keys = load.with_keys_of(table, keys)
+        assert "Broadcast" not in plan(too_many_keys) and rows(too_many_keys) == [("n41", 1)]
+
         load.receive(1000)
-        assert "LeftSemi" not in plan(load.referenced(table, keys))
+        assert "LeftSemi" not in plan(load.with_keys_of(table, keys))
 
 
 def test_a_cluster_must_name_its_shared_folder():

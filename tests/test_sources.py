@@ -58,7 +58,7 @@ def test_a_repeated_export_adds_nothing_and_loses_nothing(spark, feeds, database
     feeds.delivery("d1 ", address="")
     deliveries = Snapshot(spark, feeds.write()).current_deliveries
     for _ in range(2):
-        stored = export_deliveries(deliveries, database, "deliveries", text_type="CLOB")
+        stored = export_deliveries(deliveries, database, "deliveries")
         assert rows(stored) == rows(deliveries, *stored.columns)
 
 

@@ -66,6 +66,24 @@ def test_the_ledger_equals_the_batch_result(spark, messy_dir, warehouse, scrambl
     assert_matches_sql(with_accepted(warehouse.read_all(tables.COURIER_LEDGER)), messy_dir, plain_sql("courier_ledger"))
 
 
+def test_a_running_stream_picks_up_parents_that_land_after_it_started(spark, feeds, warehouse):
+    feeds.restaurant()
+    feeds.order()
+    feeds.payment()
+    inbox = Landing(spark, feeds.write())
+    stream = loads.follow_sales(warehouse, inbox, Pace(every="1 second"), slow_feeds=inbox)
+    try:
+        stream.processAllAvailable()
+        assert warehouse.read(tables.FCT_PRODUCT_SALES).isEmpty()
+        feeds.user()
+        feeds.order("o2")
+        feeds.write()
+        stream.processAllAvailable()
+        assert rows(warehouse.read(tables.FCT_PRODUCT_SALES), "order_key") == [("o1",)]
+    finally:
+        stream.stop()
+
+
 def test_an_older_or_invalid_version_never_replaces_an_order(spark, feeds, warehouse):
     feeds.order(status="CLOSED", updated="2024-01-10 13:00")
     monitors.follow_current_orders(warehouse, Landing(spark, feeds.write())).awaitTermination()
@@ -77,6 +95,7 @@ def test_an_older_or_invalid_version_never_replaces_an_order(spark, feeds, wareh
     assert rows(orders, "order_key", "order_status") == [("o1", "CLOSED"), ("o2", "OPEN")]
 
 
+@pytest.mark.usefixtures("either_load_size")
 def test_late_money_corrects_its_own_quarter_hour_and_repeats_add_nothing(spark, feeds, warehouse):
     feeds.now = at("2024-03-10 02:29:59.999")
     first = feeds.payment(lines=[line(cost=10, paid=1, granted=2)])
@@ -91,6 +110,7 @@ def test_late_money_corrects_its_own_quarter_hour_and_repeats_add_nothing(spark,
     assert rows(totals) == [(at("2024-03-10 02:15"), 2, 21, 1, 2), (at("2024-03-20 10:00"), 1, 0, 0, 0)]
 
 
+@pytest.mark.usefixtures("either_load_size")
 def test_unpaid_deliveries_come_and_go(spark, feeds, warehouse):
     def listed():
         monitors.follow_unpaid_deliveries(warehouse, Landing(spark, feeds.write())).awaitTermination()
