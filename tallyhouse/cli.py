@@ -9,7 +9,7 @@ import re
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.catalog import JOBS, REPORTS, STREAMS, TABLES, WORKFLOWS
 from tallyhouse.config import Config
@@ -72,10 +72,10 @@ def job(args: argparse.Namespace) -> int:
     """Run one job on --source. Without it, a report reads the tables stored in --warehouse."""
     if not args.source and not (args.warehouse and args.name in REPORTS):
         raise SystemExit(f"{args.name} needs --source" + (" or --warehouse" if args.name in REPORTS else ""))
-    spark, function = build_session(args.master), JOBS[args.name]
+    spark, function = _session(args), JOBS[args.name]
     export_dir = args.warehouse and f"{args.warehouse}/exports/{args.name}"
     places = _accepted(function, warehouse_dir=args.warehouse, export_dir=export_dir)
-    return _emit(function(spark, args.source or Warehouse(spark, args.warehouse), **places), args)
+    return _emit(function(spark, args.source or _open_loaded(args), **places), args)
 
 
 def jobs(_args: argparse.Namespace) -> int:
@@ -87,12 +87,12 @@ def jobs(_args: argparse.Namespace) -> int:
 
 def show(args: argparse.Namespace) -> int:
     """Print or export a stored table."""
-    return _emit(_open(args).read(TABLES[args.name]), args)
+    return _emit(_open_loaded(args).read(TABLES[args.name]), args)
 
 
 def sql(args: argparse.Namespace) -> int:
     """Run a Spark SQL query over the stored tables."""
-    warehouse = _open(args)
+    warehouse = _open_loaded(args)
     for name in TABLES.keys() & re.findall(r"\w+", args.query.lower()):
         warehouse.read(TABLES[name]).createOrReplaceTempView(name)
     return _emit(warehouse.spark.sql(args.query), args)
@@ -100,7 +100,7 @@ def sql(args: argparse.Namespace) -> int:
 
 def status(args: argparse.Namespace) -> int:
     """Print each workflow's last load and its cursors."""
-    warehouse = _open(args)
+    warehouse = _open_loaded(args)
     for table in WORKFLOWS.values():
         progress = warehouse.progress(table)
         if progress.load:
@@ -111,7 +111,7 @@ def status(args: argparse.Namespace) -> int:
 
 def audit(args: argparse.Namespace) -> int:
     """Check the stored tables' keys, links and ranges; the exit status is 1 if any constraint is broken."""
-    broken = broken_constraints(_open(args)).where("violations > 0").collect()
+    broken = broken_constraints(_open_loaded(args)).where("violations > 0").collect()
     for row in broken:
         print(f"{row.table_name}: {row.violations} rows break {row.constraint_name}")
     return int(bool(broken))
@@ -119,7 +119,7 @@ def audit(args: argparse.Namespace) -> int:
 
 def compact(args: argparse.Namespace) -> int:
     """Rewrite all tables in key order, so that later loads can skip files. Do this once after a backfill."""
-    warehouse = _open(args)
+    warehouse = _open_loaded(args)
     for table in WORKFLOWS.values():
         warehouse.compact(table)
     return 0
@@ -127,7 +127,7 @@ def compact(args: argparse.Namespace) -> int:
 
 def unused(args: argparse.Namespace) -> int:
     """List the folders of failed and compacted loads that no workflow needs any more. Nothing is deleted."""
-    warehouse = _open(args)
+    warehouse = _open_loaded(args)
     followers = [warehouse.progress(table) for table in WORKFLOWS.values()]
     for table in WORKFLOWS.values():
         for folder in warehouse.unused_folders(table, followers):
@@ -139,6 +139,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     parser.add_argument("--master", help="where to run, such as local[*]; by default spark-submit decides")
+    parser.add_argument("--conf", action="append", default=[], type=_setting, help="a Spark setting, as NAME=VALUE")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(action: Command, needs: Sequence[str] = (), takes: Sequence[str] = ()) -> argparse.ArgumentParser:
@@ -168,8 +169,27 @@ def main(argv: Sequence[str] | None = None) -> int:
     return args.action(args)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
+    return name, value
+
+
+def _session(args: argparse.Namespace) -> SparkSession:
+    return build_session(args.master, dict(args.conf))
+
+
 def _open(args: argparse.Namespace) -> Warehouse:
-    return Warehouse(build_session(args.master), args.warehouse)
+    return Warehouse(_session(args), args.warehouse)
+
+
+def _open_loaded(args: argparse.Namespace) -> Warehouse:
+    """A mistyped path must not pass for a warehouse with empty, flawless tables."""
+    warehouse = _open(args)
+    if not any(warehouse.progress(table).load for table in WORKFLOWS.values()):
+        raise SystemExit(f"Nothing has been loaded into {args.warehouse}")
+    return warehouse
 
 
 def _emit(rows: DataFrame, args: argparse.Namespace) -> int:

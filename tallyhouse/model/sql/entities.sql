@@ -11,7 +11,9 @@ restaurant_rows AS (
 order_rows AS (
     SELECT *, CASE WHEN json_type(try_cast(payload AS JSON)) = 'OBJECT' THEN try_cast(payload AS JSON) END AS doc,
            doc ->> 'final_status' AS order_status,
-           try_cast(regexp_extract(doc ->> 'date', '^\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d$') AS TIMESTAMP) AS order_ts,
+           try_cast(
+               regexp_extract(doc ->> 'date', '^\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d$') AS TIMESTAMP
+           ) AS order_ts,
            doc ->> '$.restaurant.id' AS restaurant_id,
            doc ->> '$.user.id' AS user_id
     FROM order_docs WHERE fetched_at < $as_of
@@ -27,23 +29,31 @@ listed_restaurant_rows AS (
     FROM api_restaurants WHERE fetched_at < $as_of
 ),
 page_rows AS (
-    SELECT *, CASE WHEN json_type(try_cast(body AS JSON)) = 'ARRAY' THEN json_extract(try_cast(body AS JSON), '$[*]') END AS records
+    SELECT *, CASE WHEN json_type(try_cast(body AS JSON)) = 'ARRAY'
+           THEN json_extract(try_cast(body AS JSON), '$[*]') END AS records
     FROM api_pages WHERE fetched_at < $as_of
 ),
 page_records AS (
-    SELECT * EXCLUDE (body, records), unnest(records) AS doc, (generate_subscripts(records, 1) - 1)::INT AS item_no FROM page_rows
+    SELECT * EXCLUDE (body, records), unnest(records) AS doc, (generate_subscripts(records, 1) - 1)::INT AS item_no
+    FROM page_rows
 ),
 served_deliveries AS (
     SELECT *,
            doc ->> 'delivery_id' AS delivery_id,
            doc ->> 'order_id' AS order_id,
            doc ->> 'courier_id' AS courier_id,
-           try_cast(regexp_extract(doc ->> 'delivery_ts', '^\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?$') AS TIMESTAMP) AS delivery_ts,
+           try_cast(
+               regexp_extract(doc ->> 'delivery_ts', '^\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?$')
+                   AS TIMESTAMP
+           ) AS delivery_ts,
            doc ->> 'address' AS address,
            try_cast(regexp_extract(doc ->> 'rate', '^-?\d{1,9}$') AS INT) AS rate,
            try_cast(regexp_extract(doc ->> 'sum', '^-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?$') AS DECIMAL(14, 2)) AS sum,
-           try_cast(regexp_extract(doc ->> 'tip_sum', '^-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?$') AS DECIMAL(14, 2)) AS tip_sum,
-           (delivery_id || order_id || courier_id || delivery_ts || address || rate || sum || tip_sum) IS NOT NULL AS is_typed,
+           try_cast(
+               regexp_extract(doc ->> 'tip_sum', '^-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?$') AS DECIMAL(14, 2)
+           ) AS tip_sum,
+           (delivery_id || order_id || courier_id || delivery_ts || address || rate || sum || tip_sum) IS NOT NULL
+               AS is_typed,
            is_typed AND delivery_ts >= TIMESTAMP '2022-01-01' AS is_valid
     FROM (
         SELECT *, CASE WHEN json_type(try_cast(payload AS JSON)) = 'OBJECT' THEN try_cast(payload AS JSON) END AS doc
@@ -63,7 +73,9 @@ payment_rows AS (
            CASE WHEN json_type(try_cast(event_value AS JSON)) = 'OBJECT' THEN try_cast(event_value AS JSON) END AS doc,
            try_cast(regexp_extract(doc ->> 'user_id', '^-?\d{1,18}$') AS BIGINT) AS account_id,
            doc ->> 'order_id' AS order_key,
-           try_cast(regexp_extract(doc ->> 'order_date', '^\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d$') AS TIMESTAMP) AS order_date
+           try_cast(
+               regexp_extract(doc ->> 'order_date', '^\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d$') AS TIMESTAMP
+           ) AS order_date
     FROM outbox_events WHERE event_type = 'bonus_transaction'
 ),
 line_rows AS (
@@ -71,10 +83,18 @@ line_rows AS (
            line ->> 'product_id' AS product_id,
            line ->> 'product_name' AS product_name,
            try_cast(regexp_extract(line ->> 'quantity', '^-?\d{1,9}$') AS INT) AS quantity,
-           try_cast(regexp_extract(line ->> 'price', '^-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?$') AS DECIMAL(14, 2)) AS price,
-           try_cast(regexp_extract(line ->> 'product_cost', '^-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?$') AS DECIMAL(14, 2)) AS product_cost,
-           try_cast(regexp_extract(line ->> 'bonus_payment', '^-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?$') AS DECIMAL(14, 2)) AS bonus_payment,
-           try_cast(regexp_extract(line ->> 'bonus_grant', '^-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?$') AS DECIMAL(14, 2)) AS bonus_grant
+           try_cast(
+               regexp_extract(line ->> 'price', '^-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?$') AS DECIMAL(14, 2)
+           ) AS price,
+           try_cast(
+               regexp_extract(line ->> 'product_cost', '^-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?$') AS DECIMAL(14, 2)
+           ) AS product_cost,
+           try_cast(
+               regexp_extract(line ->> 'bonus_payment', '^-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?$') AS DECIMAL(14, 2)
+           ) AS bonus_payment,
+           try_cast(
+               regexp_extract(line ->> 'bonus_grant', '^-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?$') AS DECIMAL(14, 2)
+           ) AS bonus_grant
     FROM (
         SELECT event_id, unnest(lines) AS line, (generate_subscripts(lines, 1) - 1)::INT AS line_no
         FROM (SELECT event_id, json_extract(doc, '$.product_payments[*]') AS lines FROM payment_rows)
@@ -88,14 +108,17 @@ judged_payments AS (
                    OR event_id IN (
                        SELECT event_id FROM line_rows
                        WHERE coalesce(list_count(json_extract_string(line,
-                           ['product_id', 'product_name', 'price', 'quantity', 'product_cost', 'bonus_payment', 'bonus_grant'])), 0) < 7
+                           ['product_id', 'product_name', 'price', 'quantity', 'product_cost', 'bonus_payment',
+                               'bonus_grant'])), 0) < 7
                    ) THEN 'missing_field'
                WHEN account_id IS NULL OR order_date IS NULL OR json_type(doc, '$.product_payments') != 'ARRAY'
                    OR event_id IN (
-                       SELECT event_id FROM line_rows WHERE price + quantity + product_cost + bonus_payment + bonus_grant IS NULL
+                       SELECT event_id FROM line_rows
+                       WHERE price + quantity + product_cost + bonus_payment + bonus_grant IS NULL
                    ) THEN 'mistyped_field'
                WHEN event_id IN (
-                       SELECT event_id FROM line_rows WHERE least(price, quantity, product_cost, bonus_payment, bonus_grant) < 0
+                       SELECT event_id FROM line_rows
+                       WHERE least(price, quantity, product_cost, bonus_payment, bonus_grant) < 0
                    ) THEN 'broken_rule'
            END AS reason
     FROM payment_rows
@@ -106,7 +129,8 @@ payment_lines AS (
 ),
 payments AS (
     SELECT event_id, event_ts, account_id, order_key, count(line_no) AS line_count,
-           coalesce(sum(product_cost), 0) AS cost, coalesce(sum(bonus_payment), 0) AS spent, coalesce(sum(bonus_grant), 0) AS granted
+           coalesce(sum(product_cost), 0) AS cost, coalesce(sum(bonus_payment), 0) AS spent,
+           coalesce(sum(bonus_grant), 0) AS granted
     FROM judged_payments LEFT JOIN line_rows USING (event_id) WHERE reason IS NULL GROUP BY ALL
 ),
 user_versions AS (
@@ -119,7 +143,9 @@ restaurant_versions AS (
 ),
 menu_rows AS (
     SELECT arrival_id, menu_position, item ->> '_id' AS product_id, item ->> 'name' AS product_name,
-           try_cast(regexp_extract(item ->> 'price', '^-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?$') AS DECIMAL(14, 2)) AS product_price
+           try_cast(
+               regexp_extract(item ->> 'price', '^-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?$') AS DECIMAL(14, 2)
+           ) AS product_price
     FROM (
         SELECT arrival_id, unnest(menu) AS item, generate_subscripts(menu, 1) AS menu_position
         FROM (SELECT arrival_id, json_extract(doc, '$.menu[*]') AS menu FROM restaurant_rows)
@@ -138,13 +164,18 @@ order_versions AS (
 courier_versions AS (SELECT * FROM courier_rows WHERE courier_id IS NOT NULL AND courier_name IS NOT NULL),
 delivery_versions AS (SELECT * FROM delivery_rows WHERE is_valid),
 current_users AS (SELECT DISTINCT ON (user_id) * FROM user_versions ORDER BY update_ts DESC, arrival_id DESC),
-current_restaurants AS (SELECT DISTINCT ON (restaurant_id) * FROM restaurant_versions ORDER BY update_ts DESC, arrival_id DESC),
-current_products AS (SELECT DISTINCT ON (product_id) * FROM listings ORDER BY update_ts DESC, arrival_id DESC, menu_position DESC),
+current_restaurants AS (
+    SELECT DISTINCT ON (restaurant_id) * FROM restaurant_versions ORDER BY update_ts DESC, arrival_id DESC
+),
+current_products AS (
+    SELECT DISTINCT ON (product_id) * FROM listings ORDER BY update_ts DESC, arrival_id DESC, menu_position DESC
+),
 current_orders AS (SELECT DISTINCT ON (order_key) * FROM order_versions ORDER BY update_ts DESC, arrival_id DESC),
 current_couriers AS (SELECT DISTINCT ON (courier_id) * FROM courier_versions ORDER BY arrival_id),
 current_deliveries AS (SELECT DISTINCT ON (delivery_id) * FROM delivery_versions ORDER BY arrival_id DESC),
 loaded_orders AS (
-    SELECT * FROM current_orders SEMI JOIN current_restaurants USING (restaurant_id) SEMI JOIN current_users USING (user_id)
+    SELECT * FROM current_orders SEMI JOIN current_restaurants USING (restaurant_id)
+    SEMI JOIN current_users USING (user_id)
 ),
 loaded_deliveries AS (
     SELECT deliveries.*, year(order_ts)::INT AS settlement_year, month(order_ts)::INT AS settlement_month

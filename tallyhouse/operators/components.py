@@ -48,6 +48,6 @@ def _shared_values(pairs: DataFrame, seed: int) -> DataFrame:
 
 
 def _merge_targets(shared: DataFrame) -> DataFrame:
-    """For each node the best leader of its best leader; two hops contract chains about twice as fast as one."""
+    """For each node the best leader of its best leader; two hops shorten chains about twice as fast as one."""
     best = shared.groupBy("node").agg(F.min("leader")["node"].alias("via"))
     return lookup(best, best.selectExpr("node AS via", "via AS label"), "via").select("node", "label")

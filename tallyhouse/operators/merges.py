@@ -61,7 +61,7 @@ def earliest(rows: DataFrame, key: Sequence[str], version: Sequence[ColumnOrName
 def matching(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows whose key occurs in `batch`.
 
-    While the batch's keys are few enough for Spark to broadcast, the table is scanned and never shuffled. Many keys
+    While the batch's keys are few enough for Spark to broadcast, the table is scanned and never shuffled. More keys
     are made distinct first, because a semi join can split a hot key only on its stored side.
     """
     keys = batch.select(*key)

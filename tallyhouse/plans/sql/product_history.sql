@@ -5,7 +5,8 @@ WITH snapshots AS (
     FROM {{restaurant_snapshots}} WINDOW in_time AS (PARTITION BY restaurant_id ORDER BY active_from)
 ),
 offers AS (
-    SELECT DISTINCT ON (arrival_id, product_id) * FROM listings JOIN snapshots USING (arrival_id) ORDER BY menu_position DESC
+    SELECT DISTINCT ON (arrival_id, product_id) * FROM listings JOIN snapshots USING (arrival_id)
+    ORDER BY menu_position DESC
 )
 SELECT restaurant_id, product_id, min(active_from) AS active_from, arg_max(next_from, snapshot_no) AS active_to,
        product_name, product_price

@@ -8,8 +8,10 @@ FROM (
         UNION ALL BY NAME SELECT 'restaurants' AS source, * FROM restaurant_rows
         UNION ALL BY NAME SELECT 'orders' AS source, * FROM order_rows
     )
-    UNION ALL SELECT 'api_couriers', courier_id, arrival_id, fetched_at, fetched_at, doc, courier_id IS NOT NULL FROM courier_rows
-    UNION ALL SELECT 'api_restaurants', restaurant_id, arrival_id, fetched_at, fetched_at, doc, restaurant_id IS NOT NULL
+    UNION ALL SELECT 'api_couriers', courier_id, arrival_id, fetched_at, fetched_at, doc, courier_id IS NOT NULL
+        FROM courier_rows
+    UNION ALL SELECT 'api_restaurants', restaurant_id, arrival_id, fetched_at, fetched_at, doc,
+    restaurant_id IS NOT NULL
               FROM listed_restaurant_rows
     UNION ALL SELECT 'api_deliveries', delivery_id, arrival_id, delivery_ts, fetched_at, doc,
                      coalesce(delivery_id IS NOT NULL AND delivery_ts >= TIMESTAMP '2022-01-01', false)

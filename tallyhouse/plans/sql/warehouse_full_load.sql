@@ -13,6 +13,8 @@ FROM (
     UNION ALL SELECT 'dm_couriers', count(*), NULL FROM {{dm_couriers}}
     UNION ALL SELECT 'dm_deliveries', count(*), coalesce(sum(sum), 0) FROM {{dm_deliveries}}
     UNION ALL SELECT 'fct_product_sales', count(*), coalesce(sum(total_sum), 0) FROM {{fct_product_sales}}
-    UNION ALL SELECT 'settlement_report', count(*), coalesce(sum(restaurant_reward_sum), 0) FROM {{settlement_report}} WHERE accepted
-    UNION ALL SELECT 'courier_ledger', count(*), coalesce(sum(courier_reward_sum), 0) FROM {{courier_ledger}} WHERE accepted
+    UNION ALL SELECT 'settlement_report', count(*), coalesce(sum(restaurant_reward_sum), 0) FROM {{settlement_report}}
+        WHERE accepted
+    UNION ALL SELECT 'courier_ledger', count(*), coalesce(sum(courier_reward_sum), 0) FROM {{courier_ledger}}
+        WHERE accepted
 )

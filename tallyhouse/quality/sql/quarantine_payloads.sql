@@ -3,16 +3,19 @@ WITH judged AS (
            true AS is_typed, update_ts > TIMESTAMP '2022-01-01' AS meets_rule
     FROM user_rows
     UNION ALL
-    SELECT 'restaurant_docs', arrival_id, payload, doc, [doc ->> 'name'], true, update_ts > TIMESTAMP '2022-01-01' FROM restaurant_rows
+    SELECT 'restaurant_docs', arrival_id, payload, doc, [doc ->> 'name'], true, update_ts > TIMESTAMP '2022-01-01'
+    FROM restaurant_rows
     UNION ALL
-    SELECT 'order_docs', arrival_id, payload, doc, [doc ->> 'date', order_status, restaurant_id, user_id], order_ts IS NOT NULL,
+    SELECT 'order_docs', arrival_id, payload, doc, [doc ->> 'date', order_status, restaurant_id, user_id],
+           order_ts IS NOT NULL,
            update_ts > TIMESTAMP '2022-01-01' AND year(order_ts) BETWEEN 2022 AND 2499
     FROM order_rows
     UNION ALL
     SELECT 'api_couriers', arrival_id, payload, doc, [courier_id, courier_name], true, true FROM courier_rows
     UNION ALL
     SELECT 'api_deliveries', arrival_id, payload, doc,
-           json_extract_string(doc, ['delivery_id', 'order_id', 'courier_id', 'delivery_ts', 'address', 'rate', 'sum', 'tip_sum']),
+           json_extract_string(doc, ['delivery_id', 'order_id', 'courier_id', 'delivery_ts', 'address', 'rate', 'sum',
+               'tip_sum']),
            is_typed, is_valid
     FROM delivery_rows
 )

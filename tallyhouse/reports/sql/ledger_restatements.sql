@@ -1,5 +1,6 @@
 WITH timely AS (
-    SELECT DISTINCT ON (delivery_id) records.*, year(order_ts)::INT AS settlement_year, month(order_ts)::INT AS settlement_month
+    SELECT DISTINCT ON (delivery_id) records.*, year(order_ts)::INT AS settlement_year,
+           month(order_ts)::INT AS settlement_month
     FROM delivery_versions AS records JOIN loaded_orders ON order_key = order_id
     WHERE records.fetched_at < date_trunc('month', order_ts) + INTERVAL 1 MONTH
     ORDER BY records.arrival_id DESC
@@ -16,7 +17,8 @@ closed AS (
     GROUP BY ALL
 )
 SELECT courier_id, settlement_year, settlement_month,
-       coalesce(reward, 0)::DECIMAL(14, 2) AS reward_at_close, coalesce(courier_reward_sum, 0)::DECIMAL(14, 2) AS reward_final,
+       coalesce(reward, 0)::DECIMAL(14, 2) AS reward_at_close,
+       coalesce(courier_reward_sum, 0)::DECIMAL(14, 2) AS reward_final,
        (reward_final - reward_at_close)::DECIMAL(20, 2) AS adjustment
 FROM closed FULL JOIN {{courier_ledger}} USING (courier_id, settlement_year, settlement_month)
 WHERE reward_final != reward_at_close

@@ -1,4 +1,5 @@
-SELECT DISTINCT ON (accounts.id) accounts.id AS account_id, order_user_id, user_login, coalesce(spending, 0)::DECIMAL(20, 2) AS spent_sum,
+SELECT DISTINCT ON (accounts.id) accounts.id AS account_id, order_user_id, user_login,
+       coalesce(spending, 0)::DECIMAL(20, 2) AS spent_sum,
        bonus_ranks.id AS rank_id, name AS rank_name, bonus_percent
 FROM bonus_users AS accounts
 LEFT JOIN current_users ON user_id = order_user_id

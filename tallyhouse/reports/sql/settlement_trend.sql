@@ -1,6 +1,7 @@
 WITH settlements AS {{settlement_report}},
 calendar AS (
-    SELECT restaurant_id, unnest(generate_series(min(settlement_date), max(settlement_date), INTERVAL 1 DAY))::DATE AS settlement_date
+    SELECT restaurant_id, unnest(generate_series(min(settlement_date), max(settlement_date), INTERVAL 1 DAY))::DATE
+           AS settlement_date
     FROM settlements GROUP BY restaurant_id
 )
 SELECT restaurant_id, settlement_date, coalesce(restaurant_reward_sum, 0)::DECIMAL(14, 2) AS reward,

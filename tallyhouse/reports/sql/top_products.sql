@@ -1,5 +1,6 @@
 SELECT sold.restaurant_id, month_start,
-       (row_number() OVER (PARTITION BY sold.restaurant_id, month_start ORDER BY revenue DESC, product_id))::INT AS place,
+       (row_number() OVER (PARTITION BY sold.restaurant_id, month_start ORDER BY revenue DESC, product_id))::INT
+           AS place,
        product_id, product_name, units, revenue,
        (sum(revenue) OVER (PARTITION BY sold.restaurant_id, month_start))::DECIMAL(20, 2) AS month_revenue
 FROM (

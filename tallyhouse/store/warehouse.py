@@ -41,7 +41,7 @@ SMALL_LOAD_RATIO = 10
 KEY_BROADCAST_BYTES = 256 * 1024 * 1024
 KEY_BROADCAST_SETTING = "spark.tallyhouse.keyBroadcastBytes"
 
-# Keeps some of a table's rows, judging each by its own values.
+# Keeps some of a table's rows, going by each row's own values.
 RowFilter = Callable[[DataFrame], DataFrame]
 
 
@@ -254,8 +254,9 @@ class Load:
             return lambda rows: merges.matching(rows, keys, keys.columns)
         span = merges.measure_keys(keys)
         limit = int(self.warehouse.spark.conf.get(KEY_BROADCAST_SETTING, str(KEY_BROADCAST_BYTES)))
-        probe = F.broadcast(keys) if span.size_bytes <= limit else keys
-        return lambda rows: merges.matching(rows.where(span.in_range), probe, keys.columns)
+        if span.size_bytes <= limit:
+            return lambda rows: rows.where(span.in_range).join(F.broadcast(keys), keys.columns, "left_semi")
+        return lambda rows: merges.matching(rows.where(span.in_range), keys, keys.columns)
 
     def matching(self, table: Table, keys: DataFrame) -> DataFrame:
         """The rows of `table` that are `among` the keys."""

@@ -72,7 +72,7 @@ def update_payment_totals(warehouse: Warehouse) -> None:
 
 
 def update_unpaid_deliveries(warehouse: Warehouse) -> None:
-    """Clear the entries whose order has now been paid, and judge anew each delivery that has a new record."""
+    """Clear the entries whose order has now been paid, and look again at each delivery that has a new record."""
     with warehouse.load(UNPAID_DELIVERIES) as load:
         records, payments = load.arrivals(VALID_DELIVERIES), load.arrivals(VALID_PAYMENTS)
         if not load.has_input:

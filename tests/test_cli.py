@@ -10,7 +10,7 @@ from tests.compare import rows
 
 @pytest.fixture(autouse=True)
 def shared_session(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    monkeypatch.setattr(cli, "build_session", lambda master, settings: spark)
 
 
 def test_load_stream_audit_and_export(spark, feeds, warehouse, tmp_path, capsys):
@@ -52,6 +52,11 @@ def test_a_loaded_warehouse_answers_sql_and_reports_under_its_own_tariff(feeds,
         cli.main(["job", "dm_users", *place])
 
 
+def test_a_mistyped_warehouse_does_not_pass_the_audit(tmp_path):
+    with pytest.raises(SystemExit, match="Nothing has been loaded"):
+        cli.main(["audit", "--warehouse", str(tmp_path / "warehuose")])
+
+
 def test_jobs_are_listed_and_run_by_name(feeds, capsys):
     feeds.courier(name="Swift Rider")
     assert cli.main(["jobs"]) == cli.main(["job", "dm_couriers", "--source", feeds.write()]) == 0
