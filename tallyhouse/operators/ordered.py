@@ -35,19 +35,27 @@ _ROW_BITS = 33
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by `key` and sorted by `order`, which must not tie within a group."""
+    """Rows grouped by `key` and sorted by `order`, which must not tie within a group.
+
+    `straddling` repeats the rows of the groups that reach a cut. Only those are needed to work out what is carried.
+    """
 
     sliced: DataFrame
+    straddling: DataFrame
     key: tuple[str, ...]
     order: tuple[str, ...]
-    groups_at_cuts: DataFrame
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Slice `rows`. The cuts come from a sample, so they are checkpointed to stay put on a retry."""
-        sliced = checkpoint(rows.repartitionByRange(*key, *order).withColumn("_slice", F.spark_partition_id()))
-        last_groups = sliced.groupBy("_slice").agg(F.max(F.struct(*key)).alias("_group")).drop("_slice")
-        return cls(sliced, tuple(key), tuple(order), last_groups)
+        stored = checkpoint(rows.repartitionByRange(*key, *order).withColumn("_slice", F.spark_partition_id()))
+        # Hashing could send several slices of one large group back into the same task.
+        sliced = straddling = stored.repartitionById(max(stored.rdd.getNumPartitions(), 1), "_slice")
+        if key:
+            group = F.struct(*key)
+            last_groups = stored.groupBy("_slice").agg(F.max(group).alias("_last")).drop("_slice")
+            straddling = sliced.join(F.broadcast(last_groups), group == F.col("_last"), "left_semi")
+        return cls(sliced, straddling, tuple(key), tuple(order))
 
     @property
     def rows(self) -> DataFrame:
@@ -56,7 +64,7 @@ class OrderedGroups:
 
     def where(self, condition: Column | str) -> OrderedGroups:
         """Keep the rows that meet `condition`; later steps see only those."""
-        return replace(self, sliced=self.sliced.where(condition))
+        return replace(self, sliced=self.sliced.where(condition), straddling=self.straddling.where(condition))
 
     def running(self, name: str, fold: Fold, value: ColumnOrName) -> OrderedGroups:
         """Add the sum, min or max of `value` over the group's rows up to and including each row."""
@@ -97,19 +105,16 @@ class OrderedGroups:
 
     def _add(self, name: str, local: Column, carried: Column, combine: Combine) -> OrderedGroups:
         """Combine `local`, a window over a slice's rows, with `carried`, a window over the group's other slices."""
-        straddling = self.sliced
-        if self.key:
-            is_at_cut = F.struct(*self.key) == F.col("_group")
-            straddling = straddling.join(F.broadcast(self.groups_at_cuts), is_at_cut, "left_semi")
         part = F.struct("_slice", *self.key)
-        summaries = straddling.groupBy("_slice", *self.key).agg(carried.alias("_carried"))
-        carries = summaries.where("_carried IS NOT NULL").select(part.alias("_part"), "_carried")
-        combined = (
-            self.sliced.withColumn("_local", local)
-            .join(F.broadcast(carries), part == F.col("_part"), "left")
-            .withColumn(name, combine(F.col("_local"), F.col("_carried")))
-        )
-        return replace(self, sliced=combined.drop("_local", "_part", "_carried"))
+        summaries = self.straddling.groupBy("_slice", *self.key).agg(carried.alias("_carried"))
+        carries = F.broadcast(summaries.where("_carried IS NOT NULL").select(part.alias("_part"), "_carried"))
+        same_part, combined = part == F.col("_part"), combine(F.col("_local"), F.col("_carried"))
+
+        def extend(rows: DataFrame) -> DataFrame:
+            both = rows.withColumn("_local", local).join(carries, same_part, "left")
+            return both.withColumn(name, combined).drop("_local", "_part", "_carried")
+
+        return replace(self, sliced=extend(self.sliced), straddling=extend(self.straddling))
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:

@@ -14,16 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 K = TypeVar("K")
 T = TypeVar("T")
 
-REQUIRED_SETTINGS = {
+# Applied to any session that the library is given, unless its owner has set them.
+QUERY_SETTINGS = {
     # A document that names a member twice is still readable.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # A hot join key is split even where the next step could have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The rows of one key compress well, so a hot partition looks smaller than it is.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # A load writes accepted and set-aside rows to different folders at once, without sorting them first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
-DEFAULT_SETTINGS = {
+# Applied to the sessions that the library starts itself.
+SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
     # Only the zoned times that a document connector delivers depend on this; all stored times are zone-less.
@@ -42,15 +47,16 @@ SMALLEST_PARSE_BYTES = 256 * 1024
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings that results and skew handling depend on to an existing session."""
-    for name, value in REQUIRED_SETTINGS.items():
-        spark.conf.set(name, value)
+    """Give an existing session those of the `QUERY_SETTINGS` that it doesn't have."""
+    for name, value in QUERY_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session tuned for the warehouse. Without `master`, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("tallyhouse").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("tallyhouse").config(map={**SESSION_SETTINGS, **(settings or {})})
     return configure((builder.master(master) if master else builder).getOrCreate())
 
 

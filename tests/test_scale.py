@@ -7,11 +7,13 @@ import io
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.model.records import ORDER
 from tallyhouse.operators.cursors import past
 from tallyhouse.operators.lookups import lookup
 from tallyhouse.operators.merges import latest, matching
+from tallyhouse.operators.ordered import OrderedGroups
 from tallyhouse.plans.snapshot import Snapshot
 from tallyhouse.runtime import materialize, parents_first, shared_folder
 from tallyhouse.sources.landing import BONUS_OUTBOX, Landing
@@ -43,6 +45,14 @@ def test_a_hot_join_key_is_split_even_against_a_freshly_aggregated_parent(spark,
     assert "skew=true" in plan(joined)
 
 
+@pytest.mark.usefixtures("many_tasks")
+def test_a_running_total_over_one_huge_group_uses_every_task_evenly(spark):
+    movements = spark.range(40_000).selectExpr("'hot' AS account", "id")
+    balances = OrderedGroups.of(movements, ["account"], ["id"]).running("balance", "sum", "id").rows
+    per_task = rows(balances.groupBy(F.spark_partition_id()).agg(F.count("balance").alias("size")), "size")
+    assert len(per_task) == 4 and max(per_task) < (13_000,)
+
+
 @pytest.mark.usefixtures("many_tasks")
 @pytest.mark.parametrize("mart", ["settlements", "ledger"])
 def test_the_marts_need_no_python_no_forced_broadcast_and_no_single_task(spark, messy_dir, mart):
