@@ -79,8 +79,7 @@ def test_probing_an_updated_table_with_a_small_batch_does_not_shuffle_it(spark,
     assert "hashpartitioning" not in plan(matching(warehouse.read(table), materialize(spark.range(5)), table.key))
 
 
-@pytest.mark.usefixtures("many_tasks")
-def test_a_small_load_narrows_both_rows_and_retractions_at_the_scan(spark, warehouse, monkeypatch):
+def test_a_small_load_narrows_both_rows_and_retractions_at_the_scan(spark, warehouse, settings, monkeypatch):
     table = Table.of("dds", "names", "name string, version int", "name")
     for version in range(2):
         with warehouse.load(table) as load:
@@ -96,6 +95,8 @@ def test_a_small_load_narrows_both_rows_and_retractions_at_the_scan(spark, wareh
         assert rows(probed) == [("n41", 1)]
         assert load.with_keys_of(table, keys.limit(0)).isEmpty()
 
+        settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+        assert plan(load.with_keys_of(table, keys)).count("BroadcastHashJoin LeftSemi") == 2
         monkeypatch.setattr("tallyhouse.store.warehouse.KEY_BROADCAST_BYTES", 100)
         too_many_keys = load.with_keys_of(table, keys)
         assert "Broadcast" not in plan(too_many_keys) and rows(too_many_keys) == [("n41", 1)]
