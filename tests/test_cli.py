@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from tallyhouse import cli
+from tallyhouse.catalog import JOBS, STREAMS
 from tests.compare import rows
 
 
@@ -48,6 +51,7 @@ def test_a_loaded_warehouse_answers_sql_and_reports_under_its_own_tariff(feeds,
     assert "Rider gets 77.00" in printed("sql", query)
     assert "77.0000" in printed("job", "tiered_payout")
     assert "cdm/courier_ledger" in printed("status")
+    assert "cdm/courier_ledger/_load=000000001-" in printed("unused")
     with pytest.raises(SystemExit, match="needs --source"):
         cli.main(["job", "dm_users", *place])
 
@@ -57,6 +61,11 @@ def test_a_mistyped_warehouse_does_not_pass_the_audit(tmp_path):
         cli.main(["audit", "--warehouse", str(tmp_path / "warehuose")])
 
 
+def test_every_job_and_stream_is_documented():
+    documented = (Path(__file__).parents[1] / "docs/jobs.md").read_text(encoding="utf-8")
+    assert [name for name in (*JOBS, *STREAMS) if f"| `{name}`" not in documented] == []
+
+
 def test_jobs_are_listed_and_run_by_name(feeds, capsys):
     feeds.courier(name="Swift Rider")
     assert cli.main(["jobs"]) == cli.main(["job", "dm_couriers", "--source", feeds.write()]) == 0

@@ -151,6 +151,15 @@ def test_a_new_tariff_reprices_old_settlements_and_stays_in_force(feeds, warehou
     assert fees() == [(10, 10), (11, 10)]
 
 
+def test_a_refresh_takes_over_from_a_rebuild_on_other_feeds(spark, feeds, messy_dir, warehouse, settle):
+    settlement_report(spark, messy_dir, warehouse.root, Tariff(commission=Decimal("0.1")))
+    feeds.parents()
+    feeds.order()
+    feeds.payment()
+    assert settle() == [("r1", "Bistro", 10, 100)]
+    assert rows(settlement_report(spark, feeds.write(), warehouse.root), "order_processing_fee") == [(10,)]
+
+
 def test_only_the_first_run_date_bounds_the_deliveries(spark, feeds, warehouse):
     feeds.delivery("too_early", delivery_ts="2024-01-02 23:59:59.9")
     feeds.delivery("at_midnight", delivery_ts="2024-01-03 00:00:00")

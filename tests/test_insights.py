@@ -74,6 +74,16 @@ def test_delivery_time_quantiles_are_within_one_percent_in_rank(spark, sample):
             assert estimate in durations[restaurant][first - 1 : last]
 
 
+@pytest.mark.parametrize("source", ["sample", "messy_dir"])
+def test_frequent_products_are_those_of_the_valid_payments(spark, request, source):
+    source_dir = request.getfixturevalue(source)
+    truth = dict(exact(source_dir, "SELECT product_id, count(*) FROM payment_lines GROUP BY ALL"))
+    lines, found = sum(truth.values()), sketches.approx_frequent_products(spark, source_dir).collect()
+    assert {product for product, count in truth.items() if count >= 0.001 * lines} <= {row.product_id for row in found}
+    for product, estimate, total in found:
+        assert total == lines and truth[product] >= 0.0005 * lines >= abs(truth[product] - estimate)
+
+
 def test_frequent_products_keep_their_bounds_when_the_sketch_overflows(spark):
     lines = spark.range(0, 400_000, numPartitions=6).selectExpr("string(int(pow(1e6, rand(3)))) AS product_id")
     truth = dict(lines.groupBy("product_id").count().collect())

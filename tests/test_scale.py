@@ -9,6 +9,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.times import timestamp
 from tallyhouse.model.records import ORDER
 from tallyhouse.operators.cursors import past
 from tallyhouse.operators.lookups import lookup
@@ -16,6 +17,7 @@ from tallyhouse.operators.merges import latest, matching
 from tallyhouse.operators.ordered import OrderedGroups
 from tallyhouse.plans.snapshot import Snapshot
 from tallyhouse.runtime import materialize, parents_first, shared_folder
+from tallyhouse.sources.documents import DocumentStore
 from tallyhouse.sources.landing import BONUS_OUTBOX, Landing
 from tallyhouse.store.table import Table
 from tests.compare import rows
@@ -71,6 +73,13 @@ def test_a_cursor_reaches_the_scan(spark, messy_dir):
     assert "GreaterThan(id,41)" in plan(past(Landing(spark, messy_dir).read(BONUS_OUTBOX), {"id": 41}))
 
 
+def test_a_poll_sends_its_time_bound_to_a_document_store_with_zoned_times(spark, settings, tmp_path):
+    settings({"spark.sql.session.timeZone": "UTC"})
+    spark.sql("SELECT 'a' AS _id, TIMESTAMP'2024-01-10 12:00:00' AS update_ts").write.parquet(str(tmp_path / "users"))
+    documents = DocumentStore("parquet", {"path": f"{tmp_path}/{{collection}}"}).read(spark, "users")
+    assert "GreaterThan(update_ts," in plan(documents.where(F.col("update_ts") > timestamp("2024-01-01")))
+
+
 def test_probing_an_updated_table_with_a_small_batch_does_not_shuffle_it(spark, warehouse):
     table = Table.of("dds", "numbers", "id bigint, version int", "id")
     for version, size in enumerate([10_000, 10]):
