@@ -46,9 +46,9 @@ SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 SMALLEST_PARSE_BYTES = 256 * 1024
 
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Give an existing session those of the `QUERY_SETTINGS` that it doesn't have."""
-    for name, value in QUERY_SETTINGS.items():
+def configure(spark: SparkSession, settings: Mapping[str, str] = QUERY_SETTINGS) -> SparkSession:
+    """Give an existing session those of the `settings` that it doesn't have."""
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

@@ -64,17 +64,22 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 
 @contextmanager
-def temporary_copy(rows: DataFrame) -> Iterator[DataFrame]:
-    """`rows`, computed once into a folder that is made for them here and removed again when the block ends."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "copy")
-    copy = materialize(rows, folder)
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new path inside the shared folder, which is removed with its contents when the block ends."""
+    folder = scratch_folder(spark, "temporary")
     try:
-        yield copy
+        yield folder
     finally:
         made_here = getattr(spark._jvm, _HADOOP_PATH)(folder)
         _file_system(spark, made_here).delete(made_here, True)
 
 
+@contextmanager
+def temporary_copy(rows: DataFrame) -> Iterator[DataFrame]:
+    """`rows`, computed once into a folder that is made for them here and removed again when the block ends."""
+    with temporary_folder(rows.sparkSession) as folder:
+        yield materialize(rows, folder)
+
+
 def _file_system(spark: SparkSession, path: Any) -> Any:
     return path.getFileSystem(spark._jsc.hadoopConfiguration())
