@@ -9,11 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm import secrets
+from tallyhouse.llm.decontamination import flag_contaminated
+from tallyhouse.llm.jaccard.join import similarity_classes
+from tallyhouse.llm.language.model import score_documents, train_language_model
 from tallyhouse.llm.quality import rules
 from tallyhouse.llm.quality.classifier import score_quality, train_quality
+from tallyhouse.llm.secret_samples import labelled_strings
 from tallyhouse.llm.tokens import bpe
 from tallyhouse.llm.tokens.shards import write_shards
-from tallyhouse.runtime import scratch_folder
+from tallyhouse.runtime import scratch_folder, spread
 
 FOLDS = 5
 QUALITY_THRESHOLD = 0.3
@@ -22,7 +27,7 @@ TOXICITY_THRESHOLD = 0.5
 
 def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
     """One table of a corpus folder."""
-    return spark.read.parquet(f"{corpus_dir}/{name}.parquet")
+    return spread(spark.read.parquet(f"{corpus_dir}/{name}.parquet"))
 
 
 def in_fold(fold: int) -> Column:
@@ -30,6 +35,11 @@ def in_fold(fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(fold)
 
 
+def jaccard_classes(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Give every document its class of near duplicates and its number of links, at five words and 75%."""
+    return similarity_classes(read_table(spark, corpus_dir, "documents"))
+
+
 def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Score every document for quality, learning from the labels outside fold 0, which is `held_out`."""
     docs, labels = read_table(spark, corpus_dir, "documents"), read_table(spark, corpus_dir, "labels")
@@ -42,6 +52,16 @@ def training_shards(spark: SparkSession, corpus_dir: str, folder: str | None = N
     return write_shards(docs, folder or scratch_folder(spark, "shards"), bpe.load_vocabulary(), key)
 
 
+def language_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Score every document by a trigram model of all documents outside fold 1, which is `held_out`."""
+    docs = read_table(spark, corpus_dir, "documents")
+    model = train_language_model(docs.where(~in_fold(1)))
+    return score_documents(docs, model).select(
+        *("doc_id", in_fold(1).alias("held_out"), "n_tokens", "n_known"),
+        *(F.lit(model.n_tokens).cast("bigint").alias("train_tokens"), "base_score", "score"),
+    )
+
+
 def bpe_round_trip(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Encode every document and decode it again, giving its token count and digests of its ids and decoded bytes."""
     vocabulary = bpe.load_vocabulary()
@@ -54,6 +74,24 @@ def bpe_round_trip(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
+def secret_findings(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """List the secrets in every document, with counts and a digest of those that the patterns alone find."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span.kind.isin(*kinds))
+
+    docs, kinds = read_table(spark, corpus_dir, "documents"), [pattern.kind for pattern in secrets.PATTERNS]
+    return secrets.scan_secrets(docs, secrets.train_randomness(labelled_strings(docs))).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Measure every document, and tell whether it fails the base policy and whether the prose policy keeps it."""
     ledger = rules.apply_policy(rules.write_ledger(read_table(spark, corpus_dir, "documents")))
@@ -64,6 +102,11 @@ def quality_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Tell for every document whether it holds a passage of the benchmark, exactly or with words replaced."""
+    return flag_contaminated(read_table(spark, corpus_dir, "documents"), read_table(spark, corpus_dir, "benchmark"))
+
+
 def _verdicts(scored: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
     return scored.select("doc_id", in_fold(0).alias("held_out"), "score", predicted.alias("predicted"))

@@ -21,10 +21,6 @@ BATCH_BYTES = 2 << 20
 
 CORPUS_SETTINGS = {**QUERY_SETTINGS, "spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)}
 
-# The session setting that limits what is broadcast by `broadcast_if_small`, and its default.
-BROADCAST_SETTING = "spark.tallyhouse.llm.broadcastBytes"
-BROADCAST_BYTES = 64 << 20
-
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # A row may hold megabytes, and readers load a row group at once, so groups are small and measured after every row.
@@ -93,12 +89,6 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
-def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
-    """Mark `rows` for broadcast if their size allows it. Otherwise their join shuffles, and Spark splits hot keys."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
-    return F.broadcast(rows) if measured_bytes <= limit else rows
-
-
 def numbers(batch: pa.RecordBatch | pa.Table, column: str) -> np.ndarray:
     """A column of numbers or booleans without nulls."""
     return batch[column].to_numpy(zero_copy_only=False)
