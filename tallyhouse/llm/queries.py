@@ -13,11 +13,14 @@ from tallyhouse.llm import secrets
 from tallyhouse.llm.decontamination import flag_contaminated
 from tallyhouse.llm.jaccard.join import similarity_classes
 from tallyhouse.llm.language.model import score_documents, train_language_model
+from tallyhouse.llm.pages.extraction import extract_main_text, train_extractor
+from tallyhouse.llm.pages.layouts import practice_pages
 from tallyhouse.llm.quality import rules
 from tallyhouse.llm.quality.classifier import score_quality, train_quality
 from tallyhouse.llm.secret_samples import labelled_strings
 from tallyhouse.llm.tokens import bpe
 from tallyhouse.llm.tokens.shards import write_shards
+from tallyhouse.llm.toxicity import score_toxicity, train_toxicity
 from tallyhouse.runtime import scratch_folder, spread
 
 FOLDS = 5
@@ -52,6 +55,12 @@ def training_shards(spark: SparkSession, corpus_dir: str, folder: str | None = N
     return write_shards(docs, folder or scratch_folder(spark, "shards"), bpe.load_vocabulary(), key)
 
 
+def main_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Extract the article of every page, with a model that has learnt from the practice layouts."""
+    extracted = extract_main_text(read_table(spark, corpus_dir, "pages"), train_extractor(practice_pages(spark)))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
 def language_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Score every document by a trigram model of all documents outside fold 1, which is `held_out`."""
     docs = read_table(spark, corpus_dir, "documents")
@@ -107,6 +116,12 @@ def benchmark_leaks(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return flag_contaminated(read_table(spark, corpus_dir, "documents"), read_table(spark, corpus_dir, "benchmark"))
 
 
+def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Score every document for toxicity, learning from the labels outside fold 0, which is `held_out`."""
+    docs, labels = read_table(spark, corpus_dir, "documents"), read_table(spark, corpus_dir, "labels")
+    return _verdicts(score_toxicity(docs, train_toxicity(docs, labels.where(~in_fold(0)))), TOXICITY_THRESHOLD)
+
+
 def _verdicts(scored: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
     return scored.select("doc_id", in_fold(0).alias("held_out"), "score", predicted.alias("predicted"))
