@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache
 
@@ -15,11 +17,21 @@ _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?0*\d{1,3})?"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"\d\d:\d\d:\d\d"
 
-_TOKEN = rf"(?s){_STRING}|[\w.+-]++|."
-_NEXT_BARE_NUMBER = rf'\G((?:{_STRING}|[^"\d-])*+)([\d.eE+-]++)'
-_ANY_EXPONENT = r"[:,\[]\s*+-?[\d.]++[eE]"
-_SCIENTIFIC = r"\A(-?)(0|[1-9]\d*)(?:\.(\d+))?[eE]([+-]?0*\d\d?)\z"
-_NEEDLESS_ZEROS = r"\A0+(?=\d)|(?<=\d)0+\z"
+_ANY_NUMBER = r"(-?)(0|[1-9]\d*+)(?:\.(\d++))?(?:[eE]([+-]?\d++))?"
+_NEXT_BARE_NUMBER = rf'\G((?:{_STRING}|[^"\d-])*+)({_ANY_NUMBER})(?=\s*+[,\]}}])'
+_TOKEN = rf"(?s){_STRING}|[\w.+-]++(?:\s*+:)?|."
+
+# A variant holds a number exactly if it has no exponent and at most 38 digits.
+_INEXACT_NUMBER = r"[:,\[]\s*+-?(?:[\d.]++[eE]|[\d.]{38})"
+_MOST_PLAIN_ZEROS = 50
+
+# A variant sorts names by UTF-16 units, which puts the characters beyond U+FFFF ahead of those from U+E000.
+_LAST_UNIT = "￿"
+_AT_LAST_UNIT = r"\x{FFFF}|\\u[fF]{4}"
+_BEYOND_LAST_UNIT = r"[\x{10000}-\x{10FFFF}]|\\u[dD][89abAB]"
+
+# A word that no payload can know. It marks what this module adds to a text before Spark parses it.
+_SEAL = f"seal{secrets.token_hex(8)}"
 
 # Only an amount with these digits can be so little under half a cent that a double would lift it over.
 _JUST_UNDER_HALF = "4999"
@@ -49,7 +61,7 @@ FINE_TIME = FieldType("timestamp_ntz", rf"{_DATE}[ T]{_CLOCK}(?:\.\d{{1,6}})?")
 
 
 def parse_strict(text: ColumnOrName, shape: str) -> Column:
-    """Read `text` as `shape`, a struct or array type whose leaves are strings.
+    """Read `text` as `shape`, a struct or an array of structs, whose leaves are strings.
 
     The result is null unless the text is exactly one well-formed JSON value of that outer kind. A nested
     value of the wrong kind is null and leaves its neighbours intact.
@@ -57,29 +69,51 @@ def parse_strict(text: ColumnOrName, shape: str) -> Column:
     `from_json` reads clean text fastest, but cannot tell bad syntax from an unexpected shape, and passes
     numbers through a double. Only rows where either may have mattered are read again, exactly, as a variant.
     """
-    wrapped, members = _wrap(text), f"doc array<{shape}>, whole boolean"
-    numbers_quoted = F.regexp_replace(wrapped, _NEXT_BARE_NUMBER, '$1"$2"')
-    exact = F.when(F.try_parse_json(wrapped).isNotNull(), _read_variant(numbers_quoted, members))
+    is_array = shape.startswith("array<")
+    sealed_shape = shape.replace("struct<", f"struct<{_SEAL}: string, ", 1).replace(", >", ">")
+    members, wrapped = f"{_SEAL} array<{sealed_shape}>", _wrap(text, is_array)
+    exact = _read_variant(F.regexp_replace(wrapped, _NEXT_BARE_NUMBER, '$1"$2"'), members)
+
+    def unwrap(parsed: Column) -> Column:
+        return _unwrap(parsed, lambda last: (F.get(last, 0) if is_array else last)[_SEAL])
 
     def quick_or_exact(quick: Column) -> Column:
         is_reliable = quick["failed"].isNull() & ~as_column(text).contains(_JUST_UNDER_HALF)
-        return F.when(is_reliable, _unwrap(quick)).otherwise(evaluate_once(exact, _unwrap))
+        return F.when(is_reliable, unwrap(quick)).otherwise(evaluate_once(exact, unwrap))
 
     return evaluate_once(F.from_json(wrapped, f"{members}, failed string", _STRICT), quick_or_exact)
 
 
 def parse_object(text: ColumnOrName) -> Column:
     """The members of `text` as a map of variants in name order, or null unless it is exactly one JSON object."""
-    return evaluate_once(_read_variant(_wrap(text), "doc array<map<string, variant>>, whole boolean"), _unwrap)
+    parsed = _read_variant(_wrap(text, is_array=False), f"{_SEAL} array<map<string, variant>>")
+    return evaluate_once(parsed, lambda once: _unwrap(once, lambda last: last[_SEAL]))
+
+
+def element_texts(text: ColumnOrName) -> Column:
+    """The elements of exactly one JSON array, each as JSON text with its numbers spelt as they were; otherwise null."""
+    marked = F.regexp_replace(text, _NEXT_BARE_NUMBER, f'$1"{_SEAL}$2"')
+    parsed = _read_variant(_wrap(marked, is_array=True), f"{_SEAL} array<array<variant>>")
+
+    def seal_in(last: Column) -> Column:
+        return F.try_variant_get(F.get(last, 0), f"$.{_SEAL}", "string")
+
+    elements = evaluate_once(parsed, lambda once: _unwrap(once, seal_in))
+    return F.transform(elements, lambda element: _unmark_numbers(F.coalesce(F.to_json(element), F.lit("null"))))
 
 
 @cache
 def canonical_text(name: str) -> Column:
     """The JSON object in column `name`, spelt so that equal objects give equal text; null if it is no object.
 
-    That spelling has sorted members at every depth, no spacing, and no needless escapes or zeros.
+    That spelling has members sorted by code point at every depth, no spacing, and no needless escapes or zeros. Numbers
+    and characters that a variant would get wrong pass through it in disguise, in the few rows that have any.
     """
-    return F.to_json(parse_object(_without_exponents(F.col(name))))
+    text = F.col(name)
+    has_numbers, has_characters = text.rlike(_INEXACT_NUMBER), text.rlike(f"{_AT_LAST_UNIT}|{_BEYOND_LAST_UNIT}")
+    disguised = _mark_last_units(F.when(has_numbers, _mark_normal_numbers(text)).otherwise(text))
+    restored = F.regexp_replace(_unmark_numbers(F.to_json(parse_object(disguised))), r"(\x{FFFF}) |\x{FFFF}", "$1")
+    return F.when(has_numbers | has_characters, restored).otherwise(F.to_json(parse_object(text)))
 
 
 def json_type(value: ColumnOrName) -> Column:
@@ -92,30 +126,56 @@ def json_type(value: ColumnOrName) -> Column:
     return evaluate_once(F.substring_index(F.schema_of_variant(value), "<", 1), name_of)
 
 
-def _wrap(text: ColumnOrName) -> Column:
-    """Spark's parsers ignore what follows the first value; inside this wrapper they have to read it all."""
-    return F.concat(F.lit('{"doc":['), text, F.lit('],"whole":true}'))
+def _wrap(text: ColumnOrName, is_array: bool) -> Column:
+    """Spark's parsers ignore what follows the first value, so the text becomes an element of an array, before a seal.
+
+    Only if the text is exactly one value does the seal come second in that same array.
+    """
+    seal = f'[{{"{_SEAL}":""}}]' if is_array else f'{{"{_SEAL}":""}}'
+    return F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",{seal}]}}"))
 
 
-def _unwrap(parsed: Column) -> Column:
-    values = parsed["doc"]
-    return F.when(parsed["whole"] & (F.size(values) == 1), values[0])
+def _unwrap(parsed: Column, seal_in: Callable[[Column], Column]) -> Column:
+    values = parsed[_SEAL]
+    return F.when(seal_in(F.get(values, 1)).isNotNull(), values[0])
 
 
 def _read_variant(text: Column, members: str) -> Column:
     return F.try_variant_get(F.try_parse_json(text), "$", f"struct<{members}>")
 
 
-def _without_exponents(text: Column) -> Column:
-    """Spell 1.5e3 as 1500.0, because a variant keeps plain numbers as decimals and the others as doubles."""
-    zeros = "0" * 100
+def _mark_normal_numbers(text: Column) -> Column:
+    """Turn each number into a sealed string of its one spelling: plain, unless that would take very many zeros."""
+
+    def parts(token: Column) -> Column:
+        sign, whole, fraction, exponent = (F.regexp_extract(token, _ANY_NUMBER, group) for group in (1, 2, 3, 4))
+        leading = F.rtrim(F.concat(whole, fraction), F.lit("0"))
+        power = F.when(exponent == "", 0).otherwise(exponent.try_cast("decimal(36,0)"))
+        zeros = power + (F.length(whole) - F.length(leading))
+        return F.struct(sign.alias("sign"), F.ltrim(leading, F.lit("0")).alias("digits"), zeros.alias("zeros"))
+
+    def spell(number: Column) -> Column:
+        digits, zeros = number["digits"], number["zeros"].try_cast("int")
+        padded = F.lpad(digits, F.greatest(F.length(digits), 1 - zeros), "0")
+        size = (
+            F.when(F.abs(number["zeros"]) > _MOST_PLAIN_ZEROS, F.concat_ws("e", digits, number["zeros"]))
+            .when(zeros >= 0, F.concat(digits, F.repeat(F.lit("0"), zeros)))
+            .otherwise(F.overlay(padded, F.lit("."), F.length(padded) + zeros + 1, 0))
+        )
+        return F.when(digits == "", "0").otherwise(F.concat(number["sign"], size))
+
+    def mark(token: Column) -> Column:
+        marked = F.concat(F.lit(f'"{_SEAL}'), F.coalesce(evaluate_once(parts(token), spell), token), F.lit('"'))
+        return F.when(token.rlike(rf"\A{_ANY_NUMBER}\z"), marked).otherwise(token)
+
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), mark), "")
+
+
+def _unmark_numbers(text: Column) -> Column:
+    return F.regexp_replace(text, f'"{_SEAL}([^"]++)"', "$1")
 
-    def plain(token: Column) -> Column:
-        sign, whole, fraction, exponent = (F.regexp_extract(token, _SCIENTIFIC, group) for group in (1, 2, 3, 4))
-        digits = F.concat(F.lit(zeros), whole, fraction, F.lit(zeros))
-        shifted = F.overlay(digits, F.lit("."), F.length(whole) + exponent.cast("int") + (len(zeros) + 1), 0)
-        number = F.concat(sign, F.regexp_replace(shifted, _NEEDLESS_ZEROS, ""))
-        return F.when(token.rlike(_SCIENTIFIC), number).otherwise(token)
 
-    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
-    return F.when(text.rlike(_ANY_EXPONENT), F.array_join(F.transform(tokens, plain), "")).otherwise(text)
+def _mark_last_units(text: Column) -> Column:
+    """Put a space after each U+FFFF, and a U+FFFF before each character beyond it, so that units sort as code points."""
+    unambiguous = F.replace(text, F.lit("\\\\"), F.lit("\\u005c"))
+    return F.regexp_replace(F.regexp_replace(unambiguous, _AT_LAST_UNIT, "$0 "), _BEYOND_LAST_UNIT, f"{_LAST_UNIT}$0")

@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
-from tallyhouse.functions.json import AMOUNT, FINE_TIME, INT, LONG, TEXT, TIME, canonical_text
+from tallyhouse.functions.json import AMOUNT, FINE_TIME, INT, LONG, TEXT, TIME, canonical_text, element_texts
 from tallyhouse.model.records import PAYMENT
 from tallyhouse.operators.payloads import Field, conform, record_array, validate
 from tests.feeds import NOON, line
@@ -20,7 +20,7 @@ JSON_VALUES = st.recursive(
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.sampled_from("abЖ"), inner, max_size=3),
     max_leaves=6,
 )
-JSON_OBJECTS = st.dictionaries(st.sampled_from(["v", "w", "Z", "я", ""]), JSON_VALUES, max_size=4)
+JSON_OBJECTS = st.dictionaries(st.sampled_from(["v", "w", "Z", "я", "", "😀", "！", "\uffff"]), JSON_VALUES, max_size=4)
 
 
 def texts(spark, values):
@@ -68,6 +68,7 @@ def test_only_exactly_one_object_is_readable(spark):
     readable = ["{}", ' \n{"v": 1}\t', '{"v": 1, "v": 2}', '{"v": {"deep": [1]}}', '{"w": "no object"}']
     unreadable = ["", "null", "[]", "[{}]", "{} x", "{}{}", "{},{}", "{}]}", "{'v': 1}", '{"v": NaN}', '{"v": 01}']
     unreadable += ['{"v": 1,}', '{"v": "a\tb"}', '{"other": "\\x"}', "{1: 4999}", '{"w": {x"id": 1}}']
+    unreadable += ['{"a":1}],"x":[', '{"a":1}],"whole":true} junk', '{},{}],"x":[{}', "{},{}]} x", "{1e1: 2}"]
     fields = [Field("v", TEXT), Field("nested", TEXT, "w.id")]
     found = conform(texts(spark, readable + unreadable), "text", fields).where("readable")
     assert {row.text for row in found.collect()} == set(readable)
@@ -110,6 +111,37 @@ def test_equal_numbers_get_one_spelling(spark):
     assert set(canonical(spark, spellings).values()) == {'{"n":[12000000],"s":":1e2"}'}
 
 
+def test_numbers_of_any_size_keep_their_value_in_one_spelling(spark):
+    long = "123456789012345678901234567890123456789012"
+    spellings = {
+        long: [f"{long}.0", f"0.{long}e42"],
+        f"{long[:-1]}3": [],
+        "7" * 1500: [],
+        f"-0.00{long}": [f"-{long}E-44"],
+        "1e400": ["10.0E+399", "1" + "0" * 400],
+        "-25e-400": ["-2.5e-399"],
+        "0.05": ["5e-2"],
+        "0": ["-0.0", "-0e999"],
+    }
+    expected = {f'{{"n": {one}}}': f'{{"n":{normal}}}' for normal, more in spellings.items() for one in (normal, *more)}
+    assert canonical(spark, expected) == expected
+
+
+def test_names_sort_by_code_point_however_they_are_escaped(spark):
+    document = {name: {name: name, "！": 1} for name in ("😀", "！", "\uffff", "\uffff ", "\uffff😀", "\\ud83d", "\\😀")}
+    found = canonical(spark, [json.dumps(document), json.dumps(document, ensure_ascii=False)])
+    assert set(found.values()) == {json.dumps(document, sort_keys=True, ensure_ascii=False, separators=(",", ":"))}
+
+
+def test_the_elements_of_an_array_keep_their_types_and_numbers(spark):
+    bodies = {
+        '[{"id": "d4999", "rate": 5, "sum": 1.50e400}, "{}", null]': ['{"id":"d4999","rate":5,"sum":1.50e400}', '"{}"', "null"],
+        "[]": [],
+        **dict.fromkeys(["{}", "[1],[2]", "[01]", "[1"]),
+    }
+    assert dict(texts(spark, bodies).select("text", element_texts("text")).collect()) == bodies
+
+
 @hypothesis_settings(max_examples=5, deadline=None, database=None, derandomize=True)
 @given(st.lists(JSON_OBJECTS, min_size=20, max_size=40))
 def test_canonical_form_is_sorted_compact_and_stable(spark, documents):
