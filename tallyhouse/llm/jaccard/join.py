@@ -120,7 +120,7 @@ def _link(rows: DataFrame, sets: DataFrame, similarity: Similarity, count_links:
         members = step(ranked.join(leaders, "set_id").join(hopeful.drop("source"), "set_id"))
 
         cores = step(neighbourhoods.find_cores(members, core_percent, tile_shingles))
-        tiles = neighbourhoods.deal_tiles(members, cores, tile_shingles).groupBy("leader", "low", "high")
+        tiles = neighbourhoods.deal_tiles(members, cores, tile_shingles).groupBy(*neighbourhoods.TILE)
         sized = lookup(cores, cores.groupBy("core").agg(F.sum("copies").alias("all_copies")), "core")
         within_cores = sized.selectExpr("set_id", "core AS root", "all_copies - copies AS n_links")
         return store(tiles.applyInArrow(join, LINK_SCHEMA).unionByName(within_cores))

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookups import lookup
 
+TILE = ("leader", "low", "high")
+
 # A set weighs at least this many shingles, which bounds the number of sets in a tile as well.
 _LEAST_WEIGHT = 128
 
@@ -96,12 +98,14 @@ def deal_tiles(members: DataFrame, cores: DataFrame, tile_shingles: int) -> Data
     chunk = F.when(in_bloc, opened + F.pmod(salt, "bloc_chunks")).otherwise(F.pmod(salt, opened))
     partners = F.sequence(F.lit(0), F.when(in_bloc, opened).otherwise(opened + F.col("bloc_chunks")) - 1)
     dealt = lookup(seats, plans, "leader").select("*", chunk.alias("chunk"), F.explode(partners).alias("partner"))
-    return dealt.select(
+    tiled = dealt.select(
         "leader",
         F.least("chunk", "partner").alias("low"),
         F.greatest("chunk", "partner").alias("high"),
         *("chunk", "settled", "set_id", "size", "copies", "typicality", "shingles"),
     )
+    # The join has grouped the rows by leader, which would do for Spark, but leaves all tiles of a crowd in one task.
+    return tiled.repartition(*TILE)
 
 
 def _weight() -> Column:

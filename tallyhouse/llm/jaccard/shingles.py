@@ -22,7 +22,7 @@ from tallyhouse.llm.support.arrays import (
     to_lists,
 )
 from tallyhouse.llm.support.execution import batches, numbers, over_texts
-from tallyhouse.llm.support.parcels import PARCEL_SCHEMA, address, unpack_records
+from tallyhouse.llm.support.parcels import PARCEL_SCHEMA, address, by_target, unpack_records
 from tallyhouse.llm.support.words import hash_windows, hash_words, split_words
 
 SHINGLES_PER_BUCKET = 1_500_000
@@ -99,8 +99,8 @@ def count_shared(texts: DataFrame, width: int, total_shingles: int) -> DataFrame
         totals = np.bincount(ranks, tallies["n_shared"]).astype(np.int64)
         return pa.table({"set_id": tallies["set_id"][firsts], "n_shared": totals})
 
-    tallies = texts.mapInArrow(sight, PARCEL_SCHEMA).groupBy("target").applyInArrow(tally, PARCEL_SCHEMA)
-    return tallies.groupBy("target").applyInArrow(add_up, "set_id bigint, n_shared bigint")
+    tallies = by_target(texts.mapInArrow(sight, PARCEL_SCHEMA), buckets).applyInArrow(tally, PARCEL_SCHEMA)
+    return by_target(tallies, buckets).applyInArrow(add_up, "set_id bigint, n_shared bigint")
 
 
 def _sightings(shingles: np.ndarray, set_ids: np.ndarray, buckets: int) -> pa.RecordBatch:

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.llm.support.arrays import run_offsets
 from tallyhouse.llm.support.execution import numbers
+from tallyhouse.llm.support.parcels import by_target
 
 
 def each_target(
@@ -21,8 +22,8 @@ def each_target(
     def apply(group: pa.Table) -> pa.Table:
         return reduce(group["target"][0].as_py(), group["parcel"])
 
-    everyone = parcels.sparkSession.range(count).selectExpr("id AS target", "0L AS origin", "X'' AS parcel")
-    return parcels.unionByName(everyone).groupBy("target").applyInArrow(apply, schema)
+    everyone = parcels.sparkSession.range(count).selectExpr("int(id) AS target", "0L AS origin", "X'' AS parcel")
+    return by_target(parcels.unionByName(everyone), count).applyInArrow(apply, schema)
 
 
 def ask(questions: DataFrame, answer: Callable[[int, pa.Array], pa.Array]) -> DataFrame:
@@ -39,7 +40,7 @@ def ask(questions: DataFrame, answer: Callable[[int, pa.Array], pa.Array]) -> Da
                 yield pa.record_batch({"block": asked["origin"], "target": asked["target"], "reply": replies})
 
     by_target = questions.hint("rebalance", "target").sortWithinPartitions("target")
-    return by_target.mapInArrow(apply, "block bigint, target bigint, reply binary")
+    return by_target.mapInArrow(apply, "block bigint, target int, reply binary")
 
 
 def with_replies(

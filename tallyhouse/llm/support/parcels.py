@@ -11,10 +11,11 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
 
 from tallyhouse.llm.support.arrays import from_bytes, offsets_of, run_offsets, to_bytes
 
-PARCEL_SCHEMA = "target bigint, origin bigint, parcel binary"
+PARCEL_SCHEMA = "target int, origin bigint, parcel binary"
 
 # Numbers are coded this many at a time, which keeps the working arrays in the processor's cache.
 _STRETCH = 1 << 16
@@ -23,8 +24,13 @@ _STRETCH = 1 << 16
 def address(targets: np.ndarray, entries: np.ndarray | Sequence[np.ndarray], origin: int = 0) -> pa.RecordBatch:
     """One row of `PARCEL_SCHEMA` for each run of equal `targets`, holding the entries at the same positions."""
     runs = run_offsets(targets)
-    origins = np.full(len(runs) - 1, origin)
-    return pa.record_batch({"target": targets[runs[:-1]], "origin": origins, "parcel": pack(entries, runs)})
+    distinct = targets[runs[:-1]].astype(np.int32)
+    return pa.record_batch({"target": distinct, "origin": np.full(len(distinct), origin), "parcel": pack(entries, runs)})
+
+
+def by_target(parcels: DataFrame, count: int) -> GroupedData:
+    """The parcels grouped by their `count` targets, each in a task of its own, whatever the session's settings."""
+    return parcels.repartitionById(count, "target").groupBy("target")
 
 
 def pack(entries: np.ndarray | Sequence[np.ndarray], offsets: np.ndarray) -> pa.BinaryArray:
