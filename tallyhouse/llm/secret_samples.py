@@ -25,6 +25,8 @@ PROGRAMMING_WORDS = """
 """.split()
 
 _WORDS_PER_IDENTIFIER = 4
+# Characters that are repeated to draw a line or to blank something out.
+_FILLERS = "-_=+/xX0"
 
 
 def labelled_strings(docs: DataFrame, sample_docs: int = 200, made_up: int = 2_000) -> DataFrame:
@@ -81,4 +83,5 @@ def _identifier_styles(words: Column) -> Column:
         F.concat(words[0], F.array_join(F.slice(capitalised, 2, _WORDS_PER_IDENTIFIER), ""), F.right(digits, F.lit(2))),
         F.concat_ws("-", F.substring(digits, 1, 4), F.substring(digits, 5, 2), words),
         F.concat(digits, F.reverse(digits)),
+        F.repeat(F.substring(F.lit(_FILLERS), F.pmod(F.hash(words), F.lit(len(_FILLERS))) + 1, 1), 8),
     )
