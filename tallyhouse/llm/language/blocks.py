@@ -11,12 +11,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.support.arrays import dense_ranks, offsets_of, sort_with_order, to_lists
 from tallyhouse.llm.support.execution import batches, whole_text
-from tallyhouse.llm.support.parcels import from_varints, to_varints
 from tallyhouse.llm.support.words import hash_words, split_words
 
 BLOCK_BYTES = 7 << 20
@@ -40,21 +40,21 @@ class Block(NamedTuple):
     @classmethod
     def unpack(cls, row: pa.RecordBatch | pa.Table) -> Block:
         """From a single row with the columns that `pack` gave."""
-        return cls(*(from_varints(row[name][0].as_py()) for name in cls._fields))
+        return cls(*(_unpacked(row[name][0].as_py()) for name in cls._fields))
 
     def pack(self) -> dict[str, list[bytes]]:
         """The columns of a single row."""
         return {name: [_packed(values)] for name, values in self._asdict().items()}
 
     def windows(self, order: int) -> list[np.ndarray]:
-        """For every token, `order` columns: the token before it, itself and those after it, never past its text's end."""
+        """For every token, `order` columns: the token before it, itself and the next ones up to its text's end."""
         ends = np.repeat(offsets_of(self.lengths)[1:] - 1, self.lengths)
         later = (self.tokens[np.minimum(np.arange(len(ends)) + ahead, ends)] for ahead in range(1, order - 1))
         return [np.roll(self.tokens, 1), self.tokens, *later]
 
 
 def spelt_blocks(docs: DataFrame) -> DataFrame:
-    """Blocks whose words aren't numbered yet: they are listed as ascending `hashes`, each with its `number` in `tokens`."""
+    """Blocks whose words have no ids yet: they are listed as ascending `hashes`, with their `numbers` in `tokens`."""
 
     def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered = []
@@ -74,16 +74,16 @@ def spelt_blocks(docs: DataFrame) -> DataFrame:
 
 def word_uses(spelt: dict) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of a spelt block's words, and how often it uses each."""
-    uses = np.bincount(from_varints(spelt["tokens"]))
-    return np.frombuffer(spelt["hashes"], np.uint64), uses[from_varints(spelt["numbers"])]
+    uses = np.bincount(_unpacked(spelt["tokens"]))
+    return np.frombuffer(spelt["hashes"], np.uint64), uses[_unpacked(spelt["numbers"])]
 
 
 def numbered_block(spelt: dict, entries: np.ndarray) -> Block:
     """Combine a spelt block with the id, count and successors of each of its words, given in the order of `hashes`."""
     positions, firsts = dense_ranks(entries[0])
     renumbered = np.empty_like(positions)
-    renumbered[from_varints(spelt["numbers"])] = positions
-    return Block(from_varints(spelt["lengths"]), renumbered[from_varints(spelt["tokens"])], *entries[:, firsts])
+    renumbered[_unpacked(spelt["numbers"])] = positions
+    return Block(_unpacked(spelt["lengths"]), renumbered[_unpacked(spelt["tokens"])], *entries[:, firsts])
 
 
 def _spelt_block(rows: pa.RecordBatch) -> pa.RecordBatch:
@@ -108,4 +108,16 @@ def _spelt_block(rows: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _packed(values: np.ndarray) -> bytes:
-    return to_varints([values])[0].tobytes()
+    """Non-negative numbers as planes of bytes, the lowest first, which compress far better than whole numbers."""
+    width = int(values.max()).bit_length() // 8 + 1
+    planes = b"".join((values >> 8 * plane).astype(np.uint8).tobytes() for plane in range(width))
+    return bytes([width]) + zstandard.compress(planes, 1)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    values = np.zeros(planes.shape[1], np.int64)
+    for plane in planes[::-1]:
+        values <<= 8
+        values |= plane
+    return values

@@ -11,6 +11,9 @@ import numpy as np
 
 from tallyhouse.llm.support.arrays import offsets_of
 
+# What is left of 64 bits that are read from the byte in which a field begins.
+_BITS_PER_READ = 57
+
 _EVERY_BYTE = np.uint64(0x0101010101010101)
 _TOP_OF_EVERY_BYTE = np.uint64(0x8080808080808080)
 
@@ -23,16 +26,19 @@ class EliasFano:
 
     def __init__(self, words: np.ndarray) -> None:
         self._count, self._width = map(int, words[:2])
-        self._low, self._high = np.split(words[2:], [_low_words(self._count, self._width)])
+        low, self._high = np.split(words[2:], [_low_words(self._count, self._width)])
+        self._low_at_byte, self._high_at_byte = _at_every_byte(low), _at_every_byte(self._high)
         self._ones_before = offsets_of(np.bitwise_count(self._high))
+        self._zeros_before = np.arange(len(self._ones_before)) * 64 - self._ones_before
 
     @staticmethod
     def encode(values: np.ndarray) -> np.ndarray:
         """The words for values that are not negative and never descend."""
         count, last = len(values), int(values.max(initial=0))
-        width = max((last // max(count, 1)).bit_length() - 1, 0)
+        width = min(max((last // max(count, 1)).bit_length() - 1, 0), _BITS_PER_READ)
         low = np.zeros(_low_words(count, width), np.uint64)
-        bits, (word, shift) = (values & ((1 << width) - 1)).astype(np.uint64), _locate(np.arange(count) * width)
+        bits, starts = (values & ((1 << width) - 1)).view(np.uint64), np.arange(count) * width
+        word, shift = starts >> 6, (starts & 63).view(np.uint64)
         # The fields don't overlap, so adding them is the same as or-ing them.
         np.add.at(low, word, bits << shift)
         np.add.at(low, word + 1, bits >> (63 - shift) >> 1)
@@ -50,38 +56,48 @@ class EliasFano:
         return (position - indices) << self._width | self._low_bits(indices)
 
     def successor(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The index of the first value at or above each wanted one, or the length, and whether it is that very value."""
-        zeros_before = np.arange(len(self._ones_before)) * 64 - self._ones_before
-
-        def count_through(high: np.ndarray) -> np.ndarray:
-            word = np.searchsorted(zeros_before, high, "right") - 1
-            return word * 64 + _nth_one(~self._high[word], high - zeros_before[word]) - high
-
-        high, low = np.minimum(wanted >> self._width, zeros_before[-1] - 1), wanted & ((1 << self._width) - 1)
-        first, end = np.where(high > 0, count_through(np.maximum(high - 1, 0)), 0), count_through(high)
-        exact = np.zeros(len(wanted), bool)
-        searching = np.flatnonzero(first < end)
+        """The index of the first value at or above each wanted one, or the length, and whether the two are equal."""
+        high, low = np.minimum(wanted >> self._width, self._zeros_before[-1] - 64), wanted & ((1 << self._width) - 1)
+        first = np.where(high > 0, self._count_through(np.maximum(high - 1, 0)), 0)
+
+        # The values with this high part are a run of one bits, which mostly ends within one read.
+        run = _read(self._high_at_byte, first + high, _BITS_PER_READ)
+        counts = np.bitwise_count(run & ~(run + 1)).astype(np.int64)
+        longer = np.flatnonzero(counts == _BITS_PER_READ)
+        counts[longer] = self._count_through(high[longer]) - first[longer]
+
+        end, searching = first + counts, np.flatnonzero(counts > 1)
+        starts, counts, sought = first[searching], counts[searching], low[searching]
         while len(searching):
-            middle = (first[searching] + end[searching]) >> 1
-            excess = self._low_bits(middle) - low[searching]
-            exact[searching[excess == 0]] = True
-            first[searching] = np.where(excess < 0, middle + 1, first[searching])
-            end[searching] = np.where(excess < 0, end[searching], middle)
-            searching = searching[first[searching] < end[searching]]
-        return first, exact
+            half = counts >> 1
+            starts += half * (self._low_bits(starts + half - 1) < sought)
+            counts -= half
+            first[searching] = starts
+            going = np.flatnonzero(counts > 1)
+            searching, starts, counts, sought = searching[going], starts[going], counts[going], sought[going]
+        found, inside = self._low_bits(first), first < end
+        return first + (inside & (found < low)), inside & (found == low)
+
+    def _count_through(self, high: np.ndarray) -> np.ndarray:
+        """How many values have at most this high part."""
+        word = np.searchsorted(self._zeros_before, high, "right") - 1
+        return word * 64 + _nth_one(~self._high[word], high - self._zeros_before[word]) - high
 
     def _low_bits(self, indices: np.ndarray) -> np.ndarray:
-        word, shift = _locate(indices * self._width)
-        bits = self._low[word] >> shift | self._low[word + 1] << (63 - shift) << 1
-        return bits.view(np.int64) & ((1 << self._width) - 1)
+        return _read(self._low_at_byte, indices * self._width, self._width)
 
 
 def _low_words(count: int, width: int) -> int:
     return count * width // 64 + 2
 
 
-def _locate(bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return bits >> 6, (bits & 63).view(np.uint64)
+def _at_every_byte(words: np.ndarray) -> np.ndarray:
+    """The same memory as overlapping words, so that a field is one read wherever it begins."""
+    return np.ndarray(8 * len(words) - 7, "<i8", words, strides=(1,))
+
+
+def _read(at_byte: np.ndarray, positions: np.ndarray, width: int) -> np.ndarray:
+    return at_byte[positions >> 3] >> (positions & 7) & ((1 << width) - 1)
 
 
 def _nth_one(words: np.ndarray, n: np.ndarray) -> np.ndarray:

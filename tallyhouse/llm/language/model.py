@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +24,16 @@ from tallyhouse.llm.language.blocks import Block, spelt_blocks
 from tallyhouse.llm.language.lexicon import Lexicon, number_words, write_successors, write_words
 from tallyhouse.llm.language.routing import ask, each_target, with_replies
 from tallyhouse.llm.support import shared_files
-from tallyhouse.llm.support.arrays import mix, offsets_of, ranges, reduce_lists, sort_with_order
+from tallyhouse.llm.support.arrays import (
+    hash_range,
+    mix,
+    offsets_of,
+    ranges,
+    reduce_lists,
+    run_heads,
+    run_offsets,
+    sort_with_order,
+)
 from tallyhouse.llm.support.execution import store, stored
 from tallyhouse.llm.support.parcels import PARCEL_SCHEMA, address, pack, unpack_columns, unpack_records
 from tallyhouse.runtime import scratch_folder
@@ -96,9 +106,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def send(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _single_rows(parts):
-            block = Block.unpack(row)
-            shards, windows, _ = _route(model, block)
-            yield address(shards, _with_gaps([block.ids[words] for words in windows], shards), row["block"][0].as_py())
+            route = _Route(model, Block.unpack(row))
+            yield address(route.shards, route.gapped_ids(), row["block"][0].as_py())
 
     def answer(shard: int, parcels: pa.Array) -> pa.Array:
         windows, offsets = _unpack_windows(parcels, model.order)
@@ -107,7 +116,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def combine(row: pa.Table, replies: pa.ChunkedArray) -> pa.Table:
         block = Block.unpack(row)
         codes = unpack_records(replies, np.dtype(np.uint8))[0].reshape(-1, trie.codes_per_window(model.order))
-        scores = _scores(model, block, codes[_route(model, block)[2]])
+        scores = _scores(model, block, codes.take(_Route(model, block).places(), axis=0))
         return pa.table({"doc_id": row["doc_ids"][0].values, **scores})
 
     schema = docs.select("doc_id").schema.toNullable()
@@ -125,12 +134,10 @@ def _write_trie(model: LanguageModel, blocks: DataFrame) -> DataFrame:
 
     def send(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in map(Block.unpack, _single_rows(parts)):
-            shards, windows, places = _route(model, block)
-            columns = [*(block.ids[words] for words in windows), np.bincount(places), block.counts[windows[0]]]
-            columns = _with_gaps(columns, shards)
+            route = _Route(model, block)
+            ids = route.gapped_ids()
             # A shard takes a word's count from the first n-gram that begins with it, which comes after a gap.
-            columns[-1][columns[0] == 0] = 0
-            yield address(shards, columns)
+            yield address(route.shards, [*ids, route.counts, block.counts[route.windows[0]] * (ids[0] > 0)])
 
     def build(shard: int, parcels: pa.ChunkedArray) -> pa.Table:
         columns, _ = _unpack_windows(parcels, model.order + 2)
@@ -142,23 +149,30 @@ def _write_trie(model: LanguageModel, blocks: DataFrame) -> DataFrame:
     return each_target(blocks.drop("doc_ids").mapInArrow(send, PARCEL_SCHEMA), model.shards, build, PARCEL_SCHEMA)
 
 
-def _route(model: LanguageModel, block: Block) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
-    """A block's distinct windows by shard and then by word ids: their shards, their columns, and each token's place."""
-    windows = block.windows(model.order)
-    ranks, firsts = trie.rank_windows(windows)
-    first, second = windows[0][firsts], windows[1][firsts]
-    scattered = (mix(block.ids.astype(np.uint64)) >> 2).astype(np.int64)
-    spans = block.counts // (model.n_tokens // (model.shards * _PARTS_OF_A_SHARD) + 1) + 1
-    shards, order = sort_with_order((scattered[first] + scattered[second] % spans[first]) % model.shards)
-    places = np.empty_like(order)
-    places[order] = np.arange(len(order))
-    return shards, [column[firsts[order]] for column in windows], places[ranks]
+class _Route:
+    """A block's distinct `windows` and their `counts`, in the order of their `shards` and then of their words."""
 
+    def __init__(self, model: LanguageModel, block: Block) -> None:
+        self._block, self._coded = block, trie.WindowKeys(block.windows(model.order))
+        ascending = np.sort(self._coded.keys)
+        runs = run_offsets(ascending)
+        distinct = ascending[runs[:-1]]
+        first, second, *_ = self._coded.columns(distinct)
+        scattered = mix(block.ids.astype(np.uint64))
+        spans = block.counts // (model.n_tokens // (model.shards * _PARTS_OF_A_SHARD) + 1) + 1
+        within_span = (scattered & 0xFFFFFFFF).view(np.int64)[second] * spans[first] >> 32
+        self.shards, order = sort_with_order((hash_range(scattered, model.shards)[first] + within_span) % model.shards)
+        self._keys, self.counts = distinct[order], np.diff(runs)[order]
+        self.windows = self._coded.columns(self._keys)
 
-def _with_gaps(columns: list[np.ndarray], shards: np.ndarray) -> list[np.ndarray]:
-    """Replace the first ids, which ascend within a parcel, by their much smaller gaps."""
-    starts_parcel = np.diff(shards, prepend=-1) != 0
-    return [np.where(starts_parcel, columns[0], np.diff(columns[0], prepend=0)), *columns[1:]]
+    def gapped_ids(self) -> list[np.ndarray]:
+        """The windows as word ids. The first ones ascend within a parcel, and are given as their much smaller gaps."""
+        first, *others = (self._block.ids[words] for words in self.windows)
+        return [np.where(run_heads(self.shards), first, np.diff(first, prepend=0)), *others]
+
+    def places(self) -> np.ndarray:
+        """For each token of the block, which of the windows is its own."""
+        return pc.index_in(self._coded.keys, pa.array(self._keys)).to_numpy()
 
 
 def _unpack_windows(parcels: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -177,7 +191,8 @@ def _scores(model: LanguageModel, block: Block, codes: np.ndarray) -> dict[str,
     for earlier in range(1, model.order - 1):
         backoff, share = (trie.PROBABILITIES[np.roll(codes[:, 2 * earlier - at], earlier)] for at in (1, 0))
         probability = np.where(words_before >= earlier, share + backoff * probability, probability)
-    per_token = {"n_known": block.counts[block.tokens] > 0, "base_score": np.log10(unigram), "score": np.log10(probability)}
+    is_known = block.counts[block.tokens] > 0
+    per_token = {"n_known": is_known, "base_score": np.log10(unigram), "score": np.log10(probability)}
     offsets = offsets_of(block.lengths)
     return {"n_tokens": block.lengths} | {name: reduce_lists(values, offsets) for name, values in per_token.items()}
 

@@ -17,7 +17,7 @@ from collections.abc import Mapping, Sequence
 import numpy as np
 
 from tallyhouse.llm.language.elias_fano import EliasFano
-from tallyhouse.llm.support.arrays import dense_ranks, offsets_of, reduce_lists, run_heads
+from tallyhouse.llm.support.arrays import dense_ranks, offsets_of, reduce_lists, run_heads, run_offsets
 
 # Code c stands for 10 ** -((c / _SCALE) ** 2), a grid that is finest where probabilities are high. It is fixed, so
 # that scores don't depend on how the trie is sharded.
@@ -25,6 +25,9 @@ _SCALE = 72
 ONE, ZERO = 0, 255
 PROBABILITIES = np.append(10.0 ** -((np.arange(ZERO) / _SCALE) ** 2), 0.0)
 
+# So few that the working arrays stay in the processor's cache.
+_WINDOWS_AT_ONCE = 1 << 14
+
 
 def quantise(probabilities: np.ndarray) -> np.ndarray:
     """The code of the nearest positive value among `PROBABILITIES`."""
@@ -36,12 +39,25 @@ def codes_per_window(order: int) -> int:
     return 2 * order - 3
 
 
-def rank_windows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Like `dense_ranks`, for rows in lexicographic order. The first column must be ranks already, or as small."""
-    ranks, firsts = columns[0], None
-    for column in columns[1:]:
-        ranks, firsts = dense_ranks(ranks * (int(column.max(initial=0)) + 1) + column)
-    return ranks, firsts
+class WindowKeys:
+    """One integer per window, in `keys`, that sorts as the windows' words do: the word ids side by side.
+
+    Where another word wouldn't fit, the words so far are replaced by their rank.
+    """
+
+    def __init__(self, columns: Sequence[np.ndarray]) -> None:
+        self._bits = max(int(column.max(initial=0)) for column in columns).bit_length()
+        self.keys, self._ranked, self._packed = columns[0], [], 1
+        for column in columns[1:]:
+            if int(self.keys.max(initial=0)).bit_length() + self._bits > 63:
+                ranks, firsts = dense_ranks(self.keys)
+                self.keys, self._ranked, self._packed = ranks, self.columns(self.keys[firsts]), 0
+            self.keys, self._packed = self.keys << self._bits | column, self._packed + 1
+
+    def columns(self, keys: np.ndarray) -> list[np.ndarray]:
+        """The words of the windows with the given keys."""
+        packed = (keys >> self._bits * place & (1 << self._bits) - 1 for place in reversed(range(self._packed)))
+        return [*(column[keys >> self._bits * self._packed] for column in self._ranked), *packed]
 
 
 def build_shard(
@@ -52,7 +68,7 @@ def build_shard(
     `windows` has one row of word ids per position in the n-gram; the same n-gram may come several times, with partial
     `counts`. `word_counts` are those of the first words in the whole corpus, as their successors may span shards.
     """
-    ranks, firsts = rank_windows([dense_ranks(windows[0])[0], *windows[1:]])
+    ranks, firsts = dense_ranks(WindowKeys(windows).keys)
     counts = np.bincount(ranks, counts).astype(np.int64)
     arrays, is_new = {}, np.zeros(len(firsts), bool)
     contexts, context_counts = np.array([0, len(firsts)]), None
@@ -84,24 +100,27 @@ def look_up(arrays: Mapping[str, np.ndarray], windows: np.ndarray) -> np.ndarray
     order, count = windows.shape
     codes = np.full((count, codes_per_window(order)), ONE, np.uint8)
     codes[:, ::2] = ZERO
-    walking, nodes = np.arange(count), np.zeros(count, np.int64)
-    for level, column in enumerate(windows, 1):
-        nodes, found = _descend(arrays, level, nodes, column[walking])
-        walking, nodes = walking[found], nodes[found]
-        if level > 1:
-            codes[walking, 2 * level - 4] = arrays[f"shares{level}"][nodes]
-        if 1 < level < order:
-            codes[walking, 2 * level - 3] = arrays[f"backoffs{level}"][nodes]
+    levels = [(EliasFano(arrays[f"ranges{n}"]), EliasFano(arrays[f"words{n}"])) for n in range(1, order + 1)]
+    for start in range(0, count, _WINDOWS_AT_ONCE):
+        walking = np.arange(start, min(start + _WINDOWS_AT_ONCE, count))
+        nodes = np.zeros_like(walking)
+        for level, column in enumerate(windows, 1):
+            nodes = _descend(*levels[level - 1], nodes, column[walking])
+            found = np.flatnonzero(nodes >= 0)
+            walking, nodes = walking[found], nodes[found]
+            if level > 1:
+                codes[walking, 2 * level - 4] = arrays[f"shares{level}"][nodes]
+            if 1 < level < order:
+                codes[walking, 2 * level - 3] = arrays[f"backoffs{level}"][nodes]
     return codes
 
 
-def _descend(
-    arrays: Mapping[str, np.ndarray], level: int, contexts: np.ndarray, words: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Search each word among its context's successors. Windows come sorted, so a context is resolved once per run."""
-    ranges, successors = EliasFano(arrays[f"ranges{level}"]), EliasFano(arrays[f"words{level}"])
-    is_new = run_heads(contexts)
-    distinct, run = contexts[is_new], np.cumsum(is_new) - 1
-    bases, ends = successors[ranges[distinct]], ranges[distinct + 1]
-    positions, exact = successors.successor(bases[run] + words + 1)
-    return positions - 1, exact & (positions <= ends[run])
+def _descend(ranges: EliasFano, successors: EliasFano, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Each word's node among its context's successors, or -1. Windows come sorted, so a run is searched once."""
+    is_new = run_heads(contexts) | run_heads(words)
+    contexts, words = contexts[is_new], words[is_new]
+    runs = run_offsets(contexts)
+    distinct, lengths = contexts[runs[:-1]], np.diff(runs)
+    positions, exact = successors.successor(np.repeat(successors[ranges[distinct]], lengths) + words + 1)
+    nodes = positions * (exact & (positions <= np.repeat(ranges[distinct + 1], lengths))) - 1
+    return nodes[np.cumsum(is_new) - 1]

@@ -1,4 +1,4 @@
-"""Arithmetic on ragged arrays: many lists laid end to end, with `offsets` marking where each begins and the last ends."""
+"""Arithmetic on ragged arrays: lists laid end to end, with `offsets` marking where each begins and the last ends."""
 
 from __future__ import annotations
 
@@ -52,14 +52,18 @@ def sort_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Non-negative integers in ascending order, and where each came from; equal keys keep their order.
 
     Sorting values is several times faster than sorting indices, so the index rides in the key's spare bits if it fits.
+    Keys of up to 16 bits are faster still by counting.
     """
-    index_bits = len(keys).bit_length()
-    if int(keys.max(initial=0)).bit_length() + index_bits > 63:
-        order = np.argsort(keys, kind="stable")
+    key_bits, index_bits = int(keys.max(initial=0)).bit_length(), len(keys).bit_length()
+    if key_bits <= 16 or key_bits + index_bits > 63:
+        order = np.argsort(keys.astype(np.uint16) if key_bits <= 16 else keys, kind="stable")
         return keys[order], order
-    packed = keys.astype(np.int64) << index_bits | np.arange(len(keys))
+    packed = np.left_shift(keys, index_bits, dtype=np.int64)
+    packed |= np.arange(len(keys))
     packed.sort()
-    return packed >> index_bits, packed & ((1 << index_bits) - 1)
+    order = packed & ((1 << index_bits) - 1)
+    packed >>= index_bits
+    return packed, order
 
 
 def dense_ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

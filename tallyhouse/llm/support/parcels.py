@@ -25,7 +25,8 @@ def address(targets: np.ndarray, entries: np.ndarray | Sequence[np.ndarray], ori
     """One row of `PARCEL_SCHEMA` for each run of equal `targets`, holding the entries at the same positions."""
     runs = run_offsets(targets)
     distinct = targets[runs[:-1]].astype(np.int32)
-    return pa.record_batch({"target": distinct, "origin": np.full(len(distinct), origin), "parcel": pack(entries, runs)})
+    origins = np.full(len(distinct), origin)
+    return pa.record_batch({"target": distinct, "origin": origins, "parcel": pack(entries, runs)})
 
 
 def by_target(parcels: DataFrame, count: int) -> GroupedData:
@@ -38,7 +39,7 @@ def pack(entries: np.ndarray | Sequence[np.ndarray], offsets: np.ndarray) -> pa.
     if isinstance(entries, np.ndarray):
         width = entries.itemsize * int(np.prod(entries.shape[1:]))
         return to_bytes(entries.ravel().view(np.uint8), offsets * width)
-    data, sizes = to_varints(entries)
+    data, sizes = _to_varints(entries)
     return to_bytes(data, offsets_of(sizes)[offsets])
 
 
@@ -52,10 +53,10 @@ def unpack_columns(parcels: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.
     """The `width` columns of parcels that were packed as varints, and the offsets of the parcels along them."""
     data, offsets = from_bytes(_whole(parcels))
     ends = np.flatnonzero(data < 128)
-    return _decode(data, ends).reshape(-1, width).T, np.searchsorted(ends, offsets) // width
+    return _from_varints(data, ends).reshape(-1, width).T, np.searchsorted(ends, offsets) // width
 
 
-def to_varints(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def _to_varints(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Non-negative numbers row by row, seven bits to a byte, and the bytes that each row takes."""
     pieces, row_sizes = [np.zeros(0, np.uint8)], [np.zeros(0, np.int64)]
     for start in range(0, len(columns[0]), _STRETCH):
@@ -75,13 +76,7 @@ def to_varints(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(pieces), np.concatenate(row_sizes)
 
 
-def from_varints(coded: bytes) -> np.ndarray:
-    """The numbers that `to_varints` coded, in one flat array."""
-    data = np.frombuffer(coded, np.uint8)
-    return _decode(data, np.flatnonzero(data < 128))
-
-
-def _decode(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def _from_varints(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Read backwards from each number's last byte. Before the first number lies the array's end, a last byte too."""
     values = data[ends].astype(np.int64)
     for start in range(0, len(ends), _STRETCH):

@@ -14,7 +14,7 @@ _DRAWS = 1 << 62
 
 
 class LabelledSample(NamedTuple):
-    """`rows` (text, label, draw), in which a lower draw was sampled first, and how many labels each class has in all."""
+    """`rows` (text, label, draw), in which a lower draw was sampled first, and how many labels each class has."""
 
     rows: DataFrame
     class_sizes: np.ndarray
