@@ -78,7 +78,8 @@ def deal_tiles(members: DataFrame, cores: DataFrame, tile_shingles: int) -> Data
     member's earlier leaders, or its core. The largest bloc with a common entry there gets chunks of its own, which
     never meet each other, and a neighbourhood that is all one bloc gets no tile.
     """
-    seats = members.join(cores.drop("copies"), "set_id", "left").select("*", F.posexplode("leaders").alias("n", "leader"))
+    seats = members.join(cores.drop("copies"), "set_id", "left")
+    seats = seats.select("*", F.posexplode("leaders").alias("n", "leader"))
     settled = F.slice("leaders", 1, F.greatest("n", F.isnotnull("core").cast("int")))
     seats = seats.withColumn("settled", settled).withColumn("bloc", F.get("settled", 0))
 

@@ -24,7 +24,7 @@ def train_extractor(labelled: DataFrame, max_nodes: int = 120_000) -> BoostedTre
     """Learn which nodes hold main text from pages (html) that mark it with `dom.LABEL_ATTRIBUTE`.
 
     Pages are parsed on the executors, and the features of at most `max_nodes` of their nodes reach the driver.
-    `layouts.practice_pages` makes such pages; add hand-labelled ones for sites that it gets wrong. At least one is needed.
+    `layouts.practice_pages` makes such pages; add hand-labelled ones for sites that it gets wrong.
     """
 
     def describe(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,6 +7,8 @@ misleading, with short articles, long comments, adverts inside the article and w
 from __future__ import annotations
 
 import random
+from collections.abc import Callable, Iterable
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +17,16 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.pages.dom import LABEL_ATTRIBUTE
 from tallyhouse.llm.pages.roles import TOKEN_ROLES
 
+T = TypeVar("T")
+Part = Callable[[], str]
+
 _FILLER = "lorem ipsum dolor sit amet consectetur elit sed do tempor ut labore et magna aliqua enim ad minim".split()
 _SEMANTIC_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "comment": "section"}
-_WRAPPER_NAMES = "wrapper container page row layout inner content main has-sidebar with-nav content-sidebar-wrap".split()
-_MAIN, _OTHER = f' {LABEL_ATTRIBUTE}="yes"', f' {LABEL_ATTRIBUTE}="no"'
+_WRAPPERS = "wrapper container page row layout inner content main has-sidebar with-nav content-sidebar-wrap".split()
+_MAIN, _OTHER = f'{LABEL_ATTRIBUTE}="yes"', f'{LABEL_ATTRIBUTE}="no"'
 
 
-def practice_pages(spark: SparkSession, count: int = 2_000, first_seed: int = 0) -> DataFrame:
+def practice_pages(spark: SparkSession, count: int = 2_400, first_seed: int = 0) -> DataFrame:
     """`count` labelled pages (page_id, html) for `train_extractor`, the same on every run."""
 
     def compose(seeds: pa.Array) -> pa.Array:
@@ -36,154 +41,176 @@ def practice_page(seed: int) -> str:
     return _Site(seed).page()
 
 
-class _Site:
+def _tag(name: str, contents: str, *attributes: str) -> str:
+    """An element; without a name, just its contents."""
+    return f"<{' '.join([name, *attributes])}>{contents}</{name}>" if name else contents
+
+
+def _each(name: str, contents: Iterable[str]) -> str:
+    return " ".join(_tag(name, content) for content in contents)
+
+
+class _Dice(random.Random):
+    def pick(self, *options: T) -> T:
+        return self.choice(options)
+
+    def chance(self, probability: float) -> bool:
+        return self.random() < probability
+
+    def some(self, probability: float, *parts: Part) -> str:
+        """Each of the parts with this probability, in any order."""
+        return "".join(part() for part in self.sample(parts, len(parts)) if self.chance(probability))
+
+    def words(self, usual: int, spread: float = 0.4) -> str:
+        return " ".join(self.choices(_FILLER, k=max(round(usual * self.lognormvariate(0, spread)), 1)))
+
+    def prose(self, words: int) -> str:
+        return self.words(words, spread=0.9) + ("." if self.chance(0.85) else "")
+
+    def link(self, words: int) -> str:
+        return _tag("a", self.words(words), 'href="/"')
+
+    def subheading(self) -> str:
+        return _tag(self.pick("h2", "h3"), self.words(3))
+
+    def links(self, words: int) -> str:
+        links = [self.link(words) for _ in range(self.pick(2, 3, 4, 6))]
+        return self.pick(_tag("ul", _each("li", links)), _each(self.pick("div", "p"), links), " | ".join(links))
+
+
+class _Site(_Dice):
     def __init__(self, seed: int) -> None:
-        self.random = random.Random(seed)
-        self.habit = self.pick("semantic", "semantic", "named", "named", "anonymous", "anonymous")
+        super().__init__(seed)
+        self.is_semantic, self.is_telling = self.pick((True, True), (False, True), (False, False))
+        self.has_classes = self.chance(0.6)
         self.paragraph_tag = self.pick("p", "p", "p", "p", "div", "")
         self.paragraph_words = self.pick(8, 20, 40, 40, 80)
-        self.has_classes = self.chance(0.6)
 
     def page(self) -> str:
-        column = [self.maybe(0.2, self.menu), self.maybe(0.3, self.advert), self.article()]
-        column += self.some(0.25, self.menu, self.advert, self.form, self.sidebar) + [self.maybe(0.4, self.comments)]
-        middle = [self.wrap("".join(column)), self.maybe(0.5, self.sidebar)]
-        self.random.shuffle(middle)
-        if self.chance(0.1):
-            middle = ["<table><tr>", *(f"<td>{cell}</td>" for cell in middle), "</tr></table>"]
-        top = self.some(0.65, self.masthead, self.menu) + self.some(0.25, self.notice, self.advert)
-        bottom = [self.maybe(0.15, self.form), self.maybe(0.85, self.footer), self.maybe(0.15, self.notice)]
-        body = self.wrap("".join([*top, self.wrap("".join(middle)), *bottom]))
         if self.chance(0.08):
-            body = self.article()
-        return f"<html><body>{f'<form>{body}</form>' if self.chance(0.03) else body}</body></html>"
+            return self.article()
+        column = self.some(0.25, self.menu, self.advert) + self.article()
+        column += self.some(0.25, self.menu, self.advert, self.form, self.sidebar) + self.some(0.4, self.comments)
+        cells = self.sample([self.wrap(column), self.some(0.5, self.sidebar)], 2)
+        middle = _tag("table", _tag("tr", _each("td", cells))) if self.chance(0.1) else "".join(cells)
+        top = self.some(0.65, self.masthead, self.menu) + self.some(0.25, self.notice, self.advert)
+        bottom = self.some(0.15, self.form) + self.some(0.85, self.footer) + self.some(0.15, self.notice)
+        return _tag("form" if self.chance(0.03) else "body", self.wrap(top + self.wrap(middle) + bottom))
 
     def article(self) -> str:
-        level = self.pick(1, 1, 1, 1, 2)
-        head = f"<h{level}{_MAIN}>{self.words(8)}{self.pick('', '', '.')}</h{level}>" if self.chance(0.9) else ""
-        head += f'<{(tag := self.pick("p", "div"))} class="byline"{_MAIN}>{self.words(4)}</{tag}>' * self.chance(0.15)
-        if self.chance(0.2):
-            head = self.region("header", head, _MAIN)
-        blocks = [self.paragraph()] + [self.block() for _ in range(int(self.random.lognormvariate(1.3, 1.1)))]
-        if self.chance(0.15):
-            tag, size = self.pick("section", "div"), self.pick(1, 2, 3, 4)
-            groups = ("".join(blocks[at : at + size]) for at in range(0, len(blocks), size))
-            blocks = [f"<{tag}>{f'<h2>{self.words(4)}</h2>' * self.chance(0.5)}{group}</{tag}>" for group in groups]
-        body = self.region("content", "".join(blocks), _MAIN) if self.chance(0.3) else "".join(blocks)
-        body += "".join(self.some(0.1, self.footer, self.comments, self.form, self.notice)) * (self.habit != "anonymous")
-        outside, inside = (head, body) if self.chance(0.1) else ("", head + body)
-        if self.habit == "semantic":
-            return f"{outside}<{(tag := self.pick('article', 'article', 'main'))}{_MAIN}>{inside}</{tag}>"
-        return outside + (f"<font{_MAIN}>{inside}</font>" if self.chance(0.08) else self.region("content", inside, _MAIN))
+        head = self.some(0.9, self.headline) + self.some(0.15, self.byline)
+        head = self.region("header", head, _MAIN) if self.chance(0.2) else head
+        blocks = [self.paragraph(), *(self.block() for _ in range(int(self.lognormvariate(1.3, 1.1))))]
+        body = self.sections(blocks) if self.chance(0.15) else "".join(blocks)
+        body = self.region("content", body, _MAIN) if self.chance(0.3) else body
+        if self.is_telling:
+            body += self.some(0.1, self.footer, self.comments, self.form, self.notice)
+        before, inside = (head, body) if self.chance(0.1) else ("", head + body)
+        if self.is_semantic:
+            return before + _tag(self.pick("article", "article", "main"), inside, _MAIN)
+        return before + (_tag("font", inside, _MAIN) if self.chance(0.08) else self.region("content", inside, _MAIN))
+
+    def headline(self) -> str:
+        return _tag("h1" if self.chance(0.8) else "h2", self.words(8) + self.pick("", "", "."), _MAIN)
+
+    def byline(self) -> str:
+        return _tag(self.pick("p", "div"), self.words(4), 'class="byline"', _MAIN)
+
+    def sections(self, blocks: list[str]) -> str:
+        size = self.pick(1, 2, 3, 4)
+        groups = ("".join(blocks[start : start + size]) for start in range(0, len(blocks), size))
+        return _each(self.pick("section", "div"), (self.some(0.5, self.subheading) + group for group in groups))
 
     def block(self) -> str:
         if self.chance(0.72):
             return self.paragraph()
-        rows, columns = range(self.pick(2, 3, 5)), range(self.pick(2, 3))
-        inserts = [self.advert, self.menu] + [self.sidebar, self.notice, self.advert] * (self.habit != "anonymous")
-        return self.pick(
-            lambda: f"<{(tag := self.pick('h2', 'h2', 'h3'))}>{self.words(4)}</{tag}>",
-            lambda: f"<{(tag := self.pick('blockquote', 'pre'))}>{self.pick(self.prose(20), self.paragraph())}</{tag}>",
-            lambda: f"<ul>{''.join(f'<li>{self.pick(self.words(4), self.prose(12))}</li>' for _ in rows)}</ul>",
-            lambda: f"<table>{''.join('<tr>' + ''.join(f'<td>{self.words(2)}' for _ in columns) for _ in rows)}</table>",
-            lambda: f"<figure><img src=x><figcaption>{self.prose(8)}</figcaption></figure>",
-            self.pick(*inserts),
-            self.pick(*inserts),
-        )()
+        if self.chance(0.7):
+            return self.pick(self.subheading, self.quotation, self.enumeration, self.table, self.figure)()
+        named_inserts = [self.advert, self.sidebar, self.notice] if self.is_telling else []
+        return self.pick(self.advert, self.menu, *named_inserts)()
 
     def paragraph(self) -> str:
         text = self.prose(1 if self.chance(0.08) else self.paragraph_words)
         for _ in range(self.pick(0, 0, 0, 1, 1, 3)):
-            text = f"{self.words(5)} {self.pick(self.link(3), f'<b>{self.words(2)}</b>')} {text}"
-        return f"<{self.paragraph_tag}>{text}</{self.paragraph_tag}>" if self.paragraph_tag else f"{text}<br><br>"
+            text = " ".join([self.words(5), self.pick(self.link(3), _tag("b", self.words(2))), text])
+        return _tag(self.paragraph_tag, text) if self.paragraph_tag else f"{text}<br><br>"
+
+    def quotation(self) -> str:
+        return _tag(self.pick("blockquote", "pre"), self.pick(self.prose(20), self.paragraph()))
+
+    def enumeration(self) -> str:
+        return _tag("ul", _each("li", (self.pick(self.words(4), self.prose(12)) for _ in range(self.pick(2, 3, 5)))))
+
+    def table(self) -> str:
+        rows, columns = range(self.pick(1, 2, 3, 5)), range(self.pick(2, 3))
+        return _tag("table", _each("tr", (_each("td", (self.words(2, spread=1) for _ in columns)) for _ in rows)))
+
+    def figure(self) -> str:
+        return _tag("figure", "<img src=x>" + _tag("figcaption", self.prose(8)))
 
     def menu(self) -> str:
         return self.region(self.pick("menu", "menu", "menu", "social"), self.links(1))
 
     def masthead(self) -> str:
-        tag = self.pick("h1", "div", "div", "p", "h2")
-        name = f"<{tag}>{self.pick(self.link(2), self.link(2), self.words(2))}</{tag}>"
-        return self.region("header", name + f"<p>{self.prose(6)}</p>" * self.chance(0.4) + self.maybe(0.5, self.menu))
+        name = _tag(self.pick("h1", "h2", "div", "div", "p"), self.pick(self.link(2), self.link(2), self.words(2)))
+        motto = _tag("p", self.prose(6)) if self.chance(0.4) else ""
+        return self.region("header", name + motto + self.some(0.5, self.menu))
 
     def footer(self) -> str:
-        notes = [f"&copy; {self.prose(8)}", *self.some(0.4, lambda: self.links(2), lambda: self.prose(20))]
-        return self.region("footer", self.lines(notes))
+        small_print = self.pick("&copy; ", "&copy; ", "") + self.prose(8)
+        more = self.sample([self.links(2), self.prose(20)], self.pick(0, 0, 1, 2))
+        return self.region("footer", self.lines(small_print, *more))
 
     def sidebar(self) -> str:
-        def widget() -> str:
-            teasers = "".join(f"<div><h4>{self.link(6)}</h4><p>{self.prose(15)}</p></div>" for _ in range(3))
-            contents = self.pick(self.links(5), self.links(2), teasers, f"<p>{self.prose(30)}</p>")
-            return self.lines([f"<h3>{self.words(2)}</h3>" * self.chance(0.7) + contents], "div", "")
+        widgets = (self.some(0.7, self.subheading) + self.widget() for _ in range(self.pick(1, 1, 2, 3)))
+        return self.region("sidebar", _each(self.pick("div", ""), widgets))
 
-        return self.region("sidebar", "".join(widget() for _ in range(self.pick(1, 1, 2, 3))))
+    def widget(self) -> str:
+        teasers = _each("div", (_tag("h4", self.link(6)) + _tag("p", self.prose(15)) for _ in range(3)))
+        return self.pick(self.links(5), self.links(2), teasers, _tag("p", self.prose(30)))
 
     def notice(self) -> str:
-        return self.region("notice", self.lines([self.prose(18) + self.pick("", self.link(2), "<button>ok</button>")]))
+        return self.region("notice", self.lines(self.prose(18) + self.pick("", self.link(2), "<button>ok</button>")))
 
     def advert(self) -> str:
-        if self.habit != "anonymous" and self.chance(0.1):
-            return f'<div><{(tag := self.pick("span", "ins"))} class="ad"{_OTHER}>{self.prose(8)}</{tag}></div>'
-        pitches = self.link(8), f"{self.words(5)} {self.link(4)}", *[self.prose(10)] * 2 * (self.habit != "anonymous")
-        return self.region("advert", self.lines([self.pick(*pitches)]))
+        if self.is_telling and self.chance(0.1):
+            return _tag("div", _tag(self.pick("span", "ins"), self.prose(8), 'class="ad"', _OTHER))
+        linked = self.pick(self.link(8), f"{self.words(5)} {self.link(4)}")
+        return self.region("advert", self.lines(self.prose(10) if self.is_telling and self.chance(0.5) else linked))
 
     def form(self) -> str:
-        fields = f"<label>{self.words(2)}</label><input><button>go</button>"
-        return self.region("form", f"<form>{self.lines([self.prose(12)] * self.chance(0.6) + [fields])}</form>")
+        pitch = self.prose(12) if self.chance(0.6) else ""
+        fields = _tag("label", self.words(2)) + "<input><button>go</button>"
+        return self.region("form", _tag("form", self.lines(pitch, fields)))
 
     def comments(self) -> str:
-        tag, length = self.pick("div", "div", "li", "article"), self.pick(10, 25, 60)
-        name = ' class="comment"' if self.habit != "anonymous" and self.chance(0.7) else ' class="c"'
-        signed, answerable = self.habit == "anonymous" or self.chance(0.7), self.chance(0.4)
-        sign = self.pick(self.link, self.words)
+        tag = self.pick("div", "div", "li", "article")
+        length, sign = self.pick(10, 25, 60), self.pick(self.link, self.words)
+        name = 'class="comment"' if self.is_telling and self.chance(0.7) else 'class="c"'
+        author_tag, is_answerable = self.pick("div", "div", "b"), self.chance(0.4)
+        is_signed = not self.is_telling or self.chance(0.7)
 
         def comment() -> str:
-            fields = f"<div>{sign(2)}</div>" * signed, f"<p>{self.prose(length)}</p>", self.link(1) * answerable
-            return f"<{tag}{name}>{''.join(fields)}</{tag}>"
+            author, reply = _tag(author_tag, sign(2)) if is_signed else "", self.link(1) if is_answerable else ""
+            return _tag(tag, author + _tag("p", self.prose(length)) + reply, name)
 
-        thread = "".join(comment() for _ in range(self.pick(1, 2, 3, 4, 6, 9)))
-        title = f"<{(level := self.pick('h2', 'h3'))}>{self.words(2)}</{level}>" * self.chance(0.6)
-        return self.region("comment", title + (f"<ol>{thread}</ol>" if tag == "li" else thread) + self.maybe(0.3, self.form))
+        thread = _tag("ol" if tag == "li" else "", "".join(comment() for _ in range(self.pick(1, 2, 3, 4, 6, 9))))
+        return self.region("comment", self.some(0.6, self.subheading) + thread + self.some(0.3, self.form))
 
     def region(self, role: str, contents: str, label: str = _OTHER) -> str:
-        tag = _SEMANTIC_TAGS.get(role, "div") if self.habit == "semantic" and self.chance(0.85) else "div"
-        if self.habit == "anonymous" or self.chance(0.04) or tag not in ("div", "section") and self.chance(0.7):
-            name = f"x{self.random.randrange(99)}" * self.has_classes
+        """A container that says as much about its role as this site's habit is."""
+        tag = _SEMANTIC_TAGS.get(role, "div") if self.is_semantic and self.chance(0.85) else "div"
+        if self.is_telling and self.chance(0.96 if tag in ("div", "section") else 0.3):
+            name = self.pick("", "", "site-", "post-", "main-") + self.choice(TOKEN_ROLES[role].split())
         else:
-            name = self.pick("", "", "site-", "post-", "main-") + self.pick(*TOKEN_ROLES[role].split())
-        return f'<{tag} {self.pick("class", "class", "id")}="{name}"{label}>{contents}</{tag}>'
+            name = f"x{self.randrange(99)}" if self.has_classes else ""
+        return _tag(tag, contents, f'{self.pick("class", "class", "id")}="{name}"', label)
 
     def wrap(self, contents: str) -> str:
         for _ in range(self.pick(0, 0, 1, 1, 2)):
-            tag = "main" if self.habit == "semantic" and self.chance(0.2) else "div"
-            name = "w" * self.has_classes if self.habit == "anonymous" else self.pick(*_WRAPPER_NAMES)
-            contents = f'<{tag} class="{name}">{contents}</{tag}>'
+            tag = "main" if self.is_semantic and self.chance(0.2) else "div"
+            contents = _tag(tag, contents, f'class="{self.choice(_WRAPPERS)}"' if self.is_telling else "")
         return contents
 
-    def links(self, words: int) -> str:
-        links = [self.link(words) for _ in range(self.pick(2, 3, 4, 6))]
-        return self.pick(f"<ul>{self.lines(links, 'li')}</ul>", self.lines(links, "div", "p"), " | ".join(links))
-
-    def lines(self, texts: list[str], *tags: str) -> str:
-        tag = self.pick(*(tags or ("p", "div", "")))
-        return " ".join(f"<{tag}>{text}</{tag}>" if tag else text for text in texts)
-
-    def link(self, words: int) -> str:
-        return f'<a href="/">{self.words(words)}</a>'
-
-    def prose(self, words: int) -> str:
-        return self.words(words, spread=0.9) + "." * self.chance(0.85)
-
-    def words(self, usual: int, spread: float = 0.4) -> str:
-        return " ".join(self.random.choices(_FILLER, k=max(round(usual * self.random.lognormvariate(0, spread)), 1)))
-
-    def some(self, probability: float, *parts) -> list[str]:
-        return [part() for part in self.random.sample(parts, len(parts)) if self.chance(probability)]
-
-    def maybe(self, probability: float, part) -> str:
-        return part() if self.chance(probability) else ""
-
-    def chance(self, probability: float) -> bool:
-        return self.random.random() < probability
-
-    def pick(self, *options):
-        return self.random.choice(options)
+    def lines(self, *texts: str) -> str:
+        return _each(self.pick("p", "div", ""), texts)

@@ -97,10 +97,13 @@ def scan_secrets(docs: DataFrame, model: RandomnessModel, name: str = "secrets")
 
 
 def redact_secrets(docs: DataFrame, model: RandomnessModel, placeholder: str = PLACEHOLDER) -> DataFrame:
-    """Replace each stretch of `text` that `scan_secrets` finds by the placeholder. Null and clean texts are unchanged."""
+    """Replace each stretch of `text` that `scan_secrets` finds by the placeholder. Null and clean texts stay."""
 
     def redact(text: Column) -> Column:
-        return evaluate_once(_spans(text, model), lambda spans: F.when(F.size(spans) > 0, _cut(text, spans, placeholder)))
+        def without(spans: Column) -> Column:
+            return F.when(F.size(spans) > 0, _cut(text, spans, placeholder))
+
+        return evaluate_once(_spans(text, model), without)
 
     return docs.withColumn("text", F.coalesce(evaluate_once(whole_text("text"), redact), "text"))
 
@@ -152,7 +155,10 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
         back = F.call_function("shiftleft", F.lit(1), power)
         return F.transform(partial, lambda value, at: combine(value, F.coalesce(F.get(partial, at - back), F.lit(0))))
 
-    return evaluate_once(values, lambda own: F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(own)))), own, stride))
+    def scan(own: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(own)))), own, stride)
+
+    return evaluate_once(values, scan)
 
 
 def _cut(text: Column, spans: Column, placeholder: str) -> Column:
