@@ -12,9 +12,7 @@ their hashes. Everything here is built-in Spark functions.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,7 +78,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = DEFAULT_
     matches nothing; nor do null or empty texts. Texts are searched whole. Repeated rows give their overlaps once.
     """
     items = benchmark.select("item_id", _words(whole_text("text")).alias("words"))
-    fits = F.col("position") + F.col("span") <= F.size("words")
+    fits = F.col("position") + F.lit(list(map(len, seeds.masks)))[F.col("mask")] <= F.size("words")
     needed = F.least(F.size("words"), F.lit(seeds.window - seeds.substitutions)).alias("needed")
     wanted = _seeded(items, seeds).where(fits).select("*", _surroundings(seeds).alias("item_words"), needed)
     wanted = wanted.groupBy("seed", "item_words", "needed").agg(F.min(F.struct("item_id", "position")).alias("item"))
@@ -114,7 +112,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = DEFA
     longest = F.max(F.col("end_word") - F.col("first_word")).cast("bigint").alias("longest_overlap")
     found = store(find_overlaps(docs, benchmark, seeds).groupBy(*KEY).agg(F.count("*").alias("n_overlaps"), longest))
     flagged = join_by_key(keyed(docs).select(*KEY), found, found.count(), "left")
-    verdicts = flagged.select("doc_id", F.isnotnull("n_overlaps").alias("contaminated"), "n_overlaps", "longest_overlap")
+    verdicts = flagged.select("doc_id", F.isnotnull("n_overlaps").alias("contaminated"), *found.drop(*KEY).columns)
     return verdicts.fillna(0, ["n_overlaps", "longest_overlap"])
 
 
@@ -128,27 +126,22 @@ def _words(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(F.lower(text), F.lit(WORD), 0), lambda word: F.hash(word))
 
 
-def _word(shift: int) -> Column:
-    return F.get("words", F.col("position") + shift)
-
-
 def _seeded(rows: DataFrame, seeds: Seeds) -> DataFrame:
-    """A row for each `position` in `words` and each mask, with the mask's `span` and its `seed` there."""
-    per_mask = [
-        F.struct(
-            F.lit(len(mask)).alias("span"),
-            F.xxhash64(F.lit(number), *map(_word, _hashed_positions(mask))).alias("seed"),
-        )
+    """A row for each `position` in `words` and each `mask`, with the `seed` there."""
+    per_mask = (
+        F.xxhash64(F.lit(number), *(F.get("words", F.col("position") + at) for at in _hashed_positions(mask)))
         for number, mask in enumerate(seeds.masks)
-    ]
+    )
     # The outer form keeps the optimiser from adding a test for empty arrays, which would split every text again.
     positions = rows.select("*", F.posexplode_outer("words").alias("position", "word"))
-    return positions.select("*", F.inline(F.array(*per_mask)))
+    return positions.select("*", F.posexplode(F.array(*per_mask)).alias("mask", "seed"))
 
 
 def _surroundings(seeds: Seeds) -> Column:
-    """The words of all windows that can hold a seed at `position`; null beyond the ends of the text."""
-    return F.array(*map(_word, range(-seeds.lead, seeds.window)))
+    """The words of all windows that can hold a seed at `position`; null before the start of the text."""
+    before = F.least("position", F.lit(seeds.lead))
+    missing = F.array_repeat(F.lit(None).cast("int"), seeds.lead - before)
+    return F.concat(missing, F.slice("words", F.col("position") - before + 1, before + seeds.window))
 
 
 def _filter_entry(seeds: Seeds) -> tuple[Column, Column]:
@@ -158,11 +151,9 @@ def _filter_entry(seeds: Seeds) -> tuple[Column, Column]:
 
 def _verified(hits: DataFrame, seeds: Seeds) -> DataFrame:
     """A row for each window around a hit in which enough words agree, with those words as the bits of `agreeing`."""
-    equal = (
-        F.when(F.col("doc_words")[at] == F.col("item_words")[at], F.lit(1 << at).cast("bigint")).otherwise(0)
-        for at in range(seeds.lead + seeds.window)
-    )
+    same = F.zip_with("doc_words", "item_words", lambda one, other: F.when(one == other, "1").otherwise("0"))
+    equal = F.conv(F.reverse(F.array_join(same, "")), 2, 10).cast("bigint")
     windows = F.array(*(F.lit((1 << seeds.window) - 1 << shift).cast("bigint") for shift in range(seeds.lead + 1)))
-    compared = hits.withColumn("equal", reduce(add, equal)).withColumn("window", F.explode(windows))
+    compared = hits.withColumn("equal", equal).withColumn("window", F.explode(windows))
     agreeing = compared.withColumn("agreeing", F.col("equal").bitwiseAND(F.col("window")))
     return agreeing.where(F.bit_count("agreeing") >= F.col("needed"))
