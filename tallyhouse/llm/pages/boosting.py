@@ -37,7 +37,7 @@ class BoostedTrees(NamedTuple):
 
 
 def fit_trees(
-    rows: np.ndarray, labels: np.ndarray, count: int = 80, depth: int = 6, step: float = 0.25, per_tree: int = 8_000
+    rows: np.ndarray, labels: np.ndarray, count: int = 110, depth: int = 6, step: float = 0.2, per_tree: int = 8_000
 ) -> BoostedTrees:
     """Newton boosting of the logistic loss. Each tree sees about `per_tree` rows, drawn by how wrong they still are."""
     rows, random = np.ascontiguousarray(rows), np.random.default_rng(0)

@@ -5,11 +5,11 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterable
-from html.parser import HTMLParser
 from typing import NamedTuple
 
 import numpy as np
 
+from tallyhouse.llm.pages.markup import read_markup
 from tallyhouse.llm.pages.roles import FURNITURE, roles_of
 from tallyhouse.llm.support.arrays import offsets_of
 
@@ -38,9 +38,6 @@ _ENDED_BY_START_OF = {
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop", "aria-label")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# Python refuses to convert a number of thousands of digits; no character has a code of even eight.
-_LONG_REFERENCE = re.compile(r"&#0*([0-9]{8})[0-9]*")
-
 
 class Nodes(NamedTuple):
     """One entry per node, in document order, so the subtree of node i is the nodes from i to before `end[i]`.
@@ -73,9 +70,9 @@ def parse_pages(pages: Iterable[str]) -> Nodes:
     """Parse at least one page. Any text is accepted, and unclosed elements end where a browser would end them."""
     nodes, shapes = [], {}
     for html in pages:
-        parser = _Parser(nodes, shapes)
-        parser.feed(_LONG_REFERENCE.sub(r"&#\1", html))
-        parser.close()
+        builder = _TreeBuilder(nodes, shapes)
+        read_markup(html, builder)
+        builder.finish()
     numeric = (np.array([getattr(node, name) for node in nodes], np.int64) for name in Nodes._fields[1:])
     return Nodes([node.text for node in nodes], *numeric)
 
@@ -100,23 +97,22 @@ class _Open(NamedTuple):
     labelled_main: bool = False
 
 
-class _Parser(HTMLParser):
+class _TreeBuilder:
     def __init__(self, nodes: list[_Node], shapes: dict[tuple, int]) -> None:
-        super().__init__()
         self._nodes, self._shapes = nodes, shapes
         self._open, self._depths = [_Open("", len(nodes), "")], defaultdict(list)
         self._run: list[tuple[str, _Open]] = []
         self._after_line_break = False
         nodes.append(_Node(len(nodes), 0))
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _FRAME:
             return
         if tag in _BLOCKS and not self._open[-1].unread:
             while self._open[-1].block_tag in _ENDED_BY_START_OF.get(tag, ("p",)):
-                self.handle_endtag(self._open[-1].block_tag)
+                self.end(self._open[-1].block_tag)
         elif tag == "a" or tag == self._open[-1].tag and tag in ("p", "li"):
-            self.handle_endtag(tag)
+            self.end(tag)
         outer = self._open[-1]
         if not outer.unread:
             self._nodes[outer.block].tags += 1
@@ -124,13 +120,13 @@ class _Parser(HTMLParser):
             if tag == "hr" or tag == "br" and self._after_line_break:
                 self._end_run()
             elif tag == "br":
-                self.handle_data(" ")
+                self.text(" ")
                 self._after_line_break = True
         if tag not in _VOID:
             self._depths[tag].append(len(self._open))
-            self._open.append(self._enter(tag, dict(attrs), outer))
+            self._open.append(self._enter(tag, attributes, outer))
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         if not self._depths[tag]:
             if tag == "p":
                 self._end_run()
@@ -139,22 +135,21 @@ class _Parser(HTMLParser):
         if tag in _BLOCKS or self._open[depth].block == self._open[-1].block:
             self._leave(depth)
 
-    def handle_data(self, data: str) -> None:
+    def text(self, data: str) -> None:
         is_blank = data.isspace()
         if not self._open[-1].unread and (self._run or not is_blank):
             self._run.append((data, self._open[-1]))
             self._after_line_break &= is_blank
 
-    def close(self) -> None:
-        super().close()
+    def finish(self) -> None:
         self._leave(1)
         self._end_run()
         self._nodes[self._open[0].block].end = len(self._nodes)
 
-    def _enter(self, tag: str, attributes: dict[str, str | None], outer: _Open) -> _Open:
+    def _enter(self, tag: str, attributes: dict[str, str], outer: _Open) -> _Open:
         unread, labelled_main, names = outer.unread or tag in _UNREAD, outer.labelled_main, ""
         if attributes:
-            unread = unread or "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style") or ""))
+            unread = unread or "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
             labelled_main = attributes[LABEL_ATTRIBUTE] == "yes" if LABEL_ATTRIBUTE in attributes else labelled_main
             names = " ".join(filter(None, map(attributes.get, _NAMING_ATTRIBUTES)))
         roles = roles_of(tag, names)
@@ -162,7 +157,7 @@ class _Parser(HTMLParser):
             in_link, in_furniture = outer.in_link or "href" in attributes, outer.in_furniture or roles & FURNITURE > 0
             return _Open(tag, outer.block, outer.block_tag, unread, in_link, in_furniture, labelled_main)
         self._end_run()
-        shape = self._shapes.setdefault((tag, *(attributes.get("class") or "").split()[:1]), len(self._shapes) + 1)
+        shape = self._shapes.setdefault((tag, *attributes.get("class", "").split()[:1]), len(self._shapes) + 1)
         self._nodes.append(_Node(outer.block, 0, roles, shape))
         return _Open(tag, len(self._nodes) - 1, tag, False, outer.in_link, False, labelled_main)
 

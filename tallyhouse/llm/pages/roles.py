@@ -41,6 +41,8 @@ ROLES = {name: 1 << position for position, name in enumerate((*TAG_ROLES, *TOKEN
 _OF_TAG = {tag: ROLES[role] for role, tags in TAG_ROLES.items() for tag in tags.split()}
 _OF_TOKEN = {token: ROLES[role] for role, tokens in TOKEN_ROLES.items() for token in tokens.split()}
 _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A name such as "has-sidebar" or "tag-social" describes an element's surroundings or topic, not the element.
+_MODIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 
 
 def bits(*roles: str) -> int:
@@ -51,7 +53,7 @@ def bits(*roles: str) -> int:
 def roles_of(tag: str, names: str) -> int:
     """The roles of an element with this tag and these attribute values."""
     found = _OF_TAG.get(tag, 0)
-    for token in _TOKEN.findall(names):
+    for token in _TOKEN.findall(_MODIFIER.sub("", names)):
         found |= _OF_TOKEN.get(token.lower(), 0)
     return found
 
