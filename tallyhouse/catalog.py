@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.insights import anomalies, forecast, households, ratings, sketches
 from tallyhouse.plans import backfills, detail, exports, extraction, history, marts, staging, tables, warehouse
 from tallyhouse.quality import audit, coverage, keys, payloads, progress
-from tallyhouse.reports import couriers, finance, loyalty, orders, restaurants
+from tallyhouse.reports import couriers, customers, finance, loyalty, orders, restaurants
 from tallyhouse.sources import pages
 from tallyhouse.store.table import Table
 from tallyhouse.streaming import loads, monitors
@@ -18,7 +18,7 @@ from tallyhouse.streaming import loads, monitors
 _MODULES = (
     *(warehouse, staging, detail, marts, history, backfills, exports, pages),
     *(payloads, keys, progress, coverage, audit),
-    *(restaurants, couriers, finance, loyalty, orders),
+    *(restaurants, couriers, finance, loyalty, orders, customers),
     *(sketches, households, ratings, forecast, anomalies),
 )
 
@@ -46,11 +46,13 @@ STREAMS = {
     "sales": loads.follow_sales,
     "settlements": loads.follow_settlements,
     "ledger": loads.follow_ledger,
+    "marts": loads.follow_marts,
     "current-orders": monitors.follow_current_orders,
     "payment-totals": monitors.follow_payment_totals,
     "unpaid-deliveries": monitors.follow_unpaid_deliveries,
 }
 
 _DECLARED = [value for module in (tables, monitors, *_MODULES) for value in vars(module).values()]
-WORKFLOWS = {table.name: table for table in (*extraction.RAW.values(), *_DECLARED) if isinstance(table, Table)}
+_IN_ORDER = (*extraction.RAW.values(), *_DECLARED, *exports.PUBLICATIONS.values())
+WORKFLOWS = {table.name: table for table in _IN_ORDER if isinstance(table, Table)}
 TABLES = {part.name: part for table in WORKFLOWS.values() for part in table.parts}

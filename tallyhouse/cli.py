@@ -1,4 +1,4 @@
-"""The command line: extract, load, stream, query and maintain a warehouse, or run a single job."""
+"""The command line: extract, load, publish, stream, query and maintain a warehouse, or run a single job."""
 
 from __future__ import annotations
 
@@ -7,14 +7,17 @@ import inspect
 import logging
 import re
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime
+from itertools import chain, repeat
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.catalog import JOBS, REPORTS, STREAMS, TABLES, WORKFLOWS
 from tallyhouse.config import Config
 from tallyhouse.plans import extraction
-from tallyhouse.plans.staging import FIRST_RUN_DATE
+from tallyhouse.plans.exports import publish_marts
+from tallyhouse.plans.validation import FIRST_RUN_DATE
 from tallyhouse.plans.warehouse import control_totals, run_warehouse
 from tallyhouse.quality.audit import broken_constraints
 from tallyhouse.runtime import build_session
@@ -27,15 +30,16 @@ Command = Callable[[argparse.Namespace], int]
 _OPTIONS = {
     "source": {"help": "the landing folder, with one <feed>.parquet per feed"},
     "warehouse": {"help": "the folder of the stored tables"},
-    "config": {"help": "a TOML file with the live sources and the tariff"},
+    "config": {"help": "a TOML file with the live sources, the tariff and the target database"},
     "output": {"help": "write all rows as Parquet to this new folder instead of printing some"},
-    "sweep": {"action": "store_true", "help": "look at all documents and at a week of deliveries"},
+    "sweep": {"action": "store_true", "help": "look at everything since the first load now, not when it is due"},
     "as-of": {"type": date.fromisoformat, "help": "see only what had landed by the start of this day"},
     "run-date": {
         "type": date.fromisoformat,
         "default": FIRST_RUN_DATE,
         "help": "a first run stages the deliveries from a week before this day on (default: %(default)s)",
     },
+    "set": {"action": "append", "default": [], "help": "a parameter of the job, such as cutoff=2024-05-01"},
     "every": {"help": "keep running at this interval, such as '15 minutes'; by default stop when caught up"},
     "files-per-batch": {"type": int, "help": "the most files of each feed that one micro-batch reads"},
 }
@@ -43,8 +47,9 @@ _OPTIONS = {
 
 def extract(args: argparse.Namespace) -> int:
     """Poll the live sources once, and land what is new in the warehouse's raw layer."""
-    sources = Config.read(args.config).sources
-    extraction.extract(_open(args), sources, datetime.now(UTC).replace(tzinfo=None), args.sweep)
+    config = Config.read(args.config)
+    polling = replace(config.polling, sweep_every_days=0) if args.sweep else config.polling
+    extraction.extract(_open(args), config.sources, datetime.now(UTC).replace(tzinfo=None), polling)
     return 0
 
 
@@ -60,11 +65,19 @@ def load(args: argparse.Namespace) -> int:
     return _emit(control_totals(warehouse).orderBy("table_name"), args)
 
 
+def publish(args: argparse.Namespace) -> int:
+    """Send what changed in both marts to the configured target database."""
+    config = Config.read(args.config)
+    if config.database is None:
+        raise SystemExit(f"{args.config} names no target_database")
+    publish_marts(_open_loaded(args), config.database, config.table_names)
+    return 0
+
+
 def stream(args: argparse.Namespace) -> int:
     """Keep a table current from the files that arrive in the landing folder."""
-    warehouse, follow = _open(args), STREAMS[args.name]
-    inbox, pace = Landing(warehouse.spark, args.source), Pace(args.every, args.files_per_batch)
-    follow(warehouse, inbox, pace, **_accepted(follow, slow_feeds=inbox)).awaitTermination()
+    warehouse, pace = _open(args), Pace(args.every, args.files_per_batch)
+    STREAMS[args.name](warehouse, Landing(warehouse.spark, args.source), pace).awaitTermination()
     return 0
 
 
@@ -72,16 +85,22 @@ def job(args: argparse.Namespace) -> int:
     """Run one job on --source. Without it, a report reads the tables stored in --warehouse."""
     if not args.source and not (args.warehouse and args.name in REPORTS):
         raise SystemExit(f"{args.name} needs --source" + (" or --warehouse" if args.name in REPORTS else ""))
-    spark, function = _session(args), JOBS[args.name]
+    function, config = JOBS[args.name], Config.read(args.config) if args.config else Config()
     export_dir = args.warehouse and f"{args.warehouse}/exports/{args.name}"
-    places = _accepted(function, warehouse_dir=args.warehouse, export_dir=export_dir)
-    return _emit(function(spark, args.source or _open_loaded(args), **places), args)
+    given = _accepted(function, warehouse_dir=args.warehouse, export_dir=export_dir, **vars(config))
+    settable = _settable(function)
+    for name, _, text in (setting.partition("=") for setting in args.set):
+        if name not in settable:
+            raise SystemExit(f"{args.name} has no parameter {name}; it has: {', '.join(settable) or 'none'}")
+        given[name] = _like(settable[name], text)
+    return _emit(function(_session(args), args.source or _open_loaded(args), **given), args)
 
 
 def jobs(_args: argparse.Namespace) -> int:
-    """List the jobs and what each is for; a star marks the reports."""
+    """List the jobs, what each is for and its parameters; a star marks the reports."""
     for name, function in JOBS.items():
-        print(f"{name:28} {'*' if name in REPORTS else ' '} {_summary(function)}")
+        parameters = "".join(f" [{parameter}]" for parameter in _settable(function))
+        print(f"{name:28} {'*' if name in REPORTS else ' '} {_summary(function)}{parameters}")
     return 0
 
 
@@ -151,8 +170,11 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(extract, ["config", "warehouse"], ["sweep"])
     command(load, ["warehouse"], ["source", "config", "as-of", "run-date", "output"])
+    command(publish, ["config", "warehouse"])
     command(stream, ["source", "warehouse"], ["every", "files-per-batch"]).add_argument("name", choices=STREAMS)
-    command(job, takes=["source", "warehouse", "output"]).add_argument("name", choices=JOBS, metavar="name")
+    command(job, takes=["source", "warehouse", "config", "set", "output"]).add_argument(
+        "name", choices=JOBS, metavar="name"
+    )
     command(jobs)
     command(show, ["warehouse"], ["output"]).add_argument("name", choices=TABLES, metavar="table")
     command(sql, ["warehouse"], ["output"]).add_argument("query")
@@ -205,5 +227,20 @@ def _accepted(function: Callable, **options: object) -> dict[str, object]:
     return {name: value for name, value in options.items() if name in inspect.signature(function).parameters}
 
 
+def _settable(function: Callable) -> dict[str, object]:
+    """The parameters of a job that `--set` can change, with their defaults."""
+    defaults = {name: parameter.default for name, parameter in inspect.signature(function).parameters.items()}
+    return {name: value for name, value in defaults.items() if isinstance(value, str | int | float | date | tuple)}
+
+
+def _like(default: object, text: str) -> object:
+    """`text` as a value of the default's type; the elements of a tuple are separated by commas."""
+    if isinstance(default, tuple):
+        return tuple(map(_like, chain(default, repeat(default[-1])), text.split(",")))
+    if isinstance(default, date):
+        return type(default).fromisoformat(text)
+    return text.lower() == "true" if isinstance(default, bool) else type(default)(text)
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]

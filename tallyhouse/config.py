@@ -1,4 +1,4 @@
-"""The deployment's configuration file: where the sources are, and the tariff. See `tallyhouse.example.toml`."""
+"""The deployment's configuration file. See `tallyhouse.example.toml`."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from string import Template
 from typing import Any
 
 from tallyhouse.functions.money import Tariff
-from tallyhouse.plans.extraction import LiveSources
+from tallyhouse.plans.extraction import USUAL_POLLING, LiveSources, Polling
 from tallyhouse.sources.documents import DocumentStore
 from tallyhouse.sources.jdbc import Database
 from tallyhouse.sources.rest import HttpTransport
@@ -20,19 +20,28 @@ _SOURCES = {"order_system": DocumentStore, "loyalty_database": Database, "courie
 
 @dataclass(frozen=True)
 class Config:
-    """The live sources, and the tariff. Without one, the marts keep the tariff that they have."""
+    """The live sources and how they are polled, the tariff, and the database and tables that results go to.
+
+    Without a tariff, the marts keep the one that they have.
+    """
 
     sources: LiveSources = field(default_factory=LiveSources)
+    polling: Polling = USUAL_POLLING
     tariff: Tariff | None = None
+    database: Database | None = None
+    table_names: dict[str, str] = field(default_factory=dict)
 
     @classmethod
     def read(cls, path: str) -> Config:
         """Read a TOML file. `${NAME}` in a text stands for an environment variable, which keeps secrets out of it."""
         sections = _with_variables(tomllib.loads(Path(path).read_text(encoding="utf-8")))
         tariff = Tariff.from_terms(sections.pop("tariff")) if "tariff" in sections else None
+        database = Database(**sections.pop("target_database")) if "target_database" in sections else None
+        polling, table_names = Polling(**sections.pop("polling", {})), sections.pop("target_tables", {})
         if unknown := sections.keys() - _SOURCES.keys():
             raise ValueError(f"{path} has unknown sections: {', '.join(sorted(unknown))}")
-        return cls(LiveSources(**{name: _SOURCES[name](**values) for name, values in sections.items()}), tariff)
+        sources = LiveSources(**{name: _SOURCES[name](**values) for name, values in sections.items()})
+        return cls(sources, polling, tariff, database, table_names)
 
 
 def _with_variables(value: Any) -> Any:

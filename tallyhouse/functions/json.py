@@ -26,7 +26,7 @@ _INEXACT_NUMBER = r"[:,\[]\s*+-?(?:[\d.]++[eE]|[\d.]{38})"
 _MOST_PLAIN_ZEROS = 50
 
 # A variant sorts names by UTF-16 units, which puts the characters beyond U+FFFF ahead of those from U+E000.
-_LAST_UNIT = "￿"
+_LAST_UNIT = "\uffff"
 _AT_LAST_UNIT = r"\x{FFFF}|\\u[fF]{4}"
 _BEYOND_LAST_UNIT = r"[\x{10000}-\x{10FFFF}]|\\u[dD][89abAB]"
 
@@ -176,6 +176,6 @@ def _unmark_numbers(text: Column) -> Column:
 
 
 def _mark_last_units(text: Column) -> Column:
-    """Put a space after each U+FFFF, and a U+FFFF before each character beyond it, so that units sort as code points."""
+    """Put a space after each U+FFFF and a U+FFFF before each character beyond it, so units sort as code points."""
     unambiguous = F.replace(text, F.lit("\\\\"), F.lit("\\u005c"))
     return F.regexp_replace(F.regexp_replace(unambiguous, _AT_LAST_UNIT, "$0 "), _BEYOND_LAST_UNIT, f"{_LAST_UNIT}$0")

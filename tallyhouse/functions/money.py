@@ -7,19 +7,26 @@ from dataclasses import dataclass
 from decimal import Decimal
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName, case
 
 MONEY = "decimal(14,2)"
 TOTAL = "decimal(20,2)"
+# Holds any sum of amounts. Measures keep this type until `as_shown` narrows them for a report.
+MEASURE = "decimal(26,2)"
 CENT = Decimal("0.01")
 
 
 def round_money(amount: Column) -> Column:
-    """Round to cents, half away from zero; null if the amount is too large for a money column."""
-    return amount.try_cast(MONEY)
+    """Round to cents, half away from zero."""
+    return amount.cast(MEASURE)
+
+
+def as_shown(rows: DataFrame) -> DataFrame:
+    """`rows` with their measures in money columns, where one that is too large is null. Compute nothing from these."""
+    return rows.withColumns({name: F.col(name).try_cast(MONEY) for name, kind in rows.dtypes if kind == MEASURE})
 
 
 def truncate_money(amount: Column) -> Column:

@@ -27,8 +27,8 @@ COURIER_SIGNALS = {
     "tips_per_delivery": "courier_tips_sum / orders_count",
 }
 
-# With fewer settlements than this, a payee is measured against all payees of its kind instead.
-ENOUGH_HISTORY = 4
+# A payee starts with the norm of all payees of its kind, and has mostly its own this many settlements later.
+SETTLING_IN = 2
 # No signal is taken to be steadier than about ±15%.
 LEAST_SPREAD = 0.15
 # The interquartile range of a normal distribution, in standard deviations.
@@ -59,12 +59,12 @@ def fit_norms(signals: DataFrame) -> DataFrame:
     A spread measured on few settlements can be small by chance, so it is at least that of the typical payee.
     """
     centre, spread = _centre_and_spread(F.asinh("value"))
-    is_established = F.col("settlements") >= ENOUGH_HISTORY
+    trust = 1 - F.exp(-((F.greatest(F.col("settlements") - 1, F.lit(0)) / SETTLING_IN) ** 2))
     history = F.count("value").alias("settlements")
     own = materialize(signals.groupBy(*_SERIES).agg(history, centre.alias("centre"), spread.alias("spread")))
 
     peer_centre, between_peers = _centre_and_spread(F.col("centre"))
-    typical_spread = F.percentile_approx(F.when(is_established, F.col("spread")), 0.5)
+    typical_spread = F.try_divide(F.sum(trust * F.col("spread")), F.sum(trust))
     peers = own.groupBy("kind", "signal").agg(
         peer_centre.alias("peer_centre"),
         between_peers.alias("between_peers"),
@@ -73,8 +73,8 @@ def fit_norms(signals: DataFrame) -> DataFrame:
     own_spread, newcomer_spread = F.greatest("spread", "peer_spread"), F.hypot("between_peers", "peer_spread")
     return lookup(own, peers, ["kind", "signal"]).select(
         *_SERIES,
-        F.when(is_established, F.col("centre")).otherwise(F.col("peer_centre")).alias("centre"),
-        F.when(is_established, own_spread).otherwise(newcomer_spread).alias("spread"),
+        (trust * F.col("centre") + (1 - trust) * F.col("peer_centre")).alias("centre"),
+        (trust * own_spread + (1 - trust) * newcomer_spread).alias("spread"),
     )
 
 

@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import as_shown
 from tallyhouse.plans.snapshot import Source, snapshot_of
 from tallyhouse.runtime import materialize
 from tallyhouse.store.table import Table
@@ -23,7 +24,9 @@ log = logging.getLogger(__name__)
 
 FIRST_FORECAST_DAY = date(2024, 3, 18)
 HALF_LIFE_DAYS = 56
-DAYS_FOR_A_TREND = 28
+# Holds the trend back until the history is long enough to show one: by about half after four weeks.
+TREND_PENALTY = 1500
+_TINY = 1e-12
 
 SALES_MODEL = Table.of(
     "insights",
@@ -91,7 +94,7 @@ def forecast_restaurant_sales(
     The model is stored, and so is its error beside that of two naive forecasts.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    settlements = snapshot_of(spark, source).settlements.where("orders_total_sum IS NOT NULL")
+    settlements = snapshot_of(spark, source).settlements
     sales = materialize(settlements.selectExpr("restaurant_id", "settlement_date AS day", "orders_total_sum AS sales"))
     model = warehouse.store(SALES_MODEL, fit_sales_model(sales, first_day))
     outcome = (
@@ -101,7 +104,7 @@ def forecast_restaurant_sales(
     )
     errors = warehouse.store(FORECAST_ERRORS, forecast_errors(outcome, sales, first_day))
     log.info("Squared errors of the forecasts: %s", dict(errors.collect()))
-    return outcome
+    return as_shown(outcome)
 
 
 def _platform_pattern(
@@ -110,19 +113,21 @@ def _platform_pattern(
     """The platform's sales level on `first_day`, its growth per day, and a factor per weekday from Monday."""
     if not np.any(weights * totals):
         return 0.0, 0.0, np.ones(7)
-    if len(ages) < DAYS_FOR_A_TREND:
-        growth, level = 0.0, np.average(totals, weights=weights)
-    else:
-        # Fitting one level per weekday keeps the weekly rhythm from being mistaken for a trend.
-        design = np.column_stack([-ages, np.eye(7)[ages % 7]]) * np.sqrt(weights)[:, None]
-        growth = np.linalg.lstsq(design, totals * np.sqrt(weights))[0][0]
-        level = np.average(totals + growth * ages, weights=weights)
     weekdays = (first_day.weekday() - ages) % 7
-    sold = np.bincount(weekdays, weights * totals, minlength=7)
-    expected = np.bincount(weekdays, weights * (level - growth * ages), minlength=7)
-    # A weekday without any sales counts as closed, unless the history is too short to have shown it.
-    unseen = np.full(7, float(len(ages) < 7))
-    return float(level), float(growth), np.divide(sold, expected, out=unseen, where=expected > 0)
+
+    def per_weekday(values: np.ndarray | float) -> np.ndarray:
+        return np.bincount(weekdays, weights * values, minlength=7)
+
+    # Comparing each day only with its own weekday keeps the weekly rhythm from being mistaken for a trend.
+    lateness = (per_weekday(ages) / (per_weekday(1.0) + _TINY))[weekdays] - ages
+    growth = weights @ (lateness * totals) / (weights @ lateness**2 + TREND_PENALTY)
+    level = np.average(totals + growth * ages, weights=weights)
+
+    # In the first weeks every weekday is pulled toward an ordinary day; later, one without sales counts as closed.
+    doubt = np.exp(-((len(ages) / 7) ** 2))
+    imagined = doubt * np.average(totals, weights=weights) + _TINY
+    factors = (per_weekday(totals) + imagined * doubt) / (per_weekday(np.abs(level - growth * ages)) + imagined)
+    return float(level), float(growth), factors
 
 
 def _array(values: np.ndarray) -> Column:

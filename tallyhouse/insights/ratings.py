@@ -16,6 +16,7 @@ from tallyhouse.functions.times import seconds_between, timestamp
 from tallyhouse.operators.effects import adjusted_means
 from tallyhouse.operators.lookups import lookup
 from tallyhouse.operators.merges import union_all
+from tallyhouse.operators.ordered import OrderedGroups
 from tallyhouse.plans.snapshot import Source, snapshot_of
 from tallyhouse.runtime import checkpoint, materialize
 from tallyhouse.store.table import Table
@@ -29,12 +30,10 @@ LEARN_BEFORE = date(2024, 3, 1)
 # A courier's or restaurant's share of low ratings is pulled toward the overall share by this many imagined deliveries.
 PRIOR_DELIVERIES = 10
 FOLDS = 10
-SCORE_BANDS = 10_000
 PARTIES = ("courier_id", "restaurant_id")
-# Waiting time enters as a broken line. Beyond three hours it is more likely a wrong date than a real wait.
+# Waiting time enters as a sum of smooth bumps, which fade out where a wrong date is likelier than a real wait.
 WAIT_AND_VALUE = {
-    **{f"wait_over_{knot}": f"IF(minutes BETWEEN {knot} AND 180, minutes - {knot}, 0)" for knot in (0, 45, 90)},
-    "wait_implausible": "IF(minutes BETWEEN 0 AND 180, 0, 1)",
+    **{f"wait_near_{knot}": f"exp(-pow((minutes - {knot}) / 60, 2))" for knot in (0, 45, 90, 135, 180)},
     "log_order_value": "log1p(greatest(sum, 0))",
 }
 
@@ -100,21 +99,15 @@ def score_risk(examples: DataFrame, model: DataFrame) -> DataFrame:
 def ranking_quality(scored: DataFrame) -> DataFrame:
     """The area under the ROC curve of the model, and of ranking by the courier's record alone.
 
-    Scores are counted in a fixed number of bands, which bounds the window; examples in one band count as tied.
+    The ranks are exact, and a tie counts half.
     """
     rankings = {"model": F.col("risk"), "courier_only": _probability(F.col("courier_id_effect"))}
     low, fine = F.col("low"), F.col("fine")
-    outranked = F.sum(fine).over(Window.partitionBy("ranking").orderBy("band")) - fine / 2
-    auc = F.try_divide(F.sum(low * F.col("outranked")), F.sum(low).cast("double") * F.sum(fine))
-    return (
-        scored.withColumns(rankings)
-        .unpivot("is_low", list(rankings), "ranking", "score")
-        .groupBy("ranking", F.floor(F.col("score") * SCORE_BANDS).alias("band"))
-        .agg(*_tallies())
-        .withColumn("outranked", outranked)
-        .groupBy("ranking")
-        .agg(F.sum(low + fine).alias("deliveries"), auc.alias("auc"))
-    )
+    scores = scored.withColumns(rankings).unpivot("is_low", list(rankings), "ranking", "score")
+    ascending = OrderedGroups.of(scores.groupBy("ranking", "score").agg(*_tallies()), ["ranking"], ["score"])
+    auc = F.try_divide(F.sum(low * (F.col("fine_so_far") - fine / 2)), F.sum(low).cast("double") * F.sum(fine))
+    ranked = ascending.running("fine_so_far", "sum", fine).rows
+    return ranked.groupBy("ranking").agg(F.sum(low + fine).alias("deliveries"), auc.alias("auc"))
 
 
 def adjusted_courier_ratings(spark: SparkSession, source: Source, penalty: float = 10.0) -> DataFrame:

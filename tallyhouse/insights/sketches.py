@@ -19,6 +19,8 @@ CUSTOMER_SKETCH_BITS = 14
 # A quantile is off by at most 1/500 of its group's size in rank.
 QUANTILE_ACCURACY = 500
 PERCENTILES = (50, 90, 99)
+# Frequent-item sketches are first merged in groups of this many, so that no task receives one from every other.
+SKETCHES_PER_MERGE = 256
 
 CUSTOMER_SKETCHES = Table.of(
     "insights",
@@ -67,9 +69,12 @@ def frequent_products(lines: DataFrame, share: float) -> DataFrame:
     `share`, and products are reported from three quarters of it.
     """
     reported, counters = ceil(2 / share), ceil(14 / share)
-    sketch = F.call_function("approx_top_k", F.col("product_id"), F.lit(reported), F.lit(counters))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("product_id"), F.lit(counters))
+    grouped = lines.withColumn("merge", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE)).groupBy("merge")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {reported})")
     return (
-        lines.agg(sketch.alias("top"), F.count("*").alias("total_lines"))
+        grouped.agg(sketch.alias("sketch"), F.count("*").alias("lines"))
+        .agg(top.alias("top"), F.sum("lines").alias("total_lines"))
         .select(F.inline("top").alias("product_id", "line_estimate"), "total_lines")
         .where(F.col("line_estimate") >= F.col("total_lines") * (0.75 * share))
     )

@@ -6,31 +6,48 @@ times as much as checking it, so envelopes keep their `payload` until the versio
 
 from __future__ import annotations
 
-from datetime import datetime
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.json import FINE_TIME, TEXT, canonical_text
-from tallyhouse.functions.times import timestamp
-from tallyhouse.model.records import UPDATED_SINCE_START
-from tallyhouse.operators.payloads import Field, validate
+from tallyhouse.functions.json import canonical_text
+from tallyhouse.model.records import COURIER, DELIVERY, LISTED_RESTAURANT, UPDATED_SINCE_START
+from tallyhouse.operators.payloads import Field, first_fault
 
 
-def document_envelopes(documents: DataFrame) -> DataFrame:
-    """Envelopes of the document versions updated since the warehouse's history began."""
-    return _checked(documents.where(UPDATED_SINCE_START))
+@dataclass(frozen=True)
+class EnvelopeType:
+    """Which columns are a feed's `key` and `time`, the payload `fields` that they need, and the rows in `scope`.
 
+    Its methods expect rows that `conform` has given at least those fields.
+    """
 
-def list_envelopes(records: DataFrame) -> DataFrame:
-    """Envelopes of the entries of an API list. They have no time of their own, so they take their poll's."""
-    return _checked(records.withColumnRenamed("fetched_at", "update_ts"), Field("object_id", TEXT, "_id"))
+    key: str
+    time: str
+    fields: tuple[Field, ...] = ()
+    scope: str = "true"
 
+    def wrap(self, parsed: DataFrame) -> DataFrame:
+        """The envelopes of the rows in scope."""
+        key, time = F.col(self.key).alias("object_id"), F.col(self.time).alias("update_ts")
+        return parsed.where(self.scope).select(key, "arrival_id", time, "payload", first_fault(self.fields))
 
-def delivery_envelopes(records: DataFrame, since: datetime) -> DataFrame:
-    """Envelopes of the delivery records, leaving out deliveries made before `since`."""
-    checked = _checked(records, Field("object_id", TEXT, "delivery_id"), Field("update_ts", FINE_TIME, "delivery_ts"))
-    return checked.where(F.isnotnull("reason") | (F.col("update_ts") >= timestamp(since)))
+    def takes(self) -> Column:
+        """Whether staging takes a row, winner or not."""
+        return first_fault(self.fields).isNull() & F.expr(self.scope).eqNullSafe(True)
+
+
+DOCUMENTS = EnvelopeType("object_id", "update_ts", scope=UPDATED_SINCE_START)
+# The entries of an API list have no time of their own, so they take their poll's.
+COURIERS = EnvelopeType("courier_id", "fetched_at", COURIER.pick("courier_id"))
+LISTED_RESTAURANTS = EnvelopeType("restaurant_id", "fetched_at", LISTED_RESTAURANT.pick("restaurant_id"))
+
+
+def deliveries_since(start: str) -> EnvelopeType:
+    """Envelopes of the delivery records, leaving out deliveries made before `start`."""
+    scope = f"delivery_key IS NULL OR delivery_ts IS NULL OR delivery_ts >= TIMESTAMP_NTZ'{start}'"
+    return EnvelopeType("delivery_key", "delivery_ts", DELIVERY.pick("delivery_key", "delivery_ts"), scope)
 
 
 def seal(envelopes: DataFrame) -> DataFrame:
@@ -40,7 +57,3 @@ def seal(envelopes: DataFrame) -> DataFrame:
         "raw_text": F.when(F.isnotnull("reason"), F.col("payload")),
     }
     return envelopes.withColumns(texts).drop("payload")
-
-
-def _checked(rows: DataFrame, *fields: Field) -> DataFrame:
-    return validate(rows, "payload", fields).select("object_id", "arrival_id", "update_ts", "payload", "reason")

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import MONEY
+from tallyhouse.functions.times import month_start
 from tallyhouse.model.dimensions import surrogate_ids
 from tallyhouse.model.records import API_VERSION, DOCUMENT_VERSION
-from tallyhouse.operators.lookups import Parent, resolve_parents, resolve_together
+from tallyhouse.operators.lookups import Parent, flag_missing, lookup, resolve_parents
 from tallyhouse.operators.merges import latest
 
 IS_CLOSED = "order_status = 'CLOSED'"
@@ -54,18 +55,24 @@ def resolve_orders(orders: DataFrame, restaurants: DataFrame, users: DataFrame)
     """Check current orders against restaurants, then users. Every order's time is in the time dimension."""
     parents = Parent("restaurant", restaurants, "restaurant_id"), Parent("user", users, "user_id")
     ids = surrogate_ids(order="order_key", restaurant="restaurant_id", timestamp="order_ts", user="user_id")
-    return resolve_parents(orders, *parents).withColumns(ids)
+    return resolve_parents(orders, *parents).withColumns(ids | {"order_month": month_start("order_ts")})
 
 
 def resolve_deliveries(deliveries: DataFrame, couriers: DataFrame, orders: DataFrame) -> DataFrame:
-    """Check current deliveries against couriers, then loaded orders."""
-    parents = Parent("courier", couriers, "courier_id"), Parent("order", orders, "order_key")
+    """Check current deliveries against couriers, then loaded orders. One that loads is paid in its `order_month`."""
+    parents = Parent("courier", couriers, "courier_id"), Parent("order", orders, "order_key", ("order_month",))
     ids = surrogate_ids(delivery="delivery_key", courier="courier_id", order="order_key")
-    return resolve_parents(deliveries, *parents).withColumns(ids | {"rate": F.col("rate").cast(MONEY)})
+    typed = {"rate": F.col("rate").cast(MONEY), "order_month": F.when(F.isnull("reason"), F.col("order_month"))}
+    return resolve_parents(deliveries, *parents).withColumns(ids | typed)
 
 
 def resolve_sales(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Check payment lines against loaded orders, then products; the lines of a payment wait together."""
-    parents = Parent("order", orders, "order_key"), Parent("product", products, "product_id")
-    ids = surrogate_ids(order="order_key", product="product_id")
-    return resolve_together(lines, "event_id", *parents).withColumns(ids)
+    """Check stored payment lines against loaded orders, then products; the lines of a payment wait together.
+
+    The few payments with an unknown product are found from two columns, so whole lines meet only the orders.
+    """
+    unknown = lookup(lines.select("event_id", "product_id"), products.select("product_id"), "product_id", "left_anti")
+    spoilt = unknown.select("event_id", F.lit(True).alias("lacks_product")).distinct()
+    flagged = lookup(flag_missing(lines, Parent("order", orders, "order_key")), spoilt, "event_id", "left")
+    reason = F.when(F.col("lacks_order"), "order").when(F.col("lacks_product"), "product").alias("reason")
+    return flagged.select(*lines.columns, reason).withColumns(surrogate_ids(order="order_key", product="product_id"))

@@ -1,6 +1,6 @@
 """What each restaurant is owed per day, and each courier per month.
 
-Nothing is clamped. A row that may not be paid out has a `reason`.
+Nothing is clamped, and every measure keeps its full value. A row that may not be paid out has a `reason`.
 """
 
 from __future__ import annotations
@@ -8,10 +8,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import STANDARD_TARIFF, Tariff, round_money
+from tallyhouse.functions.money import MONEY, STANDARD_TARIFF, Tariff, as_shown, round_money
 from tallyhouse.model.facts import IS_CLOSED
 from tallyhouse.operators.constraints import first_broken
 from tallyhouse.operators.lookups import lookup
+from tallyhouse.operators.merges import union_all
+
+_FITS = f"try_cast({{}} AS {MONEY}) IS NOT NULL"
 
 RESTAURANT_DAY = ("restaurant_id", "settlement_date")
 SETTLEMENT_MEASURES = (
@@ -23,7 +26,7 @@ SETTLEMENT_MEASURES = (
     "restaurant_reward_sum",
 )
 SETTLEMENT_CHECKS = {
-    "amount_too_large": " AND ".join(f"{measure} IS NOT NULL" for measure in SETTLEMENT_MEASURES),
+    "amount_too_large": " AND ".join(map(_FITS.format, SETTLEMENT_MEASURES[1:])),
     "negative_reward": "restaurant_reward_sum >= 0",
 }
 
@@ -38,7 +41,7 @@ LEDGER_MEASURES = (
     "courier_reward_sum",
 )
 LEDGER_CHECKS = {
-    "amount_too_large": " AND ".join(f"{measure} IS NOT NULL" for measure in LEDGER_MEASURES),
+    "amount_too_large": " AND ".join(map(_FITS.format, LEDGER_MEASURES[1:])),
     "negative_measure": " AND ".join(f"{measure} >= 0" for measure in LEDGER_MEASURES),
 }
 
@@ -80,6 +83,11 @@ def with_order_month(deliveries: DataFrame, orders: DataFrame, how: str = "inner
     return lookup(deliveries, months, "order_key", how)
 
 
+def by_stored_month(rows: DataFrame) -> DataFrame:
+    """Add the settlement year and month to rows that already have their `order_month`."""
+    return rows.withColumns({"settlement_year": F.year("order_month"), "settlement_month": F.month("order_month")})
+
+
 def ledger_month_start() -> Column:
     """The first day of a row's settlement year and month."""
     return F.make_date("settlement_year", "settlement_month", F.lit(1))
@@ -125,5 +133,18 @@ def settle_couriers(deliveries: DataFrame, couriers: DataFrame, tariff: Tariff =
 
 
 def with_accepted(mart: DataFrame) -> DataFrame:
-    """Mart rows with a flag `accepted` in place of their `reason`."""
-    return mart.withColumn("accepted", F.isnull("reason")).drop("reason")
+    """Mart rows as they are shown, with a flag `accepted` in place of their `reason`."""
+    return as_shown(mart).withColumn("accepted", F.isnull("reason")).drop("reason")
+
+
+def by_payee(settlements: DataFrame, ledger: DataFrame, *common: str) -> DataFrame:
+    """Both marts as one table, with their `common` further columns. A measure that a mart lacks is null."""
+
+    def as_payees(rows: DataFrame, mart: str, payee: str, period_start: Column) -> DataFrame:
+        names = {f"{payee}_id": "payee_id", f"{payee}_name": "payee_name", f"{payee}_reward_sum": "reward_sum"}
+        return rows.withColumnsRenamed(names).withColumns({"mart": F.lit(mart), "period_start": period_start})
+
+    days = as_payees(settlements, "settlement_report", "restaurant", F.col("settlement_date"))
+    months = as_payees(ledger, "courier_ledger", "courier", ledger_month_start())
+    measures = *SETTLEMENT_MEASURES[:4], *LEDGER_MEASURES[2:-1], "reward_sum"
+    return union_all([days, months]).select("mart", "payee_id", "period_start", "payee_name", *measures, *common)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.json import AMOUNT, FINE_TIME, INT, LONG, TEXT, TIME
-from tallyhouse.operators.payloads import Field, conform, validate
+from tallyhouse.operators.payloads import Field, conform, first_fault
 from tallyhouse.sources import landing
 from tallyhouse.sources.landing import Feed
 
@@ -18,6 +19,9 @@ FIRST_ID = -1
 ORDER_YEARS = "BETWEEN 2022 AND 2499"
 UPDATED_SINCE_START = f"update_ts > TIMESTAMP_NTZ'{FIRST_TIME}'"
 
+# The reason of a record that is sound in itself, but lies before the point where staging began.
+BEFORE_FIRST_LOAD = "before_first_load"
+
 # Which of two versions of a record is the newer one.
 DOCUMENT_VERSION = ("update_ts", "arrival_id")
 API_VERSION = ("arrival_id",)
@@ -53,10 +57,23 @@ class RecordType:
     row_id: str = "arrival_id"
     arrives_twice: bool = False
 
+    def pick(self, *names: str) -> tuple[Field, ...]:
+        """The named ones among the fields."""
+        return tuple(field for field in self.fields if field.name in names)
+
+    def parse(self, rows: DataFrame) -> DataFrame:
+        """The feed's rows of this type, conformed to its fields."""
+        return conform(rows.where(self.scope), self.feed.text, self.fields)
+
     def check(self, rows: DataFrame) -> DataFrame:
         """Every record once, typed. An invalid one has a `reason` and keeps its `raw_text`."""
         return self._once(self._checked(rows))
 
+    def check_staged(self, parsed: DataFrame, staged: Column) -> DataFrame:
+        """Like `check`, for parsed rows, beside whether each is `staged`; one that isn't has a `reason` too."""
+        reason = F.coalesce(first_fault(self.fields, self.rule), F.when(~staged, BEFORE_FIRST_LOAD))
+        return self._once(self._judged(parsed.withColumn("staged", staged), reason, "staged"))
+
     def valid(self, rows: DataFrame) -> DataFrame:
         """Every valid record once, typed; old versions included."""
         return self._once(self._checked(rows).where("reason IS NULL").drop("reason", "raw_text"))
@@ -67,16 +84,19 @@ class RecordType:
 
     def readable(self, rows: DataFrame, *names: str) -> DataFrame:
         """Every row with a readable payload, valid or not, with its text and just the named fields."""
-        wanted = [field for field in self.fields if field.name in names]
-        typed = conform(rows.where(self.scope), self.feed.text, wanted).where("readable")
+        typed = conform(rows.where(self.scope), self.feed.text, self.pick(*names)).where("readable")
         return typed.selectExpr(*self.envelope, self.feed.text, *names)
 
     def _checked(self, rows: DataFrame) -> DataFrame:
-        return validate(rows.where(self.scope), self.feed.text, self.fields, self.rule).selectExpr(
+        return self._judged(self.parse(rows), first_fault(self.fields, self.rule))
+
+    def _judged(self, parsed: DataFrame, reason: Column, *more: str) -> DataFrame:
+        return parsed.withColumn("reason", reason).selectExpr(
             *self.envelope,
             *(field.name for field in self.fields),
             "reason",
             f"IF(reason IS NULL, NULL, {self.feed.text}) AS raw_text",
+            *more,
         )
 
     def _once(self, records: DataFrame) -> DataFrame:

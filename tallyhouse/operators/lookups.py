@@ -15,11 +15,15 @@ _ANY_PARTITION_COUNT = 10_000_000
 
 
 class Parent(NamedTuple):
-    """A table that children refer to: its name in reports, its rows, and the column that both share."""
+    """A table that children refer to: its name in reports, its rows, and the column that both share.
+
+    Children also receive its `inherited` columns.
+    """
 
     name: str
     rows: DataFrame
     key: str
+    inherited: tuple[str, ...] = ()
 
     @property
     def flag(self) -> str:
@@ -40,7 +44,7 @@ def lookup(children: DataFrame, parents: DataFrame, key: str | Sequence[str], ho
 def flag_missing(children: DataFrame, *parents: Parent) -> DataFrame:
     """Add a column `lacks_<name>` for each parent, true if the row's key isn't there. A null key needs no parent."""
     for parent in parents:
-        keys = parent.rows.select(parent.key).withColumn(parent.flag, F.lit(False))
+        keys = parent.rows.select(parent.key, *parent.inherited).withColumn(parent.flag, F.lit(False))
         lacks_it = F.coalesce(parent.flag, F.isnotnull(parent.key))
         children = lookup(children, keys, parent.key, "left").withColumn(parent.flag, lacks_it)
     return children
@@ -54,6 +58,7 @@ def resolve_parents(children: DataFrame, *parents: Parent) -> DataFrame:
     flags = [(F.col(parent.flag), parent) for parent in parents]
     return flag_missing(children, *parents).select(
         *children.columns,
+        *(name for parent in parents for name in parent.inherited),
         case((lacks, parent.name) for lacks, parent in flags).alias("reason"),
         case((lacks, F.col(parent.key).cast("string")) for lacks, parent in flags).alias("missing_key"),
     )

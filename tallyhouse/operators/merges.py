@@ -7,8 +7,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
-from operator import and_
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,19 +22,6 @@ STORED = "_stored"
 
 # So few keys do a task no harm even if they are all the same.
 FEW_KEYS_BYTES = 4 * 1024 * 1024
-# What a broadcast hash table needs per key, beside the key itself.
-_HASH_ENTRY_BYTES = 96
-
-
-class KeySpan(NamedTuple):
-    """The condition that a row lies between the least and the greatest of some keys, and the memory they take.
-
-    Unlike a join, the condition reaches the Parquet reader, which then skips whole files by their statistics. That
-    pays off for keys that grow with time: event ids, dates, and the document store's object ids.
-    """
-
-    in_range: Column
-    size_bytes: int
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -68,18 +53,6 @@ def matching(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFra
     return lookup(stored, keys if estimated_bytes(keys) < FEW_KEYS_BYTES else keys.distinct(), key, "left_semi")
 
 
-def measure_keys(keys: DataFrame) -> KeySpan:
-    """The range that `keys` spans in each of its columns, and their size, from one pass over them."""
-    ends = (F.array(F.min(name), F.max(name)).cast("array<string>") for name in keys.columns)
-    size = F.zeroifnull(F.sum(F.octet_length(F.concat_ws("", *keys.columns)) + _HASH_ENTRY_BYTES))
-    [(size_bytes, *bounds)] = keys.agg(size, *ends).collect()
-    conditions = (
-        F.col(name).between(F.lit(least).cast(kind), F.lit(greatest).cast(kind))
-        for (name, kind), (least, greatest) in zip(keys.dtypes, bounds, strict=True)
-    )
-    return KeySpan(reduce(and_, conditions), size_bytes)
-
-
 def absent(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of `batch` whose key isn't in `stored`, which is unique on it: what a first-wins insert adds."""
     return batch.join(stored.select(*key), list(key), "left_anti")

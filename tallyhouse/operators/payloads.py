@@ -65,9 +65,9 @@ class Field:
 
 
 def conform(rows: DataFrame, text: str, fields: Sequence[Field]) -> DataFrame:
-    """Add one typed column per field, null where it is missing or mistyped, and two flags.
+    """Add one typed column per field, null where it is missing or mistyped, and two more columns.
 
-    `readable` says that the text is exactly one JSON object, `complete` that no required field is missing.
+    `readable` says that the text is exactly one JSON object, and `missing` has a flag for each required field.
     """
     return spread(rows).select("*", _conformed_columns(text, tuple(fields)))
 
@@ -77,7 +77,21 @@ def validate(rows: DataFrame, text: str, fields: Sequence[Field], rule: str = "t
 
     `rule` is a SQL condition on the input columns and the typed fields; it is broken unless it is true.
     """
-    return conform(rows, text, fields).select("*", _reason(tuple(fields), rule)).drop("readable", "complete")
+    return conform(rows, text, fields).select("*", first_fault(tuple(fields), rule)).drop("readable", "missing")
+
+
+@cache
+def first_fault(fields: tuple[Field, ...], rule: str = "true") -> Column:
+    """The `reason` of `validate`, for rows that were conformed to these fields or to more."""
+    missing = _any(F.col("missing")[field.name] for field in fields if field.required)
+    mistyped = _any(_has_null(field, F.col(field.name)) for field in fields if field.required and field.kept)
+    return (
+        F.when(~F.col("readable"), UNREADABLE)
+        .when(missing, MISSING_FIELD)
+        .when(mistyped, MISTYPED_FIELD)
+        .when(~F.expr(rule).eqNullSafe(True), BROKEN_RULE)
+        .alias("reason")
+    )
 
 
 def record_array(text: ColumnOrName, fields: Sequence[Field]) -> Column:
@@ -90,25 +104,13 @@ def _conformed_columns(text: str, fields: tuple[Field, ...]) -> Column:
     """The columns come out of a generator. No filter is pushed through one, so the text is parsed once per row."""
 
     def columns(document: Column) -> Column:
-        missing = _any(_is_missing(field, document, text) for field in fields if field.required)
-        flags = document.isNotNull().alias("readable"), (~missing).alias("complete")
+        gaps = [_is_missing(field, document, text).alias(field.name) for field in fields if field.required]
+        flags = document.isNotNull().alias("readable"), F.struct(*gaps).alias("missing")
         return F.struct(*_typed_fields(document, fields), *flags)
 
     return F.inline(F.transform(F.array(parse_strict(text, _shape(fields))), columns))
 
 
-@cache
-def _reason(fields: tuple[Field, ...], rule: str) -> Column:
-    mistyped = _any(_has_null(field, F.col(field.name)) for field in fields if field.required and field.kept)
-    return (
-        F.when(~F.col("readable"), UNREADABLE)
-        .when(~F.col("complete"), MISSING_FIELD)
-        .when(mistyped, MISTYPED_FIELD)
-        .when(~F.expr(rule).eqNullSafe(True), BROKEN_RULE)
-        .alias("reason")
-    )
-
-
 def _typed_fields(parent: Column, fields: Sequence[Field]) -> list[Column]:
     return [field.typed(parent).alias(field.name) for field in fields if field.kept]
 

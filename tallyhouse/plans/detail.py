@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tallyhouse.model import dimensions, facts
 from tallyhouse.model.records import API_VERSION, DOCUMENT_VERSION
 from tallyhouse.operators.lookups import lookup
-from tallyhouse.operators.merges import additions, latest, reopen, revisions, supersede, union_all
+from tallyhouse.operators.merges import CHANGE, additions, latest, reopen, revisions, supersede, union_all
+from tallyhouse.plans.staging import stage
 from tallyhouse.plans.tables import (
     DETAIL,
     DM_COURIERS,
@@ -34,7 +35,6 @@ from tallyhouse.plans.tables import (
     VALID_USERS,
     VALIDATED,
 )
-from tallyhouse.plans.validation import validate_feed
 from tallyhouse.runtime import parents_first
 from tallyhouse.sources.landing import Landing
 from tallyhouse.store.table import Table
@@ -86,17 +86,20 @@ def load_orders(load: Load) -> None:
     new_parents = _arrived_keys(load, DM_RESTAURANTS, DM_USERS)
     if load.has_input:
         orders = _to_decide(load, versions, DOCUMENT_VERSION, new_parents)
-        restaurants, users = load.with_keys_of(DM_RESTAURANTS, orders), load.with_keys_of(DM_USERS, orders)
+        restaurants, users = load.parents_of(orders, DM_RESTAURANTS, DM_USERS)
         load.write(_changes(load, facts.resolve_orders(orders, restaurants, users)))
 
 
 def load_deliveries(load: Load) -> None:
-    """Merge new delivery records, retry the pending ones, and hold back those whose order was withdrawn."""
-    records = load.arrivals(VALID_DELIVERIES)
-    new_parents, withdrawn = _arrived_keys(load, DM_COURIERS, DM_ORDERS), _withdrawn_orders(load)
+    """Merge new delivery records, retry the pending ones, and look again at those whose order left its month.
+
+    Such an order has either moved to another month or been withdrawn.
+    """
+    records, new_parents = load.arrivals(VALID_DELIVERIES), _arrived_keys(load, DM_COURIERS, DM_ORDERS)
+    order_months = load.changes(DM_ORDERS).groupBy("order_month", "order_key").agg(F.sum(CHANGE).alias("net"))
     if load.has_input:
-        deliveries = _to_decide(load, records, API_VERSION, new_parents, withdrawn)
-        couriers, orders = load.with_keys_of(DM_COURIERS, deliveries), load.with_keys_of(DM_ORDERS, deliveries)
+        deliveries = _to_decide(load, records, API_VERSION, new_parents, order_months.where("net < 0").drop("net"))
+        couriers, orders = load.parents_of(deliveries, DM_COURIERS, DM_ORDERS)
         load.write(_changes(load, facts.resolve_deliveries(deliveries, couriers, orders)))
 
 
@@ -114,7 +117,7 @@ def load_sales(load: Load) -> None:
         news = (new_orders, withdrawn, load.candidates(pending, new_products.select("product_id")))
         retried = load.candidates(pending, union_all(rows.select("order_key") for rows in news))
         lines = load.pin(reopen(union_all([retried, load.matching(FCT_PRODUCT_SALES, withdrawn)]), lines))
-    orders, products = load.with_keys_of(DM_ORDERS, lines), load.with_keys_of(DM_PRODUCTS, lines)
+    orders, products = load.parents_of(lines, DM_ORDERS, DM_PRODUCTS)
     load.write(_changes(load, facts.resolve_sales(lines, orders, products)))
 
 
@@ -135,9 +138,9 @@ def _to_decide(
     table = load.table
     if load.is_first:
         return latest(batch, table.key, version)
-    keys = batch.select(*table.key)
-    pending = load.candidates(table.aside, keys, new_parents)
-    loaded = (load.matching(table, touched) for touched in (keys, *lost_parents))
+    in_batch = load.among(batch.select(*table.key))
+    pending = load.warehouse.read(table.aside, only=in_batch).union(load.candidates(table.aside, new_parents))
+    loaded = (load.warehouse.read(table, only) for only in (in_batch, *map(load.among, lost_parents)))
     return load.pin(supersede(reopen(union_all([pending, *loaded]), batch), table.key, version))
 
 
@@ -182,7 +185,7 @@ def load_detail(warehouse: Warehouse, landing: Landing | None, targets: Iterable
         with warehouse.load(table) as load:
             LOADERS[table](load)
 
-    jobs = {table: partial(validate_feed, warehouse, table, landing) for table in VALIDATED if landing}
+    jobs = {table: partial(stage, warehouse, landing, [table]) for table in VALIDATED if landing}
     jobs.update({table: partial(run, table) for table in LOADERS})
     needed = with_ancestors(targets)
     parents_first(warehouse.spark, {table: job for table, job in jobs.items() if table in needed}, PARENTS)
@@ -218,7 +221,7 @@ def detail_status(warehouse: Warehouse) -> DataFrame:
 
 def business_columns(warehouse: Warehouse, table: Table) -> DataFrame:
     """A detail table without its surrogate ids and the version columns that only loads need."""
-    technical = (*dimensions.LISTING_VERSION, "fetched_at")
+    technical = (*dimensions.LISTING_VERSION, "fetched_at", "order_month")
     return warehouse.read(table).drop(*technical, *(name for name in table.columns if name.endswith("_sk")))
 
 

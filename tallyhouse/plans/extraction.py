@@ -6,19 +6,22 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
+from enum import Enum
 from functools import partial
+from itertools import compress
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.json import parse_strict
+from tallyhouse.functions.json import element_texts
 from tallyhouse.functions.keys import fingerprint
 from tallyhouse.functions.times import lookback_start, timestamp
 from tallyhouse.model.records import FIRST_ID, FIRST_TIME
-from tallyhouse.operators.merges import absent, additions, union_all
+from tallyhouse.operators.lookups import lookup
+from tallyhouse.operators.merges import absent, additions, earliest, latest, matching, union_all
 from tallyhouse.operators.ordered import number_rows
 from tallyhouse.runtime import concurrently
 from tallyhouse.sources import pages
@@ -39,22 +42,72 @@ from tallyhouse.sources.landing import (
     Feed,
     Landing,
 )
-from tallyhouse.sources.rest import SCAN_SCHEMA, Transport, fetch_pages
+from tallyhouse.sources.rest import SCAN_SCHEMA, SORT_FIELDS, Transport, fetch_pages
+from tallyhouse.store.probes import key_filter
 from tallyhouse.store.table import Table
 from tallyhouse.store.warehouse import Load, Warehouse
 
 log = logging.getLogger(__name__)
 
-RAW = {feed: Table.of("raw", feed.name, feed.schema, feed.position[0]) for feed in FEEDS}
-
 # What each source calls its feeds.
 COLLECTIONS = {"restaurants": RESTAURANT_DOCS, "users": USER_DOCS, "orders": ORDER_DOCS}
 LOYALTY_TABLES = {"ranks": BONUS_RANKS, "users": BONUS_USERS, "outbox": BONUS_OUTBOX}
 ENDPOINTS = {"couriers": API_COURIERS, "restaurants": API_RESTAURANTS, "deliveries": API_DELIVERIES}
 
-# How far behind its cursor a poll looks again, for records that became visible long after their own time.
-DOCUMENT_OVERLAP = timedelta(days=14)
-DELIVERY_OVERLAP = timedelta(hours=2)
+_SERVED = ("response_id", "item_no")
+
+# A document lands with its day, by which later polls skip old files. An API record lands with its key and a digest,
+# by which later reads tell that it hasn't changed.
+RAW = {feed: Table.of("raw", feed.name, feed.schema, feed.position[0]) for feed in FEEDS}
+RAW |= {feed: replace(RAW[feed], schema=f"{feed.schema}, update_day date") for feed in COLLECTIONS.values()}
+RAW |= {
+    feed: replace(RAW[feed], schema=f"{feed.schema}, key string, digest binary", clustered_by="key")
+    for feed in ENDPOINTS.values()
+}
+
+
+class Depth(Enum):
+    """How far back a poll looks. Each value lists the cursors that note when such a poll last succeeded."""
+
+    RECENT = ()
+    DEEP = ("last_deep_poll",)
+    SWEEP = ("last_deep_poll", "last_sweep")
+
+
+@dataclass(frozen=True)
+class Polling:
+    """How the sources are polled.
+
+    Records show up, and are corrected, long after their own time. So every poll looks `overlap_hours` behind its
+    cursor, one every `deep_every_hours` looks `deep_days` behind it, and one every `sweep_every_days` looks at all
+    since the first load. However late a record is, these settings only decide how soon it lands.
+
+    Each API endpoint is read by `readers` tasks, in pages that overlap by `page_overlap` records. A read during which
+    the list moved by more than that is repeated, up to `attempts` times in one poll.
+    """
+
+    overlap_hours: float = 2
+    deep_days: float = 14
+    deep_every_hours: float = 24
+    sweep_every_days: float = 7
+    readers: int = 4
+    page_overlap: int = 5
+    attempts: int = 3
+
+    def depth(self, cursors: Mapping[str, str], now: datetime) -> Depth:
+        """The deepest kind of poll that is due. A workflow's first poll is a sweep."""
+        for depth, hours in ((Depth.SWEEP, 24 * self.sweep_every_days), (Depth.DEEP, self.deep_every_hours)):
+            last = cursors.get(depth.value[-1])
+            if last is None or now - datetime.fromisoformat(last) >= timedelta(hours=hours):
+                return depth
+        return Depth.RECENT
+
+    def reach(self, depth: Depth) -> timedelta:
+        """How far behind its cursor a poll looks that is no sweep."""
+        return timedelta(days=self.deep_days) if depth == Depth.DEEP else timedelta(hours=self.overlap_hours)
+
+
+USUAL_POLLING = Polling()
 
 
 @dataclass(frozen=True)
@@ -66,15 +119,11 @@ class LiveSources:
     courier_service: Transport | None = None
 
 
-def extract(warehouse: Warehouse, sources: LiveSources, now: datetime, sweep: bool = False) -> None:
-    """Poll every feed of `sources` once. A source that fails doesn't hold up the others.
-
-    A `sweep` looks at all documents and at the last week of deliveries, for what regular polls are too brief to see.
-    """
+def extract(warehouse: Warehouse, sources: LiveSources, now: datetime, polling: Polling = USUAL_POLLING) -> None:
+    """Poll every feed of `sources` once. A source that fails doesn't hold up the others."""
 
     def poll_collection(name: str) -> None:
-        collection = sources.order_system.read(warehouse.spark, name)
-        poll_documents(warehouse, COLLECTIONS[name], collection, now, None if sweep else DOCUMENT_OVERLAP)
+        poll_documents(warehouse, COLLECTIONS[name], sources.order_system.read(warehouse.spark, name), now, polling)
 
     polls = []
     if sources.order_system:
@@ -82,7 +131,7 @@ def extract(warehouse: Warehouse, sources: LiveSources, now: datetime, sweep: bo
     if database := sources.loyalty_database:
         polls += [partial(poll_table, warehouse, feed, database, name) for name, feed in LOYALTY_TABLES.items()]
     if service := sources.courier_service:
-        polls.append(partial(poll_courier_service, warehouse, service, now, None if sweep else DELIVERY_OVERLAP))
+        polls.append(partial(poll_courier_service, warehouse, service, now, polling))
     concurrently(warehouse.spark, *polls)
 
 
@@ -93,25 +142,33 @@ def raw_landing(warehouse: Warehouse, as_of: date | None = None) -> Landing:
 
 
 def poll_documents(
-    warehouse: Warehouse, feed: Feed, collection: DataFrame, now: datetime, overlap: timedelta | None = DOCUMENT_OVERLAP
+    warehouse: Warehouse, feed: Feed, collection: DataFrame, now: datetime, polling: Polling = USUAL_POLLING
 ) -> None:
-    """Land the versions in `collection` that are past the time cursor less `overlap` and haven't landed before.
-
-    `collection` has object_id, update_ts and payload. The time condition is pushed down to it, and it is read once.
-    A clock that runs ahead in the source cannot move the cursor past `now`.
+    """Land the versions in `collection` (object_id, update_ts, payload) that are in reach and haven't landed before.
 
-    No time cursor sees a document that has no update time or shows up later than `overlap`. So sweep the whole
-    collection now and then, with `overlap=None`.
+    The time condition is pushed down to the source. A deep poll first compares keys and times, and fetches only the
+    payloads of those that are new or recent. A sweep compares every payload, and so also finds documents that have no
+    time or changed without a new one. A clock that runs ahead in the source cannot move the cursor past `now`.
     """
     with warehouse.load(RAW[feed]) as load:
         cursor = datetime.fromisoformat(load.cursors.get("update_ts", str(FIRST_TIME)))
-        wanted = F.lit(True) if overlap is None else F.col("update_ts") > timestamp(max(cursor - overlap, FIRST_TIME))
-        identity = F.array("object_id", F.col("update_ts").cast("string"), F.sha2("payload", 256))
-        version = fingerprint(F.to_json(identity))
-        landed = warehouse.read(load.table).where(wanted).withColumn("version", version)
-        polled = collection.where(wanted).withColumn("version", version).dropDuplicates(["version"])
-        new = load.materialize(absent(landed, polled, ["version"]).withColumn("fetched_at", timestamp(now)))
-        _land(load, new, ["update_ts", "object_id", "version"])
+        depth, landed = polling.depth(load.cursors, now), warehouse.read(load.table)
+        if depth != Depth.SWEEP:
+            since = cursor - polling.reach(depth)
+            collection = collection.where(F.col("update_ts") > timestamp(since))
+            landed = landed.where(F.col("update_day") >= since.date())
+        if depth == Depth.DEEP:
+            settled = landed.where(F.col("update_ts") <= timestamp(cursor - polling.reach(Depth.RECENT)))
+            unseen = absent(settled, collection.select("object_id", "update_ts"), ["object_id", "update_ts"])
+            wanted = key_filter(load.materialize(unseen))
+            collection, landed = wanted(collection), wanted(landed)
+
+        identity = fingerprint(F.expr("to_json(array(object_id, string(update_ts), sha2(payload, 256)))"))
+        polled = collection.withColumn("version", identity).dropDuplicates(["version"])
+        new = load.materialize(absent(landed.withColumn("version", identity), polled, ["version"]))
+        dated = new.withColumns({"fetched_at": timestamp(now), "update_day": F.to_date("update_ts")})
+        _land(load, dated, ["update_ts", "object_id", "version"])
+        load.cursors.update(dict.fromkeys(depth.value, str(now)))
         if load.written:
             [(newest,)] = new.agg(F.max("update_ts")).collect()
             load.cursors["update_ts"] = str(max(cursor, min(newest or cursor, now)))
@@ -128,67 +185,104 @@ def poll_table(warehouse: Warehouse, feed: Feed, database: Database, table: str)
 
 
 def poll_courier_service(
-    warehouse: Warehouse, transport: Transport, now: datetime, overlap: timedelta | None = DELIVERY_OVERLAP
+    warehouse: Warehouse, transport: Transport, now: datetime, polling: Polling = USUAL_POLLING
 ) -> None:
-    """Read both lists whole, and the deliveries since `overlap` before the last read of them that completed.
+    """Read both lists whole, and the deliveries in reach of the last read of them that completed.
 
-    The first read, and one with `overlap=None`, reach back to midnight a week ago. Aborted reads are logged.
+    The first poll reaches back to midnight a week before it, and so does every later sweep.
     """
-    week_ago = lookback_start(now.date())
-    last_read = warehouse.progress(RAW[API_DELIVERIES]).cursors.get("last_read")
-    if last_read is None:
-        since = week_ago
-    elif overlap is None:
-        since = min(datetime.fromisoformat(last_read), week_ago)
-    else:
-        since = datetime.fromisoformat(last_read) - overlap
-    scan_id = warehouse.progress(RAW[API_PAGES]).load + 1
-    scans = [(scan_id, endpoint, since if feed == API_DELIVERIES else None) for endpoint, feed in ENDPOINTS.items()]
-    poll_api(warehouse, warehouse.spark.createDataFrame(scans, SCAN_SCHEMA), transport, now)
-    concurrently(warehouse.spark, *(partial(unpack_pages, warehouse, endpoint) for endpoint in ENDPOINTS))
-
-
-def poll_api(warehouse: Warehouse, scans: DataFrame, transport: Transport, now: datetime, readers: int = 4) -> None:
+    deliveries = RAW[API_DELIVERIES]
+    with warehouse.load(deliveries) as load:
+        since = datetime.fromisoformat(load.cursors.setdefault("reaches_back_to", str(lookback_start(now.date()))))
+    depth = polling.depth(load.cursors, now)
+    if depth != Depth.SWEEP:
+        since = max(since, datetime.fromisoformat(load.cursors["last_read"]) - polling.reach(depth))
+
+    endpoints, first_scan = list(ENDPOINTS), warehouse.progress(RAW[API_PAGES]).load + 1
+    for scan_id in range(first_scan, first_scan + polling.attempts):
+        scans = [(scan_id, name, since if ENDPOINTS[name] == API_DELIVERIES else None) for name in endpoints]
+        poll_api(warehouse, warehouse.spark.createDataFrame(scans, SCAN_SCHEMA), transport, now, polling)
+        unpacking = (partial(unpack_pages, warehouse, name, polling) for name in endpoints)
+        shifted = concurrently(warehouse.spark, *unpacking)
+        if not (endpoints := list(compress(endpoints, shifted))):
+            break
+    with warehouse.load(deliveries) as load:
+        if load.cursors.get("last_scan", 0) >= first_scan:
+            load.cursors.update(dict.fromkeys(depth.value, str(now)))
+
+
+def poll_api(
+    warehouse: Warehouse, scans: DataFrame, transport: Transport, now: datetime, polling: Polling = USUAL_POLLING
+) -> None:
     """Carry out the reads in `scans` (scan_id, endpoint, from_ts) that haven't landed yet, and land each response."""
     with warehouse.load(RAW[API_PAGES]) as load:
-        due = absent(warehouse.read(load.table), scans, pages.SCAN)
-        responses = load.materialize(fetch_pages(due, transport, pages.PAGE_SIZE, readers))
+        due = absent(warehouse.read(load.table, only=key_filter(scans.select("scan_id"))), scans, pages.SCAN)
+        fetched = fetch_pages(due, transport, pages.PAGE_SIZE, polling.readers, polling.page_overlap)
+        responses = load.materialize(fetched)
         _land(load, responses.withColumn("fetched_at", timestamp(now)), ["scan_id", "endpoint", "page_offset"])
 
 
-def unpack_pages(warehouse: Warehouse, endpoint: str) -> None:
-    """Land the records of an endpoint's newly completed reads as rows of its feed, in the order they were served."""
+def unpack_pages(warehouse: Warehouse, endpoint: str, polling: Polling = USUAL_POLLING) -> bool:
+    """Land the new and changed records of an endpoint's newly completed reads, in the order they were served.
+
+    Tell whether the list shifted under any of these reads. Its records land too, but it doesn't move the cursor.
+    Aborted reads give nothing, and are logged.
+    """
     with warehouse.load(RAW[ENDPOINTS[endpoint]]) as load:
         responses = load.arrivals(RAW[API_PAGES]).where(F.col("endpoint") == endpoint)
         if not load.has_input:
-            return
-        texts = F.transform(parse_strict("body", "array<string>"), lambda record: F.struct(record.alias("payload")))
-        parsed = load.materialize(pages.parse_pages(responses, texts))
-        outcomes = load.materialize(pages.scan_outcomes(parsed))
+            return False
+
+        def described(text: Column) -> Column:
+            key = F.coalesce(F.get_json_object(text, f"$.{SORT_FIELDS[endpoint]}"), F.md5(text))
+            return F.struct(text.alias("payload"), key.alias("key"), fingerprint(text).alias("digest"))
+
+        step = pages.PAGE_SIZE - polling.page_overlap
+        parsed = load.materialize(pages.parse_pages(responses, F.transform(element_texts("body"), described), step))
+        outcomes = load.materialize(pages.scan_outcomes(parsed, step))
         if aborted := outcomes.where("cause IS NOT NULL").take(3):
             log.warning("Some reads were aborted and give no records, for example %s", aborted)
         records = load.materialize(pages.completed_records(parsed, outcomes))
-        _land(load, records, ["response_id", "item_no"])
-        if load.written:
-            load.cursors["last_read"] = str(records.agg(F.max("fetched_at")).first()[0])
+        _land(load, _changed(load, records, latest if endpoint == "deliveries" else earliest), _SERVED)
+
+        shifted = pages.shifted_scans(parsed, "key", polling.page_overlap).withColumn("shifted", F.lit(True))
+        reads = lookup(parsed.where("page_offset = 0"), outcomes.where("cause IS NULL").select(*pages.SCAN), pages.SCAN)
+        whole = F.max(F.when(F.isnull("shifted"), F.struct("fetched_at", "scan_id")))
+        [(last, any_shifted)] = lookup(reads, shifted, pages.SCAN, "left").agg(whole, F.count("shifted") > 0).collect()
+        if last:
+            load.cursors.update(last_read=str(last.fetched_at), last_scan=last.scan_id)
+        if any_shifted:
+            log.warning("The %s changed during a read, which has to be repeated", endpoint)
+        return any_shifted
 
 
 def landing_log(warehouse: Warehouse) -> DataFrame:
-    """One row per landed document version and API response: its feed, id and poll, what it is, and its size."""
-    document = F.concat_ws(" at ", "object_id", "update_ts")
+    """One row per landed document version, API response and API record: its feed, id and poll, subject and size."""
     response = F.format_string("%s read %d offset %d status %d", "endpoint", "scan_id", "page_offset", "http_status")
+    subjects = {
+        **dict.fromkeys(COLLECTIONS.values(), F.concat_ws(" at ", "object_id", "update_ts")),
+        **dict.fromkeys(ENDPOINTS.values(), F.col("key")),
+        API_PAGES: response,
+    }
     return union_all(
         warehouse.read(RAW[feed]).select(
             F.lit(feed.name).alias("feed"),
             F.col(feed.position[0]).alias("landed_id"),
             "fetched_at",
-            (response if feed == API_PAGES else document).alias("subject"),
+            subject.alias("subject"),
             F.zeroifnull(F.octet_length(feed.text)).alias("text_bytes"),
         )
-        for feed in (*COLLECTIONS.values(), API_PAGES)
+        for feed, subject in subjects.items()
     )
 
 
+def _changed(load: Load, records: DataFrame, choose: Callable[..., DataFrame]) -> DataFrame:
+    """The distinct records of each key that was served in any other form than the one that landed last."""
+    landed = latest(load.candidates(load.table, records.select("key")).drop("payload"), ["key"], ["arrival_id"])
+    differing = lookup(records, landed, ["key", "digest"], "left_anti")
+    return load.materialize(choose(matching(records, differing, ["key"]), ["key", "digest"], _SERVED))
+
+
 def _land(load: Load, rows: DataFrame, order: Sequence[str]) -> None:
     """Append `rows`, numbered in `order` after everything that landed before. A column that they lack is null."""
     landed = load.cursors.get("rows_landed", 0)

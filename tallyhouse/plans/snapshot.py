@@ -214,7 +214,7 @@ class StoredSnapshot(Snapshot):
 
     @property
     def monthly_deliveries(self) -> DataFrame:
-        return marts.with_order_month(self._warehouse.read(tables.DM_DELIVERIES), self.orders)
+        return marts.by_stored_month(self._warehouse.read(tables.DM_DELIVERIES))
 
     @property
     def settlements(self) -> DataFrame:

@@ -1,45 +1,35 @@
-"""Staging: a copy of each source table, one row per key, as the source last sent it."""
+"""Staging: a copy of each source table, one row per key, as the source last sent it, and its valid records."""
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import ExitStack
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import lookback_start, timestamp
+from tallyhouse.functions.times import timestamp
 from tallyhouse.model import envelopes
 from tallyhouse.model.records import API_VERSION, DOCUMENT_VERSION, FIRST_ID, FIRST_TIME
 from tallyhouse.operators.constraints import first_broken
 from tallyhouse.operators.merges import earliest, latest, union_all
+from tallyhouse.operators.payloads import conform
 from tallyhouse.plans import tables
+from tallyhouse.plans.tables import FEED_OF, VALIDATED
+from tallyhouse.plans.validation import FIRST_RUN_DATE, envelope_type, store_checked
 from tallyhouse.runtime import concurrently
-from tallyhouse.sources import landing as feeds
 from tallyhouse.sources.landing import Landing
 from tallyhouse.store.table import Table
 from tallyhouse.store.warehouse import Load, Warehouse
 
-FIRST_RUN_DATE = date(2022, 1, 8)
 RANK_CHECKS = {"negative_percent": "bonus_percent >= 0", "name_too_long": "length(name) <= 2048"}
 
 # The cursor that holds the greatest (update time, key) staged, from which a poll of the source resumes.
 TIME_CURSOR = "newest_update"
 
-FEED_OF = {
-    tables.STG_BONUS_RANKS: feeds.BONUS_RANKS,
-    tables.STG_BONUS_USERS: feeds.BONUS_USERS,
-    tables.STG_BONUS_EVENTS: feeds.BONUS_OUTBOX,
-    tables.STG_RESTAURANTS: feeds.RESTAURANT_DOCS,
-    tables.STG_USERS: feeds.USER_DOCS,
-    tables.STG_ORDERS: feeds.ORDER_DOCS,
-    tables.STG_API_COURIERS: feeds.API_COURIERS,
-    tables.STG_API_RESTAURANTS: feeds.API_RESTAURANTS,
-    tables.STG_API_DELIVERIES: feeds.API_DELIVERIES,
-}
-
 
 def stage(
     warehouse: Warehouse, landing: Landing, targets: Iterable[Table] = tables.STAGING, run_date: date = FIRST_RUN_DATE
@@ -47,35 +37,54 @@ def stage(
     """Bring staging tables up to date with their feeds, each from its own cursor.
 
     The cursors follow the order of arrival, not the records' own times, so a late record is never skipped.
+    Tables that stand at the same point of one feed share a single pass over it, in which each payload is parsed once.
     """
-
-    def copy(table: Table) -> None:
+    readers = defaultdict(list)
+    for table in targets:
         feed = FEED_OF[table]
-        with warehouse.load(table) as load:
-            batch = load.take(landing, feed, start={"id": FIRST_ID} if feed.position == ("id",) else None)
-            if load.has_input:
-                merge_batch(load, batch, run_date)
-
-    concurrently(warehouse.spark, *(partial(copy, table) for table in targets))
-
-
-def merge_batch(load: Load, batch: DataFrame, run_date: date = FIRST_RUN_DATE) -> None:
-    """Merge source rows into a staging table by that table's rule. Merging them again changes nothing."""
+        readers[feed, str(warehouse.progress(table).cursors.get(feed.name))].append(table)
+    jobs = (partial(_take_in, warehouse, landing, group, run_date) for group in readers.values())
+    concurrently(warehouse.spark, *jobs)
+
+
+def _take_in(warehouse: Warehouse, landing: Landing, group: Sequence[Table], run_date: date) -> None:
+    feed, record = FEED_OF[group[0]], next((VALIDATED[table] for table in group if table in VALIDATED), None)
+    with ExitStack() as open_loads:
+        first, *others = (open_loads.enter_context(warehouse.load(table)) for table in group)
+        batch = first.take(landing, feed, start={"id": FIRST_ID} if feed.position == ("id",) else None)
+        if not first.has_input:
+            return
+        envelope = envelope_type(first, run_date)
+        rows = conform(batch, feed.text, (record or envelope).fields) if envelope else batch
+        for load in others:
+            load.take_same(first, feed)
+            rows = first.materialize(rows)
+
+        def write(load: Load) -> None:
+            if load.table in VALIDATED:
+                store_checked(load, batch, rows if envelope else record.parse(rows), run_date)
+            else:
+                _merge(load, envelope.wrap(rows) if envelope else rows)
+
+        concurrently(warehouse.spark, *(partial(write, load) for load in (first, *others)))
+
+
+def _merge(load: Load, rows: DataFrame) -> None:
+    """Merge source rows, or their envelopes, into a staging table by its rule. Merging them again changes nothing."""
     match load.table:
         case tables.STG_BONUS_RANKS:
-            ranks = batch.withColumn("reason", first_broken(RANK_CHECKS))
+            ranks = rows.withColumn("reason", first_broken(RANK_CHECKS))
             load.replace(load.warehouse.read_all(load.table, only=load.among(ranks.select("id"))), ranks)
         case tables.STG_BONUS_USERS | tables.STG_BONUS_EVENTS:
-            load.insert_absent(batch.dropDuplicates(["id"]))
+            load.insert_absent(rows.dropDuplicates(["id"]))
         case tables.STG_API_COURIERS | tables.STG_API_RESTAURANTS:
-            winners, seen = _winners(load, envelopes.list_envelopes(batch), earliest, API_VERSION)
+            winners, seen = _winners(load, rows, earliest, API_VERSION)
             load.insert_absent(winners)
             _count_taken(load, seen.get)
         case tables.STG_API_DELIVERIES:
-            since = load.cursors.setdefault("reaches_back_to", str(lookback_start(run_date)))
-            _upsert_envelopes(load, envelopes.delivery_envelopes(batch, since), API_VERSION)
+            _upsert_envelopes(load, rows, API_VERSION)
         case _:
-            _upsert_envelopes(load, envelopes.document_envelopes(batch), DOCUMENT_VERSION)
+            _upsert_envelopes(load, rows, DOCUMENT_VERSION)
 
 
 def _upsert_envelopes(load: Load, wrapped: DataFrame, version: Sequence[str]) -> None:
@@ -106,7 +115,7 @@ def _winners(
         last_update["object_id"].alias("last_key"),
     )
     sealed = envelopes.seal(winners.observe(seen, *tally))
-    return sealed if load.is_first else load.materialize(sealed), seen
+    return sealed if load.is_first or load.in_one_task else load.materialize(sealed), seen
 
 
 def _count_taken(load: Load, tally: Mapping[str, int]) -> None:

@@ -2,44 +2,48 @@
 
 from __future__ import annotations
 
+from tallyhouse.functions.money import MEASURE, MONEY
 from tallyhouse.model import records
-from tallyhouse.model.marts import COURIER_MONTH, RESTAURANT_DAY
+from tallyhouse.model.marts import COURIER_MONTH, LEDGER_MEASURES, RESTAURANT_DAY, SETTLEMENT_MEASURES
 from tallyhouse.model.records import RecordType
-from tallyhouse.sources.landing import BONUS_OUTBOX, BONUS_RANKS, BONUS_USERS
+from tallyhouse.sources import landing as feeds
 from tallyhouse.store.table import Table
 
 _VERSION = "update_ts timestamp_ntz, arrival_id bigint"
 _ARRIVAL = "arrival_id bigint, fetched_at timestamp_ntz"
+_REJECT = "reason string, raw_text string"
 _VALIDITY = "active_from timestamp_ntz, active_to timestamp_ntz"
 
 
 def _money(*columns: str) -> str:
-    return ", ".join(f"{column} decimal(14,2)" for column in columns)
+    return ", ".join(f"{column} {MONEY}" for column in columns)
+
+
+def _measures(count: str, *amounts: str) -> str:
+    return ", ".join([f"{count} bigint", *(f"{amount} {MEASURE}" for amount in amounts)])
 
 
 def _envelopes(name: str) -> Table:
     """The newest raw JSON of each key."""
     schema = "object_id string, arrival_id bigint, update_ts timestamp_ntz, object_value string"
-    return _quarantining(Table.of("stg", name, schema, "object_id"), "arrival_id")
+    table = Table.of("stg", name, schema, "object_id")
+    return table.setting_aside("rejects", f"arrival_id bigint, {_REJECT}", "arrival_id")
 
 
 def _valid_records(name: str, record: RecordType, envelope: str) -> Table:
-    """Every valid arrival, typed."""
+    """Every valid arrival, typed. Its rejects tell whether the raw staging table took them nonetheless."""
     fields = ", ".join(f"{field.name} {field.sql_type}" for field in record.fields)
-    return _quarantining(Table.of("stg", name, f"{envelope}, {fields}", record.row_id), record.row_id)
-
-
-def _quarantining(table: Table, row_id: str) -> Table:
-    return table.setting_aside("rejects", f"{row_id} bigint, reason string, raw_text string", row_id)
+    table = Table.of("stg", name, f"{envelope}, {fields}", record.row_id)
+    return table.setting_aside("rejects", f"{record.row_id} bigint, {_REJECT}, staged boolean")
 
 
 def _with_reasons(table: Table, label: str, reasons: str = "reason string") -> Table:
     return table.setting_aside(label, f"{table.schema}, {reasons}")
 
 
-STG_BONUS_RANKS = _with_reasons(Table.of("stg", "stg_bonus_ranks", BONUS_RANKS.schema, "id"), "rejects")
-STG_BONUS_USERS = Table.of("stg", "stg_bonus_users", BONUS_USERS.schema, "id")
-STG_BONUS_EVENTS = Table.of("stg", "stg_bonus_events", BONUS_OUTBOX.schema, "id")
+STG_BONUS_RANKS = _with_reasons(Table.of("stg", "stg_bonus_ranks", feeds.BONUS_RANKS.schema, "id"), "rejects")
+STG_BONUS_USERS = Table.of("stg", "stg_bonus_users", feeds.BONUS_USERS.schema, "id")
+STG_BONUS_EVENTS = Table.of("stg", "stg_bonus_events", feeds.BONUS_OUTBOX.schema, "id")
 STG_RESTAURANTS = _envelopes("stg_restaurants")
 STG_USERS = _envelopes("stg_users")
 STG_ORDERS = _envelopes("stg_orders")
@@ -76,17 +80,23 @@ DM_TIMESTAMPS = Table.of(
     "dds",
     "dm_timestamps",
     "timestamp_sk string, ts timestamp_ntz, year int, month int, day int, time string, date date",
+    "date",
     "ts",
 )
 DM_COURIERS = Table.of(
-    "dds", "dm_couriers", f"courier_sk string, courier_id string, courier_name string, {_VALIDITY}", "courier_id"
+    "dds",
+    "dm_couriers",
+    f"courier_sk string, courier_id string, courier_name string, {_VALIDITY}, arrival_id bigint",
+    "courier_id",
 )
 DM_ORDERS = _with_reasons(
     Table.of(
         "dds",
         "dm_orders",
-        f"order_sk string, restaurant_sk string, timestamp_sk string, user_sk string, {VALID_ORDERS.schema}",
+        f"order_sk string, restaurant_sk string, timestamp_sk string, user_sk string, {VALID_ORDERS.schema}, "
+        "order_month date",
         "order_key",
+        partitioned_by="order_month",
     ),
     "pending",
     "reason string, missing_key string",
@@ -96,9 +106,11 @@ DM_DELIVERIES = _with_reasons(
         "dds",
         "dm_deliveries",
         "delivery_sk string, courier_sk string, order_sk string, delivery_key string, courier_id string, "
-        f"order_key string, delivery_ts timestamp_ntz, address string, {_money('rate', 'sum', 'tip_sum')}, {_ARRIVAL}",
+        f"order_key string, delivery_ts timestamp_ntz, address string, {_money('rate', 'sum', 'tip_sum')}, {_ARRIVAL}, "
+        "order_month date",
         "delivery_key",
-        clustered_by="order_key",
+        partitioned_by="order_month",
+        clustered_by="courier_id",
     ),
     "pending",
     "reason string, missing_key string",
@@ -111,6 +123,7 @@ FCT_PRODUCT_SALES = _with_reasons(
         f"count int, {_money('price', 'total_sum', 'bonus_payment', 'bonus_grant')}",
         "event_id",
         "line_no",
+        clustered_by="order_key",
     ),
     "pending",
 )
@@ -119,9 +132,7 @@ SETTLEMENT_REPORT = _with_reasons(
     Table.of(
         "cdm",
         "settlement_report",
-        "restaurant_id string, restaurant_name string, settlement_date date, orders_count bigint, "
-        f"{_money('orders_total_sum', 'orders_bonus_payment_sum', 'orders_bonus_granted_sum')}, "
-        f"{_money('order_processing_fee', 'restaurant_reward_sum')}",
+        f"restaurant_id string, restaurant_name string, settlement_date date, {_measures(*SETTLEMENT_MEASURES)}",
         *RESTAURANT_DAY,
         clustered_by="settlement_date",
     ),
@@ -131,25 +142,24 @@ COURIER_LEDGER = _with_reasons(
     Table.of(
         "cdm",
         "courier_ledger",
-        "courier_id string, courier_name string, settlement_year int, settlement_month int, orders_count bigint, "
-        f"{_money('orders_total_sum', 'rate_avg', 'order_processing_fee')}, "
-        f"{_money('courier_order_sum', 'courier_tips_sum', 'courier_reward_sum')}",
+        "courier_id string, courier_name string, settlement_year int, settlement_month int, "
+        f"{_measures(*LEDGER_MEASURES)}",
         *COURIER_MONTH,
     ),
     "rejects",
 )
 
-STAGING = (
-    STG_BONUS_RANKS,
-    STG_BONUS_USERS,
-    STG_BONUS_EVENTS,
-    STG_RESTAURANTS,
-    STG_USERS,
-    STG_ORDERS,
-    STG_API_COURIERS,
-    STG_API_RESTAURANTS,
-    STG_API_DELIVERIES,
-)
+STAGING = {
+    STG_BONUS_RANKS: feeds.BONUS_RANKS,
+    STG_BONUS_USERS: feeds.BONUS_USERS,
+    STG_BONUS_EVENTS: feeds.BONUS_OUTBOX,
+    STG_RESTAURANTS: feeds.RESTAURANT_DOCS,
+    STG_USERS: feeds.USER_DOCS,
+    STG_ORDERS: feeds.ORDER_DOCS,
+    STG_API_COURIERS: feeds.API_COURIERS,
+    STG_API_RESTAURANTS: feeds.API_RESTAURANTS,
+    STG_API_DELIVERIES: feeds.API_DELIVERIES,
+}
 VALIDATED = {
     VALID_USERS: records.USER,
     VALID_RESTAURANTS: records.RESTAURANT,
@@ -158,6 +168,7 @@ VALIDATED = {
     VALID_COURIERS: records.COURIER,
     VALID_DELIVERIES: records.DELIVERY,
 }
+FEED_OF = STAGING | {table: record.feed for table, record in VALIDATED.items()}
 DIMENSIONS = (DM_USERS, DM_RESTAURANTS, DM_PRODUCTS, DM_TIMESTAMPS, DM_COURIERS)
 DETAIL = (*DIMENSIONS, DM_ORDERS, DM_DELIVERIES, FCT_PRODUCT_SALES)
 MARTS = (SETTLEMENT_REPORT, COURIER_LEDGER)

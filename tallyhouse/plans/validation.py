@@ -1,30 +1,52 @@
-"""Validation: parse each arrival once, keep the valid ones typed, and quarantine the rest with a reason.
+"""Validation: keep every valid arrival typed, and quarantine the rest with a reason.
 
 The raw staging tables hold only the newest readable version of a key. That is not enough for the detail
 layer, where an invalid version must not displace a valid one and products outlive their menus. So staging
-also keeps every valid version, and the detail layer reads those.
+also keeps every valid version, and the detail layer reads nothing else. Both kinds of table take the same
+rows: what the raw one leaves out is set aside here too.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.times import lookback_start
+from tallyhouse.model import envelopes
+from tallyhouse.model.envelopes import EnvelopeType
 from tallyhouse.operators.merges import absent, additions, union_all
-from tallyhouse.plans.tables import VALIDATED
-from tallyhouse.sources.landing import Landing
+from tallyhouse.plans.tables import FEED_OF, STG_API_DELIVERIES, VALID_DELIVERIES, VALIDATED
+from tallyhouse.sources import landing as feeds
 from tallyhouse.store.table import Table
 from tallyhouse.store.warehouse import Load, Warehouse
 
+# With this run date, a first load reaches back to the start of the warehouse's history.
+FIRST_RUN_DATE = date(2022, 1, 8)
+
 # Set once a stream has fed the table. From then on, rows past the cursor may have been seen before.
 _STREAMED = "streamed"
+_LOWER_BOUND = "reaches_back_to"
 
+_ENVELOPES = {
+    **dict.fromkeys((feeds.USER_DOCS, feeds.RESTAURANT_DOCS, feeds.ORDER_DOCS), envelopes.DOCUMENTS),
+    feeds.API_COURIERS: envelopes.COURIERS,
+    feeds.API_RESTAURANTS: envelopes.LISTED_RESTAURANTS,
+}
 
-def validate_feed(warehouse: Warehouse, table: Table, landing: Landing) -> None:
-    """Validate the rows that have landed since the table's cursor."""
-    with warehouse.load(table) as load:
-        batch = load.take(landing, VALIDATED[table].feed)
-        if load.has_input:
-            _validate(load, batch)
+
+def envelope_type(load: Load, run_date: date = FIRST_RUN_DATE) -> EnvelopeType | None:
+    """What staging takes of the load's feed; None for a table that is copied whole.
+
+    The first load of either delivery table fixes for both, and for good, how far back they reach.
+    """
+    if FEED_OF[load.table] != feeds.API_DELIVERIES:
+        return _ENVELOPES.get(FEED_OF[load.table])
+    saved = map(load.warehouse.progress, (STG_API_DELIVERIES, VALID_DELIVERIES))
+    fixed = (progress.cursors.get(_LOWER_BOUND) for progress in saved)
+    load.cursors[_LOWER_BOUND] = next(filter(None, fixed), str(lookback_start(run_date)))
+    return envelopes.deliveries_since(load.cursors[_LOWER_BOUND])
 
 
 def validate_batch(warehouse: Warehouse, table: Table, batch: DataFrame, row_count: int) -> None:
@@ -32,12 +54,13 @@ def validate_batch(warehouse: Warehouse, table: Table, batch: DataFrame, row_cou
     with warehouse.load(table) as load:
         load.receive(row_count)
         load.cursors[_STREAMED] = True
-        _validate(load, batch)
+        store_checked(load, batch, VALIDATED[table].parse(batch))
 
 
-def _validate(load: Load, batch: DataFrame) -> None:
-    record = VALIDATED[load.table]
-    checked = record.check(batch)
+def store_checked(load: Load, batch: DataFrame, parsed: DataFrame, run_date: date = FIRST_RUN_DATE) -> None:
+    """Add the records of `batch`, which `parsed` holds typed, to a table of valid records or to its rejects."""
+    record, envelope = VALIDATED[load.table], envelope_type(load, run_date)
+    checked = record.check_staged(parsed, envelope.takes() if envelope else F.lit(True))
     if load.cursors.get(_STREAMED) and not load.is_first:
         ids = batch.select(record.feed.position[0]).toDF(record.row_id)
         seen = union_all(load.with_keys_of(part, ids).select(record.row_id) for part in load.table.parts)

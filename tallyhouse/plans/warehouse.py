@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +12,8 @@ from tallyhouse.operators.merges import union_all
 from tallyhouse.plans import tables
 from tallyhouse.plans.detail import load_detail
 from tallyhouse.plans.marts import refresh_marts
-from tallyhouse.plans.staging import FIRST_RUN_DATE, stage
-from tallyhouse.runtime import concurrently
+from tallyhouse.plans.staging import stage
+from tallyhouse.plans.validation import FIRST_RUN_DATE
 from tallyhouse.sources.landing import Landing
 from tallyhouse.store.warehouse import Warehouse
 
@@ -36,8 +35,7 @@ def run_warehouse(
     Bad rows are quarantined and rows without a parent wait; neither stops the run. After a failure, run it
     again: every workflow resumes from its own saved progress. Without a `tariff`, the marts keep theirs.
     """
-    validation = partial(load_detail, warehouse, landing, tables.VALIDATED)
-    concurrently(warehouse.spark, partial(stage, warehouse, landing, run_date=run_date), validation)
+    stage(warehouse, landing, tables.FEED_OF, run_date)
     load_detail(warehouse, None)
     refresh_marts(warehouse, tariff=tariff)
 

@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import MONEY, STANDARD_TARIFF, Tariff, as_total
+from tallyhouse.functions.money import STANDARD_TARIFF, Tariff, as_shown, as_total, round_money
 from tallyhouse.model.marts import COURIER_MONTH, courier_months, ledger_month_start, with_order_month
 from tallyhouse.model.records import API_VERSION, COURIER, DELIVERY
 from tallyhouse.operators.lookups import lookup
@@ -47,7 +47,7 @@ def reward_comparison(deliveries: DataFrame, tariff: Tariff = STANDARD_TARIFF) -
         *COURIER_MONTH,
         on_tips.alias("reward_documented"),
         on_both.alias("reward_as_coded"),
-        (on_tips - on_both).cast(MONEY).alias("difference"),
+        round_money(on_tips - on_both).alias("difference"),
     )
 
 
@@ -97,7 +97,7 @@ def tiered_payout(spark: SparkSession, source: Source) -> DataFrame:
 def courier_reward(spark: SparkSession, source: Source) -> DataFrame:
     """The two ways of charging the payment fee, side by side for each courier and month."""
     data = snapshot_of(spark, source)
-    return reward_comparison(data.monthly_deliveries, data.tariff)
+    return as_shown(reward_comparison(data.monthly_deliveries, data.tariff))
 
 
 def courier_tier_moves(spark: SparkSession, source: Source) -> DataFrame:
@@ -109,7 +109,7 @@ def courier_tier_moves(spark: SparkSession, source: Source) -> DataFrame:
 def ledger_restatements(spark: SparkSession, source: Source) -> DataFrame:
     """The adjustment owed to each courier for deliveries that arrived or were corrected after the month closed."""
     data = snapshot_of(spark, source)
-    return restatements(data.valid(DELIVERY), data.orders, data.known(COURIER, "courier_id"), data.tariff)
+    return as_shown(restatements(data.valid(DELIVERY), data.orders, data.known(COURIER, "courier_id"), data.tariff))
 
 
 def _of_tier(values: Iterable[object]) -> Column:

@@ -10,7 +10,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import TOTAL, as_total, total_of
+from tallyhouse.functions.money import TOTAL, as_shown, as_total, total_of
 from tallyhouse.functions.times import month_start
 from tallyhouse.model.facts import IS_CLOSED
 from tallyhouse.model.marts import RESTAURANT_DAY, closed_orders
@@ -135,12 +135,12 @@ def restaurant_statements(
 
 def settlement_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Each restaurant's daily settlement without gaps, with its seven-day sum and running total."""
-    return daily_trend(snapshot_of(spark, source).settlements)
+    return as_shown(daily_trend(snapshot_of(spark, source).settlements))
 
 
 def restaurant_transfers(spark: SparkSession, source: Source) -> DataFrame:
     """What to transfer to each restaurant per day, once negative days are set off against later ones."""
-    return net_transfers(snapshot_of(spark, source).settlements)
+    return as_shown(net_transfers(snapshot_of(spark, source).settlements))
 
 
 def top_products(spark: SparkSession, source: Source, places: int = 5) -> DataFrame:

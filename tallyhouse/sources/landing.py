@@ -80,16 +80,20 @@ class Landing:
 
     def read(self, feed: Feed) -> DataFrame:
         """The visible rows of a feed, with its declared schema."""
-        if feed in self._elsewhere:
-            rows = self._elsewhere[feed]
-        else:
-            rows = self.spark.read.schema(feed.schema).parquet(self.location(feed))
+        rows = self._landed(feed)
         if self.as_of is None:
             return rows
         if feed in POLLED_FEEDS:
             return rows.where(F.col("fetched_at") < timestamp(self.as_of))
         return _committed_before(rows, self.as_of) if feed == BONUS_OUTBOX else rows
 
+    def first_withheld(self, feed: Feed) -> int | None:
+        """The lowest id among the polled rows that `as_of` hides, if there are any."""
+        if self.as_of is None or feed not in POLLED_FEEDS:
+            return None
+        later = self._landed(feed).where(F.col("fetched_at") >= timestamp(self.as_of))
+        return later.agg(F.min(feed.position[0])).collect()[0][0]
+
     def read_stream(self, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
         """The files of a feed's folder as they arrive."""
         reader = self.spark.readStream.schema(feed.schema)
@@ -97,6 +101,11 @@ class Landing:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(self.location(feed))
 
+    def _landed(self, feed: Feed) -> DataFrame:
+        if feed in self._elsewhere:
+            return self._elsewhere[feed]
+        return self.spark.read.schema(feed.schema).parquet(self.location(feed))
+
 
 def _committed_before(outbox: DataFrame, day: date) -> DataFrame:
     """The outbox has no arrival time, but nothing after the first event of `day` can have come before it."""

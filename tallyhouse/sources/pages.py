@@ -75,6 +75,17 @@ def scan_outcomes(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     return stops.withColumn("cause", F.nullif("cause", F.lit("end")))
 
 
+def shifted_scans(pages: DataFrame, key: str, overlap: int) -> DataFrame:
+    """The scans, of pages that `overlap`, in which a full page shares no record `key` with the next.
+
+    The resource then moved by more than the overlap between the two requests, and records may have slipped through.
+    """
+    keys = pages.select(*SCAN, "page_offset", F.col("records")[key].alias("keys"))
+    following = keys.selectExpr(*SCAN, f"page_offset - {PAGE_SIZE - overlap} AS page_offset", "keys AS next_keys")
+    neighbours = keys.where(F.size("keys") >= PAGE_SIZE).join(following, [*SCAN, "page_offset"])
+    return neighbours.where(F.lit(overlap > 0) & ~F.arrays_overlap("keys", "next_keys")).select(*SCAN).distinct()
+
+
 def page_records(pages: DataFrame, records: ColumnOrName = "records") -> DataFrame:
     """One row per element of each page's `records`, with its `item_no` from 0."""
     items = pages.select("*", F.posexplode(records).alias("item_no", "record"))

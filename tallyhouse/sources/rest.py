@@ -99,18 +99,20 @@ class HttpTransport:
             return UNREACHABLE, None
 
 
-def fetch_pages(scans: DataFrame, transport: Transport, page_size: int, readers: int = 4) -> DataFrame:
+def fetch_pages(scans: DataFrame, transport: Transport, page_size: int, readers: int, overlap: int = 0) -> DataFrame:
     """The responses to the reads listed in `scans` (scan_id, endpoint, from_ts), errors included.
 
     Reader r of a scan asks for the pages r, r + readers, ... until one holds no records, so the length of the
-    resource needn't be known. Every evaluation asks the service again: store the result before using it.
+    resource needn't be known. Each page begins `overlap` records before the end of the one before.
+    Every evaluation asks the service again: store the result before using it.
     """
 
     def responses(lanes: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for lane in (row for batch in lanes for row in batch.to_pylist()):
             for page in count(lane.pop("reader"), readers):
-                status, body = transport(PageRequest(**lane, page_offset=page * page_size, page_size=page_size))
-                yield {**lane, "page_offset": page * page_size, "http_status": status, "body": body}
+                offset = page * (page_size - overlap)
+                status, body = transport(PageRequest(**lane, page_offset=offset, page_size=page_size))
+                yield {**lane, "page_offset": offset, "http_status": status, "body": body}
                 if status >= 400 or not _holds_records(body):
                     break
 
@@ -120,7 +122,7 @@ def fetch_pages(scans: DataFrame, transport: Transport, page_size: int, readers:
             yield pa.RecordBatch.from_pylist(chunk, _ARROW_SCHEMA)
 
     lanes = scans.select("scan_id", "endpoint", "from_ts", F.explode(F.lit(list(range(readers)))).alias("reader"))
-    tasks = scans.sparkSession.sparkContext.defaultParallelism
+    tasks = max(scans.sparkSession.sparkContext.defaultParallelism, readers)
     oldest_first = lanes.repartitionByRange(tasks, "scan_id", "endpoint", "reader").sortWithinPartitions("scan_id")
     return oldest_first.mapInArrow(fetch, RESPONSE_SCHEMA)
 

@@ -18,8 +18,8 @@ class Table:
     """A stored table, unique on `key`, whose first column is never null.
 
     `workflow` is the folder of the one workflow that writes it. If the table has one `aside`, the workflow
-    puts rows that carry a `reason` there instead, in the same pass. Compaction cuts the files by `key`, or by
-    `clustered_by` where that is the column which later loads look up.
+    puts rows that carry a `reason` there instead, in the same pass. Files are ordered by `key`, or by `clustered_by`
+    where that is the column which later loads look up, and are kept in one folder per value of `partitioned_by`.
     """
 
     workflow: str
@@ -28,21 +28,32 @@ class Table:
     key: tuple[str, ...]
     aside: Table | None = None
     clustered_by: str | None = None
+    partitioned_by: str | None = None
 
     @classmethod
-    def of(cls, layer: str, name: str, schema: str, *key: str, clustered_by: str | None = None) -> Table:
+    def of(cls, layer: str, name: str, schema: str, *key: str, **layout: str) -> Table:
         """A table with a workflow of its own in `layer`."""
-        return cls(f"{layer}/{name}", name, schema, key, clustered_by=clustered_by)
+        return cls(f"{layer}/{name}", name, schema, key, **layout)
 
     def setting_aside(self, label: str, schema: str, *key: str) -> Table:
         """This table with a second one, `<name>_<label>`, for rejected or waiting rows, by default on the same key."""
-        return replace(self, aside=Table(self.workflow, f"{self.name}_{label}", schema, key or self.key))
+        return replace(self, aside=replace(self, name=f"{self.name}_{label}", schema=schema, key=key or self.key))
 
     @property
     def parts(self) -> tuple[Table, ...]:
         """The table itself and, if it has one, the table for the rows set aside."""
         return (self, self.aside) if self.aside else (self,)
 
+    @property
+    def partitioning(self) -> tuple[str, ...]:
+        """The column that names the table's folders, if any."""
+        return (self.partitioned_by,) if self.partitioned_by else ()
+
+    @property
+    def layout(self) -> tuple[str, ...]:
+        """The columns in whose order the rows are stored."""
+        return (*self.partitioning, self.clustered_by or self.key[0])
+
     @cached_property
     def columns(self) -> dict[str, str]:
         """The SQL type of each column."""

@@ -18,17 +18,18 @@ import logging
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import asdict
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import merges
-from tallyhouse.operators.cursors import Cursor, take_batch
+from tallyhouse.operators.cursors import Cursor, past, take_batch
 from tallyhouse.operators.merges import ADDED, CHANGE, RETRACTED
 from tallyhouse.runtime import configure, scratch_folder
 from tallyhouse.sources.landing import Feed, Landing
 from tallyhouse.store.files import Journal, names_in, temporary_copy
+from tallyhouse.store.probes import RowFilter, key_filter, shared_columns
 from tallyhouse.store.table import Folders, Progress, Table
 
 log = logging.getLogger(__name__)
@@ -37,12 +38,26 @@ log = logging.getLogger(__name__)
 MOST_LOADS = 48
 # A load is small if the tables that it works with hold this many times the rows that are new to it.
 SMALL_LOAD_RATIO = 10
-# The most that a small load broadcasts to spare a table its shuffle, and the session setting that overrides it.
-KEY_BROADCAST_BYTES = 256 * 1024 * 1024
-KEY_BROADCAST_SETTING = "spark.tallyhouse.keyBroadcastBytes"
+# A small load works on so few new rows, and probes a table of so few, in a single task, which needs no shuffle.
+ONE_TASK_ROWS = 10_000
+ONE_TASK_PROBE_ROWS = 1_000_000
+# A page is the least that a reader can skip, and so what it costs to look up one key in a file.
+PAGE_ROWS = 512
 
-# Keeps some of a table's rows, going by each row's own values.
-RowFilter = Callable[[DataFrame], DataFrame]
+# In a feed's cursor, the id up to which every row has been read.
+_READ_THROUGH = "read_through"
+# Joins two sides that are in a single task where they are; a broadcast would take a job of its own.
+_IN_PLACE = "shuffle_hash"
+
+
+@dataclass(frozen=True)
+class _InOneTask:
+    """A filter whose few rows end up in a single task."""
+
+    keep: RowFilter
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        return self.keep(rows).coalesce(1)
 
 
 class Warehouse:
@@ -127,9 +142,8 @@ class Warehouse:
             for part in table.parts:
                 retracted = self._scan(part, part.pick_folders(folders, "retracted"))
                 changes.append(merges.retractions(merges.earliest(retracted, part.key, ["_load"])))
-        clustering = [table.clustered_by] if table.clustered_by else []
-        keys = dict.fromkeys(column for part in table.parts for column in part.key)
-        load.write(merges.union_all(changes).repartitionByRange(*clustering, *keys))
+        order = dict.fromkeys([*table.layout, *(column for part in table.parts for column in part.key)])
+        load.write(merges.union_all(changes).repartitionByRange(*order))
         self.save_progress(table, Progress(load.number, load.cursors, folders=keep | load.written))
 
     def unused_folders(self, table: Table, followers: Iterable[Progress]) -> list[str]:
@@ -161,7 +175,13 @@ class Warehouse:
         if table.pick_folders(folders, "retracted"):
             retracted, (first, *others) = scan("retracted"), table.key
             same_key = [added[first] == retracted[first], *(added[name].eqNullSafe(retracted[name]) for name in others)]
-            added = added.join(retracted, [*same_key, added["_load"] < retracted["_load"]], "left_anti")
+            undone = [*same_key, added["_load"] < retracted["_load"]]
+            if isinstance(only, _InOneTask):
+                # The optimiser would move an anti join back before the rows are gathered.
+                paired = added.join(retracted.hint(_IN_PLACE), undone, "left")
+                added = paired.where(retracted["_load"].isNull()).select(added["*"])
+            else:
+                added = added.join(retracted, undone, "left_anti")
         return added.drop("_load", "_part")
 
     def _scan(self, table: Table, folders: Folders) -> DataFrame:
@@ -169,14 +189,15 @@ class Warehouse:
         if not folders:
             return self.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
         base = f"{self.root}/{table.workflow}"
-        return self.spark.read.load([f"{base}/{folder}" for folder in folders], "parquet", schema, basePath=base)
+        rows = self.spark.read.load([f"{base}/{folder}" for folder in folders], "parquet", schema, basePath=base)
+        return rows.selectExpr(*table.columns, "_load", "_part") if table.partitioned_by else rows
 
 
 class Load:
     """One run of a workflow: it takes in what is new, looks up the stored rows concerned, and writes once.
 
     Ask for all of the input first, because its size decides how stored rows are found. A backfill joins whole
-    tables. A small load instead scans them for its keys, within the range of those keys, and moves only the matches.
+    tables. A small load instead reads only the folders, files and pages that can hold its keys.
     """
 
     def __init__(self, warehouse: Warehouse, table: Table) -> None:
@@ -207,92 +228,102 @@ class Load:
         """Whether the input is only a sliver of what is stored."""
         return not self.is_first and sum(self._new_rows.values()) * SMALL_LOAD_RATIO < sum(self._stored_rows.values())
 
+    @property
+    def in_one_task(self) -> bool:
+        """Whether the load is small, and even its tables are so small that more tasks would only add shuffles."""
+        few_stored = max(self._stored_rows.values()) <= ONE_TASK_PROBE_ROWS
+        return self.is_small and few_stored and sum(self._new_rows.values()) <= ONE_TASK_ROWS
+
     def progress(self) -> Progress:
         """The workflow's progress once this load counts."""
         return Progress(self.number, self.cursors, self.counts, self.before.folders | self.written, self.written)
 
     def take(self, landing: Landing, feed: Feed, start: Cursor | None = None) -> DataFrame:
-        """The feed's rows past the workflow's cursor, which begins at `start`."""
-        cursor = self.cursors.get(feed.name, start or {})
-        batch, row_count, reached = take_batch(landing.read(feed), feed.position, cursor)
+        """The feed's rows past the workflow's cursor, which begins at `start`.
+
+        Ids grow as rows land, so a bound on the id alone lets the scan skip all older files. Only a replay can leave
+        rows with lower ids for later, and then the bound stays below those.
+        """
+        cursor, id_column = dict(self.cursors.get(feed.name, start or {})), feed.position[0]
+        unread = past(landing.read(feed), {id_column: cursor.pop(_READ_THROUGH)} if _READ_THROUGH in cursor else {})
+        batch, row_count, reached = take_batch(unread, feed.position, cursor)
         self.counts["rows_read"] = self._new_rows[feed.name] = row_count
         if row_count:
-            self.cursors[feed.name] = reached
+            withheld = landing.first_withheld(feed)
+            through = reached[id_column] if withheld is None else min(reached[id_column], withheld - 1)
+            self.cursors[feed.name] = {**reached, _READ_THROUGH: through}
         return batch
 
+    def take_same(self, other: Load, feed: Feed) -> None:
+        """Count as this load's input what another load took of a feed, starting from the same cursor."""
+        self.receive(other.counts["rows_read"])
+        self.cursors[feed.name] = other.cursors[feed.name]
+
     def receive(self, row_count: int) -> None:
         """Count rows as input that no cursor of this workflow selected, such as a stream's micro-batch."""
         self.counts["rows_read"] = self._new_rows["received"] = row_count
 
     def changes(self, source: Table) -> DataFrame:
         """The changes to another table since this workflow last looked at it."""
-        return self.warehouse.changes(source, self._follow(source))
+        return self._follow(source, self.warehouse.changes)
 
     def arrivals(self, source: Table) -> DataFrame:
         """The rows added to another table since this workflow last looked at it."""
-        return self.warehouse.added(source, self._follow(source))
+        return self._follow(source, self.warehouse.added)
 
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once, into scratch files that last until the load ends."""
-        return self.cleanup.enter_context(temporary_copy(rows))
+        counted = Observation()
+        copy = self.cleanup.enter_context(temporary_copy(rows.observe(counted, F.count("*").alias("rows"))))
+        return self._sized(copy, counted.get["rows"])
 
     def pin(self, rows: DataFrame) -> DataFrame:
         """Materialize costly `rows` if the load is small, because it then reads them again for their keys."""
         return self.materialize(rows) if self.is_small else rows
 
-    def near(self, keys: DataFrame) -> RowFilter:
-        """A filter by which a small load skips the files outside the range that `keys` spans."""
-        in_range = merges.measure_keys(keys).in_range if self.is_small else F.lit(True)
-        return lambda rows: rows.where(in_range)
-
     def among(self, keys: DataFrame) -> RowFilter:
-        """A filter for the rows that agree with a row of `keys` in all of its columns.
-
-        A small load measures its keys and broadcasts them if they fit. Otherwise the rows in their range are shuffled.
-        """
+        """A filter for the rows that agree with a row of `keys` in all columns that both have."""
         if not self.is_small:
-            return lambda rows: merges.matching(rows, keys, keys.columns)
-        span = merges.measure_keys(keys)
-        limit = int(self.warehouse.spark.conf.get(KEY_BROADCAST_SETTING, str(KEY_BROADCAST_BYTES)))
-        if span.size_bytes <= limit:
-            return lambda rows: rows.where(span.in_range).join(F.broadcast(keys), keys.columns, "left_semi")
-        return lambda rows: merges.matching(rows.where(span.in_range), keys, keys.columns)
+            return lambda rows: merges.matching(rows, keys, shared_columns(keys, rows))
+        probe = key_filter(keys)
+        return _InOneTask(probe) if self.in_one_task else probe
+
+    def around(self, keys: DataFrame) -> RowFilter:
+        """A filter for at least the rows `among` the keys. A large load is better off reading all."""
+        return self.among(keys) if self.is_small else lambda rows: rows
 
     def matching(self, table: Table, keys: DataFrame) -> DataFrame:
         """The rows of `table` that are `among` the keys."""
         return self.warehouse.read(table, only=self.among(keys))
 
-    def candidates(self, table: Table, *key_sets: DataFrame) -> DataFrame:
-        """At least the rows of `table` that match any of `key_sets`. A row that matches several may come twice."""
-        if not self.is_small:
-            return self.warehouse.read(table)
-        return merges.union_all(self.matching(table, keys) for keys in key_sets)
+    def candidates(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The rows of `table` that are `around` the keys."""
+        return self.warehouse.read(table, only=self.around(keys))
 
     def with_keys_of(self, table: Table, rows: DataFrame) -> DataFrame:
         """At least the rows of `table` whose key occurs in `rows`."""
         return self.candidates(table, rows.select(*table.key))
 
+    def parents_of(self, rows: DataFrame, *parents: Table) -> list[DataFrame]:
+        """`with_keys_of` for several tables, from one look at `rows`."""
+        wanted = self.around(rows.select(*(name for parent in parents for name in parent.key)))
+        return [self.warehouse.read(parent, only=wanted) for parent in parents]
+
     def insert_absent(self, rows: DataFrame) -> None:
-        """Add the rows, one per key, whose key isn't stored yet. A stored row is never replaced."""
-        if not self.is_first:
-            rows = merges.union_all(self._absent(table, rows) for table in self._routes)
-        self.write(merges.additions(rows))
+        """Add the rows, one per key, whose key isn't stored yet, and those set aside. No stored row is replaced."""
+        self._merge(rows, lambda stored, batch: merges.additions(merges.absent(stored, batch, self.table.key)))
 
     def upsert(self, rows: DataFrame, version: Sequence[str], bulky: Iterable[str] = ()) -> None:
-        """Merge in rows, one per key, where their `version` exceeds the stored one; set-aside rows are inserted once.
+        """Merge in rows, one per key, where their `version` exceeds the stored one, and add those set aside.
 
         The `bulky` columns of stored rows are never read, and so are null in their retractions.
         """
-        if self.is_first:
-            self.write(merges.additions(rows))
-            return
-        accepted = rows.where(self._routes[self.table])
-        unread = {name: F.lit(None).cast(self.table.columns[name]) for name in bulky}
-        stored = self.with_keys_of(self.table, accepted).withColumns(unread)
-        changes = [merges.upsert_changes(stored, accepted, self.table.key, version)]
-        if self.table.aside:
-            changes.append(merges.additions(self._absent(self.table.aside, rows)))
-        self.write(merges.union_all(changes))
+
+        def changes(stored: DataFrame, batch: DataFrame) -> DataFrame:
+            unread = {name: F.lit(None).cast(self.table.columns[name]) for name in bulky}
+            return merges.upsert_changes(stored.withColumns(unread), batch, self.table.key, version)
+
+        self._merge(rows, changes)
 
     def replace(self, old: DataFrame, new: DataFrame) -> None:
         """Put `new` in the place of the stored rows `old`. Rows that stay the same are not written again."""
@@ -322,23 +353,45 @@ class Load:
         path = f"{self.warehouse.root}/{self.table.workflow}/{folder}"
 
         observed = Observation()
-        changes.selectExpr(*columns).observe(observed, *tallies).write.parquet(path, partitionBy="_part")
+        self._writer(changes.selectExpr(*columns).observe(observed, *tallies)).parquet(path)
         self.counts.update(observed.get)
         on_disk = names_in(self.warehouse.spark, path)
         self.written = {f"{folder}/_part={part}": self.counts[part] for part in parts if f"_part={part}" in on_disk}
 
-    def _absent(self, table: Table, rows: DataFrame) -> DataFrame:
-        batch = rows.where(self._routes[table])
-        return merges.absent(self.with_keys_of(table, batch), batch, table.key)
-
-    def _follow(self, source: Table) -> Folders:
+    def _merge(self, rows: DataFrame, changes: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Rows are set aside under the id of their arrival, which a cursor lets through only once."""
+        if self.is_first:
+            self.write(merges.additions(rows))
+            return
+        accepted, *set_aside = (rows.where(route) for route in self._routes.values())
+        stored = self.with_keys_of(self.table, accepted)
+        merged = changes(stored.hint(_IN_PLACE) if self.in_one_task else stored, accepted)
+        self.write(merges.union_all([merged, *map(merges.additions, set_aside)]))
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        """Numeric ids come in order by themselves. Where the key isn't what orders a file, a Bloom filter finds it."""
+        table, options = self.table, {"parquet.page.row.count.limit": PAGE_ROWS}
+        if table.columns[table.layout[0]] != "bigint":
+            rows = rows.sortWithinPartitions("_part", *table.layout)
+        if table.clustered_by and table.columns[table.key[0]] == "string":
+            options[f"parquet.bloom.filter.enabled#{table.key[0]}"] = True
+            options["parquet.bloom.filter.adaptive.enabled"] = True
+        return rows.write.options(**options).partitionBy("_part", *table.partitioning)
+
+    def _follow(self, source: Table, read: Callable[[Table, Folders], DataFrame]) -> DataFrame:
         new = self.warehouse.written_since(source, self.before.cursors.get(source.workflow, 0))
         progress = self.warehouse.progress(source)
         if progress.load:
             self.cursors[source.workflow] = progress.load
         self._new_rows[source.name] = sum(source.pick_folders(new, "added", "retracted").values())
         self._stored_rows[source.workflow] = sum(progress.folders.values())
-        return new
+        return self._sized(read(source, new), self._new_rows[source.name])
+
+    def _sized(self, rows: DataFrame, row_count: int) -> DataFrame:
+        """Tell Spark what only the load knows: no rows need no job at all, and a few need no shuffle."""
+        if row_count == 0:
+            return rows.limit(0)
+        return rows.coalesce(1) if row_count <= ONE_TASK_ROWS and not self.is_first else rows
 
 
 def _load_prefix(number: int) -> str:

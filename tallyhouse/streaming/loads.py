@@ -1,12 +1,12 @@
 """Streams that keep the warehouse's own tables current.
 
-Orders, payments and deliveries are streamed. The slower feeds (users, restaurants, couriers) are taken as they
-stand in the warehouse; pass `slow_feeds` to have them topped up from a landing area with every micro-batch.
+A stream watches every feed that its tables are built from, so a late user, restaurant or courier wakes it just as a
+new order does.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,14 +15,11 @@ from tallyhouse.model.records import FIRST_ID
 from tallyhouse.plans import tables
 from tallyhouse.plans.detail import load_detail, with_ancestors
 from tallyhouse.plans.marts import FACTS, refresh_marts
-from tallyhouse.plans.staging import merge_batch
 from tallyhouse.sources.landing import BONUS_OUTBOX, Feed, Landing
 from tallyhouse.store.table import Table
 from tallyhouse.store.warehouse import Warehouse
 from tallyhouse.streaming.runner import CATCH_UP, Batch, Pace, follow_feeds, follow_records
 
-_ORDERS_AND_PAYMENTS = (tables.VALID_ORDERS, tables.VALID_PAYMENTS)
-
 
 def follow_outbox(warehouse: Warehouse, inbox: Landing, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Stage every outbox event exactly once, however often it comes and wherever the stream is restarted."""
@@ -31,48 +28,37 @@ def follow_outbox(warehouse: Warehouse, inbox: Landing, pace: Pace = CATCH_UP) -
         events, row_count = batches[BONUS_OUTBOX]
         with warehouse.load(tables.STG_BONUS_EVENTS) as load:
             load.receive(row_count)
-            merge_batch(load, events.where(F.col("id") > FIRST_ID))
+            load.insert_absent(events.where(F.col("id") > FIRST_ID).dropDuplicates(["id"]))
 
     return follow_feeds(tables.STG_BONUS_EVENTS.name, warehouse, inbox, [BONUS_OUTBOX], handle, pace)
 
 
-def follow_sales(
-    warehouse: Warehouse, inbox: Landing, pace: Pace = CATCH_UP, slow_feeds: Landing | None = None
-) -> StreamingQuery:
-    """Keep the sales fact current while orders and payments arrive in either order."""
-    return _follow(tables.FCT_PRODUCT_SALES, _ORDERS_AND_PAYMENTS, warehouse, inbox, pace, slow_feeds)
+def follow_sales(warehouse: Warehouse, inbox: Landing, pace: Pace = CATCH_UP) -> StreamingQuery:
+    """Keep the sales fact current while orders, payments and their parents arrive in any order."""
+    return _follow(warehouse, inbox, pace, tables.FCT_PRODUCT_SALES)
 
 
-def follow_settlements(
-    warehouse: Warehouse, inbox: Landing, pace: Pace = CATCH_UP, slow_feeds: Landing | None = None
-) -> StreamingQuery:
+def follow_settlements(warehouse: Warehouse, inbox: Landing, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep the daily restaurant settlements current as payments, cancellations and moved orders arrive."""
-    return _follow(tables.SETTLEMENT_REPORT, _ORDERS_AND_PAYMENTS, warehouse, inbox, pace, slow_feeds)
+    return _follow(warehouse, inbox, pace, tables.SETTLEMENT_REPORT)
+
+
+def follow_ledger(warehouse: Warehouse, inbox: Landing, pace: Pace = CATCH_UP) -> StreamingQuery:
+    """Keep the courier ledger current as deliveries and their corrections arrive."""
+    return _follow(warehouse, inbox, pace, tables.COURIER_LEDGER)
 
 
-def follow_ledger(
-    warehouse: Warehouse, inbox: Landing, pace: Pace = CATCH_UP, slow_feeds: Landing | None = None
-) -> StreamingQuery:
-    """Keep the courier ledger current as deliveries and their corrections arrive. Orders count as a slow feed here."""
-    return _follow(tables.COURIER_LEDGER, [tables.VALID_DELIVERIES], warehouse, inbox, pace, slow_feeds)
+def follow_marts(warehouse: Warehouse, inbox: Landing, pace: Pace = CATCH_UP) -> StreamingQuery:
+    """Keep both marts current from one detail layer, as all six feeds arrive."""
+    return _follow(warehouse, inbox, pace, *tables.MARTS)
 
 
-def _follow(
-    target: Table,
-    streamed: Sequence[Table],
-    warehouse: Warehouse,
-    inbox: Landing,
-    pace: Pace,
-    slow_feeds: Landing | None,
-) -> StreamingQuery:
-    fact = FACTS.get(target, target)
-    polled = with_ancestors([fact]).intersection(tables.VALIDATED).difference(streamed)
+def _follow(warehouse: Warehouse, inbox: Landing, pace: Pace, *targets: Table) -> StreamingQuery:
+    facts = [FACTS.get(target, target) for target in targets]
+    streamed = [table for table in tables.VALIDATED if table in with_ancestors(facts)]
 
     def refresh() -> None:
-        if slow_feeds is not None:
-            load_detail(warehouse, slow_feeds, polled)
-        load_detail(warehouse, None, [fact])
-        if target != fact:
-            refresh_marts(warehouse, [target])
+        load_detail(warehouse, None, facts)
+        refresh_marts(warehouse, [target for target in targets if target in FACTS])
 
-    return follow_records(target.name, warehouse, inbox, streamed, refresh, pace)
+    return follow_records("-".join(target.name for target in targets), warehouse, inbox, streamed, refresh, pace)

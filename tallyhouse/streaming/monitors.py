@@ -10,10 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.money import line_total, total_of
 from tallyhouse.functions.times import interval_start
 from tallyhouse.model import facts
-from tallyhouse.model.records import DOCUMENT_VERSION
+from tallyhouse.model.records import API_VERSION, DOCUMENT_VERSION
 from tallyhouse.operators.lookups import lookup
-from tallyhouse.operators.merges import matching
+from tallyhouse.operators.merges import union_all
 from tallyhouse.plans.tables import VALID_DELIVERIES, VALID_ORDERS, VALID_PAYMENTS
+from tallyhouse.runtime import concurrently
 from tallyhouse.sources.landing import Landing
 from tallyhouse.store.table import Table
 from tallyhouse.store.warehouse import Warehouse
@@ -35,12 +36,10 @@ PAYMENT_TOTALS = Table.of(
     "bonus_grant_sum decimal(20,2)",
     "window_start",
 )
-UNPAID_DELIVERIES = Table.of(
-    "live",
-    "unpaid_deliveries",
-    "delivery_id string, order_id string, courier_id string, delivery_ts timestamp_ntz, sum decimal(14,2)",
-    "delivery_id",
-)
+_DELIVERY = "delivery_id string, order_id string, courier_id string, delivery_ts timestamp_ntz, sum decimal(14,2)"
+CURRENT_DELIVERIES = Table.of("live", "current_deliveries", f"{_DELIVERY}, arrival_id bigint", "delivery_id")
+PAID_ORDERS = Table.of("live", "paid_orders", "order_id string", "order_id")
+UNPAID_DELIVERIES = Table.of("live", "unpaid_deliveries", _DELIVERY, "delivery_id", clustered_by="order_id")
 
 
 def update_current_orders(warehouse: Warehouse) -> None:
@@ -71,24 +70,35 @@ def update_payment_totals(warehouse: Warehouse) -> None:
             load.replace(touched, payments.unionByName(touched).groupBy("window_start").agg(*sums))
 
 
+def update_current_deliveries(warehouse: Warehouse) -> None:
+    """Merge newly validated delivery records; the one served last wins."""
+    with warehouse.load(CURRENT_DELIVERIES) as load:
+        records = facts.current_deliveries(load.arrivals(VALID_DELIVERIES).drop("address"))
+        if load.has_input:
+            renamed = records.withColumnsRenamed({"delivery_key": "delivery_id", "order_key": "order_id"})
+            load.upsert(renamed, API_VERSION)
+
+
+def update_paid_orders(warehouse: Warehouse) -> None:
+    """Note the orders that newly validated payments name."""
+    with warehouse.load(PAID_ORDERS) as load:
+        payments = load.arrivals(VALID_PAYMENTS)
+        if load.has_input:
+            load.insert_absent(payments.selectExpr("order_key AS order_id").distinct())
+
+
 def update_unpaid_deliveries(warehouse: Warehouse) -> None:
-    """Clear the entries whose order has now been paid, and look again at each delivery that has a new record."""
+    """Look again at the orders that were paid, or gained or lost a delivery.
+
+    Each of the three tables is laid out by the key under which it is looked up, so no history is searched.
+    """
+    concurrently(warehouse.spark, partial(update_current_deliveries, warehouse), partial(update_paid_orders, warehouse))
     with warehouse.load(UNPAID_DELIVERIES) as load:
-        records, payments = load.arrivals(VALID_DELIVERIES), load.arrivals(VALID_PAYMENTS)
-        if not load.has_input:
-            return
-        versions = load.matching(VALID_DELIVERIES, records.select("delivery_key"))
-        changed = load.materialize(
-            facts.current_deliveries(versions.drop("address")).selectExpr(
-                "delivery_key AS delivery_id", "order_key AS order_id", "courier_id", "delivery_ts", "sum"
-            )
-        )
-        listed = warehouse.read(UNPAID_DELIVERIES)
-        cleared = matching(listed, payments.selectExpr("order_key AS order_id"), ["order_id"])
-        reopened = matching(listed, changed, ["delivery_id"]).unionByName(cleared).distinct()
-        paid = load.candidates(VALID_PAYMENTS, changed.selectExpr("order_id AS order_key"))
-        unpaid = lookup(changed, paid.selectExpr("order_key AS order_id").distinct(), "order_id", "left_anti")
-        load.replace(reopened, unpaid)
+        changed, newly_paid = load.changes(CURRENT_DELIVERIES), load.arrivals(PAID_ORDERS)
+        if load.has_input:
+            listed = load.pin(load.matching(UNPAID_DELIVERIES, changed.select("order_id").union(newly_paid)))
+            current = load.pin(load.matching(CURRENT_DELIVERIES, union_all([changed, listed]).select("delivery_id")))
+            load.replace(listed, lookup(current, load.with_keys_of(PAID_ORDERS, current), "order_id", "left_anti"))
 
 
 def follow_current_orders(warehouse: Warehouse, inbox: Landing, pace: Pace = CATCH_UP) -> StreamingQuery:

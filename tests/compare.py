@@ -22,6 +22,11 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, (frame.selectExpr(*columns) if columns else frame).collect()), key=_nulls_first)
 
 
+def as_text(frame: DataFrame, *columns: str) -> list[str]:
+    """Like `rows`, with each row's values joined by spaces."""
+    return [" ".join(map(str, row)) for row in rows(frame, *columns)]
+
+
 def duck(source_dir: str | Path, statement: str) -> duckdb.DuckDBPyRelation:
     """Run a statement over the feeds in `source_dir`."""
     connection = duckdb.connect()

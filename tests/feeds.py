@@ -51,13 +51,17 @@ def delivery_record(key: str, order: str = "o1", courier: str = "c1", **more) ->
 class Feeds:
     """Collects source rows in order of arrival; each `write` lands those collected since the last as new files."""
 
-    def __init__(self, folder: Path) -> None:
+    def __init__(self, folder: Path, first_id: int = 1) -> None:
         self.folder = folder
         self.now = at(NOON)
-        self._ids = count(1)
+        self._ids = count(first_id)
         self._files = count()
         self._rows: dict[str, list[dict]] = {feed.name: [] for feed in FEEDS}
 
+    def wait_until(self, moment: str) -> None:
+        """Let the following rows arrive at that time."""
+        self.now = at(moment)
+
     def add(self, feed: str, **columns) -> None:
         """Add a row as it is."""
         self._rows[feed].append(columns)

@@ -7,16 +7,29 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.catalog import JOBS
 from tallyhouse.functions.money import STANDARD_TARIFF, Tariff, Tier, truncate_money
 from tallyhouse.plans.marts import courier_ledger, settlement_report
 from tallyhouse.plans.tables import SETTLEMENT_REPORT
 from tallyhouse.reports.couriers import courier_reward
-from tests.compare import rows
+from tests.compare import as_text, rows
 from tests.feeds import line
 
 
-def as_text(frame, *columns):
-    return [" ".join(map(str, row)) for row in rows(frame, *columns)]
+def huge_amounts(feeds, count):
+    """A January order for which several payments and tips of 600 billion each arrive in February."""
+    feeds.parents()
+    feeds.order()
+    feeds.wait_until("2024-02-02")
+    for number in range(count):
+        feeds.payment(lines=[line(cost=6 * 10**11)])
+        feeds.delivery(f"d{number}", tip_sum=6 * 10**11)
+    return feeds.write()
+
+
+def in_billions(frame, columns):
+    [row] = rows(frame, *columns)
+    return {name: value // 10**9 if isinstance(value, Decimal) else value for name, value in zip(columns, row)}
 
 
 @pytest.fixture
@@ -76,8 +89,35 @@ def test_settlements_round_last_and_reject_what_cannot_be_paid(spark, feeds, war
         "plain 5 500.00 20.00 25.00 125.00 355.00 True",
         "too_large 2 None 0.00 0.00 450000000000.00 None False",
     ]
-    rejects = rows(warehouse.read(SETTLEMENT_REPORT.aside), "restaurant_id", "reason")
-    assert rejects == [("negative", "negative_reward"), ("too_large", "amount_too_large")]
+    rejects = rows(warehouse.read(SETTLEMENT_REPORT.aside), "restaurant_id", "reason", "orders_total_sum")
+    assert rejects == [("negative", "negative_reward", 100), ("too_large", "amount_too_large", 18 * 10**11)]
+
+
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [
+        ("platform_margin", {"sales_sum": 1200, "restaurant_fees": 300, "restaurant_rewards": 900, "tips_sum": 1200}),
+        ("restaurant_statements", {"total_sum": 1200, "fee_sum": 300}),
+        ("courier_ledger", {"courier_tips_sum": None, "accepted": False}),
+        ("forecast_restaurant_sales", {"count(*) = 14 AND min(forecast_sum) > 1e11": True}),
+    ],
+)
+def test_sums_too_large_for_a_money_column_count_in_full_elsewhere(spark, feeds, job, expected):
+    assert in_billions(JOBS[job](spark, huge_amounts(feeds, count=2)), expected) == expected
+
+
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [
+        ("settlement_trend", {"reward": None, "reward_7_days": 1350, "reward_to_date": 1350}),
+        ("restaurant_transfers", {"reward": None, "transfer": 1350}),
+        ("refresh_settlement_report", {"new_reward": None, "reward_delta": 1350}),
+        ("refresh_courier_ledger", {"new_reward": None, "reward_delta": 1710}),
+        ("ledger_restatements", {"reward_at_close": 0, "reward_final": None, "adjustment": 1710}),
+    ],
+)
+def test_a_reward_too_large_to_show_is_null_but_never_counts_as_zero(spark, feeds, job, expected):
+    assert in_billions(JOBS[job](spark, huge_amounts(feeds, count=3)), expected) == expected
 
 
 def test_truncation_goes_toward_zero(spark):

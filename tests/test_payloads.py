@@ -135,7 +135,8 @@ def test_names_sort_by_code_point_however_they_are_escaped(spark):
 
 def test_the_elements_of_an_array_keep_their_types_and_numbers(spark):
     bodies = {
-        '[{"id": "d4999", "rate": 5, "sum": 1.50e400}, "{}", null]': ['{"id":"d4999","rate":5,"sum":1.50e400}', '"{}"', "null"],
+        '[{"id": "d4999", "rate": 5, "sum": 1.50e400}]': ['{"id":"d4999","rate":5,"sum":1.50e400}'],
+        '["{}", null]': ['"{}"', "null"],
         "[]": [],
         **dict.fromkeys(["{}", "[1],[2]", "[01]", "[1"]),
     }
