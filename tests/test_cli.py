@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from tallyhouse import cli
-from tallyhouse.catalog import JOBS, STREAMS
+from tallyhouse.catalog import JOBS, STREAMS, TABLES
 from tests.compare import rows
 
 
@@ -71,3 +71,26 @@ def test_jobs_are_listed_and_run_by_name(feeds, capsys):
     assert cli.main(["jobs"]) == cli.main(["job", "dm_couriers", "--source", feeds.write()]) == 0
     printed = capsys.readouterr().out
     assert "settlement_report" in printed and "Swift Rider" in printed
+
+
+def test_a_backfill_takes_its_dates_and_its_warehouse_from_the_command_line(spark, feeds, warehouse, tmp_path):
+    feeds.order()
+    feeds.wait_until("2025-06-01")
+    feeds.order("o2")
+    job = ["job", "incremental_load", "--source", feeds.write(), "--warehouse", warehouse.root]
+    assert cli.main([*job, "--set", "cutoffs=2025-01-01", "--output", str(tmp_path / "log")]) == 0
+    assert rows(spark.read.parquet(str(tmp_path / "log")), "run_no", "inserted") == [(1, 1), (2, 1), (3, 0)]
+    assert warehouse.read(TABLES["stg_orders"]).count() == 2
+    with pytest.raises(SystemExit, match="it has: cutoffs"):
+        cli.main([*job, "--set", "cutoff=2025-01-01"])
+
+
+def test_the_marts_are_published_to_the_configured_database(spark, feeds, warehouse, database, tmp_path):
+    feeds.parents()
+    feeds.order()
+    feeds.payment()
+    config = tmp_path / "target.toml"
+    config.write_text(f"[target_database]\nurl = '{database.url}'\ntext_type = 'CLOB'")
+    assert cli.main(["job", "settlement_report", "--source", feeds.write(), "--warehouse", warehouse.root]) == 0
+    assert cli.main(["publish", "--config", str(config), "--warehouse", warehouse.root]) == 0
+    assert rows(database.read(spark, "settlement_report"), "restaurant_id", "restaurant_reward_sum") == [("r1", 75)]

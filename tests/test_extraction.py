@@ -15,11 +15,12 @@ from tallyhouse.functions.money import STANDARD_TARIFF
 from tallyhouse.plans import extraction, tables
 from tallyhouse.plans.warehouse import run_warehouse
 from tallyhouse.sources.documents import DocumentStore
-from tallyhouse.sources.landing import API_PAGES, BONUS_OUTBOX, USER_DOCS
+from tallyhouse.sources.landing import API_COURIERS, API_DELIVERIES, API_PAGES, BONUS_OUTBOX, USER_DOCS
 from tests.compare import rows
 from tests.feeds import NOON, at, delivery_record, item, line
 
 EXAMPLE_CONFIG = str(Path(__file__).parents[1] / "tallyhouse.example.toml")
+ONLY_RECENT = extraction.Polling(deep_every_hours=10**4, sweep_every_days=10**4)
 
 
 @pytest.fixture
@@ -51,16 +52,27 @@ def loyalty_database(spark, database):
     return database
 
 
-def courier_service(status=200):
-    """A transport with one courier and one delivery."""
-    served = {"couriers": [{"_id": "c1", "name": "Rider"}], "restaurants": [], "deliveries": [delivery_record("d1")]}
-    return lambda request: (status, json.dumps(served[request.endpoint][request.page_offset :]))
+def courier_service(status=200, deliveries=(delivery_record("d1"),)):
+    """A transport with one courier, and the deliveries from the requested time on."""
+
+    def serve(request):
+        made_since = [record for record in deliveries if record["delivery_ts"] >= str(request.from_ts)]
+        served = {"couriers": [{"_id": "c1", "name": "Rider"}], "restaurants": [], "deliveries": made_since}
+        return status, json.dumps(served[request.endpoint][request.page_offset :])
+
+    return serve
+
+
+def asked_from(warehouse):
+    """The day of each read of the deliveries, and its lower bound."""
+    asked = warehouse.read(extraction.RAW[API_PAGES]).where("endpoint = 'deliveries' AND page_offset = 0")
+    return rows(asked, "day(fetched_at)", "from_ts")
 
 
 def test_all_three_sources_reach_both_marts(warehouse, order_system, loyalty_database):
     sources = extraction.LiveSources(order_system, loyalty_database, courier_service())
-    for now, sweep in [("2024-01-10 12:15", False), ("2024-01-10 12:30", True)]:
-        extraction.extract(warehouse, sources, at(now), sweep)
+    for now in ("2024-01-10 12:15", "2024-01-10 12:30"):
+        extraction.extract(warehouse, sources, at(now))
     run_warehouse(warehouse, extraction.raw_landing(warehouse))
 
     assert rows(warehouse.read(extraction.RAW[USER_DOCS]), "object_id", "update_ts") == [("u1", at(f"{NOON}.25"))]
@@ -73,9 +85,8 @@ def test_all_three_sources_reach_both_marts(warehouse, order_system, loyalty_dat
 
 def test_deliveries_are_asked_for_from_the_last_read_that_completed(warehouse, caplog):
     for day, status in [(10, 200), (11, 503), (12, 200), (13, 200)]:
-        extraction.poll_courier_service(warehouse, courier_service(status), datetime(2024, 1, day, 12))
-    asked = warehouse.read(extraction.RAW[API_PAGES]).where("endpoint = 'deliveries' AND page_offset = 0")
-    assert rows(asked, "day(fetched_at)", "from_ts") == [
+        extraction.poll_courier_service(warehouse, courier_service(status), datetime(2024, 1, day, 12), ONLY_RECENT)
+    assert asked_from(warehouse) == [
         (10, at("2024-01-03 00:00")),
         (11, at("2024-01-10 10:00")),
         (12, at("2024-01-10 10:00")),
@@ -84,14 +95,46 @@ def test_deliveries_are_asked_for_from_the_last_read_that_completed(warehouse, c
     assert "http_error" in caplog.text
 
 
+def test_an_empty_read_moves_the_cursor_and_a_failed_sweep_stays_due(warehouse):
+    for day, status in [(1, 503), (10, 200), (19, 200)]:
+        extraction.poll_courier_service(warehouse, courier_service(status, []), datetime(2024, 2, day, 12), ONLY_RECENT)
+    assert asked_from(warehouse) == [(1, at("2024-01-25")), (10, at("2024-01-25")), (19, at("2024-02-10 10:00"))]
+
+
+def test_a_rating_corrected_after_a_month_reprices_the_ledger_and_nothing_lands_twice(warehouse, order_system):
+    for now, rate in [("2024-01-10 12:15", 5), ("2024-02-08", 5), ("2024-02-15", 3)]:
+        service = courier_service(deliveries=[delivery_record("d4999", rate=rate), delivery_record("unchanged")])
+        extraction.extract(warehouse, extraction.LiveSources(order_system, courier_service=service), at(now))
+    landed = rows(warehouse.read(extraction.RAW[API_DELIVERIES]), "arrival_id", "payload")
+    served = [delivery_record("d4999"), delivery_record("unchanged"), delivery_record("d4999", rate=3)]
+    assert [json.loads(payload) for _, payload in landed] == served
+    run_warehouse(warehouse, extraction.raw_landing(warehouse))
+    assert rows(warehouse.read(tables.COURIER_LEDGER), "rate_avg", "courier_reward_sum") == [(4, 300)]
+
+
+@pytest.mark.parametrize(("removed", "reads"), [(1, 1), (8, 2), (20, 2)])
+def test_a_list_that_shrinks_between_two_pages_loses_no_record(warehouse, removed, reads):
+    def serve(request):
+        has_shrunk = (request.scan_id, request.page_offset) != (1, 0)
+        couriers = [{"_id": f"c{number:02}"} for number in range(removed * has_shrunk, 60)]
+        page = couriers[request.page_offset : request.page_offset + request.page_size]
+        return 200, json.dumps(page if request.endpoint == "couriers" else [])
+
+    extraction.poll_courier_service(warehouse, serve, at(NOON))
+    assert rows(warehouse.read(extraction.RAW[API_COURIERS]), "key") == [(f"c{number:02}",) for number in range(60)]
+    assert warehouse.read(extraction.RAW[API_PAGES]).where("page_offset = 0").count() == 2 + reads
+
+
 def test_the_example_configuration_takes_its_secrets_from_the_environment(monkeypatch):
     monkeypatch.setenv("ORDER_SYSTEM_URI", "made-up-uri")
     monkeypatch.setenv("LOYALTY_PASSWORD", "made-up-password")
+    monkeypatch.setenv("PAYOUTS_PASSWORD", "made-up-password")
     monkeypatch.delenv("COURIER_TOKEN", raising=False)
     with pytest.raises(ValueError, match="COURIER_TOKEN"):
         Config.read(EXAMPLE_CONFIG)
     monkeypatch.setenv("COURIER_TOKEN", "made-up-token")
     config = Config.read(EXAMPLE_CONFIG)
+    assert config.polling == extraction.USUAL_POLLING
     assert config.tariff == STANDARD_TARIFF
     assert config.sources.loyalty_database.options["password"] == "made-up-password"
     assert config.sources.courier_service.headers == {"Authorization": "Bearer made-up-token"}

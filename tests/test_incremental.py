@@ -11,16 +11,17 @@ from tallyhouse.functions.money import Tariff
 from tallyhouse.operators.constraints import ConstraintViolation
 from tallyhouse.operators.merges import additions
 from tallyhouse.plans import tables
-from tallyhouse.plans.backfills import RunStopped, StoppingWarehouse
 from tallyhouse.plans.detail import load_detail
 from tallyhouse.plans.marts import refresh_marts, settlement_report
 from tallyhouse.plans.staging import stg_api_deliveries
 from tallyhouse.plans.warehouse import run_warehouse
 from tallyhouse.quality.audit import broken_constraints
+from tallyhouse.quality.lineage import record_outcomes
 from tallyhouse.quality.payloads import quarantine_payloads
 from tallyhouse.sources.landing import Landing
 from tallyhouse.store.warehouse import Warehouse
 from tests.compare import files_under, rows
+from tests.failures import RunStopped, StoppingWarehouse
 from tests.feeds import item, line
 
 
@@ -169,6 +170,37 @@ def test_only_the_first_run_date_bounds_the_deliveries(spark, feeds, warehouse):
     assert rows(staged, "object_id") == [("at_midnight",), ("came_late",)]
 
 
+def test_a_delivery_before_the_first_loads_bound_reaches_no_layer_and_is_accounted_for(spark, feeds, warehouse):
+    feeds.delivery("too_early", delivery_ts="2024-01-02 23:59:59")
+    feeds.delivery("kept", rate=1)
+    feeds.delivery("kept")
+    feeds.delivery("kept", rate=1, delivery_ts="2024-01-01 12:00:00")
+    feeds.delivery("unrated", rate=None)
+    feeds.delivery("orphan", order="unknown")
+    feeds.parents()
+    feeds.order()
+    run_warehouse(warehouse, Landing(spark, feeds.write()), run_date=date(2024, 1, 10))
+    assert rows(warehouse.read(tables.STG_API_DELIVERIES), "arrival_id") == [(3,), (5,), (6,)]
+    assert rows(warehouse.read(tables.COURIER_LEDGER), "orders_count", "rate_avg") == [(1, 5)]
+    outcomes = rows(record_outcomes(warehouse).where("source_table = 'api_deliveries'"), "row_id", "outcome")
+    assert outcomes == list(enumerate(["not_staged", "superseded", "loaded", "not_staged", "rejected", "pending"], 1))
+
+
+@pytest.mark.usefixtures("either_load_size")
+def test_deliveries_follow_their_order_into_another_month(spark, feeds, warehouse):
+    def ledger():
+        load_detail(warehouse, Landing(spark, feeds.write()), [tables.DM_DELIVERIES])
+        refresh_marts(warehouse, [tables.COURIER_LEDGER])
+        return rows(warehouse.read(tables.COURIER_LEDGER), "settlement_month", "orders_count")
+
+    feeds.parents()
+    feeds.order()
+    feeds.delivery()
+    assert ledger() == [(1, 1)]
+    feeds.order(date="2023-12-31 23:00:00", updated="2024-01-20 09:00")
+    assert ledger() == [(12, 1)]
+
+
 def test_strict_mode_fails_on_any_invalid_record(spark, feeds):
     feeds.parents()
     assert quarantine_payloads(spark, feeds.write(), strict=True).isEmpty()

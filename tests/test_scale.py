@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
@@ -16,9 +17,12 @@ from tallyhouse.operators.lookups import lookup
 from tallyhouse.operators.merges import latest, matching
 from tallyhouse.operators.ordered import OrderedGroups
 from tallyhouse.plans.snapshot import Snapshot
+from tallyhouse.plans.staging import stage
+from tallyhouse.plans.tables import FEED_OF, VALIDATED
 from tallyhouse.runtime import materialize, parents_first, shared_folder
 from tallyhouse.sources.documents import DocumentStore
 from tallyhouse.sources.landing import BONUS_OUTBOX, Landing
+from tallyhouse.store import probes
 from tallyhouse.store.table import Table
 from tests.compare import rows
 
@@ -99,14 +103,15 @@ def test_a_small_load_narrows_both_rows_and_retractions_at_the_scan(spark, wareh
         probed = load.with_keys_of(table, keys)
         table_scans = [step for step in plan(probed).split("\n\n") if "PushedFilters" in step and "_load" in step]
         assert len(table_scans) == 2
-        assert all("GreaterThanOrEqual(name,n41), LessThanOrEqual(name,n45')" in scan for scan in table_scans)
+        assert all("And(GreaterThanOrEqual(name,n41),LessThanOrEqual(name,n41))" in scan for scan in table_scans)
         assert "hashpartitioning" not in plan(probed)
         assert rows(probed) == [("n41", 1)]
         assert load.with_keys_of(table, keys.limit(0)).isEmpty()
 
         settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+        monkeypatch.setattr(probes, "MOST_LISTED_KEYS", 1)
         assert plan(load.with_keys_of(table, keys)).count("BroadcastHashJoin LeftSemi") == 2
-        monkeypatch.setattr("tallyhouse.store.warehouse.KEY_BROADCAST_BYTES", 100)
+        monkeypatch.setattr(probes, "KEY_BROADCAST_BYTES", 100)
         too_many_keys = load.with_keys_of(table, keys)
         assert "Broadcast" not in plan(too_many_keys) and rows(too_many_keys) == [("n41", 1)]
 
@@ -114,6 +119,25 @@ def test_a_small_load_narrows_both_rows_and_retractions_at_the_scan(spark, wareh
         assert "LeftSemi" not in plan(load.with_keys_of(table, keys))
 
 
+@pytest.mark.parametrize("most_listed", [3, 1000])
+def test_a_probe_finds_exactly_its_keys_however_many_it_lists(spark, monkeypatch, most_listed):
+    monkeypatch.setattr(probes, "MOST_LISTED_KEYS", most_listed)
+    monkeypatch.setattr(probes, "MOST_RANGES", 2)
+    names = ["", "'", "\\", "a", "a ", "a\0", "！", "😀", None]
+    stored = [(name, number, date(2024, 1, 10 + number)) for name in names for number in (-9, 2, 10, 11, 20)]
+    table, keys = (spark.createDataFrame(part, "name string, number int, day date") for part in (stored, stored[::3]))
+    assert rows(probes.key_filter(keys)(table)) == rows(keys.dropna())
+
+
+def test_a_full_load_reads_each_payload_once(spark, messy_dir, warehouse):
+    landing, feeds = Landing(spark, messy_dir), [record.feed for record in VALIDATED.values()]
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: reads.add(1) or text)
+    watched = {feed: landing.read(feed).withColumn(feed.text, counted(feed.text)) for feed in feeds}
+    stage(warehouse, Landing(spark, messy_dir, elsewhere=watched), FEED_OF)
+    assert reads.value == sum(warehouse.progress(table).counts["rows_read"] for table in VALIDATED) > 0
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None), conf={})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

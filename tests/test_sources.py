@@ -72,8 +72,9 @@ def test_an_append_recovers_when_rows_were_committed_behind_its_back(spark, data
         append(self, sent.coalesce(1), table)
 
     monkeypatch.setattr(jdbc.Database, "append", commit_some_twice)
-    jdbc.append_once(spark.range(20), database, "numbers", {"id": "BIGINT"}, ["id"])
-    assert rows(jdbc.read_appended(spark, database, "numbers"), "id") == list(zip(range(20)))
+    target = jdbc.Target(database, "numbers", {"id": "BIGINT"}, ("id",))
+    jdbc.append_once(spark.range(20), target)
+    assert rows(target.read(spark), "id") == list(zip(range(20)))
 
 
 def test_an_export_is_read_from_every_file_and_bad_lines_are_quarantined(spark, tmp_path):
@@ -141,7 +142,7 @@ def test_polled_pages_land_once_and_only_completed_reads_reach_the_warehouse(spa
     transport = courier_list([80, 60, 70], failing={(0, 50)})
     for known_scans in (2, 3, 3):
         scans = spark.createDataFrame([(scan, "couriers", None) for scan in range(known_scans)], SCAN_SCHEMA)
-        extraction.poll_api(warehouse, scans, transport, at(NOON), readers=1)
+        extraction.poll_api(warehouse, scans, transport, at(NOON), extraction.Polling(readers=1))
         extraction.unpack_pages(warehouse, "couriers")
     responses = warehouse.read(extraction.RAW[API_PAGES])
     assert rows(responses, "response_id", "scan_id") == list(enumerate([0, 0, 1, 1, 1, 2, 2, 2], 1))
@@ -162,6 +163,9 @@ def test_polled_documents_land_once_even_when_they_show_up_late(spark, warehouse
     assert poll("2024-01-12", *first) == [(1, "a", 11), (2, "fast_clock", 11)]
     landed = poll("2024-01-13", first[1], ("a", "2024-01-12"), ("late", "2024-01-05"))
     assert landed[2:] == [(3, "late", 13), (4, "a", 13)]
+    very_late = [("timeless", None), ("last_year", "2023-01-01")]
+    assert poll("2024-01-14", *very_late) == landed
+    assert poll("2024-01-18", *very_late)[4:] == [(5, "timeless", 18), (6, "last_year", 18)]
 
 
 def test_polled_table_rows_land_once(warehouse, database, add_accounts):

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import shutil
-from functools import partial
 from pathlib import Path
 
 import pytest
@@ -12,12 +11,12 @@ from pyspark.errors import StreamingQueryException
 from tallyhouse.model.marts import with_accepted
 from tallyhouse.plain_sql import plain_sql
 from tallyhouse.plans import tables
-from tallyhouse.plans.backfills import StoppingWarehouse
 from tallyhouse.plans.detail import business_columns, load_detail
-from tallyhouse.sources.landing import API_DELIVERIES, BONUS_OUTBOX, ORDER_DOCS, Landing
+from tallyhouse.sources.landing import Landing
 from tallyhouse.streaming import loads, monitors
 from tallyhouse.streaming.runner import Pace
 from tests.compare import assert_matches_sql, duck, rows
+from tests.failures import StoppingWarehouse
 from tests.feeds import at, line
 
 
@@ -27,16 +26,16 @@ def scramble(spark, messy_dir, warehouse, tmp_path):
     inbox = Landing(spark, str(tmp_path / "inbox"))
 
     def deliver(name, numbers):
-        for feed in (ORDER_DOCS, BONUS_OUTBOX, API_DELIVERIES):
-            folder = Path(inbox.location(feed))
+        for record in tables.VALIDATED.values():
+            folder = Path(inbox.location(record.feed))
             folder.mkdir(parents=True, exist_ok=True)
-            for number in numbers:
-                shutil.copy(Path(messy_dir, folder.name, f"part-{number}.parquet"), folder / f"{name}-{number}.parquet")
+            for part in Path(messy_dir, folder.name).glob(f"part-{numbers}.parquet"):
+                shutil.copy(part, folder / f"{name}-{part.name}")
 
     def run(start, fail_at):
-        deliver("first", [8, 2, 5])
+        deliver("first", "[258]")
         start(warehouse, inbox).awaitTermination()
-        deliver("second", [7, 0, 1, 2, 3, 4, 6, 8])
+        deliver("second", "[!5]")
         with pytest.raises(StreamingQueryException, match="RunStopped"):
             start(StoppingWarehouse(warehouse, fail_at), inbox, Pace(files_per_batch=4)).awaitTermination()
         start(warehouse, inbox, Pace(files_per_batch=4)).awaitTermination()
@@ -50,7 +49,7 @@ def test_outbox_events_are_staged_once(messy_dir, warehouse, scramble):
 
 
 def test_sales_and_settlements_equal_the_batch_result(spark, messy_dir, warehouse, scramble):
-    scramble(partial(loads.follow_settlements, slow_feeds=Landing(spark, messy_dir)), tables.SETTLEMENT_REPORT)
+    scramble(loads.follow_settlements, tables.SETTLEMENT_REPORT)
     settlements = with_accepted(warehouse.read_all(tables.SETTLEMENT_REPORT))
     assert_matches_sql(settlements, messy_dir, plain_sql("settlement_report"))
 
@@ -58,11 +57,18 @@ def test_sales_and_settlements_equal_the_batch_result(spark, messy_dir, warehous
     assert_matches_sql(business_columns(warehouse, tables.FCT_PRODUCT_SALES), messy_dir, plain_sql("fct_product_sales"))
     quarantined = plain_sql("quarantine_payloads")
     invalid = f"SELECT row_id, reason, raw_text FROM ({quarantined}) WHERE source_table = 'bonus_outbox'"
-    assert rows(warehouse.read(tables.VALID_PAYMENTS.aside)) == sorted(duck(messy_dir, invalid).fetchall())
+    rejects = warehouse.read(tables.VALID_PAYMENTS.aside).drop("staged")
+    assert rows(rejects) == sorted(duck(messy_dir, invalid).fetchall())
 
 
-def test_the_ledger_equals_the_batch_result(spark, messy_dir, warehouse, scramble):
-    scramble(partial(loads.follow_ledger, slow_feeds=Landing(spark, messy_dir)), tables.DM_DELIVERIES)
+def test_one_stream_keeps_both_marts_across_a_failure_between_them(messy_dir, warehouse, scramble):
+    scramble(loads.follow_marts, tables.COURIER_LEDGER)
+    for mart in tables.MARTS:
+        assert_matches_sql(with_accepted(warehouse.read_all(mart)), messy_dir, plain_sql(mart.name))
+
+
+def test_the_ledger_equals_the_batch_result(messy_dir, warehouse, scramble):
+    scramble(loads.follow_ledger, tables.DM_DELIVERIES)
     assert_matches_sql(with_accepted(warehouse.read_all(tables.COURIER_LEDGER)), messy_dir, plain_sql("courier_ledger"))
 
 
@@ -71,12 +77,11 @@ def test_a_running_stream_picks_up_parents_that_land_after_it_started(spark, fee
     feeds.order()
     feeds.payment()
     inbox = Landing(spark, feeds.write())
-    stream = loads.follow_sales(warehouse, inbox, Pace(every="1 second"), slow_feeds=inbox)
+    stream = loads.follow_sales(warehouse, inbox, Pace(every="1 second"))
     try:
         stream.processAllAvailable()
         assert warehouse.read(tables.FCT_PRODUCT_SALES).isEmpty()
         feeds.user()
-        feeds.order("o2")
         feeds.write()
         stream.processAllAvailable()
         assert rows(warehouse.read(tables.FCT_PRODUCT_SALES), "order_key") == [("o1",)]
