@@ -99,7 +99,9 @@ def count_shared(texts: DataFrame, width: int, total_shingles: int) -> DataFrame
         totals = np.bincount(ranks, tallies["n_shared"]).astype(np.int64)
         return pa.table({"set_id": tallies["set_id"][firsts], "n_shared": totals})
 
-    tallies = by_target(texts.mapInArrow(sight, PARCEL_SCHEMA), buckets).applyInArrow(tally, PARCEL_SCHEMA)
+    # Where a sighting goes depends on its batch, so a task that is run again must form the same batches.
+    sightings = texts.sortWithinPartitions("set_id").mapInArrow(sight, PARCEL_SCHEMA)
+    tallies = by_target(sightings, buckets).applyInArrow(tally, PARCEL_SCHEMA)
     return by_target(tallies, buckets).applyInArrow(add_up, "set_id bigint, n_shared bigint")
 
 

@@ -71,6 +71,11 @@ def test_one_row_of_each_class_stays_with_its_columns_also_without_broadcasts(sp
     assert Counter(row.doc_id for row in kept.collect()) == heads - Counter([9008])
 
 
+def test_a_row_that_repeats_across_tasks_is_not_linked_with_more_than_its_copies(spark):
+    docs = [*[(1, prose(1))] * 300, (2, edited(prose(1), 0, 1)), (3, prose(3))]
+    assert Counter(rows(similarity_classes(documents(spark, docs, partitions=4)))) == every_pair(docs)
+
+
 def test_no_documents_give_no_classes(spark):
     assert similarity_classes(documents(spark, [])).count() == 0
 
