@@ -19,14 +19,17 @@ FEATURES = {
     "word_length": ("word_chars", "n_words"),
     "line_length": ("n_words", "n_lines"),
     "symbols": ("n_symbols", "n_words"),
+    "stops": ("n_stops", "n_words"),
     "exclamations": ("n_exclamations", "n_words"),
     "repeated_words": ("n_repeat_words", "n_words"),
     "distinct_words": ("n_distinct_words", "n_words"),
     "letter_words": ("n_letter_words", "n_words"),
+    "short_words": ("n_short_words", "n_words"),
     "stutter_words": ("n_stutter_words", "n_words"),
     "top_word": ("top_word_count", "n_words"),
     "letters": ("n_letters", "word_chars"),
     "capitals": ("n_capitals", "n_letters"),
+    "vowels": ("n_vowels", "n_letters"),
     "digits": ("n_digits", "word_chars"),
     "broken_chars": ("n_broken_chars", "word_chars"),
     "repeated_lines": ("n_dup_lines", "n_lines"),

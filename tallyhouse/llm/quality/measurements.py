@@ -17,12 +17,15 @@ MEASUREMENTS = {
     "n_repeat_words": "words inside a window of REPEAT_WINDOW words that the text holds more than once",
     "n_distinct_words": "different words",
     "n_letter_words": "words with a letter",
+    "n_short_words": "words of at most SHORT_WORD code points, as most function words are",
     "n_stutter_words": "words that equal the word before",
     "top_word_count": "uses of the commonest word",
     "longest_word": "code points in the longest word",
     "n_letters": "letters",
     "n_capitals": "upper-case letters",
+    "n_vowels": "letters among VOWELS",
     "n_digits": "digits",
+    "n_stops": "full stops and commas",
     "n_exclamations": "exclamation marks",
     "n_broken_chars": "control and replacement characters",
     "n_lines": "lines with a word",
@@ -33,9 +36,11 @@ MEASUREMENTS = {
 }
 
 SYMBOLS = "#*$%&|<>"
+VOWELS = "aeiouyAEIOUY"
 BULLETS = "-*•‣◦·–"
 SENTENCE_ENDS = ".!?\"'”’»。！？"
 REPEAT_WINDOW = 8
+SHORT_WORD = 3
 SHORT_LINE = 30
 
 
@@ -50,14 +55,21 @@ def _characters(words: Words) -> dict[str, np.ndarray]:
     points, offsets = spell(words.vocabulary)
     characters = points.view("<U1")
     lengths, letters = np.diff(offsets), reduce_lists(np.strings.isalpha(characters), offsets)
+
+    def among(wanted: str) -> np.ndarray:
+        return reduce_lists(np.isin(points, list(map(ord, wanted))), offsets)
+
     per_word = {
         "word_chars": lengths,
-        "n_symbols": reduce_lists(np.isin(points, list(map(ord, SYMBOLS))), offsets),
+        "n_symbols": among(SYMBOLS),
+        "n_vowels": among(VOWELS),
+        "n_stops": among(".,"),
+        "n_short_words": lengths <= SHORT_WORD,
         "n_letters": letters,
         "n_letter_words": letters > 0,
         "n_capitals": reduce_lists(np.strings.isupper(characters), offsets),
         "n_digits": reduce_lists(np.strings.isdigit(characters), offsets),
-        "n_exclamations": reduce_lists(points == ord("!"), offsets),
+        "n_exclamations": among("!"),
         "n_broken_chars": reduce_lists((points < ord(" ")) | (points == ord("\N{REPLACEMENT CHARACTER}")), offsets),
     }
     totals = {name: reduce_lists(values[words.ids], words.offsets) for name, values in per_word.items()}
