@@ -9,7 +9,8 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from tallyhouse.llm.queries import read_table, training_shards
+from tallyhouse.llm import __main__ as command_line
+from tallyhouse.llm.queries import read_table
 from tallyhouse.llm.tokens.bpe import Vocabulary
 from tallyhouse.llm.tokens.permutation import Permutation
 from tallyhouse.llm.tokens.shards import ShardLayout, read_sequences, write_shards
@@ -105,8 +106,9 @@ def test_no_documents_give_no_shards(spark, vocabulary, tmp_path):
     assert read_sequences(spark, str(tmp_path)).collect() == []
 
 
-def test_the_sample_corpus_is_written_whole(spark, sample_dir, library_encoding, tmp_path):
-    training_shards(spark, sample_dir, str(tmp_path))
+def test_the_sample_corpus_is_written_whole(spark, sample_dir, library_encoding, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda master: spark)
+    command_line.main(["training_shards", "--corpus", sample_dir, "--output", str(tmp_path)])
     layout, docs = ShardLayout.load(str(tmp_path)), rows(read_table(spark, sample_dir, "documents"), "doc_id", "text")
     expected = [token for _, text in docs for token in (*library_encoding.encode_ordinary(text), layout.end_id)]
     assert stream_of(layout)[: layout.n_tokens].tolist() == expected
