@@ -1,3 +1,3 @@
 """A settlement warehouse for a food-delivery marketplace, built on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -139,7 +139,7 @@ def test_the_http_transport_retries_only_passing_trouble(monkeypatch):
 
 
 def test_polled_pages_land_once_and_only_completed_reads_reach_the_warehouse(spark, warehouse):
-    transport = courier_list([80, 60, 70], failing={(0, 50)})
+    transport = courier_list([80, 60, 70], failing={(0, 45)})
     for known_scans in (2, 3, 3):
         scans = spark.createDataFrame([(scan, "couriers", None) for scan in range(known_scans)], SCAN_SCHEMA)
         extraction.poll_api(warehouse, scans, transport, at(NOON), extraction.Polling(readers=1))
