@@ -139,9 +139,9 @@ def _to_decide(
     if load.is_first:
         return latest(batch, table.key, version)
     in_batch = load.among(batch.select(*table.key))
-    pending = load.warehouse.read(table.aside, only=in_batch).union(load.candidates(table.aside, new_parents))
+    pending = load.warehouse.read(table.aside, only=in_batch), load.candidates(table.aside, new_parents)
     loaded = (load.warehouse.read(table, only) for only in (in_batch, *map(load.among, lost_parents)))
-    return load.pin(supersede(reopen(union_all([pending, *loaded]), batch), table.key, version))
+    return load.pin(supersede(reopen(union_all([*pending, *loaded]), batch), table.key, version))
 
 
 def _changes(load: Load, decided: DataFrame) -> DataFrame:
