@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import numpy as np
 
-from tallyhouse.llm.support.arrays import offsets_of
+from tallyhouse.llm.support.arrays import offsets_of, owners_of
 
 # What is left of 64 bits that are read from the byte in which a field begins.
 _BITS_PER_READ = 57
+_SAMPLED = 16
 
 _EVERY_BYTE = np.uint64(0x0101010101010101)
 _TOP_OF_EVERY_BYTE = np.uint64(0x8080808080808080)
@@ -26,10 +27,9 @@ class EliasFano:
 
     def __init__(self, words: np.ndarray) -> None:
         self._count, self._width = map(int, words[:2])
-        low, self._high = np.split(words[2:], [_low_words(self._count, self._width)])
-        self._low_at_byte, self._high_at_byte = _at_every_byte(low), _at_every_byte(self._high)
-        self._ones_before = offsets_of(np.bitwise_count(self._high))
-        self._zeros_before = np.arange(len(self._ones_before)) * 64 - self._ones_before
+        low, high = np.split(words[2:], [_low_words(self._count, self._width)])
+        self._low_at_byte, self._high_at_byte = _at_every_byte(low), _at_every_byte(high)
+        self._ones, self._zeros = _Select(high, 1), _Select(high, 0)
 
     @staticmethod
     def encode(values: np.ndarray) -> np.ndarray:
@@ -51,13 +51,11 @@ class EliasFano:
         return self._count
 
     def __getitem__(self, indices: np.ndarray) -> np.ndarray:
-        word = np.searchsorted(self._ones_before, indices, "right") - 1
-        position = word * 64 + _nth_one(self._high[word], indices - self._ones_before[word])
-        return (position - indices) << self._width | self._low_bits(indices)
+        return (self._ones.position(indices) - indices) << self._width | self._low_bits(indices)
 
     def successor(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The index of the first value at or above each wanted one, or the length, and whether the two are equal."""
-        high, low = np.minimum(wanted >> self._width, self._zeros_before[-1] - 64), wanted & ((1 << self._width) - 1)
+        high, low = np.minimum(wanted >> self._width, self._zeros.count - 64), wanted & ((1 << self._width) - 1)
         first = np.where(high > 0, self._count_through(np.maximum(high - 1, 0)), 0)
 
         # The values with this high part are a run of one bits, which mostly ends within one read.
@@ -80,13 +78,29 @@ class EliasFano:
 
     def _count_through(self, high: np.ndarray) -> np.ndarray:
         """How many values have at most this high part."""
-        word = np.searchsorted(self._zeros_before, high, "right") - 1
-        return word * 64 + _nth_one(~self._high[word], high - self._zeros_before[word]) - high
+        return self._zeros.position(high) - high
 
     def _low_bits(self, indices: np.ndarray) -> np.ndarray:
         return _read(self._low_at_byte, indices * self._width, self._width)
 
 
+class _Select:
+    """Finds the n-th one bit, or zero bit, from the count before each word and the word of every `_SAMPLED`-th bit."""
+
+    def __init__(self, words: np.ndarray, bit: int) -> None:
+        self._words, self._flip = words, np.uint64(0) if bit else ~np.uint64(0)
+        self._before = offsets_of(np.bitwise_count(words ^ self._flip))
+        self._samples = owners_of((self._before + _SAMPLED - 1) // _SAMPLED)
+        self.count = int(self._before[-1])
+
+    def position(self, n: np.ndarray) -> np.ndarray:
+        word, through = self._samples[n // _SAMPLED], self._before[1:]
+        word += through[word] <= n
+        farther = np.flatnonzero(through[word] <= n)
+        word[farther] = np.searchsorted(through, n[farther], "right")
+        return word * 64 + _nth_one(self._words[word] ^ self._flip, n - self._before[word])
+
+
 def _low_words(count: int, width: int) -> int:
     return count * width // 64 + 2
 

@@ -15,7 +15,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -161,9 +160,9 @@ class _Route:
         scattered = mix(block.ids.astype(np.uint64))
         spans = block.counts // (model.n_tokens // (model.shards * _PARTS_OF_A_SHARD) + 1) + 1
         within_span = (scattered & 0xFFFFFFFF).view(np.int64)[second] * spans[first] >> 32
-        self.shards, order = sort_with_order((hash_range(scattered, model.shards)[first] + within_span) % model.shards)
-        self._keys, self.counts = distinct[order], np.diff(runs)[order]
-        self.windows = self._coded.columns(self._keys)
+        shards = (hash_range(scattered, model.shards)[first] + within_span) % model.shards
+        self.shards, self._order = sort_with_order(shards)
+        self.windows, self.counts = self._coded.columns(distinct[self._order]), np.diff(runs)[self._order]
 
     def gapped_ids(self) -> list[np.ndarray]:
         """The windows as word ids. The first ones ascend within a parcel, and are given as their much smaller gaps."""
@@ -172,7 +171,11 @@ class _Route:
 
     def places(self) -> np.ndarray:
         """For each token of the block, which of the windows is its own."""
-        return pc.index_in(self._coded.keys, pa.array(self._keys)).to_numpy()
+        ascending = np.empty_like(self._order)
+        ascending[self._order] = np.arange(len(ascending))
+        places = np.empty_like(self._coded.keys)
+        places[np.argsort(self._coded.keys)] = np.repeat(ascending, self.counts[ascending])
+        return places
 
 
 def _unpack_windows(parcels: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -46,18 +46,23 @@ class WindowKeys:
     """
 
     def __init__(self, columns: Sequence[np.ndarray]) -> None:
-        self._bits = max(int(column.max(initial=0)) for column in columns).bit_length()
-        self.keys, self._ranked, self._packed = columns[0], [], 1
-        for column in columns[1:]:
-            if int(self.keys.max(initial=0)).bit_length() + self._bits > 63:
+        self.keys, self._ranked, self._widths = np.zeros_like(columns[0]), [], []
+        for column in columns:
+            width = int(column.max(initial=0)).bit_length()
+            if int(self.keys.max(initial=0)).bit_length() + width > 63:
                 ranks, firsts = dense_ranks(self.keys)
-                self.keys, self._ranked, self._packed = ranks, self.columns(self.keys[firsts]), 0
-            self.keys, self._packed = self.keys << self._bits | column, self._packed + 1
+                self.keys, self._ranked, self._widths = ranks, self.columns(self.keys[firsts]), []
+            self.keys <<= width
+            self.keys |= column
+            self._widths.append(width)
 
     def columns(self, keys: np.ndarray) -> list[np.ndarray]:
         """The words of the windows with the given keys."""
-        packed = (keys >> self._bits * place & (1 << self._bits) - 1 for place in reversed(range(self._packed)))
-        return [*(column[keys >> self._bits * self._packed] for column in self._ranked), *packed]
+        keys, words = keys.copy(), []
+        for width in reversed(self._widths):
+            words.insert(0, keys & ((1 << width) - 1))
+            keys >>= width
+        return [*(column[keys] for column in self._ranked), *words]
 
 
 def build_shard(
@@ -96,7 +101,12 @@ def build_shard(
 
 
 def look_up(arrays: Mapping[str, np.ndarray], windows: np.ndarray) -> np.ndarray:
-    """Walk each window down a shard, collecting its codes. An unseen n-gram has share `ZERO` and backoff `ONE`."""
+    """Walk each window down a shard, collecting its codes. An unseen n-gram has share `ZERO` and backoff `ONE`.
+
+    The distinct windows go in the trie's own order, so each level is read from front to back.
+    """
+    places, firsts = dense_ranks(WindowKeys(windows).keys)
+    windows = windows[:, firsts]
     order, count = windows.shape
     codes = np.full((count, codes_per_window(order)), ONE, np.uint8)
     codes[:, ::2] = ZERO
@@ -112,7 +122,7 @@ def look_up(arrays: Mapping[str, np.ndarray], windows: np.ndarray) -> np.ndarray
                 codes[walking, 2 * level - 4] = arrays[f"shares{level}"][nodes]
             if 1 < level < order:
                 codes[walking, 2 * level - 3] = arrays[f"backoffs{level}"][nodes]
-    return codes
+    return codes.take(places, axis=0)
 
 
 def _descend(ranges: EliasFano, successors: EliasFano, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
