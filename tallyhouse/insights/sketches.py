@@ -74,6 +74,8 @@ def frequent_products(lines: DataFrame, share: float) -> DataFrame:
     top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {reported})")
     return (
         grouped.agg(sketch.alias("sketch"), F.count("*").alias("lines"))
+        # Without a group, a task that has no sketch would hand on an empty one, which Spark cannot serialise.
+        .groupBy(F.lit(True))
         .agg(top.alias("top"), F.sum("lines").alias("total_lines"))
         .select(F.inline("top").alias("product_id", "line_estimate"), "total_lines")
         .where(F.col("line_estimate") >= F.col("total_lines") * (0.75 * share))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.model import dimensions, facts
 from tallyhouse.model.records import API_VERSION, DOCUMENT_VERSION
 from tallyhouse.operators.lookups import lookup
-from tallyhouse.operators.merges import CHANGE, additions, latest, reopen, revisions, supersede, union_all
+from tallyhouse.operators.merges import CHANGE, additions, earliest, latest, reopen, revisions, supersede, union_all
 from tallyhouse.plans.staging import stage
 from tallyhouse.plans.tables import (
     DETAIL,
@@ -71,10 +71,11 @@ def load_timestamps(load: Load) -> None:
 
 
 def load_couriers(load: Load) -> None:
-    """Insert the couriers who are new."""
+    """Keep the first record of each courier, also if a stream brings it after a later one."""
     records = load.arrivals(VALID_COURIERS)
     if load.has_input:
-        load.insert_absent(dimensions.couriers(records))
+        stored, firsts = load.with_keys_of(DM_COURIERS, records), dimensions.couriers(records)
+        load.replace(stored, earliest(union_all([stored, firsts]), DM_COURIERS.key, API_VERSION))
 
 
 def load_orders(load: Load) -> None:
