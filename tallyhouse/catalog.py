@@ -53,6 +53,6 @@ STREAMS = {
 }
 
 _DECLARED = [value for module in (tables, monitors, *_MODULES) for value in vars(module).values()]
-_IN_ORDER = (*extraction.RAW.values(), *_DECLARED, *exports.PUBLICATIONS.values())
-WORKFLOWS = {table.name: table for table in _IN_ORDER if isinstance(table, Table)}
-TABLES = {part.name: part for table in WORKFLOWS.values() for part in table.parts}
+_STORED = [table for table in (*extraction.RAW.values(), *_DECLARED) if isinstance(table, Table)]
+WORKFLOWS = {table.name: table for table in (*_STORED, *exports.PUBLICATIONS.values())}
+TABLES = {part.name: part for table in _STORED for part in table.parts}

@@ -15,7 +15,7 @@ from tallyhouse.functions.columns import ColumnOrName, case
 MONEY = "decimal(14,2)"
 TOTAL = "decimal(20,2)"
 # Holds any sum of amounts. Measures keep this type until `as_shown` narrows them for a report.
-MEASURE = "decimal(26,2)"
+MEASURE = "decimal(25,2)"
 CENT = Decimal("0.01")
 
 

@@ -91,7 +91,7 @@ def restatements(
 def tiered_payout(spark: SparkSession, source: Source) -> DataFrame:
     """The payout for each single loaded delivery, under the tier that its courier's monthly mean rating earns."""
     data = snapshot_of(spark, source)
-    return delivery_payouts(data.monthly_deliveries, data.tariff).drop("order_key")
+    return as_shown(delivery_payouts(data.monthly_deliveries, data.tariff)).drop("order_key")
 
 
 def courier_reward(spark: SparkSession, source: Source) -> DataFrame:

@@ -11,6 +11,7 @@ from datetime import date
 import pytest
 
 from tallyhouse.catalog import JOBS, REPORTS
+from tallyhouse.functions.money import MEASURE
 from tallyhouse.plain_sql import STATEMENTS, plain_sql
 from tallyhouse.plans.warehouse import run_warehouse
 from tallyhouse.sources.landing import Landing
@@ -25,6 +26,7 @@ def run_selected(request, fixture, spark, source):
 
     def run(name):
         result = JOBS[name](spark, source)
+        assert MEASURE not in dict(result.dtypes).values()
         return result.columns, rows(result)
 
     names = [item.callspec.params["name"] for item in request.session.items if fixture in item.fixturenames]
