@@ -23,7 +23,7 @@ BLOCK_SEPARATOR = "\n\n"
 def train_extractor(labelled: DataFrame, max_nodes: int = 120_000) -> BoostedTrees:
     """Learn which nodes hold main text from pages (html) that mark it with `dom.LABEL_ATTRIBUTE`.
 
-    Pages are parsed on the executors, and the features of at most `max_nodes` of their nodes reach the driver.
+    Pages are parsed on the executors, and the features of at most `max_nodes` of their nodes are collected.
     `layouts.practice_pages` makes such pages; add hand-labelled ones for sites that it gets wrong.
     """
 

@@ -108,6 +108,11 @@ class _Pages:
         yield "prose_before", _share(earlier_prose - earlier_prose[self.root], self.prose[self.root])
         yield "has_headline", self.has_headline
         yield "headline_is_h1", self.has(ROLES["h1"])[self.headline]
+        # The innermost element that holds both landmarks and calls itself an article, or content.
+        for name in ("article_tag", "content"):
+            around = self.has(ROLES[name]) & self.holds(self.headline) & self.holds(self.body)
+            yield f"levels_outside_{name}", nodes.subtree_sums(around)[self.root] - nodes.path_sums(around)
+            yield f"levels_inside_{name}", nodes.path_sums(around)
         for name, landmark in (("headline", self.headline), ("body", self.body)):
             holds = self.holds(landmark)
             shared_depth = nodes.path_sums(holds)

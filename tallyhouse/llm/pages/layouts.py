@@ -26,7 +26,7 @@ _WRAPPERS = "wrapper container page row layout inner content main has-sidebar wi
 _MAIN, _OTHER = f'{LABEL_ATTRIBUTE}="yes"', f'{LABEL_ATTRIBUTE}="no"'
 
 
-def practice_pages(spark: SparkSession, count: int = 2_400, first_seed: int = 0) -> DataFrame:
+def practice_pages(spark: SparkSession, count: int = 3_000, first_seed: int = 0) -> DataFrame:
     """`count` labelled pages (page_id, html) for `train_extractor`, the same on every run."""
 
     def compose(seeds: pa.Array) -> pa.Array:
@@ -84,12 +84,12 @@ class _Site(_Dice):
         self.is_semantic, self.is_telling = self.pick((True, True), (False, True), (False, False))
         self.has_classes = self.chance(0.6)
         self.paragraph_tag = self.pick("p", "p", "p", "p", "div", "")
-        self.paragraph_words = self.pick(8, 20, 40, 40, 80)
+        self.paragraph_words = self.pick(3, 8, 20, 40, 40, 80)
 
     def page(self) -> str:
         if self.chance(0.08):
-            return self.article()
-        column = self.some(0.25, self.menu, self.advert) + self.article()
+            return self.pick(self.article, self.paragraph, self.passage)()
+        column = self.some(0.25, self.menu, self.advert) + self.some(0.93 if self.is_telling else 1, self.article)
         column += self.some(0.25, self.menu, self.advert, self.form, self.sidebar) + self.some(0.4, self.comments)
         cells = self.sample([self.wrap(column), self.some(0.5, self.sidebar)], 2)
         middle = _tag("table", _tag("tr", _each("td", cells))) if self.chance(0.1) else "".join(cells)
@@ -101,15 +101,21 @@ class _Site(_Dice):
         head = self.some(0.9, self.headline) + self.some(0.15, self.byline)
         head = self.region("header", head, _MAIN) if self.chance(0.2) else head
         blocks = [self.paragraph(), *(self.block() for _ in range(int(self.lognormvariate(1.3, 1.1))))]
-        body = self.sections(blocks) if self.chance(0.15) else "".join(blocks)
+        body = self.sections(blocks) if self.chance(0.3) else "".join(blocks)
         body = self.region("content", body, _MAIN) if self.chance(0.3) else body
         if self.is_telling:
             body += self.some(0.1, self.footer, self.comments, self.form, self.notice)
         before, inside = (head, body) if self.chance(0.1) else ("", head + body)
         if self.is_semantic:
             return before + _tag(self.pick("article", "article", "main"), inside, _MAIN)
+        if self.chance(0.08):
+            parts = (_tag("div", part, 'class="part"', _MAIN) for part in (inside, self.passage()))
+            return before + self.advert().join(parts)
         return before + (_tag("font", inside, _MAIN) if self.chance(0.08) else self.region("content", inside, _MAIN))
 
+    def passage(self) -> str:
+        return "".join(self.paragraph() for _ in range(self.pick(2, 3, 5)))
+
     def headline(self) -> str:
         return _tag("h1" if self.chance(0.8) else "h2", self.words(8) + self.pick("", "", "."), _MAIN)
 
@@ -117,15 +123,17 @@ class _Site(_Dice):
         return _tag(self.pick("p", "div"), self.words(4), 'class="byline"', _MAIN)
 
     def sections(self, blocks: list[str]) -> str:
-        size = self.pick(1, 2, 3, 4)
+        size, tag, titled = self.pick(1, 1, 2, 3, 4), self.pick("section", "div"), self.pick(0, 0.5, 1)
         groups = ("".join(blocks[start : start + size]) for start in range(0, len(blocks), size))
-        return _each(self.pick("section", "div"), (self.some(0.5, self.subheading) + group for group in groups))
+        groups = (self.some(titled, self.subheading) + group for group in groups)
+        return "".join(_tag(tag, group) if self.chance(0.85) else group for group in groups)
 
     def block(self) -> str:
         if self.chance(0.72):
             return self.paragraph()
         if self.chance(0.7):
-            return self.pick(self.subheading, self.quotation, self.enumeration, self.table, self.figure)()
+            others = self.subheading, self.quotation, self.enumeration, self.table, self.figure, self.citation
+            return self.choice(others)()
         named_inserts = [self.advert, self.sidebar, self.notice] if self.is_telling else []
         return self.pick(self.advert, self.menu, *named_inserts)()
 
@@ -133,11 +141,14 @@ class _Site(_Dice):
         text = self.prose(1 if self.chance(0.08) else self.paragraph_words)
         for _ in range(self.pick(0, 0, 0, 1, 1, 3)):
             text = " ".join([self.words(5), self.pick(self.link(3), _tag("b", self.words(2))), text])
-        return _tag(self.paragraph_tag, text) if self.paragraph_tag else f"{text}<br><br>"
+        return _tag(self.paragraph_tag or "span", text, _MAIN) + ("" if self.paragraph_tag else "<br><br>")
 
     def quotation(self) -> str:
         return _tag(self.pick("blockquote", "pre"), self.pick(self.prose(20), self.paragraph()))
 
+    def citation(self) -> str:
+        return _tag("p", self.link(3) + self.pick("", "."))
+
     def enumeration(self) -> str:
         return _tag("ul", _each("li", (self.pick(self.words(4), self.prose(12)) for _ in range(self.pick(2, 3, 5)))))
 

@@ -46,7 +46,7 @@ def train_quality(
     """Fit the model to `labels` (doc_id and a 0/1 column `label`) of `docs` (doc_id, text).
 
     It learns from at most `rows_per_class` documents of each class, weighted back to the classes' true shares;
-    only their features reach the driver. See `labelled_sample` for null and repeated labels and ids. Without
+    only their features are collected. See `labelled_sample` for null and repeated labels and ids. Without
     examples the model scores everything 0.5.
     """
 

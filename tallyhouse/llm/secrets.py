@@ -70,7 +70,7 @@ class RandomnessModel(NamedTuple):
 def train_randomness(samples: DataFrame) -> RandomnessModel:
     """Fit both Markov models to `samples` (value, is_secret), with half a count added to every transition.
 
-    All samples are counted, and only the two tables of counts reach the driver. Samples with a null are ignored, and
+    All samples are counted, and only the two tables of counts are collected. Samples with a null are ignored, and
     without any the model finds nothing random.
     """
     transitions = samples.select("is_secret", F.explode(_transitions(F.col("value"))).alias("transition")).dropna()

@@ -61,7 +61,7 @@ class Vocabulary(NamedTuple):
 def load_vocabulary(path: str | Path | None = None) -> Vocabulary:
     """Read lines of a base64 token and its rank, by default `MULTILINGUAL_RANKS` in the folder `$TOKENIZER_DIR`.
 
-    Only the driver needs the file.
+    Executors don't need the file.
     """
     lines = Path(path or Path(os.environ["TOKENIZER_DIR"], MULTILINGUAL_RANKS)).read_bytes().splitlines()
     return Vocabulary.of({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(None, lines))})

@@ -98,7 +98,7 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit the model to `labels` (doc_id and a 0/1 column `label`) of `docs` (doc_id, text).
 
-    It learns on the driver, from a sample of whole texts: per class at most `rows_per_class`, which together have at
+    It learns in one process, from a sample of whole texts: per class at most `rows_per_class`, which together have at
     most `bytes_per_class`. Equal texts count once. See `labelled_sample` for null and repeated labels and ids.
     """
     sample = labelled_sample(docs, labels, label, rows_per_class).rows

@@ -111,6 +111,21 @@ def test_the_article_is_found_whatever_the_markup(model, site):
     assert extracted(model, [SITES[site]]) == [STORY_TEXT]
 
 
+@pytest.mark.parametrize(
+    ("middle", "blocks"),
+    [
+        ("<article><h1>Brief</h1><p>Very brief.</article>", ["Brief", "Very brief."]),
+        (f"<main><header><h1>Up</h1></header><div><p>{FIRST}</div><div><p>{THIRD}</div></main>", ["Up", FIRST, THIRD]),
+        (f"<article><p>{FIRST}<p><a href=x>Source.</a><p>{SECOND}</article>", [FIRST, "Source.", SECOND]),
+        (f"<div id=comments>{REPLIES}</div>", []),
+    ],
+    ids=["short", "sections", "cited link", "no article"],
+)
+def test_unusual_articles_are_kept_whole(model, middle, blocks):
+    page = f"<header>Daily <nav>{LINKS}</nav></header>{middle}<footer>&copy; Daily. {CHATTER[0]}</footer>"
+    assert extracted(model, [page]) == ["\n\n".join(blocks)]
+
+
 def test_held_out_layouts_are_mostly_extracted_exactly(model):
     labelled = [practice_page(seed) for seed in range(50_000, 50_300)]
     nodes = parse_pages(labelled)
