@@ -29,12 +29,16 @@ class _Pages:
         self.page = owners_of(self.offsets)
         self.root = self.offsets[self.page]
         self.depth = nodes.path_sums(np.ones(len(self.index)))
+        # Siblings with the same tag and class are of one kind.
+        self.kinds, _ = dense_ranks(nodes.parent * (nodes.shape.max() + 1) + nodes.shape)
 
         self.own_chars = np.array([len(text) for text in nodes.text], np.int64)
         own_links = np.minimum(nodes.link_chars, self.own_chars)
         self.chars, self.leaves = nodes.subtree_sums(self.own_chars), nodes.subtree_sums(self.own_chars > 0)
         self.link_share = _share(nodes.subtree_sums(own_links), self.chars)
         self.page_share = _share(self.chars, self.chars[self.root])
+        sentences = nodes.subtree_sums(np.array([text.endswith((".", "!", "?", "。")) for text in nodes.text]))
+        self.sentence_share = _share(sentences, self.leaves)
 
         named_furniture = nodes.path_sums(self.has(FURNITURE))
         in_content = self.under(bits("article_tag", "content"))
@@ -68,7 +72,6 @@ class _Pages:
 
     def density(self) -> Features:
         nodes, parent = self.nodes, self.nodes.parent
-        sentences = nodes.subtree_sums(np.array([text.endswith((".", "!", "?", "。")) for text in nodes.text]))
         prose_share = _share(self.prose, self.prose[self.root])
         in_subtree = {
             "chars": self.chars,
@@ -84,7 +87,7 @@ class _Pages:
             yield f"parent_{name}", values[parent]
         yield "page_share", self.page_share
         yield "chars_per_tag", self.chars / (nodes.subtree_sums(nodes.tags) + 1)
-        yield "sentence_share", _share(sentences, self.leaves)
+        yield "sentence_share", self.sentence_share
         yield "child_prose_share", _share(self.child_prose, self.prose[self.root])
 
     def attributes(self) -> Features:
@@ -124,11 +127,13 @@ class _Pages:
             yield f"{name}_branch_links", self.link_share[branch]
             yield f"{name}_branch_prose", _share(self.prose, self.prose[self.root])[branch]
             yield f"{name}_branch_distance", earlier_prose[branch] - earlier_prose[landmark] - self.prose[landmark]
+            # An interrupted article goes on in a container of the same kind, which holds little but paragraphs.
+            yield f"{name}_branch_is_twin", (np.bincount(self.kinds, holds)[self.kinds[branch]] > 0) & ~holds
+            yield f"{name}_branch_paragraphs", (_share(self.child_prose, self.chars) * self.sentence_share)[branch]
 
     def siblings(self) -> Features:
-        nodes, count = self.nodes, len(self.index)
+        nodes, kinds, count = self.nodes, self.kinds, len(self.index)
         family = np.bincount(nodes.parent[self.index != self.root], minlength=count)[nodes.parent]
-        kinds, _ = dense_ranks(nodes.parent * (nodes.shape.max() + 1) + nodes.shape)
         alike = np.bincount(kinds)[kinds]
         has_next = nodes.end < nodes.end[nodes.parent]
         following, preceding = np.where(has_next, nodes.end, -1), np.full(count, -1)

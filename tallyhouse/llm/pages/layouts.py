@@ -108,11 +108,16 @@ class _Site(_Dice):
         before, inside = (head, body) if self.chance(0.1) else ("", head + body)
         if self.is_semantic:
             return before + _tag(self.pick("article", "article", "main"), inside, _MAIN)
-        if self.chance(0.08):
-            parts = (_tag("div", part, 'class="part"', _MAIN) for part in (inside, self.passage()))
-            return before + self.advert().join(parts)
+        if self.chance(0.15):
+            return before + self.interrupted(inside)
         return before + (_tag("font", inside, _MAIN) if self.chance(0.08) else self.region("content", inside, _MAIN))
 
+    def interrupted(self, opening: str) -> str:
+        """An article in several containers of one kind, with adverts between them."""
+        name = self.pick("", 'class="part"', 'class="story"' if self.is_telling else "")
+        sequels = (self.pick(self.paragraph, self.passage)() for _ in range(self.pick(1, 1, 2)))
+        return self.advert().join(_tag("div", part, name, _MAIN) for part in (opening, *sequels))
+
     def passage(self) -> str:
         return "".join(self.paragraph() for _ in range(self.pick(2, 3, 5)))
 

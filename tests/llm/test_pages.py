@@ -126,6 +126,14 @@ def test_unusual_articles_are_kept_whole(model, middle, blocks):
     assert extracted(model, [page]) == ["\n\n".join(blocks)]
 
 
+@pytest.mark.parametrize("container", ["div", "div class=c7", "div class=story"])
+def test_an_article_goes_on_after_an_advert(model, container):
+    advert = "<div><a href=/b>Buy a boat now and pay for it next year</a></div>"
+    article = f"<{container}>{STORY}</div>{advert}<{container}><p>{CHATTER[0]}</div>"
+    page = f"<div>{LINKS}</div>{article}<div>&copy; Daily <a href=/t>Terms</a></div>"
+    assert extracted(model, [page]) == [f"{STORY_TEXT}\n\n{CHATTER[0]}"]
+
+
 def test_held_out_layouts_are_mostly_extracted_exactly(model):
     labelled = [practice_page(seed) for seed in range(50_000, 50_300)]
     nodes = parse_pages(labelled)
