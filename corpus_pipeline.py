@@ -8,7 +8,9 @@ untouched, and no documents give no rows.
 
 from __future__ import annotations
 
+import uuid
 from contextlib import ExitStack
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,15 @@ from tallyhouse.llm.secret_samples import labelled_strings
 from tallyhouse.llm.secrets import redact_secrets, train_randomness
 from tallyhouse.llm.support.execution import store, stored
 from tallyhouse.llm.tokens.bpe import encode, load_vocabulary
+from tallyhouse.store.files import Journal
+
+
+class StageResult(NamedTuple):
+    """Where a stage has written its documents, and how many it kept."""
+
+    name: str
+    folder: str
+    n_docs: int
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,3 +84,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             with current.pop_all():
                 docs = current.enter_context(stored(stage(spark, docs, sf_dir)))
         return store(last(spark, docs, sf_dir))
+
+
+def write_stages(spark: SparkSession, sf_dir: str, folder: str) -> list[StageResult]:
+    """Like `run`, but every stage's result stays in the shared `folder`, and a stage finished there isn't run again.
+
+    Each attempt at a stage writes a folder of its own, so what a broken run left behind is never read. The corpus must
+    not change between attempts; a `folder` that was begun for another corpus or other stages is an error.
+    """
+    journal, job = Journal(spark, folder), {"corpus": sf_dir, "stages": [name for name, _ in STAGES]}
+    progress = journal.latest() or {"job": job, "results": []}
+    if progress["job"] != job:
+        raise ValueError(f"{folder} was begun for {progress['job']}")
+    results = [StageResult(*result) for result in progress["results"]]
+    for name, stage in STAGES[len(results) :]:
+        docs = spark.read.parquet(results[-1].folder) if results else read_table(spark, sf_dir, "documents")
+        attempt = f"{folder}/{name}-{uuid.uuid4().hex}"
+        results.append(StageResult(name, attempt, store(stage(spark, docs, sf_dir), attempt).count()))
+        journal.append(len(results), {"job": job, "results": results})
+    return results

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from unittest.mock import Mock
+
+import pytest
+
 import corpus_pipeline
 from tests.compare import rows
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose
@@ -44,3 +48,21 @@ def test_redaction_keeps_the_columns_and_the_length_true(spark, tmp_path):
 
 def test_no_documents_give_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).collect() == []
+
+
+def test_a_broken_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch, library_encoding):
+    corpus, output = write_corpus(spark, tmp_path, [(1, prose(1)), (2, "too short"), (3, None)]), f"{tmp_path}/output"
+    first, second = Mock(wraps=corpus_pipeline.filter_quality), Mock(wraps=corpus_pipeline.tokenize)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    second.side_effect = OSError("The cluster is gone")
+    with pytest.raises(OSError, match="is gone"):
+        corpus_pipeline.write_stages(spark, corpus, output)
+
+    second.side_effect = None
+    results = corpus_pipeline.write_stages(spark, corpus, output)
+    assert [(result.name, result.n_docs) for result in results] == [("first", 1), ("second", 1)]
+    assert rows(spark.read.parquet(results[-1].folder), "token_ids") == [(library_encoding.encode(prose(1)),)]
+    assert corpus_pipeline.write_stages(spark, corpus, output) == results
+    assert (first.call_count, second.call_count) == (1, 2)
+    with pytest.raises(ValueError, match="was begun for"):
+        corpus_pipeline.write_stages(spark, f"{tmp_path}/another", output)
