@@ -86,14 +86,18 @@ def train_randomness(samples: DataFrame) -> RandomnessModel:
     return RandomnessModel(tuple(round(max(-_MOST_BITS, min(bits, _MOST_BITS)), 2) for bits in ratios))
 
 
-def scan_secrets(docs: DataFrame, model: RandomnessModel, name: str = "secrets") -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, model: RandomnessModel, name: str = "secrets", whole_matches: bool = False
+) -> DataFrame:
     """Add `name`, the spans (kind, start, end) of the secrets in each whole `text`, replacing any column of that name.
 
     Positions count code points from 0, and ends are exclusive. Spans of different kinds may overlap; they are ordered
     by start, then as `PATTERNS` are, with the model's last. A null or empty text has none. Rows are scanned one by one
     without a shuffle, repeated or not.
+
+    A span is the secret value alone. With `whole_matches` it also covers what announces the value, as in `token = `.
     """
-    return docs.withColumn(name, evaluate_once(whole_text("text"), lambda text: _spans(text, model)))
+    return docs.withColumn(name, evaluate_once(whole_text("text"), lambda text: _spans(text, model, whole_matches)))
 
 
 def redact_secrets(docs: DataFrame, model: RandomnessModel, placeholder: str = PLACEHOLDER) -> DataFrame:
@@ -115,14 +119,14 @@ def _transitions(value: Column) -> Column:
     return evaluate_once(F.transform(F.split(value, ""), lambda letter: F.instr(F.lit(ALPHABET), letter)), pair_up)
 
 
-def _spans(text: Column, model: RandomnessModel) -> Column:
+def _spans(text: Column, model: RandomnessModel, whole_matches: bool = False) -> Column:
     def spans_of(pattern: Pattern, rank: int) -> Column:
         def counts(match: Column) -> Column:
             secret = match["secret"]
             return model.is_random(secret) if pattern is CANDIDATE else F.length(secret) >= pattern.shortest
 
         def sortable(match: Column) -> Column:
-            start = (match["end"] - F.length(match["secret"])).alias("start")
+            start = (match["end"] - F.length(match["whole" if whole_matches else "secret"])).alias("start")
             span = F.struct(F.lit(pattern.kind).alias("kind"), start, match["end"].alias("end"))
             return F.struct(start, F.lit(rank).alias("rank"), span.alias("span"))
 
@@ -133,7 +137,7 @@ def _spans(text: Column, model: RandomnessModel) -> Column:
 
 
 def _matches(text: Column, pattern: Pattern) -> Column:
-    """Each match's `secret` and `end`. Spark tells no positions, so they are summed from the matches and the gaps."""
+    """Each match, `whole`, its `secret` and `end`. Spark tells no positions, so matches and gaps are summed up."""
 
     def extract(group: int) -> Column:
         return F.regexp_extract_all(text, F.lit(pattern.regex), group)
@@ -142,7 +146,7 @@ def _matches(text: Column, pattern: Pattern) -> Column:
         gaps = F.slice(F.split(text, pattern.regex), 1, F.size(matches))
         ends = _running(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)), add)
         secrets = extract(pattern.group) if pattern.group else matches
-        located = F.zip_with(secrets, ends, lambda secret, end: F.struct(secret.alias("secret"), end.alias("end")))
+        located = F.arrays_zip(matches, secrets, ends).cast("array<struct<whole: string, secret: string, end: int>>")
         return F.when(F.size(matches) > 0, located).otherwise(F.array())
 
     return evaluate_once(extract(0), locate)
