@@ -14,7 +14,7 @@ from tallyhouse.functions.money import MONEY
 from tallyhouse.functions.times import month_start
 from tallyhouse.model.dimensions import surrogate_ids
 from tallyhouse.model.records import API_VERSION, DOCUMENT_VERSION
-from tallyhouse.operators.lookups import Parent, flag_missing, lookup, resolve_parents
+from tallyhouse.operators.lookups import Parent, Screen, flag_missing, lookup, resolve_parents
 from tallyhouse.operators.merges import latest
 
 IS_CLOSED = "order_status = 'CLOSED'"
@@ -51,19 +51,19 @@ def payment_lines(payments: DataFrame, keep_empty: bool = False) -> DataFrame:
     )
 
 
-def resolve_orders(orders: DataFrame, restaurants: DataFrame, users: DataFrame) -> DataFrame:
+def resolve_orders(orders: DataFrame, restaurants: DataFrame, users: DataFrame, screen: Screen) -> DataFrame:
     """Check current orders against restaurants, then users. Every order's time is in the time dimension."""
     parents = Parent("restaurant", restaurants, "restaurant_id"), Parent("user", users, "user_id")
     ids = surrogate_ids(order="order_key", restaurant="restaurant_id", timestamp="order_ts", user="user_id")
-    return resolve_parents(orders, *parents).withColumns(ids | {"order_month": month_start("order_ts")})
+    return resolve_parents(orders, *map(screen, parents)).withColumns(ids | {"order_month": month_start("order_ts")})
 
 
-def resolve_deliveries(deliveries: DataFrame, couriers: DataFrame, orders: DataFrame) -> DataFrame:
+def resolve_deliveries(deliveries: DataFrame, couriers: DataFrame, orders: DataFrame, screen: Screen) -> DataFrame:
     """Check current deliveries against couriers, then loaded orders. One that loads is paid in its `order_month`."""
     parents = Parent("courier", couriers, "courier_id"), Parent("order", orders, "order_key", ("order_month",))
     ids = surrogate_ids(delivery="delivery_key", courier="courier_id", order="order_key")
     typed = {"rate": F.col("rate").cast(MONEY), "order_month": F.when(F.isnull("reason"), F.col("order_month"))}
-    return resolve_parents(deliveries, *parents).withColumns(ids | typed)
+    return resolve_parents(deliveries, *map(screen, parents)).withColumns(ids | typed)
 
 
 def resolve_sales(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:

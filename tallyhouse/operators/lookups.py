@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -17,19 +17,28 @@ _ANY_PARTITION_COUNT = 10_000_000
 class Parent(NamedTuple):
     """A table that children refer to: its name in reports, its rows, and the column that both share.
 
-    Children also receive its `inherited` columns.
+    Children also receive its `inherited` columns. With `as_gaps`, `rows` are not the table but its `gaps`.
     """
 
     name: str
     rows: DataFrame
     key: str
     inherited: tuple[str, ...] = ()
+    as_gaps: bool = False
 
     @property
     def flag(self) -> str:
         """The column in which `flag_missing` tells that a child lacks this parent."""
         return f"lacks_{self.name}"
 
+    def gaps(self, children: DataFrame) -> DataFrame:
+        """The distinct keys that `children` name and the table lacks."""
+        return children.select(self.key).dropna().distinct().join(self.rows.select(self.key), self.key, "left_anti")
+
+
+# Gives a parent in the form that is cheapest to check children against.
+Screen = Callable[[Parent], Parent]
+
 
 def lookup(children: DataFrame, parents: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join `children` to `parents`, which are unique on `key`.
@@ -44,8 +53,8 @@ def lookup(children: DataFrame, parents: DataFrame, key: str | Sequence[str], ho
 def flag_missing(children: DataFrame, *parents: Parent) -> DataFrame:
     """Add a column `lacks_<name>` for each parent, true if the row's key isn't there. A null key needs no parent."""
     for parent in parents:
-        keys = parent.rows.select(parent.key, *parent.inherited).withColumn(parent.flag, F.lit(False))
-        lacks_it = F.coalesce(parent.flag, F.isnotnull(parent.key))
+        keys = parent.rows.select(parent.key, *parent.inherited).withColumn(parent.flag, F.lit(parent.as_gaps))
+        lacks_it = F.coalesce(parent.flag, F.lit(False) if parent.as_gaps else F.isnotnull(parent.key))
         children = lookup(children, keys, parent.key, "left").withColumn(parent.flag, lacks_it)
     return children
 

@@ -19,6 +19,7 @@ CHANGE = "change"
 ADDED = 1
 RETRACTED = -1
 STORED = "_stored"
+DUE = "_due"
 
 # So few keys do a task no harm even if they are all the same.
 FEW_KEYS_BYTES = 4 * 1024 * 1024
@@ -81,12 +82,30 @@ def supersede(reopened: DataFrame, key: Sequence[str], version: Sequence[str]) -
     return latest(reopened, key, version, F.first(STORED, ignorenulls=True).alias(STORED))
 
 
-def revisions(decided: DataFrame) -> DataFrame:
-    """The changes for reopened rows: none for a row that is as stored, else it and the stored one's retraction."""
+def reconsider(stored: DataFrame, batch: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """Reopen the keys of which `batch` has a greater version than `stored`, and the stored rows that are marked `DUE`.
+
+    Both sides are unique on `key`. If they were just grouped by it, no row moves again.
+    """
+    offered = batch.select(*key, F.struct("*").alias("_offered"))
+    kept = stored.select(*key, DUE, F.struct(*stored.drop(DUE).columns).alias(STORED))
+    new, old = (F.struct(*(f"{side}.{name}" for name in version)) for side in ("_offered", STORED))
+    is_newer = F.isnull(STORED) | (F.isnotnull("_offered") & (new > old))
+    newest = F.when(is_newer, F.col("_offered")).otherwise(F.struct(*(f"{STORED}.{name}" for name in batch.columns)))
+    reopened = offered.join(kept, list(key), "full").where(is_newer | F.col(DUE))
+    return reopened.select(newest.alias("_row"), STORED).select("_row.*", STORED)
+
+
+def revisions(decided: DataFrame, derived: Sequence[str] = ()) -> DataFrame:
+    """The changes for reopened rows: none for a row that is as stored, else it and the stored one's retraction.
+
+    `derived` columns follow from the others. Stored rows are reopened without them, so they are null in retractions.
+    """
     row, stored = F.struct(*decided.schema[STORED].dataType.names), F.col(STORED)
     both = F.create_map(F.lit(ADDED), row, F.lit(RETRACTED), stored)
-    changes = decided.where(~row.eqNullSafe(stored)).select(F.explode(both).alias(CHANGE, "_row"))
-    return changes.where("_row IS NOT NULL").select("_row.*", CHANGE)
+    changes = decided.where(~row.eqNullSafe(stored)).select(*derived, F.explode(both).alias(CHANGE, "_row"))
+    if_added = (F.when(F.col(CHANGE) == ADDED, F.col(name)).alias(name) for name in derived)
+    return changes.where("_row IS NOT NULL").select("_row.*", *if_added, CHANGE)
 
 
 def upsert_changes(stored: DataFrame, batch: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:

@@ -14,8 +14,21 @@ from pyspark.sql import functions as F
 
 from tallyhouse.model import dimensions, facts
 from tallyhouse.model.records import API_VERSION, DOCUMENT_VERSION
-from tallyhouse.operators.lookups import lookup
-from tallyhouse.operators.merges import CHANGE, additions, earliest, latest, reopen, revisions, supersede, union_all
+from tallyhouse.operators.lookups import Screen, lookup
+from tallyhouse.operators.merges import (
+    CHANGE,
+    DUE,
+    absent,
+    additions,
+    earliest,
+    latest,
+    matching,
+    reconsider,
+    reopen,
+    revisions,
+    supersede,
+    union_all,
+)
 from tallyhouse.plans.staging import stage
 from tallyhouse.plans.tables import (
     DETAIL,
@@ -88,7 +101,7 @@ def load_orders(load: Load) -> None:
     if load.has_input:
         orders = _to_decide(load, versions, DOCUMENT_VERSION, new_parents)
         restaurants, users = load.parents_of(orders, DM_RESTAURANTS, DM_USERS)
-        load.write(_changes(load, facts.resolve_orders(orders, restaurants, users)))
+        load.write(_changes(load, facts.resolve_orders(orders, restaurants, users, _dimension_screen(load, versions))))
 
 
 def load_deliveries(load: Load) -> None:
@@ -99,9 +112,10 @@ def load_deliveries(load: Load) -> None:
     records, new_parents = load.arrivals(VALID_DELIVERIES), _arrived_keys(load, DM_COURIERS, DM_ORDERS)
     order_months = load.changes(DM_ORDERS).groupBy("order_month", "order_key").agg(F.sum(CHANGE).alias("net"))
     if load.has_input:
-        deliveries = _to_decide(load, records, API_VERSION, new_parents, order_months.where("net < 0").drop("net"))
+        deliveries = _deliveries_to_decide(load, records, new_parents, order_months.where("net < 0").drop("net"))
         couriers, orders = load.parents_of(deliveries, DM_COURIERS, DM_ORDERS)
-        load.write(_changes(load, facts.resolve_deliveries(deliveries, couriers, orders)))
+        decided = facts.resolve_deliveries(deliveries, couriers, orders, _dimension_screen(load, records))
+        load.write(_changes(load, decided))
 
 
 def load_sales(load: Load) -> None:
@@ -117,7 +131,8 @@ def load_sales(load: Load) -> None:
         pending = FCT_PRODUCT_SALES.aside
         news = (new_orders, withdrawn, load.candidates(pending, new_products.select("product_id")))
         retried = load.candidates(pending, union_all(rows.select("order_key") for rows in news))
-        lines = load.pin(reopen(union_all([retried, load.matching(FCT_PRODUCT_SALES, withdrawn)]), lines))
+        stored = union_all([retried, load.matching(FCT_PRODUCT_SALES, withdrawn)]).drop(*_surrogates(load.table))
+        lines = load.pin(reopen(stored, lines))
     orders, products = load.parents_of(lines, DM_ORDERS, DM_PRODUCTS)
     load.write(_changes(load, facts.resolve_sales(lines, orders, products)))
 
@@ -139,14 +154,58 @@ def _to_decide(
     table = load.table
     if load.is_first:
         return latest(batch, table.key, version)
-    in_batch = load.among(batch.select(*table.key))
+    if not load.is_small:
+        stored = load.warehouse.read_by_key(table, _surrogates(table)).withColumn(DUE, F.isnotnull("reason"))
+        for lost in lost_parents:
+            marked = lookup(stored, load.shortlist(lost).withColumn("_lost", F.lit(True)), lost.columns, "left")
+            stored = marked.withColumn(DUE, F.coalesce("_lost", DUE)).drop("_lost")
+        return reconsider(stored, latest(batch, table.key, version), table.key, version)
+    return load.pin(_looked_up(load, batch, batch.select(*table.key), version, new_parents, *lost_parents))
+
+
+def _deliveries_to_decide(load: Load, records: DataFrame, new_parents: DataFrame, lost_orders: DataFrame) -> DataFrame:
+    """Unlike an order, a delivery is seldom revised, and a record that is alone with its key needs no merge."""
+    key = DM_DELIVERIES.key
+    stored = (load.warehouse.added(part, load.before.folders).select(*key) for part in DM_DELIVERIES.parts)
+    repeated = load.repeats(records.select(*key), *stored)
+    if repeated is None:
+        return _to_decide(load, records, API_VERSION, new_parents, lost_orders)
+    revised = matching(records, repeated, key)
+    if load.is_first:
+        merged = latest(revised, key, API_VERSION)
+    else:
+        merged = _looked_up(load, revised, repeated, API_VERSION, new_parents, load.shortlist(lost_orders))
+    return union_all([merged, absent(repeated, records, key)])
+
+
+def _looked_up(
+    load: Load,
+    batch: DataFrame,
+    keys: DataFrame,
+    version: Sequence[str],
+    new_parents: DataFrame,
+    *lost_parents: DataFrame,
+) -> DataFrame:
+    """What `_to_decide` gives, for a batch with so few `keys` that the stored rows can be picked out."""
+    table, in_batch = load.table, load.among(keys)
     pending = load.warehouse.read(table.aside, only=in_batch), load.candidates(table.aside, new_parents)
     loaded = (load.warehouse.read(table, only) for only in (in_batch, *map(load.among, lost_parents)))
-    return load.pin(supersede(reopen(union_all([*pending, *loaded]), batch), table.key, version))
+    stored = union_all([*pending, *loaded]).drop(*_surrogates(table))
+    return supersede(reopen(stored, batch), table.key, version)
+
+
+def _dimension_screen(load: Load, batch: DataFrame) -> Screen:
+    """A dimension never loses a key, so only new rows and those that have had to wait can miss one."""
+    return load.screen(union_all([batch, load.warehouse.added(load.table.aside, load.before.folders)]))
+
+
+def _surrogates(table: Table) -> list[str]:
+    """Surrogate ids don't compress and follow from the business keys, so loads derive them again and move none."""
+    return [name for name in table.columns if name.endswith("_sk")]
 
 
 def _changes(load: Load, decided: DataFrame) -> DataFrame:
-    return additions(decided) if load.is_first else revisions(decided)
+    return additions(decided) if load.is_first else revisions(decided, _surrogates(load.table))
 
 
 LOADERS = {
@@ -223,7 +282,7 @@ def detail_status(warehouse: Warehouse) -> DataFrame:
 def business_columns(warehouse: Warehouse, table: Table) -> DataFrame:
     """A detail table without its surrogate ids and the version columns that only loads need."""
     technical = (*dimensions.LISTING_VERSION, "fetched_at", "order_month")
-    return warehouse.read(table).drop(*technical, *(name for name in table.columns if name.endswith("_sk")))
+    return warehouse.read(table).drop(*technical, *_surrogates(table))
 
 
 def build_detail_layer(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -97,6 +97,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def is_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast `rows` to a join by itself, so that the other side needs no shuffle."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Share the parsing of `rows` among idle cores when the input is too small to split by itself.
 

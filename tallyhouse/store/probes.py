@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.merges import matching
@@ -41,8 +41,8 @@ def key_filter(keys: DataFrame) -> RowFilter:
 
     lowest = {name: listed if len(keys.columns) == 1 else _lowest(keys.select(name)) for name in keys.columns}
     near = {name: _near(name, kind, [value for (value,) in lowest[name]]) for name, kind in keys.dtypes}
-    [(size,)] = keys.agg(F.sum(F.octet_length(F.concat_ws("", *keys.columns)) + _HASH_ENTRY_BYTES)).collect()
-    fits = size <= int(keys.sparkSession.conf.get(KEY_BROADCAST_SETTING, str(KEY_BROADCAST_BYTES)))
+    [(size,)] = keys.agg(broadcast_bytes(keys)).collect()
+    fits = size <= broadcast_limit(keys.sparkSession)
 
     def by_join(rows: DataFrame) -> DataFrame:
         shared = shared_columns(keys, rows)
@@ -52,6 +52,16 @@ def key_filter(keys: DataFrame) -> RowFilter:
     return by_join
 
 
+def broadcast_bytes(keys: DataFrame) -> Column:
+    """An aggregate for the memory that `keys` take when they are broadcast."""
+    return F.zeroifnull(F.sum(F.octet_length(F.concat_ws("", *keys.columns)) + _HASH_ENTRY_BYTES))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes of keys that may be broadcast in this session."""
+    return int(spark.conf.get(KEY_BROADCAST_SETTING, str(KEY_BROADCAST_BYTES)))
+
+
 def shared_columns(keys: DataFrame, rows: DataFrame) -> list[str]:
     """The columns of `keys` that `rows` has too."""
     return [name for name in keys.columns if name in rows.columns]

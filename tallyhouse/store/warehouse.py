@@ -25,11 +25,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import merges
 from tallyhouse.operators.cursors import Cursor, past, take_batch
+from tallyhouse.operators.lookups import Parent, Screen
 from tallyhouse.operators.merges import ADDED, CHANGE, RETRACTED
-from tallyhouse.runtime import configure, scratch_folder
+from tallyhouse.runtime import configure, is_broadcast, scratch_folder
 from tallyhouse.sources.landing import Feed, Landing
 from tallyhouse.store.files import Journal, names_in, temporary_copy
-from tallyhouse.store.probes import RowFilter, key_filter, shared_columns
+from tallyhouse.store.probes import RowFilter, broadcast_bytes, broadcast_limit, key_filter, shared_columns
 from tallyhouse.store.table import Folders, Progress, Table
 
 log = logging.getLogger(__name__)
@@ -43,6 +44,8 @@ ONE_TASK_ROWS = 10_000
 ONE_TASK_PROBE_ROWS = 1_000_000
 # A page is the least that a reader can skip, and so what it costs to look up one key in a file.
 PAGE_ROWS = 512
+# A large load holds up to this many lists of keys at once, which share the limit on broadcasts.
+SHORTLISTS = 4
 
 # In a feed's cursor, the id up to which every row has been read.
 _READ_THROUGH = "read_through"
@@ -92,6 +95,20 @@ class Warehouse:
         folders = self.progress(table).folders
         return merges.union_all(self._surviving(part, folders, only) for part in table.parts)
 
+    def read_by_key(self, table: Table, unread: Iterable[str] = ()) -> DataFrame:
+        """Like `read_all` without the `unread` columns, where a key is either in the table or set aside.
+
+        One shuffle both settles the retractions and leaves the rows grouped by key, ready for a merge.
+        """
+        folders = self.progress(table).folders
+        added, retracted = (
+            merges.union_all(self._scan(part, part.pick_folders(folders, kind)) for part in table.parts)
+            for kind in ("added", "retracted")
+        )
+        kept, undone = added.drop("_part", *unread), retracted.select(*table.key, "_load")
+        changes = merges.union_all([merges.additions(kept), merges.retractions(undone)])
+        return merges.latest(changes, table.key, ["_load", CHANGE]).where(F.col(CHANGE) == ADDED).drop("_load", CHANGE)
+
     def written_since(self, table: Table, load: int) -> Folders:
         """The folders with the workflow's changes after its load number `load`; from 0, those that make it up now."""
         if load == 0:
@@ -281,6 +298,38 @@ class Load:
         """Materialize costly `rows` if the load is small, because it then reads them again for their keys."""
         return self.materialize(rows) if self.is_small else rows
 
+    def shortlist(self, keys: DataFrame) -> DataFrame:
+        """Prepare `keys`, which are usually few, for a large load's join: measure them, and broadcast them if they fit.
+
+        Left to itself, Spark learns that they are few only once it has shuffled the other side.
+        """
+        if self.is_small or is_broadcast(keys):
+            return keys
+        copy, fits = self._measure(keys)
+        return F.broadcast(copy) if fits else copy
+
+    def repeats(self, keys: DataFrame, *stored: DataFrame) -> DataFrame | None:
+        """Those of `keys` that occur twice, or among `stored` keys too, broadcast so that only their rows must move.
+
+        None if they are too many for that, or the load too small to gain from it.
+        """
+        if self.is_small or is_broadcast(keys):
+            return None
+        marked = merges.union_all([keys.withColumn("is_new", F.lit(True)), *stored])
+        counted = marked.groupBy(*keys.columns).agg((F.bool_or("is_new") & (F.count("*") > 1)).alias("repeats"))
+        copy, fits = self._measure(counted.where("repeats").drop("repeats"))
+        return F.broadcast(copy) if fits else None
+
+    def screen(self, children: DataFrame) -> Screen:
+        """Reduce a large parent to the keys that `children` miss in it, so that only keys are shuffled to meet it."""
+
+        def reduced(parent: Parent) -> Parent:
+            if self.is_small or parent.inherited or is_broadcast(parent.rows.select(parent.key)):
+                return parent
+            return parent._replace(rows=self.shortlist(parent.gaps(children)), as_gaps=True)
+
+        return reduced
+
     def among(self, keys: DataFrame) -> RowFilter:
         """A filter for the rows that agree with a row of `keys` in all columns that both have."""
         if not self.is_small:
@@ -368,6 +417,12 @@ class Load:
         merged = changes(stored.hint(_IN_PLACE) if self.in_one_task else stored, accepted)
         self.write(merges.union_all([merged, *map(merges.additions, set_aside)]))
 
+    def _measure(self, keys: DataFrame) -> tuple[DataFrame, bool]:
+        """A scratch copy of `keys`, and whether it may be broadcast."""
+        measured = Observation()
+        copy = self.materialize(keys.observe(measured, broadcast_bytes(keys).alias("bytes")))
+        return copy, measured.get["bytes"] * SHORTLISTS <= broadcast_limit(self.warehouse.spark)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Numeric ids come in order by themselves. Where the key isn't what orders a file, a Bloom filter finds it."""
         table, options = self.table, {"parquet.page.row.count.limit": PAGE_ROWS}

@@ -10,11 +10,12 @@ from pyspark.sql import SparkSession
 
 
 class Cost(NamedTuple):
-    """Jobs started, rows read from files, and rows written to shuffles."""
+    """Jobs started, rows read from files, and rows and bytes written to shuffles."""
 
     jobs: int
     rows_read: int
     rows_shuffled: int
+    bytes_shuffled: int
 
 
 def cost_of(spark: SparkSession, action: Callable[[], object]) -> Cost:
@@ -27,5 +28,10 @@ def cost_of(spark: SparkSession, action: Callable[[], object]) -> Cost:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     jobs = [context.statusTracker().getJobInfo(job) for job in context.statusTracker().getJobIdsForGroup(group)]
-    stages = [context._jsc.sc().statusStore().lastStageAttempt(n) for n in {n for job in jobs for n in job.stageIds}]
-    return Cost(len(jobs), sum(s.inputRecords() for s in stages), sum(s.shuffleWriteRecords() for s in stages))
+    # In a long session Spark soon forgets skipped stages. They cost nothing, but none that ran may be missing.
+    store = context._jsc.sc().statusStore()
+    known = {n for job in jobs for n in job.stageIds if context.statusTracker().getStageInfo(n)}
+    assert all(len(known.intersection(job.stageIds)) >= store.job(job.jobId).numCompletedStages() for job in jobs)
+    stages = [store.lastStageAttempt(n) for n in known]
+    shuffled = sum(s.shuffleWriteRecords() for s in stages), sum(s.shuffleWriteBytes() for s in stages)
+    return Cost(len(jobs), sum(s.inputRecords() for s in stages), *shuffled)
