@@ -70,9 +70,9 @@ class RecordType:
         return self._once(self._checked(rows))
 
     def check_staged(self, parsed: DataFrame, staged: Column) -> DataFrame:
-        """Like `check`, for parsed rows, beside whether each is `staged`; one that isn't has a `reason` too."""
+        """Like `check`, for distinct parsed rows, beside whether each is `staged`; one that isn't has a `reason`."""
         reason = F.coalesce(first_fault(self.fields, self.rule), F.when(~staged, BEFORE_FIRST_LOAD))
-        return self._once(self._judged(parsed.withColumn("staged", staged), reason, "staged"))
+        return self._judged(parsed.withColumn("staged", staged), reason, "staged")
 
     def valid(self, rows: DataFrame) -> DataFrame:
         """Every valid record once, typed; old versions included."""

@@ -19,7 +19,7 @@ from tallyhouse.operators.merges import earliest, latest, union_all
 from tallyhouse.operators.payloads import conform
 from tallyhouse.plans import tables
 from tallyhouse.plans.tables import FEED_OF, VALIDATED
-from tallyhouse.plans.validation import FIRST_RUN_DATE, envelope_type, store_checked
+from tallyhouse.plans.validation import FIRST_RUN_DATE, envelope_type, parse_once, store_checked
 from tallyhouse.runtime import concurrently
 from tallyhouse.sources.landing import Landing
 from tallyhouse.store.table import Table
@@ -62,7 +62,7 @@ def _take_in(warehouse: Warehouse, landing: Landing, group: Sequence[Table], run
 
         def write(load: Load) -> None:
             if load.table in VALIDATED:
-                store_checked(load, batch, rows if envelope else record.parse(rows), run_date)
+                store_checked(load, batch, rows if envelope else parse_once(load, rows), run_date)
             else:
                 _merge(load, envelope.wrap(rows) if envelope else rows)
 
@@ -76,7 +76,7 @@ def _merge(load: Load, rows: DataFrame) -> None:
             ranks = rows.withColumn("reason", first_broken(RANK_CHECKS))
             load.replace(load.warehouse.read_all(load.table, only=load.among(ranks.select("id"))), ranks)
         case tables.STG_BONUS_USERS | tables.STG_BONUS_EVENTS:
-            load.insert_absent(rows.dropDuplicates(["id"]))
+            load.insert_absent(load.without_copies(rows, "id"))
         case tables.STG_API_COURIERS | tables.STG_API_RESTAURANTS:
             winners, seen = _winners(load, rows, earliest, API_VERSION)
             load.insert_absent(winners)

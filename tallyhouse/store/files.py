@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.runtime import materialize, scratch_folder
 
+# Tables consist mostly of ids, digests and JSON, which Snappy, having no entropy coder, leaves nearly twice as large.
+COMPRESSION = "zstd"
+
 _HADOOP_PATH = "org.apache.hadoop.fs.Path"
 
 
@@ -78,7 +81,7 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
 def temporary_copy(rows: DataFrame) -> Iterator[DataFrame]:
     """`rows`, computed once into a folder that is made for them here and removed again when the block ends."""
     with temporary_folder(rows.sparkSession) as folder:
-        yield materialize(rows, folder)
+        yield materialize(rows, folder, COMPRESSION)
 
 
 def _file_system(spark: SparkSession, path: Any) -> Any:

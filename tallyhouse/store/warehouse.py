@@ -29,7 +29,7 @@ from tallyhouse.operators.lookups import Parent, Screen
 from tallyhouse.operators.merges import ADDED, CHANGE, RETRACTED
 from tallyhouse.runtime import configure, is_broadcast, scratch_folder
 from tallyhouse.sources.landing import Feed, Landing
-from tallyhouse.store.files import Journal, names_in, temporary_copy
+from tallyhouse.store.files import COMPRESSION, Journal, names_in, temporary_copy
 from tallyhouse.store.probes import RowFilter, broadcast_bytes, broadcast_limit, key_filter, shared_columns
 from tallyhouse.store.table import Folders, Progress, Table
 
@@ -320,6 +320,14 @@ class Load:
         copy, fits = self._measure(counted.where("repeats").drop("repeats"))
         return F.broadcast(copy) if fits else None
 
+    def without_copies(self, rows: DataFrame, key: str) -> DataFrame:
+        """One row per `key`, where rows with the same key are copies. A large load shuffles just those."""
+        repeated = self.repeats(rows.select(key))
+        if repeated is None:
+            return rows.dropDuplicates([key])
+        copies = merges.matching(rows, repeated, [key])
+        return merges.union_all([merges.absent(repeated, rows, [key]), copies.dropDuplicates([key])])
+
     def screen(self, children: DataFrame) -> Screen:
         """Reduce a large parent to the keys that `children` miss in it, so that only keys are shuffled to meet it."""
 
@@ -425,7 +433,7 @@ class Load:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Numeric ids come in order by themselves. Where the key isn't what orders a file, a Bloom filter finds it."""
-        table, options = self.table, {"parquet.page.row.count.limit": PAGE_ROWS}
+        table, options = self.table, {"compression": COMPRESSION, "parquet.page.row.count.limit": PAGE_ROWS}
         if table.columns[table.layout[0]] != "bigint":
             rows = rows.sortWithinPartitions("_part", *table.layout)
         if table.clustered_by and table.columns[table.key[0]] == "string":

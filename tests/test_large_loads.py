@@ -14,12 +14,14 @@ from tallyhouse.model.marts import with_accepted
 from tallyhouse.plain_sql import plain_sql
 from tallyhouse.plans import tables
 from tallyhouse.plans.detail import business_columns, load_detail
+from tallyhouse.plans.staging import stage
 from tallyhouse.plans.warehouse import control_totals, run_warehouse
 from tallyhouse.quality.audit import broken_constraints
 from tallyhouse.sources.landing import Landing
 from tallyhouse.store.probes import KEY_BROADCAST_BYTES, KEY_BROADCAST_SETTING
-from tests.compare import assert_matches_sql, rows
+from tests.compare import assert_matches_sql, files_under, rows
 from tests.costs import cost_of
+from tests.feeds import line
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
@@ -56,3 +58,15 @@ def test_new_deliveries_are_shuffled_once_and_stored_ones_not_at_all(spark, feed
         cost = cost_of(spark, lambda: load_detail(warehouse, None, [tables.DM_DELIVERIES]))
         assert cost.bytes_shuffled < 1.2 * BULK
     assert rows(warehouse.read(tables.DM_DELIVERIES).groupBy("rate").count()) == [(2, 1), (5, 2 * ROWS)]
+
+
+def test_staging_shuffles_only_the_events_that_came_twice_and_stores_them_compactly(spark, feeds, warehouse):
+    for number in (*range(ROWS), 7):
+        feeds.payment(lines=[line(noise(number))], event_id=number)
+    targets = tables.STG_BONUS_EVENTS, tables.VALID_PAYMENTS
+    cost = cost_of(spark, lambda: stage(warehouse, Landing(spark, feeds.write()), targets[:1]))
+    assert cost.bytes_shuffled < 0.1 * BULK
+    assert sum(path.stat().st_size for path in files_under(warehouse.root)) < 0.7 * BULK
+    stage(warehouse, Landing(spark, feeds.write()), targets)
+    for table in targets:
+        assert rows(warehouse.read(table), *table.key) == list(zip(range(ROWS)))
