@@ -6,7 +6,7 @@ All records here, and the noise that makes them bulky, are made up for the tests
 from __future__ import annotations
 
 import random
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
@@ -14,6 +14,7 @@ from tallyhouse.model.marts import with_accepted
 from tallyhouse.plain_sql import plain_sql
 from tallyhouse.plans import tables
 from tallyhouse.plans.detail import business_columns, load_detail
+from tallyhouse.plans.marts import refresh_marts
 from tallyhouse.plans.staging import stage
 from tallyhouse.plans.warehouse import control_totals, run_warehouse
 from tallyhouse.quality.audit import broken_constraints
@@ -70,3 +71,16 @@ def test_staging_shuffles_only_the_events_that_came_twice_and_stores_them_compac
     stage(warehouse, Landing(spark, feeds.write()), targets)
     for table in targets:
         assert rows(warehouse.read(table), *table.key) == list(zip(range(ROWS)))
+
+
+def test_a_large_refresh_shuffles_each_order_line_and_settlement_once(spark, feeds, warehouse):
+    feeds.parents()
+    for batch in range(2):
+        for number in range(batch * ROWS, (batch + 1) * ROWS):
+            feeds.order(f"o{number}", date=f"{date(2023, 1, 1) + timedelta(number)} 12:00:00")
+            feeds.payment(f"o{number}")
+        load_detail(warehouse, Landing(spark, feeds.write()), [tables.FCT_PRODUCT_SALES])
+        cost = cost_of(spark, lambda: refresh_marts(warehouse, [tables.SETTLEMENT_REPORT]))
+    orders = lines = days = 2 * ROWS
+    assert cost.rows_shuffled <= orders + lines + days + ROWS
+    assert list(warehouse.progress(tables.SETTLEMENT_REPORT).written.values()) == [ROWS]
