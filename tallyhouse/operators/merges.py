@@ -20,6 +20,7 @@ ADDED = 1
 RETRACTED = -1
 STORED = "_stored"
 DUE = "_due"
+OUTDATED = "_outdated"
 
 # So few keys do a task no harm even if they are all the same.
 FEW_KEYS_BYTES = 4 * 1024 * 1024
@@ -118,6 +119,16 @@ def upsert_changes(stored: DataFrame, batch: DataFrame, key: Sequence[str], vers
     return revisions(_beside_stored(batch, stored, key).where(F.isnull(STORED) | is_newer))
 
 
+def contested(stored: DataFrame, batch: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """The stored rows whose key is in `batch`, marked `OUTDATED` where its version is greater; both are unique on it.
+
+    Of the batch, only keys and versions are read.
+    """
+    offered = batch.select(*key, F.struct(*version).alias("_offered"))
+    is_outdated = F.col("_offered") > F.struct(*version)
+    return stored.join(offered, list(key)).select(*stored.columns, is_outdated.alias(OUTDATED))
+
+
 def differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """The changes that turn the distinct rows `old` into the distinct rows `new`; equal rows cancel out."""
     both = union_all([additions(new), retractions(old)])

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import merges
 from tallyhouse.operators.cursors import Cursor, past, take_batch
 from tallyhouse.operators.lookups import Parent, Screen
-from tallyhouse.operators.merges import ADDED, CHANGE, RETRACTED
+from tallyhouse.operators.merges import ADDED, CHANGE, OUTDATED, RETRACTED
 from tallyhouse.runtime import configure, is_broadcast, scratch_folder
 from tallyhouse.sources.landing import Feed, Landing
 from tallyhouse.store.files import COMPRESSION, Journal, names_in, temporary_copy
@@ -373,12 +373,18 @@ class Load:
     def upsert(self, rows: DataFrame, version: Sequence[str], bulky: Iterable[str] = ()) -> None:
         """Merge in rows, one per key, where their `version` exceeds the stored one, and add those set aside.
 
-        The `bulky` columns of stored rows are never read, and so are null in their retractions.
+        The `bulky` columns of stored rows are never read, and so are null in their retractions. A large load also
+        compares versions without those of `rows`, which it therefore reads twice.
         """
+        unread, key = {name: F.lit(None).cast(self.table.columns[name]) for name in bulky}, self.table.key
 
         def changes(stored: DataFrame, batch: DataFrame) -> DataFrame:
-            unread = {name: F.lit(None).cast(self.table.columns[name]) for name in bulky}
-            return merges.upsert_changes(stored.withColumns(unread), batch, self.table.key, version)
+            stored = stored.withColumns(unread)
+            if not unread or self.is_small or is_broadcast(stored):
+                return merges.upsert_changes(stored, batch, key, version)
+            met = self.materialize(merges.contested(stored, batch, key, version))
+            newer = merges.absent(self.shortlist(met.where(~F.col(OUTDATED)).select(*key)), batch, key)
+            return merges.union_all([merges.additions(newer), merges.retractions(met.where(OUTDATED).drop(OUTDATED))])
 
         self._merge(rows, changes)
 

@@ -84,3 +84,14 @@ def test_a_large_refresh_shuffles_each_order_line_and_settlement_once(spark, fee
     orders = lines = days = 2 * ROWS
     assert cost.rows_shuffled <= orders + lines + days + ROWS
     assert list(warehouse.progress(tables.SETTLEMENT_REPORT).written.values()) == [ROWS]
+
+
+def test_staged_texts_are_not_shuffled_again_to_meet_stored_versions(spark, feeds, warehouse):
+    feeds.user("stale", updated="2024-01-20 09:00")
+    feeds.user("outdated", updated="2024-01-01 09:00")
+    stage(warehouse, Landing(spark, feeds.write()), [tables.STG_USERS])
+    for number, key in enumerate(["stale", "outdated", *"abcdefghijklmnopqr"]):
+        feeds.user(key, login=noise(number))
+    cost = cost_of(spark, lambda: stage(warehouse, Landing(spark, feeds.write()), [tables.STG_USERS]))
+    assert cost.bytes_shuffled < 1.2 * 20 * WIDTH
+    assert rows(warehouse.read(tables.STG_USERS), "arrival_id") == list(zip([1, *range(4, 23)]))
