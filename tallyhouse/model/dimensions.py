@@ -60,10 +60,14 @@ def products(versions: DataFrame) -> DataFrame:
     return latest(listings(versions), ["product_id"], LISTING_VERSION).withColumns(ids | open_validity("update_ts"))
 
 
-def timestamps(order_versions: DataFrame) -> DataFrame:
-    """The calendar fields of every distinct order time."""
-    times = order_versions.selectExpr("order_ts AS ts").distinct()
-    return times.withColumns(surrogate_ids(timestamp="ts") | calendar_parts("ts"))
+def order_times(order_versions: DataFrame) -> DataFrame:
+    """Every distinct order time, as `ts`, with its `date`."""
+    return order_versions.selectExpr("to_date(order_ts) AS date", "order_ts AS ts").distinct()
+
+
+def time_fields() -> dict[str, Column]:
+    """The surrogate id and the calendar fields of `ts`."""
+    return surrogate_ids(timestamp="ts") | calendar_parts("ts")
 
 
 def couriers(records: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ the parent exists and carries nothing but keys.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,13 +68,20 @@ def resolve_deliveries(deliveries: DataFrame, couriers: DataFrame, orders: DataF
     return resolve_parents(deliveries, *map(screen, parents)).withColumns(ids | typed)
 
 
-def resolve_sales(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+def resolve_sales(
+    lines: DataFrame,
+    orders: DataFrame,
+    products: DataFrame,
+    screen: Screen,
+    shortlist: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
     """Check stored payment lines against loaded orders, then products; the lines of a payment wait together.
 
-    The few payments with an unknown product are found from two columns, so whole lines meet only the orders.
+    The few payments with an unknown product are found from two columns, and `shortlist` prepares them for their join.
     """
-    unknown = lookup(lines.select("event_id", "product_id"), products.select("product_id"), "product_id", "left_anti")
-    spoilt = unknown.select("event_id", F.lit(True).alias("lacks_product")).distinct()
-    flagged = lookup(flag_missing(lines, Parent("order", orders, "order_key")), spoilt, "event_id", "left")
+    order, product = map(screen, (Parent("order", orders, "order_key"), Parent("product", products, "product_id")))
+    unknown = flag_missing(lines.select("event_id", "product_id"), product).where(product.flag)
+    spoilt = shortlist(unknown.select("event_id").distinct()).withColumn(product.flag, F.lit(True))
+    flagged = lookup(flag_missing(lines, order), spoilt, "event_id", "left")
     reason = F.when(F.col("lacks_order"), "order").when(F.col("lacks_product"), "product").alias("reason")
     return flagged.select(*lines.columns, reason).withColumns(surrogate_ids(order="order_key", product="product_id"))

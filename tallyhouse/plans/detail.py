@@ -80,7 +80,7 @@ def load_timestamps(load: Load) -> None:
     """Insert the order times that are new."""
     versions = load.arrivals(VALID_ORDERS)
     if load.has_input:
-        load.insert_absent(dimensions.timestamps(versions))
+        load.insert_absent(dimensions.order_times(versions), dimensions.time_fields())
 
 
 def load_couriers(load: Load) -> None:
@@ -131,10 +131,11 @@ def load_sales(load: Load) -> None:
         pending = FCT_PRODUCT_SALES.aside
         news = (new_orders, withdrawn, load.candidates(pending, new_products.select("product_id")))
         retried = load.candidates(pending, union_all(rows.select("order_key") for rows in news))
-        stored = union_all([retried, load.matching(FCT_PRODUCT_SALES, withdrawn)]).drop(*_surrogates(load.table))
-        lines = load.pin(reopen(stored, lines))
+        held_back = load.matching(FCT_PRODUCT_SALES, load.shortlist(withdrawn))
+        stored = union_all([retried, held_back]).drop(*_surrogates(load.table))
+        lines = load.pin(reopen(stored if load.is_small else load.materialize(stored), lines))
     orders, products = load.parents_of(lines, DM_ORDERS, DM_PRODUCTS)
-    load.write(_changes(load, facts.resolve_sales(lines, orders, products)))
+    load.write(_changes(load, facts.resolve_sales(lines, orders, products, load.screen(lines), load.shortlist)))
 
 
 def _arrived_keys(load: Load, *parents: Table) -> DataFrame:

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import lookback_start
 from tallyhouse.model import envelopes
 from tallyhouse.model.envelopes import EnvelopeType
-from tallyhouse.operators.merges import absent, additions, union_all
+from tallyhouse.operators.merges import absent, additions, matching, union_all
 from tallyhouse.plans.tables import FEED_OF, STG_API_DELIVERIES, VALID_DELIVERIES, VALIDATED
+from tallyhouse.runtime import is_broadcast
 from tallyhouse.sources import landing as feeds
 from tallyhouse.store.table import Table
 from tallyhouse.store.warehouse import Load, Warehouse
@@ -70,7 +71,18 @@ def store_checked(load: Load, batch: DataFrame, parsed: DataFrame, run_date: dat
     record, envelope = VALIDATED[load.table], envelope_type(load, run_date)
     checked = record.check_staged(parsed, envelope.takes() if envelope else F.lit(True))
     if load.cursors.get(_STREAMED) and not load.is_first:
-        ids = batch.select(record.feed.position[0]).toDF(record.row_id)
+        ids = batch.where(record.scope).select(record.feed.position[0]).toDF(record.row_id)
         seen = union_all(load.with_keys_of(part, ids).select(record.row_id) for part in load.table.parts)
-        checked = absent(seen, checked, load.table.key)
+        checked = _unseen(load, checked, ids, seen)
     load.write(additions(checked))
+
+
+def _unseen(load: Load, records: DataFrame, ids: DataFrame, seen: DataFrame) -> DataFrame:
+    """Most batches repeat few records, or all. Their ids alone tell which, and then no record has to be shuffled."""
+    if not load.is_small and not is_broadcast(seen):
+        marked = ids.join(seen.withColumn("seen", F.lit(True)), ids.columns, "left")
+        [(total, repeated)] = marked.agg(F.count("*"), F.count("seen")).collect()
+        if repeated in (0, total):
+            return records.limit(0) if repeated else records
+        seen = load.shortlist(matching(seen, ids, ids.columns))
+    return absent(seen, records, load.table.key)

@@ -16,11 +16,11 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import merges
@@ -366,9 +366,12 @@ class Load:
         wanted = self.around(rows.select(*(name for parent in parents for name in parent.key)))
         return [self.warehouse.read(parent, only=wanted) for parent in parents]
 
-    def insert_absent(self, rows: DataFrame) -> None:
-        """Add the rows, one per key, whose key isn't stored yet, and those set aside. No stored row is replaced."""
-        self._merge(rows, lambda stored, batch: merges.additions(merges.absent(stored, batch, self.table.key)))
+    def insert_absent(self, rows: DataFrame, derived: Mapping[str, Column] | None = None) -> None:
+        """Add the rows, one per key, whose key isn't stored yet, and those set aside. No stored row is replaced.
+
+        The `derived` columns are computed last, so they are never shuffled.
+        """
+        self._merge(rows, lambda stored, batch: merges.additions(merges.absent(stored, batch, self.table.key)), derived)
 
     def upsert(self, rows: DataFrame, version: Sequence[str], bulky: Iterable[str] = ()) -> None:
         """Merge in rows, one per key, where their `version` exceeds the stored one, and add those set aside.
@@ -430,15 +433,21 @@ class Load:
         on_disk = names_in(self.warehouse.spark, path)
         self.written = {f"{folder}/_part={part}": self.counts[part] for part in parts if f"_part={part}" in on_disk}
 
-    def _merge(self, rows: DataFrame, changes: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    def _merge(
+        self,
+        rows: DataFrame,
+        changes: Callable[[DataFrame, DataFrame], DataFrame],
+        derived: Mapping[str, Column] | None = None,
+    ) -> None:
         """Rows are set aside under the id of their arrival, which a cursor lets through only once."""
         if self.is_first:
-            self.write(merges.additions(rows))
-            return
-        accepted, *set_aside = (rows.where(route) for route in self._routes.values())
-        stored = self.with_keys_of(self.table, accepted)
-        merged = changes(stored.hint(_IN_PLACE) if self.in_one_task else stored, accepted)
-        self.write(merges.union_all([merged, *map(merges.additions, set_aside)]))
+            written = merges.additions(rows)
+        else:
+            accepted, *set_aside = (rows.where(route) for route in self._routes.values())
+            stored = self.with_keys_of(self.table, accepted)
+            merged = changes(stored.hint(_IN_PLACE) if self.in_one_task else stored, accepted)
+            written = merges.union_all([merged, *map(merges.additions, set_aside)])
+        self.write(written.withColumns(dict(derived)) if derived else written)
 
     def _measure(self, keys: DataFrame) -> tuple[DataFrame, bool]:
         """A scratch copy of `keys`, and whether it may be broadcast."""

@@ -16,9 +16,10 @@ from tallyhouse.plans import tables
 from tallyhouse.plans.detail import business_columns, load_detail
 from tallyhouse.plans.marts import refresh_marts
 from tallyhouse.plans.staging import stage
+from tallyhouse.plans.validation import validate_batch
 from tallyhouse.plans.warehouse import control_totals, run_warehouse
 from tallyhouse.quality.audit import broken_constraints
-from tallyhouse.sources.landing import Landing
+from tallyhouse.sources.landing import API_DELIVERIES, Landing
 from tallyhouse.store.probes import KEY_BROADCAST_BYTES, KEY_BROADCAST_SETTING
 from tests.compare import assert_matches_sql, files_under, rows
 from tests.costs import cost_of
@@ -95,3 +96,29 @@ def test_staged_texts_are_not_shuffled_again_to_meet_stored_versions(spark, feed
     cost = cost_of(spark, lambda: stage(warehouse, Landing(spark, feeds.write()), [tables.STG_USERS]))
     assert cost.bytes_shuffled < 1.2 * 20 * WIDTH
     assert rows(warehouse.read(tables.STG_USERS), "arrival_id") == list(zip([1, *range(4, 23)]))
+
+
+def test_sale_lines_are_not_shuffled_to_find_their_parents(spark, feeds, warehouse):
+    feeds.parents()
+    feeds.order()
+    for order, product in [("o1", "soup"), ("o1", "pie"), ("unknown", "soup")]:
+        feeds.payment(order, [line()] * (ROWS - 1) + [line(product)])
+    cost = cost_of(spark, lambda: load_detail(warehouse, Landing(spark, feeds.write()), [tables.FCT_PRODUCT_SALES]))
+    assert cost.rows_shuffled < ROWS
+    outcomes = warehouse.read_all(tables.FCT_PRODUCT_SALES).groupBy("reason").count()
+    assert rows(outcomes) == [(None, ROWS), ("order", ROWS), ("product", ROWS)]
+
+
+def test_a_new_or_replayed_batch_is_recognised_by_its_ids_alone(spark, feeds, warehouse):
+    for number in range(30):
+        feeds.delivery(f"d{number}", address=noise(number))
+    arrivals = Landing(spark, feeds.write()).read(API_DELIVERIES)
+
+    def validate(first, last):
+        batch = arrivals.where(f"arrival_id BETWEEN {first} AND {last}")
+        return cost_of(spark, lambda: validate_batch(warehouse, tables.VALID_DELIVERIES, batch, last - first + 1))
+
+    for first, last in [(1, 10), (11, 20), (11, 20)]:
+        assert validate(first, last).bytes_shuffled < WIDTH
+    validate(16, 30)
+    assert rows(warehouse.read(tables.VALID_DELIVERIES), "arrival_id") == list(zip(range(1, 31)))
