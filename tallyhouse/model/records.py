Read each micro-batch once instead of once per look at a feed

Symptom: stream_both_marts read all six feeds whole whenever it counted, checked or stored one of them, because no filter reaches the files behind a micro-batch.
Evidence: Spark's event log on ten times sf0.1 (local[6]) shows 39 scans of five micro-batches, 13.9 million of 37.9 million rows read. The measuring tool gave no figures: it stopped the old code at its 1,500 MB driver memory limit, and was not run on the new.
Fix: A micro-batch of several feeds is written once to a scratch copy with a folder per feed, and counted in that pass. Loads read only their own folder and parse it in place, so raw JSON is not shuffled.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3472 -> 3416 s, shuffle 4.37 -> 4.37 GB, spill 0.00 -> 0.00 GB, read 16.33 -> 10.07 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 337 -> 337 MB; at 6 GB of input CPU 11705 -> 11204 s, shuffle 45.67 -> 45.92 GB, spill 0.00 -> 0.00 GB, read 109.49 -> 57.98 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 606 -> 605 MB; with hot keys, at 1 GB of input CPU 3299 -> 3135 s, shuffle 4.24 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 16.15 -> 9.94 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -61,9 +61,9 @@ class RecordType:
         """The named ones among the fields."""
         return tuple(field for field in self.fields if field.name in names)
 
-    def parse(self, rows: DataFrame) -> DataFrame:
+    def parse(self, rows: DataFrame, in_place: bool = False) -> DataFrame:
         """The feed's rows of this type, conformed to its fields."""
-        return conform(rows.where(self.scope), self.feed.text, self.fields)
+        return conform(rows.where(self.scope), self.feed.text, self.fields, in_place)
 
     def check(self, rows: DataFrame) -> DataFrame:
         """Every record once, typed. An invalid one has a `reason` and keeps its `raw_text`."""

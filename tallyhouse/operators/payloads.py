@@ -64,12 +64,13 @@ class Field:
         return self.kind.convert(self.raw(parent))
 
 
-def conform(rows: DataFrame, text: str, fields: Sequence[Field]) -> DataFrame:
+def conform(rows: DataFrame, text: str, fields: Sequence[Field], in_place: bool = False) -> DataFrame:
     """Add one typed column per field, null where it is missing or mistyped, and two more columns.
 
     `readable` says that the text is exactly one JSON object, and `missing` has a flag for each required field.
+    With `in_place`, even a small input is parsed in the tasks that read it, and never shuffled.
     """
-    return spread(rows).select("*", _conformed_columns(text, tuple(fields)))
+    return (rows if in_place else spread(rows)).select("*", _conformed_columns(text, tuple(fields)))
 
 
 def validate(rows: DataFrame, text: str, fields: Sequence[Field], rule: str = "true") -> DataFrame:

@@ -55,15 +55,15 @@ def validate_batch(warehouse: Warehouse, table: Table, batch: DataFrame, row_cou
     with warehouse.load(table) as load:
         load.receive(row_count)
         load.cursors[_STREAMED] = True
-        store_checked(load, batch, parse_once(load, batch))
+        store_checked(load, batch, parse_once(load, batch, in_place=True))
 
 
-def parse_once(load: Load, rows: DataFrame) -> DataFrame:
+def parse_once(load: Load, rows: DataFrame, in_place: bool = False) -> DataFrame:
     """Each record among the feed's `rows` once, conformed to the fields of the load's table."""
     record = VALIDATED[load.table]
     if record.arrives_twice:
         rows = load.without_copies(rows.where(record.scope), record.feed.position[0])
-    return record.parse(rows)
+    return record.parse(rows, in_place)
 
 
 def store_checked(load: Load, batch: DataFrame, parsed: DataFrame, run_date: date = FIRST_RUN_DATE) -> None:

@@ -7,20 +7,23 @@ been read; if it replays a batch after a failure, the keyed merges find nothing
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.functions.columns import case
 from tallyhouse.operators.merges import union_all
 from tallyhouse.plans.tables import VALIDATED
 from tallyhouse.plans.validation import validate_batch
 from tallyhouse.runtime import concurrently
 from tallyhouse.sources.landing import Feed, Landing
+from tallyhouse.store.files import COMPRESSION, temporary_folder
 from tallyhouse.store.table import Table
 from tallyhouse.store.warehouse import Warehouse
 
@@ -56,18 +59,14 @@ def follow_feeds(
 ) -> StreamingQuery:
     """Start or resume the stream `name`, calling `handle` per micro-batch with the feeds that brought rows.
 
-    All feeds share one query, so the warehouse has one writer whichever of them delivers first.
+    All feeds share one query, so the warehouse has one writer whichever of them delivers first. The rows that
+    `handle` is given can be read only until it returns.
     """
 
     def split(rows: DataFrame, _batch_id: int) -> None:
-        [counts] = rows.agg(*(F.count(feed.name) for feed in feeds)).collect()
-        batches = {
-            feed: Batch(rows.where(F.isnotnull(feed.name)).select(f"{feed.name}.*"), count)
-            for feed, count in zip(feeds, counts, strict=True)
-            if count
-        }
-        if batches:
-            handle(batches)
+        with _by_feed(rows, feeds) as batches:
+            if batches:
+                handle(batches)
 
     side_by_side = union_all(
         inbox.read_stream(feed, pace.files_per_batch).select(F.struct("*").alias(feed.name)) for feed in feeds
@@ -94,3 +93,27 @@ def follow_records(
         refresh()
 
     return follow_feeds(name, warehouse, inbox, list(table_of), handle, pace)
+
+
+@contextmanager
+def _by_feed(rows: DataFrame, feeds: Sequence[Feed]) -> Iterator[dict[Feed, Batch]]:
+    """The share of each feed that brought rows to a micro-batch.
+
+    No filter or choice of columns reaches the files behind a micro-batch, so every look at one feed would read all
+    feeds whole. If there are several, they are read once instead, into a scratch copy with one folder per feed.
+    """
+    if len(feeds) == 1:
+        [feed], count = feeds, rows.count()
+        yield {feed: Batch(rows.select(f"{feed.name}.*"), count)} if count else {}
+        return
+    counted = Observation()
+    labelled = rows.withColumn("feed", case((F.isnotnull(feed.name), feed.name) for feed in feeds))
+    with temporary_folder(rows.sparkSession) as folder:
+        observed = labelled.observe(counted, *(F.count(feed.name).alias(feed.name) for feed in feeds))
+        observed.write.parquet(folder, partitionBy="feed", compression=COMPRESSION)
+        copy, counts = rows.sparkSession.read.schema(labelled.schema).parquet(folder), counted.get
+        yield {
+            feed: Batch(copy.where(F.col("feed") == feed.name).select(f"{feed.name}.*"), counts[feed.name])
+            for feed in feeds
+            if counts[feed.name]
+        }

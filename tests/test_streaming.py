@@ -12,10 +12,12 @@ from tallyhouse.model.marts import with_accepted
 from tallyhouse.plain_sql import plain_sql
 from tallyhouse.plans import tables
 from tallyhouse.plans.detail import business_columns, load_detail
-from tallyhouse.sources.landing import Landing
+from tallyhouse.runtime import shared_folder
+from tallyhouse.sources.landing import API_COURIERS, BONUS_OUTBOX, ORDER_DOCS, USER_DOCS, Landing
 from tallyhouse.streaming import loads, monitors
-from tallyhouse.streaming.runner import Pace
+from tallyhouse.streaming.runner import Pace, follow_feeds
 from tests.compare import assert_matches_sql, duck, rows
+from tests.costs import cost_of
 from tests.failures import StoppingWarehouse
 from tests.feeds import at, line
 
@@ -131,3 +133,37 @@ def test_unpaid_deliveries_come_and_go(spark, feeds, warehouse):
     feeds.delivery("d4", order="prepaid")
     feeds.delivery("d1", order="never_paid")
     assert listed() == [("d1", "never_paid"), ("d2", "badly_paid")]
+
+
+def test_a_look_at_one_feed_of_a_micro_batch_reads_no_other(spark, feeds, warehouse):
+    feeds.user()
+    for number in range(50):
+        feeds.order(f"o{number}")
+    inbox, rows_read = Landing(spark, feeds.write()), {}
+
+    def handle(batches):
+        for feed, batch in batches.items():
+            rows_read[feed] = cost_of(spark, batch.rows.collect).rows_read
+
+    follow_feeds("costs", warehouse, inbox, [USER_DOCS, ORDER_DOCS], handle).awaitTermination()
+    assert rows_read == {USER_DOCS: 1, ORDER_DOCS: 50}
+
+
+@pytest.mark.parametrize(
+    "followed", [[BONUS_OUTBOX], [USER_DOCS, API_COURIERS, BONUS_OUTBOX], [API_COURIERS, ORDER_DOCS]]
+)
+def test_null_and_repeated_rows_are_handed_over_as_they_came(spark, feeds, warehouse, followed):
+    feeds.user()
+    feeds.polled("user_docs", "", object_id=None, update_ts=None)
+    feeds.add("bonus_outbox", id=None)
+    for _ in range(2):
+        feeds.payment(event_id=7)
+    inbox, handed = Landing(spark, feeds.write()), {}
+
+    def handle(batches):
+        handed.update({feed: (rows(batch.rows), batch.row_count) for feed, batch in batches.items()})
+
+    follow_feeds("odd", warehouse, inbox, followed, handle).awaitTermination()
+    landed = {feed: rows(inbox.read(feed)) for feed in followed}
+    assert handed == {feed: (own, len(own)) for feed, own in landed.items() if own}
+    assert not list(Path(shared_folder(spark).removeprefix("file:")).glob("temporary-*"))
