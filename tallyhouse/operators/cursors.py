Stage each batch in fewer passes

Symptom: load_detail_from_staging read each batch once for its cursor and again to copy it. Both outbox tables then searched the copy for repeated ids on their own, and compared it with every stored event.
Evidence: Spark's event log on ten times sf0.1 (local[6]) shows eight passes over each outbox batch, and 191,000 stored events read to meet ids that all lay past the cursor. The measuring tool was not run on this query.
Fix: The pass that writes the scratch copy also finds the cursor, except in a replay of polls, where the cursor keeps withheld payloads unread. Repeated events are picked out once for both tables, and stored files before the cursor are skipped.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2370 -> 1839 s, shuffle 3.48 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 6.01 -> 5.72 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 261 -> 261 MB; at 6 GB of input CPU 8597 -> 6437 s, shuffle 21.11 -> 19.81 GB, spill 0.00 -> 0.00 GB, read 36.88 -> 34.48 GB, longest task 30 -> 21 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 2424 -> 1754 s, shuffle 3.40 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 5.98 -> 5.69 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 261 -> 261 MB.

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import timestamp
@@ -22,13 +22,21 @@ def past(rows: DataFrame, cursor: Cursor) -> DataFrame:
     return rows.where(_exceeds(cursor)) if cursor else rows
 
 
-def take_batch(rows: DataFrame, columns: Sequence[str], cursor: Cursor) -> tuple[DataFrame, int, Cursor]:
+def take_batch(
+    rows: DataFrame, columns: Sequence[str], cursor: Cursor, copy: Callable[[DataFrame], DataFrame] | None = None
+) -> tuple[DataFrame, int, Cursor]:
     """All rows past `cursor`, their number, and the cursor after them.
 
     The batch is closed at the new cursor, so rows that reach a live source meanwhile wait for the next one.
+    If `copy` is to write the rows out and read them back, the number and the cursor come from that same pass.
     """
-    unread = past(rows, cursor)
-    [(count, *marks)] = unread.agg(F.count("*"), *map(F.max, columns)).collect()
+    unread, totals = past(rows, cursor), [F.count("*").alias("rows"), *(F.max(name).alias(name) for name in columns)]
+    if copy is None:
+        [(count, *marks)] = unread.agg(*totals).collect()
+    else:
+        seen = Observation()
+        unread = copy(unread.observe(seen, *totals))
+        count, *marks = seen.get.values()
     if count == 0:
         return unread.limit(0), 0, cursor
     marks = [mark if isinstance(mark, int) else str(mark) for mark in marks]

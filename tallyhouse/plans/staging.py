@@ -21,7 +21,7 @@ from tallyhouse.plans import tables
 from tallyhouse.plans.tables import FEED_OF, VALIDATED
 from tallyhouse.plans.validation import FIRST_RUN_DATE, envelope_type, parse_once, store_checked
 from tallyhouse.runtime import concurrently
-from tallyhouse.sources.landing import Landing
+from tallyhouse.sources.landing import POLLED_FEEDS, Landing
 from tallyhouse.store.table import Table
 from tallyhouse.store.warehouse import Load, Warehouse
 
@@ -51,18 +51,26 @@ def _take_in(warehouse: Warehouse, landing: Landing, group: Sequence[Table], run
     feed, record = FEED_OF[group[0]], next((VALIDATED[table] for table in group if table in VALIDATED), None)
     with ExitStack() as open_loads:
         first, *others = (open_loads.enter_context(warehouse.load(table)) for table in group)
-        batch = first.take(landing, feed, start={"id": FIRST_ID} if feed.position == ("id",) else None)
+
+        def parse(rows: DataFrame) -> DataFrame:
+            if feed not in POLLED_FEEDS:
+                return rows
+            return conform(rows, feed.text, (record or envelope_type(first, run_date)).fields)
+
+        start = {"id": FIRST_ID} if feed.position == ("id",) else None
+        batch = first.take(landing, feed, start, copy_as=parse if others else None)
         if not first.has_input:
             return
-        envelope = envelope_type(first, run_date)
-        rows = conform(batch, feed.text, (record or envelope).fields) if envelope else batch
+        envelope, rows = envelope_type(first, run_date), batch if others else parse(batch)
         for load in others:
             load.take_same(first, feed)
-            rows = first.materialize(rows)
+        if others and record.arrives_twice:
+            rows = first.mark_copies(rows, feed.position[0], shared=True)
 
         def write(load: Load) -> None:
             if load.table in VALIDATED:
-                store_checked(load, batch, rows if envelope else parse_once(load, rows), run_date)
+                parsed = rows if envelope else parse_once(load, rows, in_place=bool(others))
+                store_checked(load, batch, parsed, run_date)
             else:
                 _merge(load, envelope.wrap(rows) if envelope else rows)
 
@@ -76,7 +84,8 @@ def _merge(load: Load, rows: DataFrame) -> None:
             ranks = rows.withColumn("reason", first_broken(RANK_CHECKS))
             load.replace(load.warehouse.read_all(load.table, only=load.among(ranks.select("id"))), ranks)
         case tables.STG_BONUS_USERS | tables.STG_BONUS_EVENTS:
-            load.insert_absent(load.without_copies(rows, "id"))
+            last_id = load.before.cursors.get(FEED_OF[load.table].name, {}).get("id", FIRST_ID)
+            load.insert_absent(load.without_copies(rows, "id"), beyond={"id": last_id})
         case tables.STG_API_COURIERS | tables.STG_API_RESTAURANTS:
             winners, seen = _winners(load, rows, earliest, API_VERSION)
             load.insert_absent(winners)

@@ -28,7 +28,7 @@ from tallyhouse.operators.cursors import Cursor, past, take_batch
 from tallyhouse.operators.lookups import Parent, Screen
 from tallyhouse.operators.merges import ADDED, CHANGE, OUTDATED, RETRACTED
 from tallyhouse.runtime import configure, is_broadcast, scratch_folder
-from tallyhouse.sources.landing import Feed, Landing
+from tallyhouse.sources.landing import POLLED_FEEDS, Feed, Landing
 from tallyhouse.store.files import COMPRESSION, Journal, names_in, temporary_copy
 from tallyhouse.store.probes import RowFilter, broadcast_bytes, broadcast_limit, key_filter, shared_columns
 from tallyhouse.store.table import Folders, Progress, Table
@@ -51,6 +51,8 @@ SHORTLISTS = 4
 _READ_THROUGH = "read_through"
 # Joins two sides that are in a single task where they are; a broadcast would take a job of its own.
 _IN_PLACE = "shuffle_hash"
+# Marks the rows that may share their key with another.
+_MAY_REPEAT = "_may_repeat"
 
 
 @dataclass(frozen=True)
@@ -255,15 +257,28 @@ class Load:
         """The workflow's progress once this load counts."""
         return Progress(self.number, self.cursors, self.counts, self.before.folders | self.written, self.written)
 
-    def take(self, landing: Landing, feed: Feed, start: Cursor | None = None) -> DataFrame:
+    def take(
+        self,
+        landing: Landing,
+        feed: Feed,
+        start: Cursor | None = None,
+        copy_as: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
         """The feed's rows past the workflow's cursor, which begins at `start`.
 
         Ids grow as rows land, so a bound on the id alone lets the scan skip all older files. Only a replay can leave
         rows with lower ids for later, and then the bound stays below those.
+
+        With `copy_as`, which may add columns, the rows come from a scratch copy, and the pass that writes it also
+        finds the new cursor. A replay of polls finds it beforehand, so as not to read the payloads that it withholds.
         """
         cursor, id_column = dict(self.cursors.get(feed.name, start or {})), feed.position[0]
         unread = past(landing.read(feed), {id_column: cursor.pop(_READ_THROUGH)} if _READ_THROUGH in cursor else {})
-        batch, row_count, reached = take_batch(unread, feed.position, cursor)
+        if copy_as and not (landing.as_of and feed in POLLED_FEEDS):
+            batch, row_count, reached = take_batch(copy_as(unread), feed.position, cursor, self.materialize)
+        else:
+            batch, row_count, reached = take_batch(unread, feed.position, cursor)
+            batch = self.materialize(copy_as(batch)) if copy_as and row_count else batch
         self.counts["rows_read"] = self._new_rows[feed.name] = row_count
         if row_count:
             withheld = landing.first_withheld(feed)
@@ -320,13 +335,23 @@ class Load:
         copy, fits = self._measure(counted.where("repeats").drop("repeats"))
         return F.broadcast(copy) if fits else None
 
-    def without_copies(self, rows: DataFrame, key: str) -> DataFrame:
-        """One row per `key`, where rows with the same key are copies. A large load shuffles just those."""
+    def mark_copies(self, rows: DataFrame, key: str, shared: bool = False) -> DataFrame:
+        """Tell the rows whose `key` may repeat from the others, as `without_copies` needs to.
+
+        If several loads will use the `shared` result, those few rows are picked out now, and only once.
+        """
         repeated = self.repeats(rows.select(key))
         if repeated is None:
-            return rows.dropDuplicates([key])
-        copies = merges.matching(rows, repeated, [key])
-        return merges.union_all([merges.absent(repeated, rows, [key]), copies.dropDuplicates([key])])
+            return rows.withColumn(_MAY_REPEAT, F.lit(True))
+        alone, copies = merges.absent(repeated, rows, [key]), merges.matching(rows, repeated, [key])
+        copies = self.materialize(copies) if shared else copies
+        return alone.withColumn(_MAY_REPEAT, F.lit(False)).unionByName(copies.withColumn(_MAY_REPEAT, F.lit(True)))
+
+    def without_copies(self, rows: DataFrame, key: str) -> DataFrame:
+        """One row per `key`, where rows with the same key are copies. A large load shuffles just those."""
+        marked = rows if _MAY_REPEAT in rows.columns else self.mark_copies(rows, key)
+        alone, copies = marked.where(~F.col(_MAY_REPEAT)), marked.where(_MAY_REPEAT)
+        return merges.union_all([alone, copies.dropDuplicates([key])]).drop(_MAY_REPEAT)
 
     def screen(self, children: DataFrame) -> Screen:
         """Reduce a large parent to the keys that `children` miss in it, so that only keys are shuffled to meet it."""
@@ -366,12 +391,19 @@ class Load:
         wanted = self.around(rows.select(*(name for parent in parents for name in parent.key)))
         return [self.warehouse.read(parent, only=wanted) for parent in parents]
 
-    def insert_absent(self, rows: DataFrame, derived: Mapping[str, Column] | None = None) -> None:
+    def insert_absent(
+        self, rows: DataFrame, derived: Mapping[str, Column] | None = None, beyond: Cursor | None = None
+    ) -> None:
         """Add the rows, one per key, whose key isn't stored yet, and those set aside. No stored row is replaced.
 
-        The `derived` columns are computed last, so they are never shuffled.
+        The `derived` columns are computed last, so they are never shuffled. If all keys are known to lie `beyond` a
+        cursor, the stored files before it are skipped.
         """
-        self._merge(rows, lambda stored, batch: merges.additions(merges.absent(stored, batch, self.table.key)), derived)
+
+        def changes(stored: DataFrame, batch: DataFrame) -> DataFrame:
+            return merges.additions(merges.absent(past(stored, beyond or {}), batch, self.table.key))
+
+        self._merge(rows, changes, derived)
 
     def upsert(self, rows: DataFrame, version: Sequence[str], bulky: Iterable[str] = ()) -> None:
         """Merge in rows, one per key, where their `version` exceeds the stored one, and add those set aside.
