@@ -55,6 +55,14 @@ def matching(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFra
     return lookup(stored, keys if estimated_bytes(keys) < FEW_KEYS_BYTES else keys.distinct(), key, "left_semi")
 
 
+def matching_any(stored: DataFrame, *key_lists: DataFrame) -> DataFrame:
+    """The stored rows that agree with a row of any of the lists, each of distinct rows. `stored` is read once."""
+    marked, marks = stored, {f"_in_list_{number}": keys for number, keys in enumerate(key_lists)}
+    for mark, keys in marks.items():
+        marked = lookup(marked, keys.withColumn(mark, F.lit(True)), keys.columns, "left")
+    return marked.where(F.coalesce(*marks)).select(*stored.columns)
+
+
 def absent(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of `batch` whose key isn't in `stored`, which is unique on it: what a first-wins insert adds."""
     return batch.join(stored.select(*key), list(key), "left_anti")

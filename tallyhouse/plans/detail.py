@@ -18,11 +18,13 @@ from tallyhouse.operators.lookups import Screen, lookup
 from tallyhouse.operators.merges import (
     CHANGE,
     DUE,
+    RETRACTED,
     absent,
     additions,
     earliest,
     latest,
     matching,
+    matching_any,
     reconsider,
     reopen,
     revisions,
@@ -131,8 +133,7 @@ def load_sales(load: Load) -> None:
         pending = FCT_PRODUCT_SALES.aside
         news = (new_orders, withdrawn, load.candidates(pending, new_products.select("product_id")))
         retried = load.candidates(pending, union_all(rows.select("order_key") for rows in news))
-        held_back = load.matching(FCT_PRODUCT_SALES, load.shortlist(withdrawn))
-        stored = union_all([retried, held_back]).drop(*_surrogates(load.table))
+        stored = union_all([retried, _lines_of_withdrawn(load, withdrawn)]).drop(*_surrogates(load.table))
         lines = load.pin(reopen(stored if load.is_small else load.materialize(stored), lines))
     orders, products = load.parents_of(lines, DM_ORDERS, DM_PRODUCTS)
     load.write(_changes(load, facts.resolve_sales(lines, orders, products, load.screen(lines), load.shortlist)))
@@ -148,6 +149,14 @@ def _withdrawn_orders(load: Load) -> DataFrame:
     return load.arrivals(DM_ORDERS.aside).select("order_key")
 
 
+def _lines_of_withdrawn(load: Load, withdrawn: DataFrame) -> DataFrame:
+    """The loaded lines of `withdrawn` orders. Most pending orders were never loaded, and so cannot have any."""
+    if load.is_small:
+        return load.matching(FCT_PRODUCT_SALES, withdrawn)
+    once_loaded = load.changes(DM_ORDERS).where(F.col(CHANGE) == RETRACTED).select("order_key")
+    return load.matching_few(FCT_PRODUCT_SALES, matching(once_loaded, load.shortlist(withdrawn), ["order_key"]))
+
+
 def _to_decide(
     load: Load, batch: DataFrame, version: Sequence[str], new_parents: DataFrame, *lost_parents: DataFrame
 ) -> DataFrame:
@@ -187,10 +196,18 @@ def _looked_up(
     new_parents: DataFrame,
     *lost_parents: DataFrame,
 ) -> DataFrame:
-    """What `_to_decide` gives, for a batch with so few `keys` that the stored rows can be picked out."""
-    table, in_batch = load.table, load.among(keys)
-    pending = load.warehouse.read(table.aside, only=in_batch), load.candidates(table.aside, new_parents)
-    loaded = (load.warehouse.read(table, only) for only in (in_batch, *map(load.among, lost_parents)))
+    """What `_to_decide` gives, for a batch with so few `keys` that the stored rows can be picked out.
+
+    A small load probes for each list of keys. A large one can skip nothing, so it reads each table once for all.
+    """
+    table = load.table
+    pending = [load.candidates(table.aside, new_parents)]
+    if load.is_small:
+        in_batch = load.among(keys)
+        pending.append(load.warehouse.read(table.aside, only=in_batch))
+        loaded = [load.warehouse.read(table, only) for only in (in_batch, *map(load.among, lost_parents))]
+    else:
+        loaded = [load.warehouse.read(table, only=lambda rows: matching_any(rows, keys, *lost_parents))]
     stored = union_all([*pending, *loaded]).drop(*_surrogates(table))
     return supersede(reopen(stored, batch), table.key, version)
 

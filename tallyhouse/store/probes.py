@@ -30,10 +30,11 @@ _HASH_ENTRY_BYTES = 96
 RowFilter = Callable[[DataFrame], DataFrame]
 
 
-def key_filter(keys: DataFrame) -> RowFilter:
+def key_filter(keys: DataFrame, lists: int = 1) -> RowFilter:
     """A filter for the rows, of any table, that agree with a row of `keys` in all columns that both have.
 
     No keys read nothing, and few keys need no join. More are broadcast if they fit, and otherwise joined by a shuffle.
+    They fit if that many `lists` of their size would.
     """
     listed = _lowest(keys)
     if len(listed) <= MOST_LISTED_KEYS:
@@ -42,7 +43,7 @@ def key_filter(keys: DataFrame) -> RowFilter:
     lowest = {name: listed if len(keys.columns) == 1 else _lowest(keys.select(name)) for name in keys.columns}
     near = {name: _near(name, kind, [value for (value,) in lowest[name]]) for name, kind in keys.dtypes}
     [(size,)] = keys.agg(broadcast_bytes(keys)).collect()
-    fits = size <= broadcast_limit(keys.sparkSession)
+    fits = size * lists <= broadcast_limit(keys.sparkSession)
 
     def by_join(rows: DataFrame) -> DataFrame:
         shared = shared_columns(keys, rows)

@@ -378,6 +378,10 @@ class Load:
         """The rows of `table` that are `among` the keys."""
         return self.warehouse.read(table, only=self.among(keys))
 
+    def matching_few(self, table: Table, keys: DataFrame) -> DataFrame:
+        """Like `matching`, for keys that are usually few even in a large load, so that most pages can be skipped."""
+        return self.warehouse.read(table, only=key_filter(keys, SHORTLISTS))
+
     def candidates(self, table: Table, keys: DataFrame) -> DataFrame:
         """The rows of `table` that are `around` the keys."""
         return self.warehouse.read(table, only=self.around(keys))

@@ -122,3 +122,55 @@ def test_a_new_or_replayed_batch_is_recognised_by_its_ids_alone(spark, feeds, wa
         assert validate(first, last).bytes_shuffled < WIDTH
     validate(16, 30)
     assert rows(warehouse.read(tables.VALID_DELIVERIES), "arrival_id") == list(zip(range(1, 31)))
+
+
+def test_stored_deliveries_are_read_once_for_corrections_and_moved_orders_alike(spark, feeds, warehouse):
+    feeds.parents()
+    for key in ("o1", "moved", "withdrawn", None):
+        feeds.order(key)
+    for number in range(10 * ROWS):
+        feeds.delivery(f"d{number}")
+    for key, order in [("moved", "moved"), ("both", "moved"), ("withdrawn", "withdrawn"), ("waiting", "late")]:
+        feeds.delivery(key, order=order)
+    load_detail(warehouse, Landing(spark, feeds.write()), [tables.DM_DELIVERIES])
+
+    feeds.order("moved", date="2024-02-10 12:00:00")
+    feeds.order("withdrawn", user="unknown")
+    feeds.order("late")
+    for key, order in [("both", "moved"), ("both", "moved"), ("waiting", "late"), ("d0", "o1")]:
+        feeds.delivery(key, order=order, rate=1)
+    for number in range(ROWS):
+        feeds.delivery(f"new{number}")
+    load_detail(warehouse, Landing(spark, feeds.write()), [tables.DM_ORDERS, tables.VALID_DELIVERIES])
+    cost = cost_of(spark, lambda: load_detail(warehouse, None, [tables.DM_DELIVERIES]))
+    assert cost.rows_read < 3 * 10 * ROWS
+    stored = warehouse.read_all(tables.DM_DELIVERIES)
+    assert stored.count() == 11 * ROWS + 4
+    assert rows(stored.where("order_key != 'o1' OR rate = 1"), "delivery_key", "rate", "month(order_month)") == [
+        ("both", 1, 2),
+        ("d0", 1, 1),
+        ("moved", 5, 2),
+        ("waiting", 1, 1),
+        ("withdrawn", 5, None),
+    ]
+
+
+def test_stored_sales_are_searched_only_for_orders_that_were_loaded_once(spark, feeds, warehouse):
+    def load_with_pending(*orders):
+        for key in orders:
+            feeds.order(key, user="unknown")
+        for _ in range(2 * ROWS):
+            feeds.payment()
+        load_detail(warehouse, Landing(spark, feeds.write()), [tables.DM_ORDERS, tables.VALID_PAYMENTS])
+        return cost_of(spark, lambda: load_detail(warehouse, None, [tables.FCT_PRODUCT_SALES]))
+
+    feeds.parents()
+    feeds.order()
+    feeds.order("withdrawn")
+    feeds.payment(lines=[line()] * 10 * ROWS)
+    feeds.payment("withdrawn")
+    load_with_pending()
+    assert load_with_pending("never loaded", None).rows_read < 10 * ROWS
+    load_with_pending("withdrawn", "withdrawn")
+    outcomes = warehouse.read_all(tables.FCT_PRODUCT_SALES).groupBy("order_key", "reason").count()
+    assert rows(outcomes) == [("o1", None, 16 * ROWS), ("withdrawn", "order", 1)]
