Parse later batches where they are read

Symptom: Later runs of load_detail_from_staging, like any shared staging pass, shuffled even a few new rows before parsing them, going by the size of the whole feed.
Evidence: With the leaner staging, a quarter hour's load on sf0.1 started 71 jobs, as many as the backfill of half a year.
Fix: After the first load, a batch that two staging tables share is parsed in the tasks that read it.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2370 -> 1839 s, shuffle 3.48 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 6.01 -> 5.72 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 261 -> 261 MB; at 6 GB of input CPU 8597 -> 6437 s, shuffle 21.11 -> 19.81 GB, spill 0.00 -> 0.00 GB, read 36.88 -> 34.48 GB, longest task 30 -> 21 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 2424 -> 1754 s, shuffle 3.40 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 5.98 -> 5.69 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 261 -> 261 MB.

@@ -55,7 +55,9 @@ def _take_in(warehouse: Warehouse, landing: Landing, group: Sequence[Table], run
         def parse(rows: DataFrame) -> DataFrame:
             if feed not in POLLED_FEEDS:
                 return rows
-            return conform(rows, feed.text, (record or envelope_type(first, run_date)).fields)
+            # The feed's size says nothing about a later batch, which is often a sliver and not worth a shuffle.
+            in_place = bool(others) and not first.is_first
+            return conform(rows, feed.text, (record or envelope_type(first, run_date)).fields, in_place)
 
         start = {"id": FIRST_ID} if feed.position == ("id",) else None
         batch = first.take(landing, feed, start, copy_as=parse if others else None)
